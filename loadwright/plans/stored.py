@@ -1,0 +1,154 @@
+"""Flows whose definitions are rows of the tables ``flows`` and ``flow_steps``.
+
+A step's ``step_kind`` picks its class, ``from_object`` and ``to_object`` name tables of the warehouse, and the
+optional column ``step_config`` holds the class's other arguments as a JSON object.
+"""
+
+import json
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, fields
+from typing import Any
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from loadwright.errors import ConfigurationError, FlowFailed, require_choice
+from loadwright.operators.assertions import Assertion
+from loadwright.operators.checks import Check
+from loadwright.operators.conditional_merge import Match
+from loadwright.operators.imports import ImportRules
+from loadwright.operators.versions import resolve_versions
+from loadwright.plans import check_steps, export_steps, import_steps, load_modes, sql_steps, table_steps
+from loadwright.plans.flow import Flow, Group, RunContext, Step, StepResult, run_flow
+from loadwright.plans.increments import BetweenMarks, SinceClock
+from loadwright.schema import ApiDocument, MessageSchema, RecordSchema
+from loadwright.sources.database import Database
+from loadwright.sources.tables import Warehouse
+
+# A flow's definition is configuration that people write; anything longer than this is a mistake in the data.
+MAX_STEPS_PER_FLOW = 10_000
+
+STEP_KINDS = {
+    "transfer": table_steps.Transfer,
+    "merge": table_steps.Load,
+    "update": table_steps.UpdateWhere,
+    "database_load": table_steps.DatabaseLoad,
+    "date_dimension": table_steps.DateDimension,
+    "sql": sql_steps.SqlScript,
+    "sql_check": sql_steps.SqlAssertions,
+    "validate": sql_steps.ValidateView,
+    "check": check_steps.CheckRows,
+    "gate": check_steps.Gate,
+    "json_import": import_steps.JsonImport,
+    "sheet_import": import_steps.SheetImport,
+    "json_export": export_steps.JsonExport,
+}
+LOAD_MODES = {
+    "append": load_modes.Append,
+    "overwrite": load_modes.Overwrite,
+    "upsert": load_modes.Upsert,
+    "merge": load_modes.Merge,
+    "update": load_modes.Update,
+    "replace": load_modes.Replace,
+    "insert_ignore": load_modes.InsertIgnore,
+    "merge_on_condition": load_modes.MergeOnCondition,
+}
+INCREMENTS = {"clock": SinceClock, "marks": BetweenMarks}
+
+_CHOSEN_BY_TYPE = {"mode": LOAD_MODES, "increment": INCREMENTS}
+_OBJECTS = {"rules": ImportRules, "database": Database}
+_LISTS = {"checks": Check, "input_checks": Check, "output_checks": Check, "assertions": Assertion, "alternatives": Match}
+
+
+@dataclass(frozen=True, kw_only=True)
+class StoredStep(Step):
+    """A step that is configured when its turn comes, so that a mistake fails that step and is logged with it."""
+
+    kind: str
+    from_object: str | None
+    to_object: str | None
+    config: str | None
+    api: ApiDocument
+
+    @property
+    def is_incremental(self) -> bool:
+        return '"increment"' in (self.config or "")
+
+    def run(self, run: RunContext) -> StepResult:
+        require_choice("step kind", self.kind, STEP_KINDS)
+        step_class = STEP_KINDS[self.kind]
+        known = {"name": self.name, "source": self.from_object or self.to_object, "target": self.to_object}
+        given = {field.name: known[field.name] for field in fields(step_class) if known.get(field.name)}
+        return _build(step_class, {**given, **json.loads(self.config or "{}")}, self.api).run(run)
+
+
+def load_flow(flows: DataFrame, steps: DataFrame, selector: str, api: ApiDocument | None = None) -> Flow:
+    """The flow that ``alias`` (its newest version) or ``alias:version`` stands for."""
+    alias, _, pin = selector.partition(":")
+    found = resolve_versions(flows.where(F.col("flow_alias") == alias), pin or None).first()
+    if found is None or found.flow_id is None:
+        raise ConfigurationError(f"There is no flow '{selector}'")
+    in_order = steps.where(F.col("flow_id") == found.flow_id).orderBy(F.asc_nulls_last("step_sequence"), "step_id")
+    definitions = in_order.take(MAX_STEPS_PER_FLOW + 1)
+    if len(definitions) > MAX_STEPS_PER_FLOW:
+        raise ConfigurationError(f"Flow '{selector}' has over {MAX_STEPS_PER_FLOW} steps")
+    children = defaultdict(list)
+    for definition in definitions:
+        children[definition.parent_step_id].append(definition)
+
+    def step_from(row: Row) -> Step:
+        common = {
+            "name": row.step_name,
+            "step_id": row.step_id,
+            "disabled": row.disabled_flag == 1,
+            "stop_on_error": row.stop_on_error_flag == 1,
+        }
+        if row.step_kind == "group":
+            return Group(**common, steps=[step_from(child) for child in children[row.step_id]])
+        objects = {"from_object": row.from_object, "to_object": row.to_object}
+        config = row.asDict().get("step_config")
+        return StoredStep(**common, **objects, kind=row.step_kind, config=config, api=api or ApiDocument({}))
+
+    return Flow(selector, [step_from(row) for row in children[None]], found.flow_id)
+
+
+def run_stored_flows(
+    warehouse: Warehouse, selectors: Sequence[str], api: ApiDocument | None = None, params: Mapping[str, Any] | None = None
+) -> dict[int, FlowFailed | None]:
+    """Run the warehouse's flows one after another, and return each run's id with its failure, if it failed.
+
+    All selectors are resolved before anything runs, and a flow that fails does not keep the next from starting.
+    """
+    definitions = warehouse.read("flows"), warehouse.read("flow_steps")
+    outcomes: dict[int, FlowFailed | None] = {}
+    for flow in [load_flow(*definitions, selector, api) for selector in selectors]:
+        try:
+            outcomes[run_flow(flow, warehouse, params=params)] = None
+        except FlowFailed as failure:
+            outcomes[failure.flow_run_id] = failure
+    return outcomes
+
+
+def _build(cls: type, config: Mapping[str, Any], api: ApiDocument) -> Any:
+    arguments = {name: _argument(name, value, api) for name, value in config.items()}
+    try:
+        return cls(**arguments)
+    except TypeError as error:
+        raise ConfigurationError(f"Bad configuration: {error}") from error
+
+
+def _argument(name: str, value: Any, api: ApiDocument) -> Any:
+    if name == "schema":
+        definition = api.definition(value) if isinstance(value, str) else value
+        is_record = "x-object-alias" in definition and "items" not in definition
+        return RecordSchema(definition) if is_record else MessageSchema(definition)
+    if name in _CHOSEN_BY_TYPE:
+        options = dict(value)
+        require_choice(name, options.get("type"), _CHOSEN_BY_TYPE[name])
+        return _build(_CHOSEN_BY_TYPE[name][options.pop("type")], options, api)
+    if name in _OBJECTS:
+        return _build(_OBJECTS[name], value, api)
+    if name in _LISTS:
+        return [_build(_LISTS[name], item, api) for item in value]
+    return value
