@@ -153,8 +153,8 @@ def list_text(node: Column, delimiter: str = ",") -> Column:
 
 
 def to_json(node: Column) -> Column:
-    """A node as compact JSON text, its numbers spelled as they came."""
-    return _unmarked(_embedded(node))
+    """A node as compact JSON text with no needless escapes, its numbers spelled as they came."""
+    return let(_unmarked(_embedded(node)), _without_surrogate_escapes)
 
 
 def _string_struct(names: Sequence[str]) -> str:
@@ -165,6 +165,17 @@ def _unmarked(marked: Column) -> Column:
     return F.regexp_replace(marked, _MARKED, "$1$2$3$4")
 
 
+def _without_surrogate_escapes(written: Column) -> Column:
+    """Spark escapes characters beyond the basic plane when it copies a nested value."""
+
+    def restored(piece: Column) -> Column:
+        decoded = F.from_json(F.format_string('["%s"]', piece), "array<string>")[0]
+        return F.when(piece.startswith("\\uD"), decoded).otherwise(piece)
+
+    pieces = F.regexp_extract_all(written, F.lit(r"\\uD[89AB]..\\uD[C-F]..|\\.|[^\\]++"), 0)
+    return F.when(written.contains("\\uD"), F.array_join(F.transform(pieces, restored), "")).otherwise(written)
+
+
 def _embedded(node: Column) -> Column:
     return F.when(is_container(node), node).when(node.isNotNull(), _json_string(node))
 

@@ -75,6 +75,8 @@ def property_text(node: Column, prop: Property) -> Column:
     An array becomes a list delimited by ``x-list-delimiter``, or under ``x-list-format: json`` its JSON text
     without the outer brackets.
     """
+    if prop.json_type == "object":
+        return F.when(J.is_container(node), J.to_json(node)).otherwise(J.text(node))
     if prop.json_type != "array":
         return J.text(node)
     if prop.get("x-list-format") == "json":
