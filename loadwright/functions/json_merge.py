@@ -1,4 +1,4 @@
-"""Combining JSON objects. Arguments and results are nodes, as ``json_nodes.parse`` gives them."""
+"""Combining JSON objects. They are given as nodes or as maps of fields; see ``json_nodes``."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,28 +24,24 @@ def merge_fragments(record: Column) -> Column:
 
 
 def merge_documents(earlier: Column, later: Column, *, add_keys: bool = True) -> Column:
-    """Merge ``later`` into ``earlier``, one level deep. If ``earlier`` is no object, the result is ``later``.
+    """Merge the fields ``later`` into the fields ``earlier``, one level deep; without ``earlier`` they stand alone.
 
     Under a shared key, arrays are concatenated and objects united; otherwise, and inside those objects, the later
     value counts. Keys that only ``later`` has are left out unless ``add_keys``.
     """
 
     def combined(_, first: Column, second: Column) -> Column:
+        united = J.object_of(F.map_entries(with_defaults(J.fields(second), J.fields(first))))
         replaced = F.coalesce(second, first)
         return (
             F.when(J.is_array(first) & J.is_array(second), J.array_of(F.concat(J.elements(first), J.elements(second))))
-            .when(J.is_object(first) & J.is_object(second), with_defaults(second, first))
+            .when(J.is_object(first) & J.is_object(second), united)
             .otherwise(replaced if add_keys else F.when(first.isNotNull(), replaced))
         )
 
-    return F.when(J.is_object(earlier), _zipped(earlier, later, combined)).otherwise(later)
+    return F.coalesce(F.map_filter(F.map_zip_with(earlier, later, combined), lambda _, node: node.isNotNull()), later)
 
 
-def with_defaults(document: Column, defaults: Column) -> Column:
-    """``document`` plus those top-level keys of ``defaults`` that it lacks."""
-    return _zipped(document, defaults, lambda _, own, default: F.coalesce(own, default))
-
-
-def _zipped(first: Column, second: Column, combine) -> Column:
-    values = F.map_zip_with(F.map_from_entries(J.entries(first)), F.map_from_entries(J.entries(second)), combine)
-    return J.object_of(F.filter(F.map_entries(values), lambda pair: pair["value"].isNotNull()))
+def with_defaults(fields: Column, defaults: Column) -> Column:
+    """``fields`` plus those of the ``defaults`` that they lack."""
+    return F.map_zip_with(fields, defaults, lambda _, own, default: F.coalesce(own, default))

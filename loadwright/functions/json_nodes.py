@@ -15,6 +15,7 @@ anything else              a string; ``#`` is put before a leading ``{``, ``[``
 
 import json
 from collections.abc import Mapping, Sequence
+from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,13 +25,13 @@ from loadwright.functions.expressions import let, quoted
 NULL = "#null"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+_STRING_BODY = r'(?>[^"\\]*)(?:\\.[^"\\]*)*+'
+_PUNCTUATION = r"[,:{}\[\] \t\n\r]*"
 _LITERAL = r"(?>-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null)"
 _RESERVED_START = r"[{\[#]|\\u00(?:7[bB]|5[bB]|23)"
+_PLAIN_STRETCH = rf'(?>{_PUNCTUATION})(?:"(?!{_RESERVED_START}){_STRING_BODY}"{_PUNCTUATION})*+'
 # Each match skips what needs no mark and ends on one token that does; \G keeps the scan out of strings.
-_UNMARKED = (
-    rf'\G((?:[^"0-9tfn-]++|"(?!{_RESERVED_START}){_STRING_BODY}")*+)(?:({_LITERAL})(?!\s*+:)|"({_STRING_BODY})")'
-)
+_UNMARKED = rf'\G({_PLAIN_STRETCH})(?:({_LITERAL})(?!\s*:)|"({_STRING_BODY})")'
 _MARKED = rf'\G((?:[^"]++|"(?!#){_STRING_BODY}")*+)(?:"#({_LITERAL})"|(")#({_STRING_BODY}"))'
 _TYPE_PATTERNS = {
     "object": r"\{",
@@ -45,10 +46,15 @@ _TYPE_PATTERNS = {
 
 def parse(document: Column) -> Column:
     """The node of a JSON text; null unless all of the text is one valid JSON value."""
-    marked = F.regexp_replace(document, _UNMARKED, '$1"#$2$3"')
-    # No bare 0 survives marking, so finding it in second place proves that the text was exactly one value.
-    followed = F.from_json(F.concat(F.lit("["), marked, F.lit(",0]")), "array<string>", _STRICT)
-    return let(followed, lambda values: F.when(F.get(values, 1) == "0", F.get(values, 0)))
+    return let(_parse_followed_by(document, "0", "string"), lambda both: F.when(F.get(both, 1) == "0", F.get(both, 0)))
+
+
+def parse_members(document: Column, names: Sequence[str]) -> Column:
+    """``members(parse(document), names)`` in one pass; null unless all of the text is one valid JSON object."""
+    keys = [scalar_node(name) for name in names]
+    parsed = _parse_followed_by(document, json.dumps({keys[0]: 0}), _string_struct(keys))
+    found = let(parsed, lambda both: F.when(F.get(both, 1)[keys[0]] == "0", F.get(both, 0)))
+    return F.when(document.rlike(r"\A\s*\{"), found.cast(_string_struct(names)))
 
 
 def scalar_node(value: str | float | bool | None) -> str:
@@ -58,17 +64,6 @@ def scalar_node(value: str | float | bool | None) -> str:
     return "#" + json.dumps(value)
 
 
-def constant(value: Mapping | list) -> Column:
-    """The node of an object or array that is given as Python data."""
-
-    def marked(item):
-        if isinstance(item, Mapping):
-            return {scalar_node(key): marked(inner) for key, inner in item.items()}
-        return [marked(inner) for inner in item] if isinstance(item, list) else scalar_node(item)
-
-    return F.lit(json.dumps(marked(value), separators=(",", ":")))
-
-
 def is_object(node: Column) -> Column:
     return node.startswith("{")
 
@@ -116,6 +111,22 @@ def entries(node: Column) -> Column:
     return let(F.from_json(F.when(is_object(node), node), "map<string,string>"), last_of_each)
 
 
+def fields(node: Column) -> Column:
+    """An object as a map from key nodes to value nodes; null for anything else."""
+    return F.map_from_entries(entries(node))
+
+
+def constant_fields(value: Mapping[str, Any]) -> Column:
+    """The ``fields`` of an object that is given as Python data."""
+
+    def marked(item: Any) -> Any:
+        if isinstance(item, Mapping):
+            return {scalar_node(key): marked(inner) for key, inner in item.items()}
+        return [marked(inner) for inner in item] if isinstance(item, list) else scalar_node(item)
+
+    return F.from_json(F.lit(json.dumps(marked(value))), "map<string,string>")
+
+
 def array_of(nodes: Column) -> Column:
     """The node of an array that holds these nodes."""
     return _enclosed("[", F.transform(nodes, _embedded), "]")
@@ -157,6 +168,12 @@ def to_json(node: Column) -> Column:
     return let(_unmarked(_embedded(node)), _without_surrogate_escapes)
 
 
+def _parse_followed_by(document: Column, sentinel: str, value_type: str) -> Column:
+    """No bare 0 survives marking, so finding the sentinel's in second place proves that the text was one value."""
+    marked = F.regexp_replace(document, _UNMARKED, '$1"#$2$3"')
+    return F.from_json(F.concat(F.lit("["), marked, F.lit(f",{sentinel}]")), f"array<{value_type}>", _STRICT)
+
+
 def _string_struct(names: Sequence[str]) -> str:
     return f"struct<{', '.join(f'{quoted(name)}: string' for name in names)}>"
 

@@ -1,7 +1,7 @@
 """Jobs on the definitions of flows: their versions, their step trees, and the lineage of their tables."""
 
 import operator
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +14,7 @@ from loadwright.operators.ordering import resequence
 from loadwright.operators.retention import Deletion, Dependency, cascade_delete
 from loadwright.operators.versions import resolve_versions, with_labels
 from loadwright.plans.run_log import RunLog
+from loadwright.session import concurrently
 
 
 def resolve_flow_versions(
@@ -52,12 +53,14 @@ def delete_flows_cascade(spark: SparkSession, data_dir: str, warehouse_dir: str
         "flow_steps": Deletion(hub.read("flow_steps"), "step_id", "disabled_flag = 1", step_parents),
         "endpoints": Deletion(hub.read("endpoints"), "endpoint_id", dependencies=route_parents),
     }
-    deleted = []
-    for name, marked in cascade_delete(deletions).items():
-        hub.table(name).replace(marked.where("cause IS NULL").drop("cause", "_has_run"))
-        row_id = F.col(deletions[name].key).alias("row_id")
-        deleted.append(marked.where("cause IS NOT NULL").select(F.lit(name).alias("table_name"), row_id, "cause"))
-    return reduce(DataFrame.unionByName, deleted)
+    marked = cascade_delete(deletions)
+    remaining = {name: rows.where("cause IS NULL").drop("cause", "_has_run") for name, rows in marked.items()}
+    concurrently(spark, *(partial(hub.table(name).replace, rows) for name, rows in remaining.items()))
+    listed = [
+        rows.select(F.lit(name).alias("table_name"), F.col(deletions[name].key).alias("row_id"), "cause")
+        for name, rows in marked.items()
+    ]
+    return reduce(DataFrame.unionByName, listed).where("cause IS NOT NULL")
 
 
 def classify_flow_objects(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

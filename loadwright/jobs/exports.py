@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from loadwright.functions import json_nodes as J
 from loadwright.functions.convert import to_number
-from loadwright.functions.expressions import all_of
+from loadwright.functions.expressions import all_of, let
 from loadwright.functions.json_merge import merge_documents, with_defaults
 from loadwright.functions.text import url_parameter
 from loadwright.jobs.hub import API, open_hub
@@ -17,6 +17,7 @@ from loadwright.plans.export_steps import JsonExport
 from loadwright.plans.flow import RunContext, run_step
 from loadwright.schema import RecordSchema
 from loadwright.sources.files import read_files, write_files
+from loadwright.sources.tables import spread
 
 PAGE_NUMBER = "[0-9]{1,9}"
 # What an export step adds to the response of the request that started it.
@@ -54,7 +55,7 @@ def export_json_pages(
         name="export_json_pages",
         source="purchase_orders",
         schema=API.message("OrderPage"),
-        order_by=[F.desc_nulls_last("order_date"), "order_no"],
+        order_by=["-order_date", "order_no"],
         page_size=page_size,
         folder=hub.new_folder("order_pages"),
     )
@@ -97,23 +98,19 @@ def answer_export_requests(spark: SparkSession, data_dir: str, warehouse_dir: st
 
 def merge_response_documents(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Finish each response: merge an export's part into the draft of earlier steps, then add the defaults."""
-    document, paging = F.col("document"), F.col("parts.paging")
-    return (
-        open_hub(spark, data_dir, warehouse_dir)
-        .read("web_requests")
-        .select("request_id", J.parse(F.col("response_body")).alias("document"))
-        .withColumn("document", merge_documents(document, J.constant(EXPORT_RESPONSE), add_keys=False))
-        .withColumn("document", with_defaults(document, J.constant(API.definition("Response")["default"])))
-        .withColumn("parts", J.members(document, ["status", "messages", "paging", "ticket"]))
-        .select(
-            "request_id",
-            J.text(F.col("parts.status")).alias("status"),
-            F.transform(J.elements(F.col("parts.messages")), J.text).alias("messages"),
-            J.text_at(paging, "limit").alias("page_limit"),
-            J.text_at(paging, "offset").alias("page_offset"),
-            J.text(F.col("parts.ticket")).alias("ticket"),
-            J.to_json(document).alias("document"),
-        )
+    requests = spread(open_hub(spark, data_dir, warehouse_dir).read("web_requests"))
+    drafts = requests.select("request_id", J.parse(F.col("response_body")).alias("draft"))
+    merged = merge_documents(J.fields(F.col("draft")), J.constant_fields(EXPORT_RESPONSE), add_keys=False)
+    finished = drafts.withColumn("fields", with_defaults(merged, J.constant_fields(API.definition("Response")["default"])))
+    fields = F.col("fields")
+    return finished.select(
+        "request_id",
+        J.text(fields["status"]).alias("status"),
+        F.transform(J.elements(fields["messages"]), J.text).alias("messages"),
+        J.text_at(fields["paging"], "limit").alias("page_limit"),
+        J.text_at(fields["paging"], "offset").alias("page_offset"),
+        J.text(fields["ticket"]).alias("ticket"),
+        let(J.object_of(F.map_entries(fields)), J.to_json).alias("document"),
     )
 
 

@@ -12,7 +12,7 @@ from loadwright.jobs.hub import API, open_hub
 from loadwright.operators import mapping
 from loadwright.operators.lookups import LOOKUP_FAULT, Lookup, look_up, lookup_misses, lookup_value
 from loadwright.operators.profiling import show_label, stitch_rows
-from loadwright.sources.tables import Warehouse
+from loadwright.sources.tables import Warehouse, spread
 
 
 def order_mappers(hub: Warehouse) -> list[mapping.Mapper]:
@@ -63,7 +63,7 @@ def map_attribute_group(
         F.lower(F.hex(attribute.name)).alias(f"{attribute.name}_hex") if attribute.spark_type == "binary" else attribute.name
         for attribute in attributes
     ]
-    typed = mapping.map_attributes(staged.select("stage_id", "custom_fields"), "custom_fields", attributes)
+    typed = mapping.map_attributes(spread(staged.select("stage_id", "custom_fields")), "custom_fields", attributes)
     return typed.select("stage_id", *shown, "faults")
 
 

@@ -93,7 +93,9 @@ def describe_conflicts(merged: DataFrame, source: DataFrame, alternatives: Seque
 def _with_matches(rows: DataFrame, others: DataFrame, match: Match, name: str, carry: Sequence[str] = ()) -> DataFrame:
     """Add an array with one entry per day of matching ``others``: its dates, ``_rows`` and one row's ``_values``."""
     dates = list(match.within_days)
-    measures = [F.count("*").alias("_rows"), *([F.first(F.struct(*carry)).alias("_values")] if carry else [])]
+    measures = [F.count("*").alias("_rows")]
+    if carry:
+        measures.append(F.struct(*(F.first(column).alias(column) for column in carry)).alias("_values"))
     days = others.dropna(subset=[*match.equal, *dates]).groupBy(*match.equal, *dates).agg(*measures)
     entry = F.struct(*days.columns[len(match.equal) :])
     keys = {column: F.col(column) for column in match.equal}

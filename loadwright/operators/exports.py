@@ -11,7 +11,7 @@ from loadwright.errors import ConfigurationError
 from loadwright.functions.expressions import all_of, quoted
 from loadwright.functions.text import fill_template, sql_literal
 from loadwright.operators.joins import Relation, attach, follow_relations, keep_listed
-from loadwright.operators.ordering import Order, in_order, number_batches
+from loadwright.operators.ordering import Order, in_order, number_batches, order_columns
 from loadwright.schema import MessageSchema, Property, RecordSchema, holds_records
 
 # Requested pages are cut from blocks of this many rows.
@@ -55,7 +55,7 @@ def document(schema: MessageSchema, records: Column, placeholders: Mapping[str,
 
 def export_pages(rows: DataFrame, schema: MessageSchema, order_by: Order, page_size: int) -> DataFrame:
     """Cut sorted rows that have a ``record`` into pages: ``page_offset``, ``page_limit``, ``records``, ``document``."""
-    numbered = number_batches(rows, [], order_by, page_size)
+    numbered = number_batches(rows.select(*order_columns(order_by), "record"), [], order_by, page_size)
     pages = numbered.groupBy((F.col("batch_no") * page_size).alias("page_offset")).agg(
         F.lit(page_size).alias("page_limit"), in_order("record", "row_no").alias("records")
     )
@@ -84,7 +84,8 @@ def select_pages(
     for used in product((True, False), repeat=len(optional_filters)):
         chosen = [*filters, *(name for name, is_used in zip(optional_filters, used, strict=True) if is_used)]
         variants.append(F.when(all_of(F.col(name).isNotNull() for name in chosen), F.to_json(F.struct(*chosen))))
-    selected = keep_listed(rows.withColumn("_selection", F.explode(F.array(*variants))), asking, ["_selection"])
+    offered = rows.select(F.explode(F.array(*variants)).alias("_selection"), *order_columns(order_by), "record")
+    selected = keep_listed(offered, asking, ["_selection"])
     sizes = selected.groupBy("_selection").agg(F.count("*").alias("_size"))
     blocks = (
         number_batches(selected, ["_selection"], order_by, BLOCK_ROWS)
@@ -107,7 +108,7 @@ def render_batches(
     statement: str,
     row_templates: Mapping[str, str],
     group: Sequence[str],
-    order_by: Sequence[str],
+    order_by: Order,
     batch_size: int = 500,
     delimiter: str = "\n,",
     blanks: str = "as_null",
@@ -127,7 +128,7 @@ def render_batches(
         return F.array_join(in_order(f"_row_{name}", "row_no"), delimiter)
 
     lines = [fill_template(template, as_literal).alias(f"_row_{name}") for name, template in row_templates.items()]
-    batches = number_batches(rows.select(*group, *order_by, *lines), group, order_by, batch_size)
+    batches = number_batches(rows.select(*group, *order_columns(order_by), *lines), group, order_by, batch_size)
     return batches.groupBy(*group, "batch_no").agg(
         F.count("*").alias("row_count"), fill_template(statement, rendered_rows).alias("statement")
     )

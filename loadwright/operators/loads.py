@@ -8,7 +8,7 @@ The source is reduced to one row per key before it meets the target. Updates and
 because unlike a full outer join they leave a large target unshuffled when the increment is small.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -65,7 +65,7 @@ def upsert(
     ``insert_only`` columns are set on new rows and never updated. With ``only_newer`` the target stores the
     ``order_by`` columns too and refuses older rows, so the order in which batches are applied does not matter.
     """
-    winners = _one_per_key(source, target, keys, order_by, nulls_match, last_per_key)
+    winners = _mapped(_one_per_key(source, keys, order_by, last_per_key, nulls_match), target, order_by)
     changed = [name for name in winners.columns if name not in (*keys, *insert_only)]
     matched = _with_changes(target, winners, keys, nulls_match)
     applies = F.col("_change").isNotNull()
@@ -110,29 +110,29 @@ def replace(
     A target row survives if no source row shares a key with it, and a source row if no later one does. Unmapped
     columns of new rows get their ``defaults``.
     """
-    kept, survivors = target, source
-    arrival = F.struct(*order_by) if len(order_by) > 1 else F.col(order_by[0])
+    kept, survivors = target, _one_per_key(source, unique_keys[0], order_by, last_per_key)
+    for keys in unique_keys[1:]:
+        also_last = _one_per_key(source.select(*dict.fromkeys([*keys, *order_by])), keys, order_by, last_per_key)
+        survivors = attach(survivors, also_last.select(*order_by), order_by, "left_semi", nulls_match=True)
     for keys in unique_keys:
-        _require_keys(source, keys)
-        latest = source.groupBy(*keys).agg(F.max(arrival).alias("_latest"))
-        kept = attach(kept, latest, keys).where("_latest IS NULL").drop("_latest")
-        survivors = attach(survivors, latest, keys).where(~holds(F.col("_latest") > arrival)).drop("_latest")
+        kept = drop_listed(kept, source, keys)
     return _marked(kept, KEPT).unionByName(_inserted(_mapped(survivors, target, order_by), target, defaults))
 
 
 def missing_rows(target: DataFrame, source: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The first source row of each key that the target lacks: all that an insert which ignores collisions adds."""
-    return drop_listed(_one_per_key(source, target, keys, order_by, False, first_per_key), target, keys)
+    return drop_listed(_mapped(_one_per_key(source, keys, order_by, first_per_key), target, order_by), target, keys)
 
 
-def _one_per_key(source, target, keys, order_by, nulls_match: bool, pick) -> DataFrame:
+def _one_per_key(
+    source: DataFrame, keys: Sequence[str], order_by: Sequence[str], pick: Callable, nulls_match: bool = False
+) -> DataFrame:
     _require_keys(source, keys)
     if nulls_match:
-        return _mapped(pick(source, keys, order_by), target, order_by)
+        return pick(source, keys, order_by)
     # A row with a null in its key collides with nothing, so it forms a group of its own.
     alone = F.when(any_of(F.col(name).isNull() for name in keys), F.struct(*order_by))
-    picked = pick(source.withColumn("_alone", alone), [*keys, "_alone"], order_by)
-    return _mapped(picked.drop("_alone"), target, order_by)
+    return pick(source.withColumn("_alone", alone), [*keys, "_alone"], order_by).drop("_alone")
 
 
 def _mapped(source: DataFrame, target: DataFrame, order_by: Sequence[str]) -> DataFrame:

@@ -96,12 +96,11 @@ def map_attributes(rows: DataFrame, source: str, attributes: Sequence[Property])
         values[column] = convert(text, attribute)
         faulty.append((attribute.name, F.col(column).isNull() & (text.isNotNull() | attribute.required)))
     return (
-        rows.withColumn("_object", J.parse(F.col(source)))
-        .withColumn("_nodes", J.members(F.col("_object"), names))
+        rows.withColumn("_nodes", J.parse_members(F.col(source), names))
         .withColumn("_texts", texts)
         .withColumns(values)
         .withColumn("faults", F.when(F.col("_nodes").isNull(), F.array(F.lit(source))).otherwise(labels_where(faulty)))
-        .drop("_object", "_nodes", "_texts")
+        .drop("_nodes", "_texts")
     )
 
 

@@ -78,7 +78,7 @@ def audit_loads(source: DataFrame, target: DataFrame, batch: Sequence[str], keys
 def keep_last(notes: DataFrame, limit: int = 500) -> DataFrame:
     """The last ``limit`` notes of each run, with the ``ordering_id`` that they have among all its notes."""
     in_runs = notes.where("flow_run_id IS NOT NULL")
-    newest = top_per_group(in_runs, ["flow_run_id"], [F.desc("created_on"), F.desc("note_id")], limit, "_from_end")
+    newest = top_per_group(in_runs, ["flow_run_id"], ["-created_on", "-note_id"], limit, "_from_end")
     sizes = in_runs.groupBy("flow_run_id").agg(F.count("*").alias("_notes"))
     numbered = newest.join(sizes, "flow_run_id").withColumn("ordering_id", F.col("_notes") - F.col("_from_end") + 1)
     return numbered.drop("_notes", "_from_end")
@@ -106,8 +106,7 @@ def noted_row_numbers(notes: DataFrame, sections: Mapping[str, str], keep: Seque
     lists = F.array(*(J.member(F.col("_sections")[section], "row_numbers") for section in sections.values()))
     found = (
         notes.where("context_data IS NOT NULL")
-        .withColumn("_context", J.parse(F.col("context_data")))
-        .withColumn("_sections", J.members(F.col("_context"), list(sections.values())))
+        .withColumn("_sections", J.parse_members(F.col("context_data"), list(sections.values())))
         .select(*keep, computed_once(lists).alias("_lists"))
     )
     nodes = {name: F.col("_lists")[index] for index, name in enumerate(sections)}

@@ -10,7 +10,8 @@ from loadwright import storage
 from loadwright.errors import ConfigurationError
 from loadwright.operators.joins import attach
 
-Order = Sequence[str | Column]
+# Column names, with a minus before those that sort descending. Nulls come last either way.
+Order = Sequence[str]
 
 # The largest group that one task is allowed to sort.
 MAX_WINDOW_ROWS = 100_000
@@ -18,6 +19,10 @@ MAX_WINDOW_ROWS = 100_000
 MAX_TRIMMED_RANK = 1000
 
 
+def order_columns(order_by: Order) -> list[str]:
+    return [name.removeprefix("-") for name in order_by]
+
+
 def last_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
     """Per key, the ``columns`` (by default all) of the row with the greatest ``order_by``; null is smallest.
 
@@ -42,16 +47,18 @@ def number_rows(
     """Add a ``bigint`` column that numbers each group's rows, or all rows if ``group`` is empty.
 
     A window does it if no group exceeds ``max_window_rows``. Otherwise the rows are sorted across tasks, and each
-    task continues from the number of rows in the tasks before it. ``order_by`` should leave no ties.
+    task continues from the number of rows in the tasks before it. That freezes all columns, so ``rows`` should have
+    only those that are needed. ``order_by`` should leave no ties.
     """
+    order = _sort_orders(order_by)
     if group and rows.groupBy(*group).agg(F.count("*").alias("_rows")).where(f"_rows > {max_window_rows}").isEmpty():
-        position = F.row_number().over(Window.partitionBy(*group).orderBy(*order_by))
+        position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         return rows.withColumn(name, position.cast("bigint") + (start - 1))
 
     # Range bounds come from a sample, so the slices are frozen before anything is counted.
     sliced = storage.checkpoint(
-        rows.repartitionByRange(*group, *order_by)
-        .sortWithinPartitions(*group, *order_by)
+        rows.repartitionByRange(*group, *order)
+        .sortWithinPartitions(*group, *order)
         .withColumns({"_slice": F.spark_partition_id(), "_sequence": F.monotonically_increasing_id()})
     )
     spans = sliced.groupBy(*group, "_slice").agg(F.count("*").alias("_rows"), F.min("_sequence").alias("_first"))
@@ -62,7 +69,7 @@ def number_rows(
 def top_per_group(rows: DataFrame, group: Sequence[str], order_by: Order, count: int, name: str = "rank") -> DataFrame:
     """The first ``count`` rows of each group, with their rank from 1."""
     if count <= MAX_TRIMMED_RANK:
-        ranked = rows.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order_by)))
+        ranked = rows.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*_sort_orders(order_by))))
     else:
         ranked = number_rows(rows, group, order_by, name, start=1)
     return ranked.where(F.col(name) <= count)
@@ -88,9 +95,9 @@ def page_rows(rows: DataFrame, order_by: Order, limit: int | None = None, offset
     """
     offset = offset or 0
     if limit and offset + limit <= MAX_WINDOW_ROWS:
-        return rows.orderBy(*order_by).offset(offset).limit(limit)
+        return rows.orderBy(*_sort_orders(order_by)).offset(offset).limit(limit)
     if not limit and not offset:
-        return rows.orderBy(*order_by)
+        return rows.orderBy(*_sort_orders(order_by))
     position = F.col("_position")
     wanted = position.between(offset, offset + limit - 1) if limit else position >= offset
     return number_rows(rows, [], order_by, "_position").where(wanted).drop("_position")
@@ -98,10 +105,14 @@ def page_rows(rows: DataFrame, order_by: Order, limit: int | None = None, offset
 
 def resequence(rows: DataFrame, group: Sequence[str], position: str, tie_break: str, start: int = 0) -> DataFrame:
     """Renumber the order column ``position`` without gaps or ties, rows that have none coming last."""
-    numbered = number_rows(rows, group, [F.col(position).asc_nulls_last(), tie_break], "_position", start)
+    numbered = number_rows(rows, group, [position, tie_break], "_position", start)
     return numbered.withColumn(position, F.col("_position").cast(rows.schema[position].dataType)).drop("_position")
 
 
+def _sort_orders(order_by: Order) -> list[Column]:
+    return [F.desc_nulls_last(name[1:]) if name.startswith("-") else F.asc_nulls_last(name) for name in order_by]
+
+
 def _pick_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], columns: Sequence[str], pick) -> DataFrame:
     others = [name for name in columns if name not in keys]
     if not others:

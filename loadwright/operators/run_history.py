@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loadwright.errors import ConfigurationError, require_choice
 from loadwright.functions import json_nodes as J
 from loadwright.functions.dates import plus_seconds, seconds_between
-from loadwright.functions.expressions import literal
+from loadwright.functions.expressions import let, literal
 from loadwright.operators.graphs import fold_ancestors
 from loadwright.operators.joins import Relation, attach, flag_listed, follow_relations
 from loadwright.operators.loads import update_where
@@ -43,7 +43,7 @@ def step_state() -> Column:
 
 def result_value(name: str) -> Column:
     """The text of a top-level property of a step run's ``result_json``."""
-    return J.text_at(J.parse(F.col("result_json")), name)
+    return let(J.parse_members(F.col("result_json"), [name])[name], J.text)
 
 
 def summarize_runs(step_runs: DataFrame, now: datetime) -> DataFrame:

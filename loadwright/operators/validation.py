@@ -61,7 +61,7 @@ def validate_requests(messages: DataFrame, schema: MessageSchema, keep: Sequence
     of_records = F.flatten(F.transform("records", lambda record: _broken_rules(record, schema.record.definition)))
     errors = (
         F.when(~is_json(), F.lit(["content_type"]))
-        .when(F.col("document").isNull(), F.lit(["not_json"]))
+        .when(~F.col("is_readable"), F.lit(["not_json"]))
         .when(F.size("records") == 0, F.lit(["no_records"]))
         .otherwise(_in_report_order(of_records))
     )

@@ -1,15 +1,15 @@
 """The step that exports a table as JSON under a declared schema."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from loadwright.errors import ConfigurationError
 from loadwright.operators.exports import export_pages, with_record
 from loadwright.operators.joins import Relation
-from loadwright.operators.ordering import page_rows
+from loadwright.operators.ordering import Order, page_rows
 from loadwright.plans.flow import RunContext, StepResult
 from loadwright.plans.table_steps import ReadingStep
 from loadwright.schema import MessageSchema, RecordSchema
@@ -27,7 +27,7 @@ class JsonExport(ReadingStep):
     schema: RecordSchema | MessageSchema
     target: str = "exports"
     folder: str | None = None
-    order_by: Sequence[str | Column] = ()
+    order_by: Order = ()
     page_size: int = 500
     relations: Callable[[RunContext], Mapping[str, Relation]] | None = None
 

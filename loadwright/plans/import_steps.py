@@ -19,6 +19,7 @@ from loadwright.plans.flow import RunContext, StepResult
 from loadwright.plans.load_modes import Append, Upsert
 from loadwright.plans.table_steps import ReadingStep, written_result
 from loadwright.schema import MessageSchema, RecordSchema
+from loadwright.session import concurrently
 from loadwright.sources import workbooks
 from loadwright.sources.messages import read_records
 from loadwright.sources.tables import Table, Written, spread
@@ -46,14 +47,13 @@ class ImportStep(ReadingStep):
     def _kept(self, landed: DataFrame, key: str) -> list[str]:
         return list(dict.fromkeys([key, "created_on", *(name for name in self.carry if name in landed.columns)]))
 
-    def _settle(self, run: RunContext, table: Table, landed: DataFrame, judged: DataFrame, key: str) -> DataFrame:
-        """Extend rejections to whole messages where the mode asks for it, and quarantine the rejected records."""
-        if not self.skip_invalid_rows or self.rules.can_stop:
-            verdicts = table.companion("verdicts")
-            verdicts.replace(imports.message_verdicts(landed, judged, [key], skip_invalid_rows=self.skip_invalid_rows))
-            judged = imports.reject_with_messages(judged, verdicts.read(), [key])
-        table.companion("quarantine").append(imports.quarantined(judged, [key]).withColumns(run.stamps()))
-        return judged
+    def _settle(self, table: Table, landed: DataFrame, judged: DataFrame, key: str) -> DataFrame:
+        """Extend rejections to whole messages, where the mode or a stopping check asks for it."""
+        if self.skip_invalid_rows and not self.rules.can_stop:
+            return judged
+        verdicts = table.companion("verdicts")
+        verdicts.replace(imports.message_verdicts(landed, judged, [key], skip_invalid_rows=self.skip_invalid_rows))
+        return imports.reject_with_messages(judged, verdicts.read(), [key])
 
     def _load(self, run: RunContext, schema: RecordSchema, accepted: DataFrame, key: str) -> Written:
         table, keys = self._table(run, schema), self._keys(schema)
@@ -84,21 +84,18 @@ class JsonImport(ImportStep):
         records = read_records(spread(messages), self.schema, self._kept(messages, key), fragments=self.merge_fragments)
         mapping = partial(imports.map_by_schema, schema=schema, tables=run.warehouse.read)
         judged = storage.materialize(imports.judge_records(records, mapping, self.rules, [key], run.bindings))
-        judged = self._settle(run, table, messages, judged, key)
+        judged = self._settle(table, messages, judged, key)
 
         before = table.read(like=judged.select(*schema.columns))
         fates = imports.record_outcomes(judged, before, self._keys(schema), _arrival(key))
-        accepted = judged.where("rejection IS NULL")
-        written = self._load(run, schema, accepted, key)
-        for prop in schema.properties:
-            if prop.child_schema:
-                parent_key = [key, "row_no", *prop.get("x-parent-columns", ())]
-                children = imports.child_rows(accepted, prop, parent_key, run.warehouse.read)
-                child_table = run.warehouse.table(prop.child_schema.table)
-                child_table.append(children.withColumns(run.stamps(child_table)))
-
-        outcomes = table.companion("outcomes")
-        outcomes.replace(fates.select(key, "row_no", "outcome", *schema.columns))
+        accepted, outcomes = judged.where("rejection IS NULL"), table.companion("outcomes")
+        written, *_ = concurrently(
+            run.spark,
+            lambda: self._load(run, schema, accepted, key),
+            lambda: _load_children(run, schema, accepted, key),
+            lambda: _quarantine(run, table, judged, key),
+            lambda: outcomes.replace(fates.select(key, "row_no", "outcome", *schema.columns)),
+        )
         run.note_all(imports.message_notes(outcomes.read(), key))
         return written_result(written, mark)
 
@@ -123,16 +120,40 @@ class SheetImport(ImportStep):
         books = workbooks.read_workbooks(spread(uploads), schema, keep, first_row=self.first_row)
         table.companion("files").replace(workbooks.judge_workbooks(books, schema, strict=self.strict))
         files = table.companion("files").read()
-        table.companion("refusals").append(workbooks.refusal_reasons(files, schema, [key]).withColumns(run.stamps()))
+        reasons = workbooks.refusal_reasons(files, schema, [key]).withColumns(run.stamps())
+        written, _ = concurrently(
+            run.spark,
+            lambda: self._load(run, schema, self._accepted_rows(run, files, keep, key), key),
+            lambda: table.companion("refusals").append(reasons),
+        )
+        return written_result(written, mark)
 
+    def _accepted_rows(self, run: RunContext, files: DataFrame, keep: Sequence[str], key: str) -> DataFrame:
         valid_files = files.where(F.col("verdict") == workbooks.LOADED)
         rows = workbooks.sheet_rows(valid_files, keep)
-        if self.rules != ImportRules() or any(prop.calculation or prop.get("x-lookup") for prop in schema.properties):
-            mapping = partial(imports.derive_by_schema, schema=schema, tables=run.warehouse.read)
-            records = rows.withColumn("has_duplicate_keys", F.lit(False))
-            judged = storage.materialize(imports.judge_records(records, mapping, self.rules, [key], run.bindings))
-            rows = self._settle(run, table, valid_files, judged, key).where("rejection IS NULL")
-        return written_result(self._load(run, schema, rows, key), mark)
+        is_derived = any(prop.calculation or prop.get("x-lookup") for prop in self.schema.properties)
+        if self.rules == ImportRules() and not is_derived:
+            return rows
+        table = self._table(run, self.schema)
+        mapping = partial(imports.derive_by_schema, schema=self.schema, tables=run.warehouse.read)
+        records = rows.withColumn("has_duplicate_keys", F.lit(False))
+        judged = storage.materialize(imports.judge_records(records, mapping, self.rules, [key], run.bindings))
+        judged = self._settle(table, valid_files, judged, key)
+        _quarantine(run, table, judged, key)
+        return judged.where("rejection IS NULL")
+
+
+def _load_children(run: RunContext, schema: RecordSchema, parents: DataFrame, key: str) -> None:
+    for prop in schema.properties:
+        if prop.child_schema:
+            table = run.warehouse.table(prop.child_schema.table)
+            parent_key = [key, "row_no", *prop.get("x-parent-columns", ())]
+            children = imports.child_rows(parents, prop, parent_key, run.warehouse.read)
+            table.append(children.withColumns(run.stamps(table)))
+
+
+def _quarantine(run: RunContext, table: Table, judged: DataFrame, key: str) -> None:
+    table.companion("quarantine").append(imports.quarantined(judged, [key]).withColumns(run.stamps()))
 
 
 def _arrival(key: str) -> list[str]:

@@ -23,21 +23,20 @@ def is_json() -> Column:
 
 
 def unpack_messages(messages: DataFrame, path: Sequence[str]) -> DataFrame:
-    """Add each message's ``document`` node, its ``body_shape`` and the nodes of its ``records``.
+    """Add the nodes of each message's ``records``, its ``body_shape``, and whether it ``is_readable``.
 
-    The records are under ``path`` if that holds an array or object, or else they are the whole body. An array has
-    one record per element and an object is one record. The document is null unless it is valid JSON, declared as
-    such.
+    A message is readable if it is valid JSON and declared as such. Its records are under ``path`` if that holds an
+    array or object, or else they are the whole body. An array has one record per element; an object is one record.
     """
-    document, named, content = F.col("document"), F.col("_named"), F.col("_content")
+    body, named, content = F.when(is_json(), F.col("http_body")), F.col("_named"), F.col("_content")
+    under_path = J.member(J.parse_members(body, path[:1])[path[0]], *path[1:]) if path else F.lit(None).cast("string")
     kind = F.when(J.is_array(content), "array").when(J.is_object(content), "object")
     shape = F.when(J.is_container(named), F.concat(F.lit("named_"), kind)).otherwise(kind)
     records = F.when(J.is_object(content), F.array(content)).otherwise(F.coalesce(J.elements(content), F.array()))
     return (
-        messages.withColumn("document", J.parse(F.when(is_json(), F.col("http_body"))))
-        .withColumn("_named", J.member(document, *path) if path else F.lit(None).cast("string"))
-        .withColumn("_content", F.when(J.is_container(named), named).otherwise(document))
-        .withColumns({"body_shape": shape, "records": records})
+        messages.withColumn("_named", under_path)
+        .withColumn("_content", F.when(J.is_container(named), named).otherwise(J.parse(body)))
+        .withColumns({"records": records, "body_shape": shape, "is_readable": content.isNotNull()})
         .drop("_named", "_content")
     )
 

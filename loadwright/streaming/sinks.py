@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from loadwright.operators import loads
 from loadwright.operators.ordering import last_per_key
+from loadwright.session import temporary_settings
 from loadwright.sources.tables import Table, Warehouse
 
 
@@ -73,8 +74,14 @@ class StreamJob:
         return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> DataFrame:
-        """Process all that has arrived, stop, and return the target."""
-        self.start(availableNow=True).awaitTermination()
+        """Process all that has arrived, stop, and return the target, which plain readers then see up to date."""
+        spark = self.warehouse.spark
+        # By default Spark starts one task per arrived file just to look up its size.
+        listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+        with temporary_settings(spark, listing_tasks):
+            self.start(availableNow=True).awaitTermination()
+        if isinstance(self.target, LiveTable):
+            self.target.compact()
         return self.target.read()
 
 
