@@ -54,14 +54,14 @@ def to_boolean(text: Column) -> Column:
     return F.when(text.isin("true", "1"), True).when(text.isin("false", "0"), False)
 
 
-def convert(text: Column, prop: Property) -> Column:
-    """``text`` as the value of a declared property; null if it is not of that type or not in its ``enum``."""
-    value = _typed(text, prop)
+def is_unacceptable(value: Column, prop: Property) -> Column:
+    """Whether a converted value is null or not in the property's ``enum``."""
     allowed = [choice for choice in prop.get("enum", ()) if choice is not None]
-    return F.when(value.isin(allowed), value) if allowed else value
+    return value.isNull() | ~value.isin(allowed) if allowed else value.isNull()
 
 
-def _typed(text: Column, prop: Property) -> Column:
+def convert(text: Column, prop: Property) -> Column:
+    """``text`` as a value of a property's declared type."""
     if prop.json_type in ("integer", "number"):
         usual = INTEGER_TEXT if prop.json_type == "integer" else NUMBER_TEXT
         return to_number(text, prop.spark_type, prop.get("x-text-pattern", usual))

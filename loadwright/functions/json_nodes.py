@@ -33,6 +33,12 @@ _PLAIN_STRETCH = rf'(?>{_PUNCTUATION})(?:"(?!{_RESERVED_START}){_STRING_BODY}"{_
 # Each match skips what needs no mark and ends on one token that does; \G keeps the scan out of strings.
 _UNMARKED = rf'\G({_PLAIN_STRETCH})(?:({_LITERAL})(?!\s*:)|"({_STRING_BODY})")'
 _MARKED = rf'\G((?:[^"]++|"(?!#){_STRING_BODY}")*+)(?:"#({_LITERAL})"|(")#({_STRING_BODY}"))'
+# When Spark copies a nested value, it escapes characters beyond the basic plane as surrogate pairs.
+_UNESCAPE_PAIRS = r"""
+    written -> IF(NOT contains(written, r'\uD'), written, array_join(transform(
+        regexp_extract_all(written, r'\\uD[89AB]..\\uD[C-F]..|\\.|[^\\]++', 0),
+        piece -> IF(startswith(piece, r'\uD'), from_json('["' || piece || '"]', 'array<string>')[0], piece)), ''))
+"""
 _TYPE_PATTERNS = {
     "object": r"\{",
     "array": r"\[",
@@ -152,6 +158,11 @@ def text_at(node: Column, *path: str) -> Column:
     return let(member(node, *path), text)
 
 
+def property_of(document: Column, name: str) -> Column:
+    """The text of a top-level property of a JSON text; null unless all of that is one valid object."""
+    return let(parse_members(document, [name])[name], text)
+
+
 def literal_text(node: Column) -> Column:
     """The text of a node that is known to be a number or a boolean."""
     return F.substr(node, F.lit(2))
@@ -165,7 +176,7 @@ def list_text(node: Column, delimiter: str = ",") -> Column:
 
 def to_json(node: Column) -> Column:
     """A node as compact JSON text with no needless escapes, its numbers spelled as they came."""
-    return let(_unmarked(_embedded(node)), _without_surrogate_escapes)
+    return _unmarked(_embedded(node))
 
 
 def _parse_followed_by(document: Column, sentinel: str, value_type: str) -> Column:
@@ -179,18 +190,7 @@ def _string_struct(names: Sequence[str]) -> str:
 
 
 def _unmarked(marked: Column) -> Column:
-    return F.regexp_replace(marked, _MARKED, "$1$2$3$4")
-
-
-def _without_surrogate_escapes(written: Column) -> Column:
-    """Spark escapes characters beyond the basic plane when it copies a nested value."""
-
-    def restored(piece: Column) -> Column:
-        decoded = F.from_json(F.format_string('["%s"]', piece), "array<string>")[0]
-        return F.when(piece.startswith("\\uD"), decoded).otherwise(piece)
-
-    pieces = F.regexp_extract_all(written, F.lit(r"\\uD[89AB]..\\uD[C-F]..|\\.|[^\\]++"), 0)
-    return F.when(written.contains("\\uD"), F.array_join(F.transform(pieces, restored), "")).otherwise(written)
+    return F.call_function("transform", F.array(F.regexp_replace(marked, _MARKED, "$1$2$3$4")), F.expr(_UNESCAPE_PAIRS))[0]
 
 
 def _embedded(node: Column) -> Column:

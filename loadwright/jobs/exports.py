@@ -1,5 +1,9 @@
 """Jobs that hand the hub's data to others: exports, responses and published examples."""
 
+from collections.abc import Mapping
+from datetime import date
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,10 +12,12 @@ from loadwright.functions.convert import to_number
 from loadwright.functions.expressions import all_of, let
 from loadwright.functions.json_merge import merge_documents, with_defaults
 from loadwright.functions.text import url_parameter
-from loadwright.jobs.hub import API, open_hub
+from loadwright.jobs.hub import API, TODAY, open_hub
 from loadwright.operators.exports import select_pages, with_document, with_record
 from loadwright.operators.joins import Relation
+from loadwright.operators.mapping import filter_rows
 from loadwright.operators.notes import noted_row_numbers
+from loadwright.operators.ordering import page_rows
 from loadwright.operators.profiling import mask_columns, most_complete_rows
 from loadwright.plans.export_steps import JsonExport
 from loadwright.plans.flow import RunContext, run_step
@@ -22,6 +28,25 @@ from loadwright.sources.tables import spread
 PAGE_NUMBER = "[0-9]{1,9}"
 # What an export step adds to the response of the request that started it.
 EXPORT_RESPONSE = {"status": "done", "messages": ["exported"], "paging": {"limit": 50}}
+# Unfinished orders of the last quarter that are large, tagged as returns or have no partner.
+ORDERS_TO_REVIEW = {
+    "ignore_empty_values": True,
+    "conditions": [
+        {"expression": "status", "comparator": "[", "value": "open,confirmed"},
+        {"expression": "order_date", "comparator": ">=", "value": {"parameter": "today", "days": -90}},
+        {"expression": "partner_id", "value": {"parameter": "partner_id"}},
+    ],
+    "nested_groups": [
+        {
+            "operator": "OR",
+            "conditions": [
+                {"expression": "amount", "comparator": ">=", "value": {"parameter": "min_amount"}},
+                {"expression": "tags", "comparator": "][", "value": "return"},
+                {"expression": "partner_id IS NULL", "value": True},
+            ],
+        }
+    ],
+}
 
 
 def partner_relations(run: RunContext) -> dict[str, Relation]:
@@ -68,6 +93,36 @@ def export_json_pages(
     )
 
 
+def select_orders(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    conditions: Mapping[str, Any] = ORDERS_TO_REVIEW,
+    today: date = TODAY,
+    min_amount: float | None = 1000,
+    partner_id: int | None = None,
+) -> DataFrame:
+    """The orders that a saved filter selects with the caller's parameters; an empty parameter does not restrict."""
+    orders = open_hub(spark, data_dir, warehouse_dir).read("purchase_orders")
+    selected = filter_rows(orders, conditions, {"today": today, "min_amount": min_amount, "partner_id": partner_id})
+    return selected.select("order_no", "partner_id", "order_date", "amount", "status", "tags")
+
+
+def page_changed_orders(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    limit: int | None = 100,
+    offset: int | None = 100,
+) -> DataFrame:
+    """One page of all orders, most recently changed first, as a client that polls for changes asks for it."""
+    orders = open_hub(spark, data_dir, warehouse_dir).read("purchase_orders")
+    shown = orders.select("order_no", "modified_on", "amount", "status")
+    return page_rows(shown, ["-modified_on", "order_no"], limit, offset)
+
+
 def answer_export_requests(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Answer all logged requests for a partner's orders at once, and store each response in ``responses``.
 

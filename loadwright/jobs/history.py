@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from loadwright.functions.dates import month_start
 from loadwright.jobs.hub import NOW, TODAY, open_hub
 from loadwright.operators import durations, notes, run_history
-from loadwright.operators.joins import attach
+from loadwright.operators.joins import attach, keep_group_extreme
+from loadwright.operators.versions import with_labels
 from loadwright.plans.run_log import RunLog
 
 
@@ -18,6 +19,19 @@ def flow_run_summary(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     return run_history.summarize_runs(_log(spark, data_dir, warehouse_dir).step_runs(), now)
 
 
+def flow_run_status(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, now: datetime = NOW) -> DataFrame:
+    """The list of runs that an operator watches: each with its flow's label and one word for how it stands."""
+    flows = with_labels(open_hub(spark, data_dir, warehouse_dir).read("flows")).select("flow_id", "label")
+    runs = attach(flow_run_summary(spark, data_dir, warehouse_dir, now=now), flows, ["flow_id"])
+    return runs.select("flow_run_id", "flow_id", "label", "start_time", run_history.run_status().alias("status"))
+
+
+def slowest_run_steps(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Where each run spent most of its time: its slowest successful step, or all of them if several tie."""
+    slowest = keep_group_extreme(_durations(spark, data_dir, warehouse_dir), ["flow_run_id"], "actual_seconds")
+    return slowest.select("flow_run_id", "step_run_id", "step_id", "step_kind", "actual_seconds")
+
+
 def latest_flow_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """The latest run of every flow that has run."""
     return run_history.latest_runs(_log(spark, data_dir, warehouse_dir).step_runs())

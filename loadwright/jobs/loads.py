@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loadwright.functions.text import ascii_lower
 from loadwright.jobs.hub import MANUAL_RUN, TODAY, open_hub
 from loadwright.operators.conditional_merge import MATCHES, Match
-from loadwright.operators.loads import ACTION, INSERTED, UPDATED
+from loadwright.operators.loads import ACTION, INSERTED, UPDATED, split_creates_updates
 from loadwright.operators.ordering import last_per_key
 from loadwright.plans.check_steps import AuditLoads
 from loadwright.plans.flow import run_step
@@ -142,6 +142,13 @@ def update_where(
     return hub.table(step.target).last_load().select("order_no", *step.assignments, was_updated)
 
 
+def preview_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Say for each staged row whether, matched by number and external key, it would create an order or update one."""
+    hub, keys = open_hub(spark, data_dir, warehouse_dir), ["order_no", "external_ref"]
+    split = split_creates_updates(hub.read("purchase_orders"), hub.read("staged_orders"), keys)
+    return split.select("stage_id", *keys, F.when(F.col(ACTION) == UPDATED, "update").otherwise("create").alias("action"))
+
+
 def load_audit(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Count the creates, updates, errors and repeats of each staged batch, and log them under its run."""
     hub = open_hub(spark, data_dir, warehouse_dir)

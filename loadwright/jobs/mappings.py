@@ -6,9 +6,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadwright.functions import json_nodes as J
+from loadwright.functions.convert import to_date
+from loadwright.functions.expressions import let
 from loadwright.functions.identity import row_uid
 from loadwright.functions.text import BLANK_MODES, ascii_upper, normalize_blank
-from loadwright.jobs.hub import API, open_hub
+from loadwright.jobs.hub import API, TODAY, open_hub
 from loadwright.operators import mapping
 from loadwright.operators.lookups import LOOKUP_FAULT, Lookup, look_up, lookup_misses, lookup_value
 from loadwright.operators.profiling import show_label, stitch_rows
@@ -53,6 +56,24 @@ def map_columns_chain(
     return mapped.select("stage_id", *dict.fromkeys(name for mapper in mappers for name in mapper))
 
 
+def map_outbound_fields(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Spell staged orders as a receiving system wants them, with formulas on numbers, lists, JSON and bytes."""
+    staged = open_hub(spark, data_dir, warehouse_dir).read("staged_orders")
+    fields = {
+        "amount_text": "format_number(amount, 2) || coalesce(' ' || nullif(currency, ''), '')",
+        "unit_price": "CAST(try_divide(amount, quantity) AS DECIMAL(18,2))",
+        "is_priced": "NOT isnull(amount)",
+        "age_days": "date_diff(:today, order_date)",
+        "period": "year(order_date) || '-Q' || quarter(order_date)",
+        "main_tags": "array_join(slice(split(tags, ','), 1, 2), ';')",
+        "pickup_date": let(J.property_of(F.col("custom_fields"), "pickup"), lambda text: to_date(text, "dd.MM.yyyy")),
+        "key_json": "to_json(struct(order_no, external_ref), map('ignoreNullFields', 'false'))",
+        "key_token": r"replace(base64(CAST(order_no AS BINARY)), '\r\n')",
+        "remark_md5": "md5(remark)",
+    }
+    return mapping.map_columns(staged, fields, {"today": TODAY}, inherit=["stage_id"])
+
+
 def map_attribute_group(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, group: str = "custom"
 ) -> DataFrame:

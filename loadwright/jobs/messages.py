@@ -56,6 +56,14 @@ def import_json_orders(spark: SparkSession, data_dir: str, warehouse_dir: str |
     return hub.read("purchase_orders_outcomes").select(*RECORD_KEY, "order_no", "outcome", *written)
 
 
+def import_outcome_totals(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Import all order messages: how many records were created, updated or rejected, why, and in how many messages?"""
+    per_outcome = import_json_orders(spark, data_dir, warehouse_dir).groupBy("outcome")
+    return per_outcome.agg(
+        F.count("*").alias("records"), F.count_distinct("request_id").alias("messages"), F.sum("amount").alias("amount")
+    )
+
+
 def import_json_all_or_nothing(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Append each message to ``imported_orders`` whole or not at all, and give the verdict on every message."""
     hub = open_hub(spark, data_dir, warehouse_dir)

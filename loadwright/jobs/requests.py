@@ -37,9 +37,12 @@ def purge_expired_requests(
     today: date = TODAY,
     days_to_keep: int = 90,
     batch_size: int = 100,
+    max_purges: int | None = None,
 ) -> DataFrame:
     """Take expired requests out of the log, oldest first, and return them with the number of their purge."""
     requests = open_hub(spark, data_dir, warehouse_dir).table("web_requests")
-    remaining, deleted = purge_expired(requests.read(), "request_id", "created_on", today, days_to_keep, batch_size)
+    remaining, deleted = purge_expired(
+        requests.read(), "request_id", "created_on", today, days_to_keep, batch_size, max_purges
+    )
     requests.replace(remaining)
     return deleted

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.jobs.hub import API, open_hub
+from loadwright.operators.checks import Check
+from loadwright.operators.imports import ImportRules
 from loadwright.operators.intake import with_fresh_run_ids
 from loadwright.operators.joins import attach, with_group_totals
 from loadwright.operators.ordering import first_per_key
@@ -62,6 +64,21 @@ def import_workbooks_strict(spark: SparkSession, data_dir: str, warehouse_dir: s
     )
 
 
+def import_partner_hours(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Book the hours of finished activities on the partner of their order; rows of unknown orders are quarantined."""
+    hub, schema = open_hub(spark, data_dir, warehouse_dir), API.record("BookedHours")
+    step = SheetImport(
+        name="import_partner_hours",
+        source="file_uploads",
+        schema=schema,
+        rules=ImportRules([Check("unfinished", "raw.Status IS DISTINCT FROM 'done'", removes=True)]),
+        skip_invalid_rows=True,
+        carry=SHEET_ROW,
+    )
+    run_step(step, hub)
+    return hub.read(schema.table).select(*SHEET_ROW, "order_no", "partner_id", "hours")
+
+
 def replay_failed_uploads(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Import the uploads whose run failed once more, each under a fresh run id that is logged beside the old."""
     hub = open_hub(spark, data_dir, warehouse_dir)

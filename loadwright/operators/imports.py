@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from loadwright.errors import ConfigurationError
 from loadwright.functions import json_nodes as J
 from loadwright.functions.aggregates import sorted_list
-from loadwright.functions.convert import convert
+from loadwright.functions.convert import convert, is_unacceptable
 from loadwright.functions.expressions import Expression, any_of, quoted
 from loadwright.functions.text import is_empty
 from loadwright.operators.checks import NO_ROWS_LEFT, STOPPED, Check, apply_checks
@@ -178,6 +178,15 @@ def message_notes(outcomes: DataFrame, key: str) -> DataFrame:
     return notes.withColumn("context_data", F.to_json(F.struct(key))).drop(key)
 
 
+def empty_message_notes(verdicts: DataFrame, key: str) -> DataFrame:
+    """An error note for each message that held no record at all."""
+    return verdicts.where("records = 0").select(
+        F.format_string("Message %s has no content", key).alias("message"),
+        F.lit("ERROR").alias("message_type"),
+        F.to_json(F.struct(key)).alias("context_data"),
+    )
+
+
 def child_rows(parents: DataFrame, prop: Property, parent_key: Sequence[str], tables: Tables | None = None) -> DataFrame:
     """The mapped objects in an array property, each with its parent's key, its position ``line_no`` and ``fault``."""
     schema = prop.child_schema
@@ -201,7 +210,7 @@ def _conversion_fault(prop: Property) -> Column:
     if prop.required and not prop.calculation:
         faults.append(F.when(is_empty(text), f"missing_{prop.fault_name}"))
     if not prop.calculation and prop.get("x-if-invalid") != "leave_empty":
-        faults.append(F.when(text.isNotNull() & F.col(prop.column).isNull(), f"bad_{prop.fault_name}"))
+        faults.append(F.when(text.isNotNull() & is_unacceptable(F.col(prop.column), prop), f"bad_{prop.fault_name}"))
     return F.coalesce(*faults)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from loadwright.errors import ConfigurationError
 from loadwright.functions import json_nodes as J
 from loadwright.functions.conditions import condition_group
-from loadwright.functions.convert import convert
+from loadwright.functions.convert import convert, is_unacceptable
 from loadwright.functions.expressions import Expression, expression, labels_where, literal, quoted, sql_arguments
 from loadwright.functions.text import empty_as_null, fill_template, is_empty, normalize_blank
 from loadwright.operators.joins import with_group_totals
@@ -94,7 +94,8 @@ def map_attributes(rows: DataFrame, source: str, attributes: Sequence[Property])
     for attribute in attributes:
         text, column = F.col("_texts")[attribute.name], attribute.column or attribute.name
         values[column] = convert(text, attribute)
-        faulty.append((attribute.name, F.col(column).isNull() & (text.isNotNull() | attribute.required)))
+        is_expected = text.isNotNull() | attribute.required
+        faulty.append((attribute.name, is_expected & is_unacceptable(F.col(column), attribute)))
     return (
         rows.withColumn("_nodes", J.parse_members(F.col(source), names))
         .withColumn("_texts", texts)

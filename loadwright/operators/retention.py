@@ -15,16 +15,26 @@ from loadwright.operators.ordering import number_batches
 
 
 def purge_expired(
-    rows: DataFrame, key: str, created: str, today: date, days_to_keep: int = 90, batch_size: int = 100
+    rows: DataFrame,
+    key: str,
+    created: str,
+    today: date,
+    days_to_keep: int = 90,
+    batch_size: int = 100,
+    max_purges: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Split a log into the rows that remain and the keys of those created over ``days_to_keep`` before today.
 
-    Expired rows go oldest first, ``batch_size`` at a time; ``purge_no`` counts these purges from 1.
+    A purge deletes the ``batch_size`` oldest expired rows; ``purge_no`` counts purges from 1. They go on until
+    nothing has expired, or ``max_purges`` are done.
     """
-    cutoff = literal(datetime.combine(today, time()) - timedelta(days=days_to_keep))
-    expired = number_batches(rows.where(F.col(created) < cutoff).select(key, created), [], [created, key], batch_size)
-    remaining = rows.where(F.col(created).isNull() | (F.col(created) >= cutoff))
-    return remaining, expired.select(key, created, (F.col("batch_no") + 1).alias("purge_no"))
+    is_expired = F.col(created) < literal(datetime.combine(today, time()) - timedelta(days=days_to_keep))
+    batches = number_batches(rows.where(is_expired).select(key, created), [], [created, key], batch_size)
+    deleted = batches.select(key, created, (F.col("batch_no") + 1).alias("purge_no"))
+    if max_purges is None:
+        return rows.where(F.col(created).isNull() | ~is_expired), deleted
+    deleted = deleted.where(F.col("purge_no") <= max_purges)
+    return rows.join(deleted, key, "left_anti"), deleted
 
 
 @dataclass(frozen=True)

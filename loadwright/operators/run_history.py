@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loadwright.errors import ConfigurationError, require_choice
 from loadwright.functions import json_nodes as J
 from loadwright.functions.dates import plus_seconds, seconds_between
-from loadwright.functions.expressions import let, literal
+from loadwright.functions.expressions import literal
 from loadwright.operators.graphs import fold_ancestors
 from loadwright.operators.joins import Relation, attach, flag_listed, follow_relations
 from loadwright.operators.loads import update_where
@@ -41,9 +41,9 @@ def step_state() -> Column:
     )
 
 
-def result_value(name: str) -> Column:
-    """The text of a top-level property of a step run's ``result_json``."""
-    return let(J.parse_members(F.col("result_json"), [name])[name], J.text)
+def stored_mark() -> Column:
+    """The mark in a step run's ``result_json``, as text."""
+    return J.property_of(F.col("result_json"), "increment_value")
 
 
 def summarize_runs(step_runs: DataFrame, now: datetime) -> DataFrame:
@@ -140,7 +140,7 @@ def last_valid_runs(step_runs: DataFrame) -> DataFrame:
     counts = F.expr("success_flag = 1 AND invalidated_flag = 0")
     latest = F.max(F.when(counts, F.struct("start_time", "step_run_id", "result_json"))).alias("_latest")
     found = step_runs.groupBy("step_id").agg(latest).select("step_id", "_latest.*")
-    return found.select("step_id", "step_run_id", "start_time", result_value("increment_value").alias("increment_value"))
+    return found.select("step_id", "step_run_id", "start_time", stored_mark().alias("increment_value"))
 
 
 def invalidate(step_runs: DataFrame, scope: str, *, flow_id: int | None = None, flow_run_id: int | None = None) -> DataFrame:

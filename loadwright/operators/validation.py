@@ -131,7 +131,7 @@ def _bounds(node: Column, schema: Schema) -> Iterator[tuple[str, str, Column]]:
             case "pattern":
                 yield keyword, "string", ~J.text(node).rlike(_anchored_at_very_end(bound))
             case "format" if bound in FORMAT_TYPES and schema.get("type", "string") != "integer":
-                yield keyword, "string", convert(J.text(node), Property("", {**schema, "enum": ()})).isNull()
+                yield keyword, "string", convert(J.text(node), Property("", schema)).isNull()
             case "minLength":
                 yield keyword, "string", F.length(J.text(node)) < bound
             case "maxLength":

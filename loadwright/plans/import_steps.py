@@ -96,7 +96,11 @@ class JsonImport(ImportStep):
             lambda: _quarantine(run, table, judged, key),
             lambda: outcomes.replace(fates.select(key, "row_no", "outcome", *schema.columns)),
         )
-        run.note_all(imports.message_notes(outcomes.read(), key))
+        notes = imports.message_notes(outcomes.read(), key)
+        if not self.skip_invalid_rows:
+            without_content = imports.empty_message_notes(table.companion("verdicts").read(), key)
+            notes = notes.unionByName(without_content, allowMissingColumns=True)
+        run.note_all(notes)
         return written_result(written, mark)
 
 
@@ -124,7 +128,7 @@ class SheetImport(ImportStep):
         written, _ = concurrently(
             run.spark,
             lambda: self._load(run, schema, self._accepted_rows(run, files, keep, key), key),
-            lambda: table.companion("refusals").append(reasons),
+            lambda: table.companion("refusals").append(reasons, widen=True),
         )
         return written_result(written, mark)
 
@@ -153,7 +157,7 @@ def _load_children(run: RunContext, schema: RecordSchema, parents: DataFrame, ke
 
 
 def _quarantine(run: RunContext, table: Table, judged: DataFrame, key: str) -> None:
-    table.companion("quarantine").append(imports.quarantined(judged, [key]).withColumns(run.stamps()))
+    table.companion("quarantine").append(imports.quarantined(judged, [key]).withColumns(run.stamps()), widen=True)
 
 
 def _arrival(key: str) -> list[str]:

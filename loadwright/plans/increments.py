@@ -1,7 +1,7 @@
 """How an incremental step decides which rows are new.
 
 A mark is the text of a value that the step's last valid run stored in the log. Bounds enter the plan as constants,
-so they reach the scan and skip old files.
+so they reach the scan and skip old files. A mark never moves back; to read rows again, invalidate runs.
 """
 
 from dataclasses import dataclass
@@ -33,9 +33,10 @@ class SinceClock:
     offset_minutes: int = 0
 
     def select(self, run: RunContext, rows: DataFrame) -> tuple[DataFrame, str]:
-        if run.last_run.mark is not None:
-            rows = rows.where(F.col(self.column) >= _bound(run.last_run.mark, rows, self.column))
-        return rows, (run.clock + timedelta(minutes=self.offset_minutes)).isoformat(sep=" ")
+        last, current = run.last_run.mark, (run.clock + timedelta(minutes=self.offset_minutes)).isoformat(sep=" ")
+        if last is None:
+            return rows, current
+        return rows.where(F.col(self.column) >= _bound(last, rows, self.column)), max(last, current)
 
 
 @dataclass(frozen=True)
@@ -54,17 +55,18 @@ class BetweenMarks:
         is_new = F.col(self.column) <= _bound(current, rows, self.column)
         if last is not None:
             is_new &= F.col(self.column) > _bound(last, rows, self.column)
-        return rows.where(is_new), last if current is None else current
+        return rows.where(is_new), current
 
     def _current_mark(self, run: RunContext, rows: DataFrame) -> str | None:
         query = self.mark_query or f"SELECT max({quoted(self.column)}) FROM IDENTIFIER(:source)"
         with run.views({"source": rows}) as bindings:
             answer = run.spark.sql(query, sql_arguments(bindings))
-            found = answer.select(answer[0].cast("string")).take(2)
+            latest = F.greatest(_bound(answer[0], rows, self.column), _bound(run.last_run.mark, rows, self.column))
+            found = answer.select(latest.cast("string")).take(2)
         if len(answer.columns) != 1 or len(found) != 1:
             raise StepFailed("The mark query must return exactly one row with one column")
         return found[0][0]
 
 
-def _bound(mark: str | None, rows: DataFrame, column: str) -> Column:
+def _bound(mark: Column | str | None, rows: DataFrame, column: str) -> Column:
     return F.lit(mark).cast(rows.schema[column].dataType)

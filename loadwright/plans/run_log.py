@@ -108,13 +108,13 @@ class RunLog:
 
     def last_run(self, step_id: int) -> LastRun:
         """The latest successful run of a step that has not been invalidated."""
-        states = _union(self._runs.entries(), self._runs.tabled()).where(F.col("step_id") == step_id)
-        valid = _latest_states(states).where("success_flag = 1 AND invalidated_flag = 0")
-        found = valid.orderBy(F.desc("start_time"), F.desc("step_run_id")).select("step_run_id", "result_json").first()
-        if found is None:
+        tabled = self._runs.tabled()
+        if tabled is None and not self._runs.has_entries():
             return LastRun()
-        result = json.loads(found.result_json or "{}", parse_int=str, parse_float=str)
-        return LastRun(found.step_run_id, result.get("increment_value"))
+        states = _union(self._runs.entries(), tabled).where(F.col("step_id") == step_id)
+        valid = _latest_states(states).where("success_flag = 1 AND invalidated_flag = 0")
+        latest = valid.orderBy(F.desc("start_time"), F.desc("step_run_id"))
+        return LastRun(*(latest.select("step_run_id", run_history.stored_mark()).first() or ()))
 
     def invalidate(self, scope: str, *, flow_id: int | None = None, flow_run_id: int | None = None) -> DataFrame:
         """Invalidate one ``run``, the ``latest`` or ``all`` runs, so that incremental steps read their rows again.

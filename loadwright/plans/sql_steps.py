@@ -20,7 +20,7 @@ from loadwright.functions.aggregates import sorted_list
 from loadwright.functions.expressions import Expression, sql_arguments
 from loadwright.operators.assertions import Assertion, evaluate_view, find_hits
 from loadwright.operators.loads import ACTION, INSERTED
-from loadwright.operators.mapping import map_columns
+from loadwright.operators.mapping import apply_mappers
 from loadwright.plans.flow import RunContext, StepResult
 from loadwright.plans.table_steps import ReadingStep
 from loadwright.sources.tables import APPENDED, FULL
@@ -83,7 +83,8 @@ class SqlAssertions(SqlStep):
         with self.bound(run) as bindings:
             hits = find_hits(run.spark, self.assertions, bindings)
             stamps = {name: value for name, value in run.stamps().items() if name not in hits.columns}
-            written = findings.append(map_columns(hits, {**stamps, **(self.columns or {})}, bindings, hits.columns))
+            stored = apply_mappers(hits.withColumns(stamps), [self.columns] if self.columns else [], bindings)
+            written = findings.append(stored, widen=True)
         if written.rows and any(assertion.stops for assertion in self.assertions):
             self._stop_on(run, findings.last_load().where((F.col(ACTION) == INSERTED) & F.col("stops")))
         return StepResult(0, {"warnings": written.rows}, bindings["current_mark"])

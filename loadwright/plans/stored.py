@@ -140,7 +140,7 @@ def _build(cls: type, config: Mapping[str, Any], api: ApiDocument) -> Any:
 
 def _argument(name: str, value: Any, api: ApiDocument) -> Any:
     if name == "schema":
-        definition = api.definition(value) if isinstance(value, str) else value
+        definition = api.definition(value) if isinstance(value, str) else api.expand(value)
         is_record = "x-object-alias" in definition and "items" not in definition
         return RecordSchema(definition) if is_record else MessageSchema(definition)
     if name in _CHOSEN_BY_TYPE:

@@ -13,6 +13,7 @@ from loadwright.operators.mapping import Filter, filter_rows, map_columns, norma
 from loadwright.plans.flow import RunContext, Source, Step, StepResult
 from loadwright.plans.increments import Increment
 from loadwright.plans.load_modes import Append, InsertIgnore, LoadMode, Overwrite
+from loadwright.session import concurrently
 from loadwright.sources.calendar import calendar_days
 from loadwright.sources.database import Database
 from loadwright.sources.tables import Table, Written
@@ -74,9 +75,11 @@ class Transfer(Load):
 
     def run(self, run: RunContext) -> StepResult:
         rows, mark = self.read(run)
-        written = self.write(run, rows)
-        writes_each_row = isinstance(self.mode, Append | Overwrite) and not self.aggregates
-        reads = written.rows if writes_each_row else rows.count()
+        if isinstance(self.mode, Append | Overwrite) and not self.aggregates:
+            written = self.write(run, rows)
+            reads = written.rows
+        else:
+            written, reads = concurrently(run.spark, lambda: self.write(run, rows), rows.count)
         return StepResult(reads, {"reads": reads, **written_result(written).counters}, mark)
 
 

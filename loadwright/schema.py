@@ -208,7 +208,11 @@ class ApiDocument:
     def definition(self, name: str) -> dict[str, Any]:
         """The schema with this name, or else the first bound to a table of this name, with ``$ref`` expanded."""
         bound = (key for key, schema in self._schemas.items() if schema.get("x-object-alias") == name)
-        return self._expand({"$ref": name if name in self._schemas else next(bound, name)}, ())
+        return self.expand({"$ref": name if name in self._schemas else next(bound, name)})
+
+    def expand(self, definition: Mapping[str, Any]) -> dict[str, Any]:
+        """A schema with every ``$ref`` replaced. Keywords beside a ``$ref`` override those that it brings."""
+        return self._expand(definition, ())
 
     def record(self, name: str) -> RecordSchema:
         return RecordSchema(self.definition(name))

@@ -1,4 +1,7 @@
-"""Folders of CSV and JSON-lines files, written and read so that every value survives the trip."""
+"""Folders of CSV and JSON-lines files, written and read so that values survive the trip.
+
+The one exception is empty text in CSV, which is read as null.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType

@@ -1,10 +1,11 @@
 """Parquet tables whose writes are all or nothing, and the warehouse that names them.
 
 Spark cannot overwrite a Parquet folder that it is reading, and a failed append leaves files behind. So every
-write goes to a new *part* folder, which counts only once a marker names it. A table is its latest full part plus
+write goes to a new *part* folder, which counts only once a marker with its schema names it. A table is its latest full part plus
 the parts appended since. Nothing is deleted, and a table has one writer at a time.
 """
 
+import json
 import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -56,6 +57,7 @@ class Table:
         self.spark = warehouse.spark
         self.name = name
         self.path = warehouse.folder(name)
+        self._markers = f"{self.path}/_committed"
         self._warehouse = warehouse
         self._initial = initial
         self._schemas: dict[Part, StructType] = {}
@@ -81,19 +83,26 @@ class Table:
         if ACTION not in latest.columns:
             latest = latest.withColumn(ACTION, F.lit(INSERTED))
         before = self._assemble(parts[:-1]) if parts[-1].kind == APPENDED else None
-        return latest if before is None else before.withColumn(ACTION, F.lit(KEPT)).unionByName(latest)
+        if before is None:
+            return latest
+        return before.withColumn(ACTION, F.lit(KEPT)).unionByName(latest, allowMissingColumns=True)
 
     def replace(self, rows: DataFrame) -> Written:
         """Make ``rows``, which may be derived from this table, its whole content."""
         return self._write(rows, FULL, "load")
 
-    def append(self, rows: DataFrame, token: str | None = None) -> Written:
-        """Add rows; columns they lack are null. A second append with the same ``token`` does nothing."""
-        parts = self._parts()
-        if any(part.token == token for part in parts):
+    def append(self, rows: DataFrame, token: str | None = None, *, widen: bool = False) -> Written:
+        """Add rows. Columns that they lack are null; those that the table lacks are an error, unless ``widen``.
+
+        A second append with the same ``token`` does nothing.
+        """
+        if token and self.has_applied(token):
             return Written(0, 0)
-        current = self._assemble(parts)
-        return self._write(rows if current is None else conform(rows, current.schema), APPENDED, token or "load")
+        current = self._assemble(self._parts())
+        if current is not None:
+            added = [field for field in rows.schema if widen and field.name not in current.columns]
+            rows = conform(rows, StructType([*current.schema, *added]))
+        return self._write(rows, APPENDED, token or "load")
 
     @contextmanager
     def new_part(self, schema: StructType, kind: str = APPENDED, token: str = "load") -> Iterator[str]:
@@ -103,13 +112,16 @@ class Table:
         yield f"{self.path}/{part.name}"
         if self._parts() != known:
             raise LoadwrightError(f"Another writer changed {self.path}; this write was not applied")
-        storage.create_file(self.spark, f"{self.path}/_committed/{part.name}")
+        storage.create_file(self.spark, f"{self._markers}/{part.name}", schema.json())
         self._schemas[part] = schema
 
     def companion(self, purpose: str) -> "Table":
         """The table ``<name>_<purpose>`` beside this one, for rejects, conflicts and the like."""
         return self._warehouse.table(f"{self.name}_{purpose}")
 
+    def has_applied(self, token: str) -> bool:
+        return any(part.token == token for part in self._parts())
+
     def appends_since_replace(self) -> int:
         return len(_current(self._parts())[1])
 
@@ -122,7 +134,7 @@ class Table:
         return Written(**counts.get)
 
     def _parts(self) -> list[Part]:
-        names = storage.list_names(self.spark, f"{self.path}/_committed")
+        names = storage.list_names(self.spark, self._markers)
         return [Part(*name.split("-", 3)) for name in names if not name.startswith(".")]
 
     def _assemble(self, parts: list[Part]) -> DataFrame | None:
@@ -131,12 +143,14 @@ class Table:
         if not appended:
             return base
         added = _without_load_details(self._scan(appended))
-        return added if base is None else base.unionByName(added)
+        return added if base is None else base.unionByName(added, allowMissingColumns=True)
 
     def _scan(self, parts: list[Part]) -> DataFrame:
-        schema = self._schemas.get(parts[-1])
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet(*(f"{self.path}/{part.name}" for part in parts))
+        latest = parts[-1]
+        if latest not in self._schemas:
+            declared = storage.read_file(self.spark, f"{self._markers}/{latest.name}")
+            self._schemas[latest] = StructType.fromJson(json.loads(declared))
+        return self.spark.read.schema(self._schemas[latest]).parquet(*(f"{self.path}/{part.name}" for part in parts))
 
 
 class Warehouse:

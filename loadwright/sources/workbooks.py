@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
 from loadwright.errors import ConfigurationError
-from loadwright.functions.convert import convert, serial_to_date, serial_to_time
+from loadwright.functions.convert import convert, is_unacceptable, serial_to_date, serial_to_time
 from loadwright.functions.expressions import labels_where
 from loadwright.functions.identity import has_repeats, identity_key
 from loadwright.schema import Property, RecordSchema
@@ -116,7 +116,7 @@ def _cell_value(prop: Property, text: Column, is_numeric: Column) -> Column:
         from_number = serial_to_date(text)
     elif prop.spark_type == "timestamp_ntz":
         from_number = serial_to_time(text)
-    elif prop.json_type == "number" and not prop.get("enum"):
+    elif prop.json_type == "number":
         from_number = text.try_cast(prop.spark_type)
     else:
         return convert(text, prop)
@@ -124,5 +124,5 @@ def _cell_value(prop: Property, text: Column, is_numeric: Column) -> Column:
 
 
 def _is_faulty(row: Column, prop: Property) -> Column:
-    has_no_value = row["values"][prop.column].isNull()
-    return has_no_value if prop.required else has_no_value & row["raw"][prop.name].isNotNull()
+    is_bad = is_unacceptable(row["values"][prop.column], prop)
+    return is_bad if prop.required else is_bad & row["raw"][prop.name].isNotNull()

@@ -55,7 +55,7 @@ def import_workbooks(uploads: DataFrame, warehouse: Warehouse, schema: RecordSch
     def load(batch: DataFrame, batch_id: int) -> None:
         token = batch_token(name, batch_id)
         with cached(batch) as files:
-            table.companion("refusals").append(refusal_reasons(files, schema, keep), token)
+            table.companion("refusals").append(refusal_reasons(files, schema, keep), token, widen=True)
             rows = sheet_rows(files.where(F.col("verdict") == LOADED), ["upload_id"])
             table.append(rows.drop("faults", "raw"), token)
 

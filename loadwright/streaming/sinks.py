@@ -29,7 +29,15 @@ class LiveTable:
         self._table, self._keys, self._version, self._max_pending = table, keys, version, max_pending
         self._changes = table.companion("changes")
 
+    def exists(self) -> bool:
+        """Whether it has ever taken an upsert."""
+        return self._changes.exists()
+
     def upsert(self, rows: DataFrame, token: str) -> None:
+        if self._changes.has_applied(token):
+            # A stateful query saves its state only when its batch is computed, so a repeated one must be too.
+            rows.write.format("noop").mode("append").save()
+            return
         self._changes.append(rows, token)
         if self._changes.appends_since_replace() >= self._max_pending:
             self.compact()
@@ -80,6 +88,9 @@ class StreamJob:
         listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
         with temporary_settings(spark, listing_tasks):
             self.start(availableNow=True).awaitTermination()
+        if not self.target.exists():
+            # Nothing has arrived yet, and an empty batch gives the target its columns.
+            self.handle(spark.createDataFrame([], self.rows.schema), -1)
         if isinstance(self.target, LiveTable):
             self.target.compact()
         return self.target.read()

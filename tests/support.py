@@ -39,12 +39,15 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
 
+def write_table(path: Path, table: str, rows: list[dict]) -> None:
+    pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(StructType.fromDDL(TABLES[table]))), path)
+
+
 def write_hub(folder: Path, **tables: list[dict]) -> str:
     """Write all the hub's tables with the given rows; other tables are empty and other columns null."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name, columns in TABLES.items():
-        schema = to_arrow_schema(StructType.fromDDL(columns))
-        pq.write_table(pa.Table.from_pylist(tables.get(name, []), schema), folder / f"{name}.parquet")
+    for name in TABLES:
+        write_table(folder / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)
 
 
