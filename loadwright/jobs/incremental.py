@@ -10,7 +10,6 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loadwright.jobs.hub import NOW, open_hub
 from loadwright.operators.assertions import Assertion

@@ -106,7 +106,10 @@ def lookup_keys(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     hub = open_hub(spark, data_dir, warehouse_dir)
     by_number_and_country = {"partner_no": "partner_no", "country_id": "country_id"}
     partner = Lookup("partner", hub.read("partners"), by_number_and_country, "partner_id", "partner_id", replaces="partner_no")
-    resolved = reduce(look_up, [_country_lookup(hub), partner], hub.read("staged_orders"))
+    # Only some feeds send a region; staging tables without that column pass this lookup by.
+    regions = hub.read("master_codes").where("code_kind = 'region'")
+    region = Lookup("region", regions, {"region": "code_name"}, "code_id", "region_id", optional=True)
+    resolved = reduce(look_up, [_country_lookup(hub), partner, region], hub.read("staged_orders"))
     outcome = F.coalesce(LOOKUP_FAULT, F.lit("ok")).alias("outcome")
     return resolved.select("stage_id", "country", "country_id", "partner_id", outcome)
 
@@ -135,4 +138,4 @@ def stitched_row(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 
 def _country_lookup(hub: Warehouse) -> Lookup:
     countries = hub.read("master_codes").where("code_kind = 'country'")
-    return Lookup("country", countries, {"country": "code_name"}, "code_id", "country_id", "leave_empty", optional=True)
+    return Lookup("country", countries, {"country": "code_name"}, "code_id", "country_id", "leave_empty")

@@ -16,6 +16,8 @@ Fold = Callable[[Column, Column], Column]
 
 JUMPS_PER_PASS = 3
 HOPS_PER_PASS = 4
+# An edge is two longs. Up to this many are sent to every executor, which leaves one shuffle per hop.
+MAX_BROADCAST_EDGES = 1_000_000
 
 
 def topmost(upper: Column, _: Column) -> Column:
@@ -90,11 +92,13 @@ def downstream_reach(edges: DataFrame, source: str, target: str) -> DataFrame:
     targets = nodes.select(F.col("node").alias("_to"), F.col("_id").alias("_via"))
     proper = links.where("node <> _to").join(nodes, "node").join(targets, "_to").select("_id", "_via")
     # Each node also gets an edge to itself, over which it keeps what it has reached so far.
-    routes = storage.materialize(proper.union(nodes.select("_id", "_id")).withColumnRenamed("_id", "_from"))
+    with_loops = proper.union(nodes.select("_id", "_id")).withColumnRenamed("_id", "_from")
+    routes, route_count = storage.materialize_measured(with_loops, F.count("*"))
+    shared = F.broadcast(routes) if route_count <= MAX_BROADCAST_EDGES else routes
 
     reached = nodes.selectExpr("_id", "_id div 64 AS _word", "shiftleft(1L, int(_id % 64)) AS _bits", "0 AS _grew_at")
     for hop in count(1):
-        reached = _hop(reached, routes, hop)
+        reached = _hop(reached, shared, hop)
         if hop % HOPS_PER_PASS == 0:
             reached, last_growth = storage.materialize_measured(reached, F.max("_grew_at"))
             if last_growth != hop:

@@ -93,6 +93,11 @@ class Replace(LoadMode):
     unique_keys: Sequence[Sequence[str]]
     defaults: Mapping[str, Expression] = field(default_factory=dict)
 
+    def write(self, table: Table, rows: DataFrame) -> Written:
+        before = table.read().count() if table.exists() else 0
+        written = super().write(table, rows)
+        return Written(written.rows, written.inserted, deleted=before + written.inserted - written.rows)
+
     def next_state(self, target: DataFrame, rows: DataFrame) -> DataFrame:
         return loads.replace(target, _ordered(rows), self.unique_keys, [ARRIVAL], self.defaults)
 

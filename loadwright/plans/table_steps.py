@@ -6,6 +6,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
+from loadwright import storage
 from loadwright.errors import ConfigurationError
 from loadwright.functions.expressions import Expression, expression, literal, quoted
 from loadwright.operators import loads
@@ -16,7 +17,7 @@ from loadwright.plans.load_modes import Append, InsertIgnore, LoadMode, Overwrit
 from loadwright.session import concurrently
 from loadwright.sources.calendar import calendar_days
 from loadwright.sources.database import Database
-from loadwright.sources.tables import Table, Written
+from loadwright.sources.tables import Table, Written, is_small
 
 Columns = Mapping[str, Expression] | Sequence[str] | None
 
@@ -66,7 +67,16 @@ class Load(ReadingStep):
             rows = rows.groupBy(*keys).agg(*totals)
         table = run.warehouse.table(self.target)
         mapping = {**_stamped_mapping(run, rows, self.columns, table), **self.mode.arrival()}
-        return self.mode.write(table, map_columns(rows, mapping, run.bindings))
+        mapped = map_columns(rows, mapping, run.bindings)
+        if run.last_run.mark is not None and self._matches_rows and not is_small(table.read(like=mapped)):
+            # Spark takes a filtered table to be as large as the whole. Once the increment is stored it sees its
+            # real size, and if that is small enough to broadcast, the target is not shuffled.
+            mapped = storage.materialize(mapped)
+        return self.mode.write(table, mapped)
+
+    @property
+    def _matches_rows(self) -> bool:
+        return not isinstance(self.mode, Append | Overwrite)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -75,11 +85,11 @@ class Transfer(Load):
 
     def run(self, run: RunContext) -> StepResult:
         rows, mark = self.read(run)
-        if isinstance(self.mode, Append | Overwrite) and not self.aggregates:
+        if self._matches_rows or self.aggregates:
+            written, reads = concurrently(run.spark, lambda: self.write(run, rows), rows.count)
+        else:
             written = self.write(run, rows)
             reads = written.rows
-        else:
-            written, reads = concurrently(run.spark, lambda: self.write(run, rows), rows.count)
         return StepResult(reads, {"reads": reads, **written_result(written).counters}, mark)
 
 
@@ -160,8 +170,9 @@ class Custom(ReadingStep):
 
 
 def written_result(written: Written, mark: str | None = None) -> StepResult:
-    affected = written.inserted + written.updated
-    return StepResult(affected, {"writes": affected, "creates": written.inserted, "updates": written.updated}, mark)
+    writes = written.inserted + written.updated
+    counters = {"writes": writes, "creates": written.inserted, "updates": written.updated, "deletes": written.deleted}
+    return StepResult(writes + written.deleted, counters, mark)
 
 
 def _stamped_mapping(run: RunContext, rows: DataFrame, columns: Columns, table: Table | None = None) -> dict:

@@ -2,7 +2,7 @@
 
 Spark cannot overwrite a Parquet folder that it is reading, and a failed append leaves files behind. So every
 write goes to a new *part* folder, which counts only once a marker with its schema names it. A table is its latest full part plus
-the parts appended since. Nothing is deleted, and a table has one writer at a time.
+the parts appended since. Nothing is deleted. Appends may overlap; a rewrite needs the table to itself.
 """
 
 import json
@@ -23,27 +23,30 @@ from loadwright.errors import ConfigurationError, LoadwrightError
 from loadwright.operators.loads import ACTION, INSERTED, KEPT, UPDATED, conform
 
 FULL, APPENDED = "full", "appended"
+# Below this, a core's share of a scan may well be less than one Parquet row group, which cannot be split.
+BYTES_PER_CORE = 32 * 2**20
 
 Inputs = Callable[[str], DataFrame | None]
 
 
 @dataclass(frozen=True)
 class Written:
-    """How many rows a write stored, and how many of them were new or changed."""
+    """How many rows a write stored, and how many it added, changed or took away."""
 
     rows: int
     inserted: int
     updated: int = 0
+    deleted: int = 0
 
 
 class Part(NamedTuple):
     number: str
     kind: str
-    nonce: str
+    folder: str
     token: str
 
     @property
-    def name(self) -> str:
+    def marker(self) -> str:
         return "-".join(self)
 
 
@@ -107,12 +110,13 @@ class Table:
     @contextmanager
     def new_part(self, schema: StructType, kind: str = APPENDED, token: str = "load") -> Iterator[str]:
         """A path to fill with Parquet files. They become part of the table if the block ends without an error."""
-        known = self._parts()
-        part = Part(f"{int(known[-1].number) + 1 if known else 1:08d}", kind, uuid.uuid4().hex[:8], token)
-        yield f"{self.path}/{part.name}"
-        if self._parts() != known:
-            raise LoadwrightError(f"Another writer changed {self.path}; this write was not applied")
-        storage.create_file(self.spark, f"{self._markers}/{part.name}", schema.json())
+        known, folder = self._parts(), uuid.uuid4().hex[:16]
+        yield f"{self.path}/{folder}"
+        parts = self._parts()
+        if kind == FULL and parts != known:
+            raise LoadwrightError(f"Another writer changed table '{self.name}'; this write was not applied")
+        part = Part(f"{int(parts[-1].number) + 1 if parts else 1:08d}", kind, folder, token)
+        storage.create_file(self.spark, f"{self._markers}/{part.marker}", schema.json())
         self._schemas[part] = schema
 
     def companion(self, purpose: str) -> "Table":
@@ -148,9 +152,9 @@ class Table:
     def _scan(self, parts: list[Part]) -> DataFrame:
         latest = parts[-1]
         if latest not in self._schemas:
-            declared = storage.read_file(self.spark, f"{self._markers}/{latest.name}")
+            declared = storage.read_file(self.spark, f"{self._markers}/{latest.marker}")
             self._schemas[latest] = StructType.fromJson(json.loads(declared))
-        return self.spark.read.schema(self._schemas[latest]).parquet(*(f"{self.path}/{part.name}" for part in parts))
+        return self.spark.read.schema(self._schemas[latest]).parquet(*(f"{self.path}/{part.folder}" for part in parts))
 
 
 class Warehouse:
@@ -198,14 +202,19 @@ def parquet_inputs(spark: SparkSession, folder: str, schemas: Mapping[str, str]
     return initial_rows
 
 
+def is_small(scan: DataFrame) -> bool:
+    """Whether the files behind ``scan`` are too few and too short to keep every core of the cluster busy."""
+    spark, files = scan.sparkSession, scan.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    return 0 < len(files) < cores and sum(storage.file_size(spark, uri) for uri in files) < cores * BYTES_PER_CORE
+
+
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan whose rows are costly to process.
+    """Give every core a share of a small scan whose rows are costly to process. A large one is never shuffled.
 
-    Spark sizes tasks by bytes on disk, which says little about compressed messages and files. A scan that
-    already has enough splits is left alone, so large tables are never shuffled for this.
+    Spark sizes tasks by bytes on disk, which says little about compressed messages and files.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if 2 * scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism) if is_small(scan) else scan
 
 
 def _current(parts: list[Part]) -> tuple[Part | None, list[Part]]:

@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -84,6 +85,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes in one of the files that ``DataFrame.inputFiles`` lists."""
+    file_system, location = _locate(spark, unquote(uri))
+    return file_system.getFileStatus(location).getLen()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)

@@ -7,6 +7,7 @@ from pathlib import Path
 
 import pytest
 
+from loadwright import storage
 from loadwright.errors import ConfigurationError, FlowFailed, StepFailed
 from loadwright.operators.assertions import Assertion
 from loadwright.operators.checks import Check
@@ -15,12 +16,13 @@ from loadwright.plans.check_steps import AuditLoads, CheckRows, FindDuplicates,
 from loadwright.plans.export_steps import JsonExport
 from loadwright.plans.flow import Flow, Group, Step, run_flow, run_step
 from loadwright.plans.increments import BetweenMarks, SinceClock
-from loadwright.plans.load_modes import Merge, Upsert
+from loadwright.plans.load_modes import Merge, Replace, Upsert
 from loadwright.plans.run_log import RunLog, utc_now
 from loadwright.plans.sql_steps import SqlAssertions, SqlScript, ValidateView
 from loadwright.plans.table_steps import Custom, DateDimension, Load, Transfer
 from loadwright.schema import RecordSchema
 from loadwright.session import temporary_settings
+from loadwright.sources import tables
 from tests.support import at, bag, frame
 
 
@@ -81,10 +83,27 @@ def test_a_transfer_reports_reads_and_a_load_affected_rows(warehouse):
     options = {"source": "staging", "target": "codes", "columns": ["code", "id"], "mode": Upsert(keys=["code"], order_by=["changed"])}
     assert run_step(Transfer(name="first", where="id < 3", **options), warehouse).rows == 2
     result = run_step(Load(name="second", **options), warehouse)
-    assert (result.rows, result.counters) == (2, {"writes": 2, "creates": 1, "updates": 1})
+    assert (result.rows, result.counters) == (2, {"writes": 2, "creates": 1, "updates": 1, "deletes": 0})
     assert bag(warehouse.read("codes"), "code", "id") == [("a", 2), ("b", 3)]
 
 
+def test_a_replace_counts_the_rows_that_it_deletes(warehouse):
+    warehouse.table("codes", initial=frame("code string, id int", ("a", 0), ("z", 3), ("y", 9)))
+    mode = Replace(unique_keys=[["code"], ["id"]], order_by=["changed"])
+    result = run_step(Load(name="r", source="staging", target="codes", columns=["code", "id"], mode=mode), warehouse)
+    assert (result.rows, result.counters["creates"], result.counters["deletes"]) == (4, 2, 2)
+
+
+def test_an_increment_is_stored_before_it_meets_a_large_target(warehouse, monkeypatch):
+    stored, materialize = [], storage.materialize
+    monkeypatch.setattr(tables, "BYTES_PER_CORE", 0)
+    monkeypatch.setattr(storage, "materialize", lambda rows: stored.append(rows.count()) or materialize(rows))
+    step = copy("codes", where="id <= :upto", increment=BetweenMarks("id"), mode=Upsert(keys=["code"], order_by=["id"]))
+    for upto in (1, 3):
+        run_step(step, warehouse, params={"upto": upto})
+    assert (stored, bag(warehouse.read("codes"), "code", "id")) == ([2], [("a", 2), ("b", 3)])
+
+
 def test_a_refused_merge_leaves_the_target_alone(warehouse):
     target = warehouse.table("codes", initial=frame("code string, id int", ("a", 0)))
     with pytest.raises(Exception, match="Several source rows match"):

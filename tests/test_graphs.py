@@ -22,7 +22,9 @@ def test_a_tree_is_listed_depth_first():
     assert bag(tree, "tree_position", "path") == [(1, [2]), (2, [2, 3]), (3, [2, 3, 5]), (4, [2, 4]), (5, [1])]
 
 
-def test_reach_equals_a_search_from_every_node():
+@pytest.mark.parametrize("max_broadcast_edges", [0, 10_000])
+def test_reach_equals_a_search_from_every_node(monkeypatch, max_broadcast_edges):
+    monkeypatch.setattr("loadwright.operators.graphs.MAX_BROADCAST_EDGES", max_broadcast_edges)
     chance = random.Random(2)
     edges = [(chance.randrange(200), chance.randrange(200)) for _ in range(260)] + [(n, 0) for n in range(150, 300)]
     edges += [(400, 400), (401, None)]

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from loadwright import storage
 from loadwright.errors import ConfigurationError, LoadwrightError
+from loadwright.session import concurrently
+from loadwright.sources import tables
 from loadwright.sources.database import Database
 from loadwright.sources.files import read_files, write_files
 from loadwright.sources.tables import Warehouse, spread
@@ -44,13 +46,19 @@ def test_a_token_is_applied_once_even_after_a_rewrite(spark, warehouse):
     assert table.read().count() == 1
 
 
-def test_a_write_is_refused_if_another_came_first(spark, warehouse):
+def test_a_rewrite_is_refused_if_another_write_came_first(spark, warehouse):
     table = warehouse.table("t")
-    with pytest.raises(LoadwrightError, match="Another writer"), table.new_part(spark.range(1).schema):
+    with pytest.raises(LoadwrightError, match="Another writer"), table.new_part(spark.range(1).schema, tables.FULL):
         table.append(spark.range(2))
     assert table.read().count() == 2
 
 
+def test_appends_may_overlap(spark, warehouse):
+    table = warehouse.table("t")
+    concurrently(spark, *[lambda: table.append(spark.range(2))] * 4)
+    assert table.read().count() == 8
+
+
 @pytest.mark.parametrize("name", ["", "..", "../t", "a/b", "_t", "t*"])
 def test_table_names_cannot_leave_the_warehouse(warehouse, name):
     with pytest.raises(ConfigurationError):
@@ -63,8 +71,11 @@ def test_work_goes_to_the_shared_folder(spark):
     assert shared.removeprefix("file:") in storage.materialize(spark.range(1)).inputFiles()[0]
 
 
-def test_a_scan_with_enough_splits_is_not_shuffled(spark):
-    scan = spark.range(0, 100, 1, spark.sparkContext.defaultParallelism)
+def test_only_a_small_scan_is_spread(spark, tmp_path, monkeypatch):
+    spark.range(0, 10_000, 1, 1).write.parquet(str(tmp_path / "a b%"))
+    scan = spark.read.parquet(str(tmp_path / "a b%"))
+    assert spread(scan).select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(tables, "BYTES_PER_CORE", 1)
     assert spread(scan) is scan
 
 
