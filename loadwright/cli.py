@@ -1,4 +1,4 @@
-"""The command line: list jobs, run one, or start stored flows. A scheduler calls it like any other command."""
+"""The command line: list jobs, run one, or start flows. A scheduler calls it like any other command."""
 
 import argparse
 import inspect
@@ -26,11 +26,26 @@ from loadwright.jobs import (
     uploads,
 )
 from loadwright.jobs.hub import API, open_hub
-from loadwright.plans.stored import run_stored_flows
+from loadwright.plans.flow import run_flows
+from loadwright.plans.run_log import random_id
+from loadwright.plans.stored import load_flow
 from loadwright.schema import ApiDocument
 from loadwright.session import build_session
 
-JOB_MODULES = (messages, uploads, transfers, loads, incremental, flows, quality, mappings, exports, requests, history, definitions)
+JOB_MODULES = (
+    messages,
+    uploads,
+    transfers,
+    loads,
+    incremental,
+    flows,
+    quality,
+    mappings,
+    exports,
+    requests,
+    history,
+    definitions,
+)
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -68,9 +83,10 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name")
     job.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
     job.set_defaults(command=_run_job)
-    flow = commands.add_parser("flow", parents=[common], help="start stored flows")
+    flow = commands.add_parser("flow", parents=[common], help="start stored flows, or the hub's own")
     flow.add_argument("selectors", nargs="+", metavar="ALIAS[:VERSION]")
     flow.add_argument("--api", help="OpenAPI file with the schemas that the steps name")
+    flow.add_argument("--run-id", type=int, action="append", help="the id of a run; repeat it for several flows")
     flow.set_defaults(command=_run_flows)
     return parser
 
@@ -99,13 +115,19 @@ def _run_job(options: argparse.Namespace) -> int:
 
 
 def _run_flows(options: argparse.Namespace) -> int:
+    run_ids = options.run_id or [random_id() for _ in options.selectors]
+    if not len(options.selectors) == len(run_ids) == len(set(run_ids)):
+        raise ConfigurationError("Give each flow a --run-id of its own, or none at all")
     params = {name: _parse(text) for name, text in _settings(options).items()}
     hub = open_hub(build_session(options.master), options.data, options.warehouse)
-    outcomes = run_stored_flows(hub, options.selectors, ApiDocument.load(options.api) if options.api else API, params)
-    for selector, (flow_run_id, failure) in zip(options.selectors, outcomes.items(), strict=True):
-        print(failure or f"Run {flow_run_id} of flow '{selector}' succeeded")
+    api = ApiDocument.load(options.api) if options.api else API
+    selected = [flows.FLOWS.get(selector) or load_flow(hub, selector, api) for selector in options.selectors]
+    runs = dict(zip(run_ids, selected, strict=True))
+    failures = run_flows(runs, hub, params)
+    for flow_run_id, flow in runs.items():
+        print(failures.get(flow_run_id, f"Run {flow_run_id} of flow '{flow.name}' succeeded"))
     print(f"Tables and run log: {hub.root}")
-    return 1 if any(outcomes.values()) else 0
+    return 1 if failures else 0
 
 
 def _settings(options: argparse.Namespace) -> dict[str, str]:

@@ -190,7 +190,9 @@ def _string_struct(names: Sequence[str]) -> str:
 
 
 def _unmarked(marked: Column) -> Column:
-    return F.call_function("transform", F.array(F.regexp_replace(marked, _MARKED, "$1$2$3$4")), F.expr(_UNESCAPE_PAIRS))[0]
+    return F.call_function(
+        "transform", F.array(F.regexp_replace(marked, _MARKED, "$1$2$3$4")), F.expr(_UNESCAPE_PAIRS)
+    )[0]
 
 
 def _embedded(node: Column) -> Column:

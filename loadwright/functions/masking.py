@@ -30,7 +30,9 @@ def mask_number(number: Column, data_type: DataType, salt: str) -> Column:
     """Replace the significant digits, keeping their count, the sign and the decimal places. Zero stays zero."""
     text = number.cast("string")
     zeros, first, rest, exponent = (F.regexp_extract(text, "([^1-9]*)(.?)([^E]*)(.*)", part) for part in (1, 2, 3, 4))
-    masked = let(_seed(text, salt), lambda seed: F.concat(zeros, _pick(seed, "1", "9"), _scrambled(rest, seed), exponent))
+    masked = let(
+        _seed(text, salt), lambda seed: F.concat(zeros, _pick(seed, "1", "9"), _scrambled(rest, seed), exponent)
+    )
     # A mask may exceed the range of an integer type; the smallest number with as many digits never does.
     smallest = F.concat(zeros, F.lit("1"), F.regexp_replace(rest, "[0-9]", "0"), exponent)
     return F.when(first == "", number).otherwise(F.coalesce(masked.try_cast(data_type), smallest.try_cast(data_type)))

@@ -24,7 +24,9 @@ def resolve_flow_versions(
     flows = open_hub(spark, data_dir, warehouse_dir).read("flows")
     newest = resolve_versions(flows).withColumn("selector", F.lit("newest"))
     pinned = resolve_versions(flows, pin).withColumn("selector", F.lit("pinned"))
-    return with_labels(newest.unionByName(pinned)).select("flow_alias", "selector", "flow_id", "label", "versioned_alias", "slug")
+    return with_labels(newest.unionByName(pinned)).select(
+        "flow_alias", "selector", "flow_id", "label", "versioned_alias", "slug"
+    )
 
 
 def resequence_steps(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -32,14 +34,22 @@ def resequence_steps(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     steps = open_hub(spark, data_dir, warehouse_dir).table("flow_steps")
     before = steps.read().withColumn("_old_sequence", F.col("step_sequence"))
     steps.replace(resequence(before, ["flow_id"], "step_sequence", "step_id"))
-    return steps.last_load().selectExpr("step_id", "flow_id", "_old_sequence AS old_sequence", "step_sequence AS new_sequence")
+    return steps.last_load().selectExpr(
+        "step_id", "flow_id", "_old_sequence AS old_sequence", "step_sequence AS new_sequence"
+    )
 
 
 def flatten_step_tree(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Each flow's nested steps in the order in which they run. A step is active unless it or a group above is disabled."""
-    steps = open_hub(spark, data_dir, warehouse_dir).read("flow_steps").withColumn("is_active", F.col("disabled_flag") != 1)
-    tree = flatten_hierarchy(steps, "step_id", "parent_step_id", "step_sequence", ["flow_id"], {"is_active": operator.and_})
-    return tree.select("step_id", "flow_id", "depth", "path", F.col("tree_position").cast("int").alias("run_pos"), "is_active")
+    """Each flow's nested steps in running order. A step is active unless it or a group above it is disabled."""
+    steps = open_hub(spark, data_dir, warehouse_dir).read("flow_steps").withColumn(
+        "is_active", F.col("disabled_flag") != 1
+    )
+    tree = flatten_hierarchy(
+        steps, "step_id", "parent_step_id", "step_sequence", ["flow_id"], {"is_active": operator.and_}
+    )
+    return tree.select(
+        "step_id", "flow_id", "depth", "path", F.col("tree_position").cast("int").alias("run_pos"), "is_active"
+    )
 
 
 def delete_flows_cascade(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -89,7 +89,9 @@ def export_json_pages(
     pages = spark.read.text(step.folder).toDF("document").withColumn("page", page)
     rows = F.col("page.result.rows")
     return pages.select(
-        "page.page_offset", "page.page_limit", F.size(rows).alias("row_count"), rows["Number"].alias("order_nos"), "document"
+        "page.page_offset", "page.page_limit", F.size(rows).alias(
+            "row_count"
+        ), rows["Number"].alias("order_nos"), "document"
     )
 
 
@@ -156,7 +158,9 @@ def merge_response_documents(spark: SparkSession, data_dir: str, warehouse_dir:
     requests = spread(open_hub(spark, data_dir, warehouse_dir).read("web_requests"))
     drafts = requests.select("request_id", J.parse(F.col("response_body")).alias("draft"))
     merged = merge_documents(J.fields(F.col("draft")), J.constant_fields(EXPORT_RESPONSE), add_keys=False)
-    finished = drafts.withColumn("fields", with_defaults(merged, J.constant_fields(API.definition("Response")["default"])))
+    finished = drafts.withColumn(
+        "fields", with_defaults(merged, J.constant_fields(API.definition("Response")["default"]))
+    )
     fields = F.col("fields")
     return finished.select(
         "request_id",
@@ -188,7 +192,9 @@ def mask_sample_values(
     return mask_columns(partners, masked, salt).select("partner_id", *masked, "is_active")
 
 
-def most_complete_row(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, newest: int = 40) -> DataFrame:
+def most_complete_row(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, newest: int = 40
+) -> DataFrame:
     """An example order for each partner: of its newest staged rows, the one with the most values."""
     staged = open_hub(spark, data_dir, warehouse_dir).read("staged_orders").where("partner_no IS NOT NULL")
     counted = ["order_no", "external_ref", "delivery_date", "amount", "currency", "author", "remark", "custom_fields"]

@@ -1,39 +1,42 @@
 """Jobs that run flows and user-written steps."""
 
-import logging
 from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.errors import FlowFailed, require_choice
+from loadwright.errors import require_choice
 from loadwright.jobs.hub import API, MANUAL_RUN, open_hub
 from loadwright.jobs.quality import UNKNOWN_PARTNER
 from loadwright.operators.checks import Check
 from loadwright.operators.run_history import step_state
 from loadwright.plans.check_steps import CheckRows
 from loadwright.plans.export_steps import JsonExport
-from loadwright.plans.flow import Flow, Group, RunContext, run_flow, run_step
+from loadwright.plans.flow import Flow, Group, RunContext, run_flows, run_step
 from loadwright.plans.load_modes import Overwrite, Upsert
 from loadwright.plans.run_log import RunLog, random_id
 from loadwright.plans.sql_steps import SqlAssertions, SqlScript, ValidateView
-from loadwright.plans.stored import run_stored_flows
+from loadwright.plans.stored import load_flow
 from loadwright.plans.table_steps import Custom, Load, Transfer
 from loadwright.sources.tables import Table, Warehouse
 
-logger = logging.getLogger(__name__)
-
 PUBLISH_ORDERS = Flow(
     "publish_orders",
     [
-        Transfer(name="extract", source="staged_orders", where="order_no <> ''", target="work_orders", mode=Overwrite()),
+        Transfer(
+            name="extract", source="staged_orders", where="order_no <> ''", target="work_orders", mode=Overwrite()
+        ),
         Transfer(name="legacy", source="work_orders", target="legacy_orders", disabled=True),
         Group(
             name="quality",
             stop_on_error=False,
             steps=[
-                CheckRows(name="check_amounts", source="work_orders", checks=[Check("negative_amount", "amount < 0", stops=True)]),
+                CheckRows(
+                    name="check_amounts",
+                    source="work_orders",
+                    checks=[Check("negative_amount", "amount < 0", stops=True)],
+                ),
                 ValidateView(name="read_all", source="work_orders"),
             ],
         ),
@@ -45,9 +48,13 @@ PUBLISH_ORDERS = Flow(
             mode=Upsert(keys=["order_no"], order_by=["stage_id"]),
         ),
         SqlAssertions(
-            name="check_partners", source="work_orders", tables=["partners"], assertions=[UNKNOWN_PARTNER], target="work_findings"
+            name="check_partners", source="work_orders", tables=["partners"], assertions=[
+                UNKNOWN_PARTNER
+            ], target="work_findings"
+        ),
+        JsonExport(
+            name="publish", source="purchase_orders", schema=API.record("ExportedOrder"), target="published_orders"
         ),
-        JsonExport(name="publish", source="purchase_orders", schema=API.record("ExportedOrder"), target="published_orders"),
     ],
 )
 FLOWS = {PUBLISH_ORDERS.name: PUBLISH_ORDERS}
@@ -81,25 +88,22 @@ def run_named_flow(
     require_choice("flow", flow_name, FLOWS)
     hub, flow = open_hub(spark, data_dir, warehouse_dir), FLOWS[flow_name]
     flow_run_id = random_id() if flow_run_id is None else flow_run_id
-    try:
-        run_flow(flow, hub, flow_run_id=flow_run_id, params=params)
-    except FlowFailed as failure:
-        if raise_on_failure:
-            raise
-        logger.error("%s", failure)
+    failures = run_flows({flow_run_id: flow}, hub, params)
+    if failures and raise_on_failure:
+        raise failures[flow_run_id]
     logged = RunLog(hub).runs_of(flow.id).where(F.col("flow_run_id") == flow_run_id)
     return logged.select("flow_run_pos", "step_name", step_state().alias("state"), "result_count")
 
 
 def start_stored_flows(hub: Warehouse, selectors: Sequence[str], params: Mapping[str, Any] | None = None) -> DataFrame:
     """Run stored flows, each given as ``alias`` or ``alias:version``, and return the log of every step reached."""
-    runs = run_stored_flows(hub, selectors, API, params)
+    runs = {random_id(): load_flow(hub, selector, API) for selector in selectors}
+    run_flows(runs, hub, params)
     logged = RunLog(hub).step_runs().where(F.col("flow_run_id").isin(list(runs))).withColumn("state", step_state())
     steps = hub.read("flow_steps").select("step_id", "step_name", "step_kind")
     described = logged.drop("step_name").join(hub.read("flows"), "flow_id").join(steps, "step_id")
-    return described.select(
-        "flow_alias", "flow_version", "flow_run_pos", "step_id", "step_name", "step_kind", "state", "result_count", "error_message"
-    )
+    outcome = ["state", "result_count", "error_message"]
+    return described.select("flow_alias", "flow_version", "flow_run_pos", *steps.columns, *outcome)
 
 
 def run_sql_step(
@@ -124,7 +128,9 @@ def run_sql_step(
         target_columns="""bucket string, partner_no string, row_count bigint, amount_sum decimal(28,2),
                           flow_run_id bigint, step_run_id bigint""",
     )
-    run_step(step, hub, flow_run_id=flow_run_id, step_run_id=MANUAL_RUN["step_run_id"], params={"min_amount": min_amount})
+    run_step(
+        step, hub, flow_run_id=flow_run_id, step_run_id=MANUAL_RUN["step_run_id"], params={"min_amount": min_amount}
+    )
     return hub.read(step.target)
 
 
@@ -149,11 +155,15 @@ def split_into_instalments(orders: DataFrame, _: Table, config: Mapping[str, int
     """Equal shares in whole cents, the last taking the remainder so that they add up to the order's amount."""
     count, number = config["count"], F.col("instalment_no")
     share = F.expr(f"CAST((amount * 100) div {count:d} AS DECIMAL(20,0)) * 0.01")
-    numbered = orders.where("amount IS NOT NULL").withColumn("instalment_no", F.explode(F.sequence(F.lit(1), F.lit(count))))
+    numbered = orders.where("amount IS NOT NULL").withColumn(
+        "instalment_no", F.explode(F.sequence(F.lit(1), F.lit(count)))
+    )
     return numbered.select(
         "order_no",
         "instalment_no",
-        F.when(number < count, share).otherwise(F.col("amount") - share * (count - 1)).cast("decimal(18,2)").alias("amount"),
+        F.when(number < count, share).otherwise(
+            F.col("amount") - share * (count - 1)
+        ).cast("decimal(18,2)").alias("amount"),
         F.date_add("order_date", number * config["days_apart"]).alias("due_date"),
         run.stamps()["flow_run_id"].alias("flow_run_id"),
     )

@@ -14,12 +14,16 @@ from loadwright.operators.versions import with_labels
 from loadwright.plans.run_log import RunLog
 
 
-def flow_run_summary(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, now: datetime = NOW) -> DataFrame:
+def flow_run_summary(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, now: datetime = NOW
+) -> DataFrame:
     """Every flow run with its step counts, validity, rows, duration and error."""
     return run_history.summarize_runs(_log(spark, data_dir, warehouse_dir).step_runs(), now)
 
 
-def flow_run_status(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, now: datetime = NOW) -> DataFrame:
+def flow_run_status(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, now: datetime = NOW
+) -> DataFrame:
     """The list of runs that an operator watches: each with its flow's label and one word for how it stands."""
     flows = with_labels(open_hub(spark, data_dir, warehouse_dir).read("flows")).select("flow_id", "label")
     runs = attach(flow_run_summary(spark, data_dir, warehouse_dir, now=now), flows, ["flow_id"])
@@ -77,7 +81,9 @@ def invalidate_runs(
     """Invalidate runs, by default the latest of every flow, and show the run that each of their steps falls back to."""
     log = _log(spark, data_dir, warehouse_dir)
     invalidated = log.invalidate(scope, flow_id=flow_id, flow_run_id=flow_run_id)
-    fallbacks = run_history.last_valid_runs(log.step_runs()).selectExpr("step_id", "step_run_id AS fallback_step_run_id")
+    fallbacks = run_history.last_valid_runs(log.step_runs()).selectExpr(
+        "step_id", "step_run_id AS fallback_step_run_id"
+    )
     shown = invalidated.select("step_run_id", "flow_id", "flow_run_id", "step_id", "was_invalidated")
     return attach(shown, fallbacks, ["step_id"])
 
@@ -91,7 +97,9 @@ def trace_rows_to_runs(spark: SparkSession, data_dir: str, warehouse_dir: str |
     """The orders last written by a run that failed, hung or was invalidated, with the step and flow responsible."""
     hub = open_hub(spark, data_dir, warehouse_dir)
     orders = hub.read("purchase_orders").select("order_no", "flow_run_id", "step_run_id")
-    traced = run_history.rows_of_invalid_runs(orders, RunLog(hub).step_runs(), hub.read("flow_steps"), hub.read("flows"))
+    traced = run_history.rows_of_invalid_runs(
+        orders, RunLog(hub).step_runs(), hub.read("flow_steps"), hub.read("flows")
+    )
     return traced.drop("step_run_id")
 
 
@@ -101,7 +109,9 @@ def note_totals(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     return notes.counter_totals(_log(spark, data_dir, warehouse_dir).notes(), counters)
 
 
-def keep_last_notes(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, limit: int = 500) -> DataFrame:
+def keep_last_notes(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, limit: int = 500
+) -> DataFrame:
     """The last notes of each run, numbered in the order in which all its notes arrived."""
     kept = notes.keep_last(_log(spark, data_dir, warehouse_dir).notes(), limit)
     return kept.select("note_id", "flow_run_id", "ordering_id", "message")
@@ -127,7 +137,9 @@ def fit_step_duration_model(
     """Learn from earlier runs how long a step should take, and put that beside the duration of each later run."""
     timed = _durations(spark, data_dir, warehouse_dir).where("step_kind <> 'group'")
     is_training = F.col("start_time") < train_before
-    expected = durations.expect_durations(timed.where(~is_training), durations.fit_duration_model(timed.where(is_training)))
+    expected = durations.expect_durations(
+        timed.where(~is_training), durations.fit_duration_model(timed.where(is_training))
+    )
     return expected.select("step_run_id", "step_kind", "result_count", "actual_seconds", "expected_seconds")
 
 

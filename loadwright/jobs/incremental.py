@@ -129,7 +129,9 @@ def invalidate_and_reload(spark: SparkSession, data_dir: str, warehouse_dir: str
         columns=["stage_id", "order_no", "modified_on", "amount", "status"],
         mode=Upsert(keys=["stage_id"], order_by=["stage_id"]),
     )
-    flow = Flow("invalidate_and_reload", [WithControlTotals(name="load", step=transfer, totals={"target_rows": "count(*)"})])
+    flow = Flow(
+        "invalidate_and_reload", [WithControlTotals(name="load", step=transfer, totals={"target_rows": "count(*)"})]
+    )
     log = RunLog(hub)
     schedule = [(CLOCKS[0], None), (CLOCKS[1], None), (datetime(2024, 6, 1), "latest"), (NOW, "all")]
     for run_no, (clock, invalidated) in enumerate(schedule, start=1):
@@ -160,10 +162,15 @@ def restart_flow(
     totals = {"table_rows": "count(*)", "amount_sum": "coalesce(sum(amount), 0)"}
     columns, increment = ["order_no", "stage_id", "loaded_on", "amount", "status"], SinceClock("loaded_on")
     staged = f"order_no <> '' AND {STAGED_BY_NOW}"
-    copy = Transfer(name="copy", source="staged_orders", where=staged, increment=increment, target="drill_work", columns=columns)
+    copy = Transfer(
+        name="copy", source="staged_orders", where=staged, increment=increment, target="drill_work", columns=columns
+    )
     latest = Upsert(keys=["order_no"], order_by=["loaded_on", "stage_id"])
     load = Transfer(name="load", source="drill_work", increment=increment, target="drill_orders", mode=latest)
-    steps = [WithControlTotals(name="copy", step=copy, totals=totals), _Interruptible(name="load", step=load, totals=totals)]
+    steps = [
+        WithControlTotals(name="copy", step=copy, totals=totals),
+        _Interruptible(name="load", step=load, totals=totals),
+    ]
     flow = Flow("restart_flow", steps)
 
     root = open_hub(spark, data_dir, warehouse_dir).root
@@ -171,7 +178,9 @@ def restart_flow(
         with suppress(_Interruption):
             params = {"interrupt": run_no == interrupted_run}
             run_flow(flow, open_hub(spark, data_dir, root), flow_run_id=run_no, clock=clock, params=params)
-    logged = control_totals(RunLog(open_hub(spark, data_dir, root)), flow, "table_rows bigint, amount_sum decimal(28,2)")
+    logged = control_totals(
+        RunLog(open_hub(spark, data_dir, root)), flow, "table_rows bigint, amount_sum decimal(28,2)"
+    )
     return logged.withColumn("state", step_state()).selectExpr(
         "CAST(flow_run_id AS INT) AS run_no",
         "step_name",

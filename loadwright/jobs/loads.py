@@ -37,7 +37,12 @@ def load_merge(
         name="load_merge",
         source=lambda _: last_per_key(changed, ["order_no"], ["modified_on", "stage_id"], ORDER_VALUES),
         target="purchase_orders",
-        columns={"order_no": "order_no", "quantity": "quantity", "amount": "amount", "status": ascii_lower(F.trim("status"))},
+        columns={
+            "order_no": "order_no",
+            "quantity": "quantity",
+            "amount": "amount",
+            "status": ascii_lower(F.trim("status")),
+        },
         mode=Merge(keys=["order_no"]),
     )
     shown = [*ORDER_VALUES, "internal_note", "flow_run_id", "step_run_id", F.col(ACTION).alias("action")]
@@ -55,9 +60,13 @@ def load_merge_on_condition(
     columns = ["order_no", "external_ref", "order_date", "quantity", "amount"]
     step = Load(
         name="load_merge_on_condition",
-        source=lambda run: last_per_key(run.read("staged_orders").where("order_no <> ''"), ["order_no"], ["stage_id"], columns),
+        source=lambda run: last_per_key(
+            run.read("staged_orders").where("order_no <> ''"), ["order_no"], ["stage_id"], columns
+        ),
         target="purchase_orders",
-        mode=MergeOnCondition(alternatives=[Match(["order_no"]), Match(["external_ref"], {"order_date": max_days_apart})]),
+        mode=MergeOnCondition(
+            alternatives=[Match(["order_no"]), Match(["external_ref"], {"order_date": max_days_apart})]
+        ),
     )
     outcome = [F.col(MATCHES).alias("matches"), F.col(ACTION).alias("action")]
     return _target_after(step, hub).select("order_no", "external_ref", "quantity", "amount", *outcome)
@@ -135,7 +144,12 @@ def update_where(
         name="update_where",
         target="purchase_orders",
         where="status = 'open' AND order_date < date_sub(:today, :days_open)",
-        assignments={"status": "'cancelled'", "amount": "-amount", "internal_note": "'was ' || status", "modified_on": ":today"},
+        assignments={
+            "status": "'cancelled'",
+            "amount": "-amount",
+            "internal_note": "'was ' || status",
+            "modified_on": ":today",
+        },
     )
     run_step(step, hub, params={"today": today, "days_open": days_open})
     was_updated = (F.col(ACTION) == UPDATED).alias("was_updated")
@@ -146,13 +160,17 @@ def preview_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None
     """Say for each staged row whether, matched by number and external key, it would create an order or update one."""
     hub, keys = open_hub(spark, data_dir, warehouse_dir), ["order_no", "external_ref"]
     split = split_creates_updates(hub.read("purchase_orders"), hub.read("staged_orders"), keys)
-    return split.select("stage_id", *keys, F.when(F.col(ACTION) == UPDATED, "update").otherwise("create").alias("action"))
+    return split.select(
+        "stage_id", *keys, F.when(F.col(ACTION) == UPDATED, "update").otherwise("create").alias("action")
+    )
 
 
 def load_audit(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Count the creates, updates, errors and repeats of each staged batch, and log them under its run."""
     hub = open_hub(spark, data_dir, warehouse_dir)
-    step = AuditLoads(name="load_audit", source="staged_orders", target="purchase_orders", keys=["order_no"], mark="modified_on")
+    step = AuditLoads(
+        name="load_audit", source="staged_orders", target="purchase_orders", keys=["order_no"], mark="modified_on"
+    )
     run_step(step, hub)
     return hub.read("purchase_orders_audit")
 

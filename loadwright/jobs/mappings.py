@@ -81,7 +81,9 @@ def map_attribute_group(
     staged = open_hub(spark, data_dir, warehouse_dir).read("staged_orders").where("custom_fields IS NOT NULL")
     attributes = API.record("OrderAttributes").attribute_group(group)
     shown = [
-        F.lower(F.hex(attribute.name)).alias(f"{attribute.name}_hex") if attribute.spark_type == "binary" else attribute.name
+        F.lower(F.hex(attribute.name)).alias(
+            f"{attribute.name}_hex"
+        ) if attribute.spark_type == "binary" else attribute.name
         for attribute in attributes
     ]
     typed = mapping.map_attributes(spread(staged.select("stage_id", "custom_fields")), "custom_fields", attributes)
@@ -97,7 +99,11 @@ def fill_default_columns(spark: SparkSession, data_dir: str, warehouse_dir: str
 
 def normalize_empty_values(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Show authors and remarks as each of the three treatments of blanks would load them into a database."""
-    variants = [normalize_blank(F.col(name), mode).alias(f"{name}_{mode}") for name in ("author", "remark") for mode in BLANK_MODES]
+    variants = [
+        normalize_blank(F.col(name), mode).alias(f"{name}_{mode}")
+        for name in ("author", "remark")
+        for mode in BLANK_MODES
+    ]
     return open_hub(spark, data_dir, warehouse_dir).read("staged_orders").select("stage_id", *variants)
 
 
@@ -105,7 +111,9 @@ def lookup_keys(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     """Resolve each order's country by name, then its partner by number and country, and say how that went."""
     hub = open_hub(spark, data_dir, warehouse_dir)
     by_number_and_country = {"partner_no": "partner_no", "country_id": "country_id"}
-    partner = Lookup("partner", hub.read("partners"), by_number_and_country, "partner_id", "partner_id", replaces="partner_no")
+    partner = Lookup(
+        "partner", hub.read("partners"), by_number_and_country, "partner_id", "partner_id", replaces="partner_no"
+    )
     # Only some feeds send a region; staging tables without that column pass this lookup by.
     regions = hub.read("master_codes").where("code_kind = 'region'")
     region = Lookup("region", regions, {"region": "code_name"}, "code_id", "region_id", optional=True)
@@ -118,11 +126,17 @@ def lookup_miss_report(spark: SparkSession, data_dir: str, warehouse_dir: str |
     """The partner numbers and countries that master data lacks or holds twice, with the rows and runs they affect."""
     hub = open_hub(spark, data_dir, warehouse_dir)
     partner = Lookup("partner", hub.read("partners"), {"partner_no": "partner_no"}, "partner_id", "partner_id")
-    measures = {"row_count": F.count("*"), "run_count": F.count_distinct("flow_run_id"), "first_seen": F.min("loaded_on")}
+    measures = {
+        "row_count": F.count("*"),
+        "run_count": F.count_distinct("flow_run_id"),
+        "first_seen": F.min("loaded_on"),
+    }
 
     def report(lookup: Lookup) -> DataFrame:
         misses = lookup_misses(hub.read("staged_orders"), lookup, measures)
-        return misses.select(F.lit(lookup.name).alias("lookup_name"), misses[0].alias("lookup_value"), "master_rows", *measures)
+        return misses.select(
+            F.lit(lookup.name).alias("lookup_name"), misses[0].alias("lookup_value"), "master_rows", *measures
+        )
 
     return report(partner).unionByName(report(_country_lookup(hub)))
 

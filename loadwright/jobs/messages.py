@@ -144,8 +144,14 @@ def trace_rejects_to_source(spark: SparkSession, data_dir: str, warehouse_dir: s
             Check("over_credit_limit", "amount > credit_limit", removes=True),
         ],
     )
-    judged = judge_records(_records(hub, schema), partial(map_by_schema, schema=schema, tables=hub.read), rules, ["request_id"])
-    sent = {"raw_number": F.col("raw.Number"), "raw_partner_no": F.col("raw.PartnerNo"), "raw_amount": F.col("raw.Amount")}
+    judged = judge_records(
+        _records(hub, schema), partial(map_by_schema, schema=schema, tables=hub.read), rules, ["request_id"]
+    )
+    sent = {
+        "raw_number": F.col("raw.Number"),
+        "raw_partner_no": F.col("raw.PartnerNo"),
+        "raw_amount": F.col("raw.Amount"),
+    }
     failing = judged.where("removed_by IS NOT NULL").withColumns(sent)
     rejects = hub.table("credit_rejects")
     rejects.replace(quarantined(failing, ["request_id"], ["partner_id", "amount", *sent]))
@@ -179,7 +185,9 @@ def unpivot_milestones(spark: SparkSession, data_dir: str, warehouse_dir: str |
     """One row per order record and milestone that it reports. The master data says which milestones there are."""
     hub, schema = open_hub(spark, data_dir, warehouse_dir), API.record("OrderWithMilestones")
     records = _records(hub, schema).withColumn("order_no", F.col("raw.Number"))
-    milestones = hub.read("master_codes").where("code_kind = 'milestone'").selectExpr("code_id", "short_code AS milestone")
+    milestones = hub.read("master_codes").where("code_kind = 'milestone'").selectExpr(
+        "code_id", "short_code AS milestone"
+    )
     reported = unpivot_properties(records, milestones, "milestone", [*RECORD_KEY, "order_no"])
     day = convert(F.col("raw_value"), schema["Milestones"]).alias("milestone_date")
     return reported.select(*RECORD_KEY, "code_id", "milestone", "order_no", "raw_value", day)

@@ -73,7 +73,7 @@ def check_rows_ordered(
     *,
     row_checks: Sequence[Check] = (NEGATIVE_AMOUNT, SMALL_AMOUNT, EARLY_DELIVERY),
 ) -> DataFrame:
-    """Apply checks in order: return the remaining rows with their flags, and keep removed ones in ``removed_orders``."""
+    """Apply checks in order; return the remaining rows, flagged, and keep removed ones in ``removed_orders``."""
     hub = open_hub(spark, data_dir, warehouse_dir)
     checked = checks.apply_checks(hub.read("staged_orders"), row_checks)
     hub.table("removed_orders").replace(checks.removed_rows(checked))
@@ -99,7 +99,7 @@ def check_messages(spark: SparkSession, data_dir: str, warehouse_dir: str | None
 def detect_duplicate_keys(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, policy: str = "error"
 ) -> DataFrame:
-    """The rows that share an order number within a batch. Their batches are logged as failed, or under ``warn`` noted."""
+    """The rows that share an order number within a batch. Such a batch fails, unless the policy is ``warn``."""
     hub = open_hub(spark, data_dir, warehouse_dir)
     step = FindDuplicates(
         name="detect_duplicate_keys",
@@ -113,7 +113,9 @@ def detect_duplicate_keys(
     return hub.read(step.target)
 
 
-def group_errors(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, threshold: int = 5) -> DataFrame:
+def group_errors(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, threshold: int = 5
+) -> DataFrame:
     """Store each batch's row errors as notes: one by one while they are few, otherwise one per message."""
     hub = open_hub(spark, data_dir, warehouse_dir)
     orders = flag_listed(hub.read("staged_orders"), hub.read("partners"), ["partner_no"], "is_known")
@@ -170,7 +172,9 @@ def validate_view(
 ) -> DataFrame:
     """Evaluate views over staging in full, and report for each its number of rows or its calculation error."""
     hub = open_hub(spark, data_dir, warehouse_dir)
-    steps = [ValidateView(name=name, source="staged_orders", sql=sql, stop_on_error=False) for name, sql in views.items()]
+    steps = [
+        ValidateView(name=name, source="staged_orders", sql=sql, stop_on_error=False) for name, sql in views.items()
+    ]
     flow = Flow("validate_view", steps)
     flow_run_id = run_flow(flow, hub)
     passed = F.col("success_flag") == 1

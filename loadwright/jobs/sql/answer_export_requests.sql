@@ -15,7 +15,8 @@ WITH queries AS (
     QUALIFY place BETWEEN 1 AND coalesce(page_limit, place)
 ), pages AS (
     SELECT request_id, list(order_no ORDER BY order_no) AS order_nos,
-           string_agg('{"Number":' || to_json(order_no) || ',"Amount":' || coalesce(CAST(amount AS VARCHAR), 'null') || '}',
+           string_agg('{"Number":' || to_json(order_no) || ',"Amount":' || coalesce(CAST(amount AS VARCHAR), 'null')
+               || '}',
                       ',' ORDER BY order_no) AS records
     FROM selected GROUP BY request_id
 )

@@ -8,4 +8,5 @@ SELECT 'flows' AS table_name, flow_id AS row_id, 'selected' AS cause FROM unused
 UNION ALL
 SELECT 'flow_steps', step_id, if(disabled_flag = 1, 'selected', 'cascade') FROM gone
 UNION ALL
-SELECT 'endpoints', endpoint_id, 'cascade' FROM endpoints JOIN unused USING (flow_id) WHERE endpoint_kind IN ('IN', 'OUT')
+SELECT 'endpoints', endpoint_id, 'cascade' FROM endpoints JOIN unused USING (flow_id)
+WHERE endpoint_kind IN ('IN', 'OUT')

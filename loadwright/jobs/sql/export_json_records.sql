@@ -1,6 +1,7 @@
 SELECT partner_id AS id, partner_name AS name, country.code_name AS country, region.code_name AS region,
        (SELECT count(*) FROM purchase_orders o WHERE o.partner_id = p.partner_id) AS order_count,
-       (SELECT CAST(sum(amount) AS DECIMAL(28, 2)) FROM purchase_orders o WHERE o.partner_id = p.partner_id) AS order_total,
+       (SELECT CAST(sum(amount) AS DECIMAL(28, 2)) FROM purchase_orders o WHERE o.partner_id
+           = p.partner_id) AS order_total,
        concat(partner_no, ' ', partner_name) AS label,
        CASE WHEN credit_limit >= 500000 THEN 'high' WHEN credit_limit < 500000 THEN 'normal' ELSE 'unknown' END
            AS credit_class,

@@ -6,7 +6,8 @@ parts AS (
 ), properties AS (
     SELECT request_id, row_no, place, name, value FROM parts WHERE NOT is_fragment
     UNION ALL
-    SELECT request_id, row_no, place, piece.key, piece.value FROM parts, json_each(parts.value) AS piece WHERE is_fragment
+    SELECT request_id, row_no, place, piece.key, piece.value FROM parts,
+           json_each(parts.value) AS piece WHERE is_fragment
 ), merged AS (
     SELECT request_id, row_no,
            last(value ORDER BY place) FILTER (name = 'Number') AS number_value,

@@ -7,6 +7,7 @@ WITH RECURSIVE ranked AS (
     SELECT s.step_id, t.flow_id, depth + 1, path || [s.step_id], places || [place], is_active AND disabled_flag <> 1
     FROM tree t JOIN ranked s ON s.parent_step_id = t.step_id
 )
-SELECT step_id, flow_id, depth, path, CAST(row_number() OVER (PARTITION BY flow_id ORDER BY places) AS INTEGER) AS run_pos,
+SELECT step_id, flow_id, depth, path, CAST(row_number() OVER (PARTITION BY flow_id ORDER BY places) AS INTEGER)
+           AS run_pos,
        is_active
 FROM tree

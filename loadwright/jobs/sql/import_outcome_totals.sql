@@ -1,2 +1,3 @@
-SELECT outcome, count(*) AS records, count(DISTINCT request_id) AS messages, CAST(sum(amount) AS DECIMAL(28, 2)) AS amount
+SELECT outcome, count(*) AS records, count(DISTINCT request_id) AS messages,
+       CAST(sum(amount) AS DECIMAL(28, 2)) AS amount
 FROM {{order_outcomes}} GROUP BY outcome

@@ -1,5 +1,6 @@
 WITH objects AS (
-    SELECT *, min(object_level) OVER (PARTITION BY flow_id) AS lowest, max(object_level) OVER (PARTITION BY flow_id) AS highest
+    SELECT *, min(object_level) OVER (PARTITION BY flow_id) AS lowest,
+           max(object_level) OVER (PARTITION BY flow_id) AS highest
     FROM {{flow_objects}}
 )
 SELECT step_id, endpoint_id, flow_id,

@@ -7,7 +7,8 @@ WITH texts AS (
 ), typed AS (
     SELECT *, CASE WHEN {{is_number: weight_text}} THEN TRY_CAST(weight_text AS DOUBLE) END AS weight,
            CASE WHEN regexp_full_match(pallets_text, '[0-9]{1,9}') THEN TRY_CAST(pallets_text AS BIGINT) END AS pallets,
-           CASE WHEN fragile_text IN ('true', '1') THEN true WHEN fragile_text IN ('false', '0') THEN false END AS fragile,
+           CASE WHEN fragile_text IN ('true', '1') THEN true WHEN fragile_text IN ('false', '0') THEN false END
+               AS fragile,
            {{day: pickup_text}} AS pickup,
            CASE WHEN length(seal_text) % 4 = 0 AND regexp_full_match(seal_text, '[A-Za-z0-9+/]+={0,2}')
                 THEN lower(hex(from_base64(seal_text))) END AS seal_hex

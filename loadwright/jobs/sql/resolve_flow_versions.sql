@@ -10,7 +10,8 @@ WITH parsed AS (
            last(flow_id ORDER BY numbers, suffix NULLS LAST, flow_id) FILTER (versions = 1 OR is_version) AS flow_id
     FROM parsed GROUP BY flow_alias
     UNION ALL
-    SELECT flow_alias, 'pinned', max(flow_id) FILTER (versions = 1 OR flow_version = '1.0.0') FROM parsed GROUP BY flow_alias
+    SELECT flow_alias, 'pinned', max(flow_id) FILTER (versions = 1 OR flow_version = '1.0.0')
+    FROM parsed GROUP BY flow_alias
 )
 SELECT c.flow_alias, selector, flow_id, flow_name || if(flow_version <> '', ' [' || flow_version || ']', '') AS label,
        f.flow_alias || if(flow_version <> '', ':' || flow_version, '') AS versioned_alias,

@@ -1,6 +1,8 @@
 WITH candidates AS (
-    SELECT request_id, count(endpoint_id) AS routes, bool_or(enabled_flag = 0) AS is_inactive, min(endpoint_id) AS first_id,
-           min(endpoint_id) FILTER ({{ascii_lower: ltrim(coalesce(route, ''), '/')}} = {{ascii_lower: ltrim(url_path, '/')}})
+    SELECT request_id, count(endpoint_id) AS routes, bool_or(enabled_flag = 0) AS is_inactive,
+           min(endpoint_id) AS first_id,
+           min(endpoint_id) FILTER ({{ascii_lower: ltrim(coalesce(route, ''), '/')}}
+               = {{ascii_lower: ltrim(url_path, '/')}})
                AS matched_id
     FROM web_requests LEFT JOIN endpoints USING (service_id) GROUP BY request_id
 ), routed AS (

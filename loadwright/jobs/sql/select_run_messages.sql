@@ -6,6 +6,7 @@ WITH runs AS (
 )
 SELECT c.flow_run_id, messages,
        CASE WHEN messages = 0 THEN 'missing' WHEN messages > 1 THEN 'ambiguous'
-            WHEN http_body IS NOT NULL AND content_type = 'application/json' THEN 'ready' ELSE 'no_content' END AS state,
+            WHEN http_body IS NOT NULL AND content_type
+                = 'application/json' THEN 'ready' ELSE 'no_content' END AS state,
        request_id, CAST(length(http_body) AS INTEGER) AS body_length
 FROM counted c LEFT JOIN web_requests ON request_id = only_id

@@ -1,7 +1,8 @@
 -- What an upserting import makes of each order record.
 (
     WITH rejections AS (
-        SELECT *, CASE WHEN has_duplicates THEN 'duplicate_in_request' ELSE fault END AS rejection FROM {{judged_orders}}
+        SELECT *, CASE WHEN has_duplicates THEN 'duplicate_in_request' ELSE fault END AS rejection
+        FROM {{judged_orders}}
     )
     SELECT request_id, row_no, order_no,
            CASE WHEN order_no IN (SELECT order_no FROM purchase_orders)

@@ -3,7 +3,8 @@ WITH hits AS (
            concat('No author for order ', order_no) AS message, 'warning' AS severity
     FROM staged_orders WHERE author IS NULL GROUP BY flow_run_id, order_no
     UNION ALL
-    SELECT flow_run_id, 'repeated_order', order_no, count(*), concat('Order ', order_no, ' occurs ', count(*), ' times'),
+    SELECT flow_run_id, 'repeated_order', order_no, count(*),
+           concat('Order ', order_no, ' occurs ', count(*), ' times'),
            'critical'
     FROM staged_orders GROUP BY flow_run_id, order_no HAVING count(order_no) > 1
     UNION ALL

@@ -1,7 +1,8 @@
 WITH runs AS (
     SELECT *, (SELECT max(loaded_on) FROM staged_orders WHERE loaded_on < clock) AS to_mark FROM {{clocks}}
 ), hits AS (
-    SELECT stage_id, loaded_on, 'negative_amount' AS check_name, concat('Negative amount in order ', order_no) AS message
+    SELECT stage_id, loaded_on, 'negative_amount' AS check_name,
+           concat('Negative amount in order ', order_no) AS message
     FROM staged_orders WHERE amount < 0
     UNION ALL
     SELECT stage_id, loaded_on, 'unknown_partner', 'Unknown partner ' || partner_no

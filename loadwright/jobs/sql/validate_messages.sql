@@ -1,7 +1,8 @@
 WITH of_records AS (
     SELECT request_id, [
         CASE WHEN bool_or(json_type(record) IS DISTINCT FROM 'OBJECT') THEN 'not_object' END,
-        CASE WHEN bool_or(json_type(record) = 'OBJECT' AND NOT list_has_all(json_keys(record), ['Number', 'Date', 'Amount']))
+        CASE WHEN bool_or(json_type(record) = 'OBJECT'
+            AND NOT list_has_all(json_keys(record), ['Number', 'Date', 'Amount']))
              THEN 'required' END,
         CASE WHEN bool_or(json_type(record, '$.Number') <> 'VARCHAR'
                           OR json_type(record, '$.Amount') NOT IN ('BIGINT', 'UBIGINT', 'DOUBLE')) THEN 'type' END

@@ -120,5 +120,7 @@ def register_uploads(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     """Store every uploaded file in its endpoint's folder and list its path, media type, size and checksum."""
     hub = open_hub(spark, data_dir, warehouse_dir)
     inventory = hub.table("upload_inventory")
-    inventory.replace(store_uploads(spread(hub.read("file_uploads")), hub.read("endpoints"), hub.folder("uploaded_files")))
+    inventory.replace(
+        store_uploads(spread(hub.read("file_uploads")), hub.read("endpoints"), hub.folder("uploaded_files"))
+    )
     return inventory.read().select("upload_id", "storage_path", "mime_type", "size_bytes", "md5", "flow_run_id")

@@ -37,7 +37,9 @@ class Check:
 
 
 def apply_checks(
-    rows: DataFrame, checks: Sequence[Check], flag: str = "is_valid", invalid_value: Any = False, valid_value: Any = True
+    rows: DataFrame, checks: Sequence[
+        Check
+    ], flag: str = "is_valid", invalid_value: Any = False, valid_value: Any = True
 ) -> DataFrame:
     """Apply checks in order and in one pass. All rows stay; three columns describe them.
 
@@ -51,7 +53,9 @@ def apply_checks(
     for check in checks:
         failed = F.col("removed_by").isNull() & holds(check.fails_when)
         column, value = ("removed_by", check.name) if check.removes else (flag, invalid_value)
-        rows = rows.withColumns({f"_failed_{check.name}": failed, column: F.when(failed, value).otherwise(F.col(column))})
+        rows = rows.withColumns(
+            {f"_failed_{check.name}": failed, column: F.when(failed, value).otherwise(F.col(column))}
+        )
     return rows.withColumn("failed_checks", labels_where((check.name, check.was_failed) for check in checks))
 
 
@@ -76,7 +80,9 @@ def gate_batches(checked: DataFrame, checks: Sequence[Check], batch: Sequence[st
     return (
         checked.groupBy(*batch)
         .agg(F.count("*").alias("rows_in"), *hits, left)
-        .withColumn("verdict", F.when(F.col("rows_left") == 0, NO_ROWS_LEFT).when(is_stopped, STOPPED).otherwise(PASSED))
+        .withColumn(
+            "verdict", F.when(F.col("rows_left") == 0, NO_ROWS_LEFT).when(is_stopped, STOPPED).otherwise(PASSED)
+        )
         .withColumn("rows_written", F.when(F.col("verdict") == PASSED, F.col("rows_left")).otherwise(0))
     )
 

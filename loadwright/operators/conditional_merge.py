@@ -77,7 +77,9 @@ def describe_conflicts(merged: DataFrame, source: DataFrame, alternatives: Seque
 
     def listed(rows: DataFrame, claim: Sequence[Column | str], side: str, columns: Sequence[str]) -> DataFrame:
         return rows.select(
-            F.to_json(F.struct(*claim)).alias("claim"), F.lit(side).alias("side"), F.to_json(F.struct(*columns)).alias("row")
+            F.to_json(F.struct(*claim)).alias("claim"), F.lit(side).alias("side"), F.to_json(
+                F.struct(*columns)
+            ).alias("row")
         )
 
     parts = []

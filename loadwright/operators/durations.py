@@ -19,7 +19,9 @@ def step_durations(step_runs: DataFrame, steps: DataFrame) -> DataFrame:
     return timed.join(steps.select("step_id", "step_kind"), "step_id")
 
 
-def duration_percentiles(durations: DataFrame, group: Sequence[str], percents: Sequence[int] = (50, 95, 99)) -> DataFrame:
+def duration_percentiles(
+    durations: DataFrame, group: Sequence[str], percents: Sequence[int] = (50, 95, 99)
+) -> DataFrame:
     """Per group: the exact ``run_count`` and ``max_seconds``, and estimates named like ``p95_seconds``."""
     estimates = F.percentile_approx("actual_seconds", [percent / 100 for percent in percents], PERCENTILE_ACCURACY)
     return durations.groupBy(*group).agg(
@@ -46,7 +48,9 @@ def fit_duration_model(durations: DataFrame) -> DataFrame:
     mean_x, mean_y, mean_xx, mean_xy = means
     slope = F.when(F.count("*") > 1, F.try_divide(mean_xy - mean_x * mean_y, mean_xx - mean_x * mean_x))
     rate = F.greatest(slope, F.lit(0.0))
-    return points.groupBy("step_kind").agg((mean_y - rate * mean_x).alias("base_seconds"), rate.alias("seconds_per_row"))
+    return points.groupBy("step_kind").agg(
+        (mean_y - rate * mean_x).alias("base_seconds"), rate.alias("seconds_per_row")
+    )
 
 
 def expect_durations(runs: DataFrame, model: DataFrame) -> DataFrame:

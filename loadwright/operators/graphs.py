@@ -4,9 +4,8 @@ Each pass is written to the shared folder. That keeps plans short, and a lost ex
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwright import storage
@@ -15,9 +14,8 @@ from loadwright.operators.ordering import number_rows
 Fold = Callable[[Column, Column], Column]
 
 JUMPS_PER_PASS = 3
-HOPS_PER_PASS = 4
-# An edge is two longs. Up to this many are sent to every executor, which leaves one shuffle per hop.
-MAX_BROADCAST_EDGES = 1_000_000
+# A stride may be used while there are at most this many times more jumps of its length than there are edges.
+MAX_JUMPS_PER_EDGE = 4
 
 
 def topmost(upper: Column, _: Column) -> Column:
@@ -83,39 +81,48 @@ def downstream_reach(edges: DataFrame, source: str, target: str) -> DataFrame:
     """Per ``node``: how many others are one edge away (``direct_count``), how many are reachable at all
     (``downstream_count``), and the longest of the shortest paths to them (``max_distance``).
 
-    Reachable nodes are never listed as pairs. Nodes are numbered, a node holds those it reaches as bits of 64-bit
-    words, and each hop passes the words that just changed backwards along the edges.
+    Nodes are numbered, and a node holds those at each distance as bits of 64-bit words, not as pairs. A shortest
+    path that is longer than any known one is a jump of exactly ``stride`` edges followed by a known path, so each
+    pass adds ``stride`` distances. The stride grows to the greatest known distance while such jumps are few, which
+    crosses long chains in few passes, and stays short where hubs make them many.
     """
-    links = edges.select(F.col(source).alias("node"), F.col(target).alias("_to")).dropna().distinct()
-    ends = links.select(F.explode(F.array("node", "_to")).alias("node")).distinct()
-    nodes = number_rows(ends, [], ["node"], "_id")
-    targets = nodes.select(F.col("node").alias("_to"), F.col("_id").alias("_via"))
-    proper = links.where("node <> _to").join(nodes, "node").join(targets, "_to").select("_id", "_via")
-    # Each node also gets an edge to itself, over which it keeps what it has reached so far.
-    with_loops = proper.union(nodes.select("_id", "_id")).withColumnRenamed("_id", "_from")
-    routes, route_count = storage.materialize_measured(with_loops, F.count("*"))
-    shared = F.broadcast(routes) if route_count <= MAX_BROADCAST_EDGES else routes
-
-    reached = nodes.selectExpr("_id", "_id div 64 AS _word", "shiftleft(1L, int(_id % 64)) AS _bits", "0 AS _grew_at")
-    for hop in count(1):
-        reached = _hop(reached, shared, hop)
-        if hop % HOPS_PER_PASS == 0:
-            reached, last_growth = storage.materialize_measured(reached, F.max("_grew_at"))
-            if last_growth != hop:
-                break
-
-    totals = reached.groupBy("_id").agg(
-        (F.sum(F.bit_count("_bits")) - 1).alias("downstream_count"), F.max("_grew_at").alias("max_distance")
+    links = edges.select(F.col(source).alias("node"), F.col(target).alias("_to")).dropna()
+    nodes = number_rows(links.select(F.explode(F.array("node", "_to")).alias("node")).distinct(), [], ["node"], "_id")
+    itself = nodes.selectExpr("*", "_id div 64 AS _word", "shiftleft(1L, int(_id % 64)) AS _bits", "0 AS _distance")
+    as_target = itself.selectExpr("node AS _to", "_word", "_bits", "1 AS _distance")
+    direct = _merge_words(links.where("node <> _to").join(nodes, "node").join(as_target, "_to"))
+    layers, edge_count = storage.materialize_measured(direct.unionByName(itself.drop("node")), _reached_at(1))
+
+    known, stride, farthest_count = 1, 1, edge_count
+    while farthest_count:
+        if farthest_count <= MAX_JUMPS_PER_EDGE * edge_count:
+            stride = known
+        layers, farthest_count = storage.materialize_measured(
+            _extend(layers, known, stride), _reached_at(known + stride)
+        )
+        known += stride
+
+    totals = layers.groupBy("_id").agg(
+        _reached_at(1).alias("direct_count"),
+        (F.sum(F.bit_count("_bits")) - 1).alias("downstream_count"),
+        F.max("_distance").alias("max_distance"),
     )
-    degrees = routes.groupBy(F.col("_from").alias("_id")).agg((F.count("*") - 1).alias("direct_count"))
-    return nodes.join(degrees, "_id").join(totals, "_id").drop("_id")
+    return nodes.join(totals, "_id").drop("_id")
 
 
-def _hop(reached: DataFrame, routes: DataFrame, hop: int) -> DataFrame:
-    carried = routes.join(reached, F.expr(f"_via = _id AND (_from = _id OR _grew_at = {hop - 1})"))
-    own_bits, own_growth = (f"max(IF(_from = _via, {name}, NULL))" for name in ("_bits", "_grew_at"))
-    return (
-        carried.groupBy("_from", "_word")
-        .agg(F.expr("bit_or(_bits)"), F.expr(f"IF(bit_or(_bits) = {own_bits}, {own_growth}, {hop})"))
-        .toDF(*reached.columns)
-    )
+def _extend(layers: DataFrame, known: int, stride: int) -> DataFrame:
+    set_bits = "filter(sequence(_word * 64, _word * 64 + 63), id -> bit_get(_bits, int(id % 64)) = 1)"
+    jumps = layers.where(F.col("_distance") == stride).selectExpr("_id", f"explode({set_bits}) AS _via")
+    onward = layers.where(F.col("_distance") > known - stride).withColumnRenamed("_id", "_via")
+    candidates = _merge_words(jumps.join(onward, "_via").withColumn("_distance", F.col("_distance") + stride))
+    nearer = Window.partitionBy("_id", "_word").orderBy("_distance").rowsBetween(Window.unboundedPreceding, -1)
+    first_reached = F.col("_bits").bitwiseAND(F.bitwise_not(F.coalesce(F.bit_or("_bits").over(nearer), F.lit(0))))
+    return layers.unionByName(candidates).withColumn("_bits", first_reached).where("_bits <> 0")
+
+
+def _merge_words(reached: DataFrame) -> DataFrame:
+    return reached.groupBy("_id", "_word", "_distance").agg(F.bit_or("_bits").alias("_bits"))
+
+
+def _reached_at(distance: int) -> Column:
+    return F.sum(F.when(F.col("_distance") == distance, F.bit_count("_bits")).otherwise(0))

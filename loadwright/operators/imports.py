@@ -96,7 +96,9 @@ def judge_records(
         sound = fill_default_columns(rows.where(is_sound), rules.defaults, message_key)
         sound = apply_checks(apply_mappers(sound, rules.mappers, params), rules.output_checks)
         rows = sound.unionByName(rows.where(~is_sound).select(*_description(records, rules)), allowMissingColumns=True)
-    stopping = [check.was_failed.eqNullSafe(True) for check in (*rules.input_checks, *rules.output_checks) if check.stops]
+    stopping = [
+        check.was_failed.eqNullSafe(True) for check in (*rules.input_checks, *rules.output_checks) if check.stops
+    ]
     rejection = F.coalesce(F.when(F.col("has_duplicate_keys"), DUPLICATE_IN_REQUEST), "removed_by", "fault")
     judged = rows.withColumns({"stops": any_of(stopping), "rejection": rejection})
     return judged.drop("failed_checks", *(name for name in judged.columns if name.startswith("_failed_")))
@@ -138,7 +140,9 @@ def reject_with_messages(judged: DataFrame, verdicts: DataFrame, message_key: Se
     """Reject the good records of every message that failed as a whole, as ``request_<verdict>``."""
     failed = verdicts.where(F.col("verdict") != LOADED)
     reasons = failed.select(*message_key, F.concat(F.lit("request_"), "verdict").alias("_reason"))
-    return attach(judged, reasons, message_key).withColumn("rejection", F.coalesce("rejection", "_reason")).drop("_reason")
+    return attach(judged, reasons, message_key).withColumn(
+        "rejection", F.coalesce("rejection", "_reason")
+    ).drop("_reason")
 
 
 def record_outcomes(judged: DataFrame, target: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -187,7 +191,9 @@ def empty_message_notes(verdicts: DataFrame, key: str) -> DataFrame:
     )
 
 
-def child_rows(parents: DataFrame, prop: Property, parent_key: Sequence[str], tables: Tables | None = None) -> DataFrame:
+def child_rows(
+    parents: DataFrame, prop: Property, parent_key: Sequence[str], tables: Tables | None = None
+) -> DataFrame:
     """The mapped objects in an array property, each with its parent's key, its position ``line_no`` and ``fault``."""
     schema = prop.child_schema
     names = [child.name for child in schema.properties]

@@ -53,7 +53,9 @@ def describe_services(endpoints: DataFrame, flows: DataFrame, messages: DataFram
         sorted_list(F.col("route")).alias("routes"),
         sorted_list(F.col("flow_alias"), distinct=True).alias("flow_aliases"),
     )
-    traffic = messages.groupBy("service_id").agg(F.count("*").alias("request_count"), F.max("created_on").alias("last_request"))
+    traffic = messages.groupBy("service_id").agg(
+        F.count("*").alias("request_count"), F.max("created_on").alias("last_request")
+    )
     return services.join(traffic, "service_id", "left").fillna(0, ["request_count"])
 
 
@@ -70,7 +72,9 @@ def run_messages(runs: DataFrame, messages: DataFrame) -> DataFrame:
         F.when(is_single, F.min("request_id")).alias("request_id"),
         F.when(is_single, F.min(F.length("http_body"))).alias("body_length"),
     )
-    return runs.select("flow_run_id").distinct().join(found, "flow_run_id", "left").fillna({"messages": 0, "state": "missing"})
+    return runs.select("flow_run_id").distinct().join(found, "flow_run_id", "left").fillna(
+        {"messages": 0, "state": "missing"}
+    )
 
 
 def request_states(events: DataFrame) -> DataFrame:
@@ -82,7 +86,12 @@ def request_states(events: DataFrame) -> DataFrame:
         F.count("*").alias("event_count"),
         F.count_if(F.col("status") == PROCESSING).alias("attempts"),
     )
-    shown = ["_current.status", "_current.response_code", "_current.error_message", "_current.event_time AS status_time"]
+    shown = [
+        "_current.status",
+        "_current.response_code",
+        "_current.error_message",
+        "_current.event_time AS status_time",
+    ]
     return states.selectExpr("request_id", *shown, "received_on", "event_count", "attempts")
 
 

@@ -47,7 +47,9 @@ def table_edges(steps: DataFrame) -> DataFrame:
         levels = objects.select("flow_id", "object_alias", F.col("object_level").alias(f"{side}_level"))
         edges = attach(edges, levels, {"flow_id": "flow_id", "object_alias": f"{end}_object"}, "inner")
         edges = edges.withColumn(f"{side}_label", F.concat(f"{end}_name", F.lit(" ["), f"{end}_object", F.lit("]")))
-    return edges.select("step_id", "flow_id", "step_name", "source_level", "target_level", "source_label", "target_label")
+    return edges.select(
+        "step_id", "flow_id", "step_name", "source_level", "target_level", "source_label", "target_label"
+    )
 
 
 def boundary_edges(steps: DataFrame, endpoints: DataFrame) -> DataFrame:

@@ -26,7 +26,9 @@ KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 def conform(rows: DataFrame, schema: StructType, defaults: Mapping[str, Expression] | None = None) -> DataFrame:
     """``rows`` with exactly the columns and types of a target; those they lack get their default, or null."""
     _require_columns(schema.names, rows.columns, "The target has no columns")
-    rows = rows.withColumns({name: expression(value) for name, value in (defaults or {}).items() if name not in rows.columns})
+    rows = rows.withColumns(
+        {name: expression(value) for name, value in (defaults or {}).items() if name not in rows.columns}
+    )
     present = dict(rows.dtypes)
     columns = []
     for field in schema:
@@ -43,7 +45,9 @@ def append(target: DataFrame, source: DataFrame) -> DataFrame:
     return _marked(target, KEPT).unionByName(_inserted(source, target))
 
 
-def split_creates_updates(target: DataFrame, source: DataFrame, keys: Sequence[str], *, nulls_match: bool = True) -> DataFrame:
+def split_creates_updates(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], *, nulls_match: bool = True
+) -> DataFrame:
     """The source rows with the ``_action`` that loading each of them on its own would take."""
     _require_keys(source, keys)
     flagged = flag_listed(source, target, keys, ACTION, nulls_match=nulls_match)
@@ -151,7 +155,9 @@ def _apply_changes(matched: DataFrame, schema: StructType, changed: Sequence[str
 
 def _assign(rows: DataFrame, schema: StructType, values: Mapping[str, Column], applies: Column) -> DataFrame:
     assigned = {
-        name: F.when(applies, value.cast(schema[name].dataType)).otherwise(F.col(name)) for name, value in values.items()
+        name: F.when(
+            applies, value.cast(schema[name].dataType)
+        ).otherwise(F.col(name)) for name, value in values.items()
     }
     return rows.withColumns({**assigned, ACTION: F.when(applies, UPDATED).otherwise(KEPT)})
 

@@ -79,7 +79,9 @@ def fill_default_columns(rows: DataFrame, defaults: Mapping[str, Expression], ba
 
 def normalize_blanks(rows: DataFrame, mode: str = "as_null") -> DataFrame:
     """Apply ``normalize_blank`` to every text column."""
-    return rows.withColumns({name: normalize_blank(F.col(name), mode) for name, kind in rows.dtypes if kind == "string"})
+    return rows.withColumns(
+        {name: normalize_blank(F.col(name), mode) for name, kind in rows.dtypes if kind == "string"}
+    )
 
 
 def map_attributes(rows: DataFrame, source: str, attributes: Sequence[Property]) -> DataFrame:

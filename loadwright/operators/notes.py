@@ -50,7 +50,9 @@ def affected_rows(failures: DataFrame, note: Sequence[str], context: Sequence[st
     )
 
 
-def audit_loads(source: DataFrame, target: DataFrame, batch: Sequence[str], keys: Sequence[str], mark: str) -> DataFrame:
+def audit_loads(
+    source: DataFrame, target: DataFrame, batch: Sequence[str], keys: Sequence[str], mark: str
+) -> DataFrame:
     """The counters of loading each batch into ``target`` on its own, and the mark that it would leave.
 
     A row with an empty key is an error and a further row of a key a warning, so reads are writes plus both.

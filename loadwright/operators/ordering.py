@@ -15,7 +15,7 @@ Order = Sequence[str]
 
 # The largest group that one task is allowed to sort.
 MAX_WINDOW_ROWS = 100_000
-# Up to this rank, Spark trims each group in every task before the shuffle (spark.sql.optimizer.windowGroupLimitThreshold).
+# Up to this rank, Spark trims each group in every task before the shuffle.
 MAX_TRIMMED_RANK = 1000
 
 
@@ -23,7 +23,9 @@ def order_columns(order_by: Order) -> list[str]:
     return [name.removeprefix("-") for name in order_by]
 
 
-def last_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], columns: Sequence[str] = ()) -> DataFrame:
+def last_per_key(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], columns: Sequence[str] = ()
+) -> DataFrame:
     """Per key, the ``columns`` (by default all) of the row with the greatest ``order_by``; null is smallest.
 
     This is an aggregate, so each task reduces its own rows before the shuffle.
@@ -113,7 +115,9 @@ def _sort_orders(order_by: Order) -> list[Column]:
     return [F.desc_nulls_last(name[1:]) if name.startswith("-") else F.asc_nulls_last(name) for name in order_by]
 
 
-def _pick_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], columns: Sequence[str], pick) -> DataFrame:
+def _pick_per_key(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], columns: Sequence[str], pick
+) -> DataFrame:
     others = [name for name in columns if name not in keys]
     if not others:
         return rows.select(*keys).distinct()

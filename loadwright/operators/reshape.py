@@ -32,7 +32,9 @@ def expand_templates(
             generated = [Property(name, {}) for name in _names_from_data(prop.get("x-properties-from-data"), tables)]
         elif prop.get("x-attribute-group-alias"):
             if attributes is None:
-                raise ConfigurationError(f"Property '{prop.name}' names an attribute group, but no attributes were given")
+                raise ConfigurationError(
+                    f"Property '{prop.name}' names an attribute group, but no attributes were given"
+                )
             generated = attributes.attribute_group(prop.get("x-attribute-group-alias"))
         else:
             properties[prop.name] = prop.definition

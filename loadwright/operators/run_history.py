@@ -143,7 +143,9 @@ def last_valid_runs(step_runs: DataFrame) -> DataFrame:
     return found.select("step_id", "step_run_id", "start_time", stored_mark().alias("increment_value"))
 
 
-def invalidate(step_runs: DataFrame, scope: str, *, flow_id: int | None = None, flow_run_id: int | None = None) -> DataFrame:
+def invalidate(
+    step_runs: DataFrame, scope: str, *, flow_id: int | None = None, flow_run_id: int | None = None
+) -> DataFrame:
     """The log with some runs invalidated: their rows have ``_action`` ``updated``, and ``_was_invalidated``.
 
     The scope is one ``run``, the ``latest`` run or ``all`` runs, of one flow or, without ``flow_id``, of each.
@@ -154,7 +156,9 @@ def invalidate(step_runs: DataFrame, scope: str, *, flow_id: int | None = None,
     if scope == "latest":
         marked = flag_listed(step_runs, latest_runs(step_runs), RUN, "_in_scope")
     else:
-        marked = step_runs.withColumn("_in_scope", F.lit(True) if scope == "all" else F.col("flow_run_id") == flow_run_id)
+        marked = step_runs.withColumn(
+            "_in_scope", F.lit(True) if scope == "all" else F.col("flow_run_id") == flow_run_id
+        )
     chosen = F.col("_in_scope") if flow_id is None else F.col("_in_scope") & (F.col("flow_id") == flow_id)
     before = marked.withColumn("_was_invalidated", F.col("invalidated_flag") == 1)
     return update_where(before, chosen, {"invalidated_flag": "1"}).drop("_in_scope")
@@ -163,7 +167,9 @@ def invalidate(step_runs: DataFrame, scope: str, *, flow_id: int | None = None,
 def rows_of_invalid_runs(rows: DataFrame, step_runs: DataFrame, steps: DataFrame, flows: DataFrame) -> DataFrame:
     """The rows stamped by a run that is not valid, with the ``cause`` and the step and flow that wrote them."""
     cause = F.when(F.max("invalidated_flag") == 1, "invalidated").when(F.max("error_flag") == 1, "error")
-    runs = step_runs.groupBy("flow_run_id").agg(run_is_valid().alias("_is_valid"), cause.otherwise("unfinished").alias("cause"))
+    runs = step_runs.groupBy("flow_run_id").agg(
+        run_is_valid().alias("_is_valid"), cause.otherwise("unfinished").alias("cause")
+    )
     affected = attach(rows, runs.where("NOT _is_valid").drop("_is_valid"), ["flow_run_id"], "inner")
     definitions = {"step": Relation(steps, "step_id", "step_id"), "flow": Relation(flows, "flow_id", "flow_id")}
     writer = Relation(step_runs, "step_run_id", "step_run_id", definitions)

@@ -32,7 +32,17 @@ RULES = {
     "properties": "properties",
     "additionalProperties": "additional_properties",
 }
-ANNOTATIONS = {"title", "description", "example", "examples", "default", "deprecated", "nullable", "readOnly", "writeOnly"}
+ANNOTATIONS = {
+    "title",
+    "description",
+    "example",
+    "examples",
+    "default",
+    "deprecated",
+    "nullable",
+    "readOnly",
+    "writeOnly",
+}
 
 
 class Rule(NamedTuple):
@@ -106,14 +116,18 @@ def _object_rules(node: Column, nodes: Column, schema: Schema) -> Iterator[Rule]
     additional = schema.get("additionalProperties", True)
     if additional is not True:
         others = F.filter(J.entries(node), lambda pair: ~J.text(pair["key"]).isin(list(declared)))["value"]
-        is_broken = F.size(others) > 0 if additional is False else F.exists(others, lambda other: _is_invalid(other, additional))
+        is_broken = F.size(others) > 0 if additional is False else F.exists(
+            others, lambda other: _is_invalid(other, additional)
+        )
         yield Rule("", RULES["additionalProperties"], is_broken)
 
 
 def _value_rules(node: Column, schema: Schema) -> list[tuple[str, Column]]:
     """For each keyword, a condition that is met if a present value breaks it."""
     _refuse_unknown_keywords(schema)
-    rules = [(keyword, J.has_type(node, json_type) & is_broken) for keyword, json_type, is_broken in _bounds(node, schema)]
+    rules = [
+        (keyword, J.has_type(node, json_type) & is_broken) for keyword, json_type, is_broken in _bounds(node, schema)
+    ]
     if "enum" in schema:
         allowed = [*schema["enum"], *([None] if schema.get("nullable") else [])]
         rules.append(("enum", ~any_of(_equals(node, value) for value in allowed)))

@@ -27,7 +27,9 @@ def resolve_versions(flows: DataFrame, pin: str | None = None) -> DataFrame:
     flow = F.struct("flow_id", "flow_name", "flow_version")
     best = F.max_by(flow, F.when(F.col("_rank").isNotNull(), F.struct("_rank", "flow_id")))
     chosen = F.when(F.count("*") == 1, F.first(flow)).otherwise(best)
-    return flows.withColumn("_rank", rank).groupBy("flow_alias").agg(chosen.alias("_flow")).select("flow_alias", "_flow.*")
+    return flows.withColumn("_rank", rank).groupBy("flow_alias").agg(chosen.alias("_flow")).select(
+        "flow_alias", "_flow.*"
+    )
 
 
 def with_labels(flows: DataFrame) -> DataFrame:

@@ -102,7 +102,9 @@ class AuditLoads(ReadingStep):
         audited = audit.replace(audit_loads(rows, table.read(), ["flow_run_id"], self.keys, self.mark)).rows
         batches = audit.read()
         outcome = ["count_reads AS result_count", "success_flag", "1 - success_flag AS error_flag"]
-        run.record_batches(batches.selectExpr("flow_run_id", *outcome, "to_json(struct(increment_value)) AS result_json"))
+        run.record_batches(
+            batches.selectExpr("flow_run_id", *outcome, "to_json(struct(increment_value)) AS result_json")
+        )
         counters = [name for name in batches.columns if name.startswith("count_")]
         described = ["'Load audited' AS message", "IF(success_flag = 1, 'SUCCESS', 'ERROR') AS message_type"]
         run.note_all(batches.selectExpr("flow_run_id", *described, *counters))

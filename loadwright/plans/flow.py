@@ -76,7 +76,9 @@ class RunContext:
 
     def note_all(self, notes: DataFrame) -> None:
         """Log one note per row. Unless they name another run, they belong to this one."""
-        self.log.note_all(notes.withColumns({name: id_ for name, id_ in self.stamps().items() if name not in notes.columns}))
+        self.log.note_all(
+            notes.withColumns({name: id_ for name, id_ in self.stamps().items() if name not in notes.columns})
+        )
 
     def record_batches(self, batches: DataFrame) -> None:
         """Log this step's outcome for each of the earlier runs, named in ``flow_run_id``, whose rows it handled."""
@@ -160,6 +162,20 @@ def run_flow(
     return run.flow_run_id
 
 
+def run_flows(
+    flows: Mapping[int, Flow], warehouse: Warehouse, params: Mapping[str, Any] | None = None
+) -> dict[int, FlowFailed]:
+    """Run flows one after another under the given run ids, whatever becomes of each; return the failures by id."""
+    failures = {}
+    for flow_run_id, flow in flows.items():
+        try:
+            run_flow(flow, warehouse, flow_run_id=flow_run_id, params=params)
+        except FlowFailed as failure:
+            logger.error("%s", failure)
+            failures[flow_run_id] = failure
+    return failures
+
+
 def run_step(
     step: Step,
     warehouse: Warehouse,
@@ -194,7 +210,9 @@ def _run_all(flow: Flow, steps: Sequence[Step], run: RunContext, position: int)
 def _run_logged(flow: Flow, step: Step, run: RunContext, position: int, step_run_id: int | None = None) -> StepResult:
     step_id = flow.id_of(step)
     last_run = run.log.last_run(step_id) if step.is_incremental and not step.disabled else LastRun()
-    run = replace(run, step_id=step_id, step_run_id=random_id() if step_run_id is None else step_run_id, last_run=last_run)
+    run = replace(
+        run, step_id=step_id, step_run_id=random_id() if step_run_id is None else step_run_id, last_run=last_run
+    )
     entry = {
         **run.run_ids,
         "flow_id": flow.id,
@@ -220,7 +238,9 @@ def _run_logged(flow: Flow, step: Step, run: RunContext, position: int, step_run
     if result.counters:
         run.note(f"Step '{step.name}' succeeded", **{f"count_{name}": count for name, count in result.counters.items()})
     stored = json.dumps({} if result.mark is None else {"increment_value": result.mark})
-    run.log.record({**entry, "end_time": utc_now(), "success_flag": 1, "result_count": result.rows, "result_json": stored})
+    run.log.record(
+        {**entry, "end_time": utc_now(), "success_flag": 1, "result_count": result.rows, "result_json": stored}
+    )
     return result
 
 

@@ -6,21 +6,21 @@ optional column ``step_config`` holds the class's other arguments as a JSON obje
 
 import json
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, fields
 from typing import Any
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
-from loadwright.errors import ConfigurationError, FlowFailed, require_choice
+from loadwright.errors import ConfigurationError, require_choice
 from loadwright.operators.assertions import Assertion
 from loadwright.operators.checks import Check
 from loadwright.operators.conditional_merge import Match
 from loadwright.operators.imports import ImportRules
 from loadwright.operators.versions import resolve_versions
 from loadwright.plans import check_steps, export_steps, import_steps, load_modes, sql_steps, table_steps
-from loadwright.plans.flow import Flow, Group, RunContext, Step, StepResult, run_flow
+from loadwright.plans.flow import Flow, Group, RunContext, Step, StepResult
 from loadwright.plans.increments import BetweenMarks, SinceClock
 from loadwright.schema import ApiDocument, MessageSchema, RecordSchema
 from loadwright.sources.database import Database
@@ -58,7 +58,13 @@ INCREMENTS = {"clock": SinceClock, "marks": BetweenMarks}
 
 _CHOSEN_BY_TYPE = {"mode": LOAD_MODES, "increment": INCREMENTS}
 _OBJECTS = {"rules": ImportRules, "database": Database}
-_LISTS = {"checks": Check, "input_checks": Check, "output_checks": Check, "assertions": Assertion, "alternatives": Match}
+_LISTS = {
+    "checks": Check,
+    "input_checks": Check,
+    "output_checks": Check,
+    "assertions": Assertion,
+    "alternatives": Match,
+}
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -83,9 +89,10 @@ class StoredStep(Step):
         return _build(step_class, {**given, **json.loads(self.config or "{}")}, self.api).run(run)
 
 
-def load_flow(flows: DataFrame, steps: DataFrame, selector: str, api: ApiDocument | None = None) -> Flow:
+def load_flow(warehouse: Warehouse, selector: str, api: ApiDocument | None = None) -> Flow:
     """The flow that ``alias`` (its newest version) or ``alias:version`` stands for."""
     alias, _, pin = selector.partition(":")
+    flows, steps = warehouse.read("flows"), warehouse.read("flow_steps")
     found = resolve_versions(flows.where(F.col("flow_alias") == alias), pin or None).first()
     if found is None or found.flow_id is None:
         raise ConfigurationError(f"There is no flow '{selector}'")
@@ -113,23 +120,6 @@ def load_flow(flows: DataFrame, steps: DataFrame, selector: str, api: ApiDocumen
     return Flow(selector, [step_from(row) for row in children[None]], found.flow_id)
 
 
-def run_stored_flows(
-    warehouse: Warehouse, selectors: Sequence[str], api: ApiDocument | None = None, params: Mapping[str, Any] | None = None
-) -> dict[int, FlowFailed | None]:
-    """Run the warehouse's flows one after another, and return each run's id with its failure, if it failed.
-
-    All selectors are resolved before anything runs, and a flow that fails does not keep the next from starting.
-    """
-    definitions = warehouse.read("flows"), warehouse.read("flow_steps")
-    outcomes: dict[int, FlowFailed | None] = {}
-    for flow in [load_flow(*definitions, selector, api) for selector in selectors]:
-        try:
-            outcomes[run_flow(flow, warehouse, params=params)] = None
-        except FlowFailed as failure:
-            outcomes[failure.flow_run_id] = failure
-    return outcomes
-
-
 def _build(cls: type, config: Mapping[str, Any], api: ApiDocument) -> Any:
     arguments = {name: _argument(name, value, api) for name, value in config.items()}
     try:

@@ -63,7 +63,9 @@ class Load(ReadingStep):
 
     def write(self, run: RunContext, rows: DataFrame) -> Written:
         if self.aggregates:
-            keys, totals = ([expression(v).alias(n) for n, v in named.items()] for named in (self.group_by, self.aggregates))
+            keys, totals = (
+                [expression(v).alias(n) for n, v in named.items()] for named in (self.group_by, self.aggregates)
+            )
             rows = rows.groupBy(*keys).agg(*totals)
         table = run.warehouse.table(self.target)
         mapping = {**_stamped_mapping(run, rows, self.columns, table), **self.mode.arrival()}
@@ -148,7 +150,9 @@ class DateDimension(Step):
     def run(self, run: RunContext) -> StepResult:
         anchors = run.read(self.anchor) if self.anchor else run.spark.range(1).select(literal(run.clock))
         table = run.warehouse.table(self.target)
-        days = calendar_days(anchors, self.days_back, self.days_forward, self.column_names).withColumns(run.stamps(table))
+        days = calendar_days(
+            anchors, self.days_back, self.days_forward, self.column_names
+        ).withColumns(run.stamps(table))
         mode = Overwrite() if self.rebuild or not table.exists() else InsertIgnore(keys=["id"])
         return written_result(mode.write(table, days))
 

@@ -1,8 +1,8 @@
 """Parquet tables whose writes are all or nothing, and the warehouse that names them.
 
 Spark cannot overwrite a Parquet folder that it is reading, and a failed append leaves files behind. So every
-write goes to a new *part* folder, which counts only once a marker with its schema names it. A table is its latest full part plus
-the parts appended since. Nothing is deleted. Appends may overlap; a rewrite needs the table to itself.
+write goes to a new *part* folder, which counts only once a marker with its schema names it. A table is its latest
+full part plus the parts appended since. Nothing is deleted. Appends may overlap; a rewrite needs the table to itself.
 """
 
 import json

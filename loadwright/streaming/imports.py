@@ -47,7 +47,9 @@ def import_messages(
     return StreamJob(name, records, warehouse, load, target)
 
 
-def import_workbooks(uploads: DataFrame, warehouse: Warehouse, schema: RecordSchema, target: str | None = None) -> StreamJob:
+def import_workbooks(
+    uploads: DataFrame, warehouse: Warehouse, schema: RecordSchema, target: str | None = None
+) -> StreamJob:
     """Append the rows of each valid file of a stream of uploads, and record the others in ``<target>_refusals``."""
     table = warehouse.table(target or schema.table)
     name, keep = f"{table.name}_workbooks", ["upload_id", "file_name"]

@@ -16,7 +16,9 @@ from loadwright.streaming.sinks import StreamJob, keep_current
 
 def request_status(events: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Keep ``request_status`` current from events that are delivered at least once."""
-    return keep_current("request_status", request_states(events.dropDuplicates(["event_id"])), warehouse, ["request_id"])
+    return keep_current(
+        "request_status", request_states(events.dropDuplicates(["event_id"])), warehouse, ["request_id"]
+    )
 
 
 def request_traffic(events: DataFrame, messages: DataFrame, warehouse: Warehouse) -> StreamJob:

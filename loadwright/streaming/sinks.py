@@ -49,7 +49,9 @@ class LiveTable:
         if not self._table.exists():
             return last_per_key(changes, self._keys, self._version)
         widened = self._table.read().unionByName(changes.limit(0), allowMissingColumns=True)
-        return loads.upsert(widened, changes, self._keys, self._version, nulls_match=True, only_newer=True).drop(loads.ACTION)
+        return loads.upsert(
+            widened, changes, self._keys, self._version, nulls_match=True, only_newer=True
+        ).drop(loads.ACTION)
 
     def compact(self) -> None:
         """Fold the pending changes into the table, so that plain readers of it see them too."""
@@ -85,7 +87,9 @@ class StreamJob:
         """Process all that has arrived, stop, and return the target, which plain readers then see up to date."""
         spark = self.warehouse.spark
         # By default Spark starts one task per arrived file just to look up its size.
-        listing_tasks = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism}
+        listing_tasks = {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism
+        }
         with temporary_settings(spark, listing_tasks):
             self.start(availableNow=True).awaitTermination()
         if not self.target.exists():

@@ -17,10 +17,21 @@ PARTNER_NUMBERS = [f"S{n}" for n in range(10)] + [None, "", "s1", "S1 ", "S12345
 STATUSES = [None, "", "open", "open", "confirmed", "delivered", "delivered", " OPEN ", "Öffen\t"]
 AMOUNTS = [None, *map(Decimal, "0.00 0.01 -0.01 0.50 -100.00 9.99 10.00 840.34 500000.00 9999999.99".split())]
 DAYS = [None, date(2024, 4, 1), date(2024, 4, 2), *(date(2024, 3, 1) + timedelta(n) for n in (0, 1, 7, 8, 14, 15, 30))]
-DAY_TEXTS = ["01.03.2024"] * 6 + ["29.02.2024", "02.01.2023", "30.02.2024", "1.3.2024", "01.03.2024 ", "", None, 20240301]
+DAY_TEXTS = ["01.03.2024"] * 6 + [
+    "29.02.2024",
+    "02.01.2023",
+    "30.02.2024",
+    "1.3.2024",
+    "01.03.2024 ",
+    "",
+    None,
+    20240301,
+]
 OBJECTS = [None, "sys.file_upload", "", *(f"t{n}" for n in range(14))]
 # The clocks and limits that the jobs use, and an hour that daylight saving time skips.
-EDGES = [datetime(2024, *day) for day in ((1, 5), (3, 1), (3, 10, 2, 30), (4, 1), (4, 2), (5, 1), (6, 1), (6, 20), (7, 1))]
+EDGES = [
+    datetime(2024, *day) for day in ((1, 5), (3, 1), (3, 10, 2, 30), (4, 1), (4, 2), (5, 1), (6, 1), (6, 20), (7, 1))
+]
 
 
 def hostile_tables(seed: int) -> dict[str, list[dict]]:
@@ -127,11 +138,18 @@ class _Hub(random.Random):
         milestones = "Approved Confirmed Packed Shipped Received Invoiced Paid Archived".split()
         rows = [(3, "region", "R3", "East", None), (2, "region", "R2", "North", None)]
         rows += [(11, "country", "A", "Aland", 2), (12, "country", "T", "Twin", None), (13, "country", "U", "Twin", 3)]
-        rows += [(14, "country", "B", "Borea", 77), *((20 + n, "milestone", name, name, None) for n, name in enumerate(milestones))]
+        rows += [
+            (14, "country", "B", "Borea", 77),
+            *((20 + n, "milestone", name, name, None) for n, name in enumerate(milestones)),
+        ]
         return [dict(zip(("code_id", "code_kind", "short_code", "code_name", "parent_id"), row)) for row in rows]
 
     def record(self):
-        line = {"Article": self.pick("A", 1, None), "Quantity": self.pick(1, "02", -1, 1.5), "Price": self.pick(1.005, "x", None)}
+        line = {
+            "Article": self.pick("A", 1, None),
+            "Quantity": self.pick(1, "02", -1, 1.5),
+            "Price": self.pick(1.005, "x", None),
+        }
         record = {
             "Number": self.pick(None, 7, *self.sample(sorted(set(ORDER_NUMBERS)), 12)),
             "Date": self.choice(DAY_TEXTS),
@@ -139,7 +157,9 @@ class _Hub(random.Random):
             "Amount": self.pick(1, 1, 0, 2.5, 1.005, 12345678.9, "3.50", -0.001, "-0.0", "1e3", 10**12, True, None, ""),
             "Quantity": self.pick(1, 0, 10000, 10001, 1.0, "1", None),
             "Status": self.pick(3, *STATUSES),
-            "Tags": self.pick([], self.sample(TEXTS, 2), self.sample(TEXTS, 6), [1, None, [2, "a"]], "a", None, {"a": 1}),
+            "Tags": self.pick(
+                [], self.sample(TEXTS, 2), self.sample(TEXTS, 6), [1, None, [2, "a"]], "a", None, {"a": 1}
+            ),
             "Site": self.pick({"Name": self.choice(TEXTS), "Gate": 1}, "x", None, [1]),
             "Lines": self.pick([self.some(line), None, self.some(line)], [line], [], [[line]], line, None),
             "Paid": self.choice(DAY_TEXTS),
@@ -154,7 +174,10 @@ class _Hub(random.Random):
         records = [self.record() for _ in range(self.pick(0, 1, 1, 2, 3, 6))]
         shapes = [{"Orders": records}] * 4 + [records, self.record(), {"Orders": self.record()}, {"orders": records}]
         query = [f"partner={self.pick('S1', 'S1', 'S2', 'S3', '', 'S%31')}", f"status={self.pick('open', '', 'x=y')}"]
-        query += [f"{name}={self.pick(0, 1, 2, '03', '', 999999999, 1, 2, 10**9, -1)}" for name in ("limit", "offset", "limit")]
+        query += [
+            f"{name}={self.pick(0, 1, 2, '03', '', 999999999, 1, 2, 10**9, -1)}"
+            for name in ("limit", "offset", "limit")
+        ]
         response = {
             "status": self.pick("ok", "partial", "OK", None, 1),
             "messages": self.pick([], ["a", 1, None, {"b": "📦"}], "m", None),
@@ -166,11 +189,15 @@ class _Hub(random.Random):
             "created_on": self.time(),
             "service_id": self.link(12),
             "flow_run_id": self.link(140),
-            "url": "https://hub.example/a&partner=S2" + self.pick("", *"????????") + "&".join(self.sample(query, self.randint(2, 5))),
+            "url": "https://hub.example/a&partner=S2" + self.pick("", *"????????") + "&".join(
+                self.sample(query, self.randint(2, 5))
+            ),
             "url_path": self.pick("orders", "//Orders", "orders/", "", "/", "ÖRDERS", "x"),
             "http_method": self.pick("POST", "PUT", "GET", "GET", "get"),
             "http_headers": "{}",
-            "content_type": self.pick(None, "application/json; charset=utf-8", "APPLICATION/JSON", *["application/json"] * 20),
+            "content_type": self.pick(
+                None, "application/json; charset=utf-8", "APPLICATION/JSON", *["application/json"] * 20
+            ),
             "http_body": self.damaged(self.choice(shapes)),
             "response_body": self.damaged(self.pick(self.some(self.some(response)), self.some(response), {}, [])),
         }
@@ -195,11 +222,18 @@ class _Hub(random.Random):
                 "Hours": (None, 1.5, 1e-07, "-2.25"),
                 "Status": (None, "planned", "done"),
             }
-            return self.pick(None, "1,5", "Done") if self.flag(0.03) else self.choice(good.get(header, (None, 1.10, " PO-1", "<&>")))
+            return self.pick(None, "1,5", "Done") if self.flag(0.03) else self.choice(
+                good.get(header, (None, 1.10, " PO-1", "<&>"))
+            )
 
         headers = self.sample([*HEADERS, "Hours", "Note"], self.pick(7, 7, 7, 5))
-        rows = [headers, *([cell(header) for header in headers] if self.flag(0.9) else [] for _ in range(self.randrange(5)))]
-        content = workbook({"Cover": [["x"]], self.pick(*["Activities"] * 12, "activities"): rows}, shared=self.pick(True, False))
+        rows = [
+            headers,
+            *([cell(header) for header in headers] if self.flag(0.9) else [] for _ in range(self.randrange(5))),
+        ]
+        content = workbook(
+            {"Cover": [["x"]], self.pick(*["Activities"] * 12, "activities"): rows}, shared=self.pick(True, False)
+        )
         return {
             "upload_id": upload_id,
             "created_on": self.time(),
@@ -210,7 +244,22 @@ class _Hub(random.Random):
         }
 
     def flow(self, flow_id: int) -> dict:
-        versions = [None, "", "1", "1.0", "1.0.0", "1.0.0", "01.0.0", "1.10", "1.9.0", "2.0.0-a", "2-b", "v3", "1.2.3.4", "9\n"]
+        versions = [
+            None,
+            "",
+            "1",
+            "1.0",
+            "1.0.0",
+            "1.0.0",
+            "01.0.0",
+            "1.10",
+            "1.9.0",
+            "2.0.0-a",
+            "2-b",
+            "v3",
+            "1.2.3.4",
+            "9\n",
+        ]
         return {
             "flow_id": flow_id,
             "flow_name": self.pick("Größe #1", "a_B", "İ"),
@@ -264,7 +313,9 @@ class _Hub(random.Random):
             "timeout_seconds": self.pick(0, 1, 300, 2**31 - 1),
             "result_count": self.pick(0, 5, 2**31 - 1),
             "result_json": self.damaged(self.some({"increment_value": self.pick(7, 1.5, "2024", "", None, [1])})),
-            "after_step_run_id": {0: 0, 50: 51}.get(step_run_id, self.pick(*[step_run_id - 1] * 12, None, self.link(260))),
+            "after_step_run_id": {0: 0, 50: 51}.get(
+                step_run_id, self.pick(*[step_run_id - 1] * 12, None, self.link(260))
+            ),
             "incremental_flag": self.flag(0.7),
             "success_flag": self.flag(0.8),
             **{f"{name}_flag": self.flag(0.08) for name in ("error", "disabled", "skipped", "invalidated")},
@@ -282,6 +333,10 @@ class _Hub(random.Random):
             "message": self.choice(TEXTS),
             "message_type": self.pick(None, "ERROR", "error", "SUCCESS"),
             **{f"count_{name}": self.pick(None, 1, 2**31 - 1) for name in counters},
-            "context_data": self.damaged(self.pick(self.some(sections), self.some(sections), [sections], {"affected_rows": [1]})),
-            "visible_for_roles": self.pick("", "BUYER,AUDITOR,BUYER", " BUYER", "buyer", "AUDITOR_LEAD", ",AUTHENTICATED"),
+            "context_data": self.damaged(
+                self.pick(self.some(sections), self.some(sections), [sections], {"affected_rows": [1]})
+            ),
+            "visible_for_roles": self.pick(
+                "", "BUYER,AUDITOR,BUYER", " BUYER", "buyer", "AUDITOR_LEAD", ",AUTHENTICATED"
+            ),
         }

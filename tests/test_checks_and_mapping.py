@@ -40,13 +40,17 @@ def test_the_flag_can_take_any_value():
 
 
 def test_errors_are_grouped_above_the_threshold():
-    errors = frame("batch int, row int, message string", *((size, row, "same") for size in (5, 6) for row in range(size)))
+    errors = frame(
+        "batch int, row int, message string", *((size, row, "same") for size in (5, 6) for row in range(size))
+    )
     assert bag(notes.group_errors(errors, ["batch"], "row"), "batch", "row_count") == [(5, 1)] * 5 + [(6, 6)]
 
 
 def test_a_note_lists_all_row_numbers_across_spans():
     numbers = [3, 70_000, 70_001, 200_000, 10**10]
-    failures = frame("note int, row_no bigint, label string", *((1, n, None if n == 3 else str(n)) for n in reversed(numbers)))
+    failures = frame(
+        "note int, row_no bigint, label string", *((1, n, None if n == 3 else str(n)) for n in reversed(numbers))
+    )
     assert bag(notes.affected_rows(failures, ["note"], ["label"], 2)) == [(1, 5, numbers, [(None,), ("70000",)])]
 
 

@@ -53,7 +53,9 @@ def test_failures_end_their_group_and_only_stopping_ones_the_flow(warehouse):
     tolerant = Group(name="tolerant", stop_on_error=False, steps=[Raise(name="inner"), copy("unreached")])
     disabled = Group(name="off", disabled=True, steps=[copy("hidden")])
     with pytest.raises(FlowFailed, match="Run 7 of flow 'f' failed: broken"):
-        run_flow(Flow("f", [tolerant, disabled, copy("kept"), Raise(name="outer"), copy("late")]), warehouse, flow_run_id=7)
+        run_flow(
+            Flow("f", [tolerant, disabled, copy("kept"), Raise(name="outer"), copy("late")]), warehouse, flow_run_id=7
+        )
     assert states(warehouse) == [
         (1, "tolerant", "error"),
         (2, "inner", "error"),
@@ -80,7 +82,12 @@ def test_mistakes_in_a_definition_are_refused_at_once():
 
 
 def test_a_transfer_reports_reads_and_a_load_affected_rows(warehouse):
-    options = {"source": "staging", "target": "codes", "columns": ["code", "id"], "mode": Upsert(keys=["code"], order_by=["changed"])}
+    options = {
+        "source": "staging",
+        "target": "codes",
+        "columns": ["code", "id"],
+        "mode": Upsert(keys=["code"], order_by=["changed"]),
+    }
     assert run_step(Transfer(name="first", where="id < 3", **options), warehouse).rows == 2
     result = run_step(Load(name="second", **options), warehouse)
     assert (result.rows, result.counters) == (2, {"writes": 2, "creates": 1, "updates": 1, "deletes": 0})
@@ -107,7 +114,10 @@ def test_an_increment_is_stored_before_it_meets_a_large_target(warehouse, monkey
 def test_a_refused_merge_leaves_the_target_alone(warehouse):
     target = warehouse.table("codes", initial=frame("code string, id int", ("a", 0)))
     with pytest.raises(Exception, match="Several source rows match"):
-        run_step(Load(name="m", source="staging", target="codes", columns=["code", "id"], mode=Merge(keys=["code"])), warehouse)
+        run_step(
+            Load(name="m", source="staging", target="codes", columns=["code", "id"], mode=Merge(keys=["code"])),
+            warehouse,
+        )
     assert bag(target.read()) == [("a", 0)]
 
 
@@ -141,18 +151,26 @@ def test_a_mark_query_must_give_a_single_value(warehouse, query):
 
 def test_statements_run_in_order_and_count_together_or_not_at_all(warehouse):
     def script(last: str) -> SqlScript:
-        text = f"INSERT INTO IDENTIFIER(:target) SELECT id FROM IDENTIFIER(:source) WHERE code <> ';'; {last} -- the end"
+        first = "INSERT INTO IDENTIFIER(:target) SELECT id FROM IDENTIFIER(:source) WHERE code <> ';'"
+        text = f"{first}; {last} -- the end"
         return SqlScript(name="s", source="staging", target="ids", target_columns="id int", script=text)
 
-    assert run_step(script("INSERT INTO IDENTIFIER(:target) SELECT sum(id) FROM IDENTIFIER(:target)"), warehouse).rows == 4
+    assert run_step(
+        script("INSERT INTO IDENTIFIER(:target) SELECT sum(id) FROM IDENTIFIER(:target)"), warehouse
+    ).rows == 4
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
-        run_step(script("INSERT INTO IDENTIFIER(:target) SELECT id FROM IDENTIFIER(:stored) WHERE id / 0 > 0"), warehouse)
+        run_step(
+            script("INSERT INTO IDENTIFIER(:target) SELECT id FROM IDENTIFIER(:stored) WHERE id / 0 > 0"), warehouse
+        )
     assert bag(warehouse.read("ids")) == [(1,), (2,), (3,), (6,)]
 
 
 def test_all_assertions_are_stored_before_the_step_fails(warehouse):
     rows = "SELECT flow_run_id, id FROM IDENTIFIER(:source) WHERE "
-    assertions = [Assertion("high", rows + "id > :most", "{id} exceeds {most}"), Assertion("low", rows + "id = 1", "low", stops=False)]
+    assertions = [
+        Assertion("high", rows + "id > :most", "{id} exceeds {most}"),
+        Assertion("low", rows + "id = 1", "low", stops=False),
+    ]
     step = SqlAssertions(name="s", source="staging", target="findings", assertions=assertions, per_run=True)
     with pytest.raises(StepFailed, match="high"):
         run_step(step, warehouse, flow_run_id=0, params={"most": 2})
@@ -170,7 +188,10 @@ def test_a_view_is_evaluated_strictly_whatever_the_session_says(spark, warehouse
 
 def test_row_checks_note_their_hits(warehouse):
     with pytest.raises(StepFailed, match="Failed checks: b$"):
-        run_step(CheckRows(name="c", source="staging", checks=[Check("b", "code = 'b'", stops=True), Check("all", "true")]), warehouse)
+        run_step(
+            CheckRows(name="c", source="staging", checks=[Check("b", "code = 'b'", stops=True), Check("all", "true")]),
+            warehouse,
+        )
     assert ("3 rows failed check 'all'",) in bag(RunLog(warehouse).notes(), "message")
 
 
@@ -182,7 +203,10 @@ def test_a_gate_writes_only_passed_batches(warehouse):
 
 @pytest.mark.parametrize(("policy", "failed", "warned"), [("error", [(10,)], []), ("warn", [], [(10,)])])
 def test_duplicates_fail_or_warn_their_batch(warehouse, policy, failed, warned):
-    run_step(FindDuplicates(name="d", source="staging", keys=["code"], order_by=["id"], target="twins", policy=policy), warehouse)
+    run_step(
+        FindDuplicates(name="d", source="staging", keys=["code"], order_by=["id"], target="twins", policy=policy),
+        warehouse,
+    )
     assert bag(RunLog(warehouse).step_runs().where("error_flag = 1"), "flow_run_id") == failed
     assert bag(RunLog(warehouse).notes().where("message_type = 'WARNING'"), "flow_run_id") == warned
     assert warehouse.read("staging").count() == 3
@@ -192,17 +216,27 @@ def test_an_audit_logs_one_run_and_one_note_per_batch(warehouse):
     warehouse.table("codes", initial=frame("code string", ("a",)))
     run_step(AuditLoads(name="a", source="staging", target="codes", keys=["code"], mark="id"), warehouse, flow_run_id=0)
     log = RunLog(warehouse)
-    assert bag(log.step_runs(), "flow_run_id", "result_json")[1:] == [(10, '{"increment_value":2}'), (11, '{"increment_value":3}')]
-    assert bag(log.notes(), "flow_run_id", "count_creates", "count_updates", "count_warnings") == [(10, 0, 1, 1), (11, 1, 0, 0)]
+    assert bag(log.step_runs(), "flow_run_id", "result_json")[1:] == [
+        (10, '{"increment_value":2}'),
+        (11, '{"increment_value":3}'),
+    ]
+    assert bag(log.notes(), "flow_run_id", "count_creates", "count_updates", "count_warnings") == [
+        (10, 0, 1, 1),
+        (11, 1, 0, 0),
+    ]
 
 
 def test_a_calendar_is_extended_or_rebuilt(warehouse):
     def build(day: str, **options) -> int:
-        step = DateDimension(name="d", target="days", days_back=1, days_forward=1, column_names={"week_no": "week"}, **options)
+        step = DateDimension(
+            name="d", target="days", days_back=1, days_forward=1, column_names={"week_no": "week"}, **options
+        )
         return run_step(step, warehouse, clock=at(day)).rows
 
     assert [build("2021-01-03"), build("2021-01-04")] == [3, 1]
-    assert bag(warehouse.read("days"), "id", "year", "week", "weekday_no", "weekend_flag")[1] == (20210103, 2021, 53, 6, 1)
+    assert bag(
+        warehouse.read("days"), "id", "year", "week", "weekday_no", "weekend_flag"
+    )[1] == (20210103, 2021, 53, 6, 1)
     build("2020-02-29", rebuild=True)
     assert bag(warehouse.read("days"), "date") == [(date(2020, 2, 28),), (date(2020, 2, 29),), (date(2020, 3, 1),)]
 

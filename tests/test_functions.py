@@ -32,7 +32,11 @@ from tests.support import at, bag, evaluate, frame
             {"29.02.2024": date(2024, 2, 29), "10.10.1582": date(1582, 10, 10)},
             ["29.02.2023", "1.3.2024", "01.03.24", "01.03.2024\n", "01-03-2024", "01.01.0000", "2024-03-01"],
         ),
-        ({"type": "string", "format": "date-time"}, {"2024-03-10T02:30:00.5": at("2024-03-10 02:30:00.5")}, ["2024", "now"]),
+        (
+            {"type": "string", "format": "date-time"},
+            {"2024-03-10T02:30:00.5": at("2024-03-10 02:30:00.5")},
+            ["2024", "now"],
+        ),
         ({"type": "string", "format": "byte"}, {"AAE=": b"\x00\x01"}, ["AAE", "AA E=", "A===", "AA-_"]),
     ],
 )
@@ -52,7 +56,12 @@ def test_a_number_is_negative_before_it_is_rounded():
 
 
 def test_spreadsheet_serials():
-    assert evaluate(serial_to_date, ["45351.99", "0", "1e9", "x"]) == [date(2024, 2, 29), date(1899, 12, 30), None, None]
+    assert evaluate(serial_to_date, ["45351.99", "0", "1e9", "x"]) == [
+        date(2024, 2, 29),
+        date(1899, 12, 30),
+        None,
+        None,
+    ]
     assert evaluate(serial_to_time, ["45351.75"]) == [at("2024-02-29 18:00")]
 
 
@@ -108,7 +117,9 @@ def test_masked_integers_stay_in_range_and_keep_their_length():
     ],
 )
 def test_comparators(condition, expected):
-    rows = frame("n int, tags string, day date", (1, "a,b", date(2024, 1, 1)), (2, "ab", date(2024, 1, 9)), (3, None, None))
+    rows = frame(
+        "n int, tags string, day date", (1, "a,b", date(2024, 1, 1)), (2, "ab", date(2024, 1, 9)), (3, None, None)
+    )
     selected = rows.where(condition_group({"conditions": [condition]}, {"today": date(2024, 1, 10)}))
     assert [n for (n,) in bag(selected, "n")] == expected
 

@@ -22,9 +22,9 @@ def test_a_tree_is_listed_depth_first():
     assert bag(tree, "tree_position", "path") == [(1, [2]), (2, [2, 3]), (3, [2, 3, 5]), (4, [2, 4]), (5, [1])]
 
 
-@pytest.mark.parametrize("max_broadcast_edges", [0, 10_000])
-def test_reach_equals_a_search_from_every_node(monkeypatch, max_broadcast_edges):
-    monkeypatch.setattr("loadwright.operators.graphs.MAX_BROADCAST_EDGES", max_broadcast_edges)
+@pytest.mark.parametrize("max_jumps_per_edge", [0.2, 4, 1000])
+def test_reach_equals_a_search_from_every_node(monkeypatch, max_jumps_per_edge):
+    monkeypatch.setattr("loadwright.operators.graphs.MAX_JUMPS_PER_EDGE", max_jumps_per_edge)
     chance = random.Random(2)
     edges = [(chance.randrange(200), chance.randrange(200)) for _ in range(260)] + [(n, 0) for n in range(150, 300)]
     edges += [(400, 400), (401, None)]
@@ -39,10 +39,19 @@ def test_reach_equals_a_search_from_every_node(monkeypatch, max_broadcast_edges)
     assert bag(downstream_reach(frame("a int, b int", *edges), "a", "b")) == expected
 
 
+def test_reach_along_a_long_chain(spark):
+    chain = spark.range(500).selectExpr("id AS a", "id + 1 AS b")
+    assert bag(downstream_reach(chain, "a", "b")) == [(n, int(n < 500), 500 - n, 500 - n) for n in range(501)]
+
+
 def test_a_deleted_row_takes_its_loop_along_but_a_missing_parent_takes_nothing():
     rows = frame("id int, parent int", (1, 2), (2, 1), (3, 2), (4, 5), (5, 4), (6, 99))
     marked = cascade_delete({"steps": Deletion(rows, "id", "id = 1", [Dependency("parent", "steps")])})
-    assert bag(marked["steps"].where("cause IS NOT NULL"), "id", "cause") == [(1, "selected"), (2, "cascade"), (3, "cascade")]
+    assert bag(marked["steps"].where("cause IS NOT NULL"), "id", "cause") == [
+        (1, "selected"),
+        (2, "cascade"),
+        (3, "cascade"),
+    ]
 
 
 def test_tables_must_be_listed_after_their_parents():

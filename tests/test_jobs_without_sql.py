@@ -34,7 +34,9 @@ def test_percentiles_are_durations_of_nearly_the_right_rank(spark, any_hub):
         seconds = sorted(groups.pop((kind, month)))
         assert (count, longest, estimates) == (len(seconds), seconds[-1], sorted(estimates))
         for share, estimate in zip((0.5, 0.95, 0.99), estimates, strict=True):
-            assert estimate in [value for rank, value in enumerate(seconds, 1) if abs(rank - share * count) <= count / 100 + 1]
+            assert estimate in [
+                value for rank, value in enumerate(seconds, 1) if abs(rank - share * count) <= count / 100 + 1
+            ]
     assert not groups
 
 
@@ -49,7 +51,9 @@ def test_the_duration_model_beats_the_mean_on_later_runs(spark, sample_hub):
 def test_every_later_run_gets_a_usable_prediction(spark, any_hub):
     later = [run for run in timed_runs(any_hub) if run["kind"] != "group" and run["start_time"] >= datetime(2024, 6, 1)]
     predicted = history.fit_step_duration_model(spark, any_hub).collect()
-    assert_same_bag([row[:4] for row in predicted], [(r["step_run_id"], r["kind"], r["result_count"], r["seconds"]) for r in later])
+    assert_same_bag(
+        [row[:4] for row in predicted], [(r["step_run_id"], r["kind"], r["result_count"], r["seconds"]) for r in later]
+    )
     assert all(0 <= row.expected_seconds < float("inf") for row in predicted)
 
 
@@ -87,7 +91,10 @@ def test_views_pass_unless_a_row_cannot_be_calculated(spark, any_hub):
         "positive_unit_prices": sum((order["quantity"] or 0) > 0 for order in orders),
         "recent_small_amounts": None if any(abs(order["amount"] or 0) >= 10**7 for order in recent) else len(recent),
     }
-    found = [(name, passed, count, bool(error)) for name, passed, count, error in quality.validate_view(spark, any_hub).collect()]
+    found = [
+        (name, passed, count, bool(error))
+        for name, passed, count, error in quality.validate_view(spark, any_hub).collect()
+    ]
     assert_same_bag(found, [(name, count is not None, count, count is None) for name, count in expected.items()])
 
 
@@ -98,7 +105,9 @@ def test_responses_are_merged_one_level_deep(spark, any_hub):
         return own | added if isinstance(own, dict) and isinstance(added, dict) else added
 
     def text(value):
-        return value if value is None or isinstance(value, str) else json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+        return value if value is None or isinstance(value, str) else json.dumps(
+            value, separators=(",", ":"), ensure_ascii=False
+        )
 
     found = {row.request_id: row for row in exports.merge_response_documents(spark, any_hub).collect()}
     for request in read_rows(any_hub, "web_requests"):
@@ -163,7 +172,9 @@ def test_rendered_scripts_load_the_same_rows_into_another_database(spark, hostil
 
 
 def test_clean_orders_are_published(spark, tmp_path):
-    data_dir = write_hub(tmp_path / "data", staged_orders=[{"stage_id": 1, "order_no": "A", "loaded_on": at("2024-01-01")}])
+    data_dir = write_hub(
+        tmp_path / "data", staged_orders=[{"stage_id": 1, "order_no": "A", "loaded_on": at("2024-01-01")}]
+    )
     log = flows.run_named_flow(spark, data_dir, str(tmp_path / "out"), raise_on_failure=True)
     assert [count for _, count in bag(log, "flow_run_pos", "result_count")] == [1, 0, 0, 0, 1, 1, 0, 1]
     published = "".join(file.read_text() for file in tmp_path.glob("out/published_orders/*/*.json"))

@@ -18,7 +18,8 @@ from tests.support import at, bag, frame, write_hub
 
 BODIES = [
     '{"Orders": [{"Number": "OLD", "Amount": 12345678.905, "Date": "01.03.2024"}, {"Number": "NEW", "Amount": 1}]}',
-    '[{"Number": "x", "Number": "NEW", "Amount": "2.50", "Lines": [null, {"Article": 1.50}]}, {"Number": "E", "Amount": 1e2}]',
+    '[{"Number": "x", "Number": "NEW", "Amount": "2.50", "Lines": [null, {"Article": 1.50}]},'
+    ' {"Number": "E", "Amount": 1e2}]',
     '[{"Number": 7}, {"Number": "7"}]',
     '{"Number": "CUT"} and more',
 ]
@@ -29,7 +30,9 @@ def data_dir(tmp_path_factory) -> str:
     landed = {"created_on": at("2024-01-01"), "content_type": "application/json"}
     return write_hub(
         tmp_path_factory.mktemp("messages"),
-        web_requests=[{"request_id": n, "flow_run_id": 50 + n, "http_body": body, **landed} for n, body in enumerate(BODIES)],
+        web_requests=[
+            {"request_id": n, "flow_run_id": 50 + n, "http_body": body, **landed} for n, body in enumerate(BODIES)
+        ],
         purchase_orders=[{"order_no": "OLD", "tags": "t", "internal_note": "by hand"}, {"order_no": "IDLE"}],
         request_events=[{"event_id": 1, "request_id": 1, "event_time": at("2024-01-01"), "status": 70}],
     )
@@ -39,7 +42,9 @@ def test_an_import_writes_target_quarantine_and_notes(spark, data_dir, tmp_path)
     messages.import_json_orders(spark, data_dir, str(tmp_path))
     hub = open_hub(spark, data_dir, str(tmp_path))
     ((run_id,),) = bag(RunLog(hub).step_runs(), "flow_run_id")
-    assert bag(hub.read("purchase_orders"), "order_no", "order_date", "amount", "tags", "internal_note", "flow_run_id") == [
+    assert bag(
+        hub.read("purchase_orders"), "order_no", "order_date", "amount", "tags", "internal_note", "flow_run_id"
+    ) == [
         ("IDLE", None, None, None, None, None),
         ("NEW", None, Decimal("2.50"), None, None, run_id),
         ("OLD", date(2024, 3, 1), Decimal("12345678.91"), None, "by hand", run_id),
@@ -50,7 +55,9 @@ def test_an_import_writes_target_quarantine_and_notes(spark, data_dir, tmp_path)
         (2, 1, "duplicate_in_request", '{"Number":"7"}'),
     ]
     notes = RunLog(hub).notes().where("context_data IS NOT NULL")
-    assert bag(notes, "context_data", "message_type", "count_reads", "count_creates", "count_updates", "count_errors") == [
+    assert bag(
+        notes, "context_data", "message_type", "count_reads", "count_creates", "count_updates", "count_errors"
+    ) == [
         ('{"request_id":0}', "SUCCESS", 2, 1, 1, 0),
         ('{"request_id":1}', "WARNING", 2, 0, 1, 1),
         ('{"request_id":2}', "ERROR", 2, 0, 0, 2),
@@ -59,7 +66,9 @@ def test_an_import_writes_target_quarantine_and_notes(spark, data_dir, tmp_path)
 
 def test_one_bad_record_keeps_its_whole_message_out(spark, data_dir, tmp_path):
     verdicts = messages.import_json_all_or_nothing(spark, data_dir, str(tmp_path))
-    assert bag(verdicts, "request_id", "verdict") == list(enumerate(["loaded", "row_errors", "duplicate_keys", "no_content"]))
+    assert bag(verdicts, "request_id", "verdict") == list(
+        enumerate(["loaded", "row_errors", "duplicate_keys", "no_content"])
+    )
     hub = open_hub(spark, data_dir, str(tmp_path))
     assert bag(hub.read("imported_orders"), "request_id", "order_no") == [(0, "NEW"), (0, "OLD")]
     failed = bag(RunLog(hub).notes().where("message_type = 'ERROR'"), "context_data")
@@ -73,7 +82,9 @@ def test_childless_parents_are_loaded_too(spark, data_dir, tmp_path):
 
 
 def test_each_replay_gets_a_run_id_that_was_never_used(spark, data_dir, tmp_path):
-    first, second = (bag(messages.replay_failed_requests(spark, data_dir, str(tmp_path)), "action", "new_run_id") for _ in "12")
+    first, second = (
+        bag(messages.replay_failed_requests(spark, data_dir, str(tmp_path)), "action", "new_run_id") for _ in "12"
+    )
     assert (first, second) == ([("created", 54)], [("updated", 55)])
     replayed = open_hub(spark, data_dir, str(tmp_path)).read("replayed_requests")
     assert bag(replayed, "request_id", "old_run_id", "flow_run_id") == [(1, 51, 55)]
@@ -85,10 +96,23 @@ def test_rules_apply_in_order_around_the_mapping(warehouse):
         "Unit": {"x-attribute-alias": "unit"},
         "Twice": {"type": "integer", "x-attribute-alias": "twice", "x-calculation": "id * 2"},
     }
-    records = {"type": "array", "x-object-alias": "things", "items": {"properties": properties, "x-object-uid": ["Id", "Unit"]}}
-    bodies = [[{"Id": 0}, {"Id": 1}, {"Id": 2}, {"Id": "x"}], [{"Id": 4, "Unit": "m"}, {"Id": 4}], [{"Id": 5}, {"Id": 100}]]
-    landed = [(n, at("2024-01-01"), "application/json", json.dumps({"a": {"b": body}})) for n, body in enumerate(bodies)]
-    warehouse.table("inbox", initial=frame("request_id int, created_on timestamp_ntz, content_type string, http_body string", *landed))
+    records = {
+        "type": "array",
+        "x-object-alias": "things",
+        "items": {"properties": properties, "x-object-uid": ["Id", "Unit"]},
+    }
+    bodies = [
+        [{"Id": 0}, {"Id": 1}, {"Id": 2}, {"Id": "x"}],
+        [{"Id": 4, "Unit": "m"}, {"Id": 4}],
+        [{"Id": 5}, {"Id": 100}],
+    ]
+    landed = [
+        (n, at("2024-01-01"), "application/json", json.dumps({"a": {"b": body}})) for n, body in enumerate(bodies)
+    ]
+    warehouse.table(
+        "inbox",
+        initial=frame("request_id int, created_on timestamp_ntz, content_type string, http_body string", *landed),
+    )
     rules = ImportRules(
         input_checks=[Check("zero", "raw.Id = '0'", removes=True)],
         defaults={"unit": "'kg'"},

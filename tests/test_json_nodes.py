@@ -12,7 +12,9 @@ from loadwright.functions.expressions import let
 from loadwright.functions.json_merge import merge_documents, merge_fragments
 from tests.support import Literal, evaluate, load_json
 
-TRICKY_TEXT = st.text(st.sampled_from('a1-#{}[]"\\,: \nu📦é\x00'), max_size=6) | st.sampled_from(["null", "#true", "\\uD83D"])
+TRICKY_TEXT = st.text(st.sampled_from('a1-#{}[]"\\,: \nu📦é\x00'), max_size=6) | st.sampled_from(
+    ["null", "#true", "\\uD83D"]
+)
 VALUES = st.recursive(
     st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | TRICKY_TEXT,
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(TRICKY_TEXT | st.just("a"), inner, max_size=3),
@@ -82,7 +84,13 @@ def test_strings_that_look_like_other_values_stay_strings():
 
 @pytest.mark.parametrize(
     ("json_type", "expected"),
-    [("integer", ["-1"]), ("number", ["-1", "1.0", "1e2"]), ("boolean", ["false"]), ("null", ["null"]), ("array", ["[]"])],
+    [
+        ("integer", ["-1"]),
+        ("number", ["-1", "1.0", "1e2"]),
+        ("boolean", ["false"]),
+        ("null", ["null"]),
+        ("array", ["[]"]),
+    ],
 )
 def test_types(json_type, expected):
     texts = ["-1", "1.0", "1e2", '"1"', "false", "null", "[]", "{}"]
@@ -103,7 +111,11 @@ def test_list_text():
 
 
 def test_fragments_take_their_place_in_written_order():
-    texts = ['[{"a":1,"b":1},7,{"a":null}]', '{"a":1,"1":{"a":2,"b":2},"0":{"b":3},"x":{"a":9},"2":5}', '{"0":{"a":1},"a":2}']
+    texts = [
+        '[{"a":1,"b":1},7,{"a":null}]',
+        '{"a":1,"1":{"a":2,"b":2},"0":{"b":3},"x":{"a":9},"2":5}',
+        '{"0":{"a":1},"a":2}',
+    ]
     assert [json.loads(text) for text in on_node(lambda node: let(merge_fragments(node), J.to_json), texts)] == [
         {"a": None, "b": 1},
         {"a": 2, "b": 3, "x": {"a": 9}, "2": 5},

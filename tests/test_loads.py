@@ -46,7 +46,11 @@ def test_null_keys_collide_only_if_nulls_match():
 def test_an_older_row_does_not_undo_a_newer_one():
     target = frame(SOURCE, (1, "new", 5), (2, "old", 1), (3, "by hand", None))
     source = frame(SOURCE, (1, "late", 4), (2, "next", 2), (3, "first", 3))
-    assert bag(loads.upsert(target, source, ["id"], ["seq"], only_newer=True), "id", "val") == [(1, "new"), (2, "next"), (3, "first")]
+    assert bag(loads.upsert(target, source, ["id"], ["seq"], only_newer=True), "id", "val") == [
+        (1, "new"),
+        (2, "next"),
+        (3, "first"),
+    ]
 
 
 def test_replace_resets_unmapped_columns(target, source):
@@ -100,7 +104,12 @@ def test_merge_on_condition_equals_comparing_all_pairs(alternatives):
 
     def row(n: int) -> dict:
         day = chance.choice([None, *(date(1969, 12, 1) + timedelta(days) for days in range(60))])
-        return {"a": chance.choice([None, *range(50)]), "b": chance.choice([None, 0, 0, 0, *range(9)]), "day": day, "n": n}
+        return {
+            "a": chance.choice([None, *range(50)]),
+            "b": chance.choice([None, 0, 0, 0, *range(9)]),
+            "day": day,
+            "n": n,
+        }
 
     def is_match(old: dict, new: dict, match: Match) -> bool:
         if any(side[name] is None for side in (old, new) for name in (*match.equal, *match.within_days)):
@@ -114,7 +123,9 @@ def test_merge_on_condition_equals_comparing_all_pairs(alternatives):
     for old in olds:
         found = [new for n, new in pairs if n == old["n"]]
         action = {0: "kept", 1: "updated"}.get(len(found), "conflict")
-        expected.append((old["a"], old["b"], old["day"], found[0] if action == "updated" else old["n"], len(found), action))
+        expected.append(
+            (old["a"], old["b"], old["day"], found[0] if action == "updated" else old["n"], len(found), action)
+        )
 
     target, source = (frame(columns, *(tuple(row.values()) for row in side)) for side in (olds, news))
     merged = merge_on_condition(target, source, alternatives, ["n"])

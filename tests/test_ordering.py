@@ -16,7 +16,9 @@ MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 def rows() -> list[tuple]:
     chance = random.Random(3)
     groups = ["hot"] * 6 + [None, "", "a", "b", "c"]
-    return [(chance.choice(groups), chance.choice([None, 1, 1, 2, 3]), key) for key in chance.sample(range(10**6), 3000)]
+    return [
+        (chance.choice(groups), chance.choice([None, 1, 1, 2, 3]), key) for key in chance.sample(range(10**6), 3000)
+    ]
 
 
 def numbered_by_hand(rows: list[tuple], group_of) -> dict[int, int]:
@@ -28,7 +30,9 @@ def numbered_by_hand(rows: list[tuple], group_of) -> dict[int, int]:
 @pytest.mark.parametrize("group", [["name"], []])
 def test_numbering_is_the_same_however_rows_are_split(spark, rows, group, max_window_rows):
     with temporary_settings(spark, MANY_TASKS):
-        numbered = number_rows(frame("name string, rank int, id int", *rows), group, ["-rank", "id"], "n", 1, max_window_rows)
+        numbered = number_rows(
+            frame("name string, rank int, id int", *rows), group, ["-rank", "id"], "n", 1, max_window_rows
+        )
         assert dict(bag(numbered, "id", "n")) == numbered_by_hand(rows, lambda row: repr(row[0]) if group else "")
 
 

@@ -33,7 +33,9 @@ def test_parsing_and_checking_stay_in_the_jvm_and_group_nothing(spark, sample_hu
     assert not re.search("Python|Arrow", plan)
 
 
-@pytest.mark.parametrize("job", [messages.validate_json_records, messages.unpivot_milestones, messages.pivot_milestones])
+@pytest.mark.parametrize(
+    "job", [messages.validate_json_records, messages.unpivot_milestones, messages.pivot_milestones]
+)
 def test_filters_do_not_make_spark_parse_a_body_again(spark, sample_hub, job):
     """A body is read in two places: under its envelope, and whole if it has none."""
     assert physical_plan(job(spark, sample_hub)).count('$1"#$2$3"') == 2
@@ -57,7 +59,9 @@ def test_a_mark_reaches_the_scan(spark, sample_hub, tmp_path):
         plans.append(physical_plan(rows))
         return rows.limit(0)
 
-    step = Custom(name="c", source="staged_orders", increment=SinceClock("loaded_on"), target="t", transform=remember_plan)
+    step = Custom(
+        name="c", source="staged_orders", increment=SinceClock("loaded_on"), target="t", transform=remember_plan
+    )
     for _ in range(2):
         run_step(step, open_hub(spark, sample_hub, str(tmp_path)), clock=at("2024-05-01"))
     assert "GreaterThanOrEqual(loaded_on,2024-05-01" in plans[1].partition("PushedFilters")[2]
@@ -65,5 +69,7 @@ def test_a_mark_reaches_the_scan(spark, sample_hub, tmp_path):
 
 def test_a_small_upsert_shuffles_no_more_of_the_target_than_its_keys(spark, sample_hub):
     target = open_hub(spark, sample_hub).read("purchase_orders")
-    plan = physical_plan(loads.upsert(target, frame("order_no string, status string, n int", ("A", "open", 1)), ["order_no"], ["n"]))
+    plan = physical_plan(
+        loads.upsert(target, frame("order_no string, status string, n int", ("A", "open", 1)), ["order_no"], ["n"])
+    )
     assert re.search(r"BroadcastHashJoin .*LeftOuter.*\n.*FileScan parquet", plan)

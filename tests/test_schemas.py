@@ -17,7 +17,9 @@ def api(**schemas) -> ApiDocument:
 
 def test_the_envelope_is_found_at_any_depth():
     rows = {"type": "array", "x-object-alias": "things", "items": {"$ref": "#/components/schemas/Thing"}}
-    message = api(Thing={"properties": {"Id": {}}}, Page={"properties": {"a": {}, "b": {"properties": {"c": rows}}}}).message("Page")
+    message = api(
+        Thing={"properties": {"Id": {}}}, Page={"properties": {"a": {}, "b": {"properties": {"c": rows}}}}
+    ).message("Page")
     assert (message.path, message.record.table) == (("b", "c"), "things")
 
 
@@ -44,10 +46,16 @@ def test_unusable_schemas_are_refused(schema, complaint):
 def test_templates_become_one_property_per_master_row_and_group_member():
     in_group = {"x-attribute-groups": ["custom"]}
     attributes = RecordSchema(
-        {"required": ["Size"], "properties": {"Size": {"type": "integer", **in_group}, "Rank": {"readOnly": True, **in_group}}}
+        {
+            "required": ["Size"],
+            "properties": {"Size": {"type": "integer", **in_group}, "Rank": {"readOnly": True, **in_group}},
+        }
     )
     templates = {
-        "Events": {"x-excel-column": "{name} on", "x-properties-from-data": {"object_alias": "events", "column": "name"}},
+        "Events": {
+            "x-excel-column": "{name} on",
+            "x-properties-from-data": {"object_alias": "events", "column": "name"},
+        },
         "Custom": {"x-attribute-group-alias": "custom"},
     }
     tables = {"events": frame("name string", ("Sent",), ("Paid",), ("Paid",), (None,))}
@@ -62,7 +70,10 @@ def test_templates_become_one_property_per_master_row_and_group_member():
 @pytest.mark.parametrize(
     ("definition", "cases"),
     [
-        ({"type": "integer", "minimum": 1}, {"1": [], "0": ["minimum"], "0.5": ["type"], '"1"': ["type"], "null": ["type"]}),
+        (
+            {"type": "integer", "minimum": 1},
+            {"1": [], "0": ["minimum"], "0.5": ["type"], '"1"': ["type"], "null": ["type"]},
+        ),
         ({"type": "number", "maximum": 1}, {"1.0": [], "1.00000000000000001": ["maximum"], "1e999": ["maximum"]}),
         ({"type": ["string", "null"], "minLength": 2}, {"null": [], '"📦"': ["min_length"], '"#1"': []}),
         ({"pattern": "^a+$"}, {'"aa"': [], '"aa\\n"': ["pattern"], "5": []}),

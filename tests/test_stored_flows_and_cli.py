@@ -41,24 +41,39 @@ def data_dir(tmp_path_factory) -> str:
     body = '[{"Number": "A", "Amount": 5}, {"Number": "B", "Amount": 1}]'
     return write_hub(
         tmp_path_factory.mktemp("stored"),
-        flows=[{"flow_id": n, "flow_name": alias, "flow_alias": alias, "flow_version": version} for n, alias, version in versions],
+        flows=[
+            {"flow_id": n, "flow_name": alias, "flow_alias": alias, "flow_version": version}
+            for n, alias, version in versions
+        ],
         flow_steps=[
             step(1, 1, "transfer", "flows", "app.flows", {"increment": {"type": "marks", "column": "flow_id"}}),
             step(2, 2, "sql", "app.core", "app.totals", totals, step_sequence=None),
             step(3, 2, "json_import", "web_requests", "app.stage", {"schema": ORDERS}),
             step(4, 2, "group", stop_on_error_flag=0),
-            step(5, 2, "check", None, "app.stage", {"checks": [{"name": "c", "fails_when": "true", "stops": True}]}, parent_step_id=4),
+            step(
+                5,
+                2,
+                "check",
+                None,
+                "app.stage",
+                {"checks": [{"name": "c", "fails_when": "true", "stops": True}]},
+                parent_step_id=4,
+            ),
             step(6, 2, "merge", "app.stage", "app.core", large),
             step(7, 2, "unheard_of", disabled_flag=1),
             step(8, 3, "transfer", "flows", "copy", {"colour": "red"}),
         ],
-        web_requests=[{"request_id": 1, "created_on": at("2024-01-01"), "content_type": "application/json", "http_body": body}],
+        web_requests=[
+            {"request_id": 1, "created_on": at("2024-01-01"), "content_type": "application/json", "http_body": body}
+        ],
     )
 
 
 def test_the_newest_version_runs_the_steps_its_users_configured(spark, data_dir, tmp_path):
     hub = open_hub(spark, data_dir, str(tmp_path))
-    assert bag(start_stored_flows(hub, ["orders"], {"least": 2}), "flow_run_pos", "step_kind", "state", "result_count") == [
+    assert bag(
+        start_stored_flows(hub, ["orders"], {"least": 2}), "flow_run_pos", "step_kind", "state", "result_count"
+    ) == [
         (1, "json_import", "success", 2),
         (2, "group", "error", 0),
         (3, "check", "error", 0),
@@ -79,7 +94,8 @@ def test_a_scheduler_can_start_flows_again_and_again(spark, data_dir, tmp_path,
     places = ["--data", data_dir, "--warehouse", str(tmp_path)]
     assert main(["flow", "broken", "orders:1.9", *places]) == 1
     assert "unexpected keyword argument 'colour'" in capsys.readouterr().out
-    assert main(["flow", "orders:1.9", *places]) == 0
+    assert main(["flow", "orders:1.9", "--run-id", "77", *places]) == 0
+    assert "Run 77 of flow 'orders:1.9' succeeded" in capsys.readouterr().out
     assert open_hub(spark, data_dir, str(tmp_path)).read("app.flows").count() == 3
     reported = bag(flow_run_status(spark, data_dir, str(tmp_path)), "label", "status")
     assert reported == [("broken", "error"), ("orders [1.9]", "success"), ("orders [1.9]", "success")]

@@ -54,7 +54,12 @@ def crash_once_after_writing(monkeypatch, table_name: str) -> None:
 
 def message(request_id: int, day: int, **amounts) -> dict:
     body = json.dumps([{"Number": number, "Amount": amount} for number, amount in amounts.items()])
-    return {"request_id": request_id, "created_on": at(f"2024-01-0{day}"), "content_type": "application/json", "http_body": body}
+    return {
+        "request_id": request_id,
+        "created_on": at(f"2024-01-0{day}"),
+        "content_type": "application/json",
+        "http_body": body,
+    }
 
 
 def event(event_id: int, time: str, status: int, request_id: int = 1, **columns) -> dict:
@@ -68,7 +73,10 @@ def test_messages_survive_a_crash_and_a_late_one_undoes_nothing(deliver, reopen,
         deliver(streams.import_arrived_messages, "web_requests", [message(2, 5, A=2, B="bad")])
     deliver(streams.import_arrived_messages, "web_requests")
     orders = deliver(streams.import_arrived_messages, "web_requests", [message(3, 1, A=1, B=1)])
-    assert bag(orders, "order_no", "amount", "internal_note", "request_id") == [("A", 2, "by hand", 2), ("B", 1, None, 3)]
+    assert bag(orders, "order_no", "amount", "internal_note", "request_id") == [
+        ("A", 2, "by hand", 2),
+        ("B", 1, None, 3),
+    ]
     assert bag(reopen().read("purchase_orders"), "amount") == [(Decimal(1),), (Decimal(2),)]
     assert bag(reopen().read("purchase_orders_quarantine"), "request_id", "reason") == [(2, "bad_amount")]
 
@@ -97,7 +105,9 @@ def test_status_follows_event_time_across_a_restart(deliver):
 def test_traffic_counts_late_events_in_their_own_hour_and_repeats_once(deliver):
     first, stray = event(1, "10:55", 10), event(9, "11:00", 70, request_id=5)
     deliver(streams.count_request_traffic, "request_events", [first, stray])
-    traffic = deliver(streams.count_request_traffic, "request_events", [first, event(2, "10:54", 99), {**stray, "event_id": 8}])
+    traffic = deliver(
+        streams.count_request_traffic, "request_events", [first, event(2, "10:54", 99), {**stray, "event_id": 8}]
+    )
     assert bag(traffic) == [(None, at("2024-01-01 11:00"), 2, 0, 2, 0, 0), (9, at("2024-01-01 10:00"), 2, 1, 0, 1, 1)]
 
 

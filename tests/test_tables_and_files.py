@@ -83,14 +83,21 @@ def test_only_a_small_scan_is_spread(spark, tmp_path, monkeypatch):
 def test_values_survive_files_except_empty_text_in_csv(spark, tmp_path, file_format):
     texts = [*TEXTS, '"', '""', '\\"', "\n", "\r", "a\0b", "﻿a", "a b", "x" * 100_000]
     columns = "text string, time timestamp_ntz, amount decimal(18,2), last string"
-    rows = frame(columns, *((text, at("2024-03-10 02:30:00.000001"), Decimal("9999999999999999.99"), text) for text in texts))
+    rows = frame(
+        columns, *((text, at("2024-03-10 02:30:00.000001"), Decimal("9999999999999999.99"), text) for text in texts)
+    )
     expected = rows.replace("", None) if file_format == "csv" else rows
     write_files(rows, str(tmp_path / "out"), file_format)
     assert bag(read_files(spark, str(tmp_path / "out"), file_format, columns)) == bag(expected)
 
 
 @pytest.mark.parametrize(
-    ("file_format", "content"), [("csv", "a,b\n1,x\n"), ("csv", "b,a\n1,2\n"), ("json", '{"a":1,"b":"x"}'), ("json", '{"a":')]
+    ("file_format", "content"), [
+        ("csv", "a,b\n1,x\n"),
+        ("csv", "b,a\n1,2\n"),
+        ("json", '{"a":1,"b":"x"}'),
+        ("json", '{"a":'),
+    ]
 )
 def test_a_file_that_breaks_the_schema_fails_the_read(spark, tmp_path, file_format, content):
     (tmp_path / "delivery").write_text(content)
@@ -113,7 +120,14 @@ def database(spark, tmp_path_factory):
     database = Database.embedded(spark, str(tmp_path_factory.mktemp("database")))
     columns = "id int, name string, hot int, day date, time timestamp_ntz, note string"
     rows = [
-        (n * n, f"o'{n}", (None, 7, n)[n % 3], date(2024, 1, 1 + n % 28), at("2024-03-10 02:30:00.5"), TEXTS[n % len(TEXTS)])
+        (
+            n * n,
+            f"o'{n}",
+            (None, 7, n)[n % 3],
+            date(2024, 1, 1 + n % 28),
+            at("2024-03-10 02:30:00.5"),
+            TEXTS[n % len(TEXTS)],
+        )
         for n in range(100)
     ]
     database.write(frame(columns, *rows), "things", batch_size=7, column_types="name VARCHAR(20)")

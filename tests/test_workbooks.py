@@ -60,7 +60,10 @@ def test_a_strict_import_reports_on_every_file(spark, any_hub, files, tmp_path):
 
 
 def test_hours_are_booked_on_the_partners_of_known_orders(spark, any_hub, files):
-    partners = {None: None, **{order["order_no"]: order["partner_id"] for order in read_rows(any_hub, "purchase_orders")}}
+    partners = {
+        None: None,
+        **{order["order_no"]: order["partner_id"] for order in read_rows(any_hub, "purchase_orders")},
+    }
     expected = [
         (file["upload_id"], row_no, order, partners[order], hours)
         for file in files
@@ -75,7 +78,11 @@ def test_failed_uploads_are_replayed_under_fresh_logged_ids(spark, any_hub, file
     step_runs = read_rows(any_hub, "step_runs")
     failed = {run["flow_run_id"] for run in step_runs if run["error_flag"]}
     expected = [
-        (file["upload_id"], file["flow_run_id"], *(("loaded", len(file["rows"])) if file["is_acceptable"] else ("failed", 0)))
+        (
+            file["upload_id"],
+            file["flow_run_id"],
+            *(("loaded", len(file["rows"])) if file["is_acceptable"] else ("failed", 0)),
+        )
         for file in files
         if file["flow_run_id"] in failed
     ]
@@ -90,7 +97,14 @@ def test_failed_uploads_are_replayed_under_fresh_logged_ids(spark, any_hub, file
 def test_the_ways_in_which_cells_are_stored():
     rich = '<c r="{at}" t="inlineStr"><is><r><t>a</t></r><r><rPr/><t>_x000D_b</t></r><rPh><t>hint</t></rPh></is></c>'
     formula = '<c r="{at}"><f>1+1</f><v>2</v></c>'
-    row = [RawCell(rich), RawCell("<c><v>1.10</v></c>"), RawCell('<c r="{at}" s="1"/>'), RawCell(formula), "done", "ignored"]
+    row = [
+        RawCell(rich),
+        RawCell("<c><v>1.10</v></c>"),
+        RawCell('<c r="{at}" s="1"/>'),
+        RawCell(formula),
+        "done",
+        "ignored",
+    ]
     files = activity_files([[*HEADERS, "Hours"], [], row, [None] * 5 + ["other"], ["A", None, 45351.9, "1e1", "Done"]])
     assert bag(sheet_rows(read_workbooks(files, uploads.ACTIVITY, []), []).drop("raw")) == [
         (3, "a\rb", "1.10", None, 2.0, "done", []),
@@ -101,7 +115,11 @@ def test_the_ways_in_which_cells_are_stored():
 
 def test_no_damage_to_a_file_raises_an_error():
     content = workbook({"Activities": [HEADERS, ["A"]]})
-    damaged = [content[:at] + bytes([content[at] ^ bits]) + content[at + 1 :] for at in range(len(content)) for bits in (1, 4, 6, 255)]
+    damaged = [
+        content[:at] + bytes([content[at] ^ bits]) + content[at + 1 :]
+        for at in range(len(content))
+        for bits in (1, 4, 6, 255)
+    ]
     assert {read_sheet(file, "Activities", HEADERS)[0] for file in damaged} == {None, "unreadable"}
 
 
@@ -117,7 +135,9 @@ def test_a_refusal_names_the_rows_to_fix():
 
 def test_a_strict_import_refuses_a_property_without_a_header():
     definition = uploads.ACTIVITY.definition
-    schema = RecordSchema({**definition, "properties": {**definition["properties"], "Note": {"x-attribute-alias": "note"}}})
+    schema = RecordSchema(
+        {**definition, "properties": {**definition["properties"], "Note": {"x-attribute-alias": "note"}}}
+    )
     books = read_workbooks(activity_files([HEADERS]), schema, [])
     assert bag(judge_workbooks(books, schema), "verdict") == [("loaded",)]
     with pytest.raises(ConfigurationError, match="Note"):

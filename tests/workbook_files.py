@@ -36,7 +36,9 @@ def workbook(sheets: dict[str, list[list]], shared: bool = True) -> bytes:
         return f'<row r="{number}">{cells}</row>' if values else ""
 
     def links(*targets: tuple[str, str]) -> str:
-        items = (f'<Relationship Id="r{n}" Type="{LINKS}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets))
+        items = (
+            f'<Relationship Id="r{n}" Type="{LINKS}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets)
+        )
         namespace = "http://schemas.openxmlformats.org/package/2006/relationships"
         return f'<Relationships xmlns="{namespace}">{"".join(items)}</Relationships>'
 
