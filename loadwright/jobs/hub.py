@@ -1,14 +1,15 @@
 """The order hub's tables, its API schemas, and the defaults that its jobs share."""
 
+import json
 from datetime import datetime
-from pathlib import Path
+from importlib import resources
 
 from pyspark.sql import SparkSession
 
 from loadwright.schema import ApiDocument
 from loadwright.sources.tables import Warehouse, parquet_inputs
 
-API = ApiDocument.load(Path(__file__).with_name("hub_api.json"))
+API = ApiDocument(json.loads(resources.files(__package__).joinpath("hub_api.json").read_bytes()))
 
 # The hub's logs end here. Jobs take the time as an argument and not from the machine, so that results repeat.
 NOW = datetime(2024, 7, 1)

@@ -27,6 +27,7 @@ Tables = Callable[[str], DataFrame]
 
 LOADED = "loaded"
 DUPLICATE_IN_REQUEST = "duplicate_in_request"
+WORKING_COLUMNS = {"row_no", "record", "nodes", "raw", "fault", "removed_by", "stops", "rejection", "outcome"}
 
 
 @dataclass(frozen=True)
@@ -63,6 +64,9 @@ def derive_by_schema(
     rows: DataFrame, schema: RecordSchema, tables: Tables | None, earlier_faults: Column | None = None
 ) -> DataFrame:
     """Add the calculated and looked-up columns and ``fault`` to rows whose own values are converted already."""
+    reserved = sorted(WORKING_COLUMNS.intersection(name.lower() for name in schema.columns))
+    if reserved:
+        raise ConfigurationError(f"Imports use the column names {reserved} themselves")
     faults = []
     for index, prop in enumerate(schema.bound_properties):
         if earlier_faults is not None:

@@ -4,9 +4,10 @@ Each message or file is judged on its own, so a bad one never holds up the other
 table that a step writes is derived from that stored result.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +35,8 @@ class ImportStep(ReadingStep):
     schema's: of the message, ``row_no``, or from the rules' mappers. ``before_load`` maps the accepted rows.
     """
 
+    key: ClassVar[str]
+
     target: str | None = None
     match_columns: Sequence[str] | None = None
     rules: ImportRules = ImportRules()
@@ -41,29 +44,47 @@ class ImportStep(ReadingStep):
     carry: Sequence[str] = ()
     before_load: Sequence[Mapper] = ()
 
-    def _table(self, run: RunContext, schema: RecordSchema) -> Table:
-        return run.warehouse.table(self.target or schema.table)
+    @property
+    def record(self) -> RecordSchema:
+        raise NotImplementedError
+
+    @property
+    def _keys(self) -> Sequence[str]:
+        return self.record.match_columns if self.match_columns is None else self.match_columns
+
+    @property
+    def _arrival(self) -> list[str]:
+        return ["landed_on", self.key, "row_no"]
 
-    def _kept(self, landed: DataFrame, key: str) -> list[str]:
-        return list(dict.fromkeys([key, "created_on", *(name for name in self.carry if name in landed.columns)]))
+    def _table(self, run: RunContext) -> Table:
+        return run.warehouse.table(self.target or self.record.table)
 
-    def _settle(self, table: Table, landed: DataFrame, judged: DataFrame, key: str) -> DataFrame:
-        """Extend rejections to whole messages, where the mode or a stopping check asks for it."""
+    def _landed(self, run: RunContext) -> tuple[DataFrame, list[str], str | None]:
+        """The messages or files to import, those of their columns that records keep, and the new mark."""
+        landed, mark = self.read(run)
+        keep = dict.fromkeys([self.key, "landed_on", *(name for name in self.carry if name in landed.columns)])
+        return landed.withColumn("landed_on", F.col("created_on")), list(keep), mark
+
+    def _judge(self, run: RunContext, landed: DataFrame, records: DataFrame, mapping: Callable) -> DataFrame:
+        """Store the judged records, and extend rejections to whole messages where the mode or a check asks for it."""
+        mapping = partial(mapping, schema=self.record, tables=run.warehouse.read)
+        judged = storage.materialize(imports.judge_records(records, mapping, self.rules, [self.key], run.bindings))
         if self.skip_invalid_rows and not self.rules.can_stop:
             return judged
-        verdicts = table.companion("verdicts")
-        verdicts.replace(imports.message_verdicts(landed, judged, [key], skip_invalid_rows=self.skip_invalid_rows))
-        return imports.reject_with_messages(judged, verdicts.read(), [key])
+        verdicts = self._table(run).companion("verdicts")
+        verdicts.replace(imports.message_verdicts(landed, judged, [self.key], skip_invalid_rows=self.skip_invalid_rows))
+        return imports.reject_with_messages(judged, verdicts.read(), [self.key])
+
+    def _quarantine(self, run: RunContext, judged: DataFrame) -> None:
+        rejected = imports.quarantined(judged, [self.key]).withColumns(run.stamps())
+        self._table(run).companion("quarantine").append(rejected, widen=True)
 
-    def _load(self, run: RunContext, schema: RecordSchema, accepted: DataFrame, key: str) -> Written:
-        table, keys = self._table(run, schema), self._keys(schema)
-        mode = Upsert(keys=keys, order_by=_arrival(key)) if keys else Append()
+    def _load(self, run: RunContext, accepted: DataFrame) -> Written:
+        table = self._table(run)
+        mode = Upsert(keys=self._keys, order_by=self._arrival) if self._keys else Append()
         stamps = {name: value for name, value in run.stamps(table).items() if name not in self.carry}
         rows = apply_mappers(accepted, self.before_load, run.bindings).withColumns({**stamps, **mode.arrival()})
-        return mode.write(table, rows.select(*schema.columns, *self.carry, *stamps, *mode.arrival()))
-
-    def _keys(self, schema: RecordSchema) -> Sequence[str]:
-        return schema.match_columns if self.match_columns is None else self.match_columns
+        return mode.write(table, rows.select(*self.record.columns, *self.carry, *stamps, *mode.arrival()))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -74,35 +95,50 @@ class JsonImport(ImportStep):
     with the fate of every record, ``<target>_verdicts`` where messages can fail whole, and a note per message.
     """
 
+    key: ClassVar[str] = "request_id"
+
     schema: MessageSchema
     merge_fragments: bool = False
 
+    @property
+    def record(self) -> RecordSchema:
+        return self.schema.record
+
     def run(self, run: RunContext) -> StepResult:
-        messages, mark = self.read(run)
-        schema, key = self.schema.record, "request_id"
-        table = self._table(run, schema)
-        records = read_records(spread(messages), self.schema, self._kept(messages, key), fragments=self.merge_fragments)
-        mapping = partial(imports.map_by_schema, schema=schema, tables=run.warehouse.read)
-        judged = storage.materialize(imports.judge_records(records, mapping, self.rules, [key], run.bindings))
-        judged = self._settle(table, messages, judged, key)
-
-        before = table.read(like=judged.select(*schema.columns))
-        fates = imports.record_outcomes(judged, before, self._keys(schema), _arrival(key))
-        accepted, outcomes = judged.where("rejection IS NULL"), table.companion("outcomes")
-        written, *_ = concurrently(
+        messages, keep, mark = self._landed(run)
+        records = read_records(spread(messages), self.schema, keep, fragments=self.merge_fragments)
+        judged = self._judge(run, messages, records, imports.map_by_schema)
+        accepted = judged.where("rejection IS NULL")
+        before = self._table(run).read(like=judged.select(*self.record.columns))
+        written, notes, *_ = concurrently(
             run.spark,
-            lambda: self._load(run, schema, accepted, key),
-            lambda: _load_children(run, schema, accepted, key),
-            lambda: _quarantine(run, table, judged, key),
-            lambda: outcomes.replace(fates.select(key, "row_no", "outcome", *schema.columns)),
+            lambda: self._load(run, accepted),
+            lambda: self._account(run, judged, before),
+            lambda: self._load_children(run, accepted),
+            lambda: self._quarantine(run, judged),
         )
-        notes = imports.message_notes(outcomes.read(), key)
-        if not self.skip_invalid_rows:
-            without_content = imports.empty_message_notes(table.companion("verdicts").read(), key)
-            notes = notes.unionByName(without_content, allowMissingColumns=True)
         run.note_all(notes)
         return written_result(written, mark)
 
+    def _account(self, run: RunContext, judged: DataFrame, before: DataFrame) -> DataFrame:
+        """Store the outcome of each record, and return the notes to log once the load has succeeded."""
+        table = self._table(run)
+        outcomes = imports.record_outcomes(judged, before, self._keys, self._arrival)
+        table.companion("outcomes").replace(outcomes.select(self.key, "row_no", "outcome", *self.record.columns))
+        notes = imports.message_notes(table.companion("outcomes").read(), self.key)
+        if self.skip_invalid_rows:
+            return notes
+        without_content = imports.empty_message_notes(table.companion("verdicts").read(), self.key)
+        return notes.unionByName(without_content, allowMissingColumns=True)
+
+    def _load_children(self, run: RunContext, parents: DataFrame) -> None:
+        for prop in self.record.properties:
+            if prop.child_schema:
+                table = run.warehouse.table(prop.child_schema.table)
+                parent_key = [self.key, "row_no", *prop.get("x-parent-columns", ())]
+                children = imports.child_rows(parents, prop, parent_key, run.warehouse.read)
+                table.append(children.withColumns(run.stamps(table)))
+
 
 @dataclass(frozen=True, kw_only=True)
 class SheetImport(ImportStep):
@@ -113,52 +149,37 @@ class SheetImport(ImportStep):
     Lookups and rules then apply to the rows of valid files as they do to JSON records.
     """
 
+    key: ClassVar[str] = "upload_id"
+
     schema: RecordSchema
     strict: bool = False
     first_row: int = 2
 
+    @property
+    def record(self) -> RecordSchema:
+        return self.schema
+
     def run(self, run: RunContext) -> StepResult:
-        uploads, mark = self.read(run)
-        schema, key = self.schema, "upload_id"
-        table, keep = self._table(run, schema), self._kept(uploads, key)
-        books = workbooks.read_workbooks(spread(uploads), schema, keep, first_row=self.first_row)
-        table.companion("files").replace(workbooks.judge_workbooks(books, schema, strict=self.strict))
+        uploads, keep, mark = self._landed(run)
+        table = self._table(run)
+        books = workbooks.read_workbooks(spread(uploads), self.schema, keep, first_row=self.first_row)
+        table.companion("files").replace(workbooks.judge_workbooks(books, self.schema, strict=self.strict))
         files = table.companion("files").read()
-        reasons = workbooks.refusal_reasons(files, schema, [key]).withColumns(run.stamps())
+        reasons = workbooks.refusal_reasons(files, self.schema, [self.key]).withColumns(run.stamps())
         written, _ = concurrently(
             run.spark,
-            lambda: self._load(run, schema, self._accepted_rows(run, files, keep, key), key),
+            lambda: self._load(run, self._accepted_rows(run, files, keep)),
             lambda: table.companion("refusals").append(reasons, widen=True),
         )
         return written_result(written, mark)
 
-    def _accepted_rows(self, run: RunContext, files: DataFrame, keep: Sequence[str], key: str) -> DataFrame:
+    def _accepted_rows(self, run: RunContext, files: DataFrame, keep: Sequence[str]) -> DataFrame:
         valid_files = files.where(F.col("verdict") == workbooks.LOADED)
         rows = workbooks.sheet_rows(valid_files, keep)
         is_derived = any(prop.calculation or prop.get("x-lookup") for prop in self.schema.properties)
         if self.rules == ImportRules() and not is_derived:
             return rows
-        table = self._table(run, self.schema)
-        mapping = partial(imports.derive_by_schema, schema=self.schema, tables=run.warehouse.read)
         records = rows.withColumn("has_duplicate_keys", F.lit(False))
-        judged = storage.materialize(imports.judge_records(records, mapping, self.rules, [key], run.bindings))
-        judged = self._settle(table, valid_files, judged, key)
-        _quarantine(run, table, judged, key)
+        judged = self._judge(run, valid_files, records, imports.derive_by_schema)
+        self._quarantine(run, judged)
         return judged.where("rejection IS NULL")
-
-
-def _load_children(run: RunContext, schema: RecordSchema, parents: DataFrame, key: str) -> None:
-    for prop in schema.properties:
-        if prop.child_schema:
-            table = run.warehouse.table(prop.child_schema.table)
-            parent_key = [key, "row_no", *prop.get("x-parent-columns", ())]
-            children = imports.child_rows(parents, prop, parent_key, run.warehouse.read)
-            table.append(children.withColumns(run.stamps(table)))
-
-
-def _quarantine(run: RunContext, table: Table, judged: DataFrame, key: str) -> None:
-    table.companion("quarantine").append(imports.quarantined(judged, [key]).withColumns(run.stamps()), widen=True)
-
-
-def _arrival(key: str) -> list[str]:
-    return ["created_on", key, "row_no"]
