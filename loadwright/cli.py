@@ -31,6 +31,7 @@ from loadwright.plans.run_log import random_id
 from loadwright.plans.stored import load_flow
 from loadwright.schema import ApiDocument
 from loadwright.session import build_session
+from loadwright.sources.tables import Warehouse
 
 JOB_MODULES = (
     messages,
@@ -88,6 +89,9 @@ def _parser() -> argparse.ArgumentParser:
     flow.add_argument("--api", help="OpenAPI file with the schemas that the steps name")
     flow.add_argument("--run-id", type=int, action="append", help="the id of a run; repeat it for several flows")
     flow.set_defaults(command=_run_flows)
+    unused = commands.add_parser("unused", help="list the folders of a warehouse that no table needs any more")
+    unused.add_argument("--warehouse", required=True)
+    unused.set_defaults(command=_list_unused)
     return parser
 
 
@@ -97,6 +101,12 @@ def _list_jobs(_: argparse.Namespace) -> int:
     return 0
 
 
+def _list_unused(options: argparse.Namespace) -> int:
+    for path in Warehouse(build_session(), options.warehouse).superseded_paths():
+        print(path)
+    return 0
+
+
 def _run_job(options: argparse.Namespace) -> int:
     jobs = find_jobs()
     if options.name not in jobs:

@@ -13,6 +13,7 @@ from loadwright.functions.text import fill_template, is_empty
 from loadwright.operators.joins import attach, keep_listed
 
 PASSED, STOPPED, NO_ROWS_LEFT = "passed", "stopped", "no_rows_left"
+DUPLICATE_POLICIES = ("error", "warn")
 
 
 @dataclass(frozen=True)

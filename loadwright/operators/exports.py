@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.errors import ConfigurationError
-from loadwright.functions.expressions import all_of, quoted
-from loadwright.functions.text import fill_template, sql_literal
+from loadwright.functions.expressions import all_of, literal, quoted
+from loadwright.functions.text import empty_as_null, fill_template, sql_literal
 from loadwright.operators.joins import Relation, attach, follow_relations, keep_listed
+from loadwright.operators.mapping import Params
 from loadwright.operators.ordering import Order, in_order, number_batches, order_columns
 from loadwright.schema import MessageSchema, Property, RecordSchema, holds_records
 
@@ -37,15 +38,16 @@ def with_record(rows: DataFrame, schema: RecordSchema, relations: Mapping[str, R
     return values.select(*map(quoted, rows.columns), F.struct(*fields).alias("record"))
 
 
-def document(schema: MessageSchema, records: Column, placeholders: Mapping[str, Column]) -> Column:
+def document(schema: MessageSchema, records: Column, params: Mapping[str, Any]) -> Column:
     """The JSON text of an envelope around ``records``, its ``x-placeholder`` properties filled, nulls written out."""
 
     def filled(name: str, definition: Mapping[str, Any]) -> Column | None:
         if holds_records(definition):
             return records
-        if "x-placeholder" in definition or "default" in definition:
-            value = placeholders.get(definition.get("x-placeholder"), F.lit(definition.get("default")))
-            return value.try_cast(Property(name, definition).spark_type)
+        prop = Property(name, definition)
+        if prop.parameter:
+            given = empty_as_null(literal(params.get(prop.parameter)).cast("string"))
+            return given.try_cast(prop.spark_type)
         inner = {key: filled(key, value) for key, value in definition.get("properties", {}).items()}
         fields = [value.alias(key) for key, value in inner.items() if value is not None]
         return F.struct(*fields) if fields else None
@@ -53,18 +55,20 @@ def document(schema: MessageSchema, records: Column, placeholders: Mapping[str,
     return F.to_json(filled("", schema.definition), {"ignoreNullFields": "false"})
 
 
-def export_pages(rows: DataFrame, schema: MessageSchema, order_by: Order, page_size: int) -> DataFrame:
+def export_pages(
+    rows: DataFrame, schema: MessageSchema, order_by: Order, page_size: int, params: Params = None
+) -> DataFrame:
     """Cut sorted rows that have a ``record`` into pages: ``page_offset``, ``page_limit``, ``records``, ``document``."""
     numbered = number_batches(rows.select(*order_columns(order_by), "record"), [], order_by, page_size)
     pages = numbered.groupBy((F.col("batch_no") * page_size).alias("page_offset")).agg(
         F.lit(page_size).alias("page_limit"), in_order("record", "row_no").alias("records")
     )
-    return with_document(pages, schema)
+    return with_document(pages, schema, params)
 
 
-def with_document(pages: DataFrame, schema: MessageSchema) -> DataFrame:
+def with_document(pages: DataFrame, schema: MessageSchema, params: Params = None) -> DataFrame:
     """Add the ``document`` of each page; its placeholders ``limit`` and ``offset`` echo the page's own."""
-    placeholders = {"limit": F.col("page_limit"), "offset": F.col("page_offset")}
+    placeholders = {**(params or {}), "limit": F.col("page_limit"), "offset": F.col("page_offset")}
     return pages.withColumn("document", document(schema, F.col("records"), placeholders))
 
 

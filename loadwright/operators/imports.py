@@ -10,13 +10,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.errors import ConfigurationError
+from loadwright.errors import ConfigurationError, require_choice
 from loadwright.functions import json_nodes as J
 from loadwright.functions.aggregates import sorted_list
 from loadwright.functions.convert import convert, is_unacceptable
 from loadwright.functions.expressions import Expression, any_of, quoted
 from loadwright.functions.text import is_empty
-from loadwright.operators.checks import NO_ROWS_LEFT, STOPPED, Check, apply_checks
+from loadwright.operators.checks import DUPLICATE_POLICIES, NO_ROWS_LEFT, STOPPED, Check, apply_checks
 from loadwright.operators.joins import attach, drop_listed
 from loadwright.operators.lookups import Lookup, look_up
 from loadwright.operators.mapping import Mapper, Params, apply_mappers, fill_default_columns
@@ -36,12 +36,18 @@ class ImportRules:
 
     ``input_checks`` see the text of the properties, as ``raw.<Name>``. Conversion and lookups follow. Then come
     ``defaults`` for columns that a whole message leaves empty, the ``mappers``, and the ``output_checks``.
+
+    A message in which two records share their identity fails, unless ``duplicates`` is ``warn``.
     """
 
     input_checks: Sequence[Check] = ()
     defaults: Mapping[str, Expression] = field(default_factory=dict)
     mappers: Sequence[Mapper] = ()
     output_checks: Sequence[Check] = ()
+    duplicates: str = "error"
+
+    def __post_init__(self):
+        require_choice("duplicate policy", self.duplicates, DUPLICATE_POLICIES)
 
     @property
     def can_stop(self) -> bool:
@@ -103,7 +109,8 @@ def judge_records(
     stopping = [
         check.was_failed.eqNullSafe(True) for check in (*rules.input_checks, *rules.output_checks) if check.stops
     ]
-    rejection = F.coalesce(F.when(F.col("has_duplicate_keys"), DUPLICATE_IN_REQUEST), "removed_by", "fault")
+    has_fatal_duplicates = F.col("has_duplicate_keys") & (rules.duplicates == "error")
+    rejection = F.coalesce(F.when(has_fatal_duplicates, DUPLICATE_IN_REQUEST), "removed_by", "fault")
     judged = rows.withColumns({"stops": any_of(stopping), "rejection": rejection})
     return judged.drop("failed_checks", *(name for name in judged.columns if name.startswith("_failed_")))
 
@@ -119,7 +126,7 @@ def message_verdicts(
     counts = {"records": F.count("*"), "removed": F.count("removed_by"), "errors": F.count("fault")}
     per_message = judged.groupBy(*message_key).agg(
         *(value.alias(name) for name, value in counts.items()),
-        F.some("has_duplicate_keys").alias("_has_duplicates"),
+        F.some(F.col("rejection") == DUPLICATE_IN_REQUEST).alias("_has_duplicates"),
         F.some("stops").alias("_is_stopped"),
     )
     records, removed, errors = map(F.col, counts)
@@ -174,9 +181,11 @@ def message_notes(outcomes: DataFrame, key: str) -> DataFrame:
     writes, errors = F.count_if(is_accepted), F.count_if(~is_accepted)
     reasons = F.concat(F.lit("rejected: "), sorted_list(F.when(~is_accepted, outcome), distinct=True, delimiter=", "))
     summary = F.format_string("Message %s: %d of %d records loaded", F.col(key), writes, F.count("*"))
+    has_repeats = F.some("has_duplicate_keys")
+    severity = F.when(writes == 0, "ERROR").when((errors > 0) | has_repeats, "WARNING").otherwise("SUCCESS")
     notes = outcomes.groupBy(key).agg(
-        F.concat_ws("; ", summary, reasons).alias("message"),
-        F.when(writes == 0, "ERROR").when(errors > 0, "WARNING").otherwise("SUCCESS").alias("message_type"),
+        F.concat_ws("; ", summary, F.when(has_repeats, "keys repeat"), reasons).alias("message"),
+        severity.alias("message_type"),
         F.count("*").alias("count_reads"),
         writes.alias("count_writes"),
         F.count_if(outcome == "created").alias("count_creates"),
@@ -208,6 +217,12 @@ def child_rows(
     return mapped.select(*parent_key, "line_no", *schema.columns, "fault")
 
 
+def split_child_rows(parents: DataFrame, column: str, parent_key: Sequence[str]) -> DataFrame:
+    """The structs in an array column that a mapper has built, each with its parent's key and its ``line_no``."""
+    nested = parents.select(*parent_key, F.posexplode(column).alias("line_no", "_child"))
+    return nested.where("_child IS NOT NULL").select(*parent_key, "line_no", "_child.*")
+
+
 def _description(records: DataFrame, rules: ImportRules) -> list[str]:
     """What is kept of a record that was refused before the mappers."""
     marks = [f"`_failed_{check.name}`" for check in rules.input_checks]

@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.errors import StepFailed, require_choice
-from loadwright.operators.checks import Check, apply_checks, duplicate_keys, gate_batches, passed_rows
+from loadwright.operators.checks import (
+    DUPLICATE_POLICIES,
+    Check,
+    apply_checks,
+    duplicate_keys,
+    gate_batches,
+    passed_rows,
+)
 from loadwright.operators.notes import audit_loads
 from loadwright.operators.ordering import number_rows
 from loadwright.plans.flow import Flow, RunContext, Step, StepResult
@@ -68,7 +75,7 @@ class FindDuplicates(ReadingStep):
     policy: str = "error"
 
     def __post_init__(self):
-        require_choice("duplicate policy", self.policy, ("error", "warn"))
+        require_choice("duplicate policy", self.policy, DUPLICATE_POLICIES)
 
     def run(self, run: RunContext) -> StepResult:
         rows, mark = self.read(run)

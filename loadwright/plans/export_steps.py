@@ -43,19 +43,21 @@ class JsonExport(ReadingStep):
         folder = self.folder or run.warehouse.new_folder(self.target)
         relations = self.relations(run) if self.relations else {}
         if is_paged:
-            count = self._write_pages(with_record(rows, self.schema.record, relations), folder)
+            records = with_record(rows, self.schema.record, relations)
+            count = _write_pages(export_pages(records, self.schema, self.order_by, self.page_size, run.params), folder)
         else:
-            count = self._write_records(with_record(rows, self.schema, relations), folder)
+            count = _write_records(with_record(rows, self.schema, relations), folder)
         run.note(f"Exported {count} rows to {folder}")
         return StepResult(count, {"reads": count}, mark)
 
-    def _write_pages(self, rows: DataFrame, folder: str) -> int:
-        counted = Observation()
-        pages = export_pages(rows, self.schema, self.order_by, self.page_size)
-        pages.observe(counted, F.sum(F.size("records")).alias("rows")).select("document").write.text(folder)
-        return counted.get["rows"] or 0
 
-    def _write_records(self, rows: DataFrame, folder: str) -> int:
-        counted = Observation()
-        write_files(rows.select("record.*").observe(counted, F.count("*").alias("rows")), folder, "json")
-        return counted.get["rows"]
+def _write_pages(pages: DataFrame, folder: str) -> int:
+    counted = Observation()
+    pages.observe(counted, F.sum(F.size("records")).alias("rows")).select("document").write.text(folder)
+    return counted.get["rows"] or 0
+
+
+def _write_records(rows: DataFrame, folder: str) -> int:
+    counted = Observation()
+    write_files(rows.select("record.*").observe(counted, F.count("*").alias("rows")), folder, "json")
+    return counted.get["rows"]

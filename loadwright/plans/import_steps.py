@@ -4,8 +4,8 @@ Each message or file is judged on its own, so a bad one never holds up the other
 table that a step writes is derived from that stored result.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import partial
 from typing import ClassVar
 
@@ -32,7 +32,8 @@ class ImportStep(ReadingStep):
 
     ``target`` and ``match_columns`` override the schema's. With ``skip_invalid_rows`` the good records of a faulty
     message are loaded; otherwise it is loaded whole or not at all. ``carry`` names columns to load besides the
-    schema's: of the message, ``row_no``, or from the rules' mappers. ``before_load`` maps the accepted rows.
+    schema's: of the message, ``row_no``, or from the rules' mappers. ``before_load`` maps the accepted rows
+    and may transpose them. ``child_tables`` names the table for each array of structs that a mapper builds.
     """
 
     key: ClassVar[str]
@@ -43,6 +44,7 @@ class ImportStep(ReadingStep):
     skip_invalid_rows: bool = False
     carry: Sequence[str] = ()
     before_load: Sequence[Mapper] = ()
+    child_tables: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def record(self) -> RecordSchema:
@@ -84,7 +86,11 @@ class ImportStep(ReadingStep):
         mode = Upsert(keys=self._keys, order_by=self._arrival) if self._keys else Append()
         stamps = {name: value for name, value in run.stamps(table).items() if name not in self.carry}
         rows = apply_mappers(accepted, self.before_load, run.bindings).withColumns({**stamps, **mode.arrival()})
-        return mode.write(table, rows.select(*self.record.columns, *self.carry, *stamps, *mode.arrival()))
+        declared = [name for name in self.record.columns if name in rows.columns]
+        written = mode.write(table, rows.select(*declared, *self.carry, *stamps, *mode.arrival()))
+        for column, name in self.child_tables.items():
+            _append_stamped(run, name, imports.split_child_rows(rows, column, [self.key, "row_no", *self._keys]))
+        return written
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -124,7 +130,8 @@ class JsonImport(ImportStep):
         """Store the outcome of each record, and return the notes to log once the load has succeeded."""
         table = self._table(run)
         outcomes = imports.record_outcomes(judged, before, self._keys, self._arrival)
-        table.companion("outcomes").replace(outcomes.select(self.key, "row_no", "outcome", *self.record.columns))
+        described = outcomes.select(self.key, "row_no", "outcome", "has_duplicate_keys", *self.record.columns)
+        table.companion("outcomes").replace(described)
         notes = imports.message_notes(table.companion("outcomes").read(), self.key)
         if self.skip_invalid_rows:
             return notes
@@ -134,10 +141,9 @@ class JsonImport(ImportStep):
     def _load_children(self, run: RunContext, parents: DataFrame) -> None:
         for prop in self.record.properties:
             if prop.child_schema:
-                table = run.warehouse.table(prop.child_schema.table)
                 parent_key = [self.key, "row_no", *prop.get("x-parent-columns", ())]
                 children = imports.child_rows(parents, prop, parent_key, run.warehouse.read)
-                table.append(children.withColumns(run.stamps(table)))
+                _append_stamped(run, prop.child_schema.table, children)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -183,3 +189,8 @@ class SheetImport(ImportStep):
         judged = self._judge(run, valid_files, records, imports.derive_by_schema)
         self._quarantine(run, judged)
         return judged.where("rejection IS NULL")
+
+
+def _append_stamped(run: RunContext, name: str, rows: DataFrame) -> None:
+    table = run.warehouse.table(name)
+    table.append(rows.withColumns(run.stamps(table)))

@@ -22,7 +22,9 @@ FORMAT_TYPES = {
     "binary": "binary",
     "int32": "int",
 }
-PLAIN_TYPES = {"integer": "bigint", "number": "double", "boolean": "boolean"}
+PLAIN_TYPES = {"integer": "bigint", "number": "double", "boolean": "boolean", "date": "date"}
+# The annotation for a formula, and its older spellings.
+CALCULATION_KEYWORDS = ("x-calculation", "x-attribute-calculation", "x-attribute-dataaddress")
 
 
 @dataclass(frozen=True)
@@ -59,7 +61,8 @@ class Property:
 
     @property
     def column(self) -> str | None:
-        return self.get("x-attribute-alias")
+        alias = self.get("x-attribute-alias", "")
+        return None if not alias or alias.startswith("=") else alias
 
     @property
     def header(self) -> str | None:
@@ -67,10 +70,17 @@ class Property:
 
     @property
     def calculation(self) -> str | None:
-        """The Spark SQL expression that computes the property, if it is computed."""
-        custom = self.get("x-custom-attribute", {}).get("data_address")
-        older = self.get("x-attribute-calculation") or self.get("x-attribute-dataaddress")
-        return self.get("x-calculation") or custom or older
+        """The Spark SQL expression that computes the property, if any. It may be written with a leading ``=``."""
+        formulas = [self.get(keyword) for keyword in CALCULATION_KEYWORDS]
+        formulas.append(self.get("x-custom-attribute", {}).get("data_address"))
+        if not self.column:
+            formulas.append(self.get("x-attribute-alias"))
+        return next((formula.removeprefix("=") for formula in formulas if formula), None)
+
+    @property
+    def parameter(self) -> str | None:
+        """The parameter that fills the property: ``x-placeholder`` is its name, bare or as ``[#~parameter:name#]``."""
+        return self.get("x-placeholder", "").removeprefix("[#~parameter:").removesuffix("#]") or None
 
     @property
     def fault_name(self) -> str:

@@ -23,6 +23,7 @@ from loadwright.errors import ConfigurationError, LoadwrightError
 from loadwright.operators.loads import ACTION, INSERTED, KEPT, UPDATED, conform
 
 FULL, APPENDED = "full", "appended"
+TABLE_NAME = re.compile(r"[^\W_][\w.-]*")
 # Below this, a core's share of a scan may well be less than one Parquet row group, which cannot be split.
 BYTES_PER_CORE = 32 * 2**20
 
@@ -123,6 +124,12 @@ class Table:
         """The table ``<name>_<purpose>`` beside this one, for rejects, conflicts and the like."""
         return self._warehouse.table(f"{self.name}_{purpose}")
 
+    def superseded_paths(self) -> list[str]:
+        """The folders of parts that a later full write has replaced. Once their readers are done, they can go."""
+        parts = self._parts()
+        full, _ = _current(parts)
+        return [f"{self.path}/{part.folder}" for part in parts[: parts.index(full)]] if full else []
+
     def has_applied(self, token: str) -> bool:
         return any(part.token == token for part in self._parts())
 
@@ -179,9 +186,14 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def superseded_paths(self) -> list[str]:
+        """Those of all stored tables."""
+        names = [name for name in storage.list_names(self.spark, self.root) if TABLE_NAME.fullmatch(name)]
+        return [path for name in names for path in self.table(name).superseded_paths()]
+
     def folder(self, name: str) -> str:
         """The path for a table or a set of files. Names may come from stored flows, so they are checked."""
-        if not re.fullmatch(r"[^\W_][\w.-]*", name):
+        if not TABLE_NAME.fullmatch(name):
             raise ConfigurationError(f"'{name}' is not a valid table name")
         return f"{self.root.rstrip('/')}/{name}"
 

@@ -1,8 +1,8 @@
 """Live summaries of request events and of the run log.
 
 No watermark is set, because no row may be dropped for being late and a repeat counts once however late it comes.
-State therefore grows with the number of events and groups. It is spread by key over all executors; use Spark's
-RocksDB state store to keep it off the heap.
+State therefore grows with the number of events and groups. It is spread by key over all executors, and
+``build_session`` chooses Spark's RocksDB state store to keep it off the heap.
 """
 
 from pyspark.sql import DataFrame

@@ -130,3 +130,32 @@ def test_rules_apply_in_order_around_the_mapping(warehouse):
         (2, 0, "request_stopped"),
         (2, 1, "request_stopped"),
     ]
+
+
+@pytest.fixture
+def import_readings(warehouse):
+    properties = {name: {"x-attribute-alias": name.lower()} for name in ("Id", "Low", "High")}
+    keys = {"x-object-uid": "Id", "x-update-if-matching-attributes": ["id"]}
+    schema = MessageSchema({"type": "array", "x-object-alias": "readings", "items": {"properties": properties, **keys}})
+
+    def run(body: str, **options) -> None:
+        columns = "request_id int, created_on timestamp_ntz, content_type string, http_body string"
+        warehouse.table("inbox", initial=frame(columns, (1, at("2024-01-01"), "application/json", body)))
+        run_step(JsonImport(name="i", source="inbox", schema=schema, **options), warehouse)
+
+    return run
+
+
+def test_repeated_keys_can_be_tolerated_with_a_warning(warehouse, import_readings):
+    import_readings('[{"Id": "a", "Low": 1}, {"Id": "a", "Low": 2}]', rules=ImportRules(duplicates="warn"))
+    assert bag(warehouse.read("readings"), "id", "low") == [("a", "2")]
+    warnings = RunLog(warehouse).notes().where("message_type = 'WARNING'")
+    assert bag(warnings, "message") == [("Message 1: 2 of 2 records loaded; keys repeat",)]
+
+
+def test_a_mapper_can_turn_columns_into_child_rows(warehouse, import_readings):
+    nest = {"bounds": "array(named_struct('bound', low), named_struct('bound', high))"}
+    mappers = [nest, lambda rows: rows.drop("low", "high")]
+    import_readings('{"Id": "a", "Low": 1, "High": 9}', before_load=mappers, child_tables={"bounds": "bounds"})
+    assert warehouse.read("readings").columns == ["id", "flow_run_id", "step_run_id"]
+    assert bag(warehouse.read("bounds"), "id", "line_no", "bound") == [("a", 0, "1"), ("a", 1, "9")]

@@ -116,6 +116,13 @@ def test_a_wrong_call_has_its_own_exit_code(data_dir, arguments, capsys):
     assert capsys.readouterr().err
 
 
+def test_only_replaced_parts_are_listed_as_unused(spark, warehouse, capsys):
+    for write, size in (("append", 1), ("replace", 2), ("append", 3)):
+        getattr(warehouse.table("t"), write)(spark.range(size))
+    assert main(["unused", "--warehouse", warehouse.root]) == 0
+    assert spark.read.parquet(*capsys.readouterr().out.splitlines()).count() == 1
+
+
 def test_jobs_are_listed_with_their_purpose(capsys):
     assert main(["list"]) == 0
     assert "latest_flow_run" in capsys.readouterr().out
