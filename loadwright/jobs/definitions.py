@@ -15,6 +15,7 @@ from loadwright.operators.retention import Deletion, Dependency, cascade_delete
 from loadwright.operators.versions import resolve_versions, with_labels
 from loadwright.plans.run_log import RunLog
 from loadwright.session import concurrently
+from loadwright.storage import materialize
 
 
 def resolve_flow_versions(
@@ -41,21 +42,16 @@ def resequence_steps(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 
 def flatten_step_tree(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Each flow's nested steps in running order. A step is active unless it or a group above it is disabled."""
-    steps = open_hub(spark, data_dir, warehouse_dir).read("flow_steps").withColumn(
-        "is_active", F.col("disabled_flag") != 1
-    )
-    tree = flatten_hierarchy(
-        steps, "step_id", "parent_step_id", "step_sequence", ["flow_id"], {"is_active": operator.and_}
-    )
-    return tree.select(
-        "step_id", "flow_id", "depth", "path", F.col("tree_position").cast("int").alias("run_pos"), "is_active"
-    )
+    stored = open_hub(spark, data_dir, warehouse_dir).read("flow_steps")
+    steps, folds = stored.withColumn("is_active", F.col("disabled_flag") != 1), {"is_active": operator.and_}
+    tree = flatten_hierarchy(steps, "step_id", "parent_step_id", "step_sequence", ["flow_id"], folds)
+    return tree.selectExpr("step_id", "flow_id", "depth", "path", "CAST(tree_position AS INT) AS run_pos", "is_active")
 
 
 def delete_flows_cascade(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Delete flows that never ran and disabled steps, with the steps and routes that depend on them; list what went."""
     hub = open_hub(spark, data_dir, warehouse_dir)
-    flows = flag_listed(hub.read("flows"), RunLog(hub).step_runs(), ["flow_id"], "_has_run")
+    flows = materialize(flag_listed(hub.read("flows"), RunLog(hub).step_runs(), ["flow_id"], "_has_run"))
     step_parents = [Dependency("flow_id", "flows"), Dependency("parent_step_id", "flow_steps")]
     route_parents = [Dependency("flow_id", "flows", where="endpoint_kind IN ('IN', 'OUT')")]
     deletions = {

@@ -87,12 +87,8 @@ def export_json_pages(
     run_step(step, hub)
     page = F.from_json("document", RecordSchema(step.schema.definition).exported_columns)
     pages = spark.read.text(step.folder).toDF("document").withColumn("page", page)
-    rows = F.col("page.result.rows")
-    return pages.select(
-        "page.page_offset", "page.page_limit", F.size(rows).alias(
-            "row_count"
-        ), rows["Number"].alias("order_nos"), "document"
-    )
+    contents = ["size(page.result.rows) AS row_count", "page.result.rows.Number AS order_nos"]
+    return pages.selectExpr("page.page_offset", "page.page_limit", *contents, "document")
 
 
 def select_orders(

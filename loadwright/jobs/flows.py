@@ -155,15 +155,12 @@ def split_into_instalments(orders: DataFrame, _: Table, config: Mapping[str, int
     """Equal shares in whole cents, the last taking the remainder so that they add up to the order's amount."""
     count, number = config["count"], F.col("instalment_no")
     share = F.expr(f"CAST((amount * 100) div {count:d} AS DECIMAL(20,0)) * 0.01")
-    numbered = orders.where("amount IS NOT NULL").withColumn(
-        "instalment_no", F.explode(F.sequence(F.lit(1), F.lit(count)))
-    )
-    return numbered.select(
+    remainder = F.col("amount") - share * (count - 1)
+    numbered = orders.withColumn("instalment_no", F.explode(F.sequence(F.lit(1), F.lit(count))))
+    return numbered.where("amount IS NOT NULL").select(
         "order_no",
         "instalment_no",
-        F.when(number < count, share).otherwise(
-            F.col("amount") - share * (count - 1)
-        ).cast("decimal(18,2)").alias("amount"),
+        F.when(number < count, share).otherwise(remainder).cast("decimal(18,2)").alias("amount"),
         F.date_add("order_date", number * config["days_apart"]).alias("due_date"),
         run.stamps()["flow_run_id"].alias("flow_run_id"),
     )

@@ -12,6 +12,7 @@ from loadwright.operators import durations, notes, run_history
 from loadwright.operators.joins import attach, keep_group_extreme
 from loadwright.operators.versions import with_labels
 from loadwright.plans.run_log import RunLog
+from loadwright.storage import materialize
 
 
 def flow_run_summary(
@@ -137,9 +138,8 @@ def fit_step_duration_model(
     """Learn from earlier runs how long a step should take, and put that beside the duration of each later run."""
     timed = _durations(spark, data_dir, warehouse_dir).where("step_kind <> 'group'")
     is_training = F.col("start_time") < train_before
-    expected = durations.expect_durations(
-        timed.where(~is_training), durations.fit_duration_model(timed.where(is_training))
-    )
+    model = materialize(durations.fit_duration_model(timed.where(is_training)))
+    expected = durations.expect_durations(timed.where(~is_training), model)
     return expected.select("step_run_id", "step_kind", "result_count", "actual_seconds", "expected_seconds")
 
 

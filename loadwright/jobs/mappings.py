@@ -81,13 +81,11 @@ def map_attribute_group(
     staged = open_hub(spark, data_dir, warehouse_dir).read("staged_orders").where("custom_fields IS NOT NULL")
     attributes = API.record("OrderAttributes").attribute_group(group)
     shown = [
-        F.lower(F.hex(attribute.name)).alias(
-            f"{attribute.name}_hex"
-        ) if attribute.spark_type == "binary" else attribute.name
-        for attribute in attributes
+        f"lower(hex({prop.name})) AS {prop.name}_hex" if prop.spark_type == "binary" else prop.name
+        for prop in attributes
     ]
     typed = mapping.map_attributes(spread(staged.select("stage_id", "custom_fields")), "custom_fields", attributes)
-    return typed.select("stage_id", *shown, "faults")
+    return typed.selectExpr("stage_id", *shown, "faults")
 
 
 def fill_default_columns(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

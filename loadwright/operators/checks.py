@@ -62,12 +62,12 @@ def apply_checks(
 
 def remaining_rows(checked: DataFrame) -> DataFrame:
     """The rows that no check removed."""
-    return _without_marks(checked.where("removed_by IS NULL")).drop("removed_by")
+    return without_marks(checked.where("removed_by IS NULL")).drop("removed_by")
 
 
 def removed_rows(checked: DataFrame) -> DataFrame:
     """The rows that a check removed, with its name in ``removed_by``."""
-    return _without_marks(checked.where("removed_by IS NOT NULL"))
+    return without_marks(checked.where("removed_by IS NOT NULL"))
 
 
 def gate_batches(checked: DataFrame, checks: Sequence[Check], batch: Sequence[str]) -> DataFrame:
@@ -113,5 +113,6 @@ def duplicate_keys(rows: DataFrame, batch: Sequence[str], keys: Sequence[str], p
     return attach(keyed, counted.where("copies > 1"), [*batch, *keys], "inner", nulls_match=True)
 
 
-def _without_marks(checked: DataFrame) -> DataFrame:
+def without_marks(checked: DataFrame) -> DataFrame:
+    """Checked rows without the columns behind ``Check.was_failed``."""
     return checked.drop(*(name for name in checked.columns if name.startswith("_failed_")))

@@ -76,11 +76,8 @@ def describe_conflicts(merged: DataFrame, source: DataFrame, alternatives: Seque
     conflicts = merged.where(F.col(ACTION) == CONFLICT).drop(ACTION, MATCHES)
 
     def listed(rows: DataFrame, claim: Sequence[Column | str], side: str, columns: Sequence[str]) -> DataFrame:
-        return rows.select(
-            F.to_json(F.struct(*claim)).alias("claim"), F.lit(side).alias("side"), F.to_json(
-                F.struct(*columns)
-            ).alias("row")
-        )
+        described = rows.select(F.to_json(F.struct(*claim)), F.lit(side), F.to_json(F.struct(*columns)))
+        return described.toDF("claim", "side", "row")
 
     parts = []
     for match in alternatives:

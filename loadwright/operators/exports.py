@@ -7,6 +7,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadwright import storage
 from loadwright.errors import ConfigurationError
 from loadwright.functions.expressions import all_of, literal, quoted
 from loadwright.functions.text import empty_as_null, fill_template, sql_literal
@@ -89,7 +90,7 @@ def select_pages(
         chosen = [*filters, *(name for name, is_used in zip(optional_filters, used, strict=True) if is_used)]
         variants.append(F.when(all_of(F.col(name).isNotNull() for name in chosen), F.to_json(F.struct(*chosen))))
     offered = rows.select(F.explode(F.array(*variants)).alias("_selection"), *order_columns(order_by), "record")
-    selected = keep_listed(offered, asking, ["_selection"])
+    selected = storage.materialize(keep_listed(offered, asking, ["_selection"]))
     sizes = selected.groupBy("_selection").agg(F.count("*").alias("_size"))
     blocks = (
         number_batches(selected, ["_selection"], order_by, BLOCK_ROWS)

@@ -14,9 +14,9 @@ from loadwright.errors import ConfigurationError, require_choice
 from loadwright.functions import json_nodes as J
 from loadwright.functions.aggregates import sorted_list
 from loadwright.functions.convert import convert, is_unacceptable
-from loadwright.functions.expressions import Expression, any_of, quoted
+from loadwright.functions.expressions import Expression, any_of, holds, quoted
 from loadwright.functions.text import is_empty
-from loadwright.operators.checks import DUPLICATE_POLICIES, NO_ROWS_LEFT, STOPPED, Check, apply_checks
+from loadwright.operators.checks import DUPLICATE_POLICIES, NO_ROWS_LEFT, STOPPED, Check, apply_checks, without_marks
 from loadwright.operators.joins import attach, drop_listed
 from loadwright.operators.lookups import Lookup, look_up
 from loadwright.operators.mapping import Mapper, Params, apply_mappers, fill_default_columns
@@ -50,8 +50,8 @@ class ImportRules:
         require_choice("duplicate policy", self.duplicates, DUPLICATE_POLICIES)
 
     @property
-    def can_stop(self) -> bool:
-        return any(check.stops for check in (*self.input_checks, *self.output_checks))
+    def stopping_checks(self) -> list[Check]:
+        return [check for check in (*self.input_checks, *self.output_checks) if check.stops]
 
 
 def map_by_schema(records: DataFrame, schema: RecordSchema, tables: Tables | None = None) -> DataFrame:
@@ -60,30 +60,26 @@ def map_by_schema(records: DataFrame, schema: RecordSchema, tables: Tables | Non
     A fault is ``missing_<name>`` for a required property that is empty, or ``bad_<name>`` for a value that does
     not convert or resolve. Under ``x-if-invalid: leave_empty`` a value that does not convert is just null.
     """
-    properties = schema.bound_properties
-    converted = {prop.column: convert(F.col("raw")[prop.name], prop) for prop in properties if not prop.calculation}
-    mapped = records.withColumns(converted).withColumn("_faults", F.array(*map(_conversion_fault, properties)))
-    return derive_by_schema(mapped, schema, tables, F.col("_faults")).drop("_faults")
+    sent = [prop for prop in schema.bound_properties if not prop.calculation]
+    converted = records.withColumns({prop.column: convert(F.col("raw")[prop.name], prop) for prop in sent})
+    return derive_by_schema(converted, schema, tables)
 
 
-def derive_by_schema(
-    rows: DataFrame, schema: RecordSchema, tables: Tables | None, earlier_faults: Column | None = None
-) -> DataFrame:
-    """Add the calculated and looked-up columns and ``fault`` to rows whose own values are converted already."""
+def derive_by_schema(rows: DataFrame, schema: RecordSchema, tables: Tables | None = None) -> DataFrame:
+    """The same for rows whose values are converted already, as those of workbooks are."""
     reserved = sorted(WORKING_COLUMNS.intersection(name.lower() for name in schema.columns))
     if reserved:
         raise ConfigurationError(f"Imports use the column names {reserved} themselves")
-    faults = []
-    for index, prop in enumerate(schema.bound_properties):
-        if earlier_faults is not None:
-            faults.append(earlier_faults[index])
+    by_fault = {f"_fault_{index}": prop for index, prop in enumerate(schema.bound_properties)}
+    rows = rows.withColumns({fault: _conversion_fault(prop) for fault, prop in by_fault.items()})
+    for fault, prop in by_fault.items():
         if prop.calculation:
             rows = rows.withColumn(prop.column, F.expr(prop.calculation).cast(prop.spark_type))
         if prop.get("x-lookup"):
-            rows = look_up(rows, _declared_lookup(prop, tables), f"_lookup_{index}")
-            faults.append(F.when(F.col(f"_lookup_{index}").isNotNull(), f"bad_{prop.fault_name}"))
-    rows = rows.withColumn("fault", F.coalesce(*faults, F.lit(None).cast("string")))
-    return rows.drop(*(name for name in rows.columns if name.startswith("_lookup_")))
+            unresolved = F.when(F.col("_miss").isNotNull(), f"bad_{prop.fault_name}")
+            rows = look_up(rows, _declared_lookup(prop, tables), "_miss")
+            rows = rows.withColumn(fault, F.coalesce(fault, unresolved)).drop("_miss")
+    return rows.withColumn("fault", F.coalesce(*by_fault)).drop(*by_fault)
 
 
 def judge_records(
@@ -105,14 +101,13 @@ def judge_records(
         is_sound = F.col("removed_by").isNull() & F.col("fault").isNull()
         sound = fill_default_columns(rows.where(is_sound), rules.defaults, message_key)
         sound = apply_checks(apply_mappers(sound, rules.mappers, params), rules.output_checks)
-        rows = sound.unionByName(rows.where(~is_sound).select(*_description(records, rules)), allowMissingColumns=True)
-    stopping = [
-        check.was_failed.eqNullSafe(True) for check in (*rules.input_checks, *rules.output_checks) if check.stops
-    ]
+        hits = [check.was_failed for check in rules.input_checks]
+        refused = rows.where(~is_sound).select(*records.columns, "removed_by", "fault", *hits)
+        rows = sound.unionByName(refused, allowMissingColumns=True)
+    stops = holds(any_of(check.was_failed for check in rules.stopping_checks))
     has_fatal_duplicates = F.col("has_duplicate_keys") & (rules.duplicates == "error")
     rejection = F.coalesce(F.when(has_fatal_duplicates, DUPLICATE_IN_REQUEST), "removed_by", "fault")
-    judged = rows.withColumns({"stops": any_of(stopping), "rejection": rejection})
-    return judged.drop("failed_checks", *(name for name in judged.columns if name.startswith("_failed_")))
+    return without_marks(rows.withColumns({"stops": stops, "rejection": rejection})).drop("failed_checks")
 
 
 def message_verdicts(
@@ -151,9 +146,8 @@ def reject_with_messages(judged: DataFrame, verdicts: DataFrame, message_key: Se
     """Reject the good records of every message that failed as a whole, as ``request_<verdict>``."""
     failed = verdicts.where(F.col("verdict") != LOADED)
     reasons = failed.select(*message_key, F.concat(F.lit("request_"), "verdict").alias("_reason"))
-    return attach(judged, reasons, message_key).withColumn(
-        "rejection", F.coalesce("rejection", "_reason")
-    ).drop("_reason")
+    explained = attach(judged, reasons, message_key)
+    return explained.withColumn("rejection", F.coalesce("rejection", "_reason")).drop("_reason")
 
 
 def record_outcomes(judged: DataFrame, target: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -223,12 +217,6 @@ def split_child_rows(parents: DataFrame, column: str, parent_key: Sequence[str])
     return nested.where("_child IS NOT NULL").select(*parent_key, "line_no", "_child.*")
 
 
-def _description(records: DataFrame, rules: ImportRules) -> list[str]:
-    """What is kept of a record that was refused before the mappers."""
-    marks = [f"`_failed_{check.name}`" for check in rules.input_checks]
-    return [*records.columns, "removed_by", "fault", *marks]
-
-
 def _conversion_fault(prop: Property) -> Column:
     text = F.col("raw")[prop.name]
     faults = [F.lit(None).cast("string")]

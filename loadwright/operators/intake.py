@@ -72,9 +72,8 @@ def run_messages(runs: DataFrame, messages: DataFrame) -> DataFrame:
         F.when(is_single, F.min("request_id")).alias("request_id"),
         F.when(is_single, F.min(F.length("http_body"))).alias("body_length"),
     )
-    return runs.select("flow_run_id").distinct().join(found, "flow_run_id", "left").fillna(
-        {"messages": 0, "state": "missing"}
-    )
+    matched = runs.select("flow_run_id").distinct().join(found, "flow_run_id", "left")
+    return matched.fillna({"messages": 0, "state": "missing"})
 
 
 def request_states(events: DataFrame) -> DataFrame:

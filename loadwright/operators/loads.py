@@ -154,11 +154,8 @@ def _apply_changes(matched: DataFrame, schema: StructType, changed: Sequence[str
 
 
 def _assign(rows: DataFrame, schema: StructType, values: Mapping[str, Column], applies: Column) -> DataFrame:
-    assigned = {
-        name: F.when(
-            applies, value.cast(schema[name].dataType)
-        ).otherwise(F.col(name)) for name, value in values.items()
-    }
+    typed = {name: value.cast(schema[name].dataType) for name, value in values.items()}
+    assigned = {name: F.when(applies, value).otherwise(F.col(name)) for name, value in typed.items()}
     return rows.withColumns({**assigned, ACTION: F.when(applies, UPDATED).otherwise(KEPT)})
 
 

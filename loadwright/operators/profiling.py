@@ -30,9 +30,8 @@ def most_complete_rows(
     counted = rows.withColumn("filled_count", sum(F.col(name).isNotNull().cast("int") for name in columns))
     if newest is not None:
         counted = top_per_group(counted, group, [f"-{name}" for name in recency], newest, "_age").drop("_age")
-    return last_per_key(
-        counted, group, ["filled_count", *recency], [*group, *keep, "filled_count"]
-    ).where("filled_count > 0")
+    best = last_per_key(counted, group, ["filled_count", *recency], [*group, *keep, "filled_count"])
+    return best.where("filled_count > 0")
 
 
 def stitch_rows(rows: DataFrame, group: Sequence[str], columns: Sequence[str], recency: Sequence[str]) -> DataFrame:

@@ -71,7 +71,7 @@ class ImportStep(ReadingStep):
         """Store the judged records, and extend rejections to whole messages where the mode or a check asks for it."""
         mapping = partial(mapping, schema=self.record, tables=run.warehouse.read)
         judged = storage.materialize(imports.judge_records(records, mapping, self.rules, [self.key], run.bindings))
-        if self.skip_invalid_rows and not self.rules.can_stop:
+        if self.skip_invalid_rows and not self.rules.stopping_checks:
             return judged
         verdicts = self._table(run).companion("verdicts")
         verdicts.replace(imports.message_verdicts(landed, judged, [self.key], skip_invalid_rows=self.skip_invalid_rows))

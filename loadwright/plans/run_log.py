@@ -122,7 +122,7 @@ class RunLog:
         Returns the step runs concerned, with ``was_invalidated``. Loaded rows and log rows all stay.
         """
         changed = run_history.invalidate(self.step_runs(), scope, flow_id=flow_id, flow_run_id=flow_run_id)
-        amended = changed.where(F.col(ACTION) == UPDATED).drop(ACTION)
+        amended = storage.materialize(changed.where(F.col(ACTION) == UPDATED).drop(ACTION))
         self._runs.amend(amended.drop("_was_invalidated"))
         return amended.withColumnRenamed("_was_invalidated", "was_invalidated")
 

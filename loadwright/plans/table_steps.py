@@ -150,11 +150,9 @@ class DateDimension(Step):
     def run(self, run: RunContext) -> StepResult:
         anchors = run.read(self.anchor) if self.anchor else run.spark.range(1).select(literal(run.clock))
         table = run.warehouse.table(self.target)
-        days = calendar_days(
-            anchors, self.days_back, self.days_forward, self.column_names
-        ).withColumns(run.stamps(table))
+        days = calendar_days(anchors, self.days_back, self.days_forward, self.column_names)
         mode = Overwrite() if self.rebuild or not table.exists() else InsertIgnore(keys=["id"])
-        return written_result(mode.write(table, days))
+        return written_result(mode.write(table, days.withColumns(run.stamps(table))))
 
 
 @dataclass(frozen=True, kw_only=True)

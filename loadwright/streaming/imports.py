@@ -37,7 +37,7 @@ def import_messages(
     def load(records: DataFrame, batch_id: int) -> None:
         token = batch_token(name, batch_id)
         with cached(judge_records(records, mapping, rules, [key])) as judged:
-            if rules.can_stop:
+            if rules.stopping_checks:
                 verdicts = message_verdicts(judged.select(key).distinct(), judged, [key], skip_invalid_rows=True)
                 judged = reject_with_messages(judged, verdicts, [key])
             table.companion("quarantine").append(quarantined(judged, [key]), token)

@@ -49,9 +49,8 @@ class LiveTable:
         if not self._table.exists():
             return last_per_key(changes, self._keys, self._version)
         widened = self._table.read().unionByName(changes.limit(0), allowMissingColumns=True)
-        return loads.upsert(
-            widened, changes, self._keys, self._version, nulls_match=True, only_newer=True
-        ).drop(loads.ACTION)
+        current = loads.upsert(widened, changes, self._keys, self._version, nulls_match=True, only_newer=True)
+        return current.drop(loads.ACTION)
 
     def compact(self) -> None:
         """Fold the pending changes into the table, so that plain readers of it see them too."""

@@ -155,9 +155,8 @@ def test_statements_run_in_order_and_count_together_or_not_at_all(warehouse):
         text = f"{first}; {last} -- the end"
         return SqlScript(name="s", source="staging", target="ids", target_columns="id int", script=text)
 
-    assert run_step(
-        script("INSERT INTO IDENTIFIER(:target) SELECT sum(id) FROM IDENTIFIER(:target)"), warehouse
-    ).rows == 4
+    add_total = script("INSERT INTO IDENTIFIER(:target) SELECT sum(id) FROM IDENTIFIER(:target)")
+    assert run_step(add_total, warehouse).rows == 4
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
         run_step(
             script("INSERT INTO IDENTIFIER(:target) SELECT id FROM IDENTIFIER(:stored) WHERE id / 0 > 0"), warehouse
@@ -234,9 +233,8 @@ def test_a_calendar_is_extended_or_rebuilt(warehouse):
         return run_step(step, warehouse, clock=at(day)).rows
 
     assert [build("2021-01-03"), build("2021-01-04")] == [3, 1]
-    assert bag(
-        warehouse.read("days"), "id", "year", "week", "weekday_no", "weekend_flag"
-    )[1] == (20210103, 2021, 53, 6, 1)
+    days = bag(warehouse.read("days"), "id", "year", "week", "weekday_no", "weekend_flag")
+    assert days[1] == (20210103, 2021, 53, 6, 1)
     build("2020-02-29", rebuild=True)
     assert bag(warehouse.read("days"), "date") == [(date(2020, 2, 28),), (date(2020, 2, 29),), (date(2020, 3, 1),)]
 

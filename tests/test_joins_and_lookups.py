@@ -1,3 +1,5 @@
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,9 +38,8 @@ def test_a_key_with_a_third_of_the_rows_is_split_between_tasks(spark, operator):
 
 def test_a_lookup_reports_misses_and_never_multiplies_rows(countries):
     rows = frame("country string", ("Aland",), ("Atlantis",), ("Twin",), (None,))
-    assert bag(
-        look_up(rows, Lookup("country", countries, {"country": "name"}, "id", "id")), "country", "id", "lookup_fault"
-    ) == [
+    resolved = look_up(rows, Lookup("country", countries, {"country": "name"}, "id", "id"))
+    assert bag(resolved, "country", "id", "lookup_fault") == [
         (None, None, None),
         ("Aland", 1, None),
         ("Atlantis", None, "unknown_country"),
@@ -54,12 +55,10 @@ def test_a_lookup_can_replace_its_input_and_tolerate_misses(countries):
 
 
 def test_only_an_optional_lookup_is_skipped_without_its_column(countries):
-    rows = frame("other int", (1,))
-    assert "id" not in look_up(
-        rows, Lookup("country", countries, {"country": "name"}, "id", "id", optional=True)
-    ).columns
+    rows, lookup = frame("other int", (1,)), Lookup("country", countries, {"country": "name"}, "id", "id")
+    assert "id" not in look_up(rows, replace(lookup, optional=True)).columns
     with pytest.raises(ConfigurationError, match="country"):
-        look_up(rows, Lookup("country", countries, {"country": "name"}, "id", "id"))
+        look_up(rows, lookup)
 
 
 def test_nulls_match_only_on_request(countries):

@@ -42,9 +42,8 @@ def test_an_import_writes_target_quarantine_and_notes(spark, data_dir, tmp_path)
     messages.import_json_orders(spark, data_dir, str(tmp_path))
     hub = open_hub(spark, data_dir, str(tmp_path))
     ((run_id,),) = bag(RunLog(hub).step_runs(), "flow_run_id")
-    assert bag(
-        hub.read("purchase_orders"), "order_no", "order_date", "amount", "tags", "internal_note", "flow_run_id"
-    ) == [
+    orders = hub.read("purchase_orders")
+    assert bag(orders, "order_no", "order_date", "amount", "tags", "internal_note", "flow_run_id") == [
         ("IDLE", None, None, None, None, None),
         ("NEW", None, Decimal("2.50"), None, None, run_id),
         ("OLD", date(2024, 3, 1), Decimal("12345678.91"), None, "by hand", run_id),
@@ -55,9 +54,8 @@ def test_an_import_writes_target_quarantine_and_notes(spark, data_dir, tmp_path)
         (2, 1, "duplicate_in_request", '{"Number":"7"}'),
     ]
     notes = RunLog(hub).notes().where("context_data IS NOT NULL")
-    assert bag(
-        notes, "context_data", "message_type", "count_reads", "count_creates", "count_updates", "count_errors"
-    ) == [
+    counters = ["count_reads", "count_creates", "count_updates", "count_errors"]
+    assert bag(notes, "context_data", "message_type", *counters) == [
         ('{"request_id":0}', "SUCCESS", 2, 1, 1, 0),
         ('{"request_id":1}', "WARNING", 2, 0, 1, 1),
         ('{"request_id":2}', "ERROR", 2, 0, 0, 2),
@@ -66,9 +64,8 @@ def test_an_import_writes_target_quarantine_and_notes(spark, data_dir, tmp_path)
 
 def test_one_bad_record_keeps_its_whole_message_out(spark, data_dir, tmp_path):
     verdicts = messages.import_json_all_or_nothing(spark, data_dir, str(tmp_path))
-    assert bag(verdicts, "request_id", "verdict") == list(
-        enumerate(["loaded", "row_errors", "duplicate_keys", "no_content"])
-    )
+    expected = [(0, "loaded"), (1, "row_errors"), (2, "duplicate_keys"), (3, "no_content")]
+    assert bag(verdicts, "request_id", "verdict") == expected
     hub = open_hub(spark, data_dir, str(tmp_path))
     assert bag(hub.read("imported_orders"), "request_id", "order_no") == [(0, "NEW"), (0, "OLD")]
     failed = bag(RunLog(hub).notes().where("message_type = 'ERROR'"), "context_data")

@@ -17,9 +17,8 @@ def api(**schemas) -> ApiDocument:
 
 def test_the_envelope_is_found_at_any_depth():
     rows = {"type": "array", "x-object-alias": "things", "items": {"$ref": "#/components/schemas/Thing"}}
-    message = api(
-        Thing={"properties": {"Id": {}}}, Page={"properties": {"a": {}, "b": {"properties": {"c": rows}}}}
-    ).message("Page")
+    page = {"properties": {"a": {}, "b": {"properties": {"c": rows}}}}
+    message = api(Thing={"properties": {"Id": {}}}, Page=page).message("Page")
     assert (message.path, message.record.table) == (("b", "c"), "things")
 
 

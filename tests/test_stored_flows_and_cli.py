@@ -71,9 +71,8 @@ def data_dir(tmp_path_factory) -> str:
 
 def test_the_newest_version_runs_the_steps_its_users_configured(spark, data_dir, tmp_path):
     hub = open_hub(spark, data_dir, str(tmp_path))
-    assert bag(
-        start_stored_flows(hub, ["orders"], {"least": 2}), "flow_run_pos", "step_kind", "state", "result_count"
-    ) == [
+    log = start_stored_flows(hub, ["orders"], {"least": 2})
+    assert bag(log, "flow_run_pos", "step_kind", "state", "result_count") == [
         (1, "json_import", "success", 2),
         (2, "group", "error", 0),
         (3, "check", "error", 0),
