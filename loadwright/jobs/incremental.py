@@ -127,7 +127,7 @@ def invalidate_and_reload(spark: SparkSession, data_dir: str, warehouse_dir: str
         increment=SinceClock("modified_on"),
         target="order_versions",
         columns=["stage_id", "order_no", "modified_on", "amount", "status"],
-        mode=Upsert(keys=["stage_id"], order_by=["stage_id"]),
+        mode=Upsert(keys=["stage_id"], unique_source=True),
     )
     flow = Flow(
         "invalidate_and_reload", [WithControlTotals(name="load", step=transfer, totals={"target_rows": "count(*)"})]

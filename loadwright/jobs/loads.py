@@ -82,7 +82,7 @@ def load_on_duplicate_update(
         where="order_no IS NOT NULL",
         target="purchase_orders",
         columns=ORDER_VALUES,
-        mode=Upsert(keys=["order_no"], order_by=["stage_id"]),
+        mode=Upsert(keys=["order_no"], order_by=["stage_id"], nulls_match=False),
     )
     target = _target_after(step, open_hub(spark, data_dir, warehouse_dir), run_ids)
     return target.select(*ORDER_VALUES, "partner_id", "internal_note", "flow_run_id", "step_run_id")

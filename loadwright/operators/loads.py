@@ -4,8 +4,7 @@ The source's columns are the mapped ones: they overwrite, nulls too, and the tar
 compare as in SQL, where null matches nothing, unless ``nulls_match``. ``order_by`` gives the order in which source
 rows arrive and must tell any two of them apart. The result's ``_action`` says what happened to each row.
 
-The source is reduced to one row per key before it meets the target. Updates and inserts are separate joins,
-because unlike a full outer join they leave a large target unshuffled when the increment is small.
+The source is reduced to one row per key before it meets the target, so a frequent key weighs no more than a rare one.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -22,6 +21,9 @@ from loadwright.operators.ordering import first_per_key, last_per_key
 ACTION = "_action"
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 
+_ALONE = "_alone"
+_EXACT = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 
 def conform(rows: DataFrame, schema: StructType, defaults: Mapping[str, Expression] | None = None) -> DataFrame:
     """``rows`` with exactly the columns and types of a target; those they lack get their default, or null."""
@@ -63,20 +65,29 @@ def upsert(
     nulls_match: bool = False,
     insert_only: Sequence[str] = (),
     only_newer: bool = False,
+    small_source: bool = False,
 ) -> DataFrame:
     """Update the target rows that have a source row's key and insert the rest; the last source row per key wins.
 
     ``insert_only`` columns are set on new rows and never updated. With ``only_newer`` the target stores the
     ``order_by`` columns too and refuses older rows, so the order in which batches are applied does not matter.
+
+    A full outer join reads and shuffles each side once. It cannot broadcast, so for a ``small_source`` updates and
+    inserts are separate joins, of which the one can leave the target unshuffled and the other reads only its keys.
     """
-    winners = _mapped(_one_per_key(source, keys, order_by, last_per_key, nulls_match), target, order_by)
-    changed = [name for name in winners.columns if name not in (*keys, *insert_only)]
-    matched = _with_changes(target, winners, keys, nulls_match)
-    applies = F.col("_change").isNotNull()
+    winners = _one_per_key(source, keys, order_by, last_per_key, nulls_match)
+    mapped = _mapped(winners, target, order_by).columns
+    changes = winners.select(*keys, _ALONE, F.struct(*mapped).alias("_change"))
+    existing = target.withColumn("_exists", F.lit(True))
+    paired = (_pair_in_two_joins if small_source else _pair_in_one_join)(existing, changes, keys, nulls_match)
+
+    is_new, applies = F.col("_exists").isNull(), F.col("_change").isNotNull()
     if only_newer:
         applies &= F.struct(*(f"_change.{name}" for name in order_by)) >= F.struct(*order_by)
-    new_rows = drop_listed(winners, target, keys, nulls_match=nulls_match)
-    return _apply_changes(matched, target.schema, changed, applies).unionByName(_inserted(new_rows, target))
+    values = {name: F.col(f"_change.{name}") for name in mapped}
+    values.update({name: F.when(is_new, values[name]).otherwise(F.col(name)) for name in insert_only})
+    action = F.when(is_new, INSERTED).otherwise(UPDATED)
+    return _assign(paired, target.schema, values, applies, action).select(*target.columns, ACTION)
 
 
 def merge(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -92,7 +103,9 @@ def update_from(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> D
     per_key = changes.groupBy(*keys).agg(F.count("*").alias("_rows"), *(F.first(name).alias(name) for name in changed))
     complaint = F.concat(F.lit("Several source rows match the target row "), F.to_json(F.struct(*keys)))
     applies = F.when(F.col("_change._rows") > 1, F.raise_error(complaint)).otherwise(F.col("_change").isNotNull())
-    return _apply_changes(_with_changes(target, per_key, keys, False), target.schema, changed, applies)
+    matched = attach(target, per_key.select(*keys, F.struct("*").alias("_change")), keys)
+    values = {name: F.col(f"_change.{name}") for name in changed}
+    return _assign(matched, target.schema, values, applies).drop("_change")
 
 
 def update_where(target: DataFrame, where: Expression, assignments: Mapping[str, Expression]) -> DataFrame:
@@ -132,31 +145,43 @@ def _one_per_key(
     source: DataFrame, keys: Sequence[str], order_by: Sequence[str], pick: Callable, nulls_match: bool = False
 ) -> DataFrame:
     _require_keys(source, keys)
-    if nulls_match:
-        return pick(source, keys, order_by)
-    # A row with a null in its key collides with nothing, so it forms a group of its own.
-    alone = F.when(any_of(F.col(name).isNull() for name in keys), F.struct(*order_by))
-    return pick(source.withColumn("_alone", alone), [*keys, "_alone"], order_by).drop("_alone")
+    rows = source.withColumn(_ALONE, F.lit("") if nulls_match else _alone(keys, F.to_json(F.struct(*order_by), _EXACT)))
+    # If the keys alone tell any two rows apart, there is nothing to choose.
+    return rows if set(order_by) <= set(keys) else pick(rows, [*keys, _ALONE], order_by)
+
+
+def _alone(keys: Sequence[str], identity: Column) -> Column:
+    """A row with a null in its key collides with nothing. This further key puts each in a group of its own."""
+    return F.when(any_of(F.col(name).isNull() for name in keys), identity).otherwise("")
 
 
 def _mapped(source: DataFrame, target: DataFrame, order_by: Sequence[str]) -> DataFrame:
-    mapped = source.drop(*(name for name in order_by if name not in target.columns))
+    mapped = source.drop(_ALONE, *(name for name in order_by if name not in target.columns))
     _require_columns(target.columns, mapped.columns, "The target has no columns")
     return mapped
 
 
-def _with_changes(target: DataFrame, changes: DataFrame, keys: Sequence[str], nulls_match: bool) -> DataFrame:
-    return attach(target, changes.select(*keys, F.struct("*").alias("_change")), keys, nulls_match=nulls_match)
+def _pair_in_one_join(target: DataFrame, changes: DataFrame, keys: Sequence[str], nulls_match: bool) -> DataFrame:
+    incoming = {name: f"_incoming_{name}" for name in keys}
+    if nulls_match:
+        same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in incoming.items()]
+    else:
+        same_key = [F.col(name) == F.col(other) for name, other in incoming.items()]
+        same_key.append(_alone(keys, F.to_json(F.struct(*target.columns))) == F.col(_ALONE))
+    return target.join(changes.withColumnsRenamed(incoming), same_key, "full")
 
 
-def _apply_changes(matched: DataFrame, schema: StructType, changed: Sequence[str], applies: Column) -> DataFrame:
-    return _assign(matched, schema, {name: F.col(f"_change.{name}") for name in changed}, applies).drop("_change")
+def _pair_in_two_joins(target: DataFrame, changes: DataFrame, keys: Sequence[str], nulls_match: bool) -> DataFrame:
+    new = drop_listed(changes, target, keys, nulls_match=nulls_match).select("_change")
+    return attach(target, changes, keys, nulls_match=nulls_match).unionByName(new, allowMissingColumns=True)
 
 
-def _assign(rows: DataFrame, schema: StructType, values: Mapping[str, Column], applies: Column) -> DataFrame:
+def _assign(
+    rows: DataFrame, schema: StructType, values: Mapping[str, Column], applies: Column, action: Column | str = UPDATED
+) -> DataFrame:
     typed = {name: value.cast(schema[name].dataType) for name, value in values.items()}
     assigned = {name: F.when(applies, value).otherwise(F.col(name)) for name, value in typed.items()}
-    return rows.withColumns({**assigned, ACTION: F.when(applies, UPDATED).otherwise(KEPT)})
+    return rows.withColumns({**assigned, ACTION: F.when(applies, action).otherwise(KEPT)})
 
 
 def _inserted(rows: DataFrame, target: DataFrame, defaults: Mapping[str, Expression] | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from loadwright import storage
 from loadwright.functions.expressions import Expression
 from loadwright.operators import loads
 from loadwright.operators.conditional_merge import Match, describe_conflicts, merge_on_condition
-from loadwright.sources.tables import Table, Written
+from loadwright.sources.tables import Table, Written, is_small
 
 ARRIVAL = "_arrival"
 
@@ -53,15 +53,27 @@ class Overwrite(LoadMode):
 
 @dataclass(frozen=True, kw_only=True)
 class Upsert(LoadMode):
-    """Update the rows that match on ``keys`` and insert the rest; see ``operators.loads.upsert``."""
+    """Update the rows that match on ``keys`` and insert the rest; see ``operators.loads.upsert``.
+
+    ``unique_source`` promises that no two rows have the same key, which saves looking for the last of each.
+    """
 
     keys: Sequence[str]
     nulls_match: bool = True
     insert_only: Sequence[str] = ()
+    unique_source: bool = False
 
     def next_state(self, target: DataFrame, rows: DataFrame) -> DataFrame:
-        options = {"nulls_match": self.nulls_match, "insert_only": self.insert_only}
-        return loads.upsert(target, _ordered(rows), self.keys, [ARRIVAL], **options)
+        source, order_by = (rows.drop(ARRIVAL), self.keys) if self.unique_source else (_ordered(rows), [ARRIVAL])
+        return loads.upsert(
+            target,
+            source,
+            self.keys,
+            order_by,
+            nulls_match=self.nulls_match,
+            insert_only=self.insert_only,
+            small_source=not is_small(target) and is_small(rows),
+        )
 
 
 @dataclass(frozen=True, kw_only=True)

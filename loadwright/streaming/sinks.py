@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from loadwright.operators import loads
 from loadwright.operators.ordering import last_per_key
 from loadwright.session import temporary_settings
-from loadwright.sources.tables import Table, Warehouse
+from loadwright.sources.tables import Table, Warehouse, is_small
 
 
 class LiveTable:
@@ -49,8 +49,8 @@ class LiveTable:
         if not self._table.exists():
             return last_per_key(changes, self._keys, self._version)
         widened = self._table.read().unionByName(changes.limit(0), allowMissingColumns=True)
-        current = loads.upsert(widened, changes, self._keys, self._version, nulls_match=True, only_newer=True)
-        return current.drop(loads.ACTION)
+        options = {"nulls_match": True, "only_newer": True, "small_source": not is_small(widened)}
+        return loads.upsert(widened, changes, self._keys, self._version, **options).drop(loads.ACTION)
 
     def compact(self) -> None:
         """Fold the pending changes into the table, so that plain readers of it see them too."""

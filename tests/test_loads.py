@@ -4,6 +4,7 @@ import json
 import random
 from collections import defaultdict
 from datetime import date, timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import PySparkException
@@ -26,27 +27,32 @@ def source():
     return frame(SOURCE, (2, "B", 1), (3, "C", 2), (2, "Z", 3), (3, "D", 4))
 
 
+@pytest.fixture(params=[False, True], ids=["one join", "two joins"])
+def upsert(request):
+    return partial(loads.upsert, small_source=request.param)
+
+
 def test_append(target):
     assert bag(loads.append(target, frame("id int", (2,))))[1:] == [(2, None, None, "inserted"), (2, "b", "y", "kept")]
 
 
-def test_upsert_keeps_unmapped_columns_and_can_be_repeated(target, source):
-    once = loads.upsert(target, source, ["id"], ["seq"])
+def test_upsert_keeps_unmapped_columns_and_can_be_repeated(upsert, target, source):
+    once = upsert(target, source, ["id"], ["seq"])
     assert bag(once) == [(1, "a", "x", "kept"), (2, "Z", "y", "updated"), (3, "D", None, "inserted")]
-    twice = loads.upsert(once.drop(loads.ACTION), source, ["id"], ["seq"])
+    twice = upsert(once.drop(loads.ACTION), source, ["id"], ["seq"])
     assert bag(twice, *target.columns) == bag(once, *target.columns)
 
 
-def test_null_keys_collide_only_if_nulls_match():
+def test_null_keys_collide_only_if_nulls_match(upsert):
     target, source = frame("id int, val string", (None, "a")), frame(SOURCE, (None, "b", 1), (None, "c", 2))
-    assert bag(loads.upsert(target, source, ["id"], ["seq"]), "val") == [("a",), ("b",), ("c",)]
-    assert bag(loads.upsert(target, source, ["id"], ["seq"], nulls_match=True)) == [(None, "c", "updated")]
+    assert bag(upsert(target, source, ["id"], ["seq"]), "val") == [("a",), ("b",), ("c",)]
+    assert bag(upsert(target, source, ["id"], ["seq"], nulls_match=True)) == [(None, "c", "updated")]
 
 
-def test_an_older_row_does_not_undo_a_newer_one():
+def test_an_older_row_does_not_undo_a_newer_one(upsert):
     target = frame(SOURCE, (1, "new", 5), (2, "old", 1), (3, "by hand", None))
     source = frame(SOURCE, (1, "late", 4), (2, "next", 2), (3, "first", 3))
-    assert bag(loads.upsert(target, source, ["id"], ["seq"], only_newer=True), "id", "val") == [
+    assert bag(upsert(target, source, ["id"], ["seq"], only_newer=True), "id", "val") == [
         (1, "new"),
         (2, "next"),
         (3, "first"),
@@ -74,9 +80,9 @@ def test_assignments_see_the_row_as_it_was(target):
     assert bag(swapped) == [(1, "x", "a", "updated"), (2, "b", "y", "kept")]
 
 
-def test_a_mapping_must_hold_the_keys_and_fit_the_target(target, source):
+def test_a_mapping_must_hold_the_keys_and_fit_the_target(upsert, target, source):
     with pytest.raises(ConfigurationError, match="match columns.*note"):
-        loads.upsert(target, source, ["id", "note"], ["seq"])
+        upsert(target, source, ["id", "note"], ["seq"])
     with pytest.raises(ConfigurationError, match="no columns.*seq"):
         loads.append(target, source)
 

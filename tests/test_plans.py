@@ -67,9 +67,14 @@ def test_a_mark_reaches_the_scan(spark, sample_hub, tmp_path):
     assert "GreaterThanOrEqual(loaded_on,2024-05-01" in plans[1].partition("PushedFilters")[2]
 
 
+def test_an_upsert_reads_and_shuffles_each_side_once(spark, sample_hub):
+    hub = open_hub(spark, sample_hub)
+    source = hub.read("staged_orders").select("order_no", "status", "stage_id")
+    plan = physical_plan(loads.upsert(hub.read("purchase_orders"), source, ["order_no"], ["stage_id"]))
+    assert (plan.count("FileScan"), shuffles_by_key(plan), plan.count("partial_max_by")) == (2, 2, 1)
+
+
 def test_a_small_upsert_shuffles_no_more_of_the_target_than_its_keys(spark, sample_hub):
-    target = open_hub(spark, sample_hub).read("purchase_orders")
-    plan = physical_plan(
-        loads.upsert(target, frame("order_no string, status string, n int", ("A", "open", 1)), ["order_no"], ["n"])
-    )
-    assert re.search(r"BroadcastHashJoin .*LeftOuter.*\n.*FileScan parquet", plan)
+    target, source = open_hub(spark, sample_hub).read("purchase_orders"), frame("order_no string, n int", ("A", 1))
+    plan = physical_plan(loads.upsert(target, source, ["order_no"], ["n"], small_source=True))
+    assert re.search(r"BroadcastHashJoin .*LeftOuter.*\n(.*Project.*\n)?.*FileScan parquet", plan)
