@@ -14,7 +14,7 @@ anything else              a string; ``#`` is put before a leading ``{``, ``[``
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column
@@ -24,7 +24,10 @@ from loadwright.functions.expressions import let, quoted
 
 NULL = "#null"
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_DAMAGE = "[damage]"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _DAMAGE}
+
+# All repetition is possessive or atomic, so matching takes linear time and no stack, however long the text is.
 _STRING_BODY = r'(?>[^"\\]*)(?:\\.[^"\\]*)*+'
 _PUNCTUATION = r"[,:{}\[\] \t\n\r]*"
 _LITERAL = r"(?>-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null)"
@@ -32,6 +35,7 @@ _RESERVED_START = r"[{\[#]|\\u00(?:7[bB]|5[bB]|23)"
 _PLAIN_STRETCH = rf'(?>{_PUNCTUATION})(?:"(?!{_RESERVED_START}){_STRING_BODY}"{_PUNCTUATION})*+'
 # Each match skips what needs no mark and ends on one token that does; \G keeps the scan out of strings.
 _UNMARKED = rf'\G({_PLAIN_STRETCH})(?:({_LITERAL})(?!\s*:)|"({_STRING_BODY})")'
+# The reverse: skip to the next marked token, and capture it without its mark.
 _MARKED = rf'\G((?:[^"]++|"(?!#){_STRING_BODY}")*+)(?:"#({_LITERAL})"|(")#({_STRING_BODY}"))'
 # When Spark copies a nested value, it escapes characters beyond the basic plane as surrogate pairs.
 _UNESCAPE_PAIRS = r"""
@@ -52,14 +56,13 @@ _TYPE_PATTERNS = {
 
 def parse(document: Column) -> Column:
     """The node of a JSON text; null unless all of the text is one valid JSON value."""
-    return let(_parse_followed_by(document, "0", "string"), lambda both: F.when(F.get(both, 1) == "0", F.get(both, 0)))
+    return _parse_whole(document, "string", "0", lambda sentinel: sentinel)
 
 
 def parse_members(document: Column, names: Sequence[str]) -> Column:
     """``members(parse(document), names)`` in one pass; null unless all of the text is one valid JSON object."""
     keys = [scalar_node(name) for name in names]
-    parsed = _parse_followed_by(document, json.dumps({keys[0]: 0}), _string_struct(keys))
-    found = let(parsed, lambda both: F.when(F.get(both, 1)[keys[0]] == "0", F.get(both, 0)))
+    found = _parse_whole(document, _string_struct(keys), json.dumps({keys[0]: 0}), lambda sentinel: sentinel[keys[0]])
     return F.when(document.rlike(r"\A\s*\{"), found.cast(_string_struct(names)))
 
 
@@ -179,10 +182,20 @@ def to_json(node: Column) -> Column:
     return _unmarked(_embedded(node))
 
 
-def _parse_followed_by(document: Column, sentinel: str, value_type: str) -> Column:
-    """No bare 0 survives marking, so finding the sentinel's in second place proves that the text was one value."""
+def _parse_whole(document: Column, value_type: str, sentinel: str, zero_in: Callable[[Column], Column]) -> Column:
+    """Parse the marked text as the first element of ``{"[": [<text>, <sentinel>]}``.
+
+    Neither that key nor a bare 0 survives marking. So if Spark reports no damage and the sentinel's 0 is found in
+    second place, the text was exactly one value.
+    """
     marked = F.regexp_replace(document, _UNMARKED, '$1"#$2$3"')
-    return F.from_json(F.concat(F.lit("["), marked, F.lit(f",{sentinel}]")), f"array<{value_type}>", _STRICT)
+    wrapped = F.concat(F.lit('{"[":['), marked, F.lit(f",{sentinel}]}}"))
+    parsed = F.from_json(wrapped, f"`[` array<{value_type}>, `{_DAMAGE}` string", _STRICT)
+
+    def checked(found: Column) -> Column:
+        return F.when(found[_DAMAGE].isNull() & (zero_in(F.get(found["["], 1)) == "0"), F.get(found["["], 0))
+
+    return let(parsed, checked)
 
 
 def _string_struct(names: Sequence[str]) -> str:

@@ -66,6 +66,7 @@ def test_refuses_what_lenient_parsers_accept():
     broken = ["", " ", '{"a":1} x', '{"a":1}{"a":2}', "1,0", '{"a":1},{"a":0}', '{"a":1},{"a":0}]', "[1],0]", "{'a':1}"]
     broken += ['{"a":NaN}', '{"a":-Infinity}', '{"a":01}', '{"a":1.}', '{"a":+1}', "{1:2}", "{null:2}", '{"a":1,}']
     broken += ['{"a":"\n"}', '{"a":"\\x"}', '﻿{"a":1}', '{"a":1}/**/', '{"a":1,"b":"\\x"}', '{"a":1,"b":[1,]}', None]
+    broken += ['{"a":[1,,]}', '{"a":"\\x,"b":1}', '{"a":1}],"[":[{"a":2}']
     assert set(evaluate(J.parse, broken)) == {None}
     assert set(evaluate(lambda text: J.parse_members(text, ["a"]), broken)) == {None}
 
