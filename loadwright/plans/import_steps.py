@@ -58,6 +58,13 @@ class ImportStep(ReadingStep):
     def _arrival(self) -> list[str]:
         return ["landed_on", self.key, "row_no"]
 
+    @property
+    def _judges_whole_messages(self) -> bool:
+        return not self.skip_invalid_rows or bool(self.rules.stopping_checks)
+
+    def _worth_storing(self, judged: DataFrame) -> DataFrame:
+        return judged
+
     def _table(self, run: RunContext) -> Table:
         return run.warehouse.table(self.target or self.record.table)
 
@@ -70,8 +77,9 @@ class ImportStep(ReadingStep):
     def _judge(self, run: RunContext, landed: DataFrame, records: DataFrame, mapping: Callable) -> DataFrame:
         """Store the judged records, and extend rejections to whole messages where the mode or a check asks for it."""
         mapping = partial(mapping, schema=self.record, tables=run.warehouse.read)
-        judged = storage.materialize(imports.judge_records(records, mapping, self.rules, [self.key], run.bindings))
-        if self.skip_invalid_rows and not self.rules.stopping_checks:
+        judged = imports.judge_records(records, mapping, self.rules, [self.key], run.bindings)
+        judged = storage.materialize(self._worth_storing(judged))
+        if not self._judges_whole_messages:
             return judged
         verdicts = self._table(run).companion("verdicts")
         verdicts.replace(imports.message_verdicts(landed, judged, [self.key], skip_invalid_rows=self.skip_invalid_rows))
@@ -126,6 +134,13 @@ class JsonImport(ImportStep):
         run.note_all(notes)
         return written_result(written, mark)
 
+    def _worth_storing(self, judged: DataFrame) -> DataFrame:
+        """A record is there three times besides its converted values. Keep only what later writes still need."""
+        if not self._judges_whole_messages:
+            judged = judged.withColumn("record", F.when(F.col("rejection").isNotNull(), F.col("record")))
+        has_children = any(prop.child_schema for prop in self.record.properties)
+        return judged.drop("raw") if has_children else judged.drop("raw", "nodes")
+
     def _account(self, run: RunContext, judged: DataFrame, before: DataFrame) -> DataFrame:
         """Store the outcome of each record, and return the notes to log once the load has succeeded."""
         table = self._table(run)

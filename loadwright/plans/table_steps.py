@@ -128,8 +128,7 @@ class DatabaseLoad(ReadingStep):
     def run(self, run: RunContext) -> StepResult:
         rows, mark = self.read(run)
         mapped = map_columns(rows, _stamped_mapping(run, rows, self.columns), run.bindings)
-        self.database.write(normalize_blanks(mapped, self.blanks), self.target, self.batch_size)
-        count = rows.count()
+        count = self.database.write(normalize_blanks(mapped, self.blanks), self.target, self.batch_size)
         return written_result(Written(count, count), mark)
 
 

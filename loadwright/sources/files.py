@@ -8,8 +8,14 @@ from pyspark.sql.types import StructType
 
 from loadwright.errors import require_choice
 
-# RFC 4180 quoting, where a backslash is an ordinary character, and no trimming.
-_CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# RFC 4180 quoting, in which the quote is the only special character, and no trimming.
+_CSV = {
+    "header": True,
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 WRITE_OPTIONS = {

@@ -36,7 +36,7 @@ def import_messages(
 
     def load(records: DataFrame, batch_id: int) -> None:
         token = batch_token(name, batch_id)
-        with cached(judge_records(records, mapping, rules, [key])) as judged:
+        with cached(judge_records(records, mapping, rules, [key]).drop("raw", "nodes")) as judged:
             if rules.stopping_checks:
                 verdicts = message_verdicts(judged.select(key).distinct(), judged, [key], skip_invalid_rows=True)
                 judged = reject_with_messages(judged, verdicts, [key])

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from loadwright import storage
@@ -81,7 +82,7 @@ def test_only_a_small_scan_is_spread(spark, tmp_path, monkeypatch):
 
 @pytest.mark.parametrize("file_format", ["csv", "json"])
 def test_values_survive_files_except_empty_text_in_csv(spark, tmp_path, file_format):
-    texts = [*TEXTS, '"', '""', '\\"', "\n", "\r", "a\0b", "﻿a", "a b", "x" * 100_000]
+    texts = [*TEXTS, '"', '""', '\\"', "\n", "\r", 'a\0"b', "﻿a", "a b", "x" * 100_000]
     columns = "text string, time timestamp_ntz, amount decimal(18,2), last string"
     rows = frame(
         columns, *((text, at("2024-03-10 02:30:00.000001"), Decimal("9999999999999999.99"), text) for text in texts)
@@ -143,3 +144,26 @@ def test_chunks_add_up_to_the_table(spark, database, column, chunk_size):
 def test_chunks_of_an_uneven_key_are_even(spark, database):
     chunks = database[0].read(spark, "things", "id", 20).groupBy(F.spark_partition_id()).count()
     assert bag(chunks, "count") == [(20,)] * 5
+
+
+def test_rows_that_a_repeated_task_commits_twice_are_published_once(spark, database, monkeypatch):
+    connection, rows, jdbc = database[0], spark.range(5), DataFrameWriter.jdbc
+
+    def commit_twice(writer, url, table, mode, options):
+        monkeypatch.undo()
+        jdbc(writer, url, table, mode, options)
+        jdbc(writer, url, table, "append", options)
+
+    connection.write(spark.range(5, 6), "once")
+    monkeypatch.setattr(DataFrameWriter, "jdbc", commit_twice)
+    assert connection.write(rows, "once") == 5
+    assert bag(connection.read(spark, "once", "id")) == bag(spark.range(6))
+
+
+def test_a_database_write_that_fails_halfway_leaves_nothing_behind(spark, database):
+    connection = database[0]
+    failing = spark.range(0, 8, 1, 8).selectExpr("IF(id = 7, raise_error('last task'), id) AS id")
+    with pytest.raises(Exception, match="last task"):
+        connection.write(failing, "halfway")
+    names = spark.read.jdbc(connection.url, "(SELECT tablename FROM sys.systables) names")
+    assert names.where("tablename LIKE 'HALFWAY%'").isEmpty()
