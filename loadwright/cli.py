@@ -96,8 +96,8 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _list_jobs(_: argparse.Namespace) -> int:
-    for name, job in find_jobs().items():
-        print(f"{name:28}{inspect.getdoc(job).splitlines()[0].replace('``', '')}")
+    purposes = {name: inspect.getdoc(job).splitlines()[0].replace("``", "") for name, job in find_jobs().items()}
+    sys.stdout.write("".join(f"{name:28}{purpose}\n" for name, purpose in purposes.items()))
     return 0
 
 
