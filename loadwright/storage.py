@@ -5,7 +5,7 @@ Everything goes through Hadoop's file system layer, so any location that Spark c
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
 
@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from loadwright.errors import ConfigurationError
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this process."""
@@ -51,10 +53,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     scratch = fresh_path(spark, "scratch")
-    rows.write.parquet(scratch)
+    stored = _write_and_read(rows, scratch)
     file_system, location = _locate(spark, scratch)
     file_system.deleteOnExit(location)
-    return spark.read.schema(rows.schema).parquet(scratch)
+    return stored
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Store]:
+    """A function like ``materialize`` whose files are removed as soon as the ``with`` block ends."""
+    folder = fresh_path(spark, "scratch")
+    try:
+        yield lambda rows: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        file_system, location = _locate(spark, folder)
+        file_system.delete(location, True)
 
 
 def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, object]:
@@ -127,6 +140,11 @@ def read_file(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
