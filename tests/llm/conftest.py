@@ -1,6 +1,3 @@
-import os
-from pathlib import Path
-
 import pytest
 
 from loadwright.session import temporary_settings
@@ -13,5 +10,5 @@ def few_partitions(spark):
 
 
 @pytest.fixture(scope="session")
-def sample_corpus() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def sample_corpus(sample_hub) -> str:
+    return sample_hub
