@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadwright import storage
 from loadwright.llm.arrays import Batches, as_binary, changes, concatenated, slices
 
 # One bucket per so many bytes of text keeps a bucket's index the same size in any corpus.
@@ -36,11 +37,12 @@ class Anchors(NamedTuple):
     is_reference: np.ndarray
 
 
-def find_hits(corpus: DataFrame, anchors_of: Callable[[pa.Array], Anchors]) -> DataFrame:
+def find_hits(corpus: DataFrame, anchors_of: Callable[[pa.Array], Anchors], store: storage.Store) -> DataFrame:
     """``doc``, ``text`` and ``hits`` of the documents that have any.
 
     The hits are the sorted positions of all anchors whose fingerprint occurs at least twice, once or more as a
-    reference. A few others come with them, so the caller has to compare the texts.
+    reference. A few other fingerprints come with them, so the caller has to compare the texts. Anchors with equal
+    fingerprints are hits either all or not at all.
     """
     texts = corpus.select("doc", "text")
     buckets = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TEXT_BYTES_PER_BUCKET + 1
@@ -48,7 +50,7 @@ def find_hits(corpus: DataFrame, anchors_of: Callable[[pa.Array], Anchors]) -> D
     packed = texts.mapInArrow(partial(_pack, anchors_of, buckets), "bucket bigint, phase bigint, entries binary")
     in_order = packed.repartition("bucket").sortWithinPartitions("bucket", "phase")
     hits = in_order.mapInArrow(_probe, "doc bigint, position int")
-    return texts.join(hits.groupBy("doc").agg(F.sort_array(F.collect_list("position")).alias("hits")), "doc")
+    return texts.join(store(hits.groupBy("doc").agg(F.sort_array(F.collect_list("position")).alias("hits"))), "doc")
 
 
 def _pack(anchors_of: Callable[[pa.Array], Anchors], buckets: int, batches: Batches) -> Iterator[pa.RecordBatch]:

@@ -90,11 +90,11 @@ def join_words(words: pa.ListArray) -> pa.Array:
     return pc.binary_join(words, pa.scalar(" ", words.type.value_type))
 
 
-def phrases(words: pa.ListArray, owner: np.ndarray, *spans: tuple[np.ndarray, np.ndarray]) -> list[pa.Array]:
-    """For each span, the words from start to end of the texts ``owner``, joined by single spaces."""
+def phrases(words: pa.ListArray, owner: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    """The words from ``start`` up to ``end`` of the texts ``owner``, joined by single spaces."""
     data, bounds = concatenated(pc.binary_join_element_wise(words.values.cast(pa.binary()), b"", b" "))
     first = words.offsets.to_numpy()[owner]
-    return [excerpts(data, bounds[first + start], bounds[first + end] - 1) for start, end in spans]
+    return excerpts(data, bounds[first + start], bounds[first + end] - 1).view(pa.string())
 
 
 def xxh64(values: pa.Array, seed: int = 0) -> np.ndarray:
@@ -112,6 +112,15 @@ def rolling_hashes(values: np.ndarray, width: int) -> np.ndarray:
     return (sums[width:] - sums[:count]) * unshift * np.uint64(_HASH_BASE)
 
 
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of every ``width`` consecutive values."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
 def integer_table(names: Sequence[str], rows: Sequence[tuple]) -> pa.Table:
     """A table of 64-bit integers, also if there are no rows."""
     return pa.table(list(np.array(rows, np.int64).reshape(-1, len(names)).T), names=list(names))

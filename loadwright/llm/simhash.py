@@ -63,7 +63,7 @@ def _sign(shingle_words: int, batches: arrays.Batches) -> Iterator[pa.RecordBatc
         lengths = words.value_lengths().to_numpy()
         counts = np.maximum(lengths - shingle_words + 1, np.minimum(lengths, 1))
         owner, start = arrays.unroll(counts)
-        (shingles,) = arrays.phrases(words, owner, (start, np.minimum(start + shingle_words, lengths[owner])))
+        shingles = arrays.phrases(words, owner, start, np.minimum(start + shingle_words, lengths[owner]))
         fingerprints = _majority(arrays.xxh64(shingles, SHINGLE_SEED), counts)
         yield batch.select(["doc", "doc_id"]).append_column("fingerprint", pa.array(fingerprints.view(np.int64)))
 

@@ -4,8 +4,9 @@ Every text is cut into blocks of half a window, so each window holds a whole one
 rolling stretch of that length probes them. A hit travels to its block's bucket with the words around it, and is
 extended there in both directions against earlier hits. Extensions on one diagonal are chained to maximal repeats.
 
-The hits of a block that is too common for one task are split by window. Those are extended already, and the earliest
-of each is found by an aggregate.
+Where a window holds several hits, only that with the least hash answers for it, which is the same one in all its
+occurrences. The hits of a block that is too common for one task are split into single windows, of which a task sends
+on only its own first ones.
 """
 
 import re
@@ -15,7 +16,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,18 +23,18 @@ from loadwright import storage
 from loadwright.llm import arrays
 from loadwright.llm.anchors import Anchors, find_hits
 from loadwright.llm.corpus import merge_spans, numbered, require_between, spans_per_document, with_results, workspace
-from loadwright.operators.joins import attach
 
 MAX_BUCKET_HITS = 2048
 
 _WORD_AND_SPACE = re.compile(rb"\S+\s*")
 _REPEAT = "doc bigint, start bigint, end bigint, source bigint, shift bigint"
-_HITS_AT_ONCE = 4096
+# A block ``at`` some word, in a ``text`` that has ``lead`` words before it and spans the windows that it answers for.
+_HIT = "doc bigint, at bigint, lead bigint, bucket bigint, text string"
 
 
 @dataclass(frozen=True)
 class _Shape:
-    """The words of a window, of a block, and of the margin that a hit takes along on either side."""
+    """The words of a window, of a block, and of the margin by which a window can reach beyond a block."""
 
     window: int
 
@@ -83,22 +83,12 @@ def find_repeats(docs: DataFrame, window: int = 20, max_bucket_hits: int = MAX_B
 def _repeats(corpus: DataFrame, window: int, max_bucket_hits: int, store: storage.Store) -> DataFrame:
     require_between("window", window, 1)
     shape = _Shape(window)
-    hit = find_hits(corpus, partial(_blocks_and_probes, shape.block))
-    hits = store(hit.mapInArrow(partial(_with_margins, shape), "doc bigint, at bigint, bucket bigint, text string"))
+    hit = find_hits(corpus, partial(_blocks_and_probes, shape.block), store)
+    hits = store(hit.mapInArrow(partial(_with_context, shape), _HIT))
     crowded = store(hits.groupBy("bucket").count().where(F.col("count") > max_bucket_hits).hint("rebalance"))
-    in_buckets = hits.join(crowded, "bucket", "left_anti").repartition("bucket").sortWithinPartitions("bucket")
-    extended = in_buckets.mapInArrow(partial(_extend_hits, shape), _REPEAT)
-    split = _match_windows(hits.join(crowded, "bucket", "left_semi"), shape, store)
-    return merge_spans(extended.unionByName(split), "source", "shift")
-
-
-def _match_windows(hits: DataFrame, shape: _Shape, store: storage.Store) -> DataFrame:
-    windows = hits.mapInArrow(partial(_split_windows, shape), "doc bigint, start bigint, text binary")
-    windows = store(windows.select("doc", "start", F.unhex(F.sha2("text", 256)).alias("words")))
-    place = F.struct("doc", "start")
-    earliest = windows.groupBy("words").agg(F.min(place).alias("first"))
-    later = attach(windows, earliest, ["words"], "inner").where(F.col("first") < place)
-    return later.selectExpr("doc", "start", f"start + {shape.window} AS end", "first.doc AS source", "first.start - start AS shift")
+    routed = hits.join(crowded, "bucket", "left").mapInArrow(partial(_split_crowded, shape), f"{_HIT}, source bigint, shift bigint")
+    in_buckets = routed.repartition("bucket").sortWithinPartitions("bucket", "doc", "at")
+    return merge_spans(in_buckets.mapInArrow(partial(_extend_hits, shape), _REPEAT), "source", "shift")
 
 
 def _blocks_and_probes(block: int, texts: pa.Array) -> Anchors:
@@ -110,47 +100,76 @@ def _blocks_and_probes(block: int, texts: pa.Array) -> Anchors:
     return Anchors(owner, position, fingerprints[words.offsets.to_numpy()[owner] + position], position % block == 0)
 
 
-def _with_margins(shape: _Shape, batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
+def _with_context(shape: _Shape, batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
     for batch in arrays.slices(batches, arrays.SLICE_BYTES // 4):
         words = arrays.split_words(batch["text"])
         owner, _ = arrays.unroll(batch["hits"].value_lengths().to_numpy())
         at = batch["hits"].flatten().to_numpy().astype(np.int64)
-        end = np.minimum(at + shape.window, words.value_lengths().to_numpy()[owner])
-        blocks, texts = arrays.phrases(words, owner, (at, at + shape.block), (np.maximum(at - shape.margin, 0), end))
-        bucket = arrays.xxh64(blocks).view(np.int64)
-        yield pa.record_batch({"doc": batch["doc"].take(owner), "at": at, "bucket": bucket, "text": texts.view(pa.string())})
-
-
-def _split_windows(shape: _Shape, batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
-    """The windows around hits. Neighbouring hits share most of theirs, which a slice gives only once."""
+        bucket = arrays.xxh64(arrays.phrases(words, owner, at, at + shape.block)).view(np.int64)
+        hit, first, last = _assign_windows(words, owner, at, bucket, shape)
+        text = arrays.phrases(words, owner[hit], first, last + shape.window)
+        columns = {"doc": batch["doc"].take(owner[hit]), "at": at[hit], "lead": at[hit] - first, "bucket": bucket[hit]}
+        yield pa.record_batch({**columns, "text": text})
+
+
+def _assign_windows(words: pa.ListArray, owner: np.ndarray, at: np.ndarray, hashes: np.ndarray, shape: _Shape) -> tuple[np.ndarray, ...]:
+    """The hits that have the least hash in some window, each with the first and last such window."""
+    offsets, order = words.offsets.to_numpy(), np.argsort(hashes, kind="stable")
+    ranks = np.full(offsets[-1], len(order))
+    ranks[(offsets[owner] + at)[order]] = np.arange(len(order))
+    text, start = arrays.unroll(np.maximum(np.diff(offsets) - shape.window + 1, 0))
+    least = arrays.sliding_minimum(ranks, shape.margin + 1)[offsets[text] + start]
+    bounds = np.append(np.flatnonzero(arrays.changes(least)), len(least))
+    has_hit = least[bounds[:-1]] < len(order)
+    first, last = bounds[:-1][has_hit], bounds[1:][has_hit] - 1
+    return order[least[first]], start[first], start[last]
+
+
+def _split_crowded(shape: _Shape, batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
+    """A window that its slice has seen before goes on without its text, and with that ``source`` and ``shift``."""
+    names = ["doc", "at", "lead", "bucket", "text", "source", "shift"]
     for batch in arrays.slices(batches):
-        words = arrays.split_words(batch["text"])
-        owner, offset = arrays.unroll(np.maximum(words.value_lengths().to_numpy() - shape.window + 1, 0))
-        doc, start = batch["doc"].to_numpy()[owner], np.maximum(batch["at"].to_numpy() - shape.margin, 0)[owner] + offset
-        order = np.lexsort((start, doc))
-        once = order[arrays.changes(doc[order], start[order])]
-        (texts,) = arrays.phrases(words, owner[once], (offset[once], offset[once] + shape.window))
-        yield pa.record_batch({"doc": doc[once], "start": start[once], "text": texts})
+        calm, crowded = batch.filter(batch["count"].is_null()), batch.filter(batch["count"].is_valid())
+        unknown = pa.nulls(len(calm), pa.int64())
+        yield pa.record_batch([*calm.select(names[:-2]).columns, unknown, unknown], names)
+        if not len(crowded):
+            continue
+        crowded = crowded.sort_by([("doc", "ascending"), ("at", "ascending")])
+        words = arrays.split_words(crowded["text"])
+        owner, offset = arrays.unroll(words.value_lengths().to_numpy() - shape.window + 1)
+        doc, at, lead = (crowded[name].to_numpy()[owner] for name in ("doc", "at", "lead"))
+        start, text = at - lead + offset, arrays.phrases(words, owner, offset, offset + shape.window)
+        first = _first_equal(text)
+        is_seen = first < np.arange(len(first))
+        bucket = np.where(is_seen, doc, arrays.xxh64(text).view(np.int64))
+        text = text.take(pa.array(first, mask=is_seen))
+        yield pa.record_batch([doc, start, np.zeros_like(start), bucket, text, doc[first], start[first] - start], names)
 
 
 def _extend_hits(shape: _Shape, batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
-    for batch in arrays.whole_groups(batches, ["bucket"], _HITS_AT_ONCE):
-        batch = batch.sort_by([("doc", "ascending"), ("at", "ascending")])
-        doc, at = batch["doc"].to_numpy(), batch["at"].to_numpy()
-        grid = _align(arrays.split_words(batch["text"]), np.maximum(shape.margin - at, 0), shape)
+    """Hits come by bucket and then by place. Of an unfinished bucket, only those that can be a source are held on to."""
+    held = []
+    for batch in arrays.slices(batches, arrays.SLICE_BYTES // 4):
+        seen = batch.filter(batch["text"].is_null())
+        start = seen["at"].to_numpy()
+        yield _as_repeats(seen["doc"], start, start + shape.window, seen["source"], seen["shift"])
+        if len(seen) == len(batch):
+            continue
+        hits = pa.concat_batches([*held, batch.filter(batch["text"].is_valid())])
+        doc, at, lead, bucket = (hits[name].to_numpy() for name in ("doc", "at", "lead", "bucket"))
+        grid = _align(arrays.split_words(hits["text"]), shape.margin - lead, shape)
         hit, source = _earliest_sources(grid, shape)
+        is_new = (source < hit) & (hit >= sum(map(len, held)))
+        held = [hits.take(np.unique(source[bucket[source] == bucket[-1]]))]
+        hit, source = hit[is_new], source[is_new]
         same = grid[hit] == grid[source]
         forwards = np.logical_and.accumulate(same[:, shape.margin :], axis=1).sum(axis=1)
         backwards = np.logical_and.accumulate(same[:, : shape.margin][:, ::-1], axis=1).sum(axis=1)
-        yield pa.record_batch(
-            {
-                "doc": doc[hit],
-                "start": at[hit] - backwards,
-                "end": at[hit] + forwards,
-                "source": doc[source],
-                "shift": at[source] - at[hit],
-            }
-        )
+        yield _as_repeats(doc[hit], at[hit] - backwards, at[hit] + forwards, doc[source], at[source] - at[hit])
+
+
+def _as_repeats(*columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    return pa.record_batch(list(columns), ["doc", "start", "end", "source", "shift"])
 
 
 def _align(words: pa.ListArray, indent: np.ndarray, shape: _Shape) -> np.ndarray:
@@ -162,18 +181,22 @@ def _align(words: pa.ListArray, indent: np.ndarray, shape: _Shape) -> np.ndarray
 
 
 def _earliest_sources(grid: np.ndarray, shape: _Shape) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of a hit and an earlier row to extend it against: for each window around its block, the first that has it.
+    """Pairs of a hit and a row to extend it against: for each of its windows, the first row that has it.
 
     The first row with the block alone would not do, since it may go on differently where a later one does not.
     """
-    rows = np.arange(len(grid))
     pairs = []
     for column in range(shape.margin + 1):
-        windows = arrays.as_binary(grid[:, column : column + shape.window].ravel(), np.r_[rows, len(rows)] * shape.window)
-        kind = windows.dictionary_encode().indices.to_numpy()
-        first = np.unique(kind, return_index=True)[1][kind]
-        pairs.append((rows * len(rows) + first)[first < rows])
-    return np.divmod(np.unique(np.concatenate(pairs)), len(rows))
+        cells = grid[:, column : column + shape.window]
+        rows = np.flatnonzero((cells[:, 0] >= 0) & (cells[:, -1] >= 0))
+        windows = arrays.as_binary(cells[rows].ravel(), np.arange(len(rows) + 1) * shape.window)
+        pairs.append(rows * len(grid) + rows[_first_equal(windows)])
+    return np.divmod(np.unique(np.concatenate(pairs)), len(grid))
+
+
+def _first_equal(values: pa.Array) -> np.ndarray:
+    kind = values.dictionary_encode().indices.to_numpy()
+    return np.unique(kind, return_index=True)[1][kind]
 
 
 def _without_words(texts: pa.Array, spans: pa.Array) -> pa.Array:

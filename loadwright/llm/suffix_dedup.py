@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from loadwright import storage
 from loadwright.llm.anchors import Anchors, find_hits
-from loadwright.llm.arrays import Batches, changes, concatenated, excerpts, rolling_hashes, slices, unroll, whole_groups
+from loadwright.llm.arrays import Batches, changes, concatenated, excerpts, rolling_hashes, slices, sliding_minimum, unroll, whole_groups
 from loadwright.llm.corpus import merge_spans, numbered, require_between, spans_per_document, with_results, workspace
 from loadwright.llm.suffix_array import equal_to_next, suffix_array
 from loadwright.operators.joins import attach
@@ -49,7 +49,7 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = 200, max_bucket_byt
     seed, *longer_seeds = sorted({max(min_length * 2 // 5, 1), min_length - min_length // 12, min_length})
     corpus = numbered(docs)
     with workspace(docs.sparkSession) as store:
-        hit = find_hits(corpus, partial(_minimizers, min_length, seed))
+        hit = find_hits(corpus, partial(_minimizers, min_length, seed), store)
         texts = hit.select(F.col("doc").alias("owner"), F.lit(1).cast("bigint").alias("copies"), "text", "hits")
         spans = _repeated_spans(_cut(texts, min_length, seed), min_length, longer_seeds, max_bucket_bytes, store)
         removed = storage.materialize(spans_per_document(merge_spans(spans.withColumnRenamed("owner", "doc"))))
@@ -126,21 +126,13 @@ def _scan_minimizers(data: np.ndarray, length: int, seed: int) -> list[np.ndarra
     found, last = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64))], None
     for begin in range(0, len(data) - length + 1, _BLOCK_BYTES):
         seeds = rolling_hashes(data[begin : begin + _BLOCK_BYTES + length - 1], seed)
-        least = _sliding_minimum(seeds, length - seed + 1)
+        least = sliding_minimum(seeds, length - seed + 1)
         changed = changes(least)
         changed[0], last = last != least[0], least[-1]
         found.append((begin + np.flatnonzero(changed), least[changed], begin + np.flatnonzero(seeds[: len(least)] == least)))
     return [np.concatenate(column) for column in zip(*found, strict=True)]
 
 
-def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values, covered = np.minimum(values[:-step], values[step:]), covered + step
-    return values
-
-
 def _cut_pieces(length: int, seed: int, batches: Batches) -> Iterator[pa.RecordBatch]:
     """Cut texts into pieces; if they come with ``hits``, into only the pieces that start there."""
     for batch in slices(batches, 8 * _BLOCK_BYTES):

@@ -49,6 +49,12 @@ def test_hits_are_extended_to_maximal_repeats_also_past_an_earlier_dead_end():
     assert bag(find_repeats(documents(texts))) == [(3, 2, 156, 2, 3), (4, 0, 20, 2, 5)]
 
 
+def test_a_bucket_larger_than_a_slice_is_streamed():
+    texts = [(index, f"{index % 7} {counted(1000, 1024)} {index % 5}") for index in range(12_000)]
+    rows = remove_repeated_words(documents(texts), max_bucket_hits=10**6).select("doc_id", "n_removed").collect()
+    assert_same_bag(rows, [(doc_id, removed) for doc_id, _, removed, _ in brute_force(texts, 20)])
+
+
 def test_no_rows():
     assert_exact([], 20)
 
