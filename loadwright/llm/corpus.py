@@ -13,6 +13,7 @@ from loadwright.operators.ordering import number_rows
 from loadwright.session import temporary_settings
 
 MAX_BROADCAST_BYTES = 32 * 2**20
+SPAN_BYTES = 32
 _ROW_OVERHEAD_BYTES = 64
 
 _SCRATCH_SETTINGS = {
@@ -70,6 +71,11 @@ def fits_broadcast(rows: DataFrame, row_bytes: Column) -> bool:
     return (rows.agg(F.sum(row_bytes + _ROW_OVERHEAD_BYTES)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
+def join_findings(corpus: DataFrame, findings: DataFrame, how: str, row_bytes: Column | int = 0) -> DataFrame:
+    """Join stored rows about some of the documents. If they measure few enough, the texts are not shuffled."""
+    return corpus.join(F.broadcast(findings) if fits_broadcast(findings, F.lit(row_bytes)) else findings, "doc", how)
+
+
 def merge_spans(spans: DataFrame, *within: str) -> DataFrame:
     """Unite the spans from ``start`` to ``end`` that overlap or touch, per ``doc`` and the columns ``within``."""
     keys = ["doc", *within]

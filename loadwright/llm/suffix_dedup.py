@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from loadwright import storage
 from loadwright.llm.anchors import Anchors, find_hits
 from loadwright.llm.arrays import Batches, changes, concatenated, excerpts, rolling_hashes, slices, sliding_minimum, unroll, whole_groups
-from loadwright.llm.corpus import merge_spans, numbered, require_between, spans_per_document, with_results, workspace
+from loadwright.llm.corpus import SPAN_BYTES, join_findings, merge_spans, numbered, require_between, spans_per_document, with_results, workspace
 from loadwright.llm.suffix_array import equal_to_next, suffix_array
 from loadwright.operators.joins import attach
 
@@ -55,7 +55,8 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = 200, max_bucket_byt
         removed = storage.materialize(spans_per_document(merge_spans(spans.withColumnRenamed("owner", "doc"))))
     runs = F.coalesce("spans", F.array())
     kept = F.arrow_udf(_without_spans, "binary")(F.col("text").cast("binary"), runs)
-    return with_results(corpus.join(removed, "doc", "left"), docs, removed=runs, kept=kept)
+    rows = join_findings(corpus, removed, "left", SPAN_BYTES * F.size("spans"))
+    return with_results(rows, docs, removed=runs, kept=kept)
 
 
 def _repeated_spans(pieces: DataFrame, length: int, seeds: Sequence[int], limit: int, store: storage.Store) -> DataFrame:
