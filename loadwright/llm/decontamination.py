@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright import storage
-from loadwright.llm.corpus import merge_spans, numbered, require_between, spans_per_document, with_results, workspace
+from loadwright.llm.corpus import join_findings, merge_spans, numbered, require_between, spans_per_document, with_results, workspace
 from loadwright.llm.inverted_index import END_OF_TEXT, build_postings, find_phrases, terms_of
 
 
@@ -29,7 +29,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
     """The documents in which ``find_contamination`` finds nothing, with all their columns."""
     corpus = numbered(docs)
-    return with_results(corpus.join(_search(corpus, benchmark, window, slop).where("n_hit > 0"), "doc", "left_anti"), docs)
+    contaminated = _search(corpus, benchmark, window, slop).where("n_hit > 0").select("doc")
+    return with_results(join_findings(corpus, contaminated, "left_anti"), docs)
 
 
 def _search(corpus: DataFrame, benchmark: DataFrame, window: int, slop: int) -> DataFrame:
@@ -37,8 +38,9 @@ def _search(corpus: DataFrame, benchmark: DataFrame, window: int, slop: int) ->
     require_between("slop", slop, 0)
     items = benchmark.select("item_id", terms_of("text").alias("words"))
     windows = items.select("item_id", F.explode(_windows(F.col("words"), window)).alias("terms"))
+    distinct = windows.select("terms").distinct().sortWithinPartitions("terms")
     with workspace(corpus.sparkSession) as store:
-        phrases = store(windows.select("terms").distinct().sortWithinPartitions("terms").withColumn("phrase", F.monotonically_increasing_id()))
+        phrases = store(distinct.withColumn("phrase", F.monotonically_increasing_id()))
         postings = store(build_postings(corpus, phrases.select(F.explode("terms").alias("term"))))
         lengths = postings.where(F.col("term") == END_OF_TEXT).selectExpr("doc", "CAST(position AS bigint) AS n_words")
         matches = store(find_phrases(postings, phrases, store, slop))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from loadwright import storage
 from loadwright.errors import ConfigurationError
 from loadwright.functions.expressions import computed_once, let
-from loadwright.llm.corpus import numbered, with_results, workspace
+from loadwright.llm.corpus import join_findings, numbered, with_results, workspace
 from loadwright.llm.pii_detection import find_mentions, luhn_remainder, mention_pattern
 from loadwright.llm.pii_lexicon import CHARACTER_GROUPS, GENDERED_ENDINGS, GIVEN_NAMES, SCRIPT_LETTERS
 from loadwright.operators.joins import attach
@@ -55,7 +55,8 @@ def replace_personal_data(docs: DataFrame, key: str, report: bool = True) -> Dat
     parts = F.zip_with(F.split("text", mention_pattern(F.col("has_people"))), "fillings", lambda gap, filling: F.concat_ws("", gap, filling))
     text = F.when(F.isnull("fillings"), F.col("text")).otherwise(F.concat_ws("", parts))
     reported = {"replaced": F.coalesce("replaced", F.array())} if report else {}
-    return with_results(corpus.join(edits, "doc", "left"), docs, text=text, **reported)
+    rows = join_findings(corpus, edits, "left", 3 * F.octet_length(F.to_json("fillings")))
+    return with_results(rows, docs, text=text, **reported)
 
 
 def _draw_surrogates(values: DataFrame, key: str, store: storage.Store) -> DataFrame:

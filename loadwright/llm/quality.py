@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright import storage
-from loadwright.llm.corpus import numbered, require_between, with_results, workspace
+from loadwright.llm.corpus import join_findings, numbered, require_between, with_results, workspace
 from loadwright.llm.isolation_forest import IsolationForest
 from loadwright.llm.text_statistics import STATISTICS, WORD_KINDS, text_statistics
 from loadwright.operators.joins import attach
@@ -64,7 +64,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, rules: QualityRules = Qual
 def keep_good_documents(docs: DataFrame, labels: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """The documents that ``judge_quality`` keeps, with all their columns."""
     corpus = numbered(docs)
-    return with_results(corpus.join(_verdicts(corpus, labels, rules).where("NOT kept"), "doc", "left_anti"), docs)
+    rejected = _verdicts(corpus, labels, rules).where("NOT kept").select("doc")
+    return with_results(join_findings(corpus, rejected, "left_anti"), docs)
 
 
 def _verdicts(corpus: DataFrame, labels: DataFrame, rules: QualityRules) -> DataFrame:

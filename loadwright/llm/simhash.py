@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from loadwright import storage
 from loadwright.llm import arrays
 from loadwright.llm.components import connected_components
-from loadwright.llm.corpus import numbered, require_between, with_results, workspace
+from loadwright.llm.corpus import join_findings, numbered, require_between, with_results, workspace
 from loadwright.llm.hamming_trie import BITS, MAX_PAIR_SIZE, link_close_fingerprints
 from loadwright.operators.joins import attach, with_group_totals
 
@@ -42,7 +42,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     """The first document of each group that ``group_near_duplicates`` finds, with all its columns."""
     corpus = numbered(docs)
     later = _groups(corpus, shingle_words, max_distance, MAX_PAIR_SIZE).where("NOT is_first")
-    return with_results(corpus.join(later, "doc", "left_anti"), docs)
+    return with_results(join_findings(corpus, later.select("doc"), "left_anti"), docs)
 
 
 def _groups(corpus: DataFrame, shingle_words: int, max_distance: int, max_pair_size: int) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from loadwright import storage
 from loadwright.llm import arrays
 from loadwright.llm.anchors import Anchors, find_hits
-from loadwright.llm.corpus import merge_spans, numbered, require_between, spans_per_document, with_results, workspace
+from loadwright.llm.corpus import SPAN_BYTES, join_findings, merge_spans, numbered, require_between, spans_per_document, with_results, workspace
 
 MAX_BUCKET_HITS = 2048
 
@@ -62,7 +62,8 @@ def remove_repeated_words(docs: DataFrame, window: int = 20, max_bucket_hits: in
     with workspace(docs.sparkSession) as store:
         removed = storage.materialize(spans_per_document(merge_spans(_repeats(corpus, window, max_bucket_hits, store))))
     cut = F.arrow_udf(_without_words, "text string, n_words bigint, n_removed bigint")
-    rows = corpus.join(removed, "doc", "left").withColumn("cut", cut(F.col("text").cast("binary"), "spans"))
+    rows = join_findings(corpus, removed, "left", SPAN_BYTES * F.size("spans"))
+    rows = rows.withColumn("cut", cut(F.col("text").cast("binary"), "spans"))
     return with_results(rows, docs, **{name: F.col("cut")[name] for name in ("text", "n_words", "n_removed")})
 
 
