@@ -77,7 +77,9 @@ def _pack(anchors_of: Callable[[pa.Array], Anchors], buckets: int, batches: Batc
         starts = np.flatnonzero(changes(lanes[order]))
         bucket, phase = np.divmod(lanes[order[starts]], len(_PHASES))
         values = entries.take(np.concatenate([builders, probes, references])[order])
-        yield pa.record_batch({"bucket": bucket, "phase": phase, "entries": as_binary(values, np.r_[starts, len(order)])})
+        yield pa.record_batch(
+            {"bucket": bucket, "phase": phase, "entries": as_binary(values, np.r_[starts, len(order)])}
+        )
 
 
 def _probe(batches: Batches) -> Iterator[pa.RecordBatch]:

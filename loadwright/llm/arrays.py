@@ -26,7 +26,10 @@ def slices(batches: Batches, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatc
 
 
 def whole_groups(batches: Batches, keys: Sequence[str], rows: int) -> Iterator[pa.RecordBatch]:
-    """Recut batches that are sorted by ``keys`` to about ``rows`` each, never inside a group. Groups must be bounded."""
+    """Recut batches that are sorted by ``keys`` to about ``rows`` each, never inside a group.
+
+    Groups must be bounded.
+    """
     held = None
     for batch in batches:
         held = batch if held is None else pa.concat_batches([held, batch])

@@ -14,7 +14,9 @@ def connected_components(links: DataFrame, store: storage.Store) -> DataFrame:
     ``links`` joins ``node`` to ``other``. Stars form through a minimum and a join, so no node's neighbours have to
     meet in one task, and a chain of any length takes about logarithmically many passes.
     """
-    edges = store(links.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")).distinct())
+    edges = store(
+        links.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")).distinct()
+    )
     while not _are_stars(edges):
         edges = store(_small_star(_large_star(edges)))
     return edges.withColumnRenamed("other", "root")

@@ -40,16 +40,34 @@ def _assigned(*names: str) -> dict[str, str]:
 
 
 _BASE64 = "[A-Za-z0-9+/_-]"
-_MIXED_KEY = rf"(?<!{_BASE64})(?={_BASE64}{{32}})(?={_BASE64}*?[a-z])(?={_BASE64}*?[A-Z])(?={_BASE64}*?\d){_BASE64}++=?=?"
+_HAS_EACH_CLASS = "".join(f"(?={_BASE64}*?[{wanted}])" for wanted in ("a-z", "A-Z", "0-9"))
+_MIXED_KEY = f"(?<!{_BASE64})(?={_BASE64}{{32}}){_HAS_EACH_CLASS}{_BASE64}++=?=?"
 _SCHEMES = "https?|s?ftp|ssh|ldaps?|amqps?|rediss?|mysql|postgres|postgresql|sqlserver|mongodb|smtps?|s3"
 
 DETECTORS = (
-    Detector("assign", SECRET, "[A-Za-z0-9+/_.=-]+", min_length=12, strong=True, **_assigned("password", "passwd", "secret", "token", "api_?key")),
+    Detector(
+        "assign",
+        SECRET,
+        "[A-Za-z0-9+/_.=-]+",
+        min_length=12,
+        strong=True,
+        **_assigned("password", "passwd", "secret", "token", "api_?key"),
+    ),
     Detector("access", IDENTIFIER, "AKIA[A-Z0-9]{14,}", strong=True),
     Detector("hex", SECRET, "[0-9a-f]{16,}", strong=True),
-    Detector("password", SECRET, r"""[^\s"',;]{4,}""", **_assigned("password", "passwd", "pass", "pwd", "secret", "token", "key")),
+    Detector(
+        "password",
+        SECRET,
+        r"""[^\s"',;]{4,}""",
+        **_assigned("password", "passwd", "pass", "pwd", "secret", "token", "key"),
+    ),
     Detector("key", SECRET, _MIXED_KEY),
-    Detector("account", IDENTIFIER, r"[\w.@-]{2,}", **_assigned("user(?:_?name)?", "login", "uid", "(?:client|app|account|key)[_-]?s?id")),
+    Detector(
+        "account",
+        IDENTIFIER,
+        r"[\w.@-]{2,}",
+        **_assigned("user(?:_?name)?", "login", "uid", "(?:client|app|account|key)[_-]?s?id"),
+    ),
     Detector("url", ENDPOINT, rf"""\b(?i:{_SCHEMES})://[^\s"'<>,;]+""", clue="://"),
     Detector("host", ENDPOINT, r"[\w.-]{3,}+(?::\d{1,5})?(?!://)", **_assigned("host(?:name)?", "server", "endpoint")),
 )
@@ -77,7 +95,9 @@ def scan_secrets(docs: DataFrame, reach: int = 256, detectors: Sequence[Detector
         links = [f"{role}_at" for role in (SECRET, IDENTIFIER, ENDPOINT)]
         reported = linked.where(F.col("strong") | F.coalesce(*links).isNotNull())
         ordered = F.struct("start", "detector", F.struct("kind", "start", "end", *links).alias("finding"))
-        found = storage.materialize(reported.groupBy("doc").agg(F.sort_array(F.collect_list(ordered))["finding"].alias("found")))
+        found = storage.materialize(
+            reported.groupBy("doc").agg(F.sort_array(F.collect_list(ordered))["finding"].alias("found"))
+        )
     return with_results(corpus.join(found, "doc", "left"), docs, secrets=F.coalesce("found", F.array()))
 
 

@@ -4,7 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright import storage
-from loadwright.llm.corpus import join_findings, merge_spans, numbered, require_between, spans_per_document, with_results, workspace
+from loadwright.llm.corpus import (
+    join_findings,
+    merge_spans,
+    numbered,
+    require_between,
+    spans_per_document,
+    with_results,
+    workspace,
+)
 from loadwright.llm.inverted_index import END_OF_TEXT, build_postings, find_phrases, terms_of
 
 

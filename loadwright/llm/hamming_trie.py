@@ -42,7 +42,10 @@ def link_close_fingerprints(
     require_between("distance", distance, 0, BITS - 1)
     depth = BITS // (distance + 1)
     value = F.col("fingerprint")
-    turned = [F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, BITS - bits)) for bits in range(0, (distance + 1) * depth, depth)]
+    turned = [
+        F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, BITS - bits))
+        for bits in range(0, (distance + 1) * depth, depth)
+    ]
     members = fingerprints.select("fingerprint", F.posexplode(F.array(*turned)).alias("rotation", "key"))
     members = members.withColumns({"prefix": _prefix(depth), "differing": F.lit(0).cast("bigint")})
     return _walk_pairs(members, depth, distance, max(max_pair_size, 2), store)
@@ -94,7 +97,9 @@ def _link_members(depth: int, distance: int, batches: Batches) -> Iterator[pa.Re
         yield pa.record_batch({"node": fingerprints[linked], "other": fingerprints[roots[linked]]})
 
 
-def _close_leaves(keys: np.ndarray, pairs: np.ndarray, top: int, distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _close_leaves(
+    keys: np.ndarray, pairs: np.ndarray, top: int, distance: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Follow node pairs to the leaves, depth first and a bounded number at a time.
 
     A pair is a column of five: the ranges of its two nodes in ``keys``, and the differing bits so far.

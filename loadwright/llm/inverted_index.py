@@ -68,7 +68,9 @@ def _intersect(
     wanted = starts.join(ship(slots.select("phrase", "offset", "term")), "phrase")
     wanted = wanted.withColumn("place", F.col("start") + F.col("offset"))
     found = wanted.join(lists.join(ship(slots.select("term")), "term", "left_semi"), ["doc", "place", "term"])
-    filled = found.where("late = 0 OR offset > 0").groupBy(*starts.columns).agg(F.count_distinct("offset").alias("filled"))
+    filled = found.where("late = 0 OR offset > 0").groupBy(*starts.columns).agg(
+        F.count_distinct("offset").alias("filled")
+    )
     return filled.where(F.col("filled") == needed).drop("filled")
 
 

@@ -31,7 +31,9 @@ class IsolationForest:
 
     def score(self, rows: np.ndarray) -> np.ndarray:
         """From 0 to 1, and the higher the fewer cuts part a row from the sample."""
-        lengths = [self._mean_paths(rows[first : first + _ROWS_AT_ONCE]) for first in range(0, len(rows), _ROWS_AT_ONCE)]
+        lengths = [
+            self._mean_paths(rows[first : first + _ROWS_AT_ONCE]) for first in range(0, len(rows), _ROWS_AT_ONCE)
+        ]
         return 2 ** -(np.concatenate([[], *lengths]) / self.mean_path_length)
 
     def _mean_paths(self, rows: np.ndarray) -> np.ndarray:

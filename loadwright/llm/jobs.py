@@ -55,9 +55,8 @@ def shard_documents(spark: SparkSession, data_dir: str, shards: int = 40) -> Dat
     text = F.coalesce("text", F.lit("")).cast("binary")
     size = F.length(text).cast("bigint") + RECORD_HEADER_BYTES
     records = read_table(spark, data_dir, "documents").withColumns({"size": size, "text_crc32": F.crc32(text)})
-    return assign_shards(records, shards).selectExpr(
-        "doc_id", "size", "text_crc32", "'rows' AS law", "shard", "slot", "CAST(NULL AS int) AS grown_shard", "home_shard"
-    )
+    placed = assign_shards(records, shards).withColumns({"law": F.lit("rows"), "grown_shard": F.lit(None).cast("int")})
+    return placed.select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard", "home_shard")
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str, min_length: int = 200) -> DataFrame:
@@ -84,7 +83,9 @@ def benchmark_overlap(spark: SparkSession, data_dir: str, window: int = 10) -> D
     searched = find_contamination(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"), window)
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     n_items = F.size("item_ids").cast("bigint").alias("n_items")
-    return searched.select("doc_id", "n_words", "n_hit", n_items, F.sha2(items, 256).alias("items_sha256"), "contaminated")
+    return searched.select(
+        "doc_id", "n_words", "n_hit", n_items, F.sha2(items, 256).alias("items_sha256"), "contaminated"
+    )
 
 
 def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +100,9 @@ def surrogate_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text with its personal data replaced by surrogates, and how many of which kinds there were."""
     rewritten = replace_personal_data(read_documents(spark, data_dir), surrogate_key(spark))
     kinds = F.array_join(F.sort_array(F.array_distinct("replaced")), ",")
-    return rewritten.select("doc_id", "text", F.size("replaced").cast("bigint").alias("n_replaced"), kinds.alias("kinds"))
+    return rewritten.select(
+        "doc_id", "text", F.size("replaced").cast("bigint").alias("n_replaced"), kinds.alias("kinds")
+    )
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +113,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("secrets", lambda found: found["kind"].isin(*kinds))
 
     def listed(findings: Column | str) -> Column:
-        return F.array_join(F.transform(findings, lambda found: F.concat_ws(":", found["kind"], found["start"], found["end"])), ",")
+        return F.array_join(
+            F.transform(findings, lambda found: F.concat_ws(":", found["kind"], found["start"], found["end"])), ","
+        )
 
     return scan_secrets(read_documents(spark, data_dir)).select(
         "doc_id",
@@ -120,7 +125,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str, capacity: int = 1024, tokenizer_dir: str | None = None) -> DataFrame:
+def packed_pieces(
+    spark: SparkSession, data_dir: str, capacity: int = 1024, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each tokenized document lies in the training sequences."""
     pieces = cut_pieces(read_documents(spark, data_dir), tokenizer_file(tokenizer_dir), capacity)
     packed = pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
@@ -131,10 +138,14 @@ def repeated_words(spark: SparkSession, data_dir: str, window: int = 20) -> Data
     """Per document, what goes and what stays when long word sequences are kept only where they first occur."""
     cut = remove_repeated_words(read_documents(spark, data_dir), window)
     single_spaced = F.trim(F.regexp_replace("text", r"\s{2,}|[\t-\r]", " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.coalesce(single_spaced, F.lit("")), 256).alias("kept_sha256"))
+    return cut.select(
+        "doc_id", "n_words", "n_removed", F.sha2(F.coalesce(single_spaced, F.lit("")), 256).alias("kept_sha256")
+    )
 
 
-def near_duplicate_groups(spark: SparkSession, data_dir: str, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
+def near_duplicate_groups(
+    spark: SparkSession, data_dir: str, shingle_words: int = 3, max_distance: int = 2
+) -> DataFrame:
     """Per document, its SimHash fingerprint and the least id among its near duplicates, near or through others."""
     grouped = group_near_duplicates(read_documents(spark, data_dir), shingle_words, max_distance)
     return grouped.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

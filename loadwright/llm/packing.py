@@ -65,7 +65,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     histogram = dict(pieces.groupBy("length").count().collect())
     slots = integer_table(Slot._fields, list(_slots(shortest_pack_first(histogram, capacity))))
     places = deal_by_rank(pieces.select("doc", "start", "length"), "length", ["doc", "start"], slots)
-    return pieces.join(places.selectExpr("doc", "start", "first_sequence + place AS sequence_id", "offset"), ["doc", "start"])
+    return pieces.join(
+        places.selectExpr("doc", "start", "first_sequence + place AS sequence_id", "offset"), ["doc", "start"]
+    )
 
 
 def assemble_sequences(packed: DataFrame, capacity: int = 1024, padding_id: int = 0) -> DataFrame:

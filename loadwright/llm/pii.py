@@ -45,20 +45,25 @@ def replace_personal_data(docs: DataFrame, key: str, report: bool = True) -> Dat
     with workspace(docs.sparkSession) as store:
         mentions = store(find_mentions(corpus))
         values = mentions.where("kind <> 'given_name'").select(*_VALUE).distinct()
-        drawn = attach(mentions, _draw_surrogates(values, _derive(key, "draws"), store), _VALUE)
-        drawn = drawn.withColumn("surrogate", F.when(F.col("kind") == "given_name", _other_given_name(key)).otherwise(F.col("surrogate")))
-        edits = drawn.groupBy("doc", "has_people").agg(
-            in_order(_spell_like_surface(), "number").alias("fillings"),
-            F.array_compact(in_order("kind", "number")).alias("replaced"),
-        )
-        edits = storage.materialize(edits)
-    parts = F.zip_with(F.split("text", mention_pattern(F.col("has_people"))), "fillings", lambda gap, filling: F.concat_ws("", gap, filling))
+        edits = storage.materialize(_edits(mentions, _draw_surrogates(values, _derive(key, "draws"), store), key))
+    gaps = F.split("text", mention_pattern(F.col("has_people")))
+    parts = F.zip_with(gaps, "fillings", lambda gap, filling: F.concat_ws("", gap, filling))
     text = F.when(F.isnull("fillings"), F.col("text")).otherwise(F.concat_ws("", parts))
     reported = {"replaced": F.coalesce("replaced", F.array())} if report else {}
     rows = join_findings(corpus, edits, "left", 3 * F.octet_length(F.to_json("fillings")))
     return with_results(rows, docs, text=text, **reported)
 
 
+def _edits(mentions: DataFrame, surrogates: DataFrame, key: str) -> DataFrame:
+    """Per document, the ``fillings`` that take the place of its mentions, and the kinds that are ``replaced``."""
+    surrogate = F.when(F.col("kind") == "given_name", _other_given_name(key)).otherwise(F.col("surrogate"))
+    drawn = attach(mentions, surrogates, _VALUE).withColumn("surrogate", surrogate)
+    return drawn.groupBy("doc", "has_people").agg(
+        in_order(_spell_like_surface(), "number").alias("fillings"),
+        F.array_compact(in_order("kind", "number")).alias("replaced"),
+    )
+
+
 def _draw_surrogates(values: DataFrame, key: str, store: storage.Store) -> DataFrame:
     """The values, each with a ``surrogate`` that is unlike all others and unlike all values."""
     table = values.withColumn("surrogate", F.lit(None).cast("string"))
@@ -81,25 +86,51 @@ def _propose(key: str, extra: int) -> Column:
     """A random value of the row's ``kind`` in the format of its ``identity``, but longer by ``extra`` characters."""
     kind, identity, seed = F.col("kind"), F.col("identity"), F.col("seed")
     digits, letters = F.lit("0" * extra), F.lit(("ba" * extra)[:extra])
+    return (
+        F.when(kind == "email", _like_email(identity, letters, seed, key))
+        .when(kind == "surname", _like_surname(identity, letters, seed))
+        .when(kind == "ip", F.concat(_like_address(identity, seed), _scramble(digits, F.reverse(seed))))
+        .when(kind == "card", _like_card(F.concat(identity, digits), seed))
+        .otherwise(_like_number(F.concat(identity, digits), seed))
+    )
+
 
-    domain = F.substring_index(identity, "@", -1)
+def _like_email(address: Column, more: Column, seed: Column, key: str) -> Column:
+    """The domain has a seed of its own, so that addresses which share it still do."""
+    user, domain = F.substring_index(address, "@", 1), F.substring_index(address, "@", -1)
     site = let(_keyed_hash(key, domain), lambda own: _scramble(F.regexp_extract(domain, r".*\.", 0), own))
-    user = _scramble(F.concat(F.substring_index(identity, "@", 1), letters), seed)
-    email = F.concat(user, F.lit("@"), site, F.substring_index(domain, ".", -1))
+    return F.concat(_scramble(F.concat(user, more), seed), F.lit("@"), site, F.substring_index(domain, ".", -1))
+
+
+def _like_surname(name: Column, more: Column, seed: Column) -> Column:
+    ending = f"(?<=..)(?:{'|'.join(GENDERED_ENDINGS)})$"
+    stem = F.concat(F.regexp_replace(name, ending, ""), more)
+    return F.concat(_scramble(stem, seed), F.regexp_extract(name, ending, 0))
+
+
+def _like_address(address: Column, seed: Column) -> Column:
+    """Each octet keeps its number of digits."""
 
     def octet(old: Column, place: Column) -> Column:
-        least, number = (F.element_at(F.lit(bounds), F.length(old)) for bounds in ([1, 10, 100], [9, 90, 155]))
-        return (least + _pick(seed, place, number)).cast("string")
+        least, choices = (F.element_at(F.lit(bounds), F.length(old)) for bounds in ([1, 10, 100], [9, 90, 155]))
+        return (least + _pick(seed, place, choices)).cast("string")
+
+    return F.array_join(F.transform(F.split(address, r"\."), octet), ".")
+
+
+def _like_card(digits: Column, seed: Column) -> Column:
+    """The first two digits tell the network."""
+
+    def with_check_digit(body: Column) -> Column:
+        return F.concat(body, F.pmod(-luhn_remainder(F.concat(body, F.lit("0"))), 10).cast("string"))
+
+    return let(F.concat(digits.substr(1, 2), _scramble(F.substr(digits, F.lit(4)), seed)), with_check_digit)
+
 
-    ip = F.concat(F.array_join(F.transform(F.split(identity, r"\."), octet), "."), _scramble(digits, F.reverse(seed)))
-    body = F.concat(identity.substr(1, 1), _scramble(F.concat(F.substr(identity, F.lit(3)), digits), seed))
-    card = let(body, lambda start: F.concat(start, ((10 - luhn_remainder(F.concat(start, F.lit("0")))) % 10).cast("string")))
-    # Numbers of both kinds rarely begin with 0, 1 or 9.
-    number = F.concat((2 + _pick(seed, F.lit(-1), F.lit(7))).cast("string"), _scramble(F.concat(F.substr(identity, F.lit(2)), digits), seed))
-    ending = rf"(?<=..)(?:{'|'.join(GENDERED_ENDINGS)})$"
-    surname = F.concat(_scramble(F.concat(F.regexp_replace(identity, ending, ""), letters), seed), F.regexp_extract(identity, ending, 0))
-    by_kind = {"email": email, "ip": ip, "card": card, "surname": surname}
-    return F.coalesce(*(F.when(kind == name, value) for name, value in by_kind.items()), number)
+def _like_number(digits: Column, seed: Column) -> Column:
+    """Phone and social security numbers are both valid if they begin with 2 to 8."""
+    first = 2 + _pick(seed, F.lit(-1), F.lit(7))
+    return F.concat(first.cast("string"), _scramble(F.substr(digits, F.lit(2)), seed))
 
 
 def _scramble(text: Column, seed: Column) -> Column:
@@ -133,7 +164,8 @@ def _spell_like_surface() -> Column:
     kept = F.size(slots) - F.length("identity")
 
     def fill(slot: Column, place: Column) -> Column:
-        return F.when(place < kept, slot).otherwise(F.regexp_replace(slot, r"\d", surrogate.substr(place - kept + 1, F.lit(1))))
+        digit = surrogate.substr(place - kept + 1, F.lit(1))
+        return F.when(place < kept, slot).otherwise(F.regexp_replace(slot, r"\d", digit))
 
     number = F.concat(F.array_join(F.transform(slots, fill), ""), F.substr(surrogate, F.length("identity") + 1))
     return (

@@ -25,8 +25,9 @@ PATTERNS = {
 
 _NUMBERS = "|".join(pattern for kind, pattern in PATTERNS.items() if kind != "email")
 _CONTACTS = rf"{PATTERNS['email']}|(?=[\d(+])(?:{_NUMBERS})"
-_TITLE, _GIVEN = "|".join(TITLES), "|".join(KNOWN_NAMES)
-_PERSON = rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}}){_START}(?:(?:{_TITLE})\.? |(?:{_GIVEN}) ){{1,4}}{_NAME_WORD}(?:-{_NAME_WORD})?{_END}"
+_ANNOUNCEMENT = rf"(?:{'|'.join(TITLES)})\.? |(?:{'|'.join(KNOWN_NAMES)}) "
+# The look-ahead spares nearly all words the long list of names.
+_PERSON = rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}}){_START}(?:{_ANNOUNCEMENT}){{1,4}}{_NAME_WORD}(?:-{_NAME_WORD})?{_END}"
 _COUNTRY_CODE = r"^\+(?:1|\d{1,3}(?=\D)|\d\d)"
 
 
@@ -42,7 +43,9 @@ def find_mentions(corpus: DataFrame) -> DataFrame:
     value. A person is recognized by a title or a known given name before a capitalized word; the words of that name
     then count everywhere in the same text.
     """
-    people = F.flatten(F.transform(F.regexp_extract_all("text", F.lit(_PERSON), 0), lambda name: F.split(name, "[ .-]+")))
+    people = F.flatten(
+        F.transform(F.regexp_extract_all("text", F.lit(_PERSON), 0), lambda name: F.split(name, "[ .-]+"))
+    )
     texts = corpus.select("doc", "text", F.array_except(people, F.lit(TITLES)).alias("names"))
     has_people = F.size("names") > 0
 
@@ -52,7 +55,9 @@ def find_mentions(corpus: DataFrame) -> DataFrame:
         kind = F.coalesce(*kinds, F.when(F.array_contains("names", surface), name))
         return F.struct(surface.alias("surface"), kind.alias("kind"))
 
-    surfaces = F.when(has_people | F.col("text").rlike("[@0123456789]"), F.regexp_extract_all("text", mention_pattern(has_people), 0))
+    surfaces = F.when(
+        has_people | F.col("text").rlike("[@0123456789]"), F.regexp_extract_all("text", mention_pattern(has_people), 0)
+    )
     found = texts.withColumn("has_people", has_people).select(
         "doc", "has_people", F.posexplode(F.transform(surfaces, classify)).alias("number", "mention")
     )
@@ -60,7 +65,9 @@ def find_mentions(corpus: DataFrame) -> DataFrame:
     digits = F.regexp_replace(F.regexp_replace(surface, _COUNTRY_CODE, ""), r"\D", "")
     is_real = F.when(kind == "card", luhn_remainder(digits) == 0).otherwise(True)
     identity = F.when(kind.isin("card", "ssn", "phone"), digits).otherwise(F.lower(surface))
-    return found.select("doc", "has_people", "number", surface, F.when(is_real, kind).alias("kind"), identity.alias("identity"))
+    return found.select(
+        "doc", "has_people", "number", surface, F.when(is_real, kind).alias("kind"), identity.alias("identity")
+    )
 
 
 def luhn_remainder(digits: Column) -> Column:
@@ -69,4 +76,5 @@ def luhn_remainder(digits: Column) -> Column:
     def weigh(digit: Column, place: Column) -> Column:
         return let(digit.cast("int") * (1 + place % 2), lambda value: F.when(value > 9, value - 9).otherwise(value))
 
-    return F.aggregate(F.transform(F.split(F.reverse(digits), ""), weigh), F.lit(0), lambda total, value: total + value) % 10
+    weighed = F.transform(F.split(F.reverse(digits), ""), weigh)
+    return F.aggregate(weighed, F.lit(0), lambda total, value: total + value) % 10

@@ -49,8 +49,9 @@ class PpmModel:
         require_between("order", order, 0, MAX_ORDER)
         paths = _with_suffixes(_grams(order).count(texts), order)
         edges = paths.groupBy("depth", "gram").agg(F.sum("count").alias("count"))
-        context = Window.partitionBy(F.shiftright("gram", 8), "depth")
-        return cls(order, store(edges.withColumns({"total": F.sum("count").over(context), "kinds": F.count("*").over(context)})))
+        context = Window.partitionBy(_context(), "depth")
+        totals = {"total": F.sum("count").over(context), "kinds": F.count("*").over(context)}
+        return cls(order, store(edges.withColumns(totals)))
 
     def score(self, corpus: DataFrame, store: storage.Store, max_broadcast: int = MAX_BROADCAST_GRAMS) -> DataFrame:
         """Per ``doc``, the ``n_bytes`` that are coded, the end included, and their log10 probability as ``score``."""
@@ -64,7 +65,7 @@ class PpmModel:
         A context that has seen the byte passes it on to all shorter ones, so the contexts without it are those left by
         an escape.
         """
-        paths = _with_suffixes(rows.select("unit").distinct(), self.order).withColumn("context", F.shiftright("gram", 8))
+        paths = _with_suffixes(rows.select("unit").distinct(), self.order).withColumn("context", _context())
         paths = paths.join(self.edges.select("gram", "depth", _weight()), ["gram", "depth"], "left")
         paths = attach(paths, self._escapes(), ["context", "depth"])
         seen = F.col("weight").isNotNull()
@@ -74,13 +75,18 @@ class PpmModel:
 
     def _escapes(self) -> DataFrame:
         """Per context, the log10 probability of an escape, plus what exclusion gains in the shorter context."""
-        shorter = self.edges.selectExpr("gram AS suffix", "depth + 1 AS depth", "count AS excluded", "total + kinds AS mass")
-        edges = self.edges.withColumn("suffix", _lowest_bytes("gram", "depth")).join(shorter, ["suffix", "depth"], "left")
-        contexts = edges.fillna({"excluded": 1, "mass": ALPHABET}).groupBy(F.shiftright("gram", 8).alias("context"), "depth")
+        shorter = self.edges.selectExpr("gram suffix", "depth + 1 depth", "count excluded", "total + kinds mass")
+        edges = self.edges.withColumn("suffix", _lowest_bytes("gram", "depth"))
+        edges = edges.join(shorter, ["suffix", "depth"], "left").fillna({"excluded": 1, "mass": ALPHABET})
+        contexts = edges.groupBy(_context().alias("context"), "depth")
         escape = F.count("*") / (F.sum("count") + F.count("*"))
         return contexts.agg(F.log10(escape * F.max("mass") / (F.max("mass") - F.sum("excluded"))).alias("escape"))
 
 
+def _context() -> Column:
+    return F.shiftright("gram", 8)
+
+
 def _weight() -> Column:
     return F.log10(F.col("count") / (F.col("total") + F.col("kinds"))).alias("weight")
 

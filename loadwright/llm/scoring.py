@@ -57,7 +57,9 @@ def _score_tokens(corpus: DataFrame, training: DataFrame, max_broadcast: int, st
         return F.log10((count + SMOOTHING) / (total + SMOOTHING * (distinct + 1)))
 
     model = counts.withColumn("weight", weight(F.col("count")))
-    sums = tokens.sum_weights(corpus, model, lambda rows: rows.withColumn("weight", weight(F.lit(0))), max_broadcast, store)
+    sums = tokens.sum_weights(
+        corpus, model, lambda rows: rows.withColumn("weight", weight(F.lit(0))), max_broadcast, store
+    )
     return sums.selectExpr("doc", "n_units AS n_tokens", "n_known", f"{total}L AS train_tokens", "weight AS base_score")
 
 

@@ -22,7 +22,16 @@ from pyspark.sql import functions as F
 from loadwright import storage
 from loadwright.llm import arrays
 from loadwright.llm.anchors import Anchors, find_hits
-from loadwright.llm.corpus import SPAN_BYTES, join_findings, merge_spans, numbered, require_between, spans_per_document, with_results, workspace
+from loadwright.llm.corpus import (
+    SPAN_BYTES,
+    join_findings,
+    merge_spans,
+    numbered,
+    require_between,
+    spans_per_document,
+    with_results,
+    workspace,
+)
 
 MAX_BUCKET_HITS = 2048
 
@@ -87,7 +96,9 @@ def _repeats(corpus: DataFrame, window: int, max_bucket_hits: int, store: storag
     hit = find_hits(corpus, partial(_blocks_and_probes, shape.block), store)
     hits = store(hit.mapInArrow(partial(_with_context, shape), _HIT))
     crowded = store(hits.groupBy("bucket").count().where(F.col("count") > max_bucket_hits).hint("rebalance"))
-    routed = hits.join(crowded, "bucket", "left").mapInArrow(partial(_split_crowded, shape), f"{_HIT}, source bigint, shift bigint")
+    routed = hits.join(crowded, "bucket", "left").mapInArrow(
+        partial(_split_crowded, shape), f"{_HIT}, source bigint, shift bigint"
+    )
     in_buckets = routed.repartition("bucket").sortWithinPartitions("bucket", "doc", "at")
     return merge_spans(in_buckets.mapInArrow(partial(_extend_hits, shape), _REPEAT), "source", "shift")
 
@@ -113,7 +124,9 @@ def _with_context(shape: _Shape, batches: arrays.Batches) -> Iterator[pa.RecordB
         yield pa.record_batch({**columns, "text": text})
 
 
-def _assign_windows(words: pa.ListArray, owner: np.ndarray, at: np.ndarray, hashes: np.ndarray, shape: _Shape) -> tuple[np.ndarray, ...]:
+def _assign_windows(
+    words: pa.ListArray, owner: np.ndarray, at: np.ndarray, hashes: np.ndarray, shape: _Shape
+) -> tuple[np.ndarray, ...]:
     """The hits that have the least hash in some window, each with the first and last such window."""
     offsets, order = words.offsets.to_numpy(), np.argsort(hashes, kind="stable")
     ranks = np.full(offsets[-1], len(order))
@@ -148,7 +161,10 @@ def _split_crowded(shape: _Shape, batches: arrays.Batches) -> Iterator[pa.Record
 
 
 def _extend_hits(shape: _Shape, batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
-    """Hits come by bucket and then by place. Of an unfinished bucket, only those that can be a source are held on to."""
+    """Hits come by bucket and then by place.
+
+    Of an unfinished bucket, only those that can be a source are held on to.
+    """
     held = []
     for batch in arrays.slices(batches, arrays.SLICE_BYTES // 4):
         seen = batch.filter(batch["text"].is_null())
@@ -210,5 +226,4 @@ def _without_words(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return kept, len(words), sum(run["end"] - run["start"] for run in runs)
 
     results = [cut(text.as_py(), runs.as_py()) for text, runs in zip(texts, spans, strict=True)]
-    counts = [("n_words", pa.int64()), ("n_removed", pa.int64())]
-    return pa.array(results, pa.struct([("text", pa.binary()), *counts])).view(pa.struct([("text", pa.string()), *counts]))
+    return pa.array(results, pa.struct({"text": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64()}))

@@ -33,7 +33,7 @@ def equal_to_next(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarr
 
 
 def _sort_sample(padded: np.ndarray, base: int) -> np.ndarray:
-    """Sort the suffixes at 1 and 2 modulo 3: by their first triple, and if triples tie, by the string of their names."""
+    """Sort the suffixes at 1 and 2 modulo 3 by their first triple or, if any tie, by the string of their names."""
     size = len(padded) - 3
     # The first class always ends in a triple with padding, which parts it from the second in the string of names.
     sample = np.concatenate([np.arange(1, size + 1, 3), np.arange(2, size, 3)])

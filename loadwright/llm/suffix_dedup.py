@@ -20,9 +20,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright import storage
+from loadwright.llm import arrays
 from loadwright.llm.anchors import Anchors, find_hits
-from loadwright.llm.arrays import Batches, changes, concatenated, excerpts, rolling_hashes, slices, sliding_minimum, unroll, whole_groups
-from loadwright.llm.corpus import SPAN_BYTES, join_findings, merge_spans, numbered, require_between, spans_per_document, with_results, workspace
+from loadwright.llm.corpus import (
+    SPAN_BYTES,
+    join_findings,
+    merge_spans,
+    numbered,
+    require_between,
+    spans_per_document,
+    with_results,
+    workspace,
+)
 from loadwright.llm.suffix_array import equal_to_next, suffix_array
 from loadwright.operators.joins import attach
 
@@ -33,7 +42,9 @@ MAX_WINDOW_BYTES = 2**14
 _BLOCK_BYTES = 2**15
 
 
-def remove_repeated_bytes(docs: DataFrame, min_length: int = 200, max_bucket_bytes: int = MAX_BUCKET_BYTES) -> DataFrame:
+def remove_repeated_bytes(
+    docs: DataFrame, min_length: int = 200, max_bucket_bytes: int = MAX_BUCKET_BYTES
+) -> DataFrame:
     """Cut out every byte that lies in a string of ``min_length`` bytes which also starts anywhere else.
 
     All occurrences go, also those in the same document and those that overlap; none crosses documents. Adds
@@ -59,7 +70,9 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = 200, max_bucket_byt
     return with_results(rows, docs, removed=runs, kept=kept)
 
 
-def _repeated_spans(pieces: DataFrame, length: int, seeds: Sequence[int], limit: int, store: storage.Store) -> DataFrame:
+def _repeated_spans(
+    pieces: DataFrame, length: int, seeds: Sequence[int], limit: int, store: storage.Store
+) -> DataFrame:
     """The stretches of the pieces' owners that repeated windows cover: ``owner``, ``start`` and ``end``."""
     pieces = store(pieces)
     distinct = store(pieces.groupBy("bucket", "text").agg(F.sum("copies").alias("copies")))
@@ -71,7 +84,9 @@ def _repeated_spans(pieces: DataFrame, length: int, seeds: Sequence[int], limit:
         spans = spans.unionByName(_repeated_spans(finer, length, seeds[1:], limit, store))
     else:
         spans = _sort_buckets(named, length)
-    per_piece = spans.groupBy(F.col("owner").alias("piece")).agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    per_piece = spans.groupBy(F.col("owner").alias("piece")).agg(
+        F.collect_list(F.struct("start", "end")).alias("spans")
+    )
     placed = attach(pieces.select("owner", "shift", _digest().alias("piece")), per_piece, ["piece"], "inner")
     found = placed.select("owner", "shift", F.inline("spans"))
     return found.selectExpr("owner", "shift + start AS start", "shift + end AS end")
@@ -104,7 +119,7 @@ class _Pieces(NamedTuple):
 
 def _minimizers(length: int, seed: int, texts: pa.Array) -> Anchors:
     """An anchor per piece, and a second one for a piece that may repeat itself."""
-    data, offsets = concatenated(texts)
+    data, offsets = arrays.concatenated(texts)
     pieces = _find_pieces(data, offsets, length, seed)
     owner, start, _, minimizer, _ = (np.repeat(column, 1 + pieces.recurs) for column in pieces)
     return Anchors(owner, start - offsets[owner], minimizer, np.ones(len(owner), bool))
@@ -116,7 +131,7 @@ def _find_pieces(data: np.ndarray, offsets: np.ndarray, length: int, seed: int)
     bounds = np.union1d(cuts, offsets)
     owner = np.searchsorted(offsets, bounds[:-1], "right") - 1
     run_length = np.maximum(np.minimum(bounds[1:], offsets[owner + 1] - length + 1) - bounds[:-1], 0)
-    run, part = unroll(-(-run_length // length))
+    run, part = arrays.unroll(-(-run_length // length))
     start, windows = bounds[run] + part * length, np.minimum(run_length[run] - part * length, length)
     recurs = np.searchsorted(exits, start + windows - 1) > np.searchsorted(exits, start)
     return _Pieces(owner[run], start, windows, minimizers[np.searchsorted(cuts, start, "right") - 1], recurs)
@@ -126,18 +141,19 @@ def _scan_minimizers(data: np.ndarray, length: int, seed: int) -> list[np.ndarra
     """The windows at which the minimizer changes, their minimizers, and the windows that begin with their own."""
     found, last = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64))], None
     for begin in range(0, len(data) - length + 1, _BLOCK_BYTES):
-        seeds = rolling_hashes(data[begin : begin + _BLOCK_BYTES + length - 1], seed)
-        least = sliding_minimum(seeds, length - seed + 1)
-        changed = changes(least)
+        seeds = arrays.rolling_hashes(data[begin : begin + _BLOCK_BYTES + length - 1], seed)
+        least = arrays.sliding_minimum(seeds, length - seed + 1)
+        changed = arrays.changes(least)
         changed[0], last = last != least[0], least[-1]
-        found.append((begin + np.flatnonzero(changed), least[changed], begin + np.flatnonzero(seeds[: len(least)] == least)))
+        exits = seeds[: len(least)] == least
+        found.append((begin + np.flatnonzero(changed), least[changed], begin + np.flatnonzero(exits)))
     return [np.concatenate(column) for column in zip(*found, strict=True)]
 
 
-def _cut_pieces(length: int, seed: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+def _cut_pieces(length: int, seed: int, batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
     """Cut texts into pieces; if they come with ``hits``, into only the pieces that start there."""
-    for batch in slices(batches, 8 * _BLOCK_BYTES):
-        data, offsets = concatenated(batch["text"])
+    for batch in arrays.slices(batches, 8 * _BLOCK_BYTES):
+        data, offsets = arrays.concatenated(batch["text"])
         pieces = _find_pieces(data, offsets, length, seed)
         if "hits" in batch.schema.names:
             hits = batch["hits"].flatten().to_numpy() + np.repeat(offsets[:-1], batch["hits"].value_lengths())
@@ -150,23 +166,23 @@ def _cut_pieces(length: int, seed: int, batches: Batches) -> Iterator[pa.RecordB
                 "copies": batch["copies"].take(owner),
                 "shift": start - offsets[owner],
                 "bucket": minimizer.view(np.int64),
-                "text": excerpts(data, start, start + windows + length - 1),
+                "text": arrays.excerpts(data, start, start + windows + length - 1),
             }
         )
 
 
-def _compare_suffixes(length: int, batches: Batches) -> Iterator[pa.RecordBatch]:
+def _compare_suffixes(length: int, batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
     """Sort the suffixes of a few buckets at a time, and report the runs of windows that have an equal."""
-    for batch in whole_groups(batches, ["bucket"], _BLOCK_BYTES // length):
-        data, offsets = concatenated(batch["text"])
-        piece, position = unroll(np.diff(offsets))
+    for batch in arrays.whole_groups(batches, ["bucket"], _BLOCK_BYTES // length):
+        data, offsets = arrays.concatenated(batch["text"])
+        piece, position = arrays.unroll(np.diff(offsets))
         is_window = position + length <= np.diff(offsets)[piece]
         order = suffix_array(data)
         order = order[is_window[order]]
         equal = equal_to_next(data, order, length)
         repeated = is_window & (batch["copies"].to_numpy() > 1)[piece]
         repeated[order[equal]] = repeated[order[equal + 1]] = True
-        bounds = np.append(np.flatnonzero(changes(repeated, piece)), len(data))
+        bounds = np.append(np.flatnonzero(arrays.changes(repeated, piece)), len(data))
         chosen = repeated[bounds[:-1]]
         first, last = bounds[:-1][chosen], bounds[1:][chosen] - 1
         yield pa.record_batch(
@@ -179,4 +195,6 @@ def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
         gaps = zip([0, *(run["end"] for run in runs)], [*(run["start"] for run in runs), len(text)], strict=True)
         return b"".join(text[start:end] for start, end in gaps)
 
-    return pa.array([rest(text.as_py() or b"", runs.as_py()) for text, runs in zip(texts, spans, strict=True)], pa.binary())
+    return pa.array(
+        [rest(text.as_py() or b"", runs.as_py()) for text, runs in zip(texts, spans, strict=True)], pa.binary()
+    )

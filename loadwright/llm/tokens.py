@@ -59,7 +59,9 @@ class BatchTokenizer:
         data, offsets = concatenated(words)
         joinable = np.setdiff1d(_safe_cuts(data, offsets[:-1]), offsets[::_WORDS_PER_CALL], assume_unique=True)
         whole = data.tobytes()
-        ids, _ = self._call([whole[start:end].decode() for start, end in pairwise(np.setdiff1d(offsets, joinable, True))])
+        ids, _ = self._call(
+            [whole[start:end].decode() for start, end in pairwise(np.setdiff1d(offsets, joinable, True))]
+        )
         return as_binary(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
 
     def _call(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:

@@ -78,7 +78,9 @@ class Units:
                 totals = np.bincount(owner, weights[slots], len(batch))
                 yield pa.record_batch([batch["doc"], pa.nulls(len(batch), units.type), found, totals], names)
                 ones = np.ones(len(rare), np.int64)
-                yield pa.record_batch([batch["doc"].take(owner[rare]), units.take(rare), ones, np.zeros(len(rare))], names)
+                yield pa.record_batch(
+                    [batch["doc"].take(owner[rare]), units.take(rare), ones, np.zeros(len(rare))], names
+                )
 
 
 def _commonest(model: DataFrame, limit: int) -> pa.Table:

@@ -49,7 +49,24 @@ def test_weak_parts_count_only_with_a_complement_in_reach_and_scope():
 
 def test_strong_findings_in_odd_and_random_texts():
     pick = random.Random(3)
-    parts = ["Token", "api_KEY", "secret", "ſecret", "=", " : ", "'", '"', " ", "\n\n", "😀", "é", "AKIA", "0123456", "abcdef01", "Z9" * 4]
+    parts = [
+        "Token",
+        "api_KEY",
+        "secret",
+        "ſecret",
+        "=",
+        " : ",
+        "'",
+        '"',
+        " ",
+        "\n\n",
+        "😀",
+        "é",
+        "AKIA",
+        "0123456",
+        "abcdef01",
+        "Z9" * 4,
+    ]
     texts = [(index, "".join(pick.choices(parts, k=40))) for index in range(400)]
     texts += [(500, "token=secret: abcdefghijklmnop"), (501, f"{prose(1, 20_000)} {f'{ACCESS} pwd=tulip ' * 3000}")]
     texts += odd_texts() + [(None, ACCESS)] * 2
@@ -66,6 +83,10 @@ def test_the_job_on_the_sample(spark, sample_corpus):
     def summary(doc_id, text):
         spans = strong_spans(text)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
-        return doc_id, *(sum(span[0] == kind for span in spans) for kind in STRONG), sha256(listed.encode()).hexdigest(), listed
+        return doc_id, *(
+            sum(span[0] == kind for span in spans) for kind in STRONG
+        ), sha256(listed.encode()).hexdigest(), listed
 
-    assert_same_bag(jobs.secret_spans(spark, sample_corpus).collect(), [summary(*row) for row in sample_texts(sample_corpus)])
+    assert_same_bag(
+        jobs.secret_spans(spark, sample_corpus).collect(), [summary(*row) for row in sample_texts(sample_corpus)]
+    )

@@ -35,12 +35,24 @@ def brute_force(texts, items, size):
 
 def assert_exact(texts, items, size):
     found = find_contamination(documents(texts), benchmark(*items), size)
-    assert_same_bag(found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated").collect(), brute_force(texts, items, size))
+    assert_same_bag(
+        found.select("doc_id", "n_words", "n_hit", "item_ids", "contaminated").collect(),
+        brute_force(texts, items, size),
+    )
 
 
 def test_odd_documents_and_items():
     passage = " ".join(terms(prose(1005, 40_000))[-25:])
-    items = [(1, passage), (1, passage), (2, None), (3, "..."), (4, "ONE!"), (5, "àb"), (6, "It S"), (None, prose(1006, 12))]
+    items = [
+        (1, passage),
+        (1, passage),
+        (2, None),
+        (3, "..."),
+        (4, "ONE!"),
+        (5, "àb"),
+        (6, "It S"),
+        (None, prose(1006, 12)),
+    ]
     assert_exact(odd_texts(), items, 10)
 
 

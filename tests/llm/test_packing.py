@@ -16,7 +16,26 @@ from loadwright.llm.tokens import BatchTokenizer
 from tests.llm.corpora import documents, odd_texts, sample_texts
 from tests.support import assert_same_bag
 
-FRAGMENTS = [" ", "  ", "\n", "\n\n", "\t", "\r", " ", " ", "\x85", "a", "the", "é", "'s", "'", "1", ".", "😀", "<|endoftext|>"]
+FRAGMENTS = [
+    " ",
+    "  ",
+    "\n",
+    "\n\n",
+    "\t",
+    "\r",
+    " ",
+    " ",
+    "\x85",
+    "a",
+    "the",
+    "é",
+    "'s",
+    "'",
+    "1",
+    ".",
+    "😀",
+    "<|endoftext|>",
+]
 
 
 def definition(name=jobs.TOKENIZER_NAME):
@@ -48,7 +67,9 @@ def filled_sequences(pieces, capacity):
 def test_encoding_by_words_equals_encoding_whole_texts(both_tokenizers, texts):
     plain, batched = both_tokenizers
     ids, offsets = batched.encode(pa.array(texts))
-    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [plain.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [
+        plain.encode(text, add_special_tokens=False).ids for text in texts
+    ]
 
 
 def test_a_length_goes_to_the_shortest_packs_first():
@@ -73,7 +94,9 @@ def test_every_document_can_be_read_back_from_the_sequences(ids_of, texts):
     pieces, restored = packed.orderBy("start").collect(), defaultdict(list)
     for piece in pieces:
         restored[piece.doc, piece.doc_id] += sequences[piece.sequence_id][piece.offset : piece.offset + piece.length]
-    assert_same_bag([(doc_id, ids) for (_, doc_id), ids in restored.items()], [(doc_id, ids_of(text)) for doc_id, text in texts])
+    assert_same_bag(
+        [(doc_id, ids) for (_, doc_id), ids in restored.items()], [(doc_id, ids_of(text)) for doc_id, text in texts]
+    )
     assert all(sequences[key][size:] == [-1] * (128 - size) for key, size in filled_sequences(pieces, 128).items())
 
 

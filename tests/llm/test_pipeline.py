@@ -34,7 +34,9 @@ def folder(spark, tmp_path_factory) -> str:
         44: f"{prose(44, 100)} kim@example.com",
     }
     documents(list(texts.items())).write.parquet(f"{path}/documents.parquet")
-    frame("doc_id bigint, quality int", (41, 0), *((index, 1) for index in range(20))).write.parquet(f"{path}/labels.parquet")
+    frame(
+        "doc_id bigint, quality int", (41, 0), *((index, 1) for index in range(20))
+    ).write.parquet(f"{path}/labels.parquet")
     frame("item_id bigint, text string", (1, ITEM)).write.parquet(f"{path}/benchmark.parquet")
     return str(path)
 
@@ -55,7 +57,9 @@ def test_stages_keep_the_columns_of_odd_rows(spark, folder, name, stage):
     docs = documents(odd_texts())
     result = stage(spark, docs, folder)
     assert result.dtypes == docs.dtypes
-    assert_same_bag(result.select("doc_id", "kept", "doc").collect(), [(doc_id, "kept", "doc") for doc_id in ODD_SURVIVORS[name]])
+    assert_same_bag(
+        result.select("doc_id", "kept", "doc").collect(), [(doc_id, "kept", "doc") for doc_id in ODD_SURVIVORS[name]]
+    )
 
 
 def test_the_last_stage_packs_every_odd_row(spark, folder):

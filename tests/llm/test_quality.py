@@ -37,7 +37,9 @@ def test_labels_of_one_kind_of_junk_also_catch_another():
     shouting = [(200, prose(200, 200).upper().replace(" ", "!! "))]
     known = [(index, 1) for index in range(40)] + [(100, 0), (100, 1), (101, 0), (102, 0)]
     judged = judge_quality(documents(good + tables + shouting + odd_texts()), labels(*known))
-    assert bag(judged.where("NOT kept AND doc_id BETWEEN 0 AND 999"), "doc_id") == [(row[0],) for row in tables + shouting]
+    assert bag(
+        judged.where("NOT kept AND doc_id BETWEEN 0 AND 999"), "doc_id"
+    ) == [(row[0],) for row in tables + shouting]
 
 
 def test_no_rows():

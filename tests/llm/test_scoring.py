@@ -54,7 +54,11 @@ def token_model(training):
 
 @pytest.mark.parametrize(
     ("training", "order", "max_broadcast"),
-    [([prose(1, 500), prose(1006, 90), prose(1006, 90), None, "z" * 3000], 5, 200), ([prose(2, 300)], 2, 10**6), ([], 3, 10)],
+    [
+        ([prose(1, 500), prose(1006, 90), prose(1006, 90), None, "z" * 3000], 5, 200),
+        ([prose(2, 300)], 2, 10**6),
+        ([], 3, 10),
+    ],
     ids=["joined", "broadcast", "untrained"],
 )
 def test_odd_rows_score_as_in_the_textbook(training, order, max_broadcast):
@@ -69,7 +73,9 @@ def test_odd_rows_score_as_in_the_textbook(training, order, max_broadcast):
 def test_exclusion_wastes_no_probability(spark):
     model = PpmModel.train(frame("text string", ("abracadabra cab",)), order=2)
     grams = [(int.from_bytes(context + bytes([byte])),) for context in (b"ab", b"xa", b"xx") for byte in range(256)]
-    weighed = model.weigh(frame("unit bigint", *grams)).selectExpr("unit div 256 AS context", "pow(10, weight) AS chance")
+    weighed = model.weigh(frame("unit bigint", *grams)).selectExpr(
+        "unit div 256 AS context", "pow(10, weight) AS chance"
+    )
     assert [total for _, total in weighed.groupBy("context").sum("chance").collect()] == pytest.approx([1, 1, 1])
 
 
@@ -84,5 +90,10 @@ def test_the_job_on_the_sample(spark, sample_corpus):
     rows = jobs.language_scores(spark, sample_corpus).collect()
     assert len(rows) == len(texts) and {row.doc_id for row in rows if row.held_out} == held_out
     for row in rows:
-        assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score) == pytest.approx(by_tokens(texts[row.doc_id]))
+        assert (
+            row.n_tokens,
+            row.n_known,
+            row.train_tokens,
+            row.base_score,
+        ) == pytest.approx(by_tokens(texts[row.doc_id]))
     assert sum(row.bits_per_byte for row in rows if row.held_out) / len(held_out) < 3.5

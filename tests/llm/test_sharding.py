@@ -33,7 +33,9 @@ def test_the_job_is_even_and_leaves_most_rows_at_their_next_node(spark, sample_c
 
     def expected(doc_id, text):
         point = int.from_bytes(xxhash.xxh64_digest(doc_id.to_bytes(8, "little"), 42), signed=True)
-        return doc_id, len(text.encode()) + 16, zlib.crc32(text.encode()), owners[bisect.bisect_left(points, point) % len(points)]
+        return doc_id, len(text.encode()) + 16, zlib.crc32(text.encode()), owners[
+            bisect.bisect_left(points, point) % len(points)
+        ]
 
     found = [(row.doc_id, row.size, row.text_crc32, row.home_shard) for row in rows]
     assert_same_bag(found, [expected(*row) for row in sample_texts(sample_corpus)])
@@ -52,7 +54,9 @@ def test_one_more_shard_moves_few_rows(spark):
 def test_odd_rows_and_a_hot_key_keep_the_bound(texts):
     rows = assign_shards(documents(texts), 7).collect()
     assert_even_and_gapless(rows, 7)
-    assert_same_bag([(row.doc_id, row.text, row.rank, row["a.b`c"]) for row in rows], [(*row, "rank", "a.b`c") for row in texts])
+    assert_same_bag(
+        [(row.doc_id, row.text, row.rank, row["a.b`c"]) for row in rows], [(*row, "rank", "a.b`c") for row in texts]
+    )
 
 
 def test_there_must_be_a_shard():

@@ -46,10 +46,19 @@ def brute_force(texts):
 def test_the_trie_connects_exactly_the_close_fingerprints(spark, distance, max_pair_size):
     pick = random.Random(distance)
     values = set()
-    for centre, size in [(0, 40), (2**64 - 1, 40), (pick.getrandbits(64), 500), *((pick.getrandbits(64), 3) for _ in range(200))]:
-        values |= {(centre ^ sum(1 << bit for bit in pick.sample(range(64), pick.randrange(6)))) - 2**63 for _ in range(size)}
+    for centre, size in [
+        (0, 40),
+        (2**64 - 1, 40),
+        (pick.getrandbits(64), 500),
+        *((pick.getrandbits(64), 3) for _ in range(200)),
+    ]:
+        values |= {
+            (centre ^ sum(1 << bit for bit in pick.sample(range(64), pick.randrange(6)))) - 2**63 for _ in range(size)
+        }
     with workspace(spark) as store:
-        links = link_close_fingerprints(frame("fingerprint bigint", *zip(values)), distance, store, max_pair_size).collect()
+        links = link_close_fingerprints(
+            frame("fingerprint bigint", *zip(values)), distance, store, max_pair_size
+        ).collect()
     assert groups_of(values, links) == close_groups(values, distance)
 
 
@@ -63,7 +72,12 @@ def test_a_long_chain_and_a_hub_become_components(spark):
 
 def test_odd_rows_and_near_copies():
     long = prose(1, 3000)
-    texts = odd_texts() + [(3, long), (2, long.upper().replace("É", "é").replace("Ö", "ö")), (4, long + " more"), (5, "a b c d")]
+    texts = odd_texts() + [
+        (3, long),
+        (2, long.upper().replace("É", "é").replace("Ö", "ö")),
+        (4, long + " more"),
+        (5, "a b c d"),
+    ]
     rows = group_near_duplicates(documents(texts)).collect()
     assert_same_bag([(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in rows], brute_force(texts))
     assert {row.component_id for row in rows if row.doc_id in (2, 3, 4)} == {2}

@@ -22,7 +22,9 @@ def brute_force(texts, window):
 
 def assert_exact(texts, window, **options):
     rows = remove_repeated_words(documents(texts), window, **options).collect()
-    assert_same_bag([(row.doc_id, row.n_words, row.n_removed, words_of(row.text)) for row in rows], brute_force(texts, window))
+    assert_same_bag(
+        [(row.doc_id, row.n_words, row.n_removed, words_of(row.text)) for row in rows], brute_force(texts, window)
+    )
     assert all((row.doc_id, row.text) in texts for row in rows if not row.n_removed)
 
 
@@ -45,7 +47,12 @@ def test_dense_repeats_with_and_without_splitting_buckets(window, max_bucket_hit
 
 
 def test_hits_are_extended_to_maximal_repeats_also_past_an_earlier_dead_end():
-    texts = [(1, counted(10, 20) + " dead end"), (2, counted(0, 200)), (3, f"a b {counted(3, 157)} c"), (4, counted(5, 25))]
+    texts = [
+        (1, counted(10, 20) + " dead end"),
+        (2, counted(0, 200)),
+        (3, f"a b {counted(3, 157)} c"),
+        (4, counted(5, 25)),
+    ]
     assert bag(find_repeats(documents(texts))) == [(3, 2, 156, 2, 3), (4, 0, 20, 2, 5)]
 
 

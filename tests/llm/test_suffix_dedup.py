@@ -35,7 +35,9 @@ def assert_exact(texts, length, **options):
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.sampled_from([0, 1, 255]), max_size=70))
 def test_suffixes_are_sorted(symbols):
-    assert suffix_array(np.array(symbols, np.uint8)).tolist() == sorted(range(len(symbols)), key=lambda at: symbols[at:])
+    assert suffix_array(np.array(symbols, np.uint8)).tolist() == sorted(
+        range(len(symbols)), key=lambda at: symbols[at:]
+    )
 
 
 def test_odd_rows_and_repeats_around_the_least_length():
