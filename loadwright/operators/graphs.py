@@ -84,7 +84,8 @@ def downstream_reach(edges: DataFrame, source: str, target: str) -> DataFrame:
     Nodes are numbered, and a node holds those at each distance as bits of 64-bit words, not as pairs. A shortest
     path that is longer than any known one is a jump of exactly ``stride`` edges followed by a known path, so each
     pass adds ``stride`` distances. The stride grows to the greatest known distance while such jumps are few, which
-    crosses long chains in few passes, and stays short where hubs make them many.
+    crosses long chains in few passes, and stays short where hubs make them many. A pass writes only the distances
+    that it adds.
     """
     links = edges.select(F.col(source).alias("node"), F.col(target).alias("_to")).dropna()
     nodes = number_rows(links.select(F.explode(F.array("node", "_to")).alias("node")).distinct(), [], ["node"], "_id")
@@ -97,10 +98,9 @@ def downstream_reach(edges: DataFrame, source: str, target: str) -> DataFrame:
     while farthest_count:
         if farthest_count <= MAX_JUMPS_PER_EDGE * edge_count:
             stride = known
-        layers, farthest_count = storage.materialize_measured(
-            _extend(layers, known, stride), _reached_at(known + stride)
-        )
-        known += stride
+        found = _extend(layers, known, stride).where(F.col("_distance") > known)
+        added, farthest_count = storage.materialize_measured(found, _reached_at(known + stride))
+        layers, known = layers.unionByName(added), known + stride
 
     totals = layers.groupBy("_id").agg(
         _reached_at(1).alias("direct_count"),

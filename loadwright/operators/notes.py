@@ -10,7 +10,7 @@ from loadwright.functions.aggregates import total
 from loadwright.functions.conditions import shared_entries
 from loadwright.functions.expressions import any_of, computed_once
 from loadwright.functions.text import empty_as_null, is_empty
-from loadwright.operators.joins import with_group_totals
+from loadwright.operators.joins import attach, with_group_totals
 from loadwright.operators.loads import ACTION, INSERTED, UPDATED, split_creates_updates
 from loadwright.operators.ordering import in_order, top_per_group
 
@@ -36,18 +36,18 @@ def group_errors(errors: DataFrame, batch: Sequence[str], position: str, thresho
 def affected_rows(failures: DataFrame, note: Sequence[str], context: Sequence[str], sample_size: int = 10) -> DataFrame:
     """Per note: ``row_count``, all its ``row_numbers``, and the ``context`` columns of the first rows as ``sample``.
 
-    Tasks share out the sorting in spans of row numbers and trim each span's sample. Only the bare numbers, which
-    the note must hold anyway, come together in one place.
+    Every task trims the sample before the shuffle, and tasks share out the sorting in spans of row numbers. Only the
+    bare numbers, which the note must hold anyway, come together in one place.
     """
     spans = failures.groupBy(*note, F.expr(f"row_no div {ROW_NUMBER_SPAN} AS _span")).agg(
-        F.sort_array(F.collect_list("row_no")).alias("_numbers"),
-        F.slice(in_order(F.struct(*context), "row_no"), 1, sample_size).alias("_sample"),
+        F.sort_array(F.collect_list("row_no")).alias("_numbers")
     )
-    return spans.groupBy(*note).agg(
-        F.sum(F.size("_numbers")).alias("row_count"),
-        F.flatten(in_order("_numbers", "_span")).alias("row_numbers"),
-        F.slice(F.flatten(in_order("_sample", "_span")), 1, sample_size).alias("sample"),
+    numbers = spans.groupBy(*note).agg(
+        F.sum(F.size("_numbers")).alias("row_count"), F.flatten(in_order("_numbers", "_span")).alias("row_numbers")
     )
+    first = top_per_group(failures, note, ["row_no"], sample_size, "_rank")
+    samples = first.groupBy(*note).agg(in_order(F.struct(*context), "row_no").alias("sample"))
+    return attach(numbers, samples, note, nulls_match=True)
 
 
 def audit_loads(

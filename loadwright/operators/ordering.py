@@ -69,12 +69,12 @@ def number_rows(
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order_by: Order, count: int, name: str = "rank") -> DataFrame:
-    """The first ``count`` rows of each group, with their rank from 1."""
+    """The first ``count`` rows of each group, with their rank from 1 as an ``int``."""
     if count <= MAX_TRIMMED_RANK:
         ranked = rows.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*_sort_orders(order_by))))
     else:
         ranked = number_rows(rows, group, order_by, name, start=1)
-    return ranked.where(F.col(name) <= count)
+    return ranked.where(F.col(name) <= count).withColumn(name, F.col(name).cast("int"))
 
 
 def number_batches(rows: DataFrame, group: Sequence[str], order_by: Order, batch_size: int) -> DataFrame:
@@ -102,7 +102,7 @@ def page_rows(rows: DataFrame, order_by: Order, limit: int | None = None, offset
         return rows.orderBy(*_sort_orders(order_by))
     position = F.col("_position")
     wanted = position.between(offset, offset + limit - 1) if limit else position >= offset
-    return number_rows(rows, [], order_by, "_position").where(wanted).drop("_position")
+    return number_rows(rows, [], order_by, "_position").where(wanted).orderBy("_position").drop("_position")
 
 
 def resequence(rows: DataFrame, group: Sequence[str], position: str, tie_break: str, start: int = 0) -> DataFrame:

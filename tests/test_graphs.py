@@ -44,6 +44,18 @@ def test_reach_along_a_long_chain(spark):
     assert bag(downstream_reach(chain, "a", "b")) == [(n, int(n < 500), 500 - n, 500 - n) for n in range(501)]
 
 
+def test_reach_through_a_hub_and_around_a_large_cycle():
+    hub = [(n, 1000) for n in range(150)] + [(1000, n) for n in range(150, 300)]
+    cycle = [(2000 + n, 2000 + (n + 1) % 200) for n in range(200)]
+    kinds = downstream_reach(frame("a int, b int", *hub, *cycle), "a", "b").drop("node")
+    assert bag(kinds.groupBy(*kinds.columns).count()) == [
+        (0, 0, 0, 150),
+        (1, 151, 2, 150),
+        (1, 199, 199, 200),
+        (150, 150, 1, 1),
+    ]
+
+
 def test_a_deleted_row_takes_its_loop_along_but_a_missing_parent_takes_nothing():
     rows = frame("id int, parent int", (1, 2), (2, 1), (3, 2), (4, 5), (5, 4), (6, 99))
     marked = cascade_delete({"steps": Deletion(rows, "id", "id = 1", [Dependency("parent", "steps")])})

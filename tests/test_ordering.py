@@ -61,3 +61,10 @@ def test_pages(spark, monkeypatch, limit, offset, near_start):
     monkeypatch.setattr(ordering, "MAX_WINDOW_ROWS", near_start)
     page = page_rows(spark.range(20), ["-id"], limit, offset)
     assert [row.id for row in page.collect()] == list(range(19, -1, -1))[offset:][: limit or None]
+
+
+def test_large_offsets_and_ranks_change_neither_order_nor_type(spark):
+    numbers = spark.range(50).withColumn("name", F.lit("a"))
+    rest = page_rows(numbers, ["-id"], offset=3)
+    assert [row.id for row in rest.collect()] == list(range(46, -1, -1)) and "Sort [_position" in physical_plan(rest)
+    assert top_per_group(numbers, ["name"], ["id"], 5).dtypes == top_per_group(numbers, ["name"], ["id"], 5000).dtypes
