@@ -14,7 +14,8 @@ from loadwright.schema import Property
 NUMBER_TEXT = r"-?[0-9]{1,12}(?:\.[0-9]+)?"
 INTEGER_TEXT = r"-?[0-9]{1,19}"
 BASE64_TEXT = r"(?:[A-Za-z0-9+/]{4})*+(?:[A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?"
-TIME_TEXT = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?"
+TIME_TEXT = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt ][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?"
+OFFSET_TEXT = r"(?:[Zz]|([+-])([01][0-9]|2[0-3]):([0-5][0-9]))\z"
 ISO_DATE = "yyyy-MM-dd"
 
 # Spreadsheets count days from this one; the bounds are 0001-01-01 and 9999-12-31.
@@ -38,6 +39,15 @@ def to_date(text: Column, pattern: str = ISO_DATE) -> Column:
     return F.when(matches_whole(text, shape), F.try_to_date(text, pattern))
 
 
+def to_time(text: Column) -> Column:
+    """A time as in RFC 3339, moved to UTC. One without an offset stays as it is."""
+    local = F.upper(F.regexp_replace(text, OFFSET_TEXT, "")).try_cast("timestamp_ntz")
+    sign, hours, minutes = (F.regexp_extract(text, OFFSET_TEXT, group) for group in (1, 2, 3))
+    ahead = F.when(sign == "-", -1).otherwise(1) * (60 * hours.try_cast("int") + minutes.try_cast("int"))
+    in_utc = local - F.make_dt_interval(mins=F.coalesce(ahead, F.lit(0)))
+    return F.when(matches_whole(text, f"{TIME_TEXT}(?:{OFFSET_TEXT})?"), in_utc)
+
+
 def serial_to_date(text: Column) -> Column:
     """The day that a spreadsheet's serial number stands for; the fraction, a time of day, is dropped."""
     days = text.try_cast("double").try_cast("int")
@@ -70,7 +80,7 @@ def convert(text: Column, prop: Property) -> Column:
     if prop.spark_type == "date":
         return to_date(text, prop.get("x-date-pattern", ISO_DATE))
     if prop.spark_type == "timestamp_ntz":
-        return F.when(matches_whole(text, TIME_TEXT), text.try_cast("timestamp_ntz"))
+        return to_time(text)
     if prop.get("format") == "byte":
         return F.when(matches_whole(text, BASE64_TEXT), F.unbase64(text))
     return text if prop.spark_type == "string" else text.try_cast(prop.spark_type)

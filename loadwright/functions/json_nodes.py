@@ -11,6 +11,8 @@ SQL null                   absent
 ``#1.50``, ``#true``       a number, boolean or ``#null``, exactly as it was written
 anything else              a string; ``#`` is put before a leading ``{``, ``[`` or ``#``
 =========================  ==========================================================
+
+Strings and numbers may be of any length. Two limits of Spark's parser cannot be lifted; ``why_unparsed`` names them.
 """
 
 import json
@@ -25,6 +27,8 @@ from loadwright.functions.expressions import let, quoted
 NULL = "#null"
 
 _DAMAGE = "[damage]"
+_UNLIMITED = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
+_MAX_DEPTH, _MAX_NAME_LENGTH = 1000, 50_000
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _DAMAGE}
 
 # All repetition is possessive or atomic, so matching takes linear time and no stack, however long the text is.
@@ -66,6 +70,19 @@ def parse_members(document: Column, names: Sequence[str]) -> Column:
     return F.when(document.rlike(r"\A\s*\{"), found.cast(_string_struct(names)))
 
 
+def why_unparsed(document: Column) -> Column:
+    """Why ``parse`` gave null: ``too_deep`` for valid JSON with over 1,000 levels, ``name_too_long`` if a
+    property name has over 50,000 characters, and otherwise ``not_json``.
+    """
+    skipped = parse_members(F.concat(F.lit('{"skipped":'), document, F.lit("}")), ["kept"])
+    is_deep = (F.regexp_count(document, F.lit(r"[{\[]")) >= _MAX_DEPTH) & skipped.isNotNull()
+    names = F.regexp_extract_all(document, F.lit(rf'"({_STRING_BODY})"\s*:|"{_STRING_BODY}"?'))
+    has_long_name = (F.length(document) > _MAX_NAME_LENGTH) & F.exists(
+        names, lambda name: F.length(name) >= _MAX_NAME_LENGTH
+    )
+    return F.when(is_deep, "too_deep").when(has_long_name, "name_too_long").otherwise("not_json")
+
+
 def scalar_node(value: str | float | bool | None) -> str:
     """The node that a string, a number, a boolean or null has."""
     if isinstance(value, str):
@@ -93,7 +110,7 @@ def has_type(node: Column, *json_types: str) -> Column:
 def members(node: Column, names: Sequence[str]) -> Column:
     """A struct with the nodes of these properties, read in one pass. Of a repeated name the last counts."""
     keys = [scalar_node(name) for name in names]
-    found = F.from_json(F.when(is_object(node), node), _string_struct(keys))
+    found = _from_json(F.when(is_object(node), node), _string_struct(keys))
     return found if keys == list(names) else found.cast(_string_struct(names))
 
 
@@ -106,18 +123,23 @@ def member(node: Column, *path: str) -> Column:
 
 def elements(node: Column) -> Column:
     """The nodes in an array; null for anything else."""
-    return F.from_json(F.when(is_array(node), node), "array<string>")
+    return _from_json(F.when(is_array(node), node), "array<string>")
 
 
 def entries(node: Column) -> Column:
     """The ``key`` and ``value`` nodes of an object in written order, a repeated key only in its last place."""
 
+    def last_places(by_key: Column) -> Column:
+        last = F.filter(by_key, lambda own, rank: ~own["key"].eqNullSafe(F.get(by_key, rank + 1)["key"]))
+        return F.sort_array(last["at"])
+
     def last_of_each(found: Column) -> Column:
         keys, pairs = F.map_keys(found), F.map_entries(found)
-        latest = F.filter(pairs, lambda pair, at: ~F.array_contains(F.slice(keys, at + 2, F.size(keys)), pair["key"]))
+        by_key = F.sort_array(F.transform(keys, lambda key, at: F.struct(key.alias("key"), at.alias("at"))))
+        latest = let(pairs, lambda bound: F.transform(let(by_key, last_places), lambda at: bound[at]))
         return F.when(F.size(F.array_distinct(keys)) == F.size(keys), pairs).otherwise(latest)
 
-    return let(F.from_json(F.when(is_object(node), node), "map<string,string>"), last_of_each)
+    return let(_from_json(F.when(is_object(node), node), "map<string,string>"), last_of_each)
 
 
 def fields(node: Column) -> Column:
@@ -133,7 +155,7 @@ def constant_fields(value: Mapping[str, Any]) -> Column:
             return {scalar_node(key): marked(inner) for key, inner in item.items()}
         return [marked(inner) for inner in item] if isinstance(item, list) else scalar_node(item)
 
-    return F.from_json(F.lit(json.dumps(marked(value))), "map<string,string>")
+    return _from_json(F.lit(json.dumps(marked(value))), "map<string,string>")
 
 
 def array_of(nodes: Column) -> Column:
@@ -149,11 +171,12 @@ def object_of(pairs: Column) -> Column:
 
 def text(node: Column) -> Column:
     """A string's content, a literal as written, or compact JSON; null for an absent value and JSON null."""
-    return (
-        F.when(node.startswith("#"), F.when(node != NULL, literal_text(node)))
-        .when(is_container(node), _unmarked(node))
-        .otherwise(node)
-    )
+    return F.when(is_container(node), _unmarked(node)).otherwise(scalar_text(node))
+
+
+def scalar_text(node: Column) -> Column:
+    """The text of a node that is known to be no array or object."""
+    return F.when(node.startswith("#"), F.when(node != NULL, literal_text(node))).otherwise(node)
 
 
 def text_at(node: Column, *path: str) -> Column:
@@ -190,7 +213,7 @@ def _parse_whole(document: Column, value_type: str, sentinel: str, zero_in: Call
     """
     marked = F.regexp_replace(document, _UNMARKED, '$1"#$2$3"')
     wrapped = F.concat(F.lit('{"[":['), marked, F.lit(f",{sentinel}]}}"))
-    parsed = F.from_json(wrapped, f"`[` array<{value_type}>, `{_DAMAGE}` string", _STRICT)
+    parsed = _from_json(wrapped, f"`[` array<{value_type}>, `{_DAMAGE}` string", _STRICT)
 
     def checked(found: Column) -> Column:
         return F.when(found[_DAMAGE].isNull() & (zero_in(F.get(found["["], 1)) == "0"), F.get(found["["], 0))
@@ -198,6 +221,10 @@ def _parse_whole(document: Column, value_type: str, sentinel: str, zero_in: Call
     return let(parsed, checked)
 
 
+def _from_json(text: Column, schema: str, options: Mapping[str, str] | None = None) -> Column:
+    return F.from_json(text, schema, {**_UNLIMITED, **(options or {})})
+
+
 def _string_struct(names: Sequence[str]) -> str:
     return f"struct<{', '.join(f'{quoted(name)}: string' for name in names)}>"
 

@@ -11,7 +11,7 @@ from loadwright.functions import json_nodes as J
 from loadwright.functions.convert import convert
 from loadwright.functions.expressions import any_of, labels_where, let
 from loadwright.schema import FORMAT_TYPES, MessageSchema, Property, RecordSchema
-from loadwright.sources.messages import is_json, unpack_messages
+from loadwright.sources.messages import unpack_messages
 
 Schema = Mapping[str, Any]
 
@@ -66,12 +66,12 @@ def record_violations(records: DataFrame, schema: RecordSchema, keep: Sequence[s
 def validate_requests(messages: DataFrame, schema: MessageSchema, keep: Sequence[str]) -> DataFrame:
     """The verdict on each inbound message: its ``errors``, ``first_error`` and ``is_valid``.
 
-    The errors are ``content_type``, ``not_json`` or ``no_records`` alone, or else what any of its records breaks.
+    The errors are ``content_type``, ``not_json`` or ``no_records`` alone, or else what any of its records breaks. A
+    body beyond the parser's limits has ``too_deep`` or ``name_too_long``.
     """
     of_records = F.flatten(F.transform("records", lambda record: _broken_rules(record, schema.record.definition)))
     errors = (
-        F.when(~is_json(), F.lit(["content_type"]))
-        .when(~F.col("is_readable"), F.lit(["not_json"]))
+        F.when(F.isnotnull("problem"), F.array("problem"))
         .when(F.size("records") == 0, F.lit(["no_records"]))
         .otherwise(_in_report_order(of_records))
     )
@@ -81,7 +81,9 @@ def validate_requests(messages: DataFrame, schema: MessageSchema, keep: Sequence
 def validate_documents(rows: DataFrame, column: str, schema: Schema, keep: Sequence[str]) -> DataFrame:
     """The same verdict on a column of JSON texts that should each be one object, such as responses."""
     node = F.col("_document")
-    errors = F.when(node.isNull(), F.lit(["not_json"])).otherwise(_in_report_order(_broken_rules(node, schema)))
+    errors = F.when(node.isNull(), F.array(J.why_unparsed(F.col(column)))).otherwise(
+        _in_report_order(_broken_rules(node, schema))
+    )
     return _verdicts(rows.withColumn("_document", J.parse(F.col(column))), errors, keep)
 
 

@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.functions import json_nodes as J
+from loadwright.functions import json_spelling as spelling
+from loadwright.functions.expressions import any_of, labels_where, let
 from loadwright.functions.identity import has_repeats, identity_key
 from loadwright.functions.json_merge import merge_fragments
 from loadwright.schema import MessageSchema, Property
@@ -23,35 +25,39 @@ def is_json() -> Column:
 
 
 def unpack_messages(messages: DataFrame, path: Sequence[str]) -> DataFrame:
-    """Add the nodes of each message's ``records``, its ``body_shape``, and whether it ``is_readable``.
+    """Add the nodes of each message's ``records``, its ``body_shape``, and its ``problem`` if it is unreadable.
 
     A message is readable if it is valid JSON and declared as such. Its records are under ``path`` if that holds an
     array or object, or else they are the whole body. An array has one record per element; an object is one record.
     """
     body, named, content = F.when(is_json(), F.col("http_body")), F.col("_named"), F.col("_content")
-    under_path = J.member(J.parse_members(body, path[:1])[path[0]], *path[1:]) if path else F.lit(None).cast("string")
+    under_path = _node_at(body, path) if path else F.lit(None).cast("string")
+    problem = F.when(~is_json(), "content_type").when(content.isNull(), J.why_unparsed(body))
     kind = F.when(J.is_array(content), "array").when(J.is_object(content), "object")
     shape = F.when(J.is_container(named), F.concat(F.lit("named_"), kind)).otherwise(kind)
     records = F.when(J.is_object(content), F.array(content)).otherwise(F.coalesce(J.elements(content), F.array()))
     return (
         messages.withColumn("_named", under_path)
         .withColumn("_content", F.when(J.is_container(named), named).otherwise(J.parse(body)))
-        .withColumns({"records": records, "body_shape": shape, "is_readable": content.isNotNull()})
+        .withColumns({"records": records, "body_shape": shape, "problem": problem})
         .drop("_named", "_content")
     )
 
 
 def read_records(
-    messages: DataFrame, schema: MessageSchema, keep: Sequence[str], *, fragments: bool = False
+    messages: DataFrame, schema: MessageSchema, keep: Sequence[str], *, fragments: bool = False, outer: bool = False
 ) -> DataFrame:
     """One row per record, with the message's ``keep`` columns and these:
 
     - ``row_no``: its position in the message, from 0, and ``body_shape``;
     - ``record``: its node, and ``nodes``: a struct with the node of each declared property;
+    - ``written``: its members as they were spelled, if the text of some value in its message needs that;
     - ``raw``: a struct with the text of each declared property, arrays as delimited lists;
     - ``has_duplicate_keys``: whether any two records of its message share their identity.
 
-    With ``fragments``, records that were sent in pieces are put together first.
+    ``keep`` may also name ``sent``: the declared properties that any record of the message has, even as null. With
+    ``fragments``, records that were sent in pieces are put together first. With ``outer``, a message without records
+    gives one row with a null ``row_no``, and its ``problem`` says why.
     """
     properties = schema.record.properties
     unpacked = unpack_messages(messages, schema.path)
@@ -59,28 +65,94 @@ def read_records(
         unpacked = unpacked.withColumn("records", F.transform("records", merge_fragments))
     names = [prop.name for prop in properties]
     parsed = unpacked.withColumn("nodes", F.transform("records", lambda record: J.members(record, names)))
-    judged = parsed.withColumn("has_duplicate_keys", _repeats_identity(F.col("nodes"), schema.record.identity))
-
-    described = [*keep, "body_shape", "has_duplicate_keys"]
-    rows = judged.select(*described, F.posexplode(F.arrays_zip("records", "nodes")).alias("row_no", "_item"))
-    nodes = F.col("_item.nodes")
-    raw = F.struct(*(property_text(nodes[prop.name], prop).alias(prop.name) for prop in properties))
-    return rows.select(*described, "row_no", F.col("_item.records").alias("record"), nodes, raw.alias("raw"))
-
-
-def property_text(node: Column, prop: Property) -> Column:
+    is_respelled = F.exists("nodes", lambda nodes: any_of(_is_respelled(nodes[prop.name], prop) for prop in properties))
+    facts = {
+        "has_duplicate_keys": _repeats_identity(F.col("nodes"), schema.record.identity),
+        "problem": F.coalesce("problem", F.when(F.size("records") == 0, "no_records")),
+        "written": F.when(is_respelled, _written_records(schema.path, fragments)).otherwise(F.array()),
+    }
+    if "sent" in keep:
+        facts["sent"] = labels_where((name, F.exists(F.col("nodes")[name], F.isnotnull)) for name in names)
+
+    described = [*keep, "body_shape", "has_duplicate_keys", *(["problem"] if outer else [])]
+    items = (F.posexplode_outer if outer else F.posexplode)(F.arrays_zip("records", "nodes", "written"))
+    rows = parsed.withColumns(facts).select(*described, items.alias("row_no", "_item"))
+    nodes, written = F.col("_item.nodes"), F.col("_item.written")
+    raw = record_texts(properties, nodes, written)
+    return rows.select(*described, "row_no", F.col("_item.records").alias("record"), nodes, written, raw.alias("raw"))
+
+
+def record_texts(properties: Sequence[Property], nodes: Column, written: Column) -> Column:
+    """A struct with the ``property_text`` of each property of a record."""
+    texts = {
+        prop.name: property_text(nodes[prop.name], prop, spelling.value_of(written, prop.name)) for prop in properties
+    }
+    return F.struct(*(text.alias(name) for name, text in texts.items()))
+
+
+def property_text(node: Column, prop: Property, written: Column) -> Column:
     """What a column receives of a JSON value before any conversion.
 
     An array becomes a list delimited by ``x-list-delimiter``, or under ``x-list-format: json`` its JSON text
-    without the outer brackets.
+    without the outer brackets. An array or object where none is declared stays as it was ``written``.
     """
+
+    def text(value: Column, as_written: Column) -> Column:
+        return F.when(J.is_container(value), as_written).otherwise(J.scalar_text(value))
+
     if prop.json_type == "object":
-        return F.when(J.is_container(node), J.to_json(node)).otherwise(J.text(node))
+        return F.when(J.is_object(node), J.to_json(node)).otherwise(text(node, written))
     if prop.json_type != "array":
-        return J.text(node)
-    if prop.get("x-list-format") == "json":
-        return F.coalesce(F.array_join(F.transform(J.elements(node), J.to_json), ","), J.text(node))
-    return J.list_text(node, prop.get("x-list-delimiter", ","))
+        return text(node, written)
+    if _is_listed_as_json(prop):
+        listed = F.array_join(F.transform(J.elements(node), J.to_json), ",")
+    else:
+        texts = F.zip_with(J.elements(node), F.coalesce(spelling.elements(written), F.array()), text)
+        listed = F.array_join(texts, prop.get("x-list-delimiter", ","), "")
+    return F.when(J.is_array(node), listed).otherwise(text(node, written))
+
+
+def _node_at(body: Column, path: Sequence[str]) -> Column:
+    """A body that cannot hold the first key is not parsed for it."""
+    may_hold_key = body.contains(f'"{path[0]}"') | body.contains("\\")
+    return J.member(J.parse_members(F.when(may_hold_key, body), path[:1])[path[0]], *path[1:])
+
+
+def _is_listed_as_json(prop: Property) -> bool:
+    return prop.get("x-list-format") == "json" or "properties" in prop.get("items", {})
+
+
+def _is_respelled(node: Column, prop: Property) -> Column:
+    """Whether the text of a value, or of the records nested in it, needs the message as it was written."""
+    if prop.json_type == "object":
+        return J.is_array(node)
+    if prop.json_type != "array":
+        return J.is_container(node)
+    if prop.child_schema:
+        return node.rlike(r'(?s)\A\{|\A\[.*?":[{\[]')
+    return J.is_object(node) if _is_listed_as_json(prop) else node.rlike(r"(?s)\A\{|\A\[.*?[{\[]")
+
+
+def _written_records(path: Sequence[str], fragments: bool) -> Column:
+    """The members of each record of a readable message, as they were written."""
+
+    def of_object(text: Column) -> Column:
+        return F.when(text.startswith("{"), spelling.members(text)).otherwise(F.array())
+
+    def spliced(member: Column) -> Column:
+        is_fragment = member["name"].rlike(r"\A[0-9]+\z") & member["value"].startswith("{")
+        return F.when(is_fragment, spelling.members(member["value"])).otherwise(F.array(member))
+
+    def of_pieces(text: Column) -> Column:
+        of_array = F.transform(F.reverse(spelling.elements(text)), of_object)
+        return F.flatten(F.when(text.startswith("["), of_array).otherwise(F.transform(of_object(text), spliced)))
+
+    body = named = F.btrim("http_body", F.lit(" \t\n\r"))
+    for name in path:
+        named = spelling.value_of(spelling.members(named), name)
+    content = F.when(F.col("body_shape").startswith("named_"), named).otherwise(body)
+    records = let(content, lambda text: F.when(text.startswith("["), spelling.elements(text)).otherwise(F.array(text)))
+    return F.transform(records, of_pieces if fragments else of_object)
 
 
 def _repeats_identity(records: Column, identity: Sequence[str]) -> Column:

@@ -1,6 +1,7 @@
 """JSON nodes against Python's strict parser. The broken documents are made up for the tests."""
 
 import json
+import time
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -8,6 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from loadwright.functions import json_nodes as J
+from loadwright.functions import json_spelling
 from loadwright.functions.expressions import let
 from loadwright.functions.json_merge import merge_documents, merge_fragments
 from tests.support import Literal, evaluate, load_json
@@ -131,3 +133,25 @@ def test_documents_merge_one_level_deep():
 
     (text,) = on_node(merged, ['{"rows": [1.0], "meta": {"deep": {"a": 1}, "own": true}}'])
     assert load_json(text) == {"rows": ["1.0", "2"], "meta": {"deep": {"b": "2"}, "own": True}, "new": Literal("0")}
+
+
+def test_parts_can_be_had_as_they_were_written():
+    texts = ['[ [1, 2] ,"a\\",]" , { "\\u00e9" : [ ] }]', "[ ]", "7"]
+    assert evaluate(json_spelling.elements, texts) == [["[1, 2]", '"a\\",]"', '{ "\\u00e9" : [ ] }'], [], []]
+    found = evaluate(
+        lambda text: json_spelling.value_of(json_spelling.members(text), "a"), ['{"a": 1, "\\u0061": [ 2 ]}', "{}"]
+    )
+    assert found == ["[ 2 ]", None]
+
+
+def test_a_repeated_key_in_a_large_object_takes_no_long_search():
+    text = "{" + ",".join(f'"k{n}":{n}' for n in [*range(32_000), 0]) + "}"
+    started = time.monotonic()
+    assert on_node(lambda node: F.slice(J.entries(node), -2, 2)["key"], [text]) == [["k31999", "k0"]]
+    assert time.monotonic() - started < 15
+
+
+def test_the_limits_that_remain_have_reasons_of_their_own():
+    texts = ["[" * 1500 + "]" * 1500, "[" * 1500, json.dumps({"n" * 60_000: 1}), json.dumps(["v" * 60_000])[:-1], None]
+    reasons = evaluate(lambda text: F.when(J.parse(text).isNull(), J.why_unparsed(text)), texts)
+    assert reasons == ["too_deep", "not_json", "name_too_long", "not_json", "not_json"]
