@@ -1,14 +1,14 @@
 """Typed, validated rows from uploaded spreadsheets.
 
-A workbook cannot be split, so tasks share out the files. Python only unpacks the cells; types, faults and the
-verdict on each file are Spark expressions over the file's own row, so reading never shuffles.
+A workbook cannot be split, so tasks share out the files. Python only unpacks the cells. Each sheet row is a row of its
+own, types and faults are Spark expressions, and the verdict on a file is an aggregate.
 """
 
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
@@ -16,7 +16,8 @@ from pyspark.sql.types import StructField, StructType
 from loadwright.errors import ConfigurationError
 from loadwright.functions.convert import convert, is_unacceptable, serial_to_date, serial_to_time
 from loadwright.functions.expressions import labels_where
-from loadwright.functions.identity import has_repeats, identity_key
+from loadwright.functions.identity import identity_key
+from loadwright.operators.joins import keep_listed
 from loadwright.schema import Property, RecordSchema
 from loadwright.sources import xlsx
 
@@ -29,12 +30,14 @@ LOADED = "loaded"
 def read_workbooks(
     files: DataFrame, schema: RecordSchema, keep: Sequence[str], content: str = "file_content", first_row: int = 2
 ) -> DataFrame:
-    """One row per file, with its ``keep`` columns and these:
+    """One row per sheet row from ``first_row`` on that has a declared cell, with its file's ``keep`` columns and these:
 
-    - ``problem``: ``unreadable``, ``no_sheet`` or null;
-    - ``missing_headers``: the declared headers that row 1 lacks;
-    - ``rows``: for each sheet row from ``first_row`` on that has a declared cell, its ``row_no``, the ``raw`` text
-      of each property, the typed ``values`` by column, and the headers of its invalid cells as ``faults``.
+    - ``row_no``, and the headers of its invalid cells as ``faults``;
+    - ``raw`` and ``numeric``: by property, the cell's text and whether it is stored as a number;
+    - ``values``: the typed values by column.
+
+    Every file also gives one row without a ``row_no``. It has the file's ``problem``, which is ``unreadable``,
+    ``no_sheet`` or null, and the declared headers that row 1 lacks as ``missing_headers``.
 
     Properties that are bound to no header are left out.
     """
@@ -42,73 +45,73 @@ def read_workbooks(
     if not schema.sheet or not properties:
         raise ConfigurationError("A workbook schema needs x-excel-sheet and a property with x-excel-column")
 
-    def typed(row: Column) -> Column:
-        cells = [(prop, row["texts"][at], row["numeric"][at]) for at, prop in enumerate(properties)]
-        raw = F.struct(*(text.alias(prop.name) for prop, text, _ in cells))
-        values = F.struct(*(_cell_value(prop, text, numeric).alias(prop.column) for prop, text, numeric in cells))
-        return F.struct(row["row_no"].alias("row_no"), raw.alias("raw"), values.alias("values"))
-
-    def with_faults(row: Column) -> Column:
-        return row.withField("faults", labels_where((prop.header, _is_faulty(row, prop)) for prop in properties))
-
     read = partial(xlsx.read_sheets, content=content, sheet=schema.sheet, headers=[prop.header for prop in properties])
-    result = StructType([*files.select(*keep).schema, StructField("sheet", from_arrow_type(xlsx.SHEET_TYPE))])
-    sheets = files.select(*keep, content).mapInArrow(read, result)
-    wanted = F.filter("sheet.rows", lambda row: row["row_no"] >= first_row)
-    rows = F.transform(F.transform(wanted, typed), with_faults)
-    return sheets.select(*keep, "sheet.problem", "sheet.missing_headers", rows.alias("rows"))
+    result = StructType([*files.select(*keep).schema, StructField("sheet", from_arrow_type(xlsx.ROW_TYPE))])
+    cells = [(prop, F.col("sheet.texts")[at], F.col("sheet.numeric")[at]) for at, prop in enumerate(properties)]
+    rows = files.select(*keep, content).mapInArrow(read, result).select(
+        *keep,
+        "sheet.row_no",
+        "sheet.problem",
+        "sheet.missing_headers",
+        F.struct(*(text.alias(prop.name) for prop, text, _ in cells)).alias("raw"),
+        F.struct(*(numeric.alias(prop.name) for prop, _, numeric in cells)).alias("numeric"),
+        F.struct(*(_cell_value(*cell).alias(cell[0].column) for cell in cells)).alias("values"),
+    )
+    faults = F.when(F.isnotnull("row_no"), labels_where((prop.header, _is_faulty(prop)) for prop in properties))
+    return rows.where(F.isnull("row_no") | (F.col("row_no") >= first_row)).withColumn("faults", faults)
 
 
-def judge_workbooks(workbooks: DataFrame, schema: RecordSchema, *, strict: bool = False) -> DataFrame:
-    """Add ``verdict``, ``rows_read``, ``rows_written`` and the ``invalid_rows`` with their faults to each file.
+def judge_workbooks(
+    workbooks: DataFrame, schema: RecordSchema, file: Sequence[str], *, strict: bool = False
+) -> DataFrame:
+    """Per ``file``, whose columns must tell files apart: its ``verdict``, ``rows_read`` and ``rows_written``.
 
     The verdict is the file's problem, or else ``invalid_cells``, ``duplicate_keys`` or ``loaded``. In strict mode
     every property must be bound to a header, a file that lacks one gets ``missing_header``, and keys may repeat.
+    ``invalid_rows`` has the number, text and faults of each invalid row. ``repeating_rows`` lists the numbers of the
+    rows that repeat the key of an earlier one.
     """
     unbound = [prop.name for prop in schema.properties if not prop.header]
     if strict and unbound:
         raise ConfigurationError(f"A strict import needs x-excel-column on every property; it is missing on {unbound}")
 
-    faulty = F.filter("rows", lambda row: F.size(row["faults"]) > 0)
-    invalid_rows = F.transform(faulty, lambda row: row.dropFields("values"))
-    verdict = F.when(F.col("problem").isNotNull(), F.col("problem"))
-    if strict:
-        verdict = verdict.when(F.size("missing_headers") > 0, "missing_header")
-    verdict = verdict.when(F.size("invalid_rows") > 0, "invalid_cells")
-    if schema.identity and not strict:
-        verdict = verdict.when(has_repeats(F.transform("rows", lambda row: _identity(row, schema))), "duplicate_keys")
-    return (
-        workbooks.withColumns({"rows_read": F.array_size("rows").cast("bigint"), "invalid_rows": invalid_rows})
-        .withColumn("verdict", verdict.otherwise(LOADED))
-        .withColumn("rows_written", F.when(F.col("verdict") == LOADED, F.col("rows_read")).otherwise(0))
+    key = identity_key([F.col("raw")[name] for name in schema.identity] or [F.lit("")])
+    invalid = F.when(F.size("faults") > 0, F.struct("row_no", "raw", "faults"))
+    rows = workbooks.select(*file, "row_no", "problem", "missing_headers", key.alias("_key"), invalid.alias("_invalid"))
+    repeats = F.isnotnull("_key") & (F.row_number().over(Window.partitionBy(*file, "_key").orderBy("row_no")) > 1)
+    files = rows.repartition(*file).withColumn("_repeat", F.when(repeats, F.col("row_no"))).groupBy(*file).agg(
+        F.max("problem").alias("problem"),
+        F.max("missing_headers").alias("missing_headers"),
+        F.when(F.count("problem") == 0, F.count("row_no")).alias("rows_read"),
+        F.sort_array(F.collect_list("_invalid")).alias("invalid_rows"),
+        F.sort_array(F.collect_list("_repeat")).alias("repeating_rows"),
+    )
+    verdict = (
+        F.when(F.isnotnull("problem"), F.col("problem"))
+        .when((F.size("missing_headers") > 0) & strict, "missing_header")
+        .when(F.size("invalid_rows") > 0, "invalid_cells")
+        .when((F.size("repeating_rows") > 0) & (not strict), "duplicate_keys")
+        .otherwise(LOADED)
     )
+    written = F.when(F.col("verdict") == LOADED, F.col("rows_read")).otherwise(0)
+    return files.withColumn("verdict", verdict).withColumn("rows_written", written)
 
 
 def sheet_rows(workbooks: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per sheet row: the file's ``keep`` columns, ``row_no``, the typed columns, ``faults`` and ``raw``."""
-    rows = workbooks.select(*keep, F.inline(F.coalesce("rows", F.array())))
-    return rows.select(*keep, "row_no", "values.*", "faults", "raw")
+    """The sheet rows alone: the ``keep`` columns, ``row_no``, the typed columns, ``faults`` and ``raw``."""
+    return workbooks.where("row_no IS NOT NULL").select(*keep, "row_no", "values.*", "faults", "raw")
 
 
-def refusal_reasons(judged: DataFrame, schema: RecordSchema, keep: Sequence[str]) -> DataFrame:
-    """What a sender must fix in each refused file: ``verdict``, ``missing_headers`` and the rows at fault.
+def of_valid_files(workbooks: DataFrame, judged: DataFrame, file: Sequence[str]) -> DataFrame:
+    """The rows of the files whose verdict is ``loaded``."""
+    return keep_listed(workbooks, judged.where(F.col("verdict") == LOADED), file, nulls_match=True)
 
-    ``invalid_rows`` has the number, text and faults of each invalid row. ``repeating_rows`` lists the numbers of
-    the rows that repeat the key of an earlier one.
-    """
-    refused = judged.where(F.col("verdict") != LOADED)
-    by_key = F.sort_array(
-        F.transform("rows", lambda row: F.struct(_identity(row, schema).alias("key"), row["row_no"].alias("row_no")))
-    )
-    keyed = F.col("_by_key")
-    repeating = F.filter(keyed, lambda row, at: row["key"] == F.get(keyed, at - 1)["key"])["row_no"]
-    return refused.withColumn("_by_key", by_key).select(
-        *keep, "verdict", "missing_headers", "invalid_rows", F.sort_array(repeating).alias("repeating_rows")
-    )
 
-
-def _identity(row: Column, schema: RecordSchema) -> Column:
-    return identity_key([row["raw"][name] for name in schema.identity] or [F.lit("")])
+def refusal_reasons(judged: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """What a sender must fix in each refused file: ``verdict``, ``missing_headers`` and the rows at fault."""
+    return judged.where(F.col("verdict") != LOADED).select(
+        *keep, "verdict", "missing_headers", "invalid_rows", "repeating_rows"
+    )
 
 
 def _cell_value(prop: Property, text: Column, is_numeric: Column) -> Column:
@@ -123,6 +126,6 @@ def _cell_value(prop: Property, text: Column, is_numeric: Column) -> Column:
     return F.when(is_numeric, from_number).otherwise(convert(text, prop))
 
 
-def _is_faulty(row: Column, prop: Property) -> Column:
-    is_bad = is_unacceptable(row["values"][prop.column], prop)
-    return is_bad if prop.required else is_bad & row["raw"][prop.name].isNotNull()
+def _is_faulty(prop: Property) -> Column:
+    is_bad = is_unacceptable(F.col("values")[prop.column], prop)
+    return is_bad if prop.required else is_bad & F.col("raw")[prop.name].isNotNull()

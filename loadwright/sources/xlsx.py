@@ -6,21 +6,24 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
+from itertools import batched
 from xml.etree import ElementTree
 
 import pyarrow as pa
 
 UNREADABLE, NO_SHEET = "unreadable", "no_sheet"
 
-SHEET_TYPE = pa.struct(
+# A sheet row or, without a number, what there is to say about the file as a whole.
+ROW_TYPE = pa.struct(
     {
+        "row_no": pa.int32(),
+        "texts": pa.list_(pa.string()),
+        "numeric": pa.list_(pa.bool_()),
         "problem": pa.string(),
         "missing_headers": pa.list_(pa.string()),
-        "rows": pa.list_(
-            pa.struct({"row_no": pa.int32(), "texts": pa.list_(pa.string()), "numeric": pa.list_(pa.bool_())})
-        ),
     }
 )
+ROWS_PER_BATCH = 10_000
 
 _DAMAGE = (
     zipfile.BadZipFile,
@@ -42,31 +45,45 @@ Cell = tuple[str | None, bool]
 def read_sheets(
     batches: Iterator[pa.RecordBatch], content: str, sheet: str, headers: Sequence[str]
 ) -> Iterator[pa.RecordBatch]:
-    """Replace the ``content`` column of each batch by a ``sheet`` column."""
+    """Replace the ``content`` column by a ``sheet`` column, repeating the others for each of the file's rows."""
     for batch in batches:
-        sheets = [pa.array([read_sheet(file.as_py(), sheet, headers)], SHEET_TYPE) for file in batch[content]]
-        if sheets:
-            yield batch.drop_columns([content]).append_column("sheet", pa.concat_arrays(sheets))
-
-
-def read_sheet(content: bytes | None, sheet: str, headers: Sequence[str]) -> tuple:
-    """A file's problem if it has one, the headers that row 1 lacks, and the rows with a value under any of them."""
+        files, owners, held = batch.drop_columns([content]), [], []
+        for index, file in enumerate(batch[content]):
+            for rows in read_sheet(file.as_py(), sheet, headers):
+                owners += [index] * len(rows)
+                held.append(rows)
+                if len(owners) >= ROWS_PER_BATCH or index == len(batch) - 1:
+                    yield pa.record_batch(
+                        [*files.take(owners).columns, pa.concat_arrays(held)], [*files.column_names, "sheet"]
+                    )
+                    owners, held = [], []
+
+
+def read_sheet(content: bytes | None, sheet: str, headers: Sequence[str]) -> list[pa.StructArray]:
+    """The rows with a value under any of the headers and then one about the file; of a damaged file only that."""
     try:
         with zipfile.ZipFile(io.BytesIO(content or b"")) as package:
-            sheet_part, strings = _find_sheet(package, sheet)
-            if sheet_part is None:
-                return NO_SHEET, None, None
-            columns, rows = {}, []
-            for row_no, cells in _rows(package.open(sheet_part), strings):
-                if row_no == 1:
-                    columns = {text: column for column, (text, _) in sorted(cells.items(), reverse=True)}
-                    continue
-                texts, numeric = zip(*(cells.get(columns.get(header), _EMPTY) for header in headers), strict=True)
-                if any(texts):
-                    rows.append((row_no, texts, numeric))
-            return None, [header for header in headers if header not in columns], rows
+            return [
+                pa.array(rows, ROW_TYPE) for rows in batched(_declared_cells(package, sheet, headers), ROWS_PER_BATCH)
+            ]
     except _DAMAGE:
-        return UNREADABLE, None, None
+        return [pa.array([(None, None, None, UNREADABLE, None)], ROW_TYPE)]
+
+
+def _declared_cells(package: zipfile.ZipFile, sheet: str, headers: Sequence[str]) -> Iterator[tuple]:
+    sheet_part, strings = _find_sheet(package, sheet)
+    if sheet_part is None:
+        yield None, None, None, NO_SHEET, None
+        return
+    columns = {}
+    for row_no, cells in _rows(package.open(sheet_part), strings):
+        if row_no == 1:
+            columns = {text: column for column, (text, _) in sorted(cells.items(), reverse=True)}
+            continue
+        texts, numeric = zip(*(cells.get(columns.get(header), _EMPTY) for header in headers), strict=True)
+        if any(texts):
+            yield row_no, texts, numeric, None, None
+    yield None, None, None, None, [header for header in headers if header not in columns]
 
 
 def _find_sheet(package: zipfile.ZipFile, name: str) -> tuple[str | None, list[str]]:

@@ -11,7 +11,7 @@ from loadwright.jobs.hub import open_hub
 from loadwright.plans.run_log import RunLog
 from loadwright.schema import RecordSchema
 from loadwright.sources.workbooks import judge_workbooks, read_workbooks, refusal_reasons, sheet_rows
-from loadwright.sources.xlsx import read_sheet
+from loadwright.sources.xlsx import ROWS_PER_BATCH, read_sheet
 from tests.support import assert_same_bag, bag, frame, read_rows
 from tests.workbook_files import HEADERS, RawCell, activities_in, is_acceptable, workbook
 
@@ -120,13 +120,15 @@ def test_no_damage_to_a_file_raises_an_error():
         for at in range(len(content))
         for bits in (1, 4, 6, 255)
     ]
-    assert {read_sheet(file, "Activities", HEADERS)[0] for file in damaged} == {None, "unreadable"}
+    assert {
+        read_sheet(file, "Activities", HEADERS)[-1][-1]["problem"].as_py() for file in damaged
+    } == {None, "unreadable"}
 
 
 def test_a_refusal_names_the_rows_to_fix():
     files = activity_files([HEADERS, ["A"], ["B"], ["A"], ["A"]], [["Activity_Id", "Start"], ["A"], ["B", "soon"]])
-    judged = judge_workbooks(read_workbooks(files, uploads.ACTIVITY, ["upload_id"]), uploads.ACTIVITY)
-    reasons = refusal_reasons(judged, uploads.ACTIVITY, [])
+    judged = judge_workbooks(read_workbooks(files, uploads.ACTIVITY, ["upload_id"]), uploads.ACTIVITY, ["upload_id"])
+    reasons = refusal_reasons(judged, [])
     assert bag(reasons, "verdict", "repeating_rows", "invalid_rows.row_no", "invalid_rows.faults") == [
         ("duplicate_keys", [4, 5], [], []),
         ("invalid_cells", [], [3], [["Start"]]),
@@ -138,7 +140,16 @@ def test_a_strict_import_refuses_a_property_without_a_header():
     schema = RecordSchema(
         {**definition, "properties": {**definition["properties"], "Note": {"x-attribute-alias": "note"}}}
     )
-    books = read_workbooks(activity_files([HEADERS]), schema, [])
-    assert bag(judge_workbooks(books, schema), "verdict") == [("loaded",)]
+    books = read_workbooks(activity_files([HEADERS]), schema, ["upload_id"])
+    assert bag(judge_workbooks(books, schema, ["upload_id"]), "verdict") == [("loaded",)]
     with pytest.raises(ConfigurationError, match="Note"):
-        judge_workbooks(books, schema, strict=True)
+        judge_workbooks(books, schema, ["upload_id"], strict=True)
+
+
+def test_a_long_sheet_is_read_as_rows_and_judged_whole():
+    count = 2 * ROWS_PER_BATCH + 5
+    books = read_workbooks(
+        activity_files([HEADERS, *([f"A{n}"] for n in range(count)), ["A0"]]), uploads.ACTIVITY, ["upload_id"]
+    )
+    judged = judge_workbooks(books, uploads.ACTIVITY, ["upload_id"])
+    assert bag(judged, "verdict", "rows_read", "repeating_rows") == [("duplicate_keys", count + 1, [count + 2])]
