@@ -4,12 +4,13 @@ The source's columns are the mapped ones: they overwrite, nulls too, and the tar
 compare as in SQL, where null matches nothing, unless ``nulls_match``. ``order_by`` gives the order in which source
 rows arrive and must tell any two of them apart. The result's ``_action`` says what happened to each row.
 
-The source is reduced to one row per key before it meets the target, so a frequent key weighs no more than a rare one.
+An upsert reduces the source to one row per key before it meets the target, so a frequent key weighs no more than a rare
+one.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,7 +22,7 @@ from loadwright.operators.ordering import first_per_key, last_per_key
 ACTION = "_action"
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 
-_ALONE = "_alone"
+_ALONE, _MATCH = "_alone", "_match"
 _EXACT = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
@@ -75,11 +76,13 @@ def upsert(
     A full outer join reads and shuffles each side once. It cannot broadcast, so for a ``small_source`` updates and
     inserts are separate joins, of which the one can leave the target unshuffled and the other reads only its keys.
     """
-    winners = _one_per_key(source, keys, order_by, last_per_key, nulls_match)
-    mapped = _mapped(winners, target, order_by).columns
-    changes = winners.select(*keys, _ALONE, F.struct(*mapped).alias("_change"))
-    existing = target.withColumn("_exists", F.lit(True))
-    paired = (_pair_in_two_joins if small_source else _pair_in_one_join)(existing, changes, keys, nulls_match)
+    _require_keys(source, keys)
+    mapped = _mapped(source, target, order_by).columns
+    changes = source.select(_match(keys, target, nulls_match, order_by), F.struct(*mapped).alias("_change"), *order_by)
+    # If the keys alone tell any two rows apart, there is nothing to choose.
+    if not set(order_by) <= set(keys):
+        changes = last_per_key(changes, [_MATCH], order_by, [_MATCH, "_change"])
+    paired = _pair(target, changes.select(_MATCH, "_change"), keys, nulls_match, small_source)
 
     is_new, applies = F.col("_exists").isNull(), F.col("_change").isNotNull()
     if only_newer:
@@ -90,9 +93,31 @@ def upsert(
     return _assign(paired, target.schema, values, applies, action).select(*target.columns, ACTION)
 
 
-def merge(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """SQL ``MERGE``: update matches and insert the rest. Two source rows matching one target row fail the job."""
-    return update_from(target, source, keys).unionByName(_inserted(drop_listed(source, target, keys), target))
+def merge(target: DataFrame, source: DataFrame, keys: Sequence[str], *, two_joins: bool = False) -> DataFrame:
+    """SQL ``MERGE``: update matches and insert the rest. Two source rows matching one target row fail the job.
+
+    One join reads and shuffles each side once. ``two_joins`` read them twice, but can broadcast a small source and
+    split a key that very many new rows share.
+    """
+    if two_joins:
+        return update_from(target, source, keys).unionByName(_inserted(drop_listed(source, target, keys), target))
+    _require_keys(source, keys)
+    _require_columns(target.columns, source.columns, "The target has no columns")
+    changes = source.select(_match(keys, target, False, source.columns), F.struct("*").alias("_change"))
+    numbered = changes.withColumn("_copy", F.row_number().over(Window.partitionBy(_MATCH).orderBy(_MATCH)))
+    is_new = F.col("_exists").isNull()
+    applies = F.when(~is_new & (F.col("_copy") > 1), _ambiguous(keys)).otherwise(F.col("_change").isNotNull())
+    values = {name: F.col("_change")[name] for name in source.columns}
+    action = F.when(is_new, INSERTED).otherwise(UPDATED)
+    return _assign(
+        _pair(target, numbered, keys), target.schema, values, applies, action
+    ).select(*target.columns, ACTION)
+
+
+def delete(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Remove the target rows that have a source row's key."""
+    _require_keys(source, keys)
+    return _marked(drop_listed(target, source, keys), KEPT)
 
 
 def update_from(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -101,8 +126,7 @@ def update_from(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> D
     _require_columns(target.columns, changes.columns, "The target has no columns")
     changed = [name for name in changes.columns if name not in keys]
     per_key = changes.groupBy(*keys).agg(F.count("*").alias("_rows"), *(F.first(name).alias(name) for name in changed))
-    complaint = F.concat(F.lit("Several source rows match the target row "), F.to_json(F.struct(*keys)))
-    applies = F.when(F.col("_change._rows") > 1, F.raise_error(complaint)).otherwise(F.col("_change").isNotNull())
+    applies = F.when(F.col("_change._rows") > 1, _ambiguous(keys)).otherwise(F.col("_change").isNotNull())
     matched = attach(target, per_key.select(*keys, F.struct("*").alias("_change")), keys)
     values = {name: F.col(f"_change.{name}") for name in changed}
     return _assign(matched, target.schema, values, applies).drop("_change")
@@ -141,11 +165,9 @@ def missing_rows(target: DataFrame, source: DataFrame, keys: Sequence[str], orde
     return drop_listed(_mapped(_one_per_key(source, keys, order_by, first_per_key), target, order_by), target, keys)
 
 
-def _one_per_key(
-    source: DataFrame, keys: Sequence[str], order_by: Sequence[str], pick: Callable, nulls_match: bool = False
-) -> DataFrame:
+def _one_per_key(source: DataFrame, keys: Sequence[str], order_by: Sequence[str], pick: Callable) -> DataFrame:
     _require_keys(source, keys)
-    rows = source.withColumn(_ALONE, F.lit("") if nulls_match else _alone(keys, F.to_json(F.struct(*order_by), _EXACT)))
+    rows = source.withColumn(_ALONE, _alone(keys, F.to_json(F.struct(*order_by), _EXACT)))
     # If the keys alone tell any two rows apart, there is nothing to choose.
     return rows if set(order_by) <= set(keys) else pick(rows, [*keys, _ALONE], order_by)
 
@@ -161,19 +183,36 @@ def _mapped(source: DataFrame, target: DataFrame, order_by: Sequence[str]) -> Da
     return mapped
 
 
-def _pair_in_one_join(target: DataFrame, changes: DataFrame, keys: Sequence[str], nulls_match: bool) -> DataFrame:
-    incoming = {name: f"_incoming_{name}" for name in keys}
-    if nulls_match:
-        same_key = [F.col(name).eqNullSafe(F.col(other)) for name, other in incoming.items()]
-    else:
-        same_key = [F.col(name) == F.col(other) for name, other in incoming.items()]
-        same_key.append(_alone(keys, F.to_json(F.struct(*target.columns))) == F.col(_ALONE))
-    return target.join(changes.withColumnsRenamed(incoming), same_key, "full")
+def _match(
+    keys: Sequence[str], target: DataFrame, nulls_match: bool, identity: Sequence[str], side: str = "source"
+) -> Column:
+    """The keys as one text that is never null, so that grouping and joining on it can share a shuffle.
+
+    Where null matches nothing, a row with a null key gets a text of its own from its ``identity``.
+    """
+    text = F.to_json(
+        F.struct(*(F.col(name).cast(target.schema[name].dataType).alias(str(at)) for at, name in enumerate(keys))),
+        _EXACT,
+    )
+    own = F.concat(F.lit(side), F.to_json(F.struct(*identity), _EXACT))
+    return (text if nulls_match else F.concat(text, _alone(keys, own))).alias(_MATCH)
+
+
+def _pair(
+    target: DataFrame, changes: DataFrame, keys: Sequence[str], nulls_match: bool = False, two_joins: bool = False
+) -> DataFrame:
+    existing = target.select(
+        "*", _match(keys, target, nulls_match, target.columns, "target"), F.lit(True).alias("_exists")
+    )
+    if not two_joins:
+        return existing.join(changes, _MATCH, "full")
+    return attach(existing, changes, [_MATCH], nulls_match=True).unionByName(
+        drop_listed(changes, existing, [_MATCH], nulls_match=True), allowMissingColumns=True
+    )
 
 
-def _pair_in_two_joins(target: DataFrame, changes: DataFrame, keys: Sequence[str], nulls_match: bool) -> DataFrame:
-    new = drop_listed(changes, target, keys, nulls_match=nulls_match).select("_change")
-    return attach(target, changes, keys, nulls_match=nulls_match).unionByName(new, allowMissingColumns=True)
+def _ambiguous(keys: Sequence[str]) -> Column:
+    return F.raise_error(F.concat(F.lit("Several source rows match the target row "), F.to_json(F.struct(*keys))))
 
 
 def _assign(

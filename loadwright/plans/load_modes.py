@@ -2,19 +2,22 @@
 
 Where several rows have the same key, ``order_by`` decides between them. It names columns of the step's source, mapped
 or not. Without it the rows' own values decide, which is arbitrary but gives the same result on every run.
+``partition_by`` stores the rows in a folder per value, such as per run or day, which later filters can skip.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright import storage
+from loadwright.errors import ConfigurationError
 from loadwright.functions.expressions import Expression
 from loadwright.operators import loads
 from loadwright.operators.conditional_merge import Match, describe_conflicts, merge_on_condition
-from loadwright.sources.tables import Table, Written, is_small
+from loadwright.session import concurrently
+from loadwright.sources.tables import Table, Written, is_broadcastable
 
 ARRIVAL = "_arrival"
 
@@ -22,6 +25,7 @@ ARRIVAL = "_arrival"
 @dataclass(frozen=True, kw_only=True)
 class LoadMode:
     order_by: Sequence[str] = ()
+    partition_by: Sequence[str] = ()
 
     def arrival(self) -> dict[str, Column]:
         """What must be mapped along with a source's rows to keep their order."""
@@ -29,18 +33,24 @@ class LoadMode:
 
     def write(self, table: Table, rows: DataFrame) -> Written:
         """Load mapped rows. A table that does not exist yet is created with their columns."""
-        return table.replace(self.next_state(table.read(like=rows.drop(ARRIVAL)), rows))
+        return table.replace(self.next_state(table.read(like=rows.drop(ARRIVAL)), rows), partition_by=self.partition_by)
 
     def next_state(self, target: DataFrame, rows: DataFrame) -> DataFrame:
-        raise NotImplementedError
+        """The target after the load, with each row's ``_action``."""
+        raise ConfigurationError(f"{type(self).__name__} cannot be combined with other changes")
 
 
 @dataclass(frozen=True, kw_only=True)
 class Append(LoadMode):
-    """Add every row."""
+    """Add every row. A second append with the same ``token`` adds nothing."""
+
+    token: str | None = None
 
     def write(self, table: Table, rows: DataFrame) -> Written:
-        return table.append(rows.drop(ARRIVAL))
+        return table.append(rows.drop(ARRIVAL), self.token, partition_by=self.partition_by)
+
+    def next_state(self, target: DataFrame, rows: DataFrame) -> DataFrame:
+        return loads.append(target, rows.drop(ARRIVAL))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -48,7 +58,7 @@ class Overwrite(LoadMode):
     """Make the rows the table's whole content."""
 
     def write(self, table: Table, rows: DataFrame) -> Written:
-        return table.replace(rows.drop(ARRIVAL))
+        return table.replace(rows.drop(ARRIVAL), partition_by=self.partition_by)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -72,20 +82,24 @@ class Upsert(LoadMode):
             order_by,
             nulls_match=self.nulls_match,
             insert_only=self.insert_only,
-            small_source=not is_small(target) and is_small(rows),
+            small_source=_spares_target(target, rows),
         )
 
 
 @dataclass(frozen=True, kw_only=True)
 class Merge(LoadMode):
-    """Merge on ``keys``. Two rows for one target row are an error, unless ``order_by`` picks the last of them."""
+    """Merge on ``keys``. Two rows for one target row are an error, unless ``order_by`` picks the last of them.
+
+    Declare ``hot_keys`` if a large share of the rows may have one key that the target lacks.
+    """
 
     keys: Sequence[str]
+    hot_keys: bool = False
 
     def next_state(self, target: DataFrame, rows: DataFrame) -> DataFrame:
         if self.order_by:
             return loads.upsert(target, rows, self.keys, [ARRIVAL])
-        return loads.merge(target, rows, self.keys)
+        return loads.merge(target, rows, self.keys, two_joins=self.hot_keys or _spares_target(target, rows))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -98,6 +112,19 @@ class Update(LoadMode):
         return loads.update_from(target, rows.drop(ARRIVAL), self.keys)
 
 
+@dataclass(frozen=True, kw_only=True)
+class Delete(LoadMode):
+    """Delete the rows that match on ``keys``."""
+
+    keys: Sequence[str]
+
+    def write(self, table: Table, rows: DataFrame) -> Written:
+        return _with_deletions(table, lambda: LoadMode.write(self, table, rows))
+
+    def next_state(self, target: DataFrame, rows: DataFrame) -> DataFrame:
+        return loads.delete(target, rows, self.keys)
+
+
 @dataclass(frozen=True, kw_only=True)
 class Replace(LoadMode):
     """Insert each row after deleting those that collide with it on any of the ``unique_keys``."""
@@ -106,9 +133,7 @@ class Replace(LoadMode):
     defaults: Mapping[str, Expression] = field(default_factory=dict)
 
     def write(self, table: Table, rows: DataFrame) -> Written:
-        before = table.read().count() if table.exists() else 0
-        written = super().write(table, rows)
-        return Written(written.rows, written.inserted, deleted=before + written.inserted - written.rows)
+        return _with_deletions(table, lambda: LoadMode.write(self, table, rows))
 
     def next_state(self, target: DataFrame, rows: DataFrame) -> DataFrame:
         return loads.replace(target, _ordered(rows), self.unique_keys, [ARRIVAL], self.defaults)
@@ -122,7 +147,9 @@ class InsertIgnore(LoadMode):
 
     def write(self, table: Table, rows: DataFrame) -> Written:
         target = table.read(like=rows.drop(ARRIVAL))
-        return table.append(loads.missing_rows(target, _ordered(rows), self.keys, [ARRIVAL]))
+        return table.append(
+            loads.missing_rows(target, _ordered(rows), self.keys, [ARRIVAL]), partition_by=self.partition_by
+        )
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -138,10 +165,24 @@ class MergeOnCondition(LoadMode):
         source = storage.materialize(rows.drop(ARRIVAL))
         compared = {name for match in self.alternatives for name in (*match.equal, *match.within_days)}
         update = [name for name in source.columns if name not in compared]
-        written = table.replace(merge_on_condition(table.read(like=source), source, self.alternatives, update))
+        written = table.replace(
+            merge_on_condition(table.read(like=source), source, self.alternatives, update),
+            partition_by=self.partition_by,
+        )
         table.companion("conflicts").replace(describe_conflicts(table.last_load(), source, self.alternatives))
         return written
 
 
+def _with_deletions(table: Table, write: Callable[[], Written]) -> Written:
+    """Run a write and add how many rows it took away. The earlier rows are counted meanwhile, from file footers."""
+    written, before = concurrently(table.spark, write, table.read().count if table.exists() else int)
+    return replace(written, deleted=before + written.inserted - written.rows)
+
+
+def _spares_target(target: DataFrame, rows: DataFrame) -> bool:
+    """Whether a broadcast of the rows would save shuffling a larger target."""
+    return not is_broadcastable(target) and is_broadcastable(rows)
+
+
 def _ordered(rows: DataFrame) -> DataFrame:
     return rows if ARRIVAL in rows.columns else rows.distinct().withColumn(ARRIVAL, F.struct("*"))

@@ -8,10 +8,12 @@ full part plus the parts appended since. Nothing is deleted. Appends may overlap
 import json
 import re
 import uuid
-from collections.abc import Callable, Iterator, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -20,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from loadwright import storage
 from loadwright.errors import ConfigurationError, LoadwrightError
+from loadwright.functions.expressions import quoted
 from loadwright.operators.loads import ACTION, INSERTED, KEPT, UPDATED, conform
 
 FULL, APPENDED = "full", "appended"
@@ -91,14 +94,17 @@ class Table:
             return latest
         return before.withColumn(ACTION, F.lit(KEPT)).unionByName(latest, allowMissingColumns=True)
 
-    def replace(self, rows: DataFrame) -> Written:
+    def replace(self, rows: DataFrame, *, partition_by: Sequence[str] = ()) -> Written:
         """Make ``rows``, which may be derived from this table, its whole content."""
-        return self._write(rows, FULL, "load")
+        return self._write(rows, FULL, "load", partition_by)
 
-    def append(self, rows: DataFrame, token: str | None = None, *, widen: bool = False) -> Written:
+    def append(
+        self, rows: DataFrame, token: str | None = None, *, widen: bool = False, partition_by: Sequence[str] = ()
+    ) -> Written:
         """Add rows. Columns that they lack are null; those that the table lacks are an error, unless ``widen``.
 
-        A second append with the same ``token`` does nothing.
+        A second append with the same ``token`` does nothing. Readers skip the folders of ``partition_by`` values that
+        they filter out.
         """
         if token and self.has_applied(token):
             return Written(0, 0)
@@ -106,12 +112,14 @@ class Table:
         if current is not None:
             added = [field for field in rows.schema if widen and field.name not in current.columns]
             rows = conform(rows, StructType([*current.schema, *added]))
-        return self._write(rows, APPENDED, token or "load")
+        return self._write(rows, APPENDED, token or "load", partition_by)
 
     @contextmanager
-    def new_part(self, schema: StructType, kind: str = APPENDED, token: str = "load") -> Iterator[str]:
+    def new_part(
+        self, schema: StructType, kind: str = APPENDED, token: str = "load", partition_by: Sequence[str] = ()
+    ) -> Iterator[str]:
         """A path to fill with Parquet files. They become part of the table if the block ends without an error."""
-        known, folder = self._parts(), uuid.uuid4().hex[:16]
+        known, folder = self._parts(), ".".join([uuid.uuid4().hex[:16], *partition_by]).replace("-", "_")
         yield f"{self.path}/{folder}"
         parts = self._parts()
         if kind == FULL and parts != known:
@@ -136,12 +144,14 @@ class Table:
     def appends_since_replace(self) -> int:
         return len(_current(self._parts())[1])
 
-    def _write(self, rows: DataFrame, kind: str, token: str) -> Written:
+    def _write(self, rows: DataFrame, kind: str, token: str, partition_by: Sequence[str]) -> Written:
+        if any(dict(rows.dtypes).get(name) == "string" for name in partition_by):
+            raise ConfigurationError("Folder names cannot tell empty text from null; partition by ids or dates")
         action = ACTION if ACTION in rows.columns else f"'{INSERTED}'"
         measures = [F.expr(f"count_if({action} = '{name}') AS {name}") for name in (INSERTED, UPDATED)]
         counts = Observation()
-        with self.new_part(rows.schema, kind, token) as path:
-            rows.observe(counts, F.expr("count(*) AS rows"), *measures).write.parquet(path)
+        with self.new_part(rows.schema, kind, token, partition_by) as path:
+            rows.observe(counts, F.expr("count(*) AS rows"), *measures).write.partitionBy(*partition_by).parquet(path)
         return Written(**counts.get)
 
     def _parts(self) -> list[Part]:
@@ -161,7 +171,16 @@ class Table:
         if latest not in self._schemas:
             declared = storage.read_file(self.spark, f"{self._markers}/{latest.marker}")
             self._schemas[latest] = StructType.fromJson(json.loads(declared))
-        return self.spark.read.schema(self._schemas[latest]).parquet(*(f"{self.path}/{part.folder}" for part in parts))
+        schema = self._schemas[latest]
+        by_layout = defaultdict(list)
+        for part in parts:
+            by_layout[part.folder.partition(".")[2]].append(f"{self.path}/{part.folder}")
+        # Spark finds partition folders only among parts that are all laid out alike, and puts their columns last.
+        reader = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
+        scans = [reader.parquet(*paths) for paths in by_layout.values()]
+        return scans[0] if not any(by_layout) else reduce(DataFrame.unionByName, scans).select(
+            *map(quoted, schema.names)
+        )
 
 
 class Warehouse:
@@ -214,6 +233,12 @@ def parquet_inputs(spark: SparkSession, folder: str, schemas: Mapping[str, str]
     return initial_rows
 
 
+def is_broadcastable(rows: DataFrame) -> bool:
+    """Whether Spark's own estimate of ``rows`` is within the session's broadcast threshold."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def is_small(scan: DataFrame) -> bool:
     """Whether the files behind ``scan`` are too few and too short to keep every core of the cluster busy."""
     spark, files = scan.sparkSession, scan.inputFiles()

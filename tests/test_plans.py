@@ -9,8 +9,10 @@ from loadwright.jobs.hub import open_hub
 from loadwright.operators import loads
 from loadwright.plans.flow import run_step
 from loadwright.plans.increments import SinceClock
-from loadwright.plans.table_steps import Custom
-from tests.support import at, frame, physical_plan
+from loadwright.plans.load_modes import Append, Upsert
+from loadwright.plans.run_log import RunLog
+from loadwright.plans.table_steps import Custom, Load
+from tests.support import at, bag, frame, physical_plan
 
 
 def shuffles_by_key(plan: str) -> int:
@@ -67,10 +69,13 @@ def test_a_mark_reaches_the_scan(spark, sample_hub, tmp_path):
     assert "GreaterThanOrEqual(loaded_on,2024-05-01" in plans[1].partition("PushedFilters")[2]
 
 
-def test_an_upsert_reads_and_shuffles_each_side_once(spark, sample_hub):
+@pytest.mark.parametrize("nulls_match", [False, True])
+def test_an_upsert_reads_and_shuffles_each_side_once(spark, sample_hub, nulls_match):
     hub = open_hub(spark, sample_hub)
     source = hub.read("staged_orders").select("order_no", "status", "stage_id")
-    plan = physical_plan(loads.upsert(hub.read("purchase_orders"), source, ["order_no"], ["stage_id"]))
+    plan = physical_plan(
+        loads.upsert(hub.read("purchase_orders"), source, ["order_no"], ["stage_id"], nulls_match=nulls_match)
+    )
     assert (plan.count("FileScan"), shuffles_by_key(plan), plan.count("partial_max_by")) == (2, 2, 1)
 
 
@@ -78,3 +83,37 @@ def test_a_small_upsert_shuffles_no_more_of_the_target_than_its_keys(spark, samp
     target, source = open_hub(spark, sample_hub).read("purchase_orders"), frame("order_no string, n int", ("A", 1))
     plan = physical_plan(loads.upsert(target, source, ["order_no"], ["n"], small_source=True))
     assert re.search(r"BroadcastHashJoin .*LeftOuter.*\n(.*Project.*\n)?.*FileScan parquet", plan)
+
+
+def test_a_merge_reads_and_shuffles_each_side_once(spark, sample_hub):
+    hub = open_hub(spark, sample_hub)
+    source = hub.read("staged_orders").select("order_no", "status")
+    plan = physical_plan(loads.merge(hub.read("purchase_orders"), source, ["order_no"]))
+    assert (plan.count("FileScan"), shuffles_by_key(plan)) == (2, 2)
+
+
+def test_an_empty_increment_rewrites_nothing(warehouse):
+    warehouse.table("source", initial=frame("id int, changed timestamp_ntz", (1, at("2024-01-01"))))
+    step = Load(name="l", source="source", increment=SinceClock("changed"), target="t", mode=Upsert(keys=["id"]))
+    assert [run_step(step, warehouse, clock=at("2024-05-01")).rows for _ in range(2)] == [1, 0]
+    assert warehouse.read("t").count() == 1 and not warehouse.superseded_paths()
+
+
+def test_a_staging_table_by_run_is_read_only_for_that_run(warehouse):
+    warehouse.table("staging").append(frame("flow_run_id bigint, id int", (None, 0)))
+    step = Load(
+        name="l", source=lambda _: frame("id int", (5,)), target="staging", mode=Append(partition_by=["flow_run_id"])
+    )
+    for flow_run_id in (1, 2):
+        run_step(step, warehouse, flow_run_id=flow_run_id)
+    assert bag(warehouse.read("staging")) == [(None, 0), (1, 5), (2, 5)]
+    assert re.search(
+        r"PartitionFilters: \[.*flow_run_id#\d+L = 2", physical_plan(warehouse.read("staging").where("flow_run_id = 2"))
+    )
+
+
+def test_a_flow_reads_only_its_own_log_entries(warehouse):
+    log = RunLog(warehouse)
+    for flow_id in (1, 2, 2):
+        log.record({"flow_id": flow_id, "step_id": 1, "flow_run_id": 1, "step_run_id": 1})
+    assert len(log.runs_of(1).inputFiles()) == 1
