@@ -13,6 +13,10 @@ class StepFailed(LoadwrightError):
     """A step found its input unacceptable, for example because a stopping check was hit."""
 
 
+class NothingImported(StepFailed):
+    """An import had input and rejected all of it. Its verdicts, quarantine and notes are written."""
+
+
 class FlowFailed(LoadwrightError):
     """A step that stops its flow has failed. The step's own error is the ``__cause__``."""
 
@@ -26,3 +30,8 @@ def require_choice(what: str, value: str, choices) -> None:
     """Refuse a setting that is not one of ``choices``."""
     if value not in choices:
         raise ConfigurationError(f"Unknown {what} '{value}'; expected one of {', '.join(choices)}")
+
+
+def describe(error: Exception) -> str:
+    """The first line of an error; Spark's go on with plans and stack traces."""
+    return str(error).strip().partition("\n")[0] or type(error).__name__

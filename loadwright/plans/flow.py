@@ -17,7 +17,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.errors import ConfigurationError, FlowFailed
+from loadwright.errors import ConfigurationError, FlowFailed, describe
 from loadwright.plans.run_log import LastRun, RunLog, random_id, utc_now
 from loadwright.sources.tables import Table, Warehouse
 
@@ -48,6 +48,7 @@ class RunContext:
     step_id: int | None = None
     step_run_id: int | None = None
     last_run: LastRun = LastRun()
+    stamp_columns: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def spark(self) -> SparkSession:
@@ -63,22 +64,28 @@ class RunContext:
         earlier = {"last_step_run_id": self.last_run.step_run_id, "last_mark": self.last_run.mark}
         return {**self.params, **self.run_ids, **earlier, "clock": self.clock}
 
+    @property
+    def page(self) -> tuple[int, int]:
+        """The parameters ``limit`` and ``offset``, each 0 if it is absent or empty."""
+        limit, offset = (int(self.params.get(name) or 0) for name in ("limit", "offset"))
+        return limit, offset
+
     def read(self, source: Source) -> DataFrame:
         return self.warehouse.read(source) if isinstance(source, str) else source(self)
 
     def stamps(self, target: Table | None = None) -> dict[str, Column]:
         """The run ids as columns, leaving out any that an existing target has no place for."""
-        columns = target.read().columns if target and target.exists() else self.run_ids
-        return {name: F.lit(value).cast("bigint") for name, value in self.run_ids.items() if name in columns}
+        named = {self.stamp_columns.get(name, name): value for name, value in self.run_ids.items()}
+        columns = target.read().columns if target and target.exists() else named
+        return {name: F.lit(value).cast("bigint") for name, value in named.items() if name in columns}
 
     def note(self, message: str, message_type: str = "SUCCESS", **fields: Any) -> None:
         self.log.note({**self.run_ids, "message": message, "message_type": message_type, **fields})
 
     def note_all(self, notes: DataFrame) -> None:
         """Log one note per row. Unless they name another run, they belong to this one."""
-        self.log.note_all(
-            notes.withColumns({name: id_ for name, id_ in self.stamps().items() if name not in notes.columns})
-        )
+        ids = {name: F.lit(value) for name, value in self.run_ids.items() if name not in notes.columns}
+        self.log.note_all(notes.withColumns(ids))
 
     def record_batches(self, batches: DataFrame) -> None:
         """Log this step's outcome for each of the earlier runs, named in ``flow_run_id``, whose rows it handled."""
@@ -103,6 +110,8 @@ class Step:
 
     The log finds a step's earlier runs by ``step_id``, which is by default derived from the flow's and its own
     name. ``timeout_seconds`` is logged, so that reports can tell a running step from one that hangs.
+    ``stamp_columns`` gives other names to the columns ``flow_run_id`` and ``step_run_id`` of the rows that it writes.
+    ``success_note`` and ``failure_note`` are logged as notes when it ends.
     """
 
     name: str
@@ -110,6 +119,9 @@ class Step:
     stop_on_error: bool = True
     step_id: int | None = None
     timeout_seconds: int = 300
+    stamp_columns: Mapping[str, str] = field(default_factory=dict)
+    success_note: str | None = None
+    failure_note: str | None = None
 
     @property
     def is_incremental(self) -> bool:
@@ -158,7 +170,7 @@ def run_flow(
     try:
         _run_all(flow, flow.steps, run, 1)
     except Exception as error:
-        raise FlowFailed(flow.name, run.flow_run_id, _describe(error)) from error
+        raise FlowFailed(flow.name, run.flow_run_id, describe(error)) from error
     return run.flow_run_id
 
 
@@ -202,17 +214,16 @@ def _run_all(flow: Flow, steps: Sequence[Step], run: RunContext, position: int)
         except Exception as error:
             if step.stop_on_error:
                 raise
-            logger.warning("Step '%s' failed and flow '%s' goes on: %s", step.name, flow.name, _describe(error))
+            logger.warning("Step '%s' failed and flow '%s' goes on: %s", step.name, flow.name, describe(error))
         position += len(list(_depth_first([step])))
     return StepResult()
 
 
 def _run_logged(flow: Flow, step: Step, run: RunContext, position: int, step_run_id: int | None = None) -> StepResult:
     step_id = flow.id_of(step)
-    last_run = run.log.last_run(step_id) if step.is_incremental and not step.disabled else LastRun()
-    run = replace(
-        run, step_id=step_id, step_run_id=random_id() if step_run_id is None else step_run_id, last_run=last_run
-    )
+    last_run = run.log.last_run(flow.id, step_id) if step.is_incremental and not step.disabled else LastRun()
+    step_run_id = random_id() if step_run_id is None else step_run_id
+    run = replace(run, step_id=step_id, step_run_id=step_run_id, last_run=last_run, stamp_columns=step.stamp_columns)
     entry = {
         **run.run_ids,
         "flow_id": flow.id,
@@ -232,11 +243,14 @@ def _run_logged(flow: Flow, step: Step, run: RunContext, position: int, step_run
     try:
         result = _run_all(flow, step.steps, run, position + 1) if isinstance(step, Group) else step.run(run)
     except Exception as error:
-        run.log.record({**entry, "end_time": utc_now(), "error_flag": 1, "error_message": _describe(error)})
-        run.note(f"Step '{step.name}' failed: {_describe(error)}", "ERROR", count_errors=1)
+        run.log.record({**entry, "end_time": utc_now(), "error_flag": 1, "error_message": describe(error)})
+        run.note(f"Step '{step.name}' failed: {describe(error)}", "ERROR", count_errors=1)
+        if step.failure_note:
+            run.note(step.failure_note, "ERROR")
         raise
-    if result.counters:
-        run.note(f"Step '{step.name}' succeeded", **{f"count_{name}": count for name, count in result.counters.items()})
+    if result.counters or step.success_note:
+        counters = {f"count_{name}": count for name, count in result.counters.items()}
+        run.note(step.success_note or f"Step '{step.name}' succeeded", **counters)
     stored = json.dumps({} if result.mark is None else {"increment_value": result.mark})
     run.log.record(
         {**entry, "end_time": utc_now(), "success_flag": 1, "result_count": result.rows, "result_json": stored}
@@ -253,8 +267,3 @@ def _depth_first(steps: Sequence[Step]) -> Iterator[Step]:
 
 def _stable_id(*names: str) -> int:
     return int(hashlib.sha256(json.dumps(names).encode()).hexdigest()[:15], 16)
-
-
-def _describe(error: Exception) -> str:
-    """The first line of an error; Spark's go on with plans and stack traces."""
-    return str(error).strip().partition("\n")[0] or type(error).__name__

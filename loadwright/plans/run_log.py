@@ -1,8 +1,8 @@
 """The run log of a warehouse: one row per step run, and the notes that steps leave.
 
 It continues the warehouse's ``step_runs`` and ``step_notes`` tables, if it has them. A step logs a single row at a
-time, so these rows are small JSON files that take no Spark job to write. Rows that Spark computes are appended to
-a table.
+time, so these rows are small JSON files that take no Spark job to write. They lie in a folder per flow, and an
+incremental step lists only its own. Rows that Spark computes or changes in bulk are appended to Parquet tables.
 """
 
 import json
@@ -19,10 +19,10 @@ from pyspark.sql.types import StructType
 from loadwright import storage
 from loadwright.functions.expressions import literal
 from loadwright.operators import run_history
-from loadwright.operators.joins import drop_listed
+from loadwright.operators.joins import flag_listed
 from loadwright.operators.loads import ACTION, UPDATED, conform
 from loadwright.operators.ordering import last_per_key
-from loadwright.sources.files import WRITE_OPTIONS, read_files
+from loadwright.sources.files import read_files
 from loadwright.sources.tables import Warehouse
 
 STEP_RUN_COLUMNS = """
@@ -71,16 +71,21 @@ class RunLog:
     def __init__(self, warehouse: Warehouse):
         self._runs = _Journal(warehouse, "step_runs", STEP_RUN_COLUMNS)
         self._notes = _Journal(warehouse, "step_notes", NOTE_COLUMNS)
+        self._invalidations = warehouse.table("step_runs_invalidated")
 
     def record(self, entry: Mapping[str, Any]) -> None:
         """Log the state of a step run. A later entry for the same run takes the place of an earlier one."""
-        self._runs.add({**STEP_RUN_DEFAULTS, **entry})
+        self._runs.add({**STEP_RUN_DEFAULTS, **entry}, entry["flow_id"])
 
     def record_all(self, entries: DataFrame) -> None:
-        """Log finished step runs that Spark has computed, one per row; no two may be of one run and step."""
+        """Log finished step runs that Spark has computed.
+
+        Without a ``step_run_id``, no two may be of one run and step.
+        """
         now = utc_now()
-        identified = entries.withColumn("step_run_id", F.xxhash64(F.lit(random_id()), "flow_run_id", "step_id"))
-        self._runs.add_all(identified, {**STEP_RUN_DEFAULTS, "start_time": now, "end_time": now})
+        if "step_run_id" not in entries.columns:
+            entries = entries.withColumn("step_run_id", F.xxhash64(F.lit(random_id()), "flow_run_id", "step_id"))
+        self._runs.add_all(entries, {**STEP_RUN_DEFAULTS, "start_time": now, "end_time": now})
 
     def note(self, note: Mapping[str, Any]) -> None:
         self._notes.add({**NOTE_DEFAULTS, "note_id": random_id(), "created_on": utc_now(), **note})
@@ -94,25 +99,24 @@ class RunLog:
         """The current state of every step run."""
         tabled = self._runs.tabled()
         if tabled is not None and not self._runs.has_entries():
-            return tabled
-        entries = _latest_states(self._runs.entries())
-        return entries if tabled is None else _union(entries, drop_listed(tabled, entries, _STEP_RUN_KEY))
+            return self._with_invalidations(tabled)
+        return self._with_invalidations(_union(_latest_states(self._runs.entries()), tabled))
 
     def runs_of(self, flow_id: int) -> DataFrame:
         """The step runs that ``run_flow`` has logged for one flow."""
-        return _latest_states(self._runs.entries().where(F.col("flow_id") == flow_id))
+        return self._with_invalidations(_latest_states(self._runs.entries(flow_id)), flow_id)
 
     def notes(self) -> DataFrame:
         tabled = self._notes.tabled()
         return tabled if tabled is not None and not self._notes.has_entries() else _union(self._notes.entries(), tabled)
 
-    def last_run(self, step_id: int) -> LastRun:
-        """The latest successful run of a step that has not been invalidated."""
+    def last_run(self, flow_id: int, step_id: int) -> LastRun:
+        """The latest successful run of a flow's step that has not been invalidated."""
         tabled = self._runs.tabled()
-        if tabled is None and not self._runs.has_entries():
+        if tabled is None and not self._runs.has_entries(flow_id):
             return LastRun()
-        states = _union(self._runs.entries(), tabled).where(F.col("step_id") == step_id)
-        valid = _latest_states(states).where("success_flag = 1 AND invalidated_flag = 0")
+        own = _union(self._runs.entries(flow_id), tabled).where(F.col("step_id") == step_id)
+        valid = self._with_invalidations(own, flow_id).where("success_flag = 1 AND invalidated_flag = 0")
         latest = valid.orderBy(F.desc("start_time"), F.desc("step_run_id"))
         return LastRun(*(latest.select("step_run_id", run_history.stored_mark()).first() or ()))
 
@@ -123,9 +127,16 @@ class RunLog:
         """
         changed = run_history.invalidate(self.step_runs(), scope, flow_id=flow_id, flow_run_id=flow_run_id)
         amended = storage.materialize(changed.where(F.col(ACTION) == UPDATED).drop(ACTION))
-        self._runs.amend(amended.drop("_was_invalidated"))
+        self._invalidations.append(amended.select(*_STEP_RUN_KEY, "start_time"))
         return amended.withColumnRenamed("_was_invalidated", "was_invalidated")
 
+    def _with_invalidations(self, step_runs: DataFrame, flow_id: int | None = None) -> DataFrame:
+        if not self._invalidations.exists():
+            return step_runs
+        listed = self._invalidations.read().where("true" if flow_id is None else F.col("flow_id") == flow_id)
+        flagged = flag_listed(step_runs, listed, listed.columns, "_listed", nulls_match=True)
+        return flagged.withColumn("invalidated_flag", F.expr("if(_listed, 1, invalidated_flag)")).drop("_listed")
+
 
 class _Journal:
     """One of the log's two kinds of rows: earlier history, appended batches, and single entries."""
@@ -136,29 +147,30 @@ class _Journal:
         self._batches = warehouse.table(f"{name}_batches")
         self._entries = warehouse.folder(f"{name}_entries")
 
-    def add(self, entry: Mapping[str, Any]) -> None:
+    def add(self, entry: Mapping[str, Any], flow_id: int | None = None) -> None:
         text = json.dumps(entry, default=datetime.isoformat)
-        storage.create_file(self._spark, f"{self._entries}/{uuid.uuid4().hex}.json", text + "\n")
+        storage.create_file(self._spark, f"{self._folder(flow_id)}/{uuid.uuid4().hex}.json", text + "\n")
 
     def add_all(self, rows: DataFrame, defaults: Mapping[str, Any]) -> None:
         values = {name: literal(value) for name, value in defaults.items() if name not in rows.columns}
         self._batches.append(conform(rows, StructType.fromDDL(self._columns), values))
 
-    def amend(self, rows: DataFrame) -> None:
-        rows.write.options(**WRITE_OPTIONS["json"]).json(self._entries, mode="append")
+    def has_entries(self, flow_id: int | None = None) -> bool:
+        return storage.exists(self._spark, self._folder(flow_id))
 
-    def has_entries(self) -> bool:
-        return storage.exists(self._spark, self._entries)
-
-    def entries(self) -> DataFrame:
-        if not self.has_entries():
+    def entries(self, flow_id: int | None = None) -> DataFrame:
+        """The single entries of one flow, or all."""
+        if not self.has_entries(flow_id):
             return self._spark.createDataFrame([], self._columns).limit(0)
-        return read_files(self._spark, self._entries, "json", self._columns)
+        return read_files(self._spark, self._folder(flow_id), "json", self._columns, recursiveFileLookup=True)
 
     def tabled(self) -> DataFrame | None:
         batches = self._batches.read() if self._batches.exists() else None
         return batches if self._history is None else _union(self._history, batches)
 
+    def _folder(self, flow_id: int | None) -> str:
+        return self._entries if flow_id is None else f"{self._entries}/flow_{flow_id}"
+
     @cached_property
     def _history(self) -> DataFrame | None:
         table = self._warehouse.table(self._name)
@@ -166,8 +178,8 @@ class _Journal:
 
 
 def _latest_states(entries: DataFrame) -> DataFrame:
-    """A step run only ever moves on, from started to ended to invalidated, so its entries need no sequence."""
-    return last_per_key(entries, _STEP_RUN_KEY, ["start_time", "invalidated_flag", "end_time"])
+    """A step run only ever moves on, from started to ended, so its entries need no sequence."""
+    return last_per_key(entries, _STEP_RUN_KEY, ["start_time", "end_time"])
 
 
 def _union(rows: DataFrame, more: DataFrame | None) -> DataFrame:

@@ -22,7 +22,6 @@ from loadwright.plans.sql_steps import SqlAssertions, SqlScript, ValidateView
 from loadwright.plans.table_steps import Custom, DateDimension, Load, Transfer
 from loadwright.schema import RecordSchema
 from loadwright.session import temporary_settings
-from loadwright.sources import tables
 from tests.support import at, bag, frame
 
 
@@ -103,11 +102,11 @@ def test_a_replace_counts_the_rows_that_it_deletes(warehouse):
 
 def test_an_increment_is_stored_before_it_meets_a_large_target(warehouse, monkeypatch):
     stored, materialize = [], storage.materialize
-    monkeypatch.setattr(tables, "BYTES_PER_CORE", 0)
     monkeypatch.setattr(storage, "materialize", lambda rows: stored.append(rows.count()) or materialize(rows))
     step = copy("codes", where="id <= :upto", increment=BetweenMarks("id"), mode=Upsert(keys=["code"], order_by=["id"]))
-    for upto in (1, 3):
-        run_step(step, warehouse, params={"upto": upto})
+    with temporary_settings(warehouse.spark, {"spark.sql.autoBroadcastJoinThreshold": "10"}):
+        for upto in (1, 3):
+            run_step(step, warehouse, params={"upto": upto})
     assert (stored, bag(warehouse.read("codes"), "code", "id")) == ([2], [("a", 2), ("b", 3)])
 
 
@@ -129,9 +128,9 @@ def test_only_successful_valid_runs_move_the_mark(warehouse):
     assert [run_step(step(), warehouse, flow_run_id=upto, params={"upto": upto}).rows for upto in (1, 2)] == [1, 1]
     with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
         run_step(step("string(int(code))"), warehouse, flow_run_id=3, params={"upto": 3})
-    assert log.last_run(flow.id_of(step())).mark == "2"
+    assert log.last_run(flow.id, flow.id_of(step())).mark == "2"
     log.invalidate("run", flow_run_id=2)
-    assert log.last_run(flow.id_of(step())).mark == "1"
+    assert log.last_run(flow.id, flow.id_of(step())).mark == "1"
     log.invalidate("all", flow_id=flow.id)
     assert run_step(step(), warehouse, params={"upto": 3}).rows == 3
     assert log.step_runs().count() == 4
