@@ -1,11 +1,14 @@
 """The order hub's tables, its API schemas, and the defaults that its jobs share."""
 
 import json
+from contextlib import suppress
 from datetime import datetime
 from importlib import resources
 
 from pyspark.sql import SparkSession
 
+from loadwright.errors import NothingImported
+from loadwright.plans.flow import Step, run_step
 from loadwright.schema import ApiDocument
 from loadwright.sources.tables import Warehouse, parquet_inputs
 
@@ -48,7 +51,11 @@ TABLES = {
     "flow_steps": """
         step_id bigint, flow_id bigint, parent_step_id bigint, step_sequence int, step_name string, step_type string,
         step_kind string, from_object string, from_name string, to_object string, to_name string, disabled_flag int,
-        stop_on_error_flag int, step_config string""",
+        stop_on_error_flag int""",
+    "step_configs": "step_id bigint, step_config string",
+    "object_rows": """
+        row_id bigint, object_alias string, order_no string, partner_no string, partner_id bigint, status string,
+        amount decimal(18,2)""",
     "endpoints": """
         endpoint_id bigint, flow_id bigint, endpoint_kind string, endpoint_name string, service_id bigint,
         local_url string, service_version string, route string, subfolder string, enabled_flag int""",
@@ -67,3 +74,12 @@ TABLES = {
 def open_hub(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> Warehouse:
     """A warehouse whose tables start out as the Parquet files in ``data_dir``."""
     return Warehouse(spark, warehouse_dir, parquet_inputs(spark, data_dir, TABLES))
+
+
+def run_import(step: Step, hub: Warehouse, flow_run_id: int | None = None) -> None:
+    """Run an import for a job that reports on it.
+
+    One that rejects all its input is logged as failed, and reported too.
+    """
+    with suppress(NothingImported):
+        run_step(step, hub, flow_run_id=flow_run_id)

@@ -6,24 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.functions.convert import convert, is_negative_number
-from loadwright.jobs.hub import API, open_hub
+from loadwright.functions.expressions import quoted
+from loadwright.jobs.hub import API, open_hub, run_import
 from loadwright.operators.checks import Check
+from loadwright.operators.import_notes import ErrorReport, reported_notes
 from loadwright.operators.imports import ImportRules, judge_records, map_by_schema, quarantined
 from loadwright.operators.intake import ERROR, request_states, with_fresh_run_ids
 from loadwright.operators.joins import attach, keep_listed
 from loadwright.operators.loads import ACTION, KEPT, UPDATED
 from loadwright.operators.mapping import add_template_columns
 from loadwright.operators.profiling import stitch_rows
-from loadwright.operators.reshape import expand_templates, unpivot_properties
+from loadwright.operators.reshape import expand_templates, unpivot_columns
 from loadwright.operators.validation import record_violations, validate_documents, validate_requests
+from loadwright.plans.export_steps import JsonExport
 from loadwright.plans.flow import RunContext, run_step
 from loadwright.plans.import_steps import JsonImport
+from loadwright.plans.run_log import RunLog, random_id
 from loadwright.plans.table_steps import Load
 from loadwright.schema import MessageSchema, RecordSchema
+from loadwright.sources.files import read_files, write_files
 from loadwright.sources.messages import read_records
 from loadwright.sources.tables import Warehouse, spread
 
 RECORD_KEY = ["request_id", "row_no"]
+# What senders are told about each reason for a rejection.
+ORDER_ERRORS = {
+    "missing_number": "Number missing",
+    "bad_date": "Bad date",
+    "bad_partner": "Unknown partner {raw.PartnerNo}",
+}
 
 
 def order_message(record: str | RecordSchema) -> MessageSchema:
@@ -50,7 +61,7 @@ def import_json_orders(spark: SparkSession, data_dir: str, warehouse_dir: str |
         rules=order_rules(),
         skip_invalid_rows=True,
     )
-    run_step(step, hub)
+    run_import(step, hub)
     is_accepted = F.col("outcome").isin("created", "updated")
     written = [F.when(is_accepted, F.col(name)).alias(name) for name in ("order_date", "partner_id", "amount", "tags")]
     return hub.read("purchase_orders_outcomes").select(*RECORD_KEY, "order_no", "outcome", *written)
@@ -76,7 +87,7 @@ def import_json_all_or_nothing(spark: SparkSession, data_dir: str, warehouse_dir
         match_columns=(),
         carry=RECORD_KEY,
     )
-    run_step(step, hub)
+    run_import(step, hub)
     return hub.read("imported_orders_verdicts")
 
 
@@ -106,10 +117,83 @@ def import_json_order_lines(spark: SparkSession, data_dir: str, warehouse_dir: s
         skip_invalid_rows=True,
         carry=RECORD_KEY,
     )
-    run_step(step, hub)
+    run_import(step, hub)
     return hub.read("order_lines").select(*RECORD_KEY, "line_no", "order_no", "article", "quantity", "price")
 
 
+def import_error_report(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    threshold: int = ErrorReport.threshold,
+    success: str = ErrorReport.success,
+    failure: str = ErrorReport.failure,
+) -> DataFrame:
+    """Append the good order records to ``accepted_orders``, and export the import's notes as CSV for the senders.
+
+    A message gets a note per error, or per kind of error above ``threshold``; one that lists all skipped records; and
+    one on its success or failure. Returns what the files hold.
+    """
+    hub, flow_run_id = open_hub(spark, data_dir, warehouse_dir), random_id()
+    step = JsonImport(
+        name="import_error_report",
+        source="web_requests",
+        schema=order_message("AcceptedOrder"),
+        skip_invalid_rows=True,
+        carry=RECORD_KEY,
+        report=ErrorReport(ORDER_ERRORS, threshold, success=success, failure=failure),
+    )
+    run_import(step, hub, flow_run_id)
+    notes = reported_notes(RunLog(hub).notes().where(F.col("flow_run_id") == flow_run_id), "request_id")
+    folder = hub.new_folder("import_reports")
+    write_files(notes, folder, "csv")
+    return read_files(spark, folder, "csv", notes.schema)
+
+
+def import_json_milestones(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Keep a date per order and milestone of the master data, and export them all again as one JSON record per order.
+
+    A message changes only the milestones that any of its records names, and clears those for which a record gives no
+    date. A record with an unreadable date is quarantined, and the latest message wins.
+    """
+    hub, schema = open_hub(spark, data_dir, warehouse_dir), API.record("MilestoneReport")
+    columns = _milestone_columns(expand_templates(schema, hub.read))
+
+    def per_milestone(orders: DataFrame) -> DataFrame:
+        dates = unpivot_columns(
+            orders,
+            {name: F.col(quoted(column)) for name, column in columns.items()},
+            "milestone",
+            "milestone_date",
+            "date",
+        )
+        return dates.where(F.array_contains("sent", F.col("milestone"))).drop(*columns.values()).join(
+            _milestones(hub), "milestone"
+        )
+
+    def per_order(run: RunContext) -> DataFrame:
+        dates = [
+            F.max(F.when(F.col("milestone") == name, F.col("milestone_date"))).alias(column)
+            for name, column in columns.items()
+        ]
+        return run.read(schema.table).join(_milestones(hub), "code_id").groupBy("order_no").agg(F.count("*"), *dates)
+
+    step = JsonImport(
+        name="import_json_milestones",
+        source="web_requests",
+        schema=order_message(schema),
+        skip_invalid_rows=True,
+        tracks_sent=True,
+        before_load=[per_milestone],
+        match_columns=["order_no", "code_id"],
+        carry=["code_id", "milestone_date", *RECORD_KEY],
+    )
+    run_import(step, hub)
+    run_step(JsonExport(name="export_milestones", source=per_order, schema=schema, target="milestone_exports"), hub)
+    return hub.read(schema.table).select("order_no", *step.carry)
+
+
 def replay_failed_requests(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Import the stored bodies of failed requests again, each under a fresh run id; return the orders written."""
     hub = open_hub(spark, data_dir, warehouse_dir)
@@ -125,7 +209,7 @@ def replay_failed_requests(spark: SparkSession, data_dir: str, warehouse_dir: st
         skip_invalid_rows=True,
         carry=["flow_run_id"],
     )
-    run_step(step, hub)
+    run_import(step, hub)
 
     written = hub.table("purchase_orders").last_load().where(F.col(ACTION) != KEPT)
     action = F.when(F.col(ACTION) == UPDATED, "updated").otherwise("created").alias("action")
@@ -184,11 +268,11 @@ def validate_messages(spark: SparkSession, data_dir: str, warehouse_dir: str | N
 def unpivot_milestones(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """One row per order record and milestone that it reports. The master data says which milestones there are."""
     hub, schema = open_hub(spark, data_dir, warehouse_dir), API.record("OrderWithMilestones")
-    records = _records(hub, schema).withColumn("order_no", F.col("raw.Number"))
-    milestones = hub.read("master_codes").where("code_kind = 'milestone'").selectExpr(
-        "code_id", "short_code AS milestone"
-    )
-    reported = unpivot_properties(records, milestones, "milestone", [*RECORD_KEY, "order_no"])
+    expanded = expand_templates(schema, hub.read)
+    records = _records(hub, expanded).withColumn("order_no", F.col("raw.Number"))
+    texts = {name: F.col("raw")[name] for name in _milestone_columns(expanded)}
+    reported = unpivot_columns(records, texts, "milestone", "raw_value", "string").where("raw_value <> ''")
+    reported = reported.join(_milestones(hub), "milestone")
     day = convert(F.col("raw_value"), schema["Milestones"]).alias("milestone_date")
     return reported.select(*RECORD_KEY, "code_id", "milestone", "order_no", "raw_value", day)
 
@@ -198,10 +282,18 @@ def pivot_milestones(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     hub = open_hub(spark, data_dir, warehouse_dir)
     schema = expand_templates(API.record("OrderWithMilestones"), hub.read)
     reports = map_by_schema(_records(hub, schema, "created_on"), schema).where("order_no <> ''")
-    milestones = [name for name in schema.columns if name != "order_no"]
+    milestones = list(_milestone_columns(schema).values())
     return stitch_rows(reports, ["order_no"], milestones, ["created_on", *RECORD_KEY])
 
 
+def _milestones(hub: Warehouse) -> DataFrame:
+    return hub.read("master_codes").where("code_kind = 'milestone'").selectExpr("code_id", "short_code AS milestone")
+
+
+def _milestone_columns(expanded: RecordSchema) -> dict[str, str]:
+    return {prop.name: prop.column for prop in expanded.properties if prop.column != "order_no"}
+
+
 def _records(hub: Warehouse, schema: RecordSchema, *keep: str, fragments: bool = False) -> DataFrame:
     messages = spread(hub.read("web_requests"))
     return read_records(messages, order_message(schema), ["request_id", *keep], fragments=fragments)

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadwright.jobs.hub import API, open_hub
+from loadwright.jobs.hub import API, open_hub, run_import
 from loadwright.operators.checks import Check
 from loadwright.operators.imports import ImportRules
 from loadwright.operators.intake import with_fresh_run_ids
 from loadwright.operators.joins import attach, with_group_totals
 from loadwright.operators.ordering import first_per_key
-from loadwright.plans.flow import run_step
 from loadwright.plans.import_steps import SheetImport
 from loadwright.plans.run_log import RunLog
 from loadwright.sources.tables import spread
@@ -36,7 +35,7 @@ def import_workbooks(spark: SparkSession, data_dir: str, warehouse_dir: str | No
         before_load=[lambda rows: with_group_totals(rows, ["activity_id"], {"times_loaded": F.count("*")})],
         carry=[*SHEET_ROW, "times_loaded"],
     )
-    run_step(step, hub)
+    run_import(step, hub)
     return hub.read(ACTIVITY.table).select(*ACTIVITY.columns, *step.carry)
 
 
@@ -52,7 +51,7 @@ def import_workbooks_strict(spark: SparkSession, data_dir: str, warehouse_dir: s
         match_columns=(),
         carry=SHEET_ROW,
     )
-    run_step(step, hub)
+    run_import(step, hub)
     was_read = F.col("verdict").isin("invalid_cells", LOADED)
     return hub.read("activity_log_files").select(
         "upload_id",
@@ -75,7 +74,7 @@ def import_partner_hours(spark: SparkSession, data_dir: str, warehouse_dir: str
         skip_invalid_rows=True,
         carry=SHEET_ROW,
     )
-    run_step(step, hub)
+    run_import(step, hub)
     return hub.read(schema.table).select(*SHEET_ROW, "order_no", "partner_id", "hours")
 
 
@@ -95,7 +94,7 @@ def replay_failed_uploads(spark: SparkSession, data_dir: str, warehouse_dir: str
         match_columns=(),
         carry=[*SHEET_ROW, "flow_run_id"],
     )
-    run_step(step, hub)
+    run_import(step, hub)
 
     runs = hub.read("replayed_uploads").select("upload_id", "old_run_id", "flow_id", "step_id")
     replays = hub.read("replayed_activities_files").join(runs, "upload_id")

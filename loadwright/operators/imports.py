@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loadwright.errors import ConfigurationError, require_choice
 from loadwright.functions import json_nodes as J
-from loadwright.functions.aggregates import sorted_list
+from loadwright.functions import json_spelling as spelling
 from loadwright.functions.convert import convert, is_unacceptable
 from loadwright.functions.expressions import Expression, any_of, holds, quoted
 from loadwright.functions.text import is_empty
@@ -21,13 +21,25 @@ from loadwright.operators.joins import attach, drop_listed
 from loadwright.operators.lookups import Lookup, look_up
 from loadwright.operators.mapping import Mapper, Params, apply_mappers, fill_default_columns
 from loadwright.schema import Property, RecordSchema
-from loadwright.sources.messages import property_text
+from loadwright.sources.messages import record_texts
 
 Tables = Callable[[str], DataFrame]
 
 LOADED = "loaded"
 DUPLICATE_IN_REQUEST = "duplicate_in_request"
-WORKING_COLUMNS = {"row_no", "record", "nodes", "raw", "fault", "removed_by", "stops", "rejection", "outcome"}
+WORKING_COLUMNS = {
+    "row_no",
+    "record",
+    "nodes",
+    "written",
+    "raw",
+    "problem",
+    "fault",
+    "removed_by",
+    "stops",
+    "rejection",
+    "outcome",
+}
 
 
 @dataclass(frozen=True)
@@ -58,7 +70,8 @@ def map_by_schema(records: DataFrame, schema: RecordSchema, tables: Tables | Non
     """Add the schema's columns, converted, calculated or looked up in ``tables``, and each record's first ``fault``.
 
     A fault is ``missing_<name>`` for a required property that is empty, or ``bad_<name>`` for a value that does
-    not convert or resolve. Under ``x-if-invalid: leave_empty`` a value that does not convert is just null.
+    not convert or resolve. Under ``x-if-invalid: leave_empty`` a value that does not convert is just null, and under
+    ``x-if-empty: leave_empty`` empty text is.
     """
     sent = [prop for prop in schema.bound_properties if not prop.calculation]
     converted = records.withColumns({prop.column: convert(F.col("raw")[prop.name], prop) for prop in sent})
@@ -92,10 +105,14 @@ def judge_records(
     """Apply the rules around a ``mapping`` such as ``map_by_schema``, and say what is wrong with each record.
 
     ``rejection`` is null for a good record. Otherwise it is ``duplicate_in_request``, the name of the check that
-    removed the record (also in ``removed_by``) or its ``fault``. ``stops`` marks the hit of a stopping check.
+    removed the record (also in ``removed_by``) or its ``fault``. ``stops`` marks the hit of a stopping check. A row
+    that stands for a message without records is rejected for its ``problem``, and no formula sees it.
     """
     rows = mapping(apply_checks(records, rules.input_checks))
     rows = rows.withColumn("fault", F.when(F.col("removed_by").isNull(), F.col("fault")))
+    if "problem" in records.columns:
+        removed_by = F.when(F.isnull("problem"), F.col("removed_by"))
+        rows = rows.withColumns({"fault": F.coalesce("problem", "fault"), "removed_by": removed_by})
     if rules.defaults or rules.mappers or rules.output_checks:
         # Formulas may raise errors on values that were already refused, so they only ever see the others.
         is_sound = F.col("removed_by").isNull() & F.col("fault").isNull()
@@ -119,7 +136,7 @@ def message_verdicts(
     ``row_errors`` and ``loaded``. With ``skip_invalid_rows``, errors fail a message only if no good record is left.
     """
     counts = {"records": F.count("*"), "removed": F.count("removed_by"), "errors": F.count("fault")}
-    per_message = judged.groupBy(*message_key).agg(
+    per_message = judged.where("row_no IS NOT NULL").groupBy(*message_key).agg(
         *(value.alias(name) for name, value in counts.items()),
         F.some(F.col("rejection") == DUPLICATE_IN_REQUEST).alias("_has_duplicates"),
         F.some("stops").alias("_is_stopped"),
@@ -168,36 +185,6 @@ def quarantined(judged: DataFrame, message_key: Sequence[str], details: Sequence
     return rejected.select(*message_key, "row_no", "reason", *details, original.alias("raw_record"))
 
 
-def message_notes(outcomes: DataFrame, key: str) -> DataFrame:
-    """A note per message with the counters of its import; it is an error if no record was accepted."""
-    outcome = F.col("outcome")
-    is_accepted = outcome.isin("created", "updated")
-    writes, errors = F.count_if(is_accepted), F.count_if(~is_accepted)
-    reasons = F.concat(F.lit("rejected: "), sorted_list(F.when(~is_accepted, outcome), distinct=True, delimiter=", "))
-    summary = F.format_string("Message %s: %d of %d records loaded", F.col(key), writes, F.count("*"))
-    has_repeats = F.some("has_duplicate_keys")
-    severity = F.when(writes == 0, "ERROR").when((errors > 0) | has_repeats, "WARNING").otherwise("SUCCESS")
-    notes = outcomes.groupBy(key).agg(
-        F.concat_ws("; ", summary, F.when(has_repeats, "keys repeat"), reasons).alias("message"),
-        severity.alias("message_type"),
-        F.count("*").alias("count_reads"),
-        writes.alias("count_writes"),
-        F.count_if(outcome == "created").alias("count_creates"),
-        F.count_if(outcome == "updated").alias("count_updates"),
-        errors.alias("count_errors"),
-    )
-    return notes.withColumn("context_data", F.to_json(F.struct(key))).drop(key)
-
-
-def empty_message_notes(verdicts: DataFrame, key: str) -> DataFrame:
-    """An error note for each message that held no record at all."""
-    return verdicts.where("records = 0").select(
-        F.format_string("Message %s has no content", key).alias("message"),
-        F.lit("ERROR").alias("message_type"),
-        F.to_json(F.struct(key)).alias("context_data"),
-    )
-
-
 def child_rows(
     parents: DataFrame, prop: Property, parent_key: Sequence[str], tables: Tables | None = None
 ) -> DataFrame:
@@ -205,12 +192,36 @@ def child_rows(
     schema = prop.child_schema
     names = [child.name for child in schema.properties]
     members = F.transform(J.elements(F.col("nodes")[prop.name]), lambda element: J.members(element, names))
-    nested = parents.select(*parent_key, F.posexplode(members).alias("line_no", "nodes")).where("nodes IS NOT NULL")
-    raw = F.struct(*(property_text(F.col("nodes")[child.name], child).alias(child.name) for child in schema.properties))
+    written = F.coalesce(spelling.elements(spelling.value_of(F.col("written"), prop.name)), F.array())
+    lines = F.posexplode(F.arrays_zip(members.alias("nodes"), written.alias("written"))).alias("line_no", "_line")
+    nested = parents.select(*parent_key, lines).where("_line.nodes IS NOT NULL")
+    nested = nested.withColumns({"nodes": F.col("_line.nodes"), "written": spelling.members(F.col("_line.written"))})
+    raw = record_texts(schema.properties, F.col("nodes"), F.col("written"))
     mapped = map_by_schema(nested.withColumn("raw", raw), schema, tables)
     return mapped.select(*parent_key, "line_no", *schema.columns, "fault")
 
 
+def reject_for_children(
+    judged: DataFrame, prop: Property, key: Sequence[str], tables: Tables | None = None
+) -> DataFrame:
+    """Give each good record the first fault of its nested records, as in ``lines_bad_quantity``."""
+    faulty = child_rows(judged.where("rejection IS NULL"), prop, key, tables).where("fault IS NOT NULL")
+    first = faulty.groupBy(*key).agg(
+        F.concat(F.lit(f"{prop.fault_name}_"), F.min_by("fault", "line_no")).alias("_fault")
+    )
+    inherited = {name: F.coalesce(name, "_fault") for name in ("fault", "rejection")}
+    return attach(judged, first, key).withColumns(inherited).drop("_fault")
+
+
+def can_fail(schema: RecordSchema) -> bool:
+    """Whether a record of this schema can have a fault at all."""
+    return any(
+        prop.required or prop.get("x-lookup") or prop.get(
+            "x-if-invalid"
+        ) != "leave_empty" for prop in schema.bound_properties
+    )
+
+
 def split_child_rows(parents: DataFrame, column: str, parent_key: Sequence[str]) -> DataFrame:
     """The structs in an array column that a mapper has built, each with its parent's key and its ``line_no``."""
     nested = parents.select(*parent_key, F.posexplode(column).alias("line_no", "_child"))
@@ -223,7 +234,8 @@ def _conversion_fault(prop: Property) -> Column:
     if prop.required and not prop.calculation:
         faults.append(F.when(is_empty(text), f"missing_{prop.fault_name}"))
     if not prop.calculation and prop.get("x-if-invalid") != "leave_empty":
-        faults.append(F.when(text.isNotNull() & is_unacceptable(F.col(prop.column), prop), f"bad_{prop.fault_name}"))
+        is_given = text != "" if prop.get("x-if-empty") == "leave_empty" else text.isNotNull()
+        faults.append(F.when(is_given & is_unacceptable(F.col(prop.column), prop), f"bad_{prop.fault_name}"))
     return F.coalesce(*faults)
 
 
@@ -238,4 +250,5 @@ def _declared_lookup(prop: Property, tables: Tables | None) -> Lookup:
         value=declared["lookup_column"],
         to=declared.get("to", prop.column),
         if_not_found=declared.get("if_not_found", "error"),
+        if_ambiguous=declared.get("if_ambiguous", "error"),
     )

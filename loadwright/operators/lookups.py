@@ -18,8 +18,9 @@ class Lookup:
     """Put the ``value`` of the one ``master`` row that a row ``matches`` into the column ``to``.
 
     ``matches`` maps columns of the rows to columns of the master. A null input gives null and is no fault. No
-    match is a fault unless ``if_not_found`` is ``leave_empty``; several matches always are. ``replaces`` names an
-    input column to drop afterwards. An ``optional`` lookup is skipped if the rows lack one of its inputs.
+    match is a fault unless ``if_not_found`` is ``leave_empty``, and several are unless ``if_ambiguous`` is.
+    ``replaces`` names an input column to drop afterwards. An ``optional`` lookup is skipped if the rows lack one of
+    its inputs.
     """
 
     name: str
@@ -30,9 +31,11 @@ class Lookup:
     if_not_found: str = "error"
     replaces: str | None = None
     optional: bool = False
+    if_ambiguous: str = "error"
 
     def __post_init__(self):
         require_choice("if_not_found", self.if_not_found, ("error", "leave_empty"))
+        require_choice("if_ambiguous", self.if_ambiguous, ("error", "leave_empty"))
         if not self.matches:
             raise ConfigurationError(f"Lookup '{self.name}' has nothing to match on")
 
@@ -59,7 +62,7 @@ def look_up(rows: DataFrame, lookup: Lookup, fault_column: str = LOOKUP_FAULT) -
         raise ConfigurationError(f"Lookup '{lookup.name}' needs the columns {absent}")
 
     found = F.col("_master_rows")
-    fault = F.when(found > 1, f"ambiguous_{lookup.name}")
+    fault = F.when((found > 1) & (lookup.if_ambiguous == "error"), f"ambiguous_{lookup.name}")
     if lookup.if_not_found == "error":
         has_inputs = all_of(value.isNotNull() for value in lookup.inputs().values())
         fault = fault.when(found.isNull() & has_inputs, f"unknown_{lookup.name}")

@@ -1,18 +1,15 @@
 """Properties that master data or an attribute group declares, and transposing them between columns and rows."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.errors import ConfigurationError
-from loadwright.functions import json_nodes as J
+from loadwright.functions.expressions import quoted
 from loadwright.schema import Property, RecordSchema
 
-# More master rows than this cannot sensibly become columns; unpivot_properties has no such limit.
-MAX_GENERATED_PROPERTIES = 2000
-
 _TEMPLATE_KEYWORDS = ("x-properties-from-data", "x-attribute-group-alias")
 
 
@@ -45,23 +42,18 @@ def expand_templates(
     return RecordSchema({**schema.definition, "properties": properties, "required": required})
 
 
-def unpivot_properties(records: DataFrame, master: DataFrame, name_column: str, keep: Sequence[str]) -> DataFrame:
-    """One row per record and master row that names a non-empty property of it, with its text as ``raw_value``.
-
-    The names are joined, not collected, so the master table may be of any size.
-    """
-    pairs = records.select(*keep, F.inline(J.entries(F.col("record"))))
-    texts = pairs.select(*keep, J.text(F.col("key")).alias(name_column), J.text(F.col("value")).alias("raw_value"))
-    return texts.where("raw_value <> ''").join(master, name_column)
+def unpivot_columns(rows: DataFrame, values: Mapping[str, Column], name: str, value: str, value_type: str) -> DataFrame:
+    """Each row once per entry of ``values``, of which there may be none, with the entry's ``name`` and ``value``."""
+    pairs = F.array(*(F.struct(F.lit(label).alias(name), column.alias(value)) for label, column in values.items()))
+    return rows.select(
+        "*", F.inline(pairs.cast(f"array<struct<{quoted(name)}: string, {quoted(value)}: {value_type}>>"))
+    )
 
 
 def _names_from_data(source: Mapping[str, str], tables: Callable[[str], DataFrame]) -> list[str]:
     master = tables(source["object_alias"]).where(source.get("where", "true")).dropna(subset=[source["column"]])
     ranked = master.groupBy(source["column"]).agg(F.min(source.get("order_by", source["column"])).alias("_rank"))
-    found = ranked.orderBy("_rank", source["column"]).take(MAX_GENERATED_PROPERTIES + 1)
-    if len(found) > MAX_GENERATED_PROPERTIES:
-        raise ConfigurationError(f"{source['object_alias']} names over {MAX_GENERATED_PROPERTIES} properties")
-    return [row[0] for row in found]
+    return [row[0] for row in ranked.orderBy("_rank", source["column"]).collect()]
 
 
 def _inherited(template: Property, name: str) -> dict[str, Any]:

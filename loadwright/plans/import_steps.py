@@ -2,24 +2,30 @@
 
 Each message or file is judged on its own, so a bad one never holds up the others. The input is parsed once; every
 table that a step writes is derived from that stored result.
+
+The target is written first, so no child or reject ever lacks its parent's load. All appends carry a token that stays
+the same until the step succeeds, so a retry with the same messages adds only what is missing.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import ClassVar
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright import storage
+from loadwright.errors import NothingImported
 from loadwright.operators import imports
+from loadwright.operators.import_notes import ErrorReport, message_notes
 from loadwright.operators.imports import ImportRules
 from loadwright.operators.mapping import Mapper, apply_mappers
+from loadwright.operators.reshape import expand_templates
 from loadwright.plans.flow import RunContext, StepResult
 from loadwright.plans.load_modes import Append, Upsert
 from loadwright.plans.table_steps import ReadingStep, written_result
-from loadwright.schema import MessageSchema, RecordSchema
+from loadwright.schema import MessageSchema, Property, RecordSchema
 from loadwright.session import concurrently
 from loadwright.sources import workbooks
 from loadwright.sources.messages import read_records
@@ -34,6 +40,9 @@ class ImportStep(ReadingStep):
     message are loaded; otherwise it is loaded whole or not at all. ``carry`` names columns to load besides the
     schema's: of the message, ``row_no``, or from the rules' mappers. ``before_load`` maps the accepted rows
     and may transpose them. ``child_tables`` names the table for each array of structs that a mapper builds.
+
+    Template properties of the schema are expanded on every run, those for an attribute group from ``attributes``. A run
+    that rejects all its input writes why, and then fails with ``NothingImported``.
     """
 
     key: ClassVar[str]
@@ -45,6 +54,7 @@ class ImportStep(ReadingStep):
     carry: Sequence[str] = ()
     before_load: Sequence[Mapper] = ()
     child_tables: Mapping[str, str] = field(default_factory=dict)
+    attributes: RecordSchema | None = None
 
     @property
     def record(self) -> RecordSchema:
@@ -62,9 +72,6 @@ class ImportStep(ReadingStep):
     def _judges_whole_messages(self) -> bool:
         return not self.skip_invalid_rows or bool(self.rules.stopping_checks)
 
-    def _worth_storing(self, judged: DataFrame) -> DataFrame:
-        return judged
-
     def _table(self, run: RunContext) -> Table:
         return run.warehouse.table(self.target or self.record.table)
 
@@ -74,30 +81,41 @@ class ImportStep(ReadingStep):
         keep = dict.fromkeys([self.key, "landed_on", *(name for name in self.carry if name in landed.columns)])
         return landed.withColumn("landed_on", F.col("created_on")), list(keep), mark
 
-    def _judge(self, run: RunContext, landed: DataFrame, records: DataFrame, mapping: Callable) -> DataFrame:
-        """Store the judged records, and extend rejections to whole messages where the mode or a check asks for it."""
+    def _store_input(self, run: RunContext, rows: DataFrame) -> tuple[DataFrame, str]:
+        """Store what was read, and derive the run's token from its keys and from the last run that succeeded."""
+        (stored, keys), last_run = concurrently(
+            run.spark,
+            lambda: storage.materialize_measured(rows, F.bit_xor(F.xxhash64(self.key, "row_no"))),
+            lambda: run.log.last_run(run.flow_id, run.step_id),
+        )
+        return stored, f"import.{run.step_id}.{last_run.step_run_id}.{keys}"
+
+    def _judge(self, run: RunContext, records: DataFrame, mapping: Callable) -> DataFrame:
         mapping = partial(mapping, schema=self.record, tables=run.warehouse.read)
-        judged = imports.judge_records(records, mapping, self.rules, [self.key], run.bindings)
-        judged = storage.materialize(self._worth_storing(judged))
+        return imports.judge_records(records, mapping, self.rules, [self.key], run.bindings)
+
+    def _judge_messages(self, run: RunContext, landed: DataFrame, judged: DataFrame) -> DataFrame:
+        """Extend rejections to whole messages where the mode or a check asks for it."""
         if not self._judges_whole_messages:
             return judged
         verdicts = self._table(run).companion("verdicts")
         verdicts.replace(imports.message_verdicts(landed, judged, [self.key], skip_invalid_rows=self.skip_invalid_rows))
         return imports.reject_with_messages(judged, verdicts.read(), [self.key])
 
-    def _quarantine(self, run: RunContext, judged: DataFrame) -> None:
+    def _quarantine(self, run: RunContext, judged: DataFrame, token: str) -> None:
         rejected = imports.quarantined(judged, [self.key]).withColumns(run.stamps())
-        self._table(run).companion("quarantine").append(rejected, widen=True)
+        self._table(run).companion("quarantine").append(rejected, token, widen=True)
 
-    def _load(self, run: RunContext, accepted: DataFrame) -> Written:
+    def _load(self, run: RunContext, accepted: DataFrame, token: str) -> Written:
         table = self._table(run)
-        mode = Upsert(keys=self._keys, order_by=self._arrival) if self._keys else Append()
+        mode = Upsert(keys=self._keys, order_by=self._arrival) if self._keys else Append(token=token)
         stamps = {name: value for name, value in run.stamps(table).items() if name not in self.carry}
         rows = apply_mappers(accepted, self.before_load, run.bindings).withColumns({**stamps, **mode.arrival()})
         declared = [name for name in self.record.columns if name in rows.columns]
         written = mode.write(table, rows.select(*declared, *self.carry, *stamps, *mode.arrival()))
-        for column, name in self.child_tables.items():
-            _append_stamped(run, name, imports.split_child_rows(rows, column, [self.key, "row_no", *self._keys]))
+        for index, (column, name) in enumerate(self.child_tables.items()):
+            children = imports.split_child_rows(rows, column, [self.key, "row_no", *self._keys])
+            _append_stamped(run, name, children, f"{token}.mapped{index}")
         return written
 
 
@@ -106,59 +124,84 @@ class JsonImport(ImportStep):
     """Import messages that have ``request_id``, ``created_on``, ``content_type`` and ``http_body``.
 
     Besides the target and the tables of nested records, this writes ``<target>_quarantine``, ``<target>_outcomes``
-    with the fate of every record, ``<target>_verdicts`` where messages can fail whole, and a note per message.
+    with the fate of every record, ``<target>_verdicts`` where messages can fail whole, and a note per message. A
+    message without readable records is quarantined too, with the reason and no row number. ``report`` adds notes in
+    the sender's terms, and logs each message of which no record survives as a failed step run. With ``tracks_sent``,
+    mappers see as ``sent`` the properties that any record of the message has.
     """
 
     key: ClassVar[str] = "request_id"
 
     schema: MessageSchema
     merge_fragments: bool = False
+    tracks_sent: bool = False
+    report: ErrorReport | None = None
 
     @property
     def record(self) -> RecordSchema:
         return self.schema.record
 
     def run(self, run: RunContext) -> StepResult:
+        record = expand_templates(self.record, run.warehouse.read, self.attributes)
+        return replace(self, schema=self.schema.with_record(record))._import(run)
+
+    @property
+    def _nested(self) -> list[Property]:
+        return [prop for prop in self.record.properties if prop.child_schema]
+
+    def _import(self, run: RunContext) -> StepResult:
         messages, keep, mark = self._landed(run)
-        records = read_records(spread(messages), self.schema, keep, fragments=self.merge_fragments)
-        judged = self._judge(run, messages, records, imports.map_by_schema)
+        keep += ["sent"] if self.tracks_sent else []
+        records = read_records(spread(messages), self.schema, keep, fragments=self.merge_fragments, outer=True)
+        judged, token = self._store_input(run, self._worth_storing(self._judge(run, records, imports.map_by_schema)))
+        for prop in self._nested:
+            if imports.can_fail(prop.child_schema):
+                judged = storage.materialize(
+                    imports.reject_for_children(judged, prop, [self.key, "row_no"], run.warehouse.read)
+                )
+        judged = self._judge_messages(run, messages, judged)
         accepted = judged.where("rejection IS NULL")
         before = self._table(run).read(like=judged.select(*self.record.columns))
-        written, notes, *_ = concurrently(
+        written = self._load(run, accepted, token)
+        concurrently(
             run.spark,
-            lambda: self._load(run, accepted),
             lambda: self._account(run, judged, before),
-            lambda: self._load_children(run, accepted),
-            lambda: self._quarantine(run, judged),
+            lambda: self._load_children(run, accepted, token),
+            lambda: self._quarantine(run, judged, token),
         )
-        run.note_all(notes)
+        if not written.inserted + written.updated:
+            _fail_if_all_rejected(accepted, judged.where("row_no IS NOT NULL"))
         return written_result(written, mark)
 
     def _worth_storing(self, judged: DataFrame) -> DataFrame:
-        """A record is there three times besides its converted values. Keep only what later writes still need."""
+        """A record is there several times besides its converted values. Keep only what later writes still need."""
+        if self.report:
+            judged = judged.withColumn("error", self.report.wording())
+        if self._nested:
+            return judged.drop("raw")
         if not self._judges_whole_messages:
             judged = judged.withColumn("record", F.when(F.col("rejection").isNotNull(), F.col("record")))
-        has_children = any(prop.child_schema for prop in self.record.properties)
-        return judged.drop("raw") if has_children else judged.drop("raw", "nodes")
+        return judged.drop("raw", "nodes", "written")
+
+    def _account(self, run: RunContext, judged: DataFrame, before: DataFrame) -> None:
+        """Store the outcome of each record, and log the notes on each message."""
+        stored = self._table(run).companion("outcomes")
+        keys = [name for name in self._keys if name in judged.columns]
+        outcomes = imports.record_outcomes(judged.where("row_no IS NOT NULL"), before, keys, self._arrival)
+        stored.replace(outcomes.select(self.key, "row_no", "outcome", "has_duplicate_keys", *self.record.columns))
+        unread = judged.where("row_no IS NULL").select(self.key, F.col("rejection").alias("outcome"))
+        notes = message_notes(stored.read().unionByName(unread, allowMissingColumns=True), self.key)
+        if self.report:
+            failed = notes.where("count_reads > 0 AND count_writes = 0").select(*_as_failed_run(run, F.col("message")))
+            run.record_batches(failed)
+            notes = notes.unionByName(self.report.notes(judged, self.key), allowMissingColumns=True)
+        run.note_all(notes)
 
-    def _account(self, run: RunContext, judged: DataFrame, before: DataFrame) -> DataFrame:
-        """Store the outcome of each record, and return the notes to log once the load has succeeded."""
-        table = self._table(run)
-        outcomes = imports.record_outcomes(judged, before, self._keys, self._arrival)
-        described = outcomes.select(self.key, "row_no", "outcome", "has_duplicate_keys", *self.record.columns)
-        table.companion("outcomes").replace(described)
-        notes = imports.message_notes(table.companion("outcomes").read(), self.key)
-        if self.skip_invalid_rows:
-            return notes
-        without_content = imports.empty_message_notes(table.companion("verdicts").read(), self.key)
-        return notes.unionByName(without_content, allowMissingColumns=True)
-
-    def _load_children(self, run: RunContext, parents: DataFrame) -> None:
-        for prop in self.record.properties:
-            if prop.child_schema:
-                parent_key = [self.key, "row_no", *prop.get("x-parent-columns", ())]
-                children = imports.child_rows(parents, prop, parent_key, run.warehouse.read)
-                _append_stamped(run, prop.child_schema.table, children)
+    def _load_children(self, run: RunContext, parents: DataFrame, token: str) -> None:
+        for index, prop in enumerate(self._nested):
+            parent_key = [self.key, "row_no", *prop.get("x-parent-columns", ())]
+            children = imports.child_rows(parents, prop, parent_key, run.warehouse.read).drop("fault")
+            _append_stamped(run, prop.child_schema.table, children, f"{token}.nested{index}")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -181,31 +224,51 @@ class SheetImport(ImportStep):
         return self.schema
 
     def run(self, run: RunContext) -> StepResult:
+        return replace(self, schema=expand_templates(self.schema, run.warehouse.read, self.attributes))._import(run)
+
+    def _import(self, run: RunContext) -> StepResult:
         uploads, keep, mark = self._landed(run)
         table = self._table(run)
         books = workbooks.read_workbooks(spread(uploads), self.schema, keep, first_row=self.first_row)
-        table.companion("files").replace(workbooks.judge_workbooks(books, self.schema, strict=self.strict))
+        books, token = self._store_input(run, books)
+        table.companion("files").replace(workbooks.judge_workbooks(books, self.schema, keep, strict=self.strict))
         files = table.companion("files").read()
-        reasons = workbooks.refusal_reasons(files, self.schema, [self.key]).withColumns(run.stamps())
-        written, _ = concurrently(
-            run.spark,
-            lambda: self._load(run, self._accepted_rows(run, files, keep)),
-            lambda: table.companion("refusals").append(reasons, widen=True),
-        )
+        accepted = workbooks.sheet_rows(workbooks.of_valid_files(books, files, [self.key]), keep)
+        judged = self._judge_rows(run, files, accepted)
+        if judged is not None:
+            accepted = judged.where("rejection IS NULL")
+        written = self._load(run, accepted, token)
+        reasons = workbooks.refusal_reasons(files, [self.key]).withColumns(run.stamps())
+        table.companion("refusals").append(reasons, token, widen=True)
+        if judged is not None:
+            self._quarantine(run, judged, token)
+        if not written.inserted + written.updated:
+            _fail_if_all_rejected(accepted, books.where("row_no IS NOT NULL OR problem IS NOT NULL"))
         return written_result(written, mark)
 
-    def _accepted_rows(self, run: RunContext, files: DataFrame, keep: Sequence[str]) -> DataFrame:
-        valid_files = files.where(F.col("verdict") == workbooks.LOADED)
-        rows = workbooks.sheet_rows(valid_files, keep)
+    def _judge_rows(self, run: RunContext, files: DataFrame, rows: DataFrame) -> DataFrame | None:
+        """The rows of valid files after lookups and rules, if there are any."""
         is_derived = any(prop.calculation or prop.get("x-lookup") for prop in self.schema.properties)
         if self.rules == ImportRules() and not is_derived:
-            return rows
-        records = rows.withColumn("has_duplicate_keys", F.lit(False))
-        judged = self._judge(run, valid_files, records, imports.derive_by_schema)
-        self._quarantine(run, judged)
-        return judged.where("rejection IS NULL")
+            return None
+        judged = self._judge(run, rows.withColumn("has_duplicate_keys", F.lit(False)), imports.derive_by_schema)
+        return self._judge_messages(run, files.where(F.col("verdict") == workbooks.LOADED), storage.materialize(judged))
 
 
-def _append_stamped(run: RunContext, name: str, rows: DataFrame) -> None:
+def _append_stamped(run: RunContext, name: str, rows: DataFrame, token: str) -> None:
     table = run.warehouse.table(name)
-    table.append(rows.withColumns(run.stamps(table)))
+    table.append(rows.withColumns(run.stamps(table)), token)
+
+
+def _as_failed_run(run: RunContext, reason: Column) -> list[Column]:
+    return [
+        F.lit(run.flow_run_id).alias("flow_run_id"),
+        F.xxhash64(F.lit(run.step_run_id), reason).alias("step_run_id"),
+        F.lit(1).alias("error_flag"),
+        reason.alias("error_message"),
+    ]
+
+
+def _fail_if_all_rejected(accepted: DataFrame, read: DataFrame) -> None:
+    if accepted.isEmpty() and not read.isEmpty():
+        raise NothingImported("All input of the import was rejected")

@@ -61,7 +61,8 @@ class Property:
 
     @property
     def column(self) -> str | None:
-        alias = self.get("x-attribute-alias", "")
+        """The column that the property is bound to; without one of its own, that which its lookup fills."""
+        alias = self.get("x-attribute-alias") or self.get("x-lookup", {}).get("to")
         return None if not alias or alias.startswith("=") else alias
 
     @property

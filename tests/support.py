@@ -4,6 +4,7 @@ import json
 import math
 from collections import Counter
 from datetime import datetime
+from functools import partial
 from pathlib import Path
 
 import duckdb
@@ -15,6 +16,10 @@ from pyspark.sql.types import StructType
 
 from loadwright.jobs.hub import TABLES
 
+# Columns that can hold arrays and objects as they were written. DuckDB drops their white space, so comparisons with
+# it cannot judge that; test_json_imports does.
+AS_WRITTEN = ("tags", "site_json")
+
 
 def frame(columns: str, *rows: tuple) -> DataFrame:
     """A DataFrame of the given rows."""
@@ -44,8 +49,12 @@ def write_table(path: Path, table: str, rows: list[dict]) -> None:
 
 
 def write_hub(folder: Path, **tables: list[dict]) -> str:
-    """Write all the hub's tables with the given rows; other tables are empty and other columns null."""
+    """Write all the hub's tables with the given rows; other tables are empty and other columns null.
+
+    The rows of ``flow_steps`` may bring their ``step_config`` along.
+    """
     folder.mkdir(parents=True, exist_ok=True)
+    tables.setdefault("step_configs", [step for step in tables.get("flow_steps", []) if "step_config" in step])
     for name in TABLES:
         write_table(folder / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)
@@ -70,7 +79,8 @@ def assert_same_rows(actual: DataFrame, connection: duckdb.DuckDBPyConnection, s
     expected = connection.sql(sql)
     assert actual.columns == expected.columns, f"columns {actual.columns}, expected {expected.columns}"
     found = zip(*(column.to_pylist() for column in actual.toArrow().columns), strict=True)
-    assert_same_bag(found, expected.fetchall())
+    compact = partial(_without_json_layout, [name in AS_WRITTEN for name in actual.columns])
+    assert_same_bag(map(compact, found), map(compact, expected.fetchall()))
 
 
 def assert_same_bag(actual, expected) -> None:
@@ -97,6 +107,13 @@ def load_json(text: str):
     return json.loads(text, parse_int=Literal, parse_float=Literal, parse_constant=refuse)
 
 
+def _without_json_layout(applies: list[bool], row: tuple) -> list:
+    return [
+        "".join(value.split()) if applied and set(value or "") & set("[{") else value
+        for applied, value in zip(applies, row, strict=True)
+    ]
+
+
 def _comparable(value):
     if isinstance(value, list | tuple):
         return tuple(map(_comparable, value))

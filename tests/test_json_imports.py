@@ -6,7 +6,9 @@ from decimal import Decimal
 
 import pytest
 
+from loadwright.errors import NothingImported
 from loadwright.jobs import messages
+from loadwright.jobs.exports import export_rejected_rows_csv
 from loadwright.jobs.hub import open_hub
 from loadwright.operators.checks import Check
 from loadwright.operators.imports import ImportRules
@@ -14,7 +16,9 @@ from loadwright.plans.flow import run_step
 from loadwright.plans.import_steps import JsonImport
 from loadwright.plans.run_log import RunLog
 from loadwright.schema import MessageSchema
-from tests.support import at, bag, frame, write_hub
+from loadwright.sources.messages import read_records
+from loadwright.sources.tables import Table
+from tests.support import at, bag, frame, read_rows, write_hub
 
 BODIES = [
     '{"Orders": [{"Number": "OLD", "Amount": 12345678.905, "Date": "01.03.2024"}, {"Number": "NEW", "Amount": 1}]}',
@@ -52,14 +56,17 @@ def test_an_import_writes_target_quarantine_and_notes(spark, data_dir, tmp_path)
         (1, 1, "bad_amount", '{"Number":"E","Amount":1e2}'),
         (2, 0, "duplicate_in_request", '{"Number":7}'),
         (2, 1, "duplicate_in_request", '{"Number":"7"}'),
+        (3, None, "not_json", None),
     ]
     notes = RunLog(hub).notes().where("context_data IS NOT NULL")
     counters = ["count_reads", "count_creates", "count_updates", "count_errors"]
     assert bag(notes, "context_data", "message_type", *counters) == [
         ('{"request_id":0}', "SUCCESS", 2, 1, 1, 0),
-        ('{"request_id":1}', "WARNING", 2, 0, 1, 1),
-        ('{"request_id":2}', "ERROR", 2, 0, 0, 2),
+        ('{"request_id":1,"affected_rows":{"row_numbers":[1]}}', "WARNING", 2, 0, 1, 1),
+        ('{"request_id":2,"affected_rows":{"row_numbers":[0,1]}}', "ERROR", 2, 0, 0, 2),
+        ('{"request_id":3}', "ERROR", 0, 0, 0, 0),
     ]
+    assert bag(export_rejected_rows_csv(spark, data_dir, str(tmp_path)), "row_numbers") == [("0,1",), ("1",)]
 
 
 def test_one_bad_record_keeps_its_whole_message_out(spark, data_dir, tmp_path):
@@ -156,3 +163,108 @@ def test_a_mapper_can_turn_columns_into_child_rows(warehouse, import_readings):
     import_readings('{"Id": "a", "Low": 1, "High": 9}', before_load=mappers, child_tables={"bounds": "bounds"})
     assert warehouse.read("readings").columns == ["id", "flow_run_id", "step_run_id"]
     assert bag(warehouse.read("bounds"), "id", "line_no", "bound") == [("a", 0, "1"), ("a", 1, "9")]
+
+
+def landed(*bodies: str):
+    columns = "request_id int, created_on timestamp_ntz, content_type string, http_body string"
+    return frame(columns, *((n, at("2024-01-01"), "application/json", body) for n, body in enumerate(bodies)))
+
+
+def import_into(warehouse, properties: dict, *bodies: str, **options) -> None:
+    schema = MessageSchema({"type": "array", "x-object-alias": "heads", "items": {"properties": properties}})
+    run_step(JsonImport(name="i", source=lambda _: landed(*bodies), schema=schema, **options), warehouse)
+
+
+WITH_LINES = {
+    "Id": {"x-attribute-alias": "id"},
+    "Lines": {
+        "type": "array",
+        "items": {
+            "x-object-alias": "lines",
+            "properties": {
+                "Count": {"type": "integer", "x-attribute-alias": "count"},
+                "Note": {"x-attribute-alias": "note"},
+            },
+        },
+    },
+}
+
+
+@pytest.mark.parametrize("failing", ["heads", "lines"])
+def test_a_failed_write_leaves_no_orphan_and_a_retry_doubles_nothing(warehouse, monkeypatch, failing):
+    append = Table.append
+
+    def fail_once(table, *arguments, **options):
+        if table.name == failing:
+            monkeypatch.undo()
+            raise OSError("the disk is full")
+        return append(table, *arguments, **options)
+
+    monkeypatch.setattr(Table, "append", fail_once)
+    body = '{"Id": "a", "Lines": [{"Count": 1}]}'
+    with pytest.raises(OSError):
+        import_into(warehouse, WITH_LINES, body)
+    assert not warehouse.table("lines").exists()
+    for runs in (1, 2):
+        import_into(warehouse, WITH_LINES, body)
+        assert (warehouse.read("heads").count(), warehouse.read("lines").count()) == (runs, runs)
+
+
+def test_a_bad_child_fails_its_message(warehouse):
+    good = '{"Id": "c", "Lines": [7, {"Count": 2, "Note": [ 1 ]}]}'
+    import_into(warehouse, WITH_LINES, '[{"Id": "a"}, {"Id": "b", "Lines": [{"Count": "many"}]}]', good)
+    assert bag(warehouse.read("heads_verdicts"), "verdict", "errors") == [("loaded", 0), ("row_errors", 1)]
+    assert bag(warehouse.read("heads_quarantine"), "reason") == [("lines_bad_count",), ("request_row_errors",)]
+    assert bag(warehouse.read("lines"), "line_no", "count", "note") == [(1, 2, "[ 1 ]")]
+
+
+def test_an_import_that_rejects_everything_fails_after_saying_why(warehouse):
+    with pytest.raises(NothingImported):
+        import_into(
+            warehouse, {"Id": {"type": "integer", "x-attribute-alias": "id"}}, '{"Id": "x"}', skip_invalid_rows=True
+        )
+    assert bag(RunLog(warehouse).step_runs(), "success_flag", "error_flag") == [(0, 1)]
+    assert bag(warehouse.read("heads_quarantine"), "reason") == [("bad_id",)]
+
+
+def test_templates_lookups_without_a_column_and_times_with_an_offset(warehouse):
+    warehouse.table("units", initial=frame("unit_id int, name string", (7, "Kg"), (8, "Box")))
+    lookup = {
+        "lookup_object_alias": "units",
+        "lookup_column": "unit_id",
+        "matches": [{"from": "Unit", "lookup": "name"}],
+    }
+    properties = {
+        "Unit": {"x-lookup": {**lookup, "to": "unit_id"}},
+        "At": {"format": "date-time", "x-attribute-alias": "at"},
+        "Stock": {"type": "integer", "x-properties-from-data": {"object_alias": "units", "column": "name"}},
+    }
+    records = [{"Unit": "Kg", "At": "2024-01-01T10:00:00Z", "Box": 3}, {"At": "2024-01-01T01:00:00+02:30", "Kg": 4}]
+    import_into(warehouse, properties, json.dumps(records))
+    expected = [(None, at("2023-12-31 22:30"), None, 4), (7, at("2024-01-01 10:00"), 3, None)]
+    assert bag(warehouse.read("heads"), "unit_id", "at", "box", "kg") == expected
+
+
+@pytest.mark.parametrize(
+    ("body", "fragments"),
+    [
+        ('{"Orders": [5, {"Number": 0, "Number": [1, 2], "Tags": ["a", {"\\u00e9": 1 }]}]}', False),
+        (' [5, [{"Number": 0}, {"Tags": ["a", {"\\u00e9": 1 }], "Number": [1, 2]}]]', True),
+        ('[5, {"Number": [], "0": {"Number": [1, 2]}, "Tags": ["a", {"\\u00e9": 1 }]}]', True),
+    ],
+)
+def test_unexpected_arrays_and_objects_stay_as_they_were_written(body, fragments):
+    records = read_records(landed(body), messages.order_message("FlatOrder"), [], fragments=fragments)
+    assert bag(records, "row_no", "raw.Number", "raw.Tags") == [(0, None, None), (1, "[1, 2]", 'a,{"\\u00e9": 1 }')]
+
+
+def test_objects_sent_as_tags_are_verbatim_parts_of_their_message(spark, hostile_hub):
+    bodies = {row["request_id"]: row["http_body"] for row in read_rows(hostile_hub, "web_requests")}
+    rows = messages.flatten_json_records(spark, hostile_hub).where("tags LIKE '{%}'").collect()
+    assert any("\n" in row.tags for row in rows)
+    assert all(f'"Tags": {row.tags}' in bodies[row.request_id] for row in rows)
+
+
+def test_a_huge_attachment_hides_no_record():
+    body = json.dumps({"Orders": [{"Number": "A", "Attachment": "x" * 25_000_000}]})
+    assert bag(read_records(landed(body), messages.order_message("FlatOrder"), []), "raw.Number") == [("A",)]
