@@ -12,15 +12,27 @@ from loadwright.sources.tables import Warehouse
 from loadwright.streaming import imports, monitors
 
 
-def import_arrived_messages(messages: DataFrame, hub: Warehouse) -> DataFrame:
-    """Upsert the orders in arriving messages; ``request_id`` names the message that last wrote each order."""
-    orders = imports.import_messages(messages, hub, order_message("ImportedOrder"), order_rules()).catch_up()
+def import_arrived_messages(messages: DataFrame, hub: Warehouse, *, compact: bool = False) -> DataFrame:
+    """Upsert the orders in arriving messages; ``request_id`` names the message that last wrote each order.
+
+    Batch jobs read ``purchase_orders`` without its pending changes, so ``compact`` it before they run.
+    """
+    orders = imports.import_messages(
+        messages, hub, order_message("ImportedOrder"), order_rules()
+    ).catch_up(compact=compact)
     return orders.select("order_no", "order_date", "partner_id", "amount", "tags", "internal_note", "request_id")
 
 
-def import_arrived_workbooks(uploads: DataFrame, hub: Warehouse) -> DataFrame:
-    """Append the activities of each arriving workbook once, stamped with its upload id."""
-    return imports.import_workbooks(uploads, hub, ACTIVITY, target="arrived_activities").catch_up()
+def import_arrived_workbooks(uploads: DataFrame, hub: Warehouse, inventory: DataFrame | None = None) -> DataFrame:
+    """Append the activities of each arriving workbook once, stamped with its upload id.
+
+    A stream never sees an empty file; those that the folder's ``inventory`` lists are refused as unreadable.
+    """
+    job = imports.import_workbooks(uploads, hub, ACTIVITY, target="arrived_activities")
+    activities = job.catch_up()
+    if inventory is not None:
+        imports.refuse_empty_files(inventory, job.target)
+    return activities
 
 
 def track_request_status(events: DataFrame, hub: Warehouse) -> DataFrame:

@@ -14,11 +14,6 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split the partitions of a hot join key even where that costs a later operator another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # The streaming monitors keep state without a time limit, so it has to live on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column expression makes building a plan much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -13,20 +13,25 @@ from loadwright.operators.imports import (
     quarantined,
     reject_with_messages,
 )
+from loadwright.operators.joins import drop_listed
 from loadwright.schema import MessageSchema, RecordSchema
+from loadwright.sources import workbooks
 from loadwright.sources.messages import read_records
-from loadwright.sources.tables import Warehouse
-from loadwright.sources.workbooks import LOADED, judge_workbooks, read_workbooks, refusal_reasons, sheet_rows
+from loadwright.sources.tables import Table, Warehouse
+from loadwright.sources.xlsx import UNREADABLE
 from loadwright.storage import cached
 from loadwright.streaming.sinks import LiveTable, StreamJob, batch_token
 
+UPLOAD = ["upload_id", "file_name"]
+
 
 def import_messages(
     messages: DataFrame, warehouse: Warehouse, schema: MessageSchema, rules: ImportRules = ImportRules()
 ) -> StreamJob:
     """Upsert the good records of a stream of messages and put the others in ``<target>_quarantine``.
 
-    The target remembers which record wrote each row, so a message that arrives late never undoes a newer one.
+    The target remembers which record wrote each row, so a message that arrives late never undoes a newer one. A message
+    without readable records is quarantined with the reason and no row number.
     """
     record, key = schema.record, "request_id"
     name, table = f"{record.table}_messages", warehouse.table(record.table)
@@ -36,14 +41,16 @@ def import_messages(
 
     def load(records: DataFrame, batch_id: int) -> None:
         token = batch_token(name, batch_id)
-        with cached(judge_records(records, mapping, rules, [key]).drop("raw", "nodes")) as judged:
+        with cached(judge_records(records, mapping, rules, [key]).drop("raw", "nodes", "written")) as judged:
             if rules.stopping_checks:
                 verdicts = message_verdicts(judged.select(key).distinct(), judged, [key], skip_invalid_rows=True)
                 judged = reject_with_messages(judged, verdicts, [key])
             table.companion("quarantine").append(quarantined(judged, [key]), token)
             target.upsert(judged.where("rejection IS NULL").select(*record.columns, *version), token)
 
-    records = read_records(messages.withColumnRenamed("created_on", "received_on"), schema, [key, "received_on"])
+    records = read_records(
+        messages.withColumnRenamed("created_on", "received_on"), schema, [key, "received_on"], outer=True
+    )
     return StreamJob(name, records, warehouse, load, target)
 
 
@@ -52,13 +59,20 @@ def import_workbooks(
 ) -> StreamJob:
     """Append the rows of each valid file of a stream of uploads, and record the others in ``<target>_refusals``."""
     table = warehouse.table(target or schema.table)
-    name, keep = f"{table.name}_workbooks", ["upload_id", "file_name"]
+    name = f"{table.name}_workbooks"
 
     def load(batch: DataFrame, batch_id: int) -> None:
         token = batch_token(name, batch_id)
-        with cached(batch) as files:
-            table.companion("refusals").append(refusal_reasons(files, schema, keep), token, widen=True)
-            rows = sheet_rows(files.where(F.col("verdict") == LOADED), ["upload_id"])
+        with cached(batch) as books, cached(workbooks.judge_workbooks(books, schema, UPLOAD)) as files:
+            rows = workbooks.sheet_rows(workbooks.of_valid_files(books, files, UPLOAD), ["upload_id"])
             table.append(rows.drop("faults", "raw"), token)
+            table.companion("refusals").append(workbooks.refusal_reasons(files, UPLOAD), token, widen=True)
+
+    return StreamJob(name, workbooks.read_workbooks(uploads, schema, UPLOAD), warehouse, load, table)
+
 
-    return StreamJob(name, judge_workbooks(read_workbooks(uploads, schema, keep), schema), warehouse, load, table)
+def refuse_empty_files(stored: DataFrame, table: Table) -> None:
+    """Record as unreadable, once each, the ``stored`` files whose ``size_bytes`` is 0. Spark's streams skip them."""
+    refusals = table.companion("refusals")
+    empty = stored.where("size_bytes = 0").select(*UPLOAD, F.lit(UNREADABLE).alias("verdict"))
+    refusals.append(drop_listed(empty, refusals.read(like=empty), UPLOAD, nulls_match=True), widen=True)

@@ -1,17 +1,19 @@
 """Live summaries of request events and of the run log.
 
 No watermark is set, because no row may be dropped for being late and a repeat counts once however late it comes.
-State therefore grows with the number of events and groups. It is spread by key over all executors, and
-``build_session`` chooses Spark's RocksDB state store to keep it off the heap.
+State therefore grows with the number of events and groups. It is spread by key over all executors, and kept off the
+heap in Spark's RocksDB state store.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadwright import storage
 from loadwright.operators.intake import hourly_traffic, request_states
+from loadwright.operators.joins import keep_listed
 from loadwright.operators.run_history import RUN, run_is_valid, step_is_open
 from loadwright.sources.tables import Warehouse
-from loadwright.streaming.sinks import StreamJob, keep_current
+from loadwright.streaming.sinks import RunningTotals, StreamJob, batch_token, keep_current
 
 
 def request_status(events: DataFrame, warehouse: Warehouse) -> StreamJob:
@@ -22,9 +24,21 @@ def request_status(events: DataFrame, warehouse: Warehouse) -> StreamJob:
 
 
 def request_traffic(events: DataFrame, messages: DataFrame, warehouse: Warehouse) -> StreamJob:
-    """Keep ``request_traffic`` current; the table ``messages`` says which service each request went to."""
-    traffic = hourly_traffic(events.dropDuplicates(["event_id"]), messages)
-    return keep_current("request_traffic", traffic, warehouse, ["service_id", "hour_start"])
+    """Keep ``request_traffic`` current; the table ``messages`` says which service each request went to.
+
+    A batch is stored first, so that Spark knows its size and can pick its few requests out of ``messages`` in the scan.
+    """
+    name = "request_traffic"
+    totals = RunningTotals(warehouse.table(name), ["service_id", "hour_start"])
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        with storage.scratch_space(warehouse.spark) as store:
+            stored = store(batch)
+            totals.add(
+                hourly_traffic(stored, keep_listed(messages, stored, ["request_id"])), batch_token(name, batch_id)
+            )
+
+    return StreamJob(name, events.dropDuplicates(["event_id"]), warehouse, count, totals)
 
 
 def flow_runs(step_runs: DataFrame, warehouse: Warehouse) -> StreamJob:

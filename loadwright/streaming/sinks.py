@@ -14,7 +14,15 @@ from pyspark.sql.streaming import StreamingQuery
 from loadwright.operators import loads
 from loadwright.operators.ordering import last_per_key
 from loadwright.session import temporary_settings
-from loadwright.sources.tables import Table, Warehouse, is_small
+from loadwright.sources.tables import Table, Warehouse, is_broadcastable
+
+# State is kept without a time limit, so it has to live on disk and not on the heap.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 class LiveTable:
@@ -49,7 +57,11 @@ class LiveTable:
         if not self._table.exists():
             return last_per_key(changes, self._keys, self._version)
         widened = self._table.read().unionByName(changes.limit(0), allowMissingColumns=True)
-        options = {"nulls_match": True, "only_newer": True, "small_source": not is_small(widened)}
+        options = {
+            "nulls_match": True,
+            "only_newer": True,
+            "small_source": is_broadcastable(changes) and not is_broadcastable(widened),
+        }
         return loads.upsert(widened, changes, self._keys, self._version, **options).drop(loads.ACTION)
 
     def compact(self) -> None:
@@ -59,6 +71,32 @@ class LiveTable:
             self._changes.replace(self._changes.read().limit(0))
 
 
+class RunningTotals:
+    """A keyed table of sums. Each batch appends its own, ``read`` adds them up, and so does every compaction."""
+
+    def __init__(self, table: Table, keys: Sequence[str], max_pending: int = 50):
+        self._table, self._keys, self._max_pending = table, keys, max_pending
+
+    def exists(self) -> bool:
+        return self._table.exists()
+
+    def add(self, sums: DataFrame, token: str) -> None:
+        self._table.append(sums, token)
+        if self._table.appends_since_replace() >= self._max_pending:
+            self.compact()
+
+    def read(self) -> DataFrame:
+        rows = self._table.read()
+        return rows.groupBy(*self._keys).agg(
+            *(F.sum(name).alias(name) for name in rows.columns if name not in self._keys)
+        )
+
+    def compact(self) -> None:
+        """Leave one row per key, so that plain readers of the table see the totals too."""
+        if self._table.appends_since_replace():
+            self._table.replace(self.read())
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream, what to do with each of its batches, and the ``target`` that this keeps current.
@@ -70,20 +108,29 @@ class StreamJob:
     rows: DataFrame
     warehouse: Warehouse
     handle: Callable[[DataFrame, int], None]
-    target: Table | LiveTable
+    target: Table | LiveTable | RunningTotals
     output_mode: str = "append"
 
     def start(self, **trigger) -> StreamingQuery:
-        """Start the query with the arguments of Spark's ``trigger``; by default it runs until it is stopped."""
+        """Start the query with the arguments of Spark's ``trigger``; by default it runs until it is stopped.
+
+        Its state goes to RocksDB, unless the session names a state store of its own.
+        """
+        spark = self.warehouse.spark
+        unset = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
         writer = (
             self.rows.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.warehouse.folder('checkpoints')}/{self.name}")
             .foreachBatch(self.handle)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with temporary_settings(spark, unset):
+            return (writer.trigger(**trigger) if trigger else writer).start()
+
+    def catch_up(self, *, compact: bool = False) -> DataFrame:
+        """Process all that has arrived, stop, and return the current target.
 
-    def catch_up(self) -> DataFrame:
-        """Process all that has arrived, stop, and return the target, which plain readers then see up to date."""
+        That costs no rewrite of the target. Ask to ``compact`` it if plain readers of its table must be up to date too.
+        """
         spark = self.warehouse.spark
         # By default Spark starts one task per arrived file just to look up its size.
         listing_tasks = {
@@ -94,7 +141,7 @@ class StreamJob:
         if not self.target.exists():
             # Nothing has arrived yet, and an empty batch gives the target its columns.
             self.handle(spark.createDataFrame([], self.rows.schema), -1)
-        if isinstance(self.target, LiveTable):
+        if compact and not isinstance(self.target, Table):
             self.target.compact()
         return self.target.read()
 

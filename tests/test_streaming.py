@@ -2,6 +2,7 @@
 
 import json
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -77,8 +78,14 @@ def test_messages_survive_a_crash_and_a_late_one_undoes_nothing(deliver, reopen,
         ("A", 2, "by hand", 2),
         ("B", 1, None, 3),
     ]
+    assert bag(reopen().read("purchase_orders"), "amount") == [(None,)]
+    deliver(
+        partial(streams.import_arrived_messages, compact=True), "web_requests", [{**message(4, 1), "http_body": "[1"}]
+    )
     assert bag(reopen().read("purchase_orders"), "amount") == [(Decimal(1),), (Decimal(2),)]
-    assert bag(reopen().read("purchase_orders_quarantine"), "request_id", "reason") == [(2, "bad_amount")]
+    assert bag(
+        reopen().read("purchase_orders_quarantine"), "request_id", "reason"
+    ) == [(2, "bad_amount"), (4, "not_json")]
 
 
 def test_no_workbook_is_loaded_twice(spark, inbox, reopen, monkeypatch):
@@ -95,11 +102,20 @@ def test_no_workbook_is_loaded_twice(spark, inbox, reopen, monkeypatch):
     assert bag(reopen().read("arrived_activities_refusals"), "file_name", "verdict") == [("3.xlsx", "unreadable")]
 
 
-def test_status_follows_event_time_across_a_restart(deliver):
+def test_an_empty_file_is_refused_once(spark, inbox, reopen):
+    (inbox / "4.xlsx").touch()
+    inventory = frame("upload_id bigint, file_name string, size_bytes bigint", (4, "4.xlsx", 0))
+    for _ in range(2):
+        streams.import_arrived_workbooks(watch_uploads(spark, str(inbox)), reopen(), inventory)
+    assert bag(reopen().read("arrived_activities_refusals"), "upload_id", "verdict") == [(4, "unreadable")]
+
+
+def test_status_follows_event_time_across_a_restart_with_its_state_in_rocksdb(deliver, tmp_path):
     done, failed = event(3, "11:00", 99, response_code=200), event(2, "10:30", 70, error_message="broken")
     deliver(streams.track_request_status, "request_events", [done, done])
     status = deliver(streams.track_request_status, "request_events", [failed, done], [event(1, "10:00", 10)])
     assert bag(status) == [(1, 99, 200, None, at("2024-01-01 11:00"), at("2024-01-01 10:00"), 3, 0)]
+    assert any(tmp_path.rglob("*.changelog")) and not any(tmp_path.rglob("*.delta"))
 
 
 def test_traffic_counts_late_events_in_their_own_hour_and_repeats_once(deliver):
