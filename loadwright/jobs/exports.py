@@ -14,13 +14,13 @@ from loadwright.functions.json_merge import merge_documents, with_defaults
 from loadwright.functions.text import url_parameter
 from loadwright.jobs.hub import API, TODAY, open_hub
 from loadwright.operators.exports import select_pages, with_document, with_record
-from loadwright.operators.joins import Relation
 from loadwright.operators.mapping import filter_rows
 from loadwright.operators.notes import noted_row_numbers
 from loadwright.operators.ordering import page_rows
 from loadwright.operators.profiling import mask_columns, most_complete_rows
 from loadwright.plans.export_steps import JsonExport
-from loadwright.plans.flow import RunContext, run_step
+from loadwright.plans.flow import run_step
+from loadwright.plans.run_log import RunLog
 from loadwright.schema import RecordSchema
 from loadwright.sources.files import read_files, write_files
 from loadwright.sources.tables import spread
@@ -47,14 +47,15 @@ ORDERS_TO_REVIEW = {
         }
     ],
 }
-
-
-def partner_relations(run: RunContext) -> dict[str, Relation]:
-    codes = run.read("master_codes")
-    return {
-        "country": Relation(codes, "country_id", "code_id", {"region": Relation(codes, "parent_id", "code_id")}),
-        "orders": Relation(run.read("purchase_orders"), "partner_id", "partner_id"),
-    }
+PARTNER_RELATIONS = {
+    "country": {
+        "table": "master_codes",
+        "local": "country_id",
+        "remote": "code_id",
+        "relations": {"region": {"table": "master_codes", "local": "parent_id", "remote": "code_id"}},
+    },
+    "orders": {"table": "purchase_orders", "local": "partner_id", "remote": "partner_id"},
+}
 
 
 def export_json_records(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -64,7 +65,7 @@ def export_json_records(spark: SparkSession, data_dir: str, warehouse_dir: str |
         name="export_json_records",
         source="partners",
         schema=API.record("Partner"),
-        relations=partner_relations,
+        relations=PARTNER_RELATIONS,
         folder=hub.new_folder("partner_exports"),
     )
     run_step(step, hub)
@@ -173,7 +174,7 @@ def export_rejected_rows_csv(spark: SparkSession, data_dir: str, warehouse_dir:
     """Export the row numbers that notes complain about as CSV, for senders to fix; return what the files hold."""
     hub = open_hub(spark, data_dir, warehouse_dir)
     sections = {"row_numbers": "affected_rows", "row_numbers_current": "affected_rows_current"}
-    listed = noted_row_numbers(hub.read("step_notes"), sections, ["note_id", "flow_run_id"])
+    listed = noted_row_numbers(RunLog(hub).notes(), sections, ["note_id", "flow_run_id"])
     folder = hub.new_folder("rejected_rows")
     write_files(listed, folder, "csv")
     return read_files(spark, folder, "csv", listed.schema)

@@ -57,11 +57,14 @@ def document(schema: MessageSchema, records: Column, params: Mapping[str, Any])
 
 
 def export_pages(
-    rows: DataFrame, schema: MessageSchema, order_by: Order, page_size: int, params: Params = None
+    rows: DataFrame, schema: MessageSchema, order_by: Order, page_size: int, params: Params = None, skipped: int = 0
 ) -> DataFrame:
-    """Cut sorted rows that have a ``record`` into pages: ``page_offset``, ``page_limit``, ``records``, ``document``."""
+    """Cut sorted rows that have a ``record`` into pages: ``page_offset``, ``page_limit``, ``records``, ``document``.
+
+    Offsets count on from the rows that were ``skipped`` before these.
+    """
     numbered = number_batches(rows.select(*order_columns(order_by), "record"), [], order_by, page_size)
-    pages = numbered.groupBy((F.col("batch_no") * page_size).alias("page_offset")).agg(
+    pages = numbered.groupBy((F.col("batch_no") * page_size + skipped).alias("page_offset")).agg(
         F.lit(page_size).alias("page_limit"), in_order("record", "row_no").alias("records")
     )
     return with_document(pages, schema, params)

@@ -1,7 +1,8 @@
 """The step that exports a table as JSON under a declared schema."""
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from loadwright.errors import ConfigurationError
 from loadwright.operators.exports import export_pages, with_record
 from loadwright.operators.joins import Relation
 from loadwright.operators.ordering import Order, page_rows
+from loadwright.operators.reshape import expand_templates
 from loadwright.plans.flow import RunContext, StepResult
 from loadwright.plans.table_steps import ReadingStep
 from loadwright.schema import MessageSchema, RecordSchema
@@ -21,7 +23,11 @@ class JsonExport(ReadingStep):
     """Write a new ``folder`` of JSON lines: records for a record schema, pages of ``page_size`` for a message schema.
 
     The folder is by default one of the run's own below ``target``. The parameters ``limit`` and ``offset`` choose
-    among the rows sorted by ``order_by``; an empty one does not apply.
+    among the rows sorted by ``order_by``, by default the schema's key; an empty one does not apply. Each page's
+    envelope tells its own place among all rows.
+
+    ``relations`` declares what the schema's paths follow: each has its ``table``, the ``local`` and ``remote`` columns,
+    and any further ``relations``. Template properties are expanded as in an import.
     """
 
     schema: RecordSchema | MessageSchema
@@ -29,28 +35,40 @@ class JsonExport(ReadingStep):
     folder: str | None = None
     order_by: Order = ()
     page_size: int = 500
-    relations: Callable[[RunContext], Mapping[str, Relation]] | None = None
+    relations: Mapping[str, Mapping[str, Any]] = field(default_factory=dict)
+    attributes: RecordSchema | None = None
 
     def run(self, run: RunContext) -> StepResult:
         rows, mark = self.read(run)
-        limit, offset = (int(run.params.get(name) or 0) for name in ("limit", "offset"))
+        limit, offset = run.page
         is_paged = isinstance(self.schema, MessageSchema)
-        if (is_paged or limit or offset) and not self.order_by:
-            raise ConfigurationError("An export in pages needs order_by")
+        schema = expand_templates(self.schema.record if is_paged else self.schema, run.warehouse.read, self.attributes)
+        order_by = self.order_by or schema.match_columns or [schema[name].column for name in schema.identity]
+        if (is_paged or limit or offset) and not order_by:
+            raise ConfigurationError("An export in pages needs order_by, or a schema with a key")
         if limit or offset:
-            rows = page_rows(rows, self.order_by, limit, offset)
+            rows = page_rows(rows, order_by, limit, offset)
 
         folder = self.folder or run.warehouse.new_folder(self.target)
-        relations = self.relations(run) if self.relations else {}
+        records = with_record(rows, schema, _relations(self.relations, run))
         if is_paged:
-            records = with_record(rows, self.schema.record, relations)
-            count = _write_pages(export_pages(records, self.schema, self.order_by, self.page_size, run.params), folder)
+            size = min(self.page_size, limit or self.page_size)
+            count = _write_pages(export_pages(records, self.schema, order_by, size, run.params, offset), folder)
         else:
-            count = _write_records(with_record(rows, self.schema, relations), folder)
+            count = _write_records(page_rows(records, order_by) if order_by else records, folder)
         run.note(f"Exported {count} rows to {folder}")
         return StepResult(count, {"reads": count}, mark)
 
 
+def _relations(declared: Mapping[str, Mapping[str, Any]], run: RunContext) -> dict[str, Relation]:
+    return {
+        name: Relation(
+            run.read(link["table"]), link["local"], link["remote"], _relations(link.get("relations", {}), run)
+        )
+        for name, link in declared.items()
+    }
+
+
 def _write_pages(pages: DataFrame, folder: str) -> int:
     counted = Observation()
     pages.observe(counted, F.sum(F.size("records")).alias("rows")).select("document").write.text(folder)

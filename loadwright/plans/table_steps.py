@@ -5,23 +5,40 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loadwright import storage
 from loadwright.errors import ConfigurationError
 from loadwright.functions.expressions import Expression, expression, literal, quoted
 from loadwright.operators import loads
+from loadwright.operators.lookups import LOOKUP_FAULT, Lookup, look_up
 from loadwright.operators.mapping import Filter, filter_rows, map_columns, normalize_blanks
+from loadwright.operators.ordering import Order, page_rows
 from loadwright.plans.flow import RunContext, Source, Step, StepResult
 from loadwright.plans.increments import Increment
 from loadwright.plans.load_modes import Append, InsertIgnore, LoadMode, Overwrite
 from loadwright.session import concurrently
 from loadwright.sources.calendar import calendar_days
 from loadwright.sources.database import Database
-from loadwright.sources.tables import Table, Written, is_small
+from loadwright.sources.files import read_files
+from loadwright.sources.tables import Table, Written, is_broadcastable
 
 Columns = Mapping[str, Expression] | Sequence[str] | None
 
 
+@dataclass(frozen=True)
+class Files:
+    """A folder of ``csv`` or ``json`` files with the declared ``columns``, as the source of a step."""
+
+    folder: str
+    format: str
+    columns: str
+    options: Mapping[str, Any] = field(default_factory=dict)
+
+    def __call__(self, run: RunContext) -> DataFrame:
+        return read_files(run.spark, self.folder, self.format, self.columns, **self.options)
+
+
 @dataclass(frozen=True, kw_only=True)
 class ReadingStep(Step):
     """A step that reads the rows of ``source`` that meet ``where`` and, with an ``increment``, only the new ones."""
@@ -44,8 +61,10 @@ class ReadingStep(Step):
 class Load(ReadingStep):
     """Map rows, stamp them with the run ids and load them into ``target``. Reports the rows that it affected.
 
-    ``columns`` maps target columns to formulas, lists columns to take as they are, or is ``None`` for all. With
-    ``aggregates``, the rows are first grouped by ``group_by``.
+    With ``sort_by``, the run's parameters ``limit`` and ``offset`` choose among the sorted rows; an empty one does not
+    apply. ``lookups`` follow: each has the arguments of a ``Lookup``, with a table's name as ``master``, and its fault
+    fails the step. With ``aggregates``, the rows are then grouped by ``group_by``. ``columns`` maps target columns to
+    formulas, lists columns to take as they are, or is ``None`` for all.
     """
 
     target: str
@@ -53,15 +72,26 @@ class Load(ReadingStep):
     mode: LoadMode = Append()
     group_by: Mapping[str, Expression] = field(default_factory=dict)
     aggregates: Mapping[str, Expression] = field(default_factory=dict)
+    sort_by: Order = ()
+    lookups: Sequence[Mapping[str, Any]] = ()
 
     def __post_init__(self):
         _refuse_empty(self.columns)
+        if self.sort_by and self.increment:
+            raise ConfigurationError("A page of an increment would leave rows behind its mark")
 
     def run(self, run: RunContext) -> StepResult:
         rows, mark = self.read(run)
         return written_result(self.write(run, rows), mark)
 
+    def read(self, run: RunContext) -> tuple[DataFrame, str | None]:
+        rows, mark = super().read(run)
+        return page_rows(rows, self.sort_by, *run.page) if self.sort_by else rows, mark
+
     def write(self, run: RunContext, rows: DataFrame) -> Written:
+        for declared in self.lookups:
+            rows = look_up(rows, Lookup(**{**declared, "master": run.read(declared["master"])}))
+            rows = rows.where(F.isnull(F.assert_true(F.isnull(LOOKUP_FAULT), F.col(LOOKUP_FAULT)))).drop(LOOKUP_FAULT)
         if self.aggregates:
             keys, totals = (
                 [expression(v).alias(n) for n, v in named.items()] for named in (self.group_by, self.aggregates)
@@ -70,10 +100,13 @@ class Load(ReadingStep):
         table = run.warehouse.table(self.target)
         mapping = {**_stamped_mapping(run, rows, self.columns, table), **self.mode.arrival()}
         mapped = map_columns(rows, mapping, run.bindings)
-        if run.last_run.mark is not None and self._matches_rows and not is_small(table.read(like=mapped)):
-            # Spark takes a filtered table to be as large as the whole. Once the increment is stored it sees its
-            # real size, and if that is small enough to broadcast, the target is not shuffled.
-            mapped = storage.materialize(mapped)
+        if run.last_run.mark is not None and self._matches_rows:
+            if not is_broadcastable(table.read(like=mapped)):
+                # Spark takes a filtered table to be as large as the whole. Once the increment is stored it sees its
+                # real size, and if that is small enough to broadcast, the target is not shuffled.
+                mapped = storage.materialize(mapped)
+            if mapped.isEmpty():
+                return Append().write(table, mapped.limit(0))
         return self.mode.write(table, mapped)
 
     @property

@@ -3,7 +3,9 @@ import random
 
 from loadwright.operators import exports
 from loadwright.operators.imports import map_by_schema
-from loadwright.schema import MessageSchema
+from loadwright.plans.export_steps import JsonExport
+from loadwright.plans.flow import run_step
+from loadwright.schema import MessageSchema, RecordSchema
 from loadwright.sources.messages import read_records
 from tests.hostile_hub import AMOUNTS, DAYS, TEXTS
 from tests.support import bag, frame
@@ -72,3 +74,19 @@ def test_a_statement_can_hold_several_row_templates():
     templates = {"cases": "WHEN {id} THEN {name}", "ids": "{id}"}
     batches = exports.render_batches(rows, "{cases} / {ids}", templates, [], ["id"], 2, " ", "as_is")
     assert bag(batches) == [(0, 2, "WHEN 1 THEN '{ids}' WHEN 2 THEN '' / 1 2"), (1, 1, "WHEN 3 THEN 'c' / 3")]
+
+
+def test_a_requested_page_tells_its_place_and_rows_go_by_their_key(spark, warehouse, tmp_path):
+    schema = envelope(
+        {"Id": {"x-attribute-alias": "id"}}, limit={"x-placeholder": "limit"}, offset={"x-placeholder": "offset"}
+    )
+    keyed = RecordSchema({**schema.record.definition, "x-object-uid": "Id"})
+    warehouse.table("things", initial=frame("id string", *zip("fedcba")))
+
+    def export(declared, folder, **params):
+        run_step(JsonExport(name="e", source="things", schema=declared, folder=str(folder)), warehouse, params=params)
+        return [json.loads(line) for path in sorted(folder.glob("part-*")) for line in path.read_text().splitlines()]
+
+    page = {"data": {"rows": [{"Id": "d"}, {"Id": "e"}]}, "limit": "2", "offset": "3"}
+    assert export(schema.with_record(keyed), tmp_path / "page", limit=2, offset=3) == [page]
+    assert export(keyed, tmp_path / "records") == [{"Id": key} for key in "abcdef"]
