@@ -5,6 +5,8 @@ caller's parameters, ``:flow_run_id``, ``:step_run_id``, ``:clock``, ``:last_mar
 as values.
 """
 
+import re
+from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -19,11 +21,16 @@ from loadwright.errors import StepFailed
 from loadwright.functions.aggregates import sorted_list
 from loadwright.functions.expressions import Expression, sql_arguments
 from loadwright.operators.assertions import Assertion, evaluate_view, find_hits
-from loadwright.operators.loads import ACTION, INSERTED
+from loadwright.operators.loads import ACTION, INSERTED, KEPT, UPDATED
 from loadwright.operators.mapping import apply_mappers
 from loadwright.plans.flow import RunContext, StepResult
-from loadwright.plans.table_steps import ReadingStep
-from loadwright.sources.tables import APPENDED, FULL
+from loadwright.plans.load_modes import LoadMode
+from loadwright.plans.table_steps import ReadingStep, written_result
+from loadwright.sources.tables import APPENDED, FULL, Written
+
+_INSERT_TARGET = re.compile(
+    r"(\bINSERT\s+(?:INTO|OVERWRITE)\s+(?:TABLE\s+)?IDENTIFIER\s*\(\s*):target\b", re.IGNORECASE
+)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -43,8 +50,8 @@ class SqlScript(SqlStep):
     """Run statements, separated by semicolons, that insert into ``IDENTIFIER(:target)``.
 
     What they insert is added to ``target`` when the last of them has succeeded, or with ``overwrite`` becomes its
-    whole content. ``IDENTIFIER(:stored)`` is the target as it was. ``target_columns`` declares a target that may not
-    exist yet.
+    whole content. Where a statement reads the target, it sees the stored rows and those inserted so far;
+    ``IDENTIFIER(:stored)`` is the target as it was. ``target_columns`` declares a target that may not exist yet.
     """
 
     script: str
@@ -59,12 +66,52 @@ class SqlScript(SqlStep):
         with table.new_part(schema, FULL if self.overwrite else APPENDED) as path:
             storage.make_folder(spark, path)
             inserted = spark.read.schema(schema).parquet(path)
-            with self.bound(run, target=inserted, stored=table.read(like=inserted)) as bindings:
-                spark.sql(f"BEGIN\n{self.script.strip().removesuffix(';')}\n;\nEND", sql_arguments(bindings))
+            stored = table.read(like=inserted)
+            script = _INSERT_TARGET.sub(r"\1:inserted", self.script.strip().removesuffix(";"))
+            with self.bound(run, inserted=inserted, stored=stored, target=stored.unionByName(inserted)) as bindings:
+                spark.sql(f"BEGIN\n{script}\n;\nEND", sql_arguments(bindings))
             count = spark.read.schema(schema).parquet(path).count()
         return StepResult(count, {"writes": count}, bindings["current_mark"])
 
 
+@dataclass(frozen=True)
+class Change:
+    """A query, and the load mode that applies its rows: to insert, update, merge or delete."""
+
+    sql: str
+    mode: LoadMode
+
+
+@dataclass(frozen=True, kw_only=True)
+class SqlChanges(SqlStep):
+    """Apply ``changes`` to ``target`` in order, all of them or none, and report the rows that they affected.
+
+    Each query reads as ``IDENTIFIER(:target)`` what the changes before it have left. The rows that it inserts or
+    updates are stamped with the run ids, unless it selects those itself.
+    """
+
+    changes: Sequence[Change]
+    target: str
+
+    def run(self, run: RunContext) -> StepResult:
+        table = run.warehouse.table(self.target)
+        state, totals = table.read(), Counter()
+        before = size = state.count()
+        actions = F.struct(*(F.count_if(F.col(ACTION) == action).alias(action) for action in (KEPT, UPDATED, INSERTED)))
+        with self.bound(run) as bindings:
+            for change in self.changes:
+                with run.views({"target": state}) as current:
+                    rows = run.spark.sql(change.sql, sql_arguments({**bindings, **current}))
+                stamps = {name: value for name, value in run.stamps(table).items() if name not in rows.columns}
+                changed = change.mode.next_state(state, rows.withColumns({**stamps, **change.mode.arrival()}))
+                changed, counts = storage.materialize_measured(changed, actions)
+                state, size = changed.drop(ACTION), sum(counts)
+                totals.update(counts.asDict())
+        table.replace(state)
+        written = Written(size, totals[INSERTED], totals[UPDATED], deleted=before + totals[INSERTED] - size)
+        return written_result(written, bindings["current_mark"])
+
+
 @dataclass(frozen=True, kw_only=True)
 class SqlAssertions(SqlStep):
     """Run every assertion and append the hits to ``target``; then fail if a stopping assertion was hit.
