@@ -36,9 +36,14 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by surrogates and keep ``n_chars`` true. Every row stays, null and empty texts unchanged."""
+    """Replace personal data by surrogates and keep ``n_chars`` true.
+
+    Every row stays, null and empty texts unchanged.
+    """
     rewritten = replace_personal_data(docs, jobs.surrogate_key(spark), report=False)
-    return rewritten.withColumns({"n_chars": F.length("text").cast(kind) for name, kind in docs.dtypes if name == "n_chars"})
+    return rewritten.withColumns(
+        {"n_chars": F.length("text").cast(kind) for name, kind in docs.dtypes if name == "n_chars"}
+    )
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from loadwright.errors import ConfigurationError, LoadwrightError, require_choice
+from loadwright.errors import ConfigurationError, FlowFailed, LoadwrightError, require_choice
 from loadwright.jobs import (
     definitions,
     exports,
@@ -26,6 +26,7 @@ from loadwright.jobs import (
     uploads,
 )
 from loadwright.jobs.hub import API, open_hub
+from loadwright.operators.versions import with_labels
 from loadwright.plans.flow import run_flows
 from loadwright.plans.run_log import random_id
 from loadwright.plans.stored import load_flow
@@ -84,11 +85,14 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name")
     job.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
     job.set_defaults(command=_run_job)
-    flow = commands.add_parser("flow", parents=[common], help="start stored flows, or the hub's own")
+    flow = commands.add_parser("flow", parents=[common], help="start flows on warehouse tables, one after another")
     flow.add_argument("selectors", nargs="+", metavar="ALIAS[:VERSION]")
     flow.add_argument("--api", help="OpenAPI file with the schemas that the steps name")
     flow.add_argument("--run-id", type=int, action="append", help="the id of a run; repeat it for several flows")
     flow.set_defaults(command=_run_flows)
+    batch = commands.add_parser("batch", parents=[common], help="run many stored flows on objects together")
+    batch.add_argument("selectors", nargs="*", metavar="ALIAS[:VERSION]", help="by default every stored flow")
+    batch.set_defaults(command=_run_batch)
     unused = commands.add_parser("unused", help="list the folders of a warehouse that no table needs any more")
     unused.add_argument("--warehouse", required=True)
     unused.set_defaults(command=_list_unused)
@@ -140,6 +144,20 @@ def _run_flows(options: argparse.Namespace) -> int:
     return 1 if failures else 0
 
 
+def _run_batch(options: argparse.Namespace) -> int:
+    params = {name: _parse(text) for name, text in _settings(options).items()}
+    hub = open_hub(build_session(options.master), options.data, options.warehouse)
+    failed = flows.start_object_flows(hub, options.selectors, params).where("ends_flow")
+    exit_code = 0
+    for run in failed.join(with_labels(hub.read("flows")), "flow_id").select(
+        "flow_run_id", "versioned_alias", "error"
+    ).toLocalIterator():
+        print(FlowFailed(run.versioned_alias, run.flow_run_id, run.error))
+        exit_code = 1
+    print(f"Tables and run log: {hub.root}")
+    return exit_code
+
+
 def _settings(options: argparse.Namespace) -> dict[str, str]:
     if any("=" not in setting for setting in options.set):
         raise ConfigurationError("--set takes NAME=VALUE")

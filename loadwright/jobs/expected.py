@@ -14,10 +14,11 @@ _INNERMOST_INCLUDE = re.compile(r"\{\{(\w+)(?::\s*([^{}]*))?\}\}")
 
 def expected_results(folder: Path = SQL_FOLDER) -> dict[str, str]:
     """The complete SQL of every file in a folder, by the name of its job."""
-    return {path.stem: _expand(path.read_text(encoding="utf-8")) for path in sorted(folder.glob("*.sql"))}
+    return {path.stem: expand_sql(path.read_text(encoding="utf-8")) for path in sorted(folder.glob("*.sql"))}
 
 
-def _expand(sql: str) -> str:
+def expand_sql(sql: str) -> str:
+    """SQL with the shared parts that it names filled in."""
     while _INNERMOST_INCLUDE.search(sql):
         sql = _INNERMOST_INCLUDE.sub(_included, sql)
     return sql

@@ -11,13 +11,16 @@ from loadwright.jobs.hub import API, MANUAL_RUN, open_hub
 from loadwright.jobs.quality import UNKNOWN_PARTNER
 from loadwright.operators.checks import Check
 from loadwright.operators.run_history import step_state
+from loadwright.plans.agenda import select_flows
 from loadwright.plans.check_steps import CheckRows
 from loadwright.plans.export_steps import JsonExport
 from loadwright.plans.flow import Flow, Group, RunContext, run_flows, run_step
-from loadwright.plans.load_modes import Overwrite, Upsert
+from loadwright.plans.load_modes import Append, Delete, Overwrite, Update, Upsert
+from loadwright.plans.object_flows import ObjectFlows
+from loadwright.plans.object_inputs import Landed
 from loadwright.plans.run_log import RunLog, random_id
-from loadwright.plans.sql_steps import SqlAssertions, SqlScript, ValidateView
-from loadwright.plans.stored import load_flow
+from loadwright.plans.sql_steps import Change, SqlAssertions, SqlChanges, SqlScript, ValidateView
+from loadwright.plans.stored import configured_steps, load_flow
 from loadwright.plans.table_steps import Custom, Load, Transfer
 from loadwright.sources.tables import Table, Warehouse
 
@@ -73,6 +76,40 @@ PARTNER_BUCKETS = """
     GROUP BY partner_no;
 """
 
+_NEWEST_ROWS = """
+    SELECT newest.* FROM (
+        SELECT max_by(struct(order_no, partner_no, amount, status), stage_id) AS newest
+        FROM IDENTIFIER(:source) WHERE order_no <> '' GROUP BY order_no
+    )
+"""
+_CANCELLED_ORDERS = f"SELECT order_no FROM ({_NEWEST_ROWS}) WHERE status = 'cancelled'"
+_NEW_OPEN_ORDERS = f"""
+    SELECT order_no, partner_id, amount, status
+    FROM ({_NEWEST_ROWS})
+    ANTI JOIN IDENTIFIER(:target) USING (order_no)
+    LEFT JOIN (
+        SELECT partner_no AS known_no, min(partner_id) AS partner_id
+        FROM IDENTIFIER(:partners) WHERE partner_no IS NOT NULL GROUP BY partner_no HAVING count(*) = 1
+    ) ON partner_no <=> known_no
+    WHERE status = 'open'
+"""
+_ORDERS_OVER_LIMIT = """
+    SELECT order_no, :hold_status AS status
+    FROM IDENTIFIER(:target)
+    SEMI JOIN (
+        SELECT partner_id AS indebted_id
+        FROM (SELECT partner_id, sum(amount) AS owed FROM IDENTIFIER(:target) WHERE status = 'open' GROUP BY partner_id)
+        JOIN IDENTIFIER(:partners) USING (partner_id)
+        WHERE owed > credit_limit
+    ) ON partner_id <=> indebted_id
+    WHERE status = 'open'
+"""
+ORDER_CHANGES = (
+    Change(_CANCELLED_ORDERS, Delete(keys=["order_no"])),
+    Change(_NEW_OPEN_ORDERS, Append()),
+    Change(_ORDERS_OVER_LIMIT, Update(keys=["order_no"])),
+)
+
 
 def run_named_flow(
     spark: SparkSession,
@@ -106,6 +143,56 @@ def start_stored_flows(hub: Warehouse, selectors: Sequence[str], params: Mapping
     return described.select("flow_alias", "flow_version", "flow_run_pos", *steps.columns, *outcome)
 
 
+def run_stored_flows(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, min_amount: float = 100
+) -> DataFrame:
+    """Run every stored flow on its own view of the objects, and say what became of every step.
+
+    A successful step shows how many rows it produced, and the rows, resolved partners and total amount of its target
+    just afterwards. A step that no run reached is ``not_run``.
+    """
+    hub = open_hub(spark, data_dir, warehouse_dir)
+    counts = ["result_rows", "table_rows", "linked_rows", "amount_sum"]
+    reached = start_object_flows(hub, params={"min_amount": min_amount}).select("step_id", "state", *counts)
+    state = F.when(F.col("disabled_flag") == 1, "disabled").otherwise(F.coalesce("state", F.lit("not_run")))
+    return hub.read("flow_steps").join(reached, "step_id", "left").select(
+        "step_id", "flow_id", state.alias("state"), *counts
+    )
+
+
+def start_object_flows(
+    hub: Warehouse, selectors: Sequence[str] = (), params: Mapping[str, Any] | None = None
+) -> DataFrame:
+    """Run the flows given as ``alias`` or ``alias:version``, or all, on the hub's objects; see ``ObjectFlows.run``."""
+    messages, uploads = hub.read("web_requests"), hub.read("file_uploads")
+    setup = ObjectFlows(
+        warehouse=hub,
+        steps=configured_steps(hub),
+        objects=hub.read("object_rows").drop("row_id"),
+        landed=Landed(hub.read("endpoints"), messages, API.message("OrderMessage"), uploads, API.record("Activity")),
+        masters=["partners", "master_codes"],
+        measures={"table_rows": F.count("*"), "linked_rows": F.count("partner_id"), "amount_sum": F.sum("amount")},
+    )
+    return setup.run(select_flows(hub.read("flows"), selectors), params)
+
+
+def run_sql_changes(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, hold_status: str = "on hold"
+) -> DataFrame:
+    """Delete cancelled orders, add new open ones, and hold those of partners over their credit limit, all in one step.
+    """
+    hub = open_hub(spark, data_dir, warehouse_dir)
+    step = SqlChanges(
+        name="run_sql_changes",
+        source="staged_orders",
+        tables=["partners"],
+        changes=ORDER_CHANGES,
+        target="purchase_orders",
+    )
+    run_step(step, hub, **MANUAL_RUN, params={"hold_status": hold_status})
+    return hub.read(step.target).select("order_no", "partner_id", "amount", "status", "internal_note", "flow_run_id")
+
+
 def run_sql_step(
     spark: SparkSession,
     data_dir: str,

@@ -1,7 +1,7 @@
 -- One row per record of a JSON message.
 (
     WITH documents AS (
-        SELECT request_id, created_on, flow_run_id, {{valid_json: http_body}} AS document
+        SELECT request_id, created_on, flow_run_id, service_id, {{valid_json: http_body}} AS document
         FROM web_requests WHERE content_type = 'application/json'
     ), contents AS (
         SELECT *, coalesce(json_type(document, '$.Orders') IN ('ARRAY', 'OBJECT'), false) AS is_named,
@@ -12,7 +12,7 @@
                                           WHEN 'OBJECT' THEN [content] END AS records
         FROM contents
     ), records AS (
-        SELECT request_id, created_on, flow_run_id,
+        SELECT request_id, created_on, flow_run_id, service_id,
                CASE WHEN is_named THEN 'named_' ELSE '' END || lower(json_type(content)) AS body_shape,
                CAST(generate_subscripts(records, 1) - 1 AS INTEGER) AS row_no, unnest(records) AS record
         FROM lists

@@ -1,7 +1,8 @@
-"""Flows whose definitions are rows of the tables ``flows`` and ``flow_steps``.
+"""Flows over a warehouse's own tables whose definitions are rows of ``flows``, ``flow_steps`` and ``step_configs``.
 
-A step's ``step_kind`` picks its class, ``from_object`` and ``to_object`` name tables of the warehouse, and the
-optional column ``step_config`` holds the class's other arguments as a JSON object.
+A step's ``step_kind`` picks its class, ``from_object`` and ``to_object`` name tables of the warehouse, and its
+``step_config`` holds the class's other arguments as a JSON object. Such flows run one at a time; for flows whose tables
+all have the same columns, ``object_flows`` runs any number together.
 """
 
 import json
@@ -10,25 +11,23 @@ from collections.abc import Mapping
 from dataclasses import dataclass, fields
 from typing import Any
 
-from pyspark.sql import Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from loadwright.errors import ConfigurationError, require_choice
 from loadwright.operators.assertions import Assertion
 from loadwright.operators.checks import Check
 from loadwright.operators.conditional_merge import Match
+from loadwright.operators.import_notes import ErrorReport
 from loadwright.operators.imports import ImportRules
-from loadwright.operators.versions import resolve_versions
 from loadwright.plans import check_steps, export_steps, import_steps, load_modes, sql_steps, table_steps
+from loadwright.plans.agenda import select_flows
 from loadwright.plans.flow import Flow, Group, RunContext, Step, StepResult
 from loadwright.plans.increments import BetweenMarks, SinceClock
 from loadwright.schema import ApiDocument, MessageSchema, RecordSchema
 from loadwright.sources.database import Database
 from loadwright.sources.tables import Warehouse
 
-# A flow's definition is configuration that people write; anything longer than this is a mistake in the data.
-MAX_STEPS_PER_FLOW = 10_000
-
 STEP_KINDS = {
     "transfer": table_steps.Transfer,
     "merge": table_steps.Load,
@@ -36,6 +35,7 @@ STEP_KINDS = {
     "database_load": table_steps.DatabaseLoad,
     "date_dimension": table_steps.DateDimension,
     "sql": sql_steps.SqlScript,
+    "sql_changes": sql_steps.SqlChanges,
     "sql_check": sql_steps.SqlAssertions,
     "validate": sql_steps.ValidateView,
     "check": check_steps.CheckRows,
@@ -50,6 +50,7 @@ LOAD_MODES = {
     "upsert": load_modes.Upsert,
     "merge": load_modes.Merge,
     "update": load_modes.Update,
+    "delete": load_modes.Delete,
     "replace": load_modes.Replace,
     "insert_ignore": load_modes.InsertIgnore,
     "merge_on_condition": load_modes.MergeOnCondition,
@@ -57,13 +58,14 @@ LOAD_MODES = {
 INCREMENTS = {"clock": SinceClock, "marks": BetweenMarks}
 
 _CHOSEN_BY_TYPE = {"mode": LOAD_MODES, "increment": INCREMENTS}
-_OBJECTS = {"rules": ImportRules, "database": Database}
+_OBJECTS = {"rules": ImportRules, "database": Database, "report": ErrorReport, "source": table_steps.Files}
 _LISTS = {
     "checks": Check,
     "input_checks": Check,
     "output_checks": Check,
     "assertions": Assertion,
     "alternatives": Match,
+    "changes": sql_steps.Change,
 }
 
 
@@ -79,7 +81,11 @@ class StoredStep(Step):
 
     @property
     def is_incremental(self) -> bool:
-        return '"increment"' in (self.config or "")
+        try:
+            config = json.loads(self.config or "{}")
+        except ValueError:
+            return False
+        return isinstance(config, dict) and config.get("increment") is not None
 
     def run(self, run: RunContext) -> StepResult:
         require_choice("step kind", self.kind, STEP_KINDS)
@@ -90,16 +96,13 @@ class StoredStep(Step):
 
 
 def load_flow(warehouse: Warehouse, selector: str, api: ApiDocument | None = None) -> Flow:
-    """The flow that ``alias`` (its newest version) or ``alias:version`` stands for."""
-    alias, _, pin = selector.partition(":")
-    flows, steps = warehouse.read("flows"), warehouse.read("flow_steps")
-    found = resolve_versions(flows.where(F.col("flow_alias") == alias), pin or None).first()
-    if found is None or found.flow_id is None:
-        raise ConfigurationError(f"There is no flow '{selector}'")
-    in_order = steps.where(F.col("flow_id") == found.flow_id).orderBy(F.asc_nulls_last("step_sequence"), "step_id")
-    definitions = in_order.take(MAX_STEPS_PER_FLOW + 1)
-    if len(definitions) > MAX_STEPS_PER_FLOW:
-        raise ConfigurationError(f"Flow '{selector}' has over {MAX_STEPS_PER_FLOW} steps")
+    """The flow that ``alias`` (its newest version) or ``alias:version`` stands for.
+
+    Steps that no run can reach, because their parent is missing or no group, are refused rather than left out.
+    """
+    flow_id = select_flows(warehouse.read("flows"), [selector]).first().flow_id
+    steps = configured_steps(warehouse).where(F.col("flow_id") == flow_id)
+    definitions = steps.orderBy(F.asc_nulls_last("step_sequence"), "step_id").collect()
     children = defaultdict(list)
     for definition in definitions:
         children[definition.parent_step_id].append(definition)
@@ -112,12 +115,19 @@ def load_flow(warehouse: Warehouse, selector: str, api: ApiDocument | None = Non
             "stop_on_error": row.stop_on_error_flag == 1,
         }
         if row.step_kind == "group":
-            return Group(**common, steps=[step_from(child) for child in children[row.step_id]])
+            return Group(**common, steps=[step_from(child) for child in children.pop(row.step_id, [])])
         objects = {"from_object": row.from_object, "to_object": row.to_object}
-        config = row.asDict().get("step_config")
-        return StoredStep(**common, **objects, kind=row.step_kind, config=config, api=api or ApiDocument({}))
+        return StoredStep(**common, **objects, kind=row.step_kind, config=row.step_config, api=api or ApiDocument({}))
+
+    flow = Flow(selector, [step_from(row) for row in children.pop(None, [])], flow_id)
+    if stray := sorted(row.step_id for rows in children.values() for row in rows):
+        raise ConfigurationError(f"The steps {stray} of flow '{selector}' lie in none of its groups")
+    return flow
+
 
-    return Flow(selector, [step_from(row) for row in children[None]], found.flow_id)
+def configured_steps(warehouse: Warehouse) -> DataFrame:
+    """The steps of all flows, each with its ``step_config`` if it has one."""
+    return warehouse.read("flow_steps").join(warehouse.read("step_configs"), "step_id", "left")
 
 
 def _build(cls: type, config: Mapping[str, Any], api: ApiDocument) -> Any:
@@ -129,6 +139,8 @@ def _build(cls: type, config: Mapping[str, Any], api: ApiDocument) -> Any:
 
 
 def _argument(name: str, value: Any, api: ApiDocument) -> Any:
+    if name == "attributes":
+        return api.record(value)
     if name == "schema":
         definition = api.definition(value) if isinstance(value, str) else api.expand(value)
         is_record = "x-object-alias" in definition and "items" not in definition
@@ -137,7 +149,7 @@ def _argument(name: str, value: Any, api: ApiDocument) -> Any:
         options = dict(value)
         require_choice(name, options.get("type"), _CHOSEN_BY_TYPE[name])
         return _build(_CHOSEN_BY_TYPE[name][options.pop("type")], options, api)
-    if name in _OBJECTS:
+    if name in _OBJECTS and isinstance(value, Mapping):
         return _build(_OBJECTS[name], value, api)
     if name in _LISTS:
         return [_build(_LISTS[name], item, api) for item in value]

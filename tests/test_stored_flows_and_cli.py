@@ -5,6 +5,7 @@ import pytest
 
 from loadwright.cli import main
 from loadwright.errors import ConfigurationError
+from loadwright.jobs.exports import PARTNER_RELATIONS
 from loadwright.jobs.flows import start_stored_flows
 from loadwright.jobs.history import flow_run_status
 from loadwright.jobs.hub import open_hub
@@ -83,6 +84,44 @@ def test_the_newest_version_runs_the_steps_its_users_configured(spark, data_dir,
     assert bag(hub.read("app.totals")) == [(Decimal(5),)]
 
 
+def test_files_lookups_and_relations_need_only_configuration(spark, tmp_path):
+    (tmp_path / "orders").mkdir()
+    (tmp_path / "orders" / "a.csv").write_text("order_no,partner_no\nA,P1\nB,P1\n")
+    load = {
+        "source": {
+            "folder": str(tmp_path / "orders"),
+            "format": "csv",
+            "columns": "order_no string, partner_no string",
+        },
+        "lookups": [
+            {
+                "name": "partner",
+                "master": "partners",
+                "matches": {"partner_no": "partner_no"},
+                "value": "partner_id",
+                "to": "partner_id",
+            }
+        ],
+        "columns": ["order_no", "partner_id"],
+    }
+    export = {"schema": "Partner", "relations": PARTNER_RELATIONS, "folder": str(tmp_path / "exported")}
+    data_dir = write_hub(
+        tmp_path / "data",
+        flows=[{"flow_id": 1, "flow_alias": "partners"}, {"flow_id": 2, "flow_alias": "stray"}],
+        flow_steps=[
+            step(1, 1, "transfer", None, "purchase_orders", load),
+            step(2, 1, "json_export", "partners", "exports", export),
+            step(3, 2, "transfer", parent_step_id=99),
+        ],
+        partners=[{"partner_id": 1, "partner_no": "P1", "country_id": 5}],
+        master_codes=[{"code_id": 5, "code_name": "Peru"}],
+    )
+    assert bag(start_stored_flows(open_hub(spark, data_dir), ["partners"]), "state") == [("success",)] * 2
+    assert bag(spark.read.json(export["folder"]), "country", "order_count") == [("Peru", 2)]
+    with pytest.raises(ConfigurationError, match="none of its groups"):
+        start_stored_flows(open_hub(spark, data_dir), ["stray"])
+
+
 def test_nothing_runs_unless_every_selector_resolves(spark, data_dir, tmp_path):
     with pytest.raises(ConfigurationError, match="orders:3"):
         start_stored_flows(open_hub(spark, data_dir, str(tmp_path)), ["orders:1.9", "orders:3"])
