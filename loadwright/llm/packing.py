@@ -120,22 +120,26 @@ def _slots(patterns: Mapping[Pattern, int]) -> Iterator[Slot]:
 
 def _cut(definition: Broadcast, capacity: int, end_id: int, batches: Batches) -> Iterator[pa.RecordBatch]:
     tokenizer = None
-    for batch in slices(batches):
+    for batch in batches:
         tokenizer = tokenizer or BatchTokenizer(definition.value)
-        ids, offsets = tokenizer.encode(batch["text"])
-        totals = np.diff(offsets) + 1
-        owner, number = unroll(-(-totals // capacity))
-        lengths = np.minimum(totals[owner] - number * capacity, capacity)
-        yield pa.record_batch(
-            {
-                "doc": batch["doc"].take(owner),
-                "doc_id": batch["doc_id"].take(owner),
-                "start": number * capacity,
-                "length": lengths,
-                "doc_tokens": totals[owner],
-                "ids": as_binary(np.insert(ids, offsets[1:], end_id), offsets_of(lengths)),
-            }
-        )
+        parts = list(slices([batch]))
+        for docs, (ids, offsets) in zip(parts, tokenizer.encode([docs["text"] for docs in parts]), strict=True):
+            yield _pieces(docs, np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, capacity)
+
+
+def _pieces(docs: pa.RecordBatch, ids: np.ndarray, totals: np.ndarray, capacity: int) -> pa.RecordBatch:
+    owner, number = unroll(-(-totals // capacity))
+    lengths = np.minimum(totals[owner] - number * capacity, capacity)
+    return pa.record_batch(
+        {
+            "doc": docs["doc"].take(owner),
+            "doc_id": docs["doc_id"].take(owner),
+            "start": number * capacity,
+            "length": lengths,
+            "doc_tokens": totals[owner],
+            "ids": as_binary(ids, offsets_of(lengths)),
+        }
+    )
 
 
 def _as_integers(ids: pa.Array) -> pa.Array:

@@ -1,6 +1,7 @@
 """Token ids for whole batches of texts, from a ``tokenizers`` file."""
 
-from itertools import chain, islice, pairwise
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -9,8 +10,6 @@ from tokenizers import Tokenizer, pre_tokenizers
 from loadwright.llm.arrays import as_binary, concatenated, offsets_of
 
 ID_TYPE = np.dtype("<u4")
-MAX_CACHED_WORDS = 600_000
-MAX_CACHED_WORD_BYTES = 32
 
 _WORDS_PER_CALL = 64
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\r"))
@@ -23,50 +22,41 @@ class BatchTokenizer:
     """Gives exactly the ids that the tokenizer gives for each whole text, without added special tokens.
 
     A plain byte-level tokenizer never joins white space to the visible character before it. For those, texts are cut
-    at such places and each distinct word is encoded once, which is about ten times faster.
+    at such places and each distinct word is encoded once, which is several times faster.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cache: dict[bytes, bytes] = {}
         self._token_bytes = self._byte_lengths() if self._is_plain_byte_level() else None
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in one array, and each text's offset in it. Null counts as empty."""
+    def encode(self, slices: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each slice of texts, all their ids in one array and each text's offset in it. Null counts as empty."""
         if self._token_bytes is None:
-            return self._call(texts.fill_null("").to_pylist())
-        data, offsets = concatenated(texts)
-        is_bound = np.zeros(len(data) + 1, bool)
-        is_bound[offsets] = is_bound[_safe_cuts(data, np.flatnonzero(_IS_SPACE[data]))] = True
-        bounds = np.flatnonzero(is_bound)
-        words = as_binary(data, bounds).dictionary_encode()
-        encoded, ends = concatenated(self._encode_words(words.dictionary).take(words.indices))
-        return encoded.view(ID_TYPE), ends[np.searchsorted(bounds, offsets)] // ID_TYPE.itemsize
+            yield from (self._call(texts.fill_null("").to_pylist()) for texts in slices)
+            return
+        cut = [_cut_words(texts) for texts in slices]
+        coded = pa.chunked_array([words for words, _ in cut], pa.binary()).dictionary_encode().combine_chunks()
+        word_ids, done = self._encode_words(coded.dictionary), 0
+        for words, first_words in cut:
+            ids, bounds = concatenated(word_ids.take(coded.indices.slice(done, len(words))))
+            yield ids.view(ID_TYPE), bounds[first_words] // ID_TYPE.itemsize
+            done += len(words)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        spelled = words.to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(self._cache.get, spelled), object, len(spelled))
-        new = np.flatnonzero(~ids.astype(bool))
-        ids[new] = self._encode_new(words.take(new)).to_numpy(zero_copy_only=False)
-        short = (entry for entry in zip(spelled[new], ids[new], strict=True) if len(entry[0]) <= MAX_CACHED_WORD_BYTES)
-        self._cache.update(islice(short, MAX_CACHED_WORDS - len(self._cache)))
-        return pa.array(ids, pa.binary())
-
-    def _encode_new(self, words: pa.Array) -> pa.Array:
         """Words that meet at a safe cut are encoded as one string, and parted again by the tokens' lengths."""
         data, offsets = concatenated(words)
-        joinable = np.setdiff1d(_safe_cuts(data, offsets[:-1]), offsets[::_WORDS_PER_CALL], assume_unique=True)
+        is_joined = np.append(_is_safe_cut(data, offsets[:-1]), False)
+        is_joined[::_WORDS_PER_CALL] = False
         whole = data.tobytes()
-        ids, _ = self._call(
-            [whole[start:end].decode() for start, end in pairwise(np.setdiff1d(offsets, joinable, True))]
-        )
+        ids, _ = self._call(whole[start:end].decode() for start, end in pairwise(offsets[~is_joined]))
         return as_binary(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
 
-    def _call(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
-        return np.fromiter(chain.from_iterable(found), ID_TYPE), offsets_of(np.fromiter(map(len, found), np.int64))
+    def _call(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
+        found = [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
+        return np.concatenate([np.zeros(0, ID_TYPE), *found]), offsets_of(np.fromiter(map(len, found), np.int64))
 
     def _is_plain_byte_level(self) -> bool:
         splitter = self._tokenizer.pre_tokenizer
@@ -90,7 +80,17 @@ class BatchTokenizer:
         return lengths
 
 
-def _safe_cuts(data: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Those of the places at which ASCII white space follows a character that is surely none."""
-    places = places[places >= 2]
-    return places[_IS_SPACE[data[places]] & (_IS_VISIBLE[data[places - 1]] | _OPENS_VISIBLE_PAIR[data[places - 2]])]
+def _cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut at all safe places, and each text's offset among these words."""
+    data, offsets = concatenated(texts)
+    spaces = np.flatnonzero(data <= 0x20)
+    is_bound = np.zeros(len(data) + 1, bool)
+    is_bound[offsets] = is_bound[spaces[_is_safe_cut(data, spaces)]] = True
+    bounds = np.flatnonzero(is_bound)
+    return as_binary(data, bounds), np.searchsorted(bounds, offsets)
+
+
+def _is_safe_cut(data: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether ASCII white space stands at each place, after a character that is surely none."""
+    last, before_last = (data.take(places - back, mode="clip") for back in (1, 2))
+    return (places >= 2) & _IS_SPACE[data[places]] & (_IS_VISIBLE[last] | _OPENS_VISIBLE_PAIR[before_last])

@@ -66,10 +66,9 @@ def filled_sequences(pieces, capacity):
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=6))
 def test_encoding_by_words_equals_encoding_whole_texts(both_tokenizers, texts):
     plain, batched = both_tokenizers
-    ids, offsets = batched.encode(pa.array(texts))
-    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [
-        plain.encode(text, add_special_tokens=False).ids for text in texts
-    ]
+    encoded = batched.encode([pa.array(texts[:1]), pa.array([None, *texts[1:]], pa.string())])
+    found = [part.tolist() for ids, offsets in encoded for part in np.split(ids, offsets[1:-1])]
+    assert found == [plain.encode(text, add_special_tokens=False).ids for text in [texts[0], "", *texts[1:]]]
 
 
 def test_a_length_goes_to_the_shortest_packs_first():
