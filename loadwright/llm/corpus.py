@@ -30,13 +30,14 @@ def require_between(what: str, value: float, least: float, most: float = float("
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[storage.Store]:
+def workspace(spark: SparkSession, batch_bytes: int = 8 * 2**20) -> Iterator[storage.Store]:
     """A function that stores intermediate tables in the shared folder until the ``with`` block ends.
 
     Inside the block, shuffle files are freed as soon as their result is stored, so an operator needs the disk of its
-    largest step and not of all its steps.
+    largest step and not of all its steps. Python tasks get their rows in batches of at most ``batch_bytes``.
     """
-    with temporary_settings(spark, _SCRATCH_SETTINGS), storage.scratch_space(spark) as store:
+    settings = {**_SCRATCH_SETTINGS, "spark.sql.execution.arrow.maxBytesPerBatch": str(batch_bytes)}
+    with temporary_settings(spark, settings), storage.scratch_space(spark) as store:
         yield store
 
 

@@ -60,7 +60,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
     Pieces that tie in length are placed in the order of their documents, so the result does not depend on how the
     input is partitioned. Columns besides ``doc``, ``start`` and ``length`` are only carried along.
     """
-    with workspace(pieces.sparkSession):
+    # Texts are tokenized during this write, and the larger a batch, the more of its words repeat.
+    with workspace(pieces.sparkSession, batch_bytes=40 * 2**20):
         pieces = storage.materialize(pieces.drop("sequence_id", "offset"))
     histogram = dict(pieces.groupBy("length").count().collect())
     slots = integer_table(Slot._fields, list(_slots(shortest_pack_first(histogram, capacity))))

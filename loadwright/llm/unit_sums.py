@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from loadwright import storage
-from loadwright.llm.arrays import Batches, slices
+from loadwright.llm.arrays import SLICE_BYTES, Batches, slices
 
 MAX_BROADCAST_UNIT_BYTES = 64
 
@@ -70,7 +70,7 @@ class Units:
         """Per text, a row without a unit that totals the common ones, and a row for each occurrence of another."""
         index, weights = pd.Index(common.value["unit"].to_numpy()), np.append(common.value["weight"].to_numpy(), 0)
         names = ["doc", "unit", "n_units", "weight"]
-        for batch in slices(batches):
+        for batch in slices(batches, SLICE_BYTES // 8):
             for owner, units in self.split(batch["text"]):
                 slots = index.get_indexer(units.to_numpy(zero_copy_only=False))
                 rare = np.flatnonzero(slots < 0)
