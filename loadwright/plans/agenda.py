@@ -24,7 +24,7 @@ def select_flows(flows: DataFrame, selectors: Sequence[str]) -> DataFrame:
     for selector in selectors:
         alias, _, pin = selector.partition(":")
         found = resolve_versions(flows.where(F.col("flow_alias") == alias), pin or None)
-        resolved.append(found.select(F.lit(selector), "flow_id"))
+        resolved.append(found.select(F.lit(selector).alias("selector"), "flow_id"))
     ids = dict(reduce(DataFrame.union, resolved).dropna().collect())
     if unknown := [selector for selector in selectors if selector not in ids]:
         raise ConfigurationError(f"There is no flow '{unknown[0]}'")

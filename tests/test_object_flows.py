@@ -2,6 +2,7 @@
 
 import json
 from collections import defaultdict
+from contextlib import suppress
 from decimal import Decimal
 
 import duckdb
@@ -18,6 +19,7 @@ from tests.workbook_files import HEADERS, activities_in, workbook
 
 COLUMNS = "order_no, partner_no, partner_id, status, amount"
 NOTHING = (None,) * 4
+FAILURES = (ValueError, duckdb.BinderException)
 
 
 class OneByOne:
@@ -53,7 +55,8 @@ class OneByOne:
             )
         for flow in read_rows(data_dir, "flows"):
             self.flow_id = flow["flow_id"]
-            self.run_all([row for row in self.children[None] if row["flow_id"] == self.flow_id])
+            with suppress(*FAILURES):
+                self.run_all([row for row in self.children[None] if row["flow_id"] == self.flow_id])
 
     def rows(self) -> list[tuple]:
         def outcome(row):
@@ -68,7 +71,7 @@ class OneByOne:
             try:
                 counts = self.run_all(self.children[row["step_id"]]) if row["step_kind"] == "group" else self.run(row)
                 self.outcomes[row["step_id"]] = ("success", *counts)
-            except (ValueError, duckdb.BinderException):
+            except FAILURES:
                 self.outcomes[row["step_id"]] = ("error", *NOTHING)
                 if row["stop_on_error_flag"]:
                     raise
