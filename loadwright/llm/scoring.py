@@ -18,7 +18,7 @@ from loadwright.llm.unit_sums import Units
 # Added to the count of every token, and of one more that stands for all unknown ones.
 SMOOTHING = 0.5
 # No word is empty.
-END_TOKEN = ""
+END_TOKEN = b""
 
 # A word takes about so many times the memory of a byte gram in a task's lookup table.
 _WORD_FOOTPRINT = 4
@@ -49,7 +49,7 @@ def score_documents(
 
 
 def _score_tokens(corpus: DataFrame, training: DataFrame, max_broadcast: int, store: storage.Store) -> DataFrame:
-    tokens = Units(pa.string(), _split_tokens)
+    tokens = Units(pa.binary(), _split_tokens)
     counts = store(tokens.count(training))
     total, distinct = counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
 
@@ -66,5 +66,5 @@ def _score_tokens(corpus: DataFrame, training: DataFrame, max_broadcast: int, st
 def _split_tokens(texts: pa.Array) -> Iterator[tuple[np.ndarray, pa.Array]]:
     words = split_words(pc.ascii_lower(texts))
     owner, _ = unroll(words.value_lengths().to_numpy())
-    ends = pa.array([END_TOKEN] * len(texts), words.values.type)
-    yield np.concatenate([owner, np.arange(len(texts))]), pa.concat_arrays([words.values, ends])
+    tokens = pa.concat_arrays([words.values.cast(pa.binary()), pa.array([END_TOKEN] * len(texts))])
+    yield np.concatenate([owner, np.arange(len(texts))]), tokens

@@ -70,10 +70,11 @@ def remove_repeated_words(docs: DataFrame, window: int = 20, max_bucket_hits: in
     corpus = numbered(docs)
     with workspace(docs.sparkSession) as store:
         removed = storage.materialize(spans_per_document(merge_spans(_repeats(corpus, window, max_bucket_hits, store))))
-    cut = F.arrow_udf(_without_words, "text string, n_words bigint, n_removed bigint")
+    cut = F.arrow_udf(_without_words, "text binary, n_words bigint, n_removed bigint")
     rows = join_findings(corpus, removed, "left", SPAN_BYTES * F.size("spans"))
     rows = rows.withColumn("cut", cut(F.col("text").cast("binary"), "spans"))
-    return with_results(rows, docs, **{name: F.col("cut")[name] for name in ("text", "n_words", "n_removed")})
+    counts = {name: F.col("cut")[name] for name in ("n_words", "n_removed")}
+    return with_results(rows, docs, text=F.col("cut.text").cast("string"), **counts)
 
 
 def find_repeats(docs: DataFrame, window: int = 20, max_bucket_hits: int = MAX_BUCKET_HITS) -> DataFrame:
@@ -226,4 +227,4 @@ def _without_words(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return kept, len(words), sum(run["end"] - run["start"] for run in runs)
 
     results = [cut(text.as_py(), runs.as_py()) for text, runs in zip(texts, spans, strict=True)]
-    return pa.array(results, pa.struct({"text": pa.string(), "n_words": pa.int64(), "n_removed": pa.int64()}))
+    return pa.array(results, pa.struct({"text": pa.binary(), "n_words": pa.int64(), "n_removed": pa.int64()}))
