@@ -38,8 +38,8 @@ COMPARATORS = {
     "<=": _against_value(operator.le),
     ">": _against_value(operator.gt),
     ">=": _against_value(operator.ge),
-    "[": lambda column, value: column.isin(_listed(value)),
-    "![": lambda column, value: ~column.isin(_listed(value)),
+    "[": lambda column, value: column.isin(list(map(literal, _listed(value)))),
+    "![": lambda column, value: ~column.isin(list(map(literal, _listed(value)))),
     "][": lambda column, value: F.size(shared_entries(column, _listed(value))) > 0,
     "..": lambda column, value: column.between(literal(value[0]), literal(value[1])),
     "contains": _against_value(F.contains),

@@ -18,6 +18,7 @@ from loadwright.operators.mapping import filter_rows
 from loadwright.operators.notes import noted_row_numbers
 from loadwright.operators.ordering import page_rows
 from loadwright.operators.profiling import mask_columns, most_complete_rows
+from loadwright.operators.saved_filters import measure_selections
 from loadwright.plans.export_steps import JsonExport
 from loadwright.plans.flow import run_step
 from loadwright.plans.run_log import RunLog
@@ -108,6 +109,17 @@ def select_orders(
     return selected.select("order_no", "partner_id", "order_date", "amount", "status", "tags")
 
 
+def measure_saved_filters(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, today: date = TODAY
+) -> DataFrame:
+    """For every filter that users have saved, the number and amount of the orders it selects, or why it is broken."""
+    hub = open_hub(spark, data_dir, warehouse_dir)
+    measures = {"orders": F.count("*"), "amount": F.sum("amount")}
+    measured = measure_selections(hub.read("purchase_orders"), hub.read("saved_filters"), today, measures)
+    orders = F.when(F.isnull("problem"), F.coalesce("orders", F.lit(0))).alias("orders")
+    return measured.select("filter_id", "filter_name", orders, "amount", "problem")
+
+
 def page_changed_orders(
     spark: SparkSession,
     data_dir: str,

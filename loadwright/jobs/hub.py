@@ -56,6 +56,7 @@ TABLES = {
     "object_rows": """
         row_id bigint, object_alias string, order_no string, partner_no string, partner_id bigint, status string,
         amount decimal(18,2)""",
+    "saved_filters": "filter_id bigint, filter_name string, condition_group string, parameters string",
     "endpoints": """
         endpoint_id bigint, flow_id bigint, endpoint_kind string, endpoint_name string, service_id bigint,
         local_url string, service_version string, route string, subfolder string, enabled_flag int""",

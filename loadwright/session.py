@@ -14,6 +14,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split the partitions of a hot join key even where that costs a later operator another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Remove the files of a checkpoint once nothing refers to it.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression makes building a plan much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
