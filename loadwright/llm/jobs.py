@@ -149,3 +149,17 @@ def near_duplicate_groups(
     """Per document, its SimHash fingerprint and the least id among its near duplicates, near or through others."""
     grouped = group_near_duplicates(read_documents(spark, data_dir), shingle_words, max_distance)
     return grouped.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+JOBS = (
+    shard_documents,
+    repeated_bytes,
+    quality_verdicts,
+    benchmark_overlap,
+    language_scores,
+    surrogate_texts,
+    secret_spans,
+    packed_pieces,
+    repeated_words,
+    near_duplicate_groups,
+)

@@ -20,8 +20,8 @@ from loadwright.llm.pii_lexicon import CHARACTER_GROUPS, GENDERED_ENDINGS, GIVEN
 from loadwright.operators.joins import attach
 from loadwright.operators.ordering import in_order
 
-# After so many rounds a format counts as used up, and each further round adds a character.
-ROUNDS_IN_FORMAT = 3
+# After so many attempts a format counts as used up, and each further one adds a character.
+ATTEMPTS_IN_FORMAT = 3
 DRAWS_PER_RETRY = 16
 
 _VALUE = ["kind", "identity"]
@@ -71,7 +71,9 @@ def _draw_surrogates(values: DataFrame, key: str, store: storage.Store) -> DataF
         waiting = table.where("surrogate IS NULL").select(*_VALUE)
         draws = waiting.withColumn("draw", F.explode(F.lit(list(range(DRAWS_PER_RETRY if attempt else 1)))))
         seeded = draws.withColumn("seed", _keyed_hash(key, "kind", "identity", F.lit(attempt), "draw"))
-        proposed = seeded.withColumn("surrogate", computed_once(_propose(key, max(attempt + 1 - ROUNDS_IN_FORMAT, 0))))
+        proposed = seeded.withColumn(
+            "surrogate", computed_once(_propose(key, max(attempt + 1 - ATTEMPTS_IN_FORMAT, 0)))
+        )
         taken = table.select("kind", F.explode(F.array_compact(F.array("identity", "surrogate"))).alias("surrogate"))
         free = proposed.join(taken, ["kind", "surrogate"], "left_anti")
         claimed = free.groupBy("kind", "surrogate").agg(F.min(F.struct("draw", "identity")).alias("claim"))

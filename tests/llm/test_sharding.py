@@ -7,6 +7,7 @@ import xxhash
 
 from loadwright.errors import ConfigurationError
 from loadwright.llm import jobs
+from loadwright.llm.__main__ import main
 from loadwright.llm.sharding import Share, assign_shards, build_ring, overflow_clockwise
 from tests.llm.corpora import documents, odd_texts, sample_texts
 from tests.support import assert_same_bag
@@ -62,3 +63,10 @@ def test_odd_rows_and_a_hot_key_keep_the_bound(texts):
 def test_there_must_be_a_shard():
     with pytest.raises(ConfigurationError):
         assign_shards(documents([]), 0)
+
+
+def test_the_command_line_writes_the_result(spark, tmp_path):
+    documents([(1, None), (2, "é")]).write.parquet(str(tmp_path / "documents.parquet"))
+    main(["shard_documents", "--data", str(tmp_path), "--output", str(tmp_path / "shards")])
+    written = spark.read.parquet(str(tmp_path / "shards")).select("size", "text_crc32")
+    assert_same_bag(written.collect(), [(16, 0), (18, zlib.crc32("é".encode()))])
