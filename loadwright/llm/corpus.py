@@ -96,11 +96,12 @@ def spans_per_document(spans: DataFrame) -> DataFrame:
 def deal_by_rank(rows: DataFrame, group: str, order_by: Sequence[str], shares: pa.Table) -> DataFrame:
     """Rank the rows of each ``group`` and join every row to the share that holds its rank.
 
-    ``shares`` has the ``group``, ``first_rank``, ``count`` and any other columns. It is broadcast, so the caller must
-    bound its size. ``place`` is the row's position in its share. A large group is ranked across many tasks.
+    ``shares`` has the ``group``, ``first_rank``, ``count`` and any other columns. ``place`` is the row's position in
+    its share. A large group is ranked across many tasks.
     """
     ranked = number_rows(rows, [group], order_by, "rank", max_window_rows=0)
-    dealt = ranked.join(F.broadcast(rows.sparkSession.createDataFrame(shares)), group)
+    listed = rows.sparkSession.createDataFrame(shares)
+    dealt = ranked.join(F.broadcast(listed) if shares.nbytes <= MAX_BROADCAST_BYTES else listed, group)
     return dealt.withColumn("place", F.col("rank") - F.col("first_rank")).where("place >= 0 AND place < count")
 
 
