@@ -34,9 +34,8 @@ def folder(spark, tmp_path_factory) -> str:
         44: f"{prose(44, 100)} kim@example.com",
     }
     documents(list(texts.items())).write.parquet(f"{path}/documents.parquet")
-    frame(
-        "doc_id bigint, quality int", (41, 0), *((index, 1) for index in range(20))
-    ).write.parquet(f"{path}/labels.parquet")
+    labels = frame("doc_id bigint, quality int", (41, 0), *((index, 1) for index in range(20)))
+    labels.write.parquet(f"{path}/labels.parquet")
     frame("item_id bigint, text string", (1, ITEM)).write.parquet(f"{path}/benchmark.parquet")
     return str(path)
 

@@ -55,10 +55,9 @@ def test_the_trie_connects_exactly_the_close_fingerprints(spark, distance, max_p
         values |= {
             (centre ^ sum(1 << bit for bit in pick.sample(range(64), pick.randrange(6)))) - 2**63 for _ in range(size)
         }
+    fingerprints = frame("fingerprint bigint", *zip(values))
     with workspace(spark) as store:
-        links = link_close_fingerprints(
-            frame("fingerprint bigint", *zip(values)), distance, store, max_pair_size
-        ).collect()
+        links = link_close_fingerprints(fingerprints, distance, store, max_pair_size).collect()
     assert groups_of(values, links) == close_groups(values, distance)
 
 
