@@ -4,7 +4,7 @@ Each message or file is judged on its own, so a bad one never holds up the other
 table that a step writes is derived from that stored result.
 
 The target is written first, so no child or reject ever lacks its parent's load. All appends carry a token that stays
-the same until the step succeeds, so a retry with the same messages adds only what is missing.
+the same until the step succeeds, so a retry that judges the same messages alike adds only what is missing.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -81,14 +81,9 @@ class ImportStep(ReadingStep):
         keep = dict.fromkeys([self.key, "landed_on", *(name for name in self.carry if name in landed.columns)])
         return landed.withColumn("landed_on", F.col("created_on")), list(keep), mark
 
-    def _store_input(self, run: RunContext, rows: DataFrame) -> tuple[DataFrame, str]:
-        """Store what was read, and derive the run's token from its keys and from the last run that succeeded."""
-        (stored, keys), last_run = concurrently(
-            run.spark,
-            lambda: storage.materialize_measured(rows, F.bit_xor(F.xxhash64(self.key, "row_no"))),
-            lambda: run.log.last_run(run.flow_id, run.step_id),
-        )
-        return stored, f"import.{run.step_id}.{last_run.step_run_id}.{keys}"
+    def _store(self, rows: DataFrame, verdict: str = "rejection") -> tuple[DataFrame, int | None]:
+        """Store judged rows, and take a fingerprint of which they are and what was decided about each."""
+        return storage.materialize_measured(rows, F.bit_xor(F.xxhash64(self.key, "row_no", verdict)))
 
     def _judge(self, run: RunContext, records: DataFrame, mapping: Callable) -> DataFrame:
         mapping = partial(mapping, schema=self.record, tables=run.warehouse.read)
@@ -153,12 +148,12 @@ class JsonImport(ImportStep):
         messages, keep, mark = self._landed(run)
         keep += ["sent"] if self.tracks_sent else []
         records = read_records(spread(messages), self.schema, keep, fragments=self.merge_fragments, outer=True)
-        judged, token = self._store_input(run, self._worth_storing(self._judge(run, records, imports.map_by_schema)))
+        judged, fingerprint = self._store(self._worth_storing(self._judge(run, records, imports.map_by_schema)))
         for prop in self._nested:
             if imports.can_fail(prop.child_schema):
-                judged = storage.materialize(
-                    imports.reject_for_children(judged, prop, [self.key, "row_no"], run.warehouse.read)
-                )
+                judged = imports.reject_for_children(judged, prop, [self.key, "row_no"], run.warehouse.read)
+                judged, fingerprint = self._store(judged)
+        token = _retry_token(run, fingerprint)
         judged = self._judge_messages(run, messages, judged)
         accepted = judged.where("rejection IS NULL")
         before = self._table(run).read(like=judged.select(*self.record.columns))
@@ -230,29 +225,33 @@ class SheetImport(ImportStep):
         uploads, keep, mark = self._landed(run)
         table = self._table(run)
         books = workbooks.read_workbooks(spread(uploads), self.schema, keep, first_row=self.first_row)
-        books, token = self._store_input(run, books)
+        books, fingerprint = self._store(books, "faults")
         table.companion("files").replace(workbooks.judge_workbooks(books, self.schema, keep, strict=self.strict))
         files = table.companion("files").read()
         accepted = workbooks.sheet_rows(workbooks.of_valid_files(books, files, [self.key]), keep)
-        judged = self._judge_rows(run, files, accepted)
-        if judged is not None:
-            accepted = judged.where("rejection IS NULL")
+        if self._judges_rows:
+            records = accepted.withColumn("has_duplicate_keys", F.lit(False))
+            judged, of_rows = self._store(self._judge(run, records, imports.derive_by_schema))
+            judged = self._judge_messages(run, files.where(F.col("verdict") == workbooks.LOADED), judged)
+            accepted, fingerprint = judged.where("rejection IS NULL"), f"{fingerprint}.{of_rows}"
+        token = _retry_token(run, fingerprint)
         written = self._load(run, accepted, token)
         reasons = workbooks.refusal_reasons(files, [self.key]).withColumns(run.stamps())
         table.companion("refusals").append(reasons, token, widen=True)
-        if judged is not None:
+        if self._judges_rows:
             self._quarantine(run, judged, token)
         if not written.inserted + written.updated:
             _fail_if_all_rejected(accepted, books.where("row_no IS NOT NULL OR problem IS NOT NULL"))
         return written_result(written, mark)
 
-    def _judge_rows(self, run: RunContext, files: DataFrame, rows: DataFrame) -> DataFrame | None:
-        """The rows of valid files after lookups and rules, if there are any."""
+    @property
+    def _judges_rows(self) -> bool:
         is_derived = any(prop.calculation or prop.get("x-lookup") for prop in self.schema.properties)
-        if self.rules == ImportRules() and not is_derived:
-            return None
-        judged = self._judge(run, rows.withColumn("has_duplicate_keys", F.lit(False)), imports.derive_by_schema)
-        return self._judge_messages(run, files.where(F.col("verdict") == workbooks.LOADED), storage.materialize(judged))
+        return is_derived or self.rules != ImportRules()
+
+
+def _retry_token(run: RunContext, fingerprint: object) -> str:
+    return f"import.{run.step_id}.{run.log.count_successes(run.flow_id, run.step_id)}.{fingerprint}"
 
 
 def _append_stamped(run: RunContext, name: str, rows: DataFrame, token: str) -> None:

@@ -120,6 +120,10 @@ class RunLog:
         latest = valid.orderBy(F.desc("start_time"), F.desc("step_run_id"))
         return LastRun(*(latest.select("step_run_id", run_history.stored_mark()).first() or ()))
 
+    def count_successes(self, flow_id: int, step_id: int) -> int:
+        """How often ``run_flow`` has seen a step succeed, whether or not that run was invalidated since."""
+        return self._runs.entries(flow_id).where((F.col("step_id") == step_id) & (F.col("success_flag") == 1)).count()
+
     def invalidate(self, scope: str, *, flow_id: int | None = None, flow_run_id: int | None = None) -> DataFrame:
         """Invalidate one ``run``, the ``latest`` or ``all`` runs, so that incremental steps read their rows again.
 

@@ -227,6 +227,17 @@ def test_an_import_that_rejects_everything_fails_after_saying_why(warehouse):
     assert bag(warehouse.read("heads_quarantine"), "reason") == [("bad_id",)]
 
 
+def test_a_retry_loads_what_mended_master_data_now_accepts(warehouse):
+    lookup = {"lookup_object_alias": "units", "lookup_column": "id", "matches": [{"from": "Unit", "lookup": "name"}]}
+    properties = {"Unit": {"x-attribute-alias": "unit_id", "x-lookup": lookup}}
+    warehouse.table("units").append(frame("id int, name string"))
+    with pytest.raises(NothingImported):
+        import_into(warehouse, properties, '{"Unit": "Kg"}')
+    warehouse.table("units").append(frame("id int, name string", (7, "Kg")))
+    import_into(warehouse, properties, '{"Unit": "Kg"}')
+    assert bag(warehouse.read("heads"), "unit_id") == [(7,)]
+
+
 def test_templates_lookups_without_a_column_and_times_with_an_offset(warehouse):
     warehouse.table("units", initial=frame("unit_id int, name string", (7, "Kg"), (8, "Box")))
     lookup = {
