@@ -148,10 +148,9 @@ def _run_batch(options: argparse.Namespace) -> int:
     params = {name: _parse(text) for name, text in _settings(options).items()}
     hub = open_hub(build_session(options.master), options.data, options.warehouse)
     failed = flows.start_object_flows(hub, options.selectors, params).where("ends_flow")
+    named = failed.join(with_labels(hub.read("flows")), "flow_id").select("flow_run_id", "versioned_alias", "error")
     exit_code = 0
-    for run in failed.join(with_labels(hub.read("flows")), "flow_id").select(
-        "flow_run_id", "versioned_alias", "error"
-    ).toLocalIterator():
+    for run in named.toLocalIterator():
         print(FlowFailed(run.versioned_alias, run.flow_run_id, run.error))
         exit_code = 1
     print(f"Tables and run log: {hub.root}")

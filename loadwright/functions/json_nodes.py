@@ -28,7 +28,7 @@ NULL = "#null"
 
 _DAMAGE = "[damage]"
 _UNLIMITED = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
-_MAX_DEPTH, _MAX_NAME_LENGTH = 1000, 50_000
+_SAFE_DEPTH, _MAX_NAME_LENGTH = 990, 50_000
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _DAMAGE}
 
 # All repetition is possessive or atomic, so matching takes linear time and no stack, however long the text is.
@@ -71,16 +71,16 @@ def parse_members(document: Column, names: Sequence[str]) -> Column:
 
 
 def why_unparsed(document: Column) -> Column:
-    """Why ``parse`` gave null: ``too_deep`` for valid JSON with over 1,000 levels, ``name_too_long`` if a
-    property name has over 50,000 characters, and otherwise ``not_json``.
+    """Why ``parse`` gave null.
+
+    That is ``too_deep`` for valid JSON with about 1,000 levels or more, ``name_too_long`` if a property name has over
+    50,000 characters, and otherwise ``not_json``.
     """
     skipped = parse_members(F.concat(F.lit('{"skipped":'), document, F.lit("}")), ["kept"])
-    is_deep = (F.regexp_count(document, F.lit(r"[{\[]")) >= _MAX_DEPTH) & skipped.isNotNull()
+    is_deep = (F.regexp_count(document, F.lit(r"[{\[]")) > _SAFE_DEPTH) & skipped.isNotNull()
     names = F.regexp_extract_all(document, F.lit(rf'"({_STRING_BODY})"\s*:|"{_STRING_BODY}"?'))
-    has_long_name = (F.length(document) > _MAX_NAME_LENGTH) & F.exists(
-        names, lambda name: F.length(name) >= _MAX_NAME_LENGTH
-    )
-    return F.when(is_deep, "too_deep").when(has_long_name, "name_too_long").otherwise("not_json")
+    longest_name = F.when(F.length(document) > _MAX_NAME_LENGTH, F.array_max(F.transform(names, F.length)))
+    return F.when(is_deep, "too_deep").when(longest_name > _MAX_NAME_LENGTH, "name_too_long").otherwise("not_json")
 
 
 def scalar_node(value: str | float | bool | None) -> str:

@@ -179,8 +179,7 @@ def start_object_flows(
 def run_sql_changes(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, hold_status: str = "on hold"
 ) -> DataFrame:
-    """Delete cancelled orders, add new open ones, and hold those of partners over their credit limit, all in one step.
-    """
+    """In one step, delete cancelled orders, add new open ones, and hold those of partners over their credit limit."""
     hub = open_hub(spark, data_dir, warehouse_dir)
     step = SqlChanges(
         name="run_sql_changes",

@@ -161,16 +161,9 @@ def import_json_milestones(spark: SparkSession, data_dir: str, warehouse_dir: st
     columns = _milestone_columns(expand_templates(schema, hub.read))
 
     def per_milestone(orders: DataFrame) -> DataFrame:
-        dates = unpivot_columns(
-            orders,
-            {name: F.col(quoted(column)) for name, column in columns.items()},
-            "milestone",
-            "milestone_date",
-            "date",
-        )
-        return dates.where(F.array_contains("sent", F.col("milestone"))).drop(*columns.values()).join(
-            _milestones(hub), "milestone"
-        )
+        values = {name: F.col(quoted(column)) for name, column in columns.items()}
+        dates = unpivot_columns(orders, values, "milestone", "milestone_date", "date").drop(*columns.values())
+        return dates.where(F.array_contains("sent", F.col("milestone"))).join(_milestones(hub), "milestone")
 
     def per_order(run: RunContext) -> DataFrame:
         dates = [

@@ -17,9 +17,8 @@ def import_arrived_messages(messages: DataFrame, hub: Warehouse, *, compact: boo
 
     Batch jobs read ``purchase_orders`` without its pending changes, so ``compact`` it before they run.
     """
-    orders = imports.import_messages(
-        messages, hub, order_message("ImportedOrder"), order_rules()
-    ).catch_up(compact=compact)
+    job = imports.import_messages(messages, hub, order_message("ImportedOrder"), order_rules())
+    orders = job.catch_up(compact=compact)
     return orders.select("order_no", "order_date", "partner_id", "amount", "tags", "internal_note", "request_id")
 
 

@@ -77,9 +77,7 @@ def reported_notes(notes: DataFrame, key: str) -> DataFrame:
     """The stored notes of error reports as flat rows, their ``row_numbers`` joined by commas."""
     columns = f"""{key} bigint, note_kind string, first_row_no int, row_count bigint,
         affected_rows struct<row_numbers: array<string>>"""
-    opened = notes.select(
-        "message", F.from_json("context_data", columns).alias("context")
-    ).select("message", "context.*")
+    opened = notes.withColumn("context", F.from_json("context_data", columns)).select("message", "context.*")
     numbers = F.array_join("affected_rows.row_numbers", ",").alias("row_numbers")
     return opened.where("note_kind IS NOT NULL").select(
         key, "note_kind", "first_row_no", "message", "row_count", numbers

@@ -4,8 +4,7 @@ The source's columns are the mapped ones: they overwrite, nulls too, and the tar
 compare as in SQL, where null matches nothing, unless ``nulls_match``. ``order_by`` gives the order in which source
 rows arrive and must tell any two of them apart. The result's ``_action`` says what happened to each row.
 
-An upsert reduces the source to one row per key before it meets the target, so a frequent key weighs no more than a rare
-one.
+An upsert reduces the source to one row per key before it meets the target, so a frequent key costs no more.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -109,9 +108,8 @@ def merge(target: DataFrame, source: DataFrame, keys: Sequence[str], *, two_join
     applies = F.when(~is_new & (F.col("_copy") > 1), _ambiguous(keys)).otherwise(F.col("_change").isNotNull())
     values = {name: F.col("_change")[name] for name in source.columns}
     action = F.when(is_new, INSERTED).otherwise(UPDATED)
-    return _assign(
-        _pair(target, numbered, keys), target.schema, values, applies, action
-    ).select(*target.columns, ACTION)
+    paired = _pair(target, numbered, keys)
+    return _assign(paired, target.schema, values, applies, action).select(*target.columns, ACTION)
 
 
 def delete(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -190,10 +188,8 @@ def _match(
 
     Where null matches nothing, a row with a null key gets a text of its own from its ``identity``.
     """
-    text = F.to_json(
-        F.struct(*(F.col(name).cast(target.schema[name].dataType).alias(str(at)) for at, name in enumerate(keys))),
-        _EXACT,
-    )
+    typed = [F.col(name).cast(target.schema[name].dataType).alias(str(at)) for at, name in enumerate(keys)]
+    text = F.to_json(F.struct(*typed), _EXACT)
     own = F.concat(F.lit(side), F.to_json(F.struct(*identity), _EXACT))
     return (text if nulls_match else F.concat(text, _alone(keys, own))).alias(_MATCH)
 
@@ -201,14 +197,14 @@ def _match(
 def _pair(
     target: DataFrame, changes: DataFrame, keys: Sequence[str], nulls_match: bool = False, two_joins: bool = False
 ) -> DataFrame:
-    existing = target.select(
-        "*", _match(keys, target, nulls_match, target.columns, "target"), F.lit(True).alias("_exists")
-    )
+    match = _match(keys, target, nulls_match, target.columns, "target")
+    existing = target.select("*", match, F.lit(True).alias("_exists"))
     if not two_joins:
         return existing.join(changes, _MATCH, "full")
-    return attach(existing, changes, [_MATCH], nulls_match=True).unionByName(
-        drop_listed(changes, existing, [_MATCH], nulls_match=True), allowMissingColumns=True
+    new = drop_listed(
+        changes, target.select(_match(keys, target, nulls_match, keys, "target")), [_MATCH], nulls_match=True
     )
+    return attach(existing, changes, [_MATCH], nulls_match=True).unionByName(new, allowMissingColumns=True)
 
 
 def _ambiguous(keys: Sequence[str]) -> Column:

@@ -55,9 +55,8 @@ def plan_runs(flows: DataFrame, steps: DataFrame, store: Store) -> DataFrame:
             }
         )
     )
-    ends = tree.select(F.explode("path").alias("contained_by"), "position").groupBy("contained_by").agg(
-        F.max("position").alias("skips_to")
-    )
+    enclosed = tree.select(F.explode("path").alias("contained_by"), "position")
+    ends = enclosed.groupBy("contained_by").agg(F.max("position").alias("skips_to"))
     placed = attach(tree, ends, ["contained_by"]).select(
         "step_id", "flow_id", "position", "fails_groups", F.coalesce("skips_to", F.lit(_END_OF_FLOW)).alias("skips_to")
     )
@@ -70,14 +69,11 @@ def plan_runs(flows: DataFrame, steps: DataFrame, store: Store) -> DataFrame:
 def conclude(agenda: DataFrame, outcomes: DataFrame) -> DataFrame:
     """The steps that were reached, with their ``state``. ``outcomes`` has each step that ran, and its ``error``."""
     ran = agenda.join(outcomes, "step_id", "left")
-    causes = ran.where("error IS NOT NULL").select(
-        F.explode("fails_groups").alias("step_id"), F.col("error").alias("cause")
-    )
-    earlier = Window.partitionBy("flow_id").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
     failed = F.col("error").isNotNull()
-    reached = ran.withColumn(
-        "skipped_to", F.max(F.when(failed, F.col("skips_to"))).over(earlier)
-    ).where("position > coalesce(skipped_to, 0)")
+    causes = ran.where(failed).select(F.explode("fails_groups").alias("step_id"), F.col("error").alias("cause"))
+    earlier = Window.partitionBy("flow_id").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    skipped_to = F.max(F.when(failed, F.col("skips_to"))).over(earlier)
+    reached = ran.withColumn("skipped_to", skipped_to).where("position > coalesce(skipped_to, 0)")
     state = F.when(F.col("disabled_flag") == 1, "disabled").when(failed, "error").otherwise("success")
     return (
         reached.withColumn("ends_flow", failed & (F.col("skips_to") == _END_OF_FLOW))

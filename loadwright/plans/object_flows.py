@@ -75,29 +75,22 @@ class _Batch:
         planned = plan_runs(flows, setup.steps, store)
         planned = store(planned.withColumn("recipe", F.md5(F.to_json(F.struct("step_kind", "step_config")))))
         self._agenda = store(attach(planned, self._compile(planned.where("turn IS NOT NULL")), ["recipe"]))
-        names = {
-            name
-            for recipe in self._recipes.values()
-            if recipe.kind == "json_import"
-            for name in recipe.properties.values()
-        }
+        importing = [recipe for recipe in self._recipes.values() if recipe.kind == "json_import"]
+        names = {name for recipe in importing for name in recipe.properties.values()}
         imported = setup.landed.rows_for(self._agenda.where("turn IS NOT NULL"), names, self._schema)
         self._versions = [
             setup.objects.select(_version("object", "object_alias"), *self._schema.names),
             store(imported.select(_version("input", "step_id"), *self._schema.names)),
         ]
         self._results = [self._no_rows.withColumn("record", F.lit(""))]
-        self._outcomes = [
-            self._judge(
-                self._agenda.limit(0), self._no_rows, self._no_rows, self._no_rows.withColumn("clashes", F.lit(False))
-            )
-        ]
+        nothing = self._no_rows.withColumn("clashes", F.lit(False))
+        self._outcomes = self._judge(self._agenda.limit(0), nothing, nothing, nothing)
 
     def finish(self) -> DataFrame:
         used = self._agenda.where("turn IS NOT NULL").groupBy("turn").agg(F.collect_set("recipe"))
         for turn, recipes in sorted(used.collect()):
             self._take_turn(turn, [name for name in recipes if name in self._recipes])
-        reached = storage.materialize(conclude(self._agenda, _union(self._outcomes)))
+        reached = storage.materialize(conclude(self._agenda, self._outcomes))
         writes = (self._write_objects, self._write_exports, self._write_log)
         concurrently(reached.sparkSession, *(partial(write, reached) for write in writes))
         return reached
@@ -142,35 +135,27 @@ class _Batch:
         inputs = held.where("is_source")
         results, errors = self._evaluate(inputs, recipes)
         after = self._store(self._change_targets(due, held.where("NOT is_source"), results))
-        due = due.withColumn(
-            "fault", F.coalesce("fault", *(F.when(F.col("step_id") == step, error) for step, error in errors.items()))
-        )
-        self._outcomes = [self._store(_union([*self._outcomes, self._judge(due, inputs, results, after)]))]
+        raised = [F.when(F.col("step_id") == step, error) for step, error in errors.items()]
+        judged = self._judge(due.withColumn("fault", F.coalesce("fault", *raised)), inputs, results, after)
+        self._outcomes = self._store(self._outcomes.unionByName(judged))
         self._versions.append(after.select(_version("step", STEP), *self._schema.names))
         self._results.append(results)
 
     def _due(self, turn: int) -> DataFrame:
-        """The steps of a turn that no failure has cut off, with the versions that are their ``source`` and ``target``.
-        """
-        done = self._agenda.join(_union(self._outcomes), "step_id")
-        write = F.when(
-            F.col("writes") & F.isnull("error"), F.struct("position", "to_object", _version("step", "step_id"))
-        )
-        progress = done.groupBy("flow_id").agg(
-            F.max(
-                F.when(F.isnotnull("error"), F.col("skips_to"))
-            ).alias("skipped_to"), F.collect_list(write).alias("written")
+        """A turn's steps that no failure has cut off, with the versions that are their source and target."""
+        is_failed = F.isnotnull("error")
+        write = F.when(F.col("writes") & ~is_failed, F.struct("position", "to_object", _version("step", "step_id")))
+        progress = self._agenda.join(self._outcomes, "step_id").groupBy("flow_id").agg(
+            F.max(F.when(is_failed, F.col("skips_to"))).alias("skipped_to"), F.collect_list(write).alias("written")
         )
 
         def current(alias: Column) -> Column:
             latest = F.array_max(F.filter("written", lambda entry: entry["to_object"] == alias))
             return F.coalesce(latest["version"], _version("object", alias))
 
-        due = attach(
-            self._agenda.where(F.col("turn") == turn), progress, ["flow_id"]
-        ).where("position > coalesce(skipped_to, 0)")
+        due = attach(self._agenda.where(F.col("turn") == turn), progress, ["flow_id"])
         imported = F.when(F.col("step_kind").isin(*IMPORTS), _version("input", "step_id"))
-        return due.withColumns(
+        return due.where("position > coalesce(skipped_to, 0)").withColumns(
             {
                 "source": imported.otherwise(current(F.coalesce("from_object", "to_object"))),
                 "target": F.when(~F.col("replaces"), current(F.col("to_object"))),
@@ -232,9 +217,9 @@ class _Batch:
                 F.count_if("clashes").alias("clashes"), *(value.alias(name) for name, value in measures.items())
             ),
         ]
-        counted = reduce(
-            lambda rows, more: rows.join(more, STEP, "left"), counts, due.withColumn(STEP, F.col("step_id"))
-        ).fillna(0)
+        counted = due.withColumn(STEP, F.col("step_id"))
+        for more in counts:
+            counted = counted.join(more, STEP, "left").fillna(0, more.columns)
         kind, has_result = F.col("step_kind"), F.col("result_rows") > 0
         error = F.coalesce(
             "fault",
@@ -246,15 +231,12 @@ class _Batch:
         return counted.withColumn("error", error).select("step_id", "error", *reported)
 
     def _write_objects(self, reached: DataFrame) -> None:
-        writers = reached.where("writes AND state = 'success'").groupBy(
-            "flow_run_id", F.col("to_object").alias("object_alias")
-        )
-        last = writers.agg(
+        writers = reached.where("writes AND state = 'success'")
+        last = writers.groupBy("flow_run_id", F.col("to_object").alias("object_alias")).agg(
             F.max_by("step_run_id", "position").alias("step_run_id"), _version("step", F.max_by("step_id", "position"))
         )
-        self._setup.warehouse.table("changed_objects").append(
-            _union(self._versions).join(last, "version").drop("version")
-        )
+        rows = _union(self._versions).join(last, "version").drop("version")
+        self._setup.warehouse.table("changed_objects").append(rows)
 
     def _write_exports(self, reached: DataFrame) -> None:
         steps = reached.select(F.col("step_id").alias(STEP), "step_run_id")
@@ -266,11 +248,8 @@ class _Batch:
         flags = [f"int(state = '{state}') AS {state}_flag" for state in ("success", "error", "disabled")]
         facts = ["position AS flow_run_pos", "coalesce(result_rows, 0) AS result_count", "error AS error_message"]
         log.record_all(reached.selectExpr(*ids, "flow_id", "step_id", "step_name", *facts, *flags))
-        log.note_all(
-            reached.where("state = 'error'").selectExpr(
-                *ids, "error AS message", "'ERROR' AS message_type", "1 AS count_errors"
-            )
-        )
+        failed = reached.where("state = 'error'")
+        log.note_all(failed.selectExpr(*ids, "error AS message", "'ERROR' AS message_type", "1 AS count_errors"))
 
 
 def _version(origin: str, name: Column | str) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StructField, StructType
 
+from loadwright.functions import json_nodes as J
 from loadwright.functions.convert import INTEGER_TEXT, NUMBER_TEXT
 from loadwright.functions.text import matches_whole
 from loadwright.operators.joins import keep_listed
@@ -39,10 +40,13 @@ class Landed:
         return steps.where(F.col("step_kind") == kind).join(links, "flow_id").select("step_id", "properties", link)
 
     def _records(self, readers: DataFrame, names: list[str]) -> DataFrame:
-        record = RecordSchema({"x-object-alias": "objects", "properties": dict.fromkeys(names, {})})
+        """A schema cannot declare two names that differ only in case, so further spellings are looked up singly."""
+        declared = {name.lower(): name for name in names}.values()
+        record = RecordSchema({"x-object-alias": "objects", "properties": dict.fromkeys(declared, {})})
         messages = keep_listed(spread(self.messages), readers, ["service_id"])
         records = read_records(messages, self.envelope.with_record(record), ["service_id"])
-        cells = _cells({name: (F.col("raw")[name], F.lit(False)) for name in names})
+        texts = {name: F.col("raw")[name] if name in declared else J.text_at(F.col("record"), name) for name in names}
+        cells = _cells({name: (text, F.lit(False)) for name, text in texts.items()})
         return records.select("service_id", cells).join(readers, "service_id").drop("service_id")
 
     def _sheet_rows(self, readers: DataFrame) -> DataFrame:

@@ -25,6 +25,7 @@ APPENDS = (*IMPORTS, "transfer", "sql")
 MERGE, CHECK, EXPORT = "merge", "check", "json_export"
 
 _PARAMETER = re.compile(r"('?)\[#~parameter:(\w+)#\]\1")
+_WINDOW_FUNCTION = re.compile(r"\bOVER\s*\(", re.IGNORECASE)
 _LOOKUP_KEYS = {"from", "table", "match", "take", "to"}
 
 
@@ -86,6 +87,8 @@ class Recipe:
             raise ConfigurationError(f"Objects have no columns {unknown}")
         if kind == MERGE and not (recipe.keys and set(recipe.keys) <= set(written)):
             raise ConfigurationError("A merge needs keys that are among its columns")
+        if any(map(_WINDOW_FUNCTION.search, (recipe.columns or {}).values())):
+            raise ConfigurationError("A formula sees one row or group, and cannot use a window")
         return recipe
 
     @property
@@ -116,7 +119,6 @@ class Recipe:
             return (value.cast(objects[name].dataType) if name in objects.names else value).alias(name)
 
         if self.kind == EXPORT:
-            return result.select(
-                STEP, F.to_json(F.struct(*map(typed, formulas)), {"ignoreNullFields": "false"}).alias("record")
-            )
+            record = F.to_json(F.struct(*map(typed, formulas)), {"ignoreNullFields": "false"})
+            return result.select(STEP, record.alias("record"))
         return result.select(STEP, *map(typed, formulas if self.writes else ()))

@@ -107,9 +107,8 @@ class OneByOne:
             self.db.execute(
                 f"DELETE FROM {target} WHERE {config.get('replace', False)}; INSERT INTO {target} BY NAME FROM result"
             )
-        return count, *self.db.sql(
-            f"SELECT count(*), count(partner_id), coalesce(sum(amount), 0) FROM {target}"
-        ).fetchall()[0]
+        measures = "count(*), count(partner_id), coalesce(sum(amount), 0)"
+        return count, *self.db.sql(f"SELECT {measures} FROM {target}").fetchall()[0]
 
     @staticmethod
     def shaped(rows: str, config: dict) -> str:
@@ -175,7 +174,7 @@ def data_dir(tmp_path_factory) -> str:
             step(13, 4, "transfer", None, "core", copy, parent_step_id=10),
             step(14, 4, "group", parent_step_id=14),
             step(15, 5, "sheet_import", None, "core", {"properties": {"amount": "Hours"}}),
-            step(16, 5, "json_import", None, "core", {**imported, "where": "false"}),
+            step(16, 5, "json_import", None, "core", {"properties": {"status": "by"}, "where": "status <> ''"}),
             step(17, 6, "transfer", None, "core", {"columns": {"colour": "status"}}, stop_on_error_flag=0),
             step(18, 6, "check", None, "core", {"where": "amount > 100"}),
             step(19, 7, "transfer", "core", None, copy),
