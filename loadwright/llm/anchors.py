@@ -4,6 +4,7 @@ There can be a fingerprint for every word, far too many to shuffle as rows. Task
 value per bucket, and the bucket's task streams them past an index of its distinct reference fingerprints.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import pairwise
@@ -44,11 +45,13 @@ def find_hits(corpus: DataFrame, anchors_of: Callable[[pa.Array], Anchors], stor
     reference. A few other fingerprints come with them, so the caller has to compare the texts. Anchors with equal
     fingerprints are hits either all or not at all.
     """
-    texts = corpus.select("doc", "text")
-    buckets = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TEXT_BYTES_PER_BUCKET + 1
-    buckets = max(buckets, 4 * int(corpus.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    spark, texts = corpus.sparkSession, corpus.select("doc", "text")
+    needed = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TEXT_BYTES_PER_BUCKET + 1
+    tasks = min(int(spark.conf.get("spark.sql.shuffle.partitions")), max(needed, spark.sparkContext.defaultParallelism))
+    # Buckets are of one size, so dealing out equally many to each task balances better than hashing them.
+    buckets = tasks * math.ceil(needed / tasks)
     packed = texts.mapInArrow(partial(_pack, anchors_of, buckets), "bucket bigint, phase bigint, entries binary")
-    in_order = packed.repartition("bucket").sortWithinPartitions("bucket", "phase")
+    in_order = packed.repartitionById(tasks, F.col("bucket").cast("int")).sortWithinPartitions("bucket", "phase")
     hits = in_order.mapInArrow(_probe, "doc bigint, position int")
     return texts.join(store(hits.groupBy("doc").agg(F.sort_array(F.collect_list("position")).alias("hits"))), "doc")
 
