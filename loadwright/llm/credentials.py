@@ -22,8 +22,8 @@ SECRET, IDENTIFIER, ENDPOINT = "secret", "identifier", "endpoint"
 class Detector:
     """Leftmost, non-overlapping matches of ``lead`` and then ``value``, both Java patterns.
 
-    The finding is the value, and is dropped if it has under ``min_length`` characters. One that is not ``strong`` is
-    reported only with a complementary part. ``clue`` is a cheaper pattern that every text with a match contains.
+    A match is dropped if its value has under ``min_length`` characters. One that is not ``strong`` is reported only
+    with a complementary part. ``clue`` is a cheaper pattern that every text with a match contains.
     """
 
     kind: str
@@ -80,9 +80,10 @@ def scan_secrets(docs: DataFrame, reach: int = 256, detectors: Sequence[Detector
 
     A secret is completed by an identifier or an endpoint, and those by a secret, that lies in the same scope, at most
     ``reach`` characters away and does not overlap it. A finding has its ``kind``, its ``start`` and exclusive ``end``
-    in code points, and as ``secret_at``, ``identifier_at`` and ``endpoint_at`` the starts of the nearest such parts.
-    Findings are sorted by start, and ties by the order of the detectors; a weak one is left out if an earlier detector
-    has the very same span. Of equally near parts the first counts.
+    in code points, the ``value_start`` after a lead such as ``password=``, and as ``secret_at``, ``identifier_at`` and
+    ``endpoint_at`` the starts of the nearest such parts. Findings are sorted by start, and ties by the order of the
+    detectors; a weak one is left out if an earlier detector has the very same value. Of equally near parts the first
+    counts.
 
     A null or empty text has no findings, and a very long one is scanned whole. Repeated rows and rows with a null id
     each get their own findings. No rows give no rows, and an input column named like the result is replaced.
@@ -94,7 +95,9 @@ def scan_secrets(docs: DataFrame, reach: int = 256, detectors: Sequence[Detector
         linked = parts.join(_nearest_complements(parts, reach), ["doc", "start", "detector"], "left")
         links = [f"{role}_at" for role in (SECRET, IDENTIFIER, ENDPOINT)]
         reported = linked.where(F.col("strong") | F.coalesce(*links).isNotNull())
-        ordered = F.struct("start", "detector", F.struct("kind", "start", "end", *links).alias("finding"))
+        ordered = F.struct(
+            "start", "detector", F.struct("kind", "start", "end", "value_start", *links).alias("finding")
+        )
         found = storage.materialize(
             reported.groupBy("doc").agg(F.sort_array(F.collect_list(ordered))["finding"].alias("found"))
         )
@@ -109,22 +112,22 @@ def _find_parts(corpus: DataFrame, detectors: Sequence[Detector]) -> DataFrame:
     found = [_matches(index, detector, F.col(clues[detector.clue])) for index, detector in enumerate(detectors)]
     matches = texts.select("doc", F.inline(F.concat(*found))).repartition("doc")
     ends = matches.withColumn("end", F.sum("advance").over(Window.partitionBy("doc", "detector").orderBy("number")))
-    spans = ends.where("is_long_enough").withColumn("start", F.col("end") - F.col("length"))
+    spans = ends.where("is_long_enough").selectExpr("*", "end - length AS start", "end - value_length AS value_start")
     placed = spans.withColumns(
         {
             "scope": F.count_if(F.isnull("role")).over(Window.partitionBy("doc").orderBy("start")),
-            "first": F.min("detector").over(Window.partitionBy("doc", "start", "end")),
+            "first": F.min("detector").over(Window.partitionBy("doc", "value_start", "end")),
         }
     )
     parts = placed.where("role IS NOT NULL AND (strong OR detector = first)")
-    return parts.select("doc", "scope", "start", "end", "detector", "kind", "role", "strong")
+    return parts.select("doc", "scope", "start", "value_start", "end", "detector", "kind", "role", "strong")
 
 
 def _matches(index: int, detector: Detector, has_clue: Column) -> Column:
     pattern = f"{detector.lead}(?:{detector.value})"
 
     def describe(match: Column, gap: Column, number: Column) -> Column:
-        length = F.length(match) - F.length(F.regexp_extract(match, f"^{detector.lead}", 0))
+        value_length = F.length(match) - F.length(F.regexp_extract(match, f"^{detector.lead}", 0))
         return F.struct(
             F.lit(index).alias("detector"),
             F.lit(detector.kind).alias("kind"),
@@ -132,8 +135,9 @@ def _matches(index: int, detector: Detector, has_clue: Column) -> Column:
             F.lit(detector.strong).alias("strong"),
             number.alias("number"),
             (F.length(gap) + F.length(match)).alias("advance"),
-            length.alias("length"),
-            (length >= detector.min_length).alias("is_long_enough"),
+            F.length(match).alias("length"),
+            value_length.alias("value_length"),
+            (value_length >= detector.min_length).alias("is_long_enough"),
         )
 
     def locate(matches: Column) -> Column:

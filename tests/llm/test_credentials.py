@@ -25,14 +25,14 @@ LINKED = {
     "https://api.test/v1 token=made.up.token": [("url", "https://api.test/v1"), ("assign", "made.up.token")],
     "user=kim\n \npwd=tulip": [],
     "[one]\nuser=kim\n[two]\npwd=tulip": [],
-    f"user=kim{' ' * 252}pwd=tulip": [("account", "kim"), ("password", "tulip")],
-    f"user=kim{' ' * 253}pwd=tulip": [],
+    f"user=kim{' ' * 256}pwd=tulip": [("account", "kim"), ("password", "tulip")],
+    f"user=kim{' ' * 257}pwd=tulip": [],
 }
 
 
 def strong_spans(text):
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span())
         for kind, (pattern, least) in STRONG.items()
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= least
@@ -42,7 +42,9 @@ def strong_spans(text):
 
 def test_weak_parts_count_only_with_a_complement_in_reach_and_scope():
     rows = scan_secrets(documents(list(enumerate(LINKED)))).collect()
-    assert {row.text: [(part.kind, row.text[part.start : part.end]) for part in row.secrets] for row in rows} == LINKED
+    assert {
+        row.text: [(part.kind, row.text[part.value_start : part.end]) for part in row.secrets] for row in rows
+    } == LINKED
     account, password, host = next(row.secrets for row in rows if row.text.startswith("😀"))
     assert (password.identifier_at, password.endpoint_at, host.secret_at) == (account.start, host.start, password.start)
 
