@@ -21,7 +21,7 @@ class Check:
     """A row fails the check if it meets ``fails_when``; a null condition passes.
 
     A failing row is flagged, or with ``removes`` taken out. With ``stops`` it also fails its whole batch.
-    ``message`` is a template over the row's columns.
+    ``message`` is a template over the row's columns. ``flag`` names a flag column of the check's own.
     """
 
     name: str
@@ -30,6 +30,7 @@ class Check:
     stops: bool = False
     message: str | None = None
     severity: str = "warning"
+    flag: str | None = None
 
     @property
     def was_failed(self) -> Column:
@@ -38,9 +39,11 @@ class Check:
 
 
 def apply_checks(
-    rows: DataFrame, checks: Sequence[
-        Check
-    ], flag: str = "is_valid", invalid_value: Any = False, valid_value: Any = True
+    rows: DataFrame,
+    checks: Sequence[Check],
+    flag: str = "is_valid",
+    invalid_value: Any = False,
+    valid_value: Any = True,
 ) -> DataFrame:
     """Apply checks in order and in one pass. All rows stay; three columns describe them.
 
@@ -49,11 +52,12 @@ def apply_checks(
     """
     if len({check.name for check in checks}) < len(checks):
         raise ConfigurationError("Every check needs a name of its own")
-    start = {flag: F.lit(valid_value), "removed_by": F.lit(None).cast("string")}
+    flags = dict.fromkeys([flag, *(check.flag or flag for check in checks)], F.lit(valid_value))
+    start = {**flags, "removed_by": F.lit(None).cast("string")}
     rows = rows.withColumns({name: value for name, value in start.items() if name not in rows.columns})
     for check in checks:
         failed = F.col("removed_by").isNull() & holds(check.fails_when)
-        column, value = ("removed_by", check.name) if check.removes else (flag, invalid_value)
+        column, value = ("removed_by", check.name) if check.removes else (check.flag or flag, invalid_value)
         rows = rows.withColumns(
             {f"_failed_{check.name}": failed, column: F.when(failed, value).otherwise(F.col(column))}
         )

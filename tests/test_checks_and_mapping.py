@@ -34,6 +34,12 @@ def test_a_removing_check_protects_later_ones_from_errors():
     ]
 
 
+def test_a_check_can_have_a_flag_of_its_own():
+    checks = [Check("small", "qty < 5", flag="is_large"), Check("huge", "qty > 8")]
+    checked = apply_checks(frame("qty int", (1,), (9,)), checks)
+    assert bag(checked, "qty", "is_large", "is_valid") == [(1, False, True), (9, True, False)]
+
+
 def test_the_flag_can_take_any_value():
     checked = apply_checks(frame("qty int", (1,), (9,)), [Check("small", "qty < 5")], "state", "bad", "good")
     assert bag(checked, "qty", "state") == [(1, "bad"), (9, "good")]
