@@ -1,30 +1,37 @@
 """Parts of valid JSON exactly as they were written, white space and escapes included.
 
 Spark's parser respells the arrays and objects that it hands back. These functions cut the original text instead. They
-are much slower than the parser, and are meant for the rare value that turns out to need them.
+cost further passes over it, and are meant for the rare value that turns out to need them.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Cuts at the commas and colons that lie directly inside the outermost brackets.
-_PARTS = r"""
-    written -> transform(
-        array(regexp_extract_all(written, r'"(?>[^"\\]*)(?:\\.[^"\\]*)*+"|[{}\[\],:]|[^"{}\[\],:]++', 0)),
-        tokens -> aggregate(
-            tokens,
-            named_struct('place', 1, 'depth', 0, 'cuts', CAST(array() AS array<int>)),
-            (state, token) -> named_struct(
-                'place', state.place + 1,
-                'depth', state.depth + int(token IN ('{', '[')) - int(token IN ('}', ']')),
-                'cuts', IF(
-                    state.depth = 0 AND token IN ('{', '[') OR state.depth = 1 AND token IN (',', ':', '}', ']'),
-                    concat(state.cuts, array(state.place)),
-                    state.cuts)),
-            state -> array_remove(zip_with(
-                slice(state.cuts, 1, greatest(size(state.cuts) - 1, 0)),
-                slice(state.cuts, 2, size(state.cuts)),
-                (first, last) -> btrim(array_join(slice(tokens, first + 1, last - first - 1), ''), ' \t\n\r')), '')))[0]
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+# A string, or an array or object of up to eight levels.
+_SHALLOW = reduce(lambda inner, _: rf'{_STRING}|[{{\[](?:[^"{{}}\[\]]++|{inner})*+[}}\]]', range(8), _STRING)
+
+# A pattern alone finds shallow parts. If it leaves brackets over, their depth is counted, and the text is cut at the
+# commas and colons outside of all of them.
+_PARTS = rf"""
+    content -> transform(
+        array(regexp_extract_all(content, r'{_SHALLOW}|[{{}}\[\],:]|\s++|[^"{{}}\[\],:\s]++', 0)),
+        tokens -> IF(
+            NOT arrays_overlap(tokens, array('{{', '[')),
+            filter(tokens, token -> ascii(token) > 32 AND token NOT IN (',', ':')),
+            aggregate(
+                tokens,
+                named_struct('place', 1, 'depth', 0, 'cuts', array(0)),
+                (state, token) -> named_struct(
+                    'place', state.place + 1,
+                    'depth', state.depth + int(token IN ('{{', '[')) - int(token IN ('}}', ']')),
+                    'cuts', IF(state.depth = 0 AND token IN (',', ':'), state.cuts || array(state.place), state.cuts)),
+                state -> zip_with(
+                    state.cuts,
+                    slice(state.cuts, 2, size(state.cuts)) || array(state.place),
+                    (first, last) -> btrim(array_join(slice(tokens, first + 1, last - first - 1), ''), ' \t\n\r')))))[0]
 """
 _MEMBERS = r"""
     parts -> reverse(zip_with(
@@ -36,7 +43,7 @@ _MEMBERS = r"""
 
 def elements(written: Column) -> Column:
     """The texts of an array's elements; of an object, those of its names and values in turn."""
-    return _apply(_PARTS, written)
+    return _apply(_PARTS, F.regexp_extract(written, r"(?s)\A[{\[](.*).\z", 1))
 
 
 def members(written: Column) -> Column:

@@ -51,7 +51,7 @@ def read_records(
 
     - ``row_no``: its position in the message, from 0, and ``body_shape``;
     - ``record``: its node, and ``nodes``: a struct with the node of each declared property;
-    - ``written``: its members as they were spelled, if the text of some value in its message needs that;
+    - ``written``: its members as they were spelled, if the text of one of them needs that;
     - ``raw``: a struct with the text of each declared property, arrays as delimited lists;
     - ``has_duplicate_keys``: whether any two records of its message share their identity.
 
@@ -65,11 +65,10 @@ def read_records(
         unpacked = unpacked.withColumn("records", F.transform("records", merge_fragments))
     names = [prop.name for prop in properties]
     parsed = unpacked.withColumn("nodes", F.transform("records", lambda record: J.members(record, names)))
-    is_respelled = F.exists("nodes", lambda nodes: any_of(_is_respelled(nodes[prop.name], prop) for prop in properties))
     facts = {
         "has_duplicate_keys": _repeats_identity(F.col("nodes"), schema.record.identity),
         "problem": F.coalesce("problem", F.when(F.size("records") == 0, "no_records")),
-        "written": F.when(is_respelled, _written_records(schema.path, fragments)).otherwise(F.array()),
+        "written": _written_records(schema, fragments),
     }
     if "sent" in keep:
         facts["sent"] = labels_where((name, F.exists(F.col("nodes")[name], F.isnotnull)) for name in names)
@@ -133,8 +132,14 @@ def _is_respelled(node: Column, prop: Property) -> Column:
     return J.is_object(node) if _is_listed_as_json(prop) else node.rlike(r"(?s)\A\{|\A\[.*?[{\[]")
 
 
-def _written_records(path: Sequence[str], fragments: bool) -> Column:
-    """The members of each record of a readable message, as they were written."""
+def _written_records(schema: MessageSchema, fragments: bool) -> Column:
+    """The members of a message's records as they were written; null for records that do not need them."""
+
+    def is_needed(nodes: Column) -> Column:
+        return any_of(_is_respelled(nodes[prop.name], prop) for prop in schema.record.properties)
+
+    def if_needed(text: Column, nodes: Column) -> Column:
+        return F.when(is_needed(nodes), of_pieces(text) if fragments else of_object(text))
 
     def of_object(text: Column) -> Column:
         return F.when(text.startswith("{"), spelling.members(text)).otherwise(F.array())
@@ -148,11 +153,11 @@ def _written_records(path: Sequence[str], fragments: bool) -> Column:
         return F.flatten(F.when(text.startswith("["), of_array).otherwise(F.transform(of_object(text), spliced)))
 
     body = named = F.btrim("http_body", F.lit(" \t\n\r"))
-    for name in path:
+    for name in schema.path:
         named = spelling.value_of(spelling.members(named), name)
     content = F.when(F.col("body_shape").startswith("named_"), named).otherwise(body)
     records = let(content, lambda text: F.when(text.startswith("["), spelling.elements(text)).otherwise(F.array(text)))
-    return F.transform(records, of_pieces if fragments else of_object)
+    return F.when(F.exists("nodes", is_needed), F.zip_with(records, "nodes", if_needed)).otherwise(F.array())
 
 
 def _repeats_identity(records: Column, identity: Sequence[str]) -> Column:

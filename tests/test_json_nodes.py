@@ -144,6 +144,12 @@ def test_parts_can_be_had_as_they_were_written():
     assert found == ["[ 2 ]", None]
 
 
+def test_deep_and_very_many_parts_can_be_had_too():
+    deep = "[ " * 30 + '1, {"a": "]"}' + "]" * 30
+    found = evaluate(json_spelling.elements, [f"[true,{deep} , -1]", json.dumps([[n, n] for n in range(100_000)])])
+    assert found == [["true", deep, "-1"], [f"[{n}, {n}]" for n in range(100_000)]]
+
+
 def test_a_repeated_key_in_a_large_object_takes_no_long_search():
     text = "{" + ",".join(f'"k{n}":{n}' for n in [*range(32_000), 0]) + "}"
     started = time.monotonic()
