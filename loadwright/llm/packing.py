@@ -126,6 +126,8 @@ def _cut(definition: Broadcast, capacity: int, end_id: int, batches: Batches) ->
         parts = list(slices([batch]))
         for docs, (ids, offsets) in zip(parts, tokenizer.encode([docs["text"] for docs in parts]), strict=True):
             yield _pieces(docs, np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, capacity)
+        # Workers outlive their tasks, and Arrow would keep the memory of a batch's dictionary for them.
+        pa.default_memory_pool().release_unused()
 
 
 def _pieces(docs: pa.RecordBatch, ids: np.ndarray, totals: np.ndarray, capacity: int) -> pa.RecordBatch:
