@@ -1,10 +1,13 @@
 """Token ids for whole batches of texts, from a ``tokenizers`` file."""
 
+import json
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer, pre_tokenizers
 
 from loadwright.llm.arrays import as_binary, concatenated, offsets_of
@@ -12,17 +15,25 @@ from loadwright.llm.arrays import as_binary, concatenated, offsets_of
 ID_TYPE = np.dtype("<u4")
 
 _WORDS_PER_CALL = 64
+# Merging by ranks can take quadratic time in the length of a word.
+_MAX_RANKED_CHARACTERS = 4096
 _IS_SPACE = np.isin(np.arange(256), list(b" \t\n\r"))
 _IS_VISIBLE = (np.arange(256) > 0x20) & (np.arange(256) < 0x7F)
 # First bytes of the characters U+00C0 to U+07FF, none of which is white space.
 _OPENS_VISIBLE_PAIR = (np.arange(256) >= 0xC3) & (np.arange(256) <= 0xDF)
 
+# How every byte-level tokenizer splits a text before it merges.
+_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Its vocabulary spells the unprintable bytes, in order, as the characters from U+0100 on.
+_UNPRINTABLE = dict(enumerate((byte for byte in range(256) if byte <= 32 or 127 <= byte <= 160 or byte == 173), 256))
+
 
 class BatchTokenizer:
     """Gives exactly the ids that the tokenizer gives for each whole text, without added special tokens.
 
     A plain byte-level tokenizer never joins white space to the visible character before it. For those, texts are cut
-    at such places and each distinct word is encoded once, which is several times faster.
+    at such places and each distinct word is encoded once, which is several times faster. Words in Latin script,
+    on whose character classes all Unicode versions agree, go through the same merges in the faster ``tiktoken``.
     """
 
     def __init__(self, definition: str):
@@ -30,6 +41,9 @@ class BatchTokenizer:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = self._byte_lengths() if self._is_plain_byte_level() else None
+        self._ranked = None if self._token_bytes is None else _ranked_merges(json.loads(definition)["model"])
+        added = (re.escape(token.content) for token in self._tokenizer.get_added_tokens_decoder().values())
+        self._unusual = re.compile("|".join([r"[^\x00-\u024F]", *added]))
 
     def encode(self, slices: Sequence[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each slice of texts, all their ids in one array and each text's offset in it. Null counts as empty."""
@@ -54,10 +68,14 @@ class BatchTokenizer:
         return as_binary(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
 
     def _call(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
-        encodings = (self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0] for text in texts)
-        found = [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
+        found = [np.array(self._ids(text), ID_TYPE) for text in texts]
         return np.concatenate([np.zeros(0, ID_TYPE), *found]), offsets_of(np.fromiter(map(len, found), np.int64))
 
+    def _ids(self, text: str) -> list[int]:
+        if self._ranked is None or len(text) > _MAX_RANKED_CHARACTERS or self._unusual.search(text):
+            return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return self._ranked.encode_ordinary(text)
+
     def _is_plain_byte_level(self) -> bool:
         splitter = self._tokenizer.pre_tokenizer
         added = self._tokenizer.get_added_tokens_decoder().values()
@@ -80,6 +98,18 @@ class BatchTokenizer:
         return lengths
 
 
+def _ranked_merges(model: dict) -> tiktoken.Encoding | None:
+    """The same encoding by ranks, if the model is plain BPE whose ids are the bytes and then the merges in order."""
+    if not model.get("merges") or model.get("dropout") or model.get("end_of_word_suffix"):
+        return None
+    merged = [model["vocab"].get("".join(pair).replace(" ", "")) for pair in model["merges"]]
+    if merged != list(range(256, 256 + len(merged))):
+        return None
+    tokens = ((token, rank) for token, rank in model["vocab"].items() if rank <= merged[-1])
+    ranks = {token.translate(_UNPRINTABLE).encode("latin-1"): rank for token, rank in tokens}
+    return tiktoken.Encoding("byte_level", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
 def _cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The texts cut at all safe places, and each text's offset among these words."""
     data, offsets = concatenated(texts)

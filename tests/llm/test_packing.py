@@ -36,6 +36,7 @@ FRAGMENTS = [
     "😀",
     "<|endoftext|>",
 ]
+PARTS = st.sampled_from(FRAGMENTS) | st.characters(max_codepoint=0x24F)
 
 
 def definition(name=jobs.TOKENIZER_NAME):
@@ -63,7 +64,7 @@ def filled_sequences(pieces, capacity):
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=6))
+@given(st.lists(st.lists(PARTS, max_size=12).map("".join), min_size=1, max_size=6))
 def test_encoding_by_words_equals_encoding_whole_texts(both_tokenizers, texts):
     plain, batched = both_tokenizers
     encoded = batched.encode([pa.array(texts[:1]), pa.array([None, *texts[1:]], pa.string())])
