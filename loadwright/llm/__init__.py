@@ -1,6 +1,6 @@
 """Operators that prepare text for training language models. Nothing else in the library depends on them.
 
-They take *documents*: a DataFrame with an integer ``doc_id``, a string ``text`` and any other columns. All of them
+Most take *documents*: a DataFrame with an integer ``doc_id``, a string ``text`` and any other columns. All of these
 treat odd input alike:
 
 - Every row is a document of its own, also if its ``doc_id`` is null or repeated, or the whole row is. Where order

@@ -1,7 +1,7 @@
 """Ready-made jobs: each operator with its production settings, on the tables of a data folder.
 
-The folder holds ``documents.parquet``, and for some jobs ``labels.parquet`` or ``benchmark.parquet``. Where an operator
-gives texts or ids, its job reports a digest of them, so that two runs can be compared cheaply.
+The folder holds ``documents.parquet``, and for some jobs the tables ``labels``, ``benchmark``, ``conversations`` or
+``pages``. Where an operator gives texts or ids, most jobs report a digest of them, so that two runs compare cheaply.
 """
 
 import os
@@ -9,11 +9,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadwright.llm.conversations import audit_repairs, repair_conversations, repaired_turns
 from loadwright.llm.credentials import DETECTORS, scan_secrets
 from loadwright.llm.decontamination import find_contamination
+from loadwright.llm.html_extraction import extract_main_text
 from loadwright.llm.packing import cut_pieces, pack_pieces
 from loadwright.llm.pii import replace_personal_data
 from loadwright.llm.quality import judge_quality
+from loadwright.llm.ranked_search import rank_documents
 from loadwright.llm.scoring import score_documents
 from loadwright.llm.sharding import assign_shards
 from loadwright.llm.simhash import group_near_duplicates
@@ -151,6 +154,27 @@ def near_duplicate_groups(
     return grouped.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def repaired_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of all conversations after their cheapest repair, in the order of ``step``."""
+    return repaired_turns(repair_conversations(read_table(spark, data_dir, "conversations")))
+
+
+def conversation_audits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per conversation, what is wrong with it and which edits mend it."""
+    return audit_repairs(repair_conversations(read_table(spark, data_dir, "conversations")))
+
+
+def closest_documents(spark: SparkSession, data_dir: str, top: int = 50) -> DataFrame:
+    """For each benchmark item, the documents that match its terms best."""
+    return rank_documents(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"), top)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, and its length."""
+    extracted = extract_main_text(spread(read_table(spark, data_dir, "pages")))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
 JOBS = (
     shard_documents,
     repeated_bytes,
@@ -162,4 +186,8 @@ JOBS = (
     packed_pieces,
     repeated_words,
     near_duplicate_groups,
+    repaired_conversations,
+    conversation_audits,
+    closest_documents,
+    page_texts,
 )
