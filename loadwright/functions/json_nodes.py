@@ -22,6 +22,7 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from loadwright.functions import json_spelling as spelling
 from loadwright.functions.expressions import let, quoted
 
 NULL = "#null"
@@ -83,6 +84,14 @@ def why_unparsed(document: Column) -> Column:
     return F.when(is_deep, "too_deep").when(longest_name > _MAX_NAME_LENGTH, "name_too_long").otherwise("not_json")
 
 
+def may_exceed_limits(document: Column) -> Column:
+    """A test without parsing that every text beyond the parser's limits meets, and few others."""
+    nested = F.regexp_count(F.regexp_replace(document, spelling.SHALLOW, ""), F.lit(r"[{\[]"))
+    has_long_string = F.regexp_replace(document, r"\\.", "-").rlike(f'"[^"]{{{_MAX_NAME_LENGTH}}}')
+    size = F.octet_length(document)
+    return ((size > 2 * _SAFE_DEPTH) & (nested > _SAFE_DEPTH // 2)) | ((size > _MAX_NAME_LENGTH) & has_long_string)
+
+
 def scalar_node(value: str | float | bool | None) -> str:
     """The node that a string, a number, a boolean or null has."""
     if isinstance(value, str):
@@ -90,6 +99,11 @@ def scalar_node(value: str | float | bool | None) -> str:
     return "#" + json.dumps(value)
 
 
+def string_node(content: Column) -> Column:
+    """The node of a string."""
+    return F.regexp_replace(content, r"\A(?=[{\[#])", "#")
+
+
 def is_object(node: Column) -> Column:
     return node.startswith("{")
 
@@ -174,6 +188,21 @@ def text(node: Column) -> Column:
     return F.when(is_container(node), _unmarked(node)).otherwise(scalar_text(node))
 
 
+def text_as_written(node: Column, written: Column) -> Column:
+    """Like ``text``, but an array or object is ``written``, which is computed only for those."""
+    return F.when(is_container(node), written).otherwise(scalar_text(node))
+
+
+def element_texts(node: Column, written: Column) -> Column:
+    """The ``text_as_written`` of each element of an array that begins like the ``written`` one."""
+
+    def texts(items: Column) -> Column:
+        spelled = F.when(F.exists(items, is_container), spelling.elements(written)).otherwise(F.array())
+        return F.zip_with(items, spelled, text_as_written)
+
+    return let(elements(node), texts)
+
+
 def scalar_text(node: Column) -> Column:
     """The text of a node that is known to be no array or object."""
     return F.when(node.startswith("#"), F.when(node != NULL, literal_text(node))).otherwise(node)
@@ -186,7 +215,7 @@ def text_at(node: Column, *path: str) -> Column:
 
 def property_of(document: Column, name: str) -> Column:
     """The text of a top-level property of a JSON text; null unless all of that is one valid object."""
-    return let(parse_members(document, [name])[name], text)
+    return let(parse_members(document, [name])[name], lambda node: text_as_written(node, spelling.at(document, name)))
 
 
 def literal_text(node: Column) -> Column:

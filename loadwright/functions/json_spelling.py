@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 # A string, or an array or object of up to eight levels.
-_SHALLOW = reduce(lambda inner, _: rf'{_STRING}|[{{\[](?:[^"{{}}\[\]]++|{inner})*+[}}\]]', range(8), _STRING)
+SHALLOW = reduce(lambda inner, _: rf'{_STRING}|[{{\[](?:[^"{{}}\[\]]++|{inner})*+[}}\]]', range(8), _STRING)
 
 # A pattern alone finds shallow parts. If it leaves brackets over, their depth is counted, and the text is cut at the
 # commas and colons outside of all of them.
 _PARTS = rf"""
     content -> transform(
-        array(regexp_extract_all(content, r'{_SHALLOW}|[{{}}\[\],:]|\s++|[^"{{}}\[\],:\s]++', 0)),
+        array(regexp_extract_all(content, r'{SHALLOW}|[{{}}\[\],:]|\s++|[^"{{}}\[\],:\s]++', 0)),
         tokens -> IF(
             NOT arrays_overlap(tokens, array('{{', '[')),
             filter(tokens, token -> ascii(token) > 32 AND token NOT IN (',', ':')),
@@ -56,5 +56,10 @@ def value_of(found: Column, name: str) -> Column:
     return F.get(F.filter(found, lambda member: member["name"] == name), 0)["value"]
 
 
+def at(document: Column, *path: str) -> Column:
+    """The written value at a path of property names in a JSON text."""
+    return reduce(lambda value, name: value_of(members(value), name), path, F.btrim(document, F.lit(" \t\n\r")))
+
+
 def _apply(function: str, value: Column) -> Column:
     return F.call_function("transform", F.array(value), F.expr(function))[0]

@@ -2,12 +2,14 @@
 
 from collections.abc import Mapping
 from datetime import date
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadwright.functions import json_nodes as J
+from loadwright.functions import json_spelling as spelling
 from loadwright.functions.convert import to_number
 from loadwright.functions.expressions import all_of, let
 from loadwright.functions.json_merge import merge_documents, with_defaults
@@ -165,19 +167,23 @@ def answer_export_requests(spark: SparkSession, data_dir: str, warehouse_dir: st
 def merge_response_documents(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Finish each response: merge an export's part into the draft of earlier steps, then add the defaults."""
     requests = spread(open_hub(spark, data_dir, warehouse_dir).read("web_requests"))
-    drafts = requests.select("request_id", J.parse(F.col("response_body")).alias("draft"))
+    drafts = requests.select("request_id", "response_body", J.parse(F.col("response_body")).alias("draft"))
     merged = merge_documents(J.fields(F.col("draft")), J.constant_fields(EXPORT_RESPONSE), add_keys=False)
     finished = drafts.withColumn(
         "fields", with_defaults(merged, J.constant_fields(API.definition("Response")["default"]))
     )
-    fields = F.col("fields")
+    fields, written = F.col("fields"), partial(spelling.at, F.col("response_body"))
+
+    def text_at(key: str, *path: str) -> Column:
+        return let(J.member(fields[key], *path), lambda node: J.text_as_written(node, written(key, *path)))
+
     return finished.select(
         "request_id",
-        J.text(fields["status"]).alias("status"),
-        F.transform(J.elements(fields["messages"]), J.text).alias("messages"),
-        J.text_at(fields["paging"], "limit").alias("page_limit"),
-        J.text_at(fields["paging"], "offset").alias("page_offset"),
-        J.text(fields["ticket"]).alias("ticket"),
+        text_at("status").alias("status"),
+        J.element_texts(fields["messages"], written("messages")).alias("messages"),
+        text_at("paging", "limit").alias("page_limit"),
+        text_at("paging", "offset").alias("page_offset"),
+        text_at("ticket").alias("ticket"),
         let(J.object_of(F.map_entries(fields)), J.to_json).alias("document"),
     )
 

@@ -3,13 +3,17 @@
 from collections.abc import Mapping, Sequence
 from typing import Any
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from loadwright.errors import require_choice
-from loadwright.jobs.hub import API, MANUAL_RUN, open_hub
+from loadwright.jobs import credit
+from loadwright.jobs.hub import API, MANUAL_RUN, OBJECT_COLUMNS, open_hub
 from loadwright.jobs.quality import UNKNOWN_PARTNER
 from loadwright.operators.checks import Check
+from loadwright.operators.joins import attach
 from loadwright.operators.run_history import step_state
 from loadwright.plans.agenda import select_flows
 from loadwright.plans.check_steps import CheckRows
@@ -21,9 +25,13 @@ from loadwright.plans.object_inputs import Landed
 from loadwright.plans.run_log import RunLog, random_id
 from loadwright.plans.sql_steps import Change, SqlAssertions, SqlChanges, SqlScript, ValidateView
 from loadwright.plans.stored import configured_steps, load_flow
-from loadwright.plans.table_steps import Custom, Load, Transfer
+from loadwright.plans.table_steps import Custom, GroupFunction, Load, Transfer
+from loadwright.plans.unread import report_unread
 from loadwright.sources.tables import Table, Warehouse
 
+# Tasks receive the function's code with their closure, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(credit)
+
 PUBLISH_ORDERS = Flow(
     "publish_orders",
     [
@@ -165,10 +173,11 @@ def start_object_flows(
 ) -> DataFrame:
     """Run the flows given as ``alias`` or ``alias:version``, or all, on the hub's objects; see ``ObjectFlows.run``."""
     messages, uploads = hub.read("web_requests"), hub.read("file_uploads")
+    report_unread(messages, API.message("OrderMessage"), hub)
     setup = ObjectFlows(
         warehouse=hub,
         steps=configured_steps(hub),
-        objects=hub.read("object_rows").drop("row_id"),
+        objects=hub.read("object_rows").select("object_alias", *StructType.fromDDL(OBJECT_COLUMNS).names),
         landed=Landed(hub.read("endpoints"), messages, API.message("OrderMessage"), uploads, API.record("Activity")),
         masters=["partners", "master_codes"],
         measures={"table_rows": F.count("*"), "linked_rows": F.count("partner_id"), "amount_sum": F.sum("amount")},
@@ -237,6 +246,30 @@ def custom_step(
     return hub.read(step.target)
 
 
+def custom_group_function(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Release each partner's orders by date for as far as its credit covers them, with a user's table function.
+
+    Orders without a known partner or credit limit are ``unchecked``.
+    """
+    hub = open_hub(spark, data_dir, warehouse_dir)
+    limits = hub.read("partners").select("partner_id", "credit_limit")
+    orders = hub.read("purchase_orders").select("order_no", "partner_id", "order_date", "amount")
+    step = GroupFunction(
+        name="release_orders",
+        source=lambda _: attach(orders, limits, ["partner_id"]),
+        target="credit_decisions",
+        function=credit.ReleaseOrders,
+        returns=credit.DECISIONS,
+        group_by=["partner_id"],
+        sort_by=["order_date", "order_no"],
+        applies_to="credit_limit IS NOT NULL",
+        otherwise={"decision": "'unchecked'"},
+        mode=Overwrite(),
+    )
+    run_step(step, hub)
+    return hub.read(step.target).drop(*MANUAL_RUN)
+
+
 def split_into_instalments(orders: DataFrame, _: Table, config: Mapping[str, int], run: RunContext) -> DataFrame:
     """Equal shares in whole cents, the last taking the remainder so that they add up to the order's amount."""
     count, number = config["count"], F.col("instalment_no")

@@ -21,6 +21,9 @@ TODAY = NOW.date()
 # The ids that a load started by hand stamps on its rows, unless it is given others.
 MANUAL_RUN = {"flow_run_id": -1, "step_run_id": -2}
 
+# What all objects of stored flows hold.
+OBJECT_COLUMNS = "order_no string, partner_no string, partner_id bigint, status string, amount decimal(18,2)"
+
 TABLES = {
     "staged_orders": """
         stage_id bigint, flow_run_id bigint, loaded_on timestamp_ntz, modified_on timestamp_ntz, order_no string,
@@ -53,9 +56,7 @@ TABLES = {
         step_kind string, from_object string, from_name string, to_object string, to_name string, disabled_flag int,
         stop_on_error_flag int""",
     "step_configs": "step_id bigint, step_config string",
-    "object_rows": """
-        row_id bigint, object_alias string, order_no string, partner_no string, partner_id bigint, status string,
-        amount decimal(18,2)""",
+    "object_rows": f"row_id bigint, object_alias string, {OBJECT_COLUMNS}",
     "saved_filters": "filter_id bigint, filter_name string, condition_group string, parameters string",
     "endpoints": """
         endpoint_id bigint, flow_id bigint, endpoint_kind string, endpoint_name string, service_id bigint,
@@ -77,10 +78,10 @@ def open_hub(spark: SparkSession, data_dir: str, warehouse_dir: str | None = Non
     return Warehouse(spark, warehouse_dir, parquet_inputs(spark, data_dir, TABLES))
 
 
-def run_import(step: Step, hub: Warehouse, flow_run_id: int | None = None) -> None:
+def run_import(step: Step, hub: Warehouse, flow_run_id: int | None = None, clock: datetime | None = None) -> None:
     """Run an import for a job that reports on it.
 
     One that rejects all its input is logged as failed, and reported too.
     """
     with suppress(NothingImported):
-        run_step(step, hub, flow_run_id=flow_run_id)
+        run_step(step, hub, flow_run_id=flow_run_id, clock=clock)

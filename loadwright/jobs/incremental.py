@@ -10,17 +10,20 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loadwright.jobs.hub import NOW, open_hub
 from loadwright.operators.assertions import Assertion
+from loadwright.operators.joins import attach
 from loadwright.operators.run_history import step_state
 from loadwright.plans.check_steps import WithControlTotals, control_totals
 from loadwright.plans.flow import Flow, RunContext, Step, StepResult, run_flow
 from loadwright.plans.increments import BetweenMarks, SinceClock
 from loadwright.plans.load_modes import Upsert
+from loadwright.plans.partition_loads import Partitioning
 from loadwright.plans.run_log import RunLog
 from loadwright.plans.sql_steps import SqlAssertions, SqlScript
-from loadwright.plans.table_steps import Transfer
+from loadwright.plans.table_steps import Load, Transfer
 from loadwright.sources.tables import Warehouse
 
 CLOCKS = (datetime(2024, 3, 1), datetime(2024, 5, 1), NOW)
@@ -76,6 +79,40 @@ def transfer_incremental(
     return hub.read(step.target).select(*step.columns)
 
 
+def load_changed_partitions(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    clocks: Sequence[datetime] = (datetime(2024, 6, 1), datetime(2024, 6, 24), datetime.max),
+    buckets: int | None = None,
+) -> DataFrame:
+    """Keep ``monthly_orders`` in a partition per month, and let each increment rewrite only the months it touches.
+
+    An order whose date changes moves to its new month. ``row_run_no`` is the last run that wrote an order and
+    ``partition_run_no`` the last that rewrote its partition; each is 0 if none did.
+    """
+    hub = open_hub(spark, data_dir, warehouse_dir)
+    values = ["order_no", "order_date", "amount", "status"]
+    orders = hub.read("purchase_orders").withColumn("row_run_no", F.lit(0))
+    step = Load(
+        name="load_changed_partitions",
+        source="staged_orders",
+        where=f"order_no <> '' AND {STAGED_BY_NOW}",
+        increment=BetweenMarks("loaded_on"),
+        target=hub.table("monthly_orders", initial=orders).name,
+        columns={**{name: name for name in values}, "row_run_no": ":flow_run_id"},
+        mode=Upsert(keys=["order_no"], order_by=["stage_id"]),
+        partitioning=Partitioning({"order_month": "trunc(order_date, 'month')"}, buckets),
+    )
+    _backfill(step, hub, clocks)
+    last_run = F.max_by("flow_run_id", "loaded_on").cast("int").alias("partition_run_no")
+    rewrites = hub.read(f"{step.target}_partitions").groupBy("order_month").agg(last_run)
+    described = attach(hub.read(step.target), rewrites, ["order_month"], nulls_match=True)
+    shown = ["order_no", "order_month", *values[1:], "internal_note", "row_run_no", "partition_run_no"]
+    return described.select(*shown).fillna({"partition_run_no": 0})
+
+
 def run_sql_incremental(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, clocks: Sequence[datetime] = CLOCKS
 ) -> DataFrame:

@@ -1,19 +1,21 @@
 """Jobs that load staged orders into ``purchase_orders``, one for each way of meeting rows that are already there."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadwright.functions.dates import plus_seconds
 from loadwright.functions.text import ascii_lower
 from loadwright.jobs.hub import MANUAL_RUN, TODAY, open_hub
 from loadwright.operators.conditional_merge import MATCHES, Match
+from loadwright.operators.intervals import Overlap
 from loadwright.operators.loads import ACTION, INSERTED, UPDATED, split_creates_updates
 from loadwright.operators.ordering import last_per_key
 from loadwright.plans.check_steps import AuditLoads
 from loadwright.plans.flow import run_step
-from loadwright.plans.load_modes import InsertIgnore, Merge, MergeOnCondition, Replace, Update, Upsert
+from loadwright.plans.load_modes import InsertIgnore, Merge, MergeOnCondition, MergeOnOverlap, Replace, Update, Upsert
 from loadwright.plans.table_steps import Load, UpdateWhere
 from loadwright.sources.tables import Warehouse
 
@@ -72,6 +74,41 @@ def load_merge_on_condition(
     return _target_after(step, hub).select("order_no", "external_ref", "quantity", "amount", *outcome)
 
 
+def load_merge_intervals(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    moment: str = "target.created_on",
+    start: str = "source.created_on",
+    end: str = "source.run_end",
+    conditions: Sequence[str] = ("target.flow_run_id IS NULL", "target.flow_run_id = source.flow_run_id"),
+) -> DataFrame:
+    """Merge the runs into the request log: a request takes the one run during which it came, unless it names another.
+
+    A run lasts from its first start to its last end, and an open step ends when it times out. A request that several
+    runs match stays as it is, and ``matched_requests_conflicts`` lists them. Runs without a request are added.
+    """
+    hub = open_hub(spark, data_dir, warehouse_dir)
+    requests = hub.read("web_requests").withColumn("run_end", F.lit(None).cast("timestamp_ntz"))
+    step_end = F.coalesce("end_time", plus_seconds(F.col("start_time"), F.col("timeout_seconds")))
+    step = Load(
+        name="load_merge_intervals",
+        source="step_runs",
+        group_by={"flow_run_id": "flow_run_id"},
+        aggregates={"created_on": "min(start_time)", "run_end": F.max(step_end)},
+        target=hub.table("matched_requests", initial=requests).name,
+        columns=["flow_run_id", "created_on", "run_end"],
+        mode=MergeOnOverlap(
+            overlap=Overlap(moment, (start, end), conditions),
+            update=["flow_run_id", "run_end"],
+            identity=["request_id", "flow_run_id", "created_on"],
+        ),
+    )
+    outcome = [F.col(MATCHES).alias("matches"), F.col(ACTION).alias("action")]
+    return _target_after(step, hub).select("request_id", *step.columns, *outcome)
+
+
 def load_on_duplicate_update(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, run_ids: RunIds = MANUAL_RUN
 ) -> DataFrame:

@@ -1,5 +1,7 @@
 """Jobs on the JSON messages in which orders arrive."""
 
+from collections.abc import Sequence
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +19,19 @@ from loadwright.operators.loads import ACTION, KEPT, UPDATED
 from loadwright.operators.mapping import add_template_columns
 from loadwright.operators.profiling import stitch_rows
 from loadwright.operators.reshape import expand_templates, unpivot_columns
-from loadwright.operators.validation import record_violations, validate_documents, validate_requests
+from loadwright.operators.validation import (
+    located_violations,
+    parameter_violations,
+    record_violations,
+    validate_documents,
+    validate_requests,
+)
 from loadwright.plans.export_steps import JsonExport
 from loadwright.plans.flow import RunContext, run_step
 from loadwright.plans.import_steps import JsonImport
 from loadwright.plans.run_log import RunLog, random_id
 from loadwright.plans.table_steps import Load
+from loadwright.plans.unread import report_unread
 from loadwright.schema import MessageSchema, RecordSchema
 from loadwright.sources.files import read_files, write_files
 from loadwright.sources.messages import read_records
@@ -47,6 +56,31 @@ def order_rules() -> ImportRules:
     return ImportRules([Check("negative_amount", is_negative_number(F.col("raw.Amount")), removes=True)])
 
 
+def order_tracking() -> JsonImport:
+    """The import of orders with their lines and milestones, for stored and for arriving messages."""
+    return JsonImport(
+        name="track_orders",
+        source="web_requests",
+        schema=order_message("TrackedOrder"),
+        skip_invalid_rows=True,
+        only_newer=True,
+    )
+
+
+def tracked_rows(hub: Warehouse) -> DataFrame:
+    """The rows of the three tables of ``order_tracking`` in one list, each with the request that set it."""
+    orders, lines, milestones = (table.read() for table in order_tracking().stored_tables(hub).values())
+
+    def listed(rows: DataFrame, kind: str, item: str, value: str) -> DataFrame:
+        return rows.selectExpr("order_no", f"'{kind}' AS row_kind", f"bigint({item}) AS item_no", "request_id", value)
+
+    return (
+        listed(orders, "order", "0", "partner_id")
+        .unionByName(listed(lines, "line", "line_no", "article"), allowMissingColumns=True)
+        .unionByName(listed(milestones, "milestone", "code_id", "milestone_date"), allowMissingColumns=True)
+    )
+
+
 def import_json_orders(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Upsert the good order records of all messages, quarantine the others, and say what became of each.
 
@@ -121,6 +155,45 @@ def import_json_order_lines(spark: SparkSession, data_dir: str, warehouse_dir: s
     return hub.read("order_lines").select(*RECORD_KEY, "line_no", "order_no", "article", "quantity", "price")
 
 
+def import_related_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Upsert orders into one table and keep their lines and milestones in two more; list the rows of all three.
+
+    An order that comes again replaces its lines, and each of its milestones, if its message has that property at all.
+    For each of them the latest message wins.
+    """
+    hub = open_hub(spark, data_dir, warehouse_dir)
+    run_import(order_tracking(), hub)
+    return tracked_rows(hub)
+
+
+def import_new_messages(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    clocks: Sequence[datetime] = (datetime(2024, 4, 1), datetime.max),
+) -> DataFrame:
+    """Append the consistent orders of each message once, although every run is offered all that has landed by then.
+
+    No mark is kept, so a message that lands late is not missed. Records are validated against the composed rules of
+    their schema. ``run_no`` counts the ``clocks`` from 1, and says which run loaded an order.
+    """
+    hub = open_hub(spark, data_dir, warehouse_dir)
+    step = JsonImport(
+        name="import_new_messages",
+        source="web_requests",
+        where="created_on < :clock",
+        schema=order_message("CheckedOrder"),
+        skip_invalid_rows=True,
+        validate=True,
+        once=True,
+        carry=RECORD_KEY,
+    )
+    for run_no, clock in enumerate(clocks, start=1):
+        run_import(step, hub, run_no, clock)
+    return hub.read("checked_orders").selectExpr(*RECORD_KEY, "order_no", "int(flow_run_id) AS run_no")
+
+
 def import_error_report(
     spark: SparkSession,
     data_dir: str,
@@ -248,6 +321,18 @@ def validate_json_records(spark: SparkSession, data_dir: str, warehouse_dir: str
     return record_violations(_records(open_hub(spark, data_dir, warehouse_dir), schema), schema, RECORD_KEY)
 
 
+def validate_composed_schemas(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Every rule that a record or the query of a GET request breaks, with the path of the value at fault.
+
+    The records' rules combine alternatives and exclusions. A parameter has its name as path, and no ``row_no``.
+    """
+    hub, schema = open_hub(spark, data_dir, warehouse_dir), order_message("ConsistentOrder")
+    of_records = located_violations(_readable_messages(hub), schema, ["request_id"])
+    exports = hub.read("web_requests").where("http_method = 'GET'")
+    of_parameters = parameter_violations(exports, API.parameters("/orders", "get"), ["request_id"])
+    return of_records.unionByName(of_parameters, allowMissingColumns=True)
+
+
 def validate_messages(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Judge each posted body and each stored response as a whole, giving its first error and all of them."""
     messages = spread(open_hub(spark, data_dir, warehouse_dir).read("web_requests"))
@@ -288,5 +373,10 @@ def _milestone_columns(expanded: RecordSchema) -> dict[str, str]:
 
 
 def _records(hub: Warehouse, schema: RecordSchema, *keep: str, fragments: bool = False) -> DataFrame:
-    messages = spread(hub.read("web_requests"))
-    return read_records(messages, order_message(schema), ["request_id", *keep], fragments=fragments)
+    return read_records(_readable_messages(hub), order_message(schema), ["request_id", *keep], fragments=fragments)
+
+
+def _readable_messages(hub: Warehouse) -> DataFrame:
+    """All messages. Those whose records will be missing although they may be valid are reported first."""
+    report_unread(hub.read("web_requests"), API.message("OrderMessage"), hub)
+    return spread(hub.read("web_requests"))

@@ -6,8 +6,11 @@ the table that it keeps current. To run one without end, ``start`` the job from
 
 from pyspark.sql import DataFrame
 
-from loadwright.jobs.messages import order_message, order_rules
-from loadwright.jobs.uploads import ACTIVITY
+from loadwright.jobs.hub import API, OBJECT_COLUMNS
+from loadwright.jobs.messages import order_message, order_rules, order_tracking, tracked_rows
+from loadwright.jobs.uploads import ACTIVITY, SHEET_ROW
+from loadwright.plans.dispatch import Dispatch
+from loadwright.plans.import_steps import JsonImport, SheetImport
 from loadwright.sources.tables import Warehouse
 from loadwright.streaming import imports, monitors
 
@@ -17,31 +20,71 @@ def import_arrived_messages(messages: DataFrame, hub: Warehouse, *, compact: boo
 
     Batch jobs read ``purchase_orders`` without its pending changes, so ``compact`` it before they run.
     """
-    job = imports.import_messages(messages, hub, order_message("ImportedOrder"), order_rules())
-    orders = job.catch_up(compact=compact)
+    step = JsonImport(
+        name="purchase_orders_messages",
+        source="web_requests",
+        schema=order_message("ImportedOrder"),
+        rules=order_rules(),
+        skip_invalid_rows=True,
+    )
+    orders = imports.import_arrivals(messages, hub, step).catch_up(compact=compact)
     return orders.select("order_no", "order_date", "partner_id", "amount", "tags", "internal_note", "request_id")
 
 
+def track_arrived_orders(messages: DataFrame, hub: Warehouse, *, compact: bool = False) -> DataFrame:
+    """Keep the tables of orders, lines and milestones current from arriving messages, and list their rows.
+
+    They come out as ``import_related_tables`` makes them from the stored messages, in whatever order those arrive.
+    """
+    imports.import_arrivals(messages, hub, order_tracking()).catch_up(compact=compact)
+    return tracked_rows(hub)
+
+
+def dispatch_arrived_requests(messages: DataFrame, hub: Warehouse, *, min_amount: float = 100) -> DataFrame:
+    """Load each arriving POST or PUT request with the stored import of its flow; return what became of all so far."""
+    step = Dispatch(
+        name="dispatch_requests",
+        source="web_requests",
+        where="http_method IN ('POST', 'PUT')",
+        envelope=API.message("OrderMessage"),
+        objects="object_rows",
+        object_columns=OBJECT_COLUMNS,
+        outcomes="dispatched_requests",
+        masters=["partners", "master_codes"],
+        measures={"linked_rows": "count(partner_id)", "amount_sum": "sum(amount)"},
+    )
+    logged = imports.dispatch_arrivals(messages, hub, step, {"min_amount": min_amount}).catch_up()
+    return logged.select("request_id", "step_id", "outcome", "count_reads", "count_writes", *step.measures)
+
+
 def import_arrived_workbooks(uploads: DataFrame, hub: Warehouse, inventory: DataFrame | None = None) -> DataFrame:
     """Append the activities of each arriving workbook once, stamped with its upload id.
 
     A stream never sees an empty file; those that the folder's ``inventory`` lists are refused as unreadable.
     """
-    job = imports.import_workbooks(uploads, hub, ACTIVITY, target="arrived_activities")
+    step = SheetImport(
+        name="arrived_activities_workbooks",
+        source="file_uploads",
+        schema=ACTIVITY,
+        target="arrived_activities",
+        match_columns=(),
+        carry=SHEET_ROW,
+    )
+    job = imports.import_arrivals(uploads, hub, step)
     activities = job.catch_up()
     if inventory is not None:
         imports.refuse_empty_files(inventory, job.target)
-    return activities
+    return activities.select(*SHEET_ROW, *ACTIVITY.columns)
 
 
 def track_request_status(events: DataFrame, hub: Warehouse) -> DataFrame:
     """The current status of every request, from late and repeated events."""
-    return monitors.request_status(events, hub).catch_up().drop("batch_id")
+    return monitors.request_status(events, hub).catch_up().drop("event_id")
 
 
 def count_request_traffic(events: DataFrame, hub: Warehouse) -> DataFrame:
     """Received, failed and finished requests per service and hour."""
-    return monitors.request_traffic(events, hub.read("web_requests"), hub).catch_up().drop("batch_id")
+    return monitors.request_traffic(events, hub.read("web_requests"), hub).catch_up()
 
 
 def monitor_flow_runs(step_runs: DataFrame, hub: Warehouse) -> DataFrame:

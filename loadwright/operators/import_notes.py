@@ -87,7 +87,7 @@ def reported_notes(notes: DataFrame, key: str) -> DataFrame:
 def message_notes(outcomes: DataFrame, key: str) -> DataFrame:
     """A note per message with the counters of its import; it is an error if no record was accepted or could be read."""
     outcome = F.col("outcome")
-    is_accepted = outcome.isin("created", "updated")
+    is_accepted = outcome.isin("created", "updated", "loaded")
     rejected = F.when(~is_accepted, F.col("row_no"))
     reads, writes, errors = F.count("row_no"), F.count_if(is_accepted), F.count(rejected)
     reasons = F.concat(F.lit("rejected: "), sorted_list(F.when(~is_accepted, outcome), distinct=True, delimiter=", "))

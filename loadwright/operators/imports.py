@@ -39,6 +39,7 @@ WORKING_COLUMNS = {
     "stops",
     "rejection",
     "outcome",
+    "violations",
 }
 
 
@@ -198,28 +199,17 @@ def child_rows(
     nested = nested.withColumns({"nodes": F.col("_line.nodes"), "written": spelling.members(F.col("_line.written"))})
     raw = record_texts(schema.properties, F.col("nodes"), F.col("written"))
     mapped = map_by_schema(nested.withColumn("raw", raw), schema, tables)
-    return mapped.select(*parent_key, "line_no", *schema.columns, "fault")
-
-
-def reject_for_children(
-    judged: DataFrame, prop: Property, key: Sequence[str], tables: Tables | None = None
-) -> DataFrame:
-    """Give each good record the first fault of its nested records, as in ``lines_bad_quantity``."""
-    faulty = child_rows(judged.where("rejection IS NULL"), prop, key, tables).where("fault IS NOT NULL")
-    first = faulty.groupBy(*key).agg(
-        F.concat(F.lit(f"{prop.fault_name}_"), F.min_by("fault", "line_no")).alias("_fault")
-    )
-    inherited = {name: F.coalesce(name, "_fault") for name in ("fault", "rejection")}
-    return attach(judged, first, key).withColumns(inherited).drop("_fault")
+    return mapped.select(*parent_key, "line_no", *schema.columns, "fault", "nodes", "written")
 
 
 def can_fail(schema: RecordSchema) -> bool:
     """Whether a record of this schema can have a fault at all."""
-    return any(
-        prop.required or prop.get("x-lookup") or prop.get(
-            "x-if-invalid"
-        ) != "leave_empty" for prop in schema.bound_properties
-    )
+
+    def takes_anything(prop: Property) -> bool:
+        is_free_text = prop.json_type == prop.spark_type == "string" and not prop.get("enum") and not prop.get("format")
+        return is_free_text or prop.get("x-if-invalid") == "leave_empty"
+
+    return any(prop.required or prop.get("x-lookup") or not takes_anything(prop) for prop in schema.bound_properties)
 
 
 def split_child_rows(parents: DataFrame, column: str, parent_key: Sequence[str]) -> DataFrame:

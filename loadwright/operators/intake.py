@@ -20,11 +20,12 @@ from loadwright.sources.messages import is_json
 RECEIVED, PROCESSING, ERROR, CANCELLED, DONE = 10, 20, 70, 90, 99
 
 
-def route_messages(messages: DataFrame, endpoints: DataFrame) -> DataFrame:
+def route_messages(messages: DataFrame, endpoints: DataFrame, *, even_if_inactive: bool = False) -> DataFrame:
     """Add ``routing`` and the chosen ``endpoint_id`` and ``flow_id`` to messages with ``service_id`` and ``url_path``.
 
     Routing is ``unknown_service``, ``inactive`` if any endpoint of the service is disabled, ``matched`` by path,
-    ``only_route`` if the service has just one, or ``unroutable``.
+    ``only_route`` if the service has just one, or ``unroutable``. With ``even_if_inactive``, the messages of an inactive
+    service also get the endpoint that they are meant for.
     """
     first = F.min(F.struct("endpoint_id", "flow_id"))
     services = endpoints.groupBy("service_id").agg(
@@ -40,7 +41,8 @@ def route_messages(messages: DataFrame, endpoints: DataFrame) -> DataFrame:
         .when(F.col("_routes") == 1, "only_route")
         .otherwise("unroutable")
     )
-    chosen = F.when(routing.isin("matched", "only_route"), F.coalesce("_matched", "_only"))
+    meant = F.coalesce("_matched", F.when(F.col("_routes") == 1, F.col("_only")))
+    chosen = F.when((routing != "inactive") | even_if_inactive, meant)
     decided = candidates.withColumns({"routing": routing, "_chosen": chosen})
     return decided.select(*messages.columns, "routing", "_chosen.*")
 
@@ -90,10 +92,22 @@ def request_states(events: DataFrame) -> DataFrame:
         "_current.response_code",
         "_current.error_message",
         "_current.event_time AS status_time",
+        "_current.event_id",
     ]
     return states.selectExpr("request_id", *shown, "received_on", "event_count", "attempts")
 
 
+def combine_states(states: DataFrame) -> DataFrame:
+    """One state per request, from the ``request_states`` of several sets of events that share none."""
+    current = F.max(F.struct("status_time", "event_id", "status", "response_code", "error_message"))
+    combined = states.groupBy("request_id").agg(
+        current.alias("_current"),
+        F.min("received_on").alias("received_on"),
+        *(F.sum(name).alias(name) for name in ("event_count", "attempts")),
+    )
+    return combined.select("*", "_current.*").select(*states.columns)
+
+
 def hourly_traffic(events: DataFrame, messages: DataFrame, late_after_seconds: int = 600) -> DataFrame:
     """Distinct events counted per service and hour of their own time, however late they arrived."""
     is_late = F.col("arrived_on") > plus_seconds(F.col("event_time"), F.lit(late_after_seconds))

@@ -1,8 +1,8 @@
 """Ways to load source rows into a target. Each returns the target's next state; nothing is written here.
 
 The source's columns are the mapped ones: they overwrite, nulls too, and the target's other columns survive. Keys
-compare as in SQL, where null matches nothing, unless ``nulls_match``. ``order_by`` gives the order in which source
-rows arrive and must tell any two of them apart. The result's ``_action`` says what happened to each row.
+take the target's types and compare as in SQL, where null matches nothing, unless ``nulls_match``. ``order_by`` gives
+the order in which source rows arrive and must tell any two apart. The result's ``_action`` says what became of a row.
 
 An upsert reduces the source to one row per key before it meets the target, so a frequent key costs no more.
 """
@@ -21,8 +21,10 @@ from loadwright.operators.ordering import first_per_key, last_per_key
 ACTION = "_action"
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 
+# With these options, the JSON of two rows is equal only if the rows are.
+EXACT_JSON = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+
 _ALONE, _MATCH = "_alone", "_match"
-_EXACT = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 def conform(rows: DataFrame, schema: StructType, defaults: Mapping[str, Expression] | None = None) -> DataFrame:
@@ -42,6 +44,15 @@ def conform(rows: DataFrame, schema: StructType, defaults: Mapping[str, Expressi
     return rows.select(*columns)
 
 
+def with_key_types(source: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The source with its keys as the target would store them. A join alone would compare them in other types."""
+    _require_keys(source, keys)
+    _require_columns(target.columns, keys, "The target has no columns")
+    differing = [name for name in keys if source.schema[name].dataType != target.schema[name].dataType]
+    typed = {name: F.col(name).cast(target.schema[name].dataType) for name in differing}
+    return source.withColumns(typed) if typed else source
+
+
 def append(target: DataFrame, source: DataFrame) -> DataFrame:
     """Add every source row."""
     return _marked(target, KEPT).unionByName(_inserted(source, target))
@@ -52,7 +63,8 @@ def split_creates_updates(
 ) -> DataFrame:
     """The source rows with the ``_action`` that loading each of them on its own would take."""
     _require_keys(source, keys)
-    flagged = flag_listed(source, target, keys, ACTION, nulls_match=nulls_match)
+    typed = {name: F.col(name).cast(target.schema[name].dataType) for name in keys}
+    flagged = flag_listed(source, target, typed, ACTION, nulls_match=nulls_match)
     return flagged.withColumn(ACTION, F.when(F.col(ACTION), UPDATED).otherwise(INSERTED))
 
 
@@ -98,9 +110,9 @@ def merge(target: DataFrame, source: DataFrame, keys: Sequence[str], *, two_join
     One join reads and shuffles each side once. ``two_joins`` read them twice, but can broadcast a small source and
     split a key that very many new rows share.
     """
+    source = with_key_types(source, target, keys)
     if two_joins:
         return update_from(target, source, keys).unionByName(_inserted(drop_listed(source, target, keys), target))
-    _require_keys(source, keys)
     _require_columns(target.columns, source.columns, "The target has no columns")
     changes = source.select(_match(keys, target, False, source.columns), F.struct("*").alias("_change"))
     numbered = changes.withColumn("_copy", F.row_number().over(Window.partitionBy(_MATCH).orderBy(_MATCH)))
@@ -114,13 +126,12 @@ def merge(target: DataFrame, source: DataFrame, keys: Sequence[str], *, two_join
 
 def delete(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Remove the target rows that have a source row's key."""
-    _require_keys(source, keys)
-    return _marked(drop_listed(target, source, keys), KEPT)
+    return _marked(drop_listed(target, with_key_types(source, target, keys), keys), KEPT)
 
 
 def update_from(target: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Update the target rows that have a change and insert nothing. Two changes for one row fail the job."""
-    _require_keys(changes, keys)
+    changes = with_key_types(changes, target, keys)
     _require_columns(target.columns, changes.columns, "The target has no columns")
     changed = [name for name in changes.columns if name not in keys]
     per_key = changes.groupBy(*keys).agg(F.count("*").alias("_rows"), *(F.first(name).alias(name) for name in changed))
@@ -143,29 +154,36 @@ def replace(
     unique_keys: Sequence[Sequence[str]],
     order_by: Sequence[str],
     defaults: Mapping[str, Expression] | None = None,
+    store_all: Callable[[list[DataFrame]], list[DataFrame]] = list,
 ) -> DataFrame:
     """Insert each source row after deleting all rows that share one of the unique keys with it.
 
     A target row survives if no source row shares a key with it, and a source row if no later one does. Unmapped
     columns of new rows get their ``defaults``.
+
+    Both follow from the last source row per value of each unique key. If ``store_all`` stores those, the source is
+    scanned just once for each key.
     """
-    kept, survivors = target, _one_per_key(source, unique_keys[0], order_by, last_per_key)
-    for keys in unique_keys[1:]:
-        also_last = _one_per_key(source.select(*dict.fromkeys([*keys, *order_by])), keys, order_by, last_per_key)
+    source = with_key_types(source, target, list(dict.fromkeys(name for keys in unique_keys for name in keys)))
+    needed = [source, *(source.select(*dict.fromkeys([*keys, *order_by])) for keys in unique_keys[1:])]
+    winners = store_all([_one_per_key(*own, order_by, last_per_key) for own in zip(needed, unique_keys, strict=True)])
+    kept, survivors = target, winners[0]
+    for also_last in winners[1:]:
         survivors = attach(survivors, also_last.select(*order_by), order_by, "left_semi", nulls_match=True)
-    for keys in unique_keys:
-        kept = drop_listed(kept, source, keys)
+    for last, keys in zip(winners, unique_keys, strict=True):
+        kept = attach(kept, last.select(*keys), keys, "left_anti")
     return _marked(kept, KEPT).unionByName(_inserted(_mapped(survivors, target, order_by), target, defaults))
 
 
 def missing_rows(target: DataFrame, source: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """The first source row of each key that the target lacks: all that an insert which ignores collisions adds."""
+    source = with_key_types(source, target, keys)
     return drop_listed(_mapped(_one_per_key(source, keys, order_by, first_per_key), target, order_by), target, keys)
 
 
 def _one_per_key(source: DataFrame, keys: Sequence[str], order_by: Sequence[str], pick: Callable) -> DataFrame:
     _require_keys(source, keys)
-    rows = source.withColumn(_ALONE, _alone(keys, F.to_json(F.struct(*order_by), _EXACT)))
+    rows = source.withColumn(_ALONE, _alone(keys, F.to_json(F.struct(*order_by), EXACT_JSON)))
     # If the keys alone tell any two rows apart, there is nothing to choose.
     return rows if set(order_by) <= set(keys) else pick(rows, [*keys, _ALONE], order_by)
 
@@ -189,8 +207,8 @@ def _match(
     Where null matches nothing, a row with a null key gets a text of its own from its ``identity``.
     """
     typed = [F.col(name).cast(target.schema[name].dataType).alias(str(at)) for at, name in enumerate(keys)]
-    text = F.to_json(F.struct(*typed), _EXACT)
-    own = F.concat(F.lit(side), F.to_json(F.struct(*identity), _EXACT))
+    text = F.to_json(F.struct(*typed), EXACT_JSON)
+    own = F.concat(F.lit(side), F.to_json(F.struct(*identity), EXACT_JSON))
     return (text if nulls_match else F.concat(text, _alone(keys, own))).alias(_MATCH)
 
 

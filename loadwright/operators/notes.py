@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwright.functions import json_nodes as J
+from loadwright.functions import json_spelling as spelling
 from loadwright.functions.aggregates import total
 from loadwright.functions.conditions import shared_entries
 from loadwright.functions.expressions import any_of, computed_once
@@ -109,9 +110,10 @@ def noted_row_numbers(notes: DataFrame, sections: Mapping[str, str], keep: Seque
     found = (
         notes.where("context_data IS NOT NULL")
         .withColumn("_sections", J.parse_members(F.col("context_data"), list(sections.values())))
-        .select(*keep, computed_once(lists).alias("_lists"))
+        .select(*keep, F.col("context_data").alias("_context"), computed_once(lists).alias("_lists"))
     )
     nodes = {name: F.col("_lists")[index] for index, name in enumerate(sections)}
-    texts = [F.when(J.is_array(node), J.list_text(node)).alias(name) for name, node in nodes.items()]
+    written = {name: spelling.at(F.col("_context"), section, "row_numbers") for name, section in sections.items()}
+    texts = [F.array_join(J.element_texts(node, written[name]), ",", "").alias(name) for name, node in nodes.items()]
     listed = found.where(any_of(map(J.is_array, nodes.values()))).select(*keep, *texts)
     return listed.withColumns({name: empty_as_null(F.col(name)) for name in sections})

@@ -1,13 +1,16 @@
 """Order-dependent operations that stay parallel when one group holds much of a table."""
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from loadwright import storage
 from loadwright.errors import ConfigurationError
+from loadwright.functions.expressions import holds, literal
 from loadwright.operators.joins import attach
 
 # Column names, with a minus before those that sort descending. Nulls come last either way.
@@ -17,6 +20,8 @@ Order = Sequence[str]
 MAX_WINDOW_ROWS = 100_000
 # Up to this rank, Spark trims each group in every task before the shuffle.
 MAX_TRIMMED_RANK = 1000
+# So many sort keys are drawn to find two that enclose a page.
+PAGE_SAMPLE_ROWS = 10_000
 
 
 def order_columns(order_by: Order) -> list[str]:
@@ -52,7 +57,7 @@ def number_rows(
     task continues from the number of rows in the tasks before it. That freezes all columns, so ``rows`` should have
     only those that are needed. ``order_by`` should leave no ties.
     """
-    order = _sort_orders(order_by)
+    order = sort_orders(order_by)
     if group and rows.groupBy(*group).agg(F.count("*").alias("_rows")).where(f"_rows > {max_window_rows}").isEmpty():
         position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         return rows.withColumn(name, position.cast("bigint") + (start - 1))
@@ -71,7 +76,7 @@ def number_rows(
 def top_per_group(rows: DataFrame, group: Sequence[str], order_by: Order, count: int, name: str = "rank") -> DataFrame:
     """The first ``count`` rows of each group, with their rank from 1 as an ``int``."""
     if count <= MAX_TRIMMED_RANK:
-        ranked = rows.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*_sort_orders(order_by))))
+        ranked = rows.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*sort_orders(order_by))))
     else:
         ranked = number_rows(rows, group, order_by, name, start=1)
     return ranked.where(F.col(name) <= count).withColumn(name, F.col(name).cast("int"))
@@ -90,19 +95,24 @@ def in_order(value: Column | str, position: Column | str) -> Column:
     return F.sort_array(pairs)["value"]
 
 
-def page_rows(rows: DataFrame, order_by: Order, limit: int | None = None, offset: int | None = None) -> DataFrame:
+def page_rows(
+    rows: DataFrame, order_by: Order, limit: int | None = None, offset: int | None = None, *, ordered: bool = True
+) -> DataFrame:
     """The sorted rows from ``offset`` on, at most ``limit`` of them; no limit, or 0, means all.
 
-    Spark's own offset gathers all skipped rows in one task, so it is used only near the start.
+    Spark's own offset gathers all skipped rows in one task, so it is used only near the start. Further on, a filter on
+    the sort keys leaves little more than the page, and only that is sorted. Unless the result must be ``ordered``, that
+    is the only sort.
     """
-    offset = offset or 0
+    offset, position = offset or 0, F.col("_position")
     if limit and offset + limit <= MAX_WINDOW_ROWS:
-        return rows.orderBy(*_sort_orders(order_by)).offset(offset).limit(limit)
+        return rows.orderBy(*sort_orders(order_by)).offset(offset).limit(limit)
     if not limit and not offset:
-        return rows.orderBy(*_sort_orders(order_by))
-    position = F.col("_position")
+        return rows.orderBy(*sort_orders(order_by)) if ordered else rows
+    near, skipped = _enclose(rows, order_by, offset, offset + limit if limit else math.inf)
     wanted = position.between(offset, offset + limit - 1) if limit else position >= offset
-    return number_rows(rows, [], order_by, "_position").where(wanted).orderBy("_position").drop("_position")
+    page = number_rows(near, [], order_by, "_position", start=skipped).where(wanted)
+    return (page.orderBy(position) if ordered else page).drop("_position")
 
 
 def resequence(rows: DataFrame, group: Sequence[str], position: str, tie_break: str, start: int = 0) -> DataFrame:
@@ -111,10 +121,45 @@ def resequence(rows: DataFrame, group: Sequence[str], position: str, tie_break:
     return numbered.withColumn(position, F.col("_position").cast(rows.schema[position].dataType)).drop("_position")
 
 
-def _sort_orders(order_by: Order) -> list[Column]:
+def sort_orders(order_by: Order) -> list[Column]:
     return [F.desc_nulls_last(name[1:]) if name.startswith("-") else F.asc_nulls_last(name) for name in order_by]
 
 
+def _enclose(rows: DataFrame, order_by: Order, start: int, stop: float) -> tuple[DataFrame, int]:
+    """The rows from rank ``start`` up to ``stop`` with few others around them, and the number of rows before those.
+
+    A sample only proposes the enclosing keys. A count then shows whether they hold, and closes in further.
+    """
+    keys, size, skipped = order_columns(order_by), rows.count(), 0
+    if not all(isinstance(column.dataType, AtomicType) for column in rows.select(*keys).schema):
+        return rows, skipped
+    stop = min(stop, size)
+    while start < stop and size - (stop - start) > MAX_WINDOW_ROWS:
+        drawn = rows.select(*keys).sample(min(PAGE_SAMPLE_ROWS / size, 1.0), seed=size)
+        sample = drawn.orderBy(*sort_orders(order_by)).limit(2 * PAGE_SAMPLE_ROWS).toArrow().to_pylist()
+        margin = 2 * math.isqrt(len(sample))
+        first, last = ((rank - skipped) * len(sample) // size for rank in (start, stop))
+        is_early = _lies_beyond(order_by, sample[first - margin], -1) if first > margin else F.lit(False)
+        is_late = _lies_beyond(order_by, sample[last + margin], 1) if last + margin < len(sample) else F.lit(False)
+        early, late = rows.agg(F.count_if(is_early), F.count_if(is_late)).first()
+        if skipped + early > start or skipped + size - late < stop:
+            break
+        rows, skipped, size = rows.where(~is_early & ~is_late), skipped + early, size - early - late
+        if early + late < size:
+            break
+    return (rows if start < stop else rows.limit(0)), skipped
+
+
+def _lies_beyond(order_by: Order, bound: dict, side: int) -> Column:
+    """Whether a row sorts before these values of the keys (``side`` -1), or after them (1)."""
+    decided = F.lit(False)
+    for order, name in reversed(list(zip(order_by, order_columns(order_by), strict=True))):
+        later, earlier = (F.col(name), literal(bound[name]))[::side]
+        follows = holds(later < earlier if order.startswith("-") else later > earlier)
+        decided = follows | (later.isNull() & earlier.isNotNull()) | (later.eqNullSafe(earlier) & decided)
+    return decided
+
+
 def _pick_per_key(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], columns: Sequence[str], pick
 ) -> DataFrame:

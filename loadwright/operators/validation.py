@@ -1,20 +1,20 @@
 """Validation of JSON records and whole documents. A JSON Schema is applied as column predicates, one per keyword."""
 
 from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.errors import ConfigurationError
+from loadwright.errors import require_choice
 from loadwright.functions import json_nodes as J
-from loadwright.functions.convert import convert
 from loadwright.functions.expressions import any_of, labels_where, let
-from loadwright.schema import FORMAT_TYPES, MessageSchema, Property, RecordSchema
+from loadwright.functions.json_schema import Schema, fits_type, own_rules, same_level, violations
+from loadwright.functions.text import ascii_lower, matches_whole, url_parameter
+from loadwright.schema import MessageSchema, Property, RecordSchema
 from loadwright.sources.messages import unpack_messages
 
-Schema = Mapping[str, Any]
-
 # The rule that each supported keyword stands for, in the order in which a document's errors are listed.
 RULES = {
     "required": "required",
@@ -31,18 +31,25 @@ RULES = {
     "items": "items",
     "properties": "properties",
     "additionalProperties": "additional_properties",
+    "const": "const",
+    "exclusiveMinimum": "exclusive_minimum",
+    "exclusiveMaximum": "exclusive_maximum",
+    "multipleOf": "multiple_of",
+    "uniqueItems": "unique_items",
+    "contains": "contains",
+    "minProperties": "min_properties",
+    "maxProperties": "max_properties",
+    "dependentRequired": "dependent_required",
+    "allOf": "all_of",
+    "anyOf": "any_of",
+    "oneOf": "one_of",
+    "not": "not",
+    "if": "if",
 }
-ANNOTATIONS = {
-    "title",
-    "description",
-    "example",
-    "examples",
-    "default",
-    "deprecated",
-    "nullable",
-    "readOnly",
-    "writeOnly",
-}
+
+_ON_MEMBERS = ("properties", "required", "additionalProperties")
+_COMPOSED = ("allOf", "anyOf", "oneOf", "not", "if", "contains", "dependentRequired")
+_SPELLINGS = {"integer": "-?[0-9]+", "number": r"-?[0-9]+(?:\.[0-9]+)?", "boolean": "true|false"}
 
 
 class Rule(NamedTuple):
@@ -63,6 +70,32 @@ def record_violations(records: DataFrame, schema: RecordSchema, keep: Sequence[s
     return records.select(*keep, F.inline(listed)).where("rule IS NOT NULL")
 
 
+def located_violations(messages: DataFrame, schema: MessageSchema, keep: Sequence[str]) -> DataFrame:
+    """One row per message, ``row_no``, ``path`` in that record and broken ``rule``; see ``violations``."""
+    records = unpack_messages(messages, schema.path).select(*keep, F.posexplode("records").alias("row_no", "record"))
+    return records.select(*keep, "row_no", F.inline(violations(F.col("record"), schema.record.definition)))
+
+
+def parameter_violations(
+    requests: DataFrame, parameters: Sequence[Mapping[str, Any]], keep: Sequence[str]
+) -> DataFrame:
+    """One row per request, ``path`` and broken ``rule`` of OpenAPI parameters. The path starts with their name.
+
+    A parameter is ``in`` the ``query`` of the ``url``, undecoded, where its first value counts; or it is a ``header``
+    in ``http_headers``, in any case. An empty one is absent, and the items of an array are separated by commas.
+    """
+    found = [violations(F.lit(None).cast("string"), {})]
+    for parameter in parameters:
+        name, schema = parameter["name"], parameter.get("schema", {})
+        require_choice("place of a parameter", parameter.get("in"), ("query", "header"))
+        text = url_parameter(F.col("url"), name) if parameter["in"] == "query" else _header(name)
+        missing = F.struct(F.lit(name).alias("path"), F.lit("required").alias("rule"))
+        found.append(F.array_compact(F.array(F.when(text.isNull() & parameter.get("required", False), missing))))
+        node = let(text, partial(_parameter_node, schema=schema))
+        found.append(let(node, partial(violations, schema=schema, path=name)))
+    return requests.select(*keep, F.inline(F.concat(*found)))
+
+
 def validate_requests(messages: DataFrame, schema: MessageSchema, keep: Sequence[str]) -> DataFrame:
     """The verdict on each inbound message: its ``errors``, ``first_error`` and ``is_valid``.
 
@@ -87,6 +120,12 @@ def validate_documents(rows: DataFrame, column: str, schema: Schema, keep: Seque
     return _verdicts(rows.withColumn("_document", J.parse(F.col(column))), errors, keep)
 
 
+def _header(name: str) -> Column:
+    headers = let(J.parse(F.col("http_headers")), J.entries)
+    named = F.filter(headers, lambda pair: ascii_lower(pair["key"]) == name.lower())
+    return F.nullif(let(F.get(named, 0)["value"], J.list_text), F.lit(""))
+
+
 def _verdicts(rows: DataFrame, errors: Column, keep: Sequence[str]) -> DataFrame:
     return rows.select(*keep, errors.alias("errors")).select(
         *keep, (F.size("errors") == 0).alias("is_valid"), F.get("errors", 0).alias("first_error"), "errors"
@@ -108,7 +147,8 @@ def _broken_rules(node: Column, schema: Schema) -> Column:
 
 
 def _object_rules(node: Column, nodes: Column, schema: Schema) -> Iterator[Rule]:
-    _refuse_unknown_keywords(schema)
+    for keyword, is_broken in (*own_rules(node, schema), *_composed_rules(node, schema)):
+        yield Rule("", RULES[keyword], is_broken)
     declared = schema.get("properties", {})
     for name in schema.get("required", ()):
         yield Rule(name, "required", (nodes[name] if name in declared else J.member(node, name)).isNull())
@@ -126,70 +166,38 @@ def _object_rules(node: Column, nodes: Column, schema: Schema) -> Iterator[Rule]
 
 def _value_rules(node: Column, schema: Schema) -> list[tuple[str, Column]]:
     """For each keyword, a condition that is met if a present value breaks it."""
-    _refuse_unknown_keywords(schema)
-    rules = [
-        (keyword, J.has_type(node, json_type) & is_broken) for keyword, json_type, is_broken in _bounds(node, schema)
-    ]
-    if "enum" in schema:
-        allowed = [*schema["enum"], *([None] if schema.get("nullable") else [])]
-        rules.append(("enum", ~any_of(_equals(node, value) for value in allowed)))
+    rules = [*own_rules(node, schema), *_composed_rules(node, schema)]
+    if "items" in schema:
+        rules.append(("items", F.exists(J.elements(node), lambda item: _is_invalid(item, schema["items"]))))
+    if on_members := {name: schema[name] for name in _ON_MEMBERS if name in schema}:
+        rules.append(("properties", J.is_object(node) & (F.size(_broken_rules(node, on_members)) > 0)))
     if "type" not in schema:
         return rules
-    types = [schema["type"]] if isinstance(schema["type"], str) else list(schema["type"])
-    fits = J.has_type(node, *types, *(["null"] if schema.get("nullable") else []))
+    fits = fits_type(node, schema)
     return [("type", ~fits), *((keyword, fits & is_broken) for keyword, is_broken in rules)]
 
 
-def _bounds(node: Column, schema: Schema) -> Iterator[tuple[str, str, Column]]:
-    """The keywords that concern values of one JSON type only."""
-    for keyword, bound in schema.items():
-        match keyword:
-            case "pattern":
-                yield keyword, "string", ~J.text(node).rlike(_anchored_at_very_end(bound))
-            case "format" if bound in FORMAT_TYPES and schema.get("type", "string") != "integer":
-                yield keyword, "string", convert(J.text(node), Property("", schema)).isNull()
-            case "minLength":
-                yield keyword, "string", F.length(J.text(node)) < bound
-            case "maxLength":
-                yield keyword, "string", F.length(J.text(node)) > bound
-            case "minimum":
-                yield keyword, "number", _excess(node, bound) < 0
-            case "maximum":
-                yield keyword, "number", _excess(node, bound) > 0
-            case "minItems":
-                yield keyword, "array", F.size(J.elements(node)) < bound
-            case "maxItems":
-                yield keyword, "array", F.size(J.elements(node)) > bound
-            case "items":
-                yield keyword, "array", F.exists(J.elements(node), lambda item: _is_invalid(item, schema["items"]))
-    if {"properties", "required", "additionalProperties"} & schema.keys():
-        yield "properties", "object", F.size(_broken_rules(node, schema)) > 0
+def _composed_rules(node: Column, schema: Schema) -> Iterator[tuple[str, Column]]:
+    for keyword in _COMPOSED:
+        if keyword in schema:
+            alone = {name: schema[name] for name in (keyword, "then", "else") if name in schema}
+            yield keyword, F.size(violations(node, alone)) > 0
 
 
 def _is_invalid(node: Column, schema: Schema) -> Column:
     return any_of(is_broken for _, is_broken in _value_rules(node, schema))
 
 
-def _equals(node: Column, value: Any) -> Column:
-    if isinstance(value, int | float) and not isinstance(value, bool):
-        return J.has_type(node, "number") & (_excess(node, value) == 0)
-    return node == J.scalar_node(value)
-
-
-def _excess(node: Column, bound: float) -> Column:
-    """How far a number lies above a bound. Decimals decide where doubles cannot tell the two apart."""
-    number = J.literal_text(node)
-    rough = number.try_cast("double") - bound
-    exact = F.try_subtract(number.try_cast("decimal(37,18)"), F.lit(str(bound)).try_cast("decimal(37,18)"))
-    return F.coalesce(F.when(rough == 0, exact.cast("double")), rough)
-
-
-def _anchored_at_very_end(pattern: str) -> str:
-    """In JSON Schema ``$`` is the end of the text, whereas Java also lets it match before a final line break."""
-    return pattern[:-1] + r"\z" if pattern.endswith("$") and not pattern.endswith(r"\$") else pattern
-
-
-def _refuse_unknown_keywords(schema: Schema) -> None:
-    unknown = [keyword for keyword in schema if keyword not in {*RULES, *ANNOTATIONS} and not keyword.startswith("x-")]
-    if unknown:
-        raise ConfigurationError(f"Validation does not support the keywords {unknown}")
+def _parameter_node(text: Column, schema: Schema) -> Column:
+    """Text is a number or a boolean if it is spelled like one and some branch of the schema asks for that."""
+    node = J.string_node(text)
+    for branch in same_level(schema):
+        kind = Property("", branch).json_type
+        if kind in _SPELLINGS:
+            digits = F.regexp_replace(text, r"\A(-?)0+(?=[0-9])", "$1")
+            is_spelled = matches_whole(text, branch.get("x-text-pattern", _SPELLINGS[kind]))
+            node = F.when(is_spelled, F.concat(F.lit("#"), digits)).otherwise(node)
+        elif kind == "array":
+            items = branch.get("items", {})
+            return J.array_of(F.transform(F.split(text, ","), lambda item: _parameter_node(item, items)))
+    return node

@@ -37,7 +37,11 @@ class StepResult:
 
 @dataclass(frozen=True)
 class RunContext:
-    """What a running step can see. ``clock`` is the time that the run counts as now."""
+    """What a running step can see. ``clock`` is the time that the run counts as now.
+
+    ``delivery`` names input that is handed over again unchanged after a failure, such as the batch of a stream. All
+    runs on it have the same ids, and what they note is logged once.
+    """
 
     warehouse: Warehouse
     log: RunLog
@@ -49,6 +53,7 @@ class RunContext:
     step_run_id: int | None = None
     last_run: LastRun = LastRun()
     stamp_columns: Mapping[str, str] = field(default_factory=dict)
+    delivery: str | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -80,16 +85,21 @@ class RunContext:
         return {name: F.lit(value).cast("bigint") for name, value in named.items() if name in columns}
 
     def note(self, message: str, message_type: str = "SUCCESS", **fields: Any) -> None:
-        self.log.note({**self.run_ids, "message": message, "message_type": message_type, **fields})
+        once = {"note_id": _stable_id(self.delivery, message)} if self.delivery else {}
+        self.log.note({**self.run_ids, "message": message, "message_type": message_type, **once, **fields})
 
     def note_all(self, notes: DataFrame) -> None:
-        """Log one note per row. Unless they name another run, they belong to this one."""
+        """Log one note per row. Unless they name another run, they belong to this one.
+
+        On a delivery, only the first call logs anything.
+        """
         ids = {name: F.lit(value) for name, value in self.run_ids.items() if name not in notes.columns}
-        self.log.note_all(notes.withColumns(ids))
+        self.log.note_all(notes.withColumns(ids), self.delivery)
 
     def record_batches(self, batches: DataFrame) -> None:
         """Log this step's outcome for each of the earlier runs, named in ``flow_run_id``, whose rows it handled."""
-        self.log.record_all(batches.withColumns({"flow_id": F.lit(self.flow_id), "step_id": F.lit(self.step_id)}))
+        step = {"flow_id": F.lit(self.flow_id), "step_id": F.lit(self.step_id)}
+        self.log.record_all(batches.withColumns(step), self.delivery)
 
     @contextmanager
     def views(self, tables: Mapping[str, DataFrame]) -> Iterator[dict[str, Any]]:
@@ -196,10 +206,14 @@ def run_step(
     step_run_id: int | None = None,
     params: Mapping[str, Any] | None = None,
     clock: datetime | None = None,
+    delivery: str | None = None,
 ) -> StepResult:
     """Run and log one step as a flow of its own. Its error, if it fails, reaches the caller as it is."""
     flow = Flow(step.name, [step])
-    return _run_logged(flow, step, _start(flow, warehouse, flow_run_id, params, clock), 1, step_run_id)
+    if delivery:
+        flow_run_id, step_run_id = _stable_id(delivery), _stable_id(delivery, step.name)
+    run = replace(_start(flow, warehouse, flow_run_id, params, clock), delivery=delivery)
+    return _run_logged(flow, step, run, 1, step_run_id)
 
 
 def _start(flow: Flow, warehouse: Warehouse, flow_run_id: int | None, params, clock: datetime | None) -> RunContext:

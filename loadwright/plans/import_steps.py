@@ -3,33 +3,53 @@
 Each message or file is judged on its own, so a bad one never holds up the others. The input is parsed once; every
 table that a step writes is derived from that stored result.
 
-The target is written first, so no child or reject ever lacks its parent's load. All appends carry a token that stays
-the same until the step succeeds, so a retry that judges the same messages alike adds only what is missing.
+The target is written first and its children level by level, so no row ever lacks its parent. A retry adds only what is
+missing, whichever messages it has; see ``attempts``.
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from functools import partial
-from typing import ClassVar
+from itertools import groupby
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadwright import storage
-from loadwright.errors import NothingImported
-from loadwright.operators import imports
+from loadwright.errors import ConfigurationError, NothingImported
+from loadwright.functions.expressions import computed_once
+from loadwright.functions.json_schema import violations
+from loadwright.operators import child_tables, imports
+from loadwright.operators.child_sets import IS_MEMBER
+from loadwright.operators.child_tables import ChildTable
 from loadwright.operators.import_notes import ErrorReport, message_notes
 from loadwright.operators.imports import ImportRules
 from loadwright.operators.mapping import Mapper, apply_mappers
 from loadwright.operators.reshape import expand_templates
+from loadwright.plans.attempts import Attempt
 from loadwright.plans.flow import RunContext, StepResult
-from loadwright.plans.load_modes import Append, Upsert
+from loadwright.plans.load_modes import ReplaceSets, Upsert
 from loadwright.plans.table_steps import ReadingStep, written_result
-from loadwright.schema import MessageSchema, Property, RecordSchema
+from loadwright.schema import MessageSchema, RecordSchema
 from loadwright.session import concurrently
 from loadwright.sources import workbooks
+from loadwright.sources.live_tables import LiveSets, LiveTable
 from loadwright.sources.messages import read_records
-from loadwright.sources.tables import Table, Written, spread
+from loadwright.sources.tables import Table, Warehouse, Written, spread
+
+ACCEPTED, REJECTED, REFUSED = "accepted", "rejected", "refused"
+SCHEMA_VIOLATION = "schema_violation"
+
+
+class _Work(NamedTuple):
+    """What one run of an import works with. ``record`` is the schema with its templates expanded."""
+
+    run: RunContext
+    record: RecordSchema
+    table: Table
+    attempt: Attempt
+    store: storage.Store
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -43,6 +63,12 @@ class ImportStep(ReadingStep):
 
     Template properties of the schema are expanded on every run, those for an attribute group from ``attributes``. A run
     that rejects all its input writes why, and then fails with ``NothingImported``.
+
+    Without match columns, rows and their children are appended. With them, a record updates its row and replaces those
+    of its child sets that the message sends. With ``only_newer`` the tables remember which record that was, and refuse
+    older ones in later runs too; they are then rewritten only every ``max_pending`` runs, see ``stored_tables``.
+
+    With ``once``, a message is imported by one successful run of the step and passed over by all later ones.
     """
 
     key: ClassVar[str]
@@ -55,15 +81,48 @@ class ImportStep(ReadingStep):
     before_load: Sequence[Mapper] = ()
     child_tables: Mapping[str, str] = field(default_factory=dict)
     attributes: RecordSchema | None = None
+    once: bool = False
+    only_newer: bool = False
+    max_pending: int = 1
 
     @property
     def record(self) -> RecordSchema:
         raise NotImplementedError
 
+    def run(self, run: RunContext) -> StepResult:
+        record = expand_templates(self.record, run.warehouse.read, self.attributes)
+        table = run.warehouse.table(self._table_name)
+        with storage.scratch_space(run.spark) as store:
+            return self._import(_Work(run, record, table, Attempt(run, table, self.key, self.once), store))
+
+    def stored_tables(self, warehouse: Warehouse) -> dict[str, Table | LiveTable]:
+        """The target and then its child tables, by name. Read through these, they show pending changes too."""
+        children = self._children(warehouse, self.record)
+        tables = {name: warehouse.table(name) for name in (self._table_name, *(child.name for child in children))}
+        if len(tables) <= len(children):
+            raise ConfigurationError("Each kind of child row needs a table of its own")
+        if self._is_versioned:
+            tables[self._table_name] = LiveTable(tables[self._table_name], self._keys, self._arrival, self.max_pending)
+            for child in children:
+                table, keys = tables[child.name], [*self._keys, *child.set_key]
+                tables[child.name] = LiveSets(table, keys, self._arrival, child.positions, self.max_pending)
+        return tables
+
+    def _import(self, work: _Work) -> StepResult:
+        raise NotImplementedError
+
+    @property
+    def _table_name(self) -> str:
+        return self.target or self.record.table
+
     @property
     def _keys(self) -> Sequence[str]:
         return self.record.match_columns if self.match_columns is None else self.match_columns
 
+    @property
+    def _is_versioned(self) -> bool:
+        return self.only_newer and bool(self._keys)
+
     @property
     def _arrival(self) -> list[str]:
         return ["landed_on", self.key, "row_no"]
@@ -72,46 +131,88 @@ class ImportStep(ReadingStep):
     def _judges_whole_messages(self) -> bool:
         return not self.skip_invalid_rows or bool(self.rules.stopping_checks)
 
-    def _table(self, run: RunContext) -> Table:
-        return run.warehouse.table(self.target or self.record.table)
+    def _children(self, warehouse: Warehouse, expanded: RecordSchema) -> list[ChildTable]:
+        declared = child_tables.declared_tables(self.record, expanded, warehouse.read)
+        return declared + child_tables.mapped_tables(self.child_tables)
 
-    def _landed(self, run: RunContext) -> tuple[DataFrame, list[str], str | None]:
+    def _landed(self, work: _Work) -> tuple[DataFrame, list[str], str | None]:
         """The messages or files to import, those of their columns that records keep, and the new mark."""
-        landed, mark = self.read(run)
+        landed, mark = self.read(work.run)
         keep = dict.fromkeys([self.key, "landed_on", *(name for name in self.carry if name in landed.columns)])
-        return landed.withColumn("landed_on", F.col("created_on")), list(keep), mark
-
-    def _store(self, rows: DataFrame, verdict: str = "rejection") -> tuple[DataFrame, int | None]:
-        """Store judged rows, and take a fingerprint of which they are and what was decided about each."""
-        return storage.materialize_measured(rows, F.bit_xor(F.xxhash64(self.key, "row_no", verdict)))
+        return work.attempt.pending(spread(landed)).withColumn("landed_on", F.col("created_on")), list(keep), mark
 
-    def _judge(self, run: RunContext, records: DataFrame, mapping: Callable) -> DataFrame:
-        mapping = partial(mapping, schema=self.record, tables=run.warehouse.read)
-        return imports.judge_records(records, mapping, self.rules, [self.key], run.bindings)
+    def _judge(self, work: _Work, records: DataFrame, mapping: Callable) -> DataFrame:
+        mapping = partial(mapping, schema=work.record, tables=work.run.warehouse.read)
+        return imports.judge_records(records, mapping, self.rules, [self.key], work.run.bindings)
 
-    def _judge_messages(self, run: RunContext, landed: DataFrame, judged: DataFrame) -> DataFrame:
+    def _judge_messages(self, work: _Work, landed: DataFrame, judged: DataFrame) -> DataFrame:
         """Extend rejections to whole messages where the mode or a check asks for it."""
         if not self._judges_whole_messages:
             return judged
-        verdicts = self._table(run).companion("verdicts")
-        verdicts.replace(imports.message_verdicts(landed, judged, [self.key], skip_invalid_rows=self.skip_invalid_rows))
-        return imports.reject_with_messages(judged, verdicts.read(), [self.key])
-
-    def _quarantine(self, run: RunContext, judged: DataFrame, token: str) -> None:
-        rejected = imports.quarantined(judged, [self.key]).withColumns(run.stamps())
-        self._table(run).companion("quarantine").append(rejected, token, widen=True)
-
-    def _load(self, run: RunContext, accepted: DataFrame, token: str) -> Written:
-        table = self._table(run)
-        mode = Upsert(keys=self._keys, order_by=self._arrival) if self._keys else Append(token=token)
+        verdicts = imports.message_verdicts(landed, judged, [self.key], skip_invalid_rows=self.skip_invalid_rows)
+        return imports.reject_with_messages(judged, _report(work, "verdicts", verdicts), [self.key])
+
+    def _quarantine(self, work: _Work, judged: DataFrame) -> None:
+        rejected = imports.quarantined(judged, [self.key], ["violations"] if "violations" in judged.columns else [])
+        stamped = rejected.withColumns(work.run.stamps())
+        work.attempt.append(work.table.companion("quarantine"), stamped, REJECTED, widen=True)
+
+    def _announce_and_load(self, work: _Work, fates: DataFrame, accepted: DataFrame) -> Written | None:
+        """An upsert can be repeated, so it need not wait until the attempt is on record."""
+        writes = (partial(work.attempt.announce, fates), partial(self._load, work, accepted))
+        return (concurrently(work.run.spark, *writes) if self._keys else [write() for write in writes])[1]
+
+    def _load(self, work: _Work, accepted: DataFrame) -> Written | None:
+        """Write the target. A versioned one cannot tell yet what its changes will do to it."""
+        run, table, mode = work.run, work.table, Upsert(keys=self._keys, order_by=self._arrival)
+        if not self._keys:
+            accepted = work.attempt.unwritten(table, accepted, ACCEPTED)
         stamps = {name: value for name, value in run.stamps(table).items() if name not in self.carry}
-        rows = apply_mappers(accepted, self.before_load, run.bindings).withColumns({**stamps, **mode.arrival()})
-        declared = [name for name in self.record.columns if name in rows.columns]
-        written = mode.write(table, rows.select(*declared, *self.carry, *stamps, *mode.arrival()))
-        for index, (column, name) in enumerate(self.child_tables.items()):
-            children = imports.split_child_rows(rows, column, [self.key, "row_no", *self._keys])
-            _append_stamped(run, name, children, f"{token}.mapped{index}")
-        return written
+        rows = apply_mappers(accepted, self.before_load, run.bindings).withColumns(stamps)
+        transposed = {prop.column for prop in work.record.properties if prop.get("x-rows-in")}
+        declared = [name for name in work.record.columns if name in rows.columns and name not in transposed]
+        columns = [*declared, *self.carry, *stamps]
+        if self._is_versioned:
+            versioned = rows.select(*dict.fromkeys([*columns, *self._arrival]))
+            return self.stored_tables(run.warehouse)[table.name].upsert(versioned, work.attempt.token)
+        if self._keys:
+            return mode.write(table, rows.withColumns(mode.arrival()).select(*columns, *mode.arrival()))
+        return table.append(rows.select(*columns), work.attempt.token)
+
+    def _load_children(self, work: _Work, accepted: DataFrame) -> None:
+        run, stored = work.run, self.stored_tables(work.run.warehouse)
+        inherited = list(dict.fromkeys([self.key, "row_no", *self._keys, "landed_on"]))
+
+        def load(child: ChildTable) -> None:
+            table, mappers = run.warehouse.table(child.name), self.before_load
+            parents = apply_mappers(accepted, mappers if child.name in self.child_tables.values() else (), run.bindings)
+            changes = child.changes(parents, inherited).withColumns(run.stamps(table))
+            if self._is_versioned:
+                stored[child.name].upsert(changes, work.attempt.token)
+            elif self._keys:
+                mode = ReplaceSets(keys=[*self._keys, *child.set_key], order_by=self._arrival)
+                mode.write(table, changes.withColumns(mode.arrival()).drop("landed_on"))
+            else:
+                work.attempt.append(table, changes.where(IS_MEMBER).drop(IS_MEMBER, "landed_on"), ACCEPTED)
+
+        def depth(child: ChildTable) -> int:
+            return max(len(child.positions), 1)
+
+        for _, level in groupby(sorted(self._children(run.warehouse, work.record), key=depth), depth):
+            concurrently(run.spark, *(partial(load, child) for child in level))
+
+    def _result(self, work: _Work, fates: DataFrame, written: Written | None, mark: str | None) -> StepResult:
+        """A repeated delivery may write nothing, so there, as for a versioned target, the verdicts are counted."""
+        counts_writes = written is not None and not work.run.delivery
+        if counts_writes and written.inserted + written.updated:
+            return written_result(written, mark)
+        records = fates.where(F.isnotnull("row_no") | (F.col("fate") == REFUSED))
+        reads, writes = records.agg(F.count("*"), F.count_if(F.col("fate") == ACCEPTED)).first()
+        if reads and not writes:
+            raise NothingImported("All input of the import was rejected")
+        if counts_writes:
+            return written_result(written, mark)
+        return StepResult(writes, {"reads": reads, "writes": writes, "errors": reads - writes}, mark)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -123,6 +224,9 @@ class JsonImport(ImportStep):
     message without readable records is quarantined too, with the reason and no row number. ``report`` adds notes in
     the sender's terms, and logs each message of which no record survives as a failed step run. With ``tracks_sent``,
     mappers see as ``sent`` the properties that any record of the message has.
+
+    With ``validate``, a record must also meet its schema as JSON, composed rules included. One that does not is
+    rejected as ``schema_violation``, and the quarantine has the path and rule of all its ``violations``.
     """
 
     key: ClassVar[str] = "request_id"
@@ -130,74 +234,75 @@ class JsonImport(ImportStep):
     schema: MessageSchema
     merge_fragments: bool = False
     tracks_sent: bool = False
+    validate: bool = False
     report: ErrorReport | None = None
 
     @property
     def record(self) -> RecordSchema:
         return self.schema.record
 
-    def run(self, run: RunContext) -> StepResult:
-        record = expand_templates(self.record, run.warehouse.read, self.attributes)
-        return replace(self, schema=self.schema.with_record(record))._import(run)
-
     @property
-    def _nested(self) -> list[Property]:
-        return [prop for prop in self.record.properties if prop.child_schema]
-
-    def _import(self, run: RunContext) -> StepResult:
-        messages, keep, mark = self._landed(run)
-        keep += ["sent"] if self.tracks_sent else []
-        records = read_records(spread(messages), self.schema, keep, fragments=self.merge_fragments, outer=True)
-        judged, fingerprint = self._store(self._worth_storing(self._judge(run, records, imports.map_by_schema)))
-        for prop in self._nested:
-            if imports.can_fail(prop.child_schema):
-                judged = imports.reject_for_children(judged, prop, [self.key, "row_no"], run.warehouse.read)
-                judged, fingerprint = self._store(judged)
-        token = _retry_token(run, fingerprint)
-        judged = self._judge_messages(run, messages, judged)
-        accepted = judged.where("rejection IS NULL")
-        before = self._table(run).read(like=judged.select(*self.record.columns))
-        written = self._load(run, accepted, token)
+    def _has_nested(self) -> bool:
+        return any(prop.child_schema for prop in self.record.properties)
+
+    def _import(self, work: _Work) -> StepResult:
+        run, (messages, keep, mark) = work.run, self._landed(work)
+        keep += ["sent"] if self.tracks_sent or self._children(run.warehouse, work.record) else []
+        judged = self._judge(work, self._records(work, messages, keep), imports.map_by_schema)
+        judged = work.store(self._worth_storing(judged))
+        if child_tables.has_fallible_children(work.record):
+            judged = work.store(child_tables.reject_for_children(judged, work.record, [self.key, "row_no"], run.read))
+        judged = self._judge_messages(work, messages, judged)
+        accepted, fates = judged.where("rejection IS NULL"), _fates(judged, self.key)
+        before = work.table.read(like=judged.select(*work.record.columns))
+        written = self._announce_and_load(work, fates, accepted)
         concurrently(
             run.spark,
-            lambda: self._account(run, judged, before),
-            lambda: self._load_children(run, accepted, token),
-            lambda: self._quarantine(run, judged, token),
+            lambda: self._account(work, judged, before),
+            lambda: self._load_children(work, accepted),
+            lambda: self._quarantine(work, judged),
         )
-        if not written.inserted + written.updated:
-            _fail_if_all_rejected(accepted, judged.where("row_no IS NOT NULL"))
-        return written_result(written, mark)
+        return self._result(work, fates, written, mark)
+
+    def _records(self, work: _Work, messages: DataFrame, keep: Sequence[str]) -> DataFrame:
+        schema = self.schema.with_record(work.record)
+        records = read_records(messages, schema, keep, fragments=self.merge_fragments, outer=True)
+        if not self.validate:
+            return records
+        checked = records.withColumn("violations", computed_once(violations(F.col("record"), work.record.definition)))
+        return checked.withColumn("problem", F.coalesce("problem", F.when(F.size("violations") > 0, SCHEMA_VIOLATION)))
 
     def _worth_storing(self, judged: DataFrame) -> DataFrame:
         """A record is there several times besides its converted values. Keep only what later writes still need."""
         if self.report:
             judged = judged.withColumn("error", self.report.wording())
-        if self._nested:
+        if self._has_nested:
             return judged.drop("raw")
         if not self._judges_whole_messages:
             judged = judged.withColumn("record", F.when(F.col("rejection").isNotNull(), F.col("record")))
         return judged.drop("raw", "nodes", "written")
 
-    def _account(self, run: RunContext, judged: DataFrame, before: DataFrame) -> None:
-        """Store the outcome of each record, and log the notes on each message."""
-        stored = self._table(run).companion("outcomes")
-        keys = [name for name in self._keys if name in judged.columns]
-        outcomes = imports.record_outcomes(judged.where("row_no IS NOT NULL"), before, keys, self._arrival)
-        stored.replace(outcomes.select(self.key, "row_no", "outcome", "has_duplicate_keys", *self.record.columns))
+    def _account(self, work: _Work, judged: DataFrame, before: DataFrame) -> None:
+        """Store the outcome of each record, and log the notes on each message.
+
+        A versioned target is not read for this, so its records are just ``loaded``.
+        """
+        run, records = work.run, judged.where("row_no IS NOT NULL")
+        if self._is_versioned:
+            outcomes = records.withColumn("outcome", F.coalesce("rejection", F.lit(imports.LOADED)))
+        else:
+            keys = [name for name in self._keys if name in judged.columns]
+            outcomes = imports.record_outcomes(records, before, keys, self._arrival)
+        outcomes = outcomes.select(self.key, "row_no", "outcome", "has_duplicate_keys", *work.record.columns)
+        stored = outcomes if run.delivery else _report(work, "outcomes", outcomes)
         unread = judged.where("row_no IS NULL").select(self.key, F.col("rejection").alias("outcome"))
-        notes = message_notes(stored.read().unionByName(unread, allowMissingColumns=True), self.key)
+        notes = message_notes(stored.unionByName(unread, allowMissingColumns=True), self.key)
         if self.report:
             failed = notes.where("count_reads > 0 AND count_writes = 0").select(*_as_failed_run(run, F.col("message")))
             run.record_batches(failed)
             notes = notes.unionByName(self.report.notes(judged, self.key), allowMissingColumns=True)
         run.note_all(notes)
 
-    def _load_children(self, run: RunContext, parents: DataFrame, token: str) -> None:
-        for index, prop in enumerate(self._nested):
-            parent_key = [self.key, "row_no", *prop.get("x-parent-columns", ())]
-            children = imports.child_rows(parents, prop, parent_key, run.warehouse.read).drop("fault")
-            _append_stamped(run, prop.child_schema.table, children, f"{token}.nested{index}")
-
 
 @dataclass(frozen=True, kw_only=True)
 class SheetImport(ImportStep):
@@ -218,31 +323,32 @@ class SheetImport(ImportStep):
     def record(self) -> RecordSchema:
         return self.schema
 
-    def run(self, run: RunContext) -> StepResult:
-        return replace(self, schema=expand_templates(self.schema, run.warehouse.read, self.attributes))._import(run)
-
-    def _import(self, run: RunContext) -> StepResult:
-        uploads, keep, mark = self._landed(run)
-        table = self._table(run)
-        books = workbooks.read_workbooks(spread(uploads), self.schema, keep, first_row=self.first_row)
-        books, fingerprint = self._store(books, "faults")
-        table.companion("files").replace(workbooks.judge_workbooks(books, self.schema, keep, strict=self.strict))
-        files = table.companion("files").read()
-        accepted = workbooks.sheet_rows(workbooks.of_valid_files(books, files, [self.key]), keep)
+    def _import(self, work: _Work) -> StepResult:
+        uploads, keep, mark = self._landed(work)
+        # In a watched folder, only its name may tell a file from another.
+        file = [self.key, "file_name"] if work.run.delivery and "file_name" in uploads.columns else [self.key]
+        keep = list(dict.fromkeys([*keep, *file]))
+        books = work.store(workbooks.read_workbooks(uploads, work.record, keep, first_row=self.first_row))
+        files = _report(work, "files", workbooks.judge_workbooks(books, work.record, keep, strict=self.strict))
+        valid = files.where(F.col("verdict") == workbooks.LOADED)
+        rows = workbooks.sheet_rows(workbooks.of_valid_files(books, files, file), keep)
+        if any(prop.get("x-rows-in") for prop in self.schema.properties):
+            rows = workbooks.with_sent(rows, valid, work.record, file)
         if self._judges_rows:
-            records = accepted.withColumn("has_duplicate_keys", F.lit(False))
-            judged, of_rows = self._store(self._judge(run, records, imports.derive_by_schema))
-            judged = self._judge_messages(run, files.where(F.col("verdict") == workbooks.LOADED), judged)
-            accepted, fingerprint = judged.where("rejection IS NULL"), f"{fingerprint}.{of_rows}"
-        token = _retry_token(run, fingerprint)
-        written = self._load(run, accepted, token)
-        reasons = workbooks.refusal_reasons(files, [self.key]).withColumns(run.stamps())
-        table.companion("refusals").append(reasons, token, widen=True)
+            records = rows.withColumn("has_duplicate_keys", F.lit(False))
+            judged = self._judge_messages(work, valid, work.store(self._judge(work, records, imports.derive_by_schema)))
+        else:
+            judged = rows.withColumn("rejection", F.lit(None).cast("string"))
+        accepted, reasons = judged.where("rejection IS NULL"), workbooks.refusal_reasons(files, file)
+        refused = reasons.select(self.key, F.lit(REFUSED).alias("fate"))
+        fates = _fates(judged, self.key).unionByName(refused, allowMissingColumns=True)
+        written = self._announce_and_load(work, fates, accepted)
+        self._load_children(work, accepted)
+        refusals = work.table.companion("refusals")
+        work.attempt.append(refusals, reasons.withColumns(work.run.stamps()), REFUSED, widen=True)
         if self._judges_rows:
-            self._quarantine(run, judged, token)
-        if not written.inserted + written.updated:
-            _fail_if_all_rejected(accepted, books.where("row_no IS NOT NULL OR problem IS NOT NULL"))
-        return written_result(written, mark)
+            self._quarantine(work, judged)
+        return self._result(work, fates, written, mark)
 
     @property
     def _judges_rows(self) -> bool:
@@ -250,13 +356,16 @@ class SheetImport(ImportStep):
         return is_derived or self.rules != ImportRules()
 
 
-def _retry_token(run: RunContext, fingerprint: object) -> str:
-    return f"import.{run.step_id}.{run.log.count_successes(run.flow_id, run.step_id)}.{fingerprint}"
+def _fates(judged: DataFrame, key: str) -> DataFrame:
+    return judged.select(key, "row_no", F.when(F.isnull("rejection"), ACCEPTED).otherwise(REJECTED).alias("fate"))
 
 
-def _append_stamped(run: RunContext, name: str, rows: DataFrame, token: str) -> None:
-    table = run.warehouse.table(name)
-    table.append(rows.withColumns(run.stamps(table)), token)
+def _report(work: _Work, purpose: str, rows: DataFrame) -> DataFrame:
+    """Store rows that describe the last run beside the target. The batches of a stream only use them in passing."""
+    if work.run.delivery:
+        return work.store(rows)
+    work.table.companion(purpose).replace(rows)
+    return work.table.companion(purpose).read()
 
 
 def _as_failed_run(run: RunContext, reason: Column) -> list[Column]:
@@ -266,8 +375,3 @@ def _as_failed_run(run: RunContext, reason: Column) -> list[Column]:
         F.lit(1).alias("error_flag"),
         reason.alias("error_message"),
     ]
-
-
-def _fail_if_all_rejected(accepted: DataFrame, read: DataFrame) -> None:
-    if accepted.isEmpty() and not read.isEmpty():
-        raise NothingImported("All input of the import was rejected")

@@ -7,6 +7,7 @@ or not. Without it the rows' own values decide, which is arbitrary but gives the
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,10 @@ from loadwright import storage
 from loadwright.errors import ConfigurationError
 from loadwright.functions.expressions import Expression
 from loadwright.operators import loads
-from loadwright.operators.conditional_merge import Match, describe_conflicts, merge_on_condition
+from loadwright.operators.child_sets import IS_MEMBER, replace_sets
+from loadwright.operators.conditional_merge import MATCHES, Match, describe_conflicts, merge_on_condition
+from loadwright.operators.intervals import SOURCE_ID, TARGET_ID, Overlap, conflicting_pairs, matching_pairs, merge_pairs
+from loadwright.operators.joins import drop_listed, keep_listed
 from loadwright.session import concurrently
 from loadwright.sources.tables import Table, Written, is_broadcastable
 
@@ -39,6 +43,25 @@ class LoadMode:
         """The target after the load, with each row's ``_action``."""
         raise ConfigurationError(f"{type(self).__name__} cannot be combined with other changes")
 
+    def split(self, target: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The target rows that ``next_state`` must see, and those that these rows certainly leave alone."""
+        return target, target.limit(0)
+
+
+@dataclass(frozen=True, kw_only=True)
+class KeyedMode(LoadMode):
+    """A mode that concerns only the target rows which have the ``keys`` of a loaded row."""
+
+    keys: Sequence[str]
+
+    @property
+    def nulls_match(self) -> bool:
+        return False
+
+    def split(self, target: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        keys = loads.with_key_types(rows, target, self.keys)
+        return tuple(side(target, keys, self.keys, nulls_match=self.nulls_match) for side in (keep_listed, drop_listed))
+
 
 @dataclass(frozen=True, kw_only=True)
 class Append(LoadMode):
@@ -52,6 +75,9 @@ class Append(LoadMode):
     def next_state(self, target: DataFrame, rows: DataFrame) -> DataFrame:
         return loads.append(target, rows.drop(ARRIVAL))
 
+    def split(self, target: DataFrame, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        return target.limit(0), target
+
 
 @dataclass(frozen=True, kw_only=True)
 class Overwrite(LoadMode):
@@ -62,13 +88,12 @@ class Overwrite(LoadMode):
 
 
 @dataclass(frozen=True, kw_only=True)
-class Upsert(LoadMode):
+class Upsert(KeyedMode):
     """Update the rows that match on ``keys`` and insert the rest; see ``operators.loads.upsert``.
 
     ``unique_source`` promises that no two rows have the same key, which saves looking for the last of each.
     """
 
-    keys: Sequence[str]
     nulls_match: bool = True
     insert_only: Sequence[str] = ()
     unique_source: bool = False
@@ -87,13 +112,12 @@ class Upsert(LoadMode):
 
 
 @dataclass(frozen=True, kw_only=True)
-class Merge(LoadMode):
+class Merge(KeyedMode):
     """Merge on ``keys``. Two rows for one target row are an error, unless ``order_by`` picks the last of them.
 
     Declare ``hot_keys`` if a large share of the rows may have one key that the target lacks.
     """
 
-    keys: Sequence[str]
     hot_keys: bool = False
 
     def next_state(self, target: DataFrame, rows: DataFrame) -> DataFrame:
@@ -103,21 +127,17 @@ class Merge(LoadMode):
 
 
 @dataclass(frozen=True, kw_only=True)
-class Update(LoadMode):
+class Update(KeyedMode):
     """Update the rows that match on ``keys`` and insert nothing."""
 
-    keys: Sequence[str]
-
     def next_state(self, target: DataFrame, rows: DataFrame) -> DataFrame:
         return loads.update_from(target, rows.drop(ARRIVAL), self.keys)
 
 
 @dataclass(frozen=True, kw_only=True)
-class Delete(LoadMode):
+class Delete(KeyedMode):
     """Delete the rows that match on ``keys``."""
 
-    keys: Sequence[str]
-
     def write(self, table: Table, rows: DataFrame) -> Written:
         return _with_deletions(table, lambda: LoadMode.write(self, table, rows))
 
@@ -136,7 +156,28 @@ class Replace(LoadMode):
         return _with_deletions(table, lambda: LoadMode.write(self, table, rows))
 
     def next_state(self, target: DataFrame, rows: DataFrame) -> DataFrame:
-        return loads.replace(target, _ordered(rows), self.unique_keys, [ARRIVAL], self.defaults)
+        def store_all(tables: list[DataFrame]) -> list[DataFrame]:
+            return concurrently(rows.sparkSession, *(partial(storage.materialize, table) for table in tables))
+
+        return loads.replace(target, _ordered(rows), self.unique_keys, [ARRIVAL], self.defaults, store_all)
+
+
+@dataclass(frozen=True, kw_only=True)
+class ReplaceSets(KeyedMode):
+    """Let the rows that share their ``keys`` replace all target rows with those; see ``replace_sets``.
+
+    Here ``order_by`` tells sendings apart and not rows: all rows of a set's last sending are loaded.
+    """
+
+    @property
+    def nulls_match(self) -> bool:
+        return True
+
+    def write(self, table: Table, rows: DataFrame) -> Written:
+        return _with_deletions(table, lambda: LoadMode.write(self, table, rows))
+
+    def next_state(self, target: DataFrame, rows: DataFrame) -> DataFrame:
+        return replace_sets(target.drop(IS_MEMBER), rows, self.keys, list(self.arrival()))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -173,6 +214,31 @@ class MergeOnCondition(LoadMode):
         return written
 
 
+@dataclass(frozen=True, kw_only=True)
+class MergeOnOverlap(LoadMode):
+    """Merge where the ``overlap`` holds, setting the ``update`` columns; see ``operators.intervals``.
+
+    Rows that several source rows match are held back. The table ``<target>_conflicts`` pairs each of them, as the JSON
+    ``target_row``, with every one of those. ``identity`` names columns that tell differing target rows apart, which
+    saves reading and shuffling all the others to find the matches.
+    """
+
+    overlap: Overlap
+    update: Sequence[str]
+    identity: Sequence[str] = ()
+
+    def write(self, table: Table, rows: DataFrame) -> Written:
+        target = table.read(like=rows.drop(ARRIVAL))
+        target = target.withColumn(TARGET_ID, F.to_json(F.struct(*self.identity or "*"), loads.EXACT_JSON))
+        with storage.scratch_space(table.spark) as store:
+            source = store(rows.drop(ARRIVAL).withColumn(SOURCE_ID, F.monotonically_increasing_id()))
+            pairs = store(matching_pairs(target, source, self.overlap).distinct())
+            written = table.replace(merge_pairs(target, source, pairs, self.update), partition_by=self.partition_by)
+            named = {TARGET_ID: "target_row", MATCHES: "target_matches"}
+            table.companion("conflicts").replace(conflicting_pairs(source, pairs).withColumnsRenamed(named))
+        return written
+
+
 def _with_deletions(table: Table, write: Callable[[], Written]) -> Written:
     """Run a write and add how many rows it took away. The earlier rows are counted meanwhile, from file footers."""
     written, before = concurrently(table.spark, write, table.read().count if table.exists() else int)

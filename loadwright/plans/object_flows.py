@@ -3,39 +3,38 @@
 The runs advance in turns: first every flow's first step, then every second one, and so on. A turn is a handful of Spark
 jobs over the rows of all its steps, so the number of jobs follows the longest flow and not the number of flows.
 
-No object is changed in place. A step that writes leaves a new *version* of its target, named after the step, and later
-steps of its run read that version. A failed step's version is simply never read.
+No object is changed in place. A step that writes leaves a *version*, named after the step: the rows that it appends, or
+all rows if it merges or replaces. Later steps of its run read the versions since the last of the second kind, and a
+failed step's version is simply never read. Only a merge reads its target; measures are carried on as running sums.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
-import pyarrow as pa
-from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from loadwright import storage
-from loadwright.errors import ConfigurationError, describe, require_choice
 from loadwright.functions.expressions import any_of
-from loadwright.operators.joins import attach, drop_listed
+from loadwright.operators.joins import attach, drop_listed, keep_listed
 from loadwright.plans.agenda import conclude, plan_runs
 from loadwright.plans.object_inputs import Landed
-from loadwright.plans.recipes import APPENDS, CHECK, IMPORTS, MERGE, STEP, Recipe
+from loadwright.plans.recipes import (
+    CHECK,
+    IMPORTS,
+    MERGE,
+    NO_RESULT,
+    NO_TARGET,
+    STEP,
+    RecipeBook,
+    recipe_name,
+    union_all,
+)
 from loadwright.plans.run_log import RunLog
 from loadwright.session import concurrently
 from loadwright.sources.tables import Warehouse
 
-_RECIPE_COLUMNS = """
-    recipe string, fault string, writes boolean, replaces boolean, keys array<string>, outputs array<string>,
-    properties map<string,string>
-"""
-# The SQL states of errors that values cause, such as an overflow, and of those that a formula raises itself.
-_DATA_ERRORS = ("22", "P0001")
-
 
 @dataclass(frozen=True)
 class ObjectFlows:
@@ -43,7 +42,7 @@ class ObjectFlows:
 
     ``steps`` are the rows of ``flow_steps`` with their ``step_config``; see ``Recipe``. ``objects`` has the
     ``object_alias`` and the columns that all objects share. Lookups may use the tables named in ``masters``.
-    ``measures`` are aggregates over a step's target, which are reported for the moment just after the step.
+    ``measures`` are counts or sums over a step's target, which are reported for the moment just after the step.
     """
 
     warehouse: Warehouse
@@ -68,128 +67,96 @@ class _Batch:
     """The tables of runs that are under way."""
 
     def __init__(self, setup: ObjectFlows, flows: DataFrame, params: Mapping, store: storage.Store):
-        self._setup, self._params, self._store = setup, params, store
+        self._setup, self._store = setup, store
         self._schema = setup.objects.drop("object_alias").schema
-        self._no_rows = setup.objects.limit(0).select(F.lit(0).cast("bigint").alias(STEP), *self._schema.names)
-        self._recipes: dict[str, Recipe] = {}
-        planned = plan_runs(flows, setup.steps, store)
-        planned = store(planned.withColumn("recipe", F.md5(F.to_json(F.struct("step_kind", "step_config")))))
-        self._agenda = store(attach(planned, self._compile(planned.where("turn IS NOT NULL")), ["recipe"]))
-        importing = [recipe for recipe in self._recipes.values() if recipe.kind == "json_import"]
-        names = {name for recipe in importing for name in recipe.properties.values()}
-        imported = setup.landed.rows_for(self._agenda.where("turn IS NOT NULL"), names, self._schema)
+        self._book = book = RecipeBook(setup.warehouse, self._schema, setup.masters, params, store)
+        planned = store(plan_runs(flows, setup.steps, store).withColumn("recipe", recipe_name()))
+        self._agenda = store(attach(planned, book.compile(planned.where("turn IS NOT NULL")), ["recipe"]))
+        imported = setup.landed.rows_for(self._agenda.where("turn IS NOT NULL"), book.json_properties, self._schema)
         self._versions = [
             setup.objects.select(_version("object", "object_alias"), *self._schema.names),
             store(imported.select(_version("input", "step_id"), *self._schema.names)),
         ]
-        self._results = [self._no_rows.withColumn("record", F.lit(""))]
-        nothing = self._no_rows.withColumn("clashes", F.lit(False))
-        self._outcomes = self._judge(self._agenda.limit(0), nothing, nothing, nothing)
+        self._results = [book.no_results]
+        self._measures = [value.alias(name) for name, value in setup.measures.items()]
+        self._initial = store(setup.objects.groupBy(F.col("object_alias").alias("to_object")).agg(*self._measures))
+        nothing = book.no_rows.withColumn("clashes", F.lit(False))
+        self._outcomes = self._judge(self._with_start(self._agenda.limit(0)), nothing, nothing, nothing)
 
     def finish(self) -> DataFrame:
         used = self._agenda.where("turn IS NOT NULL").groupBy("turn").agg(F.collect_set("recipe"))
         for turn, recipes in sorted(used.collect()):
-            self._take_turn(turn, [name for name in recipes if name in self._recipes])
+            self._take_turn(turn, [name for name in recipes if name in self._book.recipes])
         reached = storage.materialize(conclude(self._agenda, self._outcomes))
         writes = (self._write_objects, self._write_exports, self._write_log)
         concurrently(reached.sparkSession, *(partial(write, reached) for write in writes))
         return reached
 
-    def _compile(self, steps: DataFrame) -> DataFrame:
-        """Check each distinct configuration once. A row per recipe says what it writes, or has its ``fault``."""
-        described = []
-        for name, kind, config in steps.select("recipe", "step_kind", "step_config").distinct().collect():
-            try:
-                recipe = Recipe.parse(kind, config, self._schema.names)
-                self._apply(recipe, self._no_rows)
-            except (ConfigurationError, AnalysisException) as error:
-                described.append({"recipe": name, "fault": describe(error)})
-                continue
-            self._recipes[name] = recipe
-            described.append(
-                {
-                    "recipe": name,
-                    "writes": recipe.writes,
-                    "replaces": recipe.replace and kind in APPENDS,
-                    "keys": recipe.keys,
-                    "outputs": recipe.outputs(self._schema.names),
-                    "properties": recipe.properties,
-                }
-            )
-        schema = StructType.fromDDL(_RECIPE_COLUMNS)
-        return steps.sparkSession.createDataFrame(pa.Table.from_pylist(described, to_arrow_schema(schema)), schema)
-
-    def _apply(self, recipe: Recipe, rows: DataFrame) -> DataFrame:
-        def master(name: str) -> DataFrame:
-            require_choice("lookup table", name, self._setup.masters)
-            return self._setup.warehouse.read(name)
-
-        return recipe.apply(rows, self._schema, master, self._params)
-
     def _take_turn(self, turn: int, recipes: Sequence[str]) -> None:
         due = self._store(self._due(turn))
-        needs = due.where("fault IS NULL").selectExpr(
-            f"step_id AS {STEP}", "recipe", "stack(2, true, source, false, target) AS (is_source, version)"
-        )
-        held = self._store(_union(self._versions).join(needs, "version"))
+        sound, names = due.where("fault IS NULL").withColumn(STEP, F.col("step_id")), self._schema.names
+        held = self._store(union_all(self._versions).join(self._needs(sound), "version"))
         inputs = held.where("is_source")
-        results, errors = self._evaluate(inputs, recipes)
-        after = self._store(self._change_targets(due, held.where("NOT is_source"), results))
+        results, errors = self._book.evaluate(inputs, recipes)
+        is_merge = F.col("step_kind") == MERGE
+        left = keep_listed(results, sound.where(F.col("writes") & ~is_merge), [STEP])
+        left = left.select(STEP, *names, F.lit(False).alias("clashes"))
+        self._versions.append(results.select(_version("result", STEP), *names))
+        if any(self._book.recipes[name].kind == MERGE for name in recipes):
+            merged = self._store(self._merge(sound.where(is_merge), held.where("NOT is_source"), results))
+            self._versions.append(merged.select(_version("merged", STEP), *names))
+            left = left.unionByName(merged)
         raised = [F.when(F.col("step_id") == step, error) for step, error in errors.items()]
-        judged = self._judge(due.withColumn("fault", F.coalesce("fault", *raised)), inputs, results, after)
+        judged = self._judge(due.withColumn("fault", F.coalesce("fault", *raised)), inputs, results, left)
         self._outcomes = self._store(self._outcomes.unionByName(judged))
-        self._versions.append(after.select(_version("step", STEP), *self._schema.names))
         self._results.append(results)
 
     def _due(self, turn: int) -> DataFrame:
-        """A turn's steps that no failure has cut off, with the versions that are their source and target."""
-        is_failed = F.isnotnull("error")
-        write = F.when(F.col("writes") & ~is_failed, F.struct("position", "to_object", _version("step", "step_id")))
-        progress = self._agenda.join(self._outcomes, "step_id").groupBy("flow_id").agg(
-            F.max(F.when(is_failed, F.col("skips_to"))).alias("skipped_to"), F.collect_list(write).alias("written")
+        """A turn's steps that no failure has cut off, with the measures that their target has at the ``start``."""
+        ended, is_failed = self._agenda.join(self._outcomes, "step_id"), F.isnotnull("error")
+        progress = ended.where(is_failed).groupBy("flow_id").agg(F.max("skips_to").alias("skipped_to"))
+        latest = ended.where(~is_failed).groupBy("flow_id", "to_object").agg(
+            F.max_by(F.struct(*self._setup.measures), "position").alias("latest")
         )
-
-        def current(alias: Column) -> Column:
-            latest = F.array_max(F.filter("written", lambda entry: entry["to_object"] == alias))
-            return F.coalesce(latest["version"], _version("object", alias))
-
         due = attach(self._agenda.where(F.col("turn") == turn), progress, ["flow_id"])
-        imported = F.when(F.col("step_kind").isin(*IMPORTS), _version("input", "step_id"))
-        return due.where("position > coalesce(skipped_to, 0)").withColumns(
+        due = self._with_start(due.where("position > coalesce(skipped_to, 0)"))
+        return attach(due, latest, ["flow_id", "to_object"]).withColumns(
             {
-                "source": imported.otherwise(current(F.coalesce("from_object", "to_object"))),
-                "target": F.when(~F.col("replaces"), current(F.col("to_object"))),
-                "fault": F.coalesce("fault", F.when(F.isnull("to_object"), "The step has no target object")),
+                "start": F.when(~_starts_anew(), F.coalesce("latest", "start")),
+                "fault": F.coalesce("fault", F.when(F.isnull("to_object"), NO_TARGET)),
             }
-        ).drop("written")
-
-    def _evaluate(self, inputs: DataFrame, recipes: Sequence[str]) -> tuple[DataFrame, dict[int, str]]:
-        """The steps' results. If a formula fails on some value, the steps are halved until the culprits stand alone."""
-        parts = [
-            self._apply(self._recipes[name], inputs.where(F.col("recipe") == name).select(self._no_rows.columns))
-            for name in recipes
-        ]
-        try:
-            return self._store(_union([self._results[0], *parts]).hint("rebalance")), {}
-        except PySparkException as error:
-            if not (error.getSqlState() or "").startswith(_DATA_ERRORS):
-                raise
-            first, last, used = inputs.agg(F.min(STEP), F.max(STEP), F.collect_set("recipe")).first()
-            if len(used) < len(recipes):
-                return self._evaluate(inputs, used)
-            if first == last:
-                return self._results[0], {first: describe(error)}
-        is_lower = F.col(STEP) <= (first + last) // 2
-        (lower, errors), (upper, more) = (self._evaluate(inputs.where(half), recipes) for half in (is_lower, ~is_lower))
-        return lower.unionByName(upper), errors | more
+        )
 
-    def _change_targets(self, due: DataFrame, before: DataFrame, results: DataFrame) -> DataFrame:
-        """Each step's target afterwards. A row that several result rows of a merge match ``clashes``."""
+    def _with_start(self, steps: DataFrame) -> DataFrame:
+        initial = self._initial.select("to_object", F.struct(*self._setup.measures).alias("start"))
+        return attach(steps, initial, ["to_object"])
+
+    def _needs(self, steps: DataFrame) -> DataFrame:
+        """The versions that each step reads, as its source or else as the target of its merge."""
+        is_import, kept = F.col("step_kind").isin(*IMPORTS), [STEP, "recipe", "is_source"]
+        source = F.when(~is_import, F.coalesce("from_object", "to_object"))
+        target = F.when(F.col("step_kind") == MERGE, F.col("to_object"))
+        objects = F.stack(F.lit(2), F.lit(True), source, F.lit(False), target).alias("is_source", "to_object")
+        read = self._with_versions(steps.select(STEP, "recipe", "flow_id", objects).dropna(subset=["to_object"]))
+        imported = steps.where(is_import).withColumn("is_source", F.lit(True)).select(*kept, _version("input", STEP))
+        return read.select(*kept, "version").union(imported)
+
+    def _with_versions(self, objects: DataFrame) -> DataFrame:
+        """Each row once per ``version`` that its ``to_object`` now consists of in its flow."""
+        key, origin = ["flow_id", "to_object"], F.when(F.col("step_kind") == MERGE, "merged").otherwise("result")
+        writes = self._agenda.where("writes").join(self._outcomes.where("error IS NULL"), "step_id", "left_semi")
+        fresh = writes.where(_starts_anew()).groupBy(*key).agg(F.max("position").alias("since"))
+        current = attach(writes, fresh, key).where("position >= coalesce(since, 0)")
+        stored = drop_listed(objects, fresh, key).select("*", _version("object", "to_object"))
+        return stored.unionByName(objects.join(current.select(*key, _version(origin, "step_id")), key))
+
+    def _merge(self, due: DataFrame, before: DataFrame, results: DataFrame) -> DataFrame:
+        """Each step's target afterwards. A row that several result rows match ``clashes``."""
         names = self._schema.names
-        settings = due.select(F.col("step_id").alias(STEP), "step_kind", "writes", "keys", "outputs")
+        settings = due.select(STEP, "keys", "outputs")
         parts = [F.when(F.array_contains("keys", name), F.col(name)).alias(name) for name in names]
         has_null = any_of(F.array_contains("keys", name) & F.isnull(name) for name in names)
-        match = F.when((F.col("step_kind") == MERGE) & ~has_null, F.to_json(F.struct(*parts)))
+        match = F.when(~has_null, F.to_json(F.struct(*parts)))
         before, results = (rows.join(settings, STEP).withColumn("match", match) for rows in (before, results))
         candidates, changes = (rows.where("match IS NOT NULL") for rows in (before, results))
 
@@ -202,28 +169,28 @@ class _Batch:
         )
         others = [
             before.where("match IS NULL"),
-            results.where("writes AND match IS NULL"),
+            results.where("match IS NULL"),
             drop_listed(changes, candidates, [STEP, "match"]),
         ]
-        return _union([updated, *others]).select(STEP, *names, "clashes")
+        return union_all([updated, *others]).select(STEP, *names, "clashes")
 
-    def _judge(self, due: DataFrame, inputs: DataFrame, results: DataFrame, after: DataFrame) -> DataFrame:
+    def _judge(self, due: DataFrame, inputs: DataFrame, results: DataFrame, left: DataFrame) -> DataFrame:
         """Per step that was due: its ``error``, or else its ``result_rows`` and the measures of its target."""
         measures = self._setup.measures
         counts = [
             inputs.groupBy(STEP).agg(F.count("*").alias("input_rows")),
             results.groupBy(STEP).agg(F.count("*").alias("result_rows")),
-            after.groupBy(STEP).agg(
-                F.count_if("clashes").alias("clashes"), *(value.alias(name) for name, value in measures.items())
-            ),
+            left.groupBy(STEP).agg(F.count_if("clashes").alias("clashes"), *self._measures),
         ]
         counted = due.withColumn(STEP, F.col("step_id"))
         for more in counts:
             counted = counted.join(more, STEP, "left").fillna(0, more.columns)
+        totals = {name: F.col(name) + F.coalesce(F.col("start")[name], F.lit(0)) for name in measures}
+        counted = counted.withColumns({name: totals[name].cast(counted.schema[name].dataType) for name in measures})
         kind, has_result = F.col("step_kind"), F.col("result_rows") > 0
         error = F.coalesce(
             "fault",
-            F.when(kind.isin(*IMPORTS) & (F.col("input_rows") > 0) & ~has_result, "The import has input but no result"),
+            F.when(kind.isin(*IMPORTS) & (F.col("input_rows") > 0) & ~has_result, NO_RESULT),
             F.when((kind == CHECK) & has_result, F.format_string("The check found %d rows", "result_rows")),
             F.when(F.col("clashes") > 0, F.format_string("Several rows match each of %d target rows", "clashes")),
         )
@@ -232,15 +199,16 @@ class _Batch:
 
     def _write_objects(self, reached: DataFrame) -> None:
         writers = reached.where("writes AND state = 'success'")
-        last = writers.groupBy("flow_run_id", F.col("to_object").alias("object_alias")).agg(
-            F.max_by("step_run_id", "position").alias("step_run_id"), _version("step", F.max_by("step_id", "position"))
+        last = writers.groupBy("flow_id", "to_object", "flow_run_id").agg(
+            F.max_by("step_run_id", "position").alias("step_run_id")
         )
-        rows = _union(self._versions).join(last, "version").drop("version")
+        parts = self._with_versions(last).withColumnRenamed("to_object", "object_alias")
+        rows = union_all(self._versions).join(parts, "version").drop("version", "flow_id")
         self._setup.warehouse.table("changed_objects").append(rows)
 
     def _write_exports(self, reached: DataFrame) -> None:
         steps = reached.select(F.col("step_id").alias(STEP), "step_run_id")
-        records = _union(self._results).where("record IS NOT NULL").join(steps, STEP).select("step_run_id", "record")
+        records = union_all(self._results).where("record IS NOT NULL").join(steps, STEP).select("step_run_id", "record")
         records.write.partitionBy("step_run_id").text(self._setup.warehouse.new_folder("object_exports"))
 
     def _write_log(self, reached: DataFrame) -> None:
@@ -252,9 +220,9 @@ class _Batch:
         log.note_all(failed.selectExpr(*ids, "error AS message", "'ERROR' AS message_type", "1 AS count_errors"))
 
 
-def _version(origin: str, name: Column | str) -> Column:
-    return F.concat(F.lit(f"{origin}:"), name).alias("version")
+def _starts_anew() -> Column:
+    return F.col("replaces") | (F.col("step_kind") == MERGE)
 
 
-def _union(parts: Sequence[DataFrame]) -> DataFrame:
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+def _version(origin: Column | str, name: Column | str) -> Column:
+    return F.concat(F.lit(origin), F.lit(":"), name).alias("version")

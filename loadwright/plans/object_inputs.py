@@ -1,5 +1,6 @@
 """What import steps on objects read: the messages and workbooks that reached the endpoints of their flow."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -31,23 +32,18 @@ class Landed:
 
         A message or file is parsed once, however many steps read it.
         """
-        records = self._records(self._readers(steps, "json_import", "service_id"), sorted(json_properties) or ["none"])
+        records = self._records(self._readers(steps, "json_import", "service_id"), json_properties)
         rows = records.unionByName(self._sheet_rows(self._readers(steps, "sheet_import", "endpoint_id")))
-        return rows.select("step_id", *(_fill(column).alias(column.name) for column in objects))
+        return rows.select("step_id", *filled_columns(objects))
 
     def _readers(self, steps: DataFrame, kind: str, link: str) -> DataFrame:
         links = self.endpoints.select("flow_id", link).distinct()
         return steps.where(F.col("step_kind") == kind).join(links, "flow_id").select("step_id", "properties", link)
 
-    def _records(self, readers: DataFrame, names: list[str]) -> DataFrame:
-        """A schema cannot declare two names that differ only in case, so further spellings are looked up singly."""
-        declared = {name.lower(): name for name in names}.values()
-        record = RecordSchema({"x-object-alias": "objects", "properties": dict.fromkeys(declared, {})})
+    def _records(self, readers: DataFrame, names: set[str]) -> DataFrame:
         messages = keep_listed(spread(self.messages), readers, ["service_id"])
-        records = read_records(messages, self.envelope.with_record(record), ["service_id"])
-        texts = {name: F.col("raw")[name] if name in declared else J.text_at(F.col("record"), name) for name in names}
-        cells = _cells({name: (text, F.lit(False)) for name, text in texts.items()})
-        return records.select("service_id", cells).join(readers, "service_id").drop("service_id")
+        records = message_cells(messages, self.envelope, names, ["service_id"]).where("row_no IS NOT NULL")
+        return records.select("service_id", "cells").join(readers, "service_id").drop("service_id")
 
     def _sheet_rows(self, readers: DataFrame) -> DataFrame:
         files = read_workbooks(keep_listed(spread(self.uploads), readers, ["endpoint_id"]), self.sheet, ["endpoint_id"])
@@ -57,6 +53,25 @@ class Landed:
         return valid.select("endpoint_id", cells).join(readers, "endpoint_id").drop("endpoint_id")
 
 
+def message_cells(messages: DataFrame, envelope: MessageSchema, properties: set[str], keep: Sequence[str]) -> DataFrame:
+    """Each record with the texts of these properties as ``cells``, and a row for each message without records.
+
+    A schema cannot declare two names that differ only in case, so further spellings are looked up singly.
+    """
+    names = sorted(properties) or ["none"]
+    declared = {name.lower(): name for name in names}.values()
+    record = RecordSchema({"x-object-alias": "objects", "properties": dict.fromkeys(declared, {})})
+    records = read_records(messages, envelope.with_record(record), keep, outer=True)
+    texts = {name: F.col("raw")[name] if name in declared else J.text_at(F.col("record"), name) for name in names}
+    cells = _cells({name: (text, F.lit(False)) for name, text in texts.items()})
+    return records.select(*keep, "row_no", "problem", cells)
+
+
+def filled_columns(objects: StructType) -> list[Column]:
+    """The object columns, each from the one of a row's ``cells`` that its ``properties`` name."""
+    return [_fill(column).alias(column.name) for column in objects]
+
+
 def _cells(found: dict[str, tuple[Column, Column]]) -> Column:
     cells = [F.struct(text.alias("text"), is_numeric.alias("is_numeric")) for text, is_numeric in found.values()]
     return F.map_from_arrays(F.lit(list(found)), F.array(*cells)).alias("cells")

@@ -7,16 +7,22 @@ import json
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial, reduce
 from typing import Any
 
+import pyarrow as pa
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from loadwright.errors import ConfigurationError, require_choice
+from loadwright import storage
+from loadwright.errors import ConfigurationError, describe, require_choice
 from loadwright.functions.expressions import quoted, sql_arguments
 from loadwright.operators.lookups import Lookup, look_up
 from loadwright.operators.mapping import Params
+from loadwright.sources.tables import Warehouse
 
 STEP = "_step"
 
@@ -24,9 +30,18 @@ IMPORTS = ("json_import", "sheet_import")
 APPENDS = (*IMPORTS, "transfer", "sql")
 MERGE, CHECK, EXPORT = "merge", "check", "json_export"
 
-_PARAMETER = re.compile(r"('?)\[#~parameter:(\w+)#\]\1")
+NO_TARGET, NO_RESULT = "The step has no target object", "The import has input but no result"
+
+_PARAMETER = re.compile(r"\[#~parameter:(\w+)#\]")
+_STRING_LITERAL = re.compile(r"""(\b[rR])?(['"])((?(1).*?|(?:\\.|\2\2|(?!\2).)*))\2""", re.DOTALL)
 _WINDOW_FUNCTION = re.compile(r"\bOVER\s*\(", re.IGNORECASE)
 _LOOKUP_KEYS = {"from", "table", "match", "take", "to"}
+_RECIPE_COLUMNS = """
+    recipe string, fault string, writes boolean, replaces boolean, keys array<string>, outputs array<string>,
+    properties map<string,string>
+"""
+# The SQL states of errors that values cause, such as an overflow, and of those that a formula raises itself.
+_DATA_ERRORS = ("22", "P0001")
 
 
 def _is_names(value: Any) -> bool:
@@ -87,7 +102,7 @@ class Recipe:
             raise ConfigurationError(f"Objects have no columns {unknown}")
         if kind == MERGE and not (recipe.keys and set(recipe.keys) <= set(written)):
             raise ConfigurationError("A merge needs keys that are among its columns")
-        if any(map(_WINDOW_FUNCTION.search, (recipe.columns or {}).values())):
+        if any(_WINDOW_FUNCTION.search(_STRING_LITERAL.sub("", sql)) for sql in (recipe.columns or {}).values()):
             raise ConfigurationError("A formula sees one row or group, and cannot use a window")
         return recipe
 
@@ -108,11 +123,11 @@ class Recipe:
             master, matches = masters(lookup["table"]), {lookup["from"]: lookup["match"]}
             rows = look_up(rows, Lookup(lookup["to"], master, matches, lookup["take"], lookup["to"]))
         formulas = self.columns or {name: quoted(name) for name in self.outputs(objects.names)}
-        selected = [STEP, *(f"({formula}) AS {quoted(name)}" for name, formula in formulas.items())]
+        selected = [STEP, *(f"({_with_markers(formula)}) AS {quoted(name)}" for name, formula in formulas.items())]
         grouping = "" if self.group_by is None else "GROUP BY " + ", ".join(map(quoted, [STEP, *self.group_by]))
-        clauses = [f"SELECT {', '.join(selected)} FROM ", f" AS source WHERE ({self.where}) {grouping}"]
+        clauses = [f"SELECT {', '.join(selected)} FROM ", f" AS source WHERE ({_with_markers(self.where)}) {grouping}"]
         query = "{rows}".join(clause.replace("{", "{{").replace("}", "}}") for clause in clauses)
-        result = rows.sparkSession.sql(_PARAMETER.sub(r":\2", query), sql_arguments(params), rows=rows)
+        result = rows.sparkSession.sql(query, sql_arguments(params), rows=rows)
 
         def typed(name: str) -> Column:
             value = F.col(quoted(name))
@@ -122,3 +137,95 @@ class Recipe:
             record = F.to_json(F.struct(*map(typed, formulas)), {"ignoreNullFields": "false"})
             return result.select(STEP, record.alias("record"))
         return result.select(STEP, *map(typed, formulas if self.writes else ()))
+
+
+class RecipeBook:
+    """The distinct recipes of some steps. Their lookups may use the tables named in ``masters``."""
+
+    def __init__(
+        self, warehouse: Warehouse, objects: StructType, masters: Sequence[str], params: Params, store: storage.Store
+    ):
+        self._warehouse, self._masters, self._params, self._store = warehouse, masters, params, store
+        self.objects, self.recipes = objects, {}
+        self.no_rows = warehouse.spark.createDataFrame([], f"{STEP} bigint, {objects.toDDL()}").limit(0)
+        self.no_results = self.no_rows.withColumn("record", F.lit(""))
+
+    @property
+    def json_properties(self) -> set[str]:
+        importing = [recipe for recipe in self.recipes.values() if recipe.kind == "json_import"]
+        return {name for recipe in importing for name in recipe.properties.values()}
+
+    def compile(self, steps: DataFrame) -> DataFrame:
+        """Check each distinct configuration once. A row per recipe says what it writes, or has its ``fault``."""
+        described = []
+        for name, kind, config in steps.select("recipe", "step_kind", "step_config").distinct().collect():
+            try:
+                recipe = Recipe.parse(kind, config, self.objects.names)
+                self._apply(recipe, self.no_rows)
+            except (ConfigurationError, AnalysisException) as error:
+                described.append({"recipe": name, "fault": describe(error)})
+                continue
+            self.recipes[name] = recipe
+            described.append(
+                {
+                    "recipe": name,
+                    "writes": recipe.writes,
+                    "replaces": recipe.replace and kind in APPENDS,
+                    "keys": recipe.keys,
+                    "outputs": recipe.outputs(self.objects.names),
+                    "properties": recipe.properties,
+                }
+            )
+        schema = StructType.fromDDL(_RECIPE_COLUMNS)
+        return steps.sparkSession.createDataFrame(pa.Table.from_pylist(described, to_arrow_schema(schema)), schema)
+
+    def _apply(self, recipe: Recipe, rows: DataFrame) -> DataFrame:
+        def master(name: str) -> DataFrame:
+            require_choice("lookup table", name, self._masters)
+            return self._warehouse.read(name)
+
+        return recipe.apply(rows, self.objects, master, self._params)
+
+    def evaluate(self, inputs: DataFrame, recipes: Sequence[str]) -> tuple[DataFrame, dict[int, str]]:
+        """The steps' results. If a formula fails on some value, the steps are halved until the culprits stand alone."""
+        parts = [
+            self._apply(self.recipes[name], inputs.where(F.col("recipe") == name).select(self.no_rows.columns))
+            for name in recipes
+        ]
+        try:
+            return self._store(union_all([self.no_results, *parts]).hint("rebalance")), {}
+        except PySparkException as error:
+            if not (error.getSqlState() or "").startswith(_DATA_ERRORS):
+                raise
+            first, last, used = inputs.agg(F.min(STEP), F.max(STEP), F.collect_set("recipe")).first()
+            if len(used) < len(recipes):
+                return self.evaluate(inputs, used)
+            if first == last:
+                return self.no_results, {first: describe(error)}
+        is_lower = F.col(STEP) <= (first + last) // 2
+        (lower, errors), (upper, more) = (self.evaluate(inputs.where(half), recipes) for half in (is_lower, ~is_lower))
+        return lower.unionByName(upper), errors | more
+
+
+def recipe_name() -> Column:
+    """What steps of one ``step_kind`` and ``step_config`` share."""
+    return F.md5(F.to_json(F.struct("step_kind", "step_config")))
+
+
+def union_all(parts: Sequence[DataFrame]) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
+def _with_markers(sql: str) -> str:
+    """Spark binds nothing inside a string literal, so one with more than a parameter is joined from its pieces."""
+
+    def joined(literal: re.Match) -> str:
+        raw, quote, pieces = literal[1] or "", literal[2], _PARAMETER.split(literal[3])
+        if len(pieces) == 1:
+            return literal[0]
+        if _PARAMETER.fullmatch(literal[3]):
+            return literal[3]
+        parts = (f"string(:{piece})" if at % 2 else f"{raw}{quote}{piece}{quote}" for at, piece in enumerate(pieces))
+        return f"concat({', '.join(parts)})"
+
+    return _PARAMETER.sub(r":\1", _STRING_LITERAL.sub(joined, sql))

@@ -77,23 +77,25 @@ class RunLog:
         """Log the state of a step run. A later entry for the same run takes the place of an earlier one."""
         self._runs.add({**STEP_RUN_DEFAULTS, **entry}, entry["flow_id"])
 
-    def record_all(self, entries: DataFrame) -> None:
-        """Log finished step runs that Spark has computed.
+    def record_all(self, entries: DataFrame, token: str | None = None) -> None:
+        """Log finished step runs that Spark has computed, unless some have been logged with this ``token``.
 
         Without a ``step_run_id``, no two may be of one run and step.
         """
         now = utc_now()
         if "step_run_id" not in entries.columns:
             entries = entries.withColumn("step_run_id", F.xxhash64(F.lit(random_id()), "flow_run_id", "step_id"))
-        self._runs.add_all(entries, {**STEP_RUN_DEFAULTS, "start_time": now, "end_time": now})
+        self._runs.add_all(entries, {**STEP_RUN_DEFAULTS, "start_time": now, "end_time": now}, token)
 
     def note(self, note: Mapping[str, Any]) -> None:
-        self._notes.add({**NOTE_DEFAULTS, "note_id": random_id(), "created_on": utc_now(), **note})
+        """Log a note, unless one with its ``note_id`` has been."""
+        note = {**NOTE_DEFAULTS, "note_id": random_id(), "created_on": utc_now(), **note}
+        self._notes.add(note, name=str(note["note_id"]))
 
-    def note_all(self, notes: DataFrame) -> None:
-        """Log notes that Spark has computed. Their ids are derived from their content, so they must differ."""
+    def note_all(self, notes: DataFrame, token: str | None = None) -> None:
+        """Log computed notes, once per ``token``. Their ids are derived from their content, so they must differ."""
         identified = notes.withColumn("note_id", F.xxhash64(F.lit(random_id()), F.to_json(F.struct("*"))))
-        self._notes.add_all(identified, {**NOTE_DEFAULTS, "created_on": utc_now()})
+        self._notes.add_all(identified, {**NOTE_DEFAULTS, "created_on": utc_now()}, token)
 
     def step_runs(self) -> DataFrame:
         """The current state of every step run."""
@@ -151,13 +153,14 @@ class _Journal:
         self._batches = warehouse.table(f"{name}_batches")
         self._entries = warehouse.folder(f"{name}_entries")
 
-    def add(self, entry: Mapping[str, Any], flow_id: int | None = None) -> None:
-        text = json.dumps(entry, default=datetime.isoformat)
-        storage.create_file(self._spark, f"{self._folder(flow_id)}/{uuid.uuid4().hex}.json", text + "\n")
+    def add(self, entry: Mapping[str, Any], flow_id: int | None = None, name: str | None = None) -> None:
+        path = f"{self._folder(flow_id)}/{name or uuid.uuid4().hex}.json"
+        if not (name and storage.exists(self._spark, path)):
+            storage.create_file(self._spark, path, json.dumps(entry, default=datetime.isoformat) + "\n")
 
-    def add_all(self, rows: DataFrame, defaults: Mapping[str, Any]) -> None:
+    def add_all(self, rows: DataFrame, defaults: Mapping[str, Any], token: str | None) -> None:
         values = {name: literal(value) for name, value in defaults.items() if name not in rows.columns}
-        self._batches.append(conform(rows, StructType.fromDDL(self._columns), values))
+        self._batches.append(conform(rows, StructType.fromDDL(self._columns), values), token)
 
     def has_entries(self, flow_id: int | None = None) -> bool:
         return storage.exists(self._spark, self._folder(flow_id))

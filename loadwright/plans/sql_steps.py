@@ -21,11 +21,12 @@ from loadwright.errors import StepFailed
 from loadwright.functions.aggregates import sorted_list
 from loadwright.functions.expressions import Expression, sql_arguments
 from loadwright.operators.assertions import Assertion, evaluate_view, find_hits
-from loadwright.operators.loads import ACTION, INSERTED, KEPT, UPDATED
+from loadwright.operators.loads import ACTION, INSERTED, UPDATED
 from loadwright.operators.mapping import apply_mappers
 from loadwright.plans.flow import RunContext, StepResult
 from loadwright.plans.load_modes import LoadMode
 from loadwright.plans.table_steps import ReadingStep, written_result
+from loadwright.session import concurrently
 from loadwright.sources.tables import APPENDED, FULL, Written
 
 _INSERT_TARGET = re.compile(
@@ -87,7 +88,8 @@ class SqlChanges(SqlStep):
     """Apply ``changes`` to ``target`` in order, all of them or none, and report the rows that they affected.
 
     Each query reads as ``IDENTIFIER(:target)`` what the changes before it have left. The rows that it inserts or
-    updates are stamped with the run ids, unless it selects those itself.
+    updates are stamped with the run ids, unless it selects those itself. Between changes only the rows that they
+    concern are stored. The target is written once, and stays partitioned as it was.
     """
 
     changes: Sequence[Change]
@@ -96,19 +98,20 @@ class SqlChanges(SqlStep):
     def run(self, run: RunContext) -> StepResult:
         table = run.warehouse.table(self.target)
         state, totals = table.read(), Counter()
-        before = size = state.count()
-        actions = F.struct(*(F.count_if(F.col(ACTION) == action).alias(action) for action in (KEPT, UPDATED, INSERTED)))
-        with self.bound(run) as bindings:
+        actions = F.struct(*(F.count_if(F.col(ACTION) == action).alias(action) for action in (UPDATED, INSERTED)))
+        with self.bound(run) as bindings, storage.scratch_space(run.spark) as store:
             for change in self.changes:
                 with run.views({"target": state}) as current:
                     rows = run.spark.sql(change.sql, sql_arguments({**bindings, **current}))
                 stamps = {name: value for name, value in run.stamps(table).items() if name not in rows.columns}
-                changed = change.mode.next_state(state, rows.withColumns({**stamps, **change.mode.arrival()}))
-                changed, counts = storage.materialize_measured(changed, actions)
-                state, size = changed.drop(ACTION), sum(counts)
+                rows = store(rows.withColumns({**stamps, **change.mode.arrival()}))
+                concerned, others = change.mode.split(state, rows)
+                changed, counts = storage.measured(store, change.mode.next_state(concerned, rows), actions)
+                state = others.unionByName(changed.drop(ACTION))
                 totals.update(counts.asDict())
-        table.replace(state)
-        written = Written(size, totals[INSERTED], totals[UPDATED], deleted=before + totals[INSERTED] - size)
+            stored, before = concurrently(run.spark, lambda: table.replace(state), table.read().count)
+        deleted = before + totals[INSERTED] - stored.rows
+        written = Written(stored.rows, totals[INSERTED], totals[UPDATED], deleted)
         return written_result(written, bindings["current_mark"])
 
 

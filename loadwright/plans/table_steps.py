@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from loadwright import storage
 from loadwright.errors import ConfigurationError
-from loadwright.functions.expressions import Expression, expression, literal, quoted
+from loadwright.functions.expressions import Expression, expression, holds, literal, quoted
 from loadwright.operators import loads
+from loadwright.operators.group_functions import apply_per_group
 from loadwright.operators.lookups import LOOKUP_FAULT, Lookup, look_up
 from loadwright.operators.mapping import Filter, filter_rows, map_columns, normalize_blanks
 from loadwright.operators.ordering import Order, page_rows
 from loadwright.plans.flow import RunContext, Source, Step, StepResult
 from loadwright.plans.increments import Increment
-from loadwright.plans.load_modes import Append, InsertIgnore, LoadMode, Overwrite
+from loadwright.plans.load_modes import Append, InsertIgnore, KeyedMode, LoadMode, Overwrite
+from loadwright.plans.partition_loads import Partitioning
+from loadwright.plans.run_log import utc_now
 from loadwright.session import concurrently
 from loadwright.sources.calendar import calendar_days
 from loadwright.sources.database import Database
@@ -65,6 +68,9 @@ class Load(ReadingStep):
     apply. ``lookups`` follow: each has the arguments of a ``Lookup``, with a table's name as ``master``, and its fault
     fails the step. With ``aggregates``, the rows are then grouped by ``group_by``. ``columns`` maps target columns to
     formulas, lists columns to take as they are, or is ``None`` for all.
+
+    With a ``partitioning``, a keyed mode rewrites only the partitions that it changes, and ``<target>_partitions`` gets
+    a row for each of them.
     """
 
     target: str
@@ -74,11 +80,14 @@ class Load(ReadingStep):
     aggregates: Mapping[str, Expression] = field(default_factory=dict)
     sort_by: Order = ()
     lookups: Sequence[Mapping[str, Any]] = ()
+    partitioning: Partitioning | None = None
 
     def __post_init__(self):
         _refuse_empty(self.columns)
         if self.sort_by and self.increment:
             raise ConfigurationError("A page of an increment would leave rows behind its mark")
+        if self.partitioning and not isinstance(self.mode, KeyedMode):
+            raise ConfigurationError("Only a mode that matches on keys can tell which partitions it changes")
 
     def run(self, run: RunContext) -> StepResult:
         rows, mark = self.read(run)
@@ -86,7 +95,7 @@ class Load(ReadingStep):
 
     def read(self, run: RunContext) -> tuple[DataFrame, str | None]:
         rows, mark = super().read(run)
-        return page_rows(rows, self.sort_by, *run.page) if self.sort_by else rows, mark
+        return page_rows(rows, self.sort_by, *run.page, ordered=False) if self.sort_by else rows, mark
 
     def write(self, run: RunContext, rows: DataFrame) -> Written:
         for declared in self.lookups:
@@ -100,6 +109,11 @@ class Load(ReadingStep):
         table = run.warehouse.table(self.target)
         mapping = {**_stamped_mapping(run, rows, self.columns, table), **self.mode.arrival()}
         mapped = map_columns(rows, mapping, run.bindings)
+        if self.partitioning:
+            written, partitions = self.partitioning.load(table, mapped, self.mode)
+            facts = {**run.stamps(), "loaded_on": literal(utc_now())}
+            table.companion("partitions").append(partitions.coalesce(1).withColumns(facts), widen=True)
+            return written
         if run.last_run.mark is not None and self._matches_rows:
             if not is_broadcastable(table.read(like=mapped)):
                 # Spark takes a filtered table to be as large as the whole. Once the increment is stored it sees its
@@ -203,6 +217,36 @@ class Custom(ReadingStep):
         return written_result(self.mode.write(table, output), mark)
 
 
+@dataclass(frozen=True, kw_only=True)
+class GroupFunction(ReadingStep):
+    """Load what a user's table ``function`` makes of each group's rows in order; see ``apply_per_group``.
+
+    ``arguments`` names the parameters that the function gets after its rows. Rows that do not meet ``applies_to`` pass
+    it by unshuffled: they take the columns in ``otherwise``, keep their own of those that it ``returns``, and are null
+    in the rest. That suits rows without a key, which would be one large group.
+    """
+
+    target: str
+    function: type
+    returns: str
+    group_by: Sequence[str]
+    sort_by: Order = ()
+    arguments: Sequence[str] = ()
+    applies_to: Expression = "true"
+    otherwise: Mapping[str, Expression] = field(default_factory=dict)
+    mode: LoadMode = Append()
+
+    def run(self, run: RunContext) -> StepResult:
+        (rows, mark), applies = self.read(run), holds(self.applies_to)
+        values = [literal(run.bindings[name]) for name in self.arguments]
+        output = apply_per_group(rows.where(applies), self.function, self.returns, self.group_by, self.sort_by, *values)
+        others = rows.where(~applies).withColumns({name: expression(value) for name, value in self.otherwise.items()})
+        others = loads.conform(others.drop(*set(rows.columns) - set(output.columns)), output.schema)
+        table = run.warehouse.table(self.target)
+        result = output.unionByName(others).withColumns({**run.stamps(table), **self.mode.arrival()})
+        return written_result(self.mode.write(table, result), mark)
+
+
 def written_result(written: Written, mark: str | None = None) -> StepResult:
     writes = written.inserted + written.updated
     counters = {"writes": writes, "creates": written.inserted, "updates": written.updated, "deletes": written.deleted}

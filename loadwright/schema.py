@@ -207,10 +207,11 @@ def holds_records(definition: Mapping[str, Any]) -> bool:
 
 
 class ApiDocument:
-    """The named schemas under ``components.schemas`` of an OpenAPI document."""
+    """The named schemas under ``components.schemas`` of an OpenAPI document, and the parameters of its paths."""
 
     def __init__(self, document: Mapping[str, Any]):
         self._schemas = document.get("components", {}).get("schemas", {})
+        self._paths = document.get("paths", {})
 
     @classmethod
     def load(cls, path: str | Path) -> "ApiDocument":
@@ -225,6 +226,14 @@ class ApiDocument:
         """A schema with every ``$ref`` replaced. Keywords beside a ``$ref`` override those that it brings."""
         return self._expand(definition, ())
 
+    def parameters(self, path: str, method: str) -> list[dict[str, Any]]:
+        """The parameters of an operation, with those that its path declares for all methods."""
+        declared = self._paths.get(path, {})
+        if method not in declared:
+            raise ConfigurationError(f"The API document has no operation '{method} {path}'")
+        listed = self._expand([*declared.get("parameters", ()), *declared[method].get("parameters", ())], ())
+        return list({(parameter["in"], parameter["name"]): parameter for parameter in listed}.values())
+
     def record(self, name: str) -> RecordSchema:
         return RecordSchema(self.definition(name))
 
@@ -232,6 +241,8 @@ class ApiDocument:
         return MessageSchema(self.definition(name))
 
     def _expand(self, value: Any, trail: tuple[str, ...]) -> Any:
+        if isinstance(value, list):
+            return [self._expand(inner, trail) for inner in value]
         if not isinstance(value, Mapping):
             return value
         own = {key: self._expand(inner, trail) for key, inner in value.items() if key != "$ref"}

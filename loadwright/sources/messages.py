@@ -17,6 +17,8 @@ from loadwright.functions.json_merge import merge_fragments
 from loadwright.schema import MessageSchema, Property
 
 JSON_MEDIA_TYPE = "application/json"
+# The problems of bodies that may be valid JSON, but that Spark's parser cannot read.
+BEYOND_LIMITS = ("too_deep", "name_too_long")
 
 
 def is_json() -> Column:
@@ -95,10 +97,7 @@ def property_text(node: Column, prop: Property, written: Column) -> Column:
     An array becomes a list delimited by ``x-list-delimiter``, or under ``x-list-format: json`` its JSON text
     without the outer brackets. An array or object where none is declared stays as it was ``written``.
     """
-
-    def text(value: Column, as_written: Column) -> Column:
-        return F.when(J.is_container(value), as_written).otherwise(J.scalar_text(value))
-
+    text = J.text_as_written
     if prop.json_type == "object":
         return F.when(J.is_object(node), J.to_json(node)).otherwise(text(node, written))
     if prop.json_type != "array":
@@ -152,9 +151,7 @@ def _written_records(schema: MessageSchema, fragments: bool) -> Column:
         of_array = F.transform(F.reverse(spelling.elements(text)), of_object)
         return F.flatten(F.when(text.startswith("["), of_array).otherwise(F.transform(of_object(text), spliced)))
 
-    body = named = F.btrim("http_body", F.lit(" \t\n\r"))
-    for name in schema.path:
-        named = spelling.value_of(spelling.members(named), name)
+    body, named = spelling.at(F.col("http_body")), spelling.at(F.col("http_body"), *schema.path)
     content = F.when(F.col("body_shape").startswith("named_"), named).otherwise(body)
     records = let(content, lambda text: F.when(text.startswith("["), spelling.elements(text)).otherwise(F.array(text)))
     return F.when(F.exists("nodes", is_needed), F.zip_with(records, "nodes", if_needed)).otherwise(F.array())

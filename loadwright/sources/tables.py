@@ -25,7 +25,8 @@ from loadwright.errors import ConfigurationError, LoadwrightError
 from loadwright.functions.expressions import quoted
 from loadwright.operators.loads import ACTION, INSERTED, KEPT, UPDATED, conform
 
-FULL, APPENDED = "full", "appended"
+# A swapped part takes the place of the partitions that it has a folder for.
+FULL, APPENDED, SWAPPED = "full", "appended", "swapped"
 TABLE_NAME = re.compile(r"[^\W_][\w.-]*")
 # Below this, a core's share of a scan may well be less than one Parquet row group, which cannot be split.
 BYTES_PER_CORE = 32 * 2**20
@@ -53,6 +54,10 @@ class Part(NamedTuple):
     def marker(self) -> str:
         return "-".join(self)
 
+    @property
+    def partitions(self) -> list[str]:
+        return self.folder.split(".")[1:]
+
 
 class Table:
     """A stored table. Until its first full write it rests on ``initial`` rows, which are never changed.
@@ -86,6 +91,9 @@ class Table:
         parts = self._parts()
         if not parts:
             return self.read().withColumn(ACTION, F.lit(KEPT))
+        if parts[-1].kind == SWAPPED:
+            is_latest = F.input_file_name().contains(parts[-1].folder.partition(".")[0])
+            return self._scan(_current(parts)[0]).withColumn(ACTION, F.when(is_latest, F.col(ACTION)).otherwise(KEPT))
         latest = self._scan(parts[-1:])
         if ACTION not in latest.columns:
             latest = latest.withColumn(ACTION, F.lit(INSERTED))
@@ -95,8 +103,12 @@ class Table:
         return before.withColumn(ACTION, F.lit(KEPT)).unionByName(latest, allowMissingColumns=True)
 
     def replace(self, rows: DataFrame, *, partition_by: Sequence[str] = ()) -> Written:
-        """Make ``rows``, which may be derived from this table, its whole content."""
-        return self._write(rows, FULL, "load", partition_by)
+        """Make ``rows``, which may be derived from this table, its whole content.
+
+        Without ``partition_by``, the table stays partitioned as its last write was.
+        """
+        inherited = [name for part in self._parts()[-1:] for name in part.partitions if name in rows.columns]
+        return self._write(rows, FULL, "load", partition_by or inherited)
 
     def append(
         self, rows: DataFrame, token: str | None = None, *, widen: bool = False, partition_by: Sequence[str] = ()
@@ -133,20 +145,33 @@ class Table:
         return self._warehouse.table(f"{self.name}_{purpose}")
 
     def superseded_paths(self) -> list[str]:
-        """The folders of parts that a later full write has replaced. Once their readers are done, they can go."""
+        """The folders that later writes have replaced. Once their readers are done, they can go."""
         parts = self._parts()
         full, _ = _current(parts)
-        return [f"{self.path}/{part.folder}" for part in parts[: parts.index(full)]] if full else []
+        replaced = [f"{self.path}/{part.folder}" for part in parts[: parts.index(full[0])]] if full else []
+        folders = list(self._folders(full)) if full[1:] else []
+        return replaced + sorted({path for _, path in folders} - set(dict(folders).values()))
+
+    def partition_paths(self) -> dict[str, str]:
+        """Where each partition lies now, by the name of its folder. Rows appended since are not among them."""
+        return dict(self._folders(_current(self._parts())[0]))
+
+    def layout_token(self) -> str | None:
+        """The token of the last write, unless that was an append."""
+        return next((part.token for part in self._parts()[-1:] if part.kind != APPENDED), None)
+
+    def tokens(self) -> list[str]:
+        """Those of all writes, oldest first."""
+        return [part.token for part in self._parts()]
 
     def has_applied(self, token: str) -> bool:
-        return any(part.token == token for part in self._parts())
+        return token in self.tokens()
 
     def appends_since_replace(self) -> int:
         return len(_current(self._parts())[1])
 
     def _write(self, rows: DataFrame, kind: str, token: str, partition_by: Sequence[str]) -> Written:
-        if any(dict(rows.dtypes).get(name) == "string" for name in partition_by):
-            raise ConfigurationError("Folder names cannot tell empty text from null; partition by ids or dates")
+        require_folder_safe(rows, partition_by)
         action = ACTION if ACTION in rows.columns else f"'{INSERTED}'"
         measures = [F.expr(f"count_if({action} = '{name}') AS {name}") for name in (INSERTED, UPDATED)]
         counts = Observation()
@@ -160,7 +185,7 @@ class Table:
 
     def _assemble(self, parts: list[Part]) -> DataFrame | None:
         full, appended = _current(parts)
-        base = _without_load_details(self._scan([full])) if full else self._initial
+        base = _without_load_details(self._scan(full)) if full else self._initial
         if not appended:
             return base
         added = _without_load_details(self._scan(appended))
@@ -172,15 +197,27 @@ class Table:
             declared = storage.read_file(self.spark, f"{self._markers}/{latest.marker}")
             self._schemas[latest] = StructType.fromJson(json.loads(declared))
         schema = self._schemas[latest]
+        columns = list(map(quoted, schema.names))
+        reader = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
+        if latest.kind == SWAPPED:
+            current = dict(self._folders(parts)).values() or [f"{self.path}/{latest.folder}"]
+            return reader.option("basePath", self.path).parquet(*current).select(*columns)
         by_layout = defaultdict(list)
         for part in parts:
             by_layout[part.folder.partition(".")[2]].append(f"{self.path}/{part.folder}")
         # Spark finds partition folders only among parts that are all laid out alike, and puts their columns last.
-        reader = self.spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
         scans = [reader.parquet(*paths) for paths in by_layout.values()]
-        return scans[0] if not any(by_layout) else reduce(DataFrame.unionByName, scans).select(
-            *map(quoted, schema.names)
-        )
+        return scans[0] if not any(by_layout) else reduce(DataFrame.unionByName, scans).select(*columns)
+
+    def _folders(self, parts: list[Part]) -> Iterator[tuple[str, str]]:
+        """The name and path of every partition in these parts, oldest first."""
+        for part in parts:
+            root = f"{self.path}/{part.folder}"
+            paths = [root]
+            for _ in part.partitions:
+                paths = [f"{path}/{name}" for path in paths for name in storage.list_names(self.spark, path)]
+                paths = [path for path in paths if "=" in path.rpartition("/")[2]]
+            yield from ((path.removeprefix(f"{root}/"), path) for path in paths)
 
 
 class Warehouse:
@@ -233,6 +270,11 @@ def parquet_inputs(spark: SparkSession, folder: str, schemas: Mapping[str, str]
     return initial_rows
 
 
+def require_folder_safe(rows: DataFrame, partition_by: Sequence[str]) -> None:
+    if any(dict(rows.dtypes).get(name) == "string" for name in partition_by):
+        raise ConfigurationError("Folder names cannot tell empty text from null; partition by ids or dates")
+
+
 def is_broadcastable(rows: DataFrame) -> bool:
     """Whether Spark's own estimate of ``rows`` is within the session's broadcast threshold."""
     estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
@@ -254,10 +296,11 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism) if is_small(scan) else scan
 
 
-def _current(parts: list[Part]) -> tuple[Part | None, list[Part]]:
-    """The latest full part, if any, and the parts appended after it."""
-    start = max((index + 1 for index, part in enumerate(parts) if part.kind == FULL), default=0)
-    return parts[start - 1] if start else None, parts[start:]
+def _current(parts: list[Part]) -> tuple[list[Part], list[Part]]:
+    """The latest full part, if any, with the parts swapped into it; and the parts appended after those."""
+    start = max((index for index, part in enumerate(parts) if part.kind == FULL), default=0)
+    appended = [part for part in parts[start:] if part.kind == APPENDED]
+    return parts[start : len(parts) - len(appended)], appended
 
 
 def _without_load_details(rows: DataFrame) -> DataFrame:

@@ -14,10 +14,12 @@ from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
 
 from loadwright.errors import ConfigurationError
-from loadwright.functions.convert import convert, is_unacceptable, serial_to_date, serial_to_time
+from loadwright.functions import json_nodes as J
+from loadwright.functions.convert import ISO_DATE, convert, is_unacceptable, serial_to_date, serial_to_time
 from loadwright.functions.expressions import labels_where
 from loadwright.functions.identity import identity_key
-from loadwright.operators.joins import keep_listed
+from loadwright.functions.json_schema import ANNOTATIONS, violations
+from loadwright.operators.joins import attach, keep_listed
 from loadwright.schema import Property, RecordSchema
 from loadwright.sources import xlsx
 
@@ -26,13 +28,15 @@ cloudpickle.register_pickle_by_value(xlsx)
 
 LOADED = "loaded"
 
+_CHECKED_BY_CONVERSION = ("type", "format", "enum", *ANNOTATIONS)
+
 
 def read_workbooks(
     files: DataFrame, schema: RecordSchema, keep: Sequence[str], content: str = "file_content", first_row: int = 2
 ) -> DataFrame:
     """One row per sheet row from ``first_row`` on that has a declared cell, with its file's ``keep`` columns and these:
 
-    - ``row_no``, and the headers of its invalid cells as ``faults``;
+    - ``row_no``, and as ``faults`` the headers of the cells that do not convert or break a rule of their property;
     - ``raw`` and ``numeric``: by property, the cell's text and whether it is stored as a number;
     - ``values``: the typed values by column.
 
@@ -107,6 +111,13 @@ def of_valid_files(workbooks: DataFrame, judged: DataFrame, file: Sequence[str])
     return keep_listed(workbooks, judged.where(F.col("verdict") == LOADED), file, nulls_match=True)
 
 
+def with_sent(rows: DataFrame, judged: DataFrame, schema: RecordSchema, file: Sequence[str]) -> DataFrame:
+    """Add ``sent``, the properties whose headers a row's file has."""
+    bound = [prop for prop in schema.properties if prop.header]
+    sent = labels_where((prop.name, ~F.array_contains("missing_headers", prop.header)) for prop in bound)
+    return attach(rows, judged.select(*file, sent.alias("sent")), file, nulls_match=True)
+
+
 def refusal_reasons(judged: DataFrame, keep: Sequence[str]) -> DataFrame:
     """What a sender must fix in each refused file: ``verdict``, ``missing_headers`` and the rows at fault."""
     return judged.where(F.col("verdict") != LOADED).select(
@@ -127,5 +138,18 @@ def _cell_value(prop: Property, text: Column, is_numeric: Column) -> Column:
 
 
 def _is_faulty(prop: Property) -> Column:
-    is_bad = is_unacceptable(F.col("values")[prop.column], prop)
+    is_bad = is_unacceptable(F.col("values")[prop.column], prop) | _breaks_further_rules(prop)
     return is_bad if prop.required else is_bad & F.col("raw")[prop.name].isNotNull()
+
+
+def _breaks_further_rules(prop: Property) -> Column:
+    """Patterns, lengths, bounds and composed rules see a cell as a JSON number, boolean or string, as declared."""
+    rules = {key: rule for key, rule in prop.definition.items() if key not in _CHECKED_BY_CONVERSION}
+    if all(key.startswith("x-") for key in rules):
+        return F.lit(False)
+    text = F.col("values")[prop.column].cast("string") if prop.json_type == "boolean" else F.col("raw")[prop.name]
+    if prop.spark_type == "date":
+        spelled = F.date_format(F.col("values")[prop.column], prop.get("x-date-pattern", ISO_DATE))
+        text = F.when(F.col("numeric")[prop.name], spelled).otherwise(text)
+    is_literal = prop.json_type in ("integer", "number", "boolean")
+    return F.size(violations(F.concat(F.lit("#"), text) if is_literal else J.string_node(text), rules)) > 0

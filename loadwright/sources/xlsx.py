@@ -5,6 +5,7 @@ import posixpath
 import re
 import zipfile
 import zlib
+from collections import deque
 from collections.abc import Iterator, Sequence
 from itertools import batched
 from xml.etree import ElementTree
@@ -59,15 +60,22 @@ def read_sheets(
                     owners, held = [], []
 
 
-def read_sheet(content: bytes | None, sheet: str, headers: Sequence[str]) -> list[pa.StructArray]:
-    """The rows with a value under any of the headers and then one about the file; of a damaged file only that."""
-    try:
+def read_sheet(content: bytes | None, sheet: str, headers: Sequence[str]) -> Iterator[pa.StructArray]:
+    """The rows with a value under any of the headers and then one about the file; of a damaged file only that.
+
+    No more than one batch is held. Damage may show only at the end, so a longer sheet is read twice.
+    """
+
+    def batches() -> Iterator[pa.StructArray]:
         with zipfile.ZipFile(io.BytesIO(content or b"")) as package:
-            return [
-                pa.array(rows, ROW_TYPE) for rows in batched(_declared_cells(package, sheet, headers), ROWS_PER_BATCH)
-            ]
+            for rows in batched(_declared_cells(package, sheet, headers), ROWS_PER_BATCH):
+                yield pa.array(rows, ROW_TYPE)
+
+    try:
+        ((earlier, last),) = deque(enumerate(batches()), maxlen=1)
     except _DAMAGE:
-        return [pa.array([(None, None, None, UNREADABLE, None)], ROW_TYPE)]
+        earlier, last = 0, pa.array([(None, None, None, UNREADABLE, None)], ROW_TYPE)
+    yield from batches() if earlier else [last]
 
 
 def _declared_cells(package: zipfile.ZipFile, sheet: str, headers: Sequence[str]) -> Iterator[tuple]:
@@ -93,7 +101,7 @@ def _find_sheet(package: zipfile.ZipFile, name: str) -> tuple[str | None, list[s
     for entry in ElementTree.fromstring(package.read(workbook)).iterfind("{*}sheets/{*}sheet"):
         if entry.get("name") == name:
             link = {_local(key): value for key, value in entry.items()}["id"]
-            items = ElementTree.fromstring(package.read(parts["sharedStrings"])) if "sharedStrings" in parts else ()
+            items = _elements(package.open(parts["sharedStrings"]), "si") if "sharedStrings" in parts else ()
             return parts[link], [_string(item) for item in items]
     return None, []
 
@@ -111,9 +119,7 @@ def _linked_parts(package: zipfile.ZipFile, part: str) -> dict[str, str]:
 def _rows(stream, strings: list[str]) -> Iterator[tuple[int, dict[int, Cell]]]:
     """Each row's number and its cells by column. Without an address, a row or cell follows the one before."""
     row_no = 0
-    for _, row in ElementTree.iterparse(stream):
-        if not row.tag.endswith("}row"):
-            continue
+    for row in _elements(stream, "row"):
         row_no, column, cells = int(row.get("r", row_no + 1)), 0, {}
         if not 0 < row_no <= _LAST_ROW_NO:
             raise ValueError(f"Row number {row_no} is out of range")
@@ -122,7 +128,15 @@ def _rows(stream, strings: list[str]) -> Iterator[tuple[int, dict[int, Cell]]]:
             column = _column_number(cell.get("r", "")) or column + 1
             cells[column] = _stored_value(cell, namespace, strings)
         yield row_no, cells
-        row.clear()
+
+
+def _elements(stream, name: str) -> Iterator[ElementTree.Element]:
+    """The elements of this name, each emptied once it has been used."""
+    ending = "}" + name
+    for _, element in ElementTree.iterparse(stream):
+        if element.tag.endswith(ending):
+            yield element
+            element.clear()
 
 
 def _stored_value(cell: ElementTree.Element, namespace: str, strings: list[str]) -> Cell:

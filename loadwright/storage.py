@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -53,7 +54,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     scratch = fresh_path(spark, "scratch")
-    stored = _write_and_read(rows, scratch)
+    stored = _write_and_read(spark, rows, scratch)
     file_system, location = _locate(spark, scratch)
     file_system.deleteOnExit(location)
     return stored
@@ -64,27 +65,21 @@ def scratch_space(spark: SparkSession) -> Iterator[Store]:
     """A function like ``materialize`` whose files are removed as soon as the ``with`` block ends."""
     folder = fresh_path(spark, "scratch")
     try:
-        yield lambda rows: _write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
+        yield lambda rows: _write_and_read(spark, rows, f"{folder}/{uuid.uuid4().hex}")
     finally:
         file_system, location = _locate(spark, folder)
         file_system.delete(location, True)
 
 
-def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, object]:
-    """Materialize ``rows`` and compute one aggregate over them in the same pass."""
+def measured(store: Store, rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """Store ``rows`` and compute one aggregate over them in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, measure.alias("measure")))
+    stored = store(rows.observe(observation, measure.alias("measure")))
     return stored, observation.get["measure"]
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` inside a ``with`` block. Their lineage stays, so lost partitions are computed again."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def materialize_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    return measured(materialize, rows, measure)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -140,9 +135,9 @@ def read_file(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+def _write_and_read(spark: SparkSession, rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def _locate(spark: SparkSession, path: str):

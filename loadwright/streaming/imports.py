@@ -1,74 +1,48 @@
-"""Imports of JSON messages and workbooks as they arrive. They judge their input exactly as the batch imports do."""
+"""Imports of JSON messages and workbooks as they arrive.
 
-from functools import partial
+Each batch is a run of the very step that imports stored input, so both give the same tables.
+"""
+
+from collections.abc import Mapping
+from dataclasses import replace
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadwright.operators.imports import (
-    ImportRules,
-    judge_records,
-    map_by_schema,
-    message_verdicts,
-    quarantined,
-    reject_with_messages,
-)
 from loadwright.operators.joins import drop_listed
-from loadwright.schema import MessageSchema, RecordSchema
-from loadwright.sources import workbooks
-from loadwright.sources.messages import read_records
+from loadwright.plans.dispatch import Dispatch
+from loadwright.plans.import_steps import ImportStep
+from loadwright.sources.live_tables import MAX_PENDING
 from loadwright.sources.tables import Table, Warehouse
 from loadwright.sources.xlsx import UNREADABLE
-from loadwright.storage import cached
-from loadwright.streaming.sinks import LiveTable, StreamJob, batch_token
+from loadwright.streaming.sinks import StreamJob
 
 UPLOAD = ["upload_id", "file_name"]
 
 
-def import_messages(
-    messages: DataFrame, warehouse: Warehouse, schema: MessageSchema, rules: ImportRules = ImportRules()
+def import_arrivals(
+    arrivals: DataFrame,
+    warehouse: Warehouse,
+    step: ImportStep,
+    params: Mapping[str, Any] | None = None,
+    max_pending: int = MAX_PENDING,
 ) -> StreamJob:
-    """Upsert the good records of a stream of messages and put the others in ``<target>_quarantine``.
+    """Run an import on every batch of a stream of messages or uploads, which takes the place of its source.
 
-    The target remembers which record wrote each row, so a message that arrives late never undoes a newer one. A message
-    without readable records is quarantined with the reason and no row number.
+    Keyed tables remember which record wrote each row and set, so input that arrives late never undoes newer input. They
+    take each batch as changes, and are rewritten after ``max_pending`` of them. Master data is read anew for each batch.
     """
-    record, key = schema.record, "request_id"
-    name, table = f"{record.table}_messages", warehouse.table(record.table)
-    version = ["received_on", key, "row_no"]
-    target = LiveTable(table, record.match_columns, version)
-    mapping = partial(map_by_schema, schema=record, tables=warehouse.read)
-
-    def load(records: DataFrame, batch_id: int) -> None:
-        token = batch_token(name, batch_id)
-        with cached(judge_records(records, mapping, rules, [key]).drop("raw", "nodes", "written")) as judged:
-            if rules.stopping_checks:
-                verdicts = message_verdicts(judged.select(key).distinct(), judged, [key], skip_invalid_rows=True)
-                judged = reject_with_messages(judged, verdicts, [key])
-            table.companion("quarantine").append(quarantined(judged, [key]), token)
-            target.upsert(judged.where("rejection IS NULL").select(*record.columns, *version), token)
-
-    records = read_records(
-        messages.withColumnRenamed("created_on", "received_on"), schema, [key, "received_on"], outer=True
-    )
-    return StreamJob(name, records, warehouse, load, target)
+    step = replace(step, only_newer=True, max_pending=max_pending)
+    target, *related = step.stored_tables(warehouse).values()
+    return StreamJob(arrivals, warehouse, step, target, related, params)
 
 
-def import_workbooks(
-    uploads: DataFrame, warehouse: Warehouse, schema: RecordSchema, target: str | None = None
+def dispatch_arrivals(
+    messages: DataFrame, warehouse: Warehouse, step: Dispatch, params: Mapping[str, Any] | None = None
 ) -> StreamJob:
-    """Append the rows of each valid file of a stream of uploads, and record the others in ``<target>_refusals``."""
-    table = warehouse.table(target or schema.table)
-    name = f"{table.name}_workbooks"
-
-    def load(batch: DataFrame, batch_id: int) -> None:
-        token = batch_token(name, batch_id)
-        with cached(batch) as books, cached(workbooks.judge_workbooks(books, schema, UPLOAD)) as files:
-            rows = workbooks.sheet_rows(workbooks.of_valid_files(books, files, UPLOAD), ["upload_id"])
-            table.append(rows.drop("faults", "raw"), token)
-            table.companion("refusals").append(workbooks.refusal_reasons(files, UPLOAD), token, widen=True)
-
-    return StreamJob(name, workbooks.read_workbooks(uploads, schema, UPLOAD), warehouse, load, table)
+    """Dispatch every batch of a stream of messages, by the routes and configurations that are stored at that time."""
+    return StreamJob(messages, warehouse, step, warehouse.table(step.outcomes), params=params)
 
 
 def refuse_empty_files(stored: DataFrame, table: Table) -> None:

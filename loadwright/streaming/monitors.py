@@ -1,44 +1,53 @@
-"""Live summaries of request events and of the run log.
+"""Live summaries of request events and of the run log. No row is dropped for being late.
 
-No watermark is set, because no row may be dropped for being late and a repeat counts once however late it comes.
-State therefore grows with the number of events and groups. It is spread by key over all executors, and kept off the
-heap in Spark's RocksDB state store.
+The summaries of events keep state only for a horizon of event time; see ``repeats``. That of the run log keeps a row
+per run. State is spread by key over all executors, and kept off the heap in Spark's RocksDB state store.
 """
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadwright import storage
-from loadwright.operators.intake import hourly_traffic, request_states
+from loadwright.operators.intake import combine_states, hourly_traffic, request_states
 from loadwright.operators.joins import keep_listed
 from loadwright.operators.run_history import RUN, run_is_valid, step_is_open
+from loadwright.plans.flow import RunContext, StepResult
+from loadwright.plans.table_steps import ReadingStep
+from loadwright.session import concurrently
+from loadwright.sources.live_tables import RunningTotals
 from loadwright.sources.tables import Warehouse
-from loadwright.streaming.sinks import RunningTotals, StreamJob, batch_token, keep_current
+from loadwright.streaming.repeats import FirstDeliveries
+from loadwright.streaming.sinks import StreamJob, keep_current
+
+HORIZON = "1 day"
 
+Summary = Callable[[DataFrame], DataFrame]
 
-def request_status(events: DataFrame, warehouse: Warehouse) -> StreamJob:
+
+def request_status(events: DataFrame, warehouse: Warehouse, horizon: str = HORIZON) -> StreamJob:
     """Keep ``request_status`` current from events that are delivered at least once."""
-    return keep_current(
-        "request_status", request_states(events.dropDuplicates(["event_id"])), warehouse, ["request_id"]
-    )
+    return _count_once("request_status", events, warehouse, horizon, request_states, combine_states)
 
 
-def request_traffic(events: DataFrame, messages: DataFrame, warehouse: Warehouse) -> StreamJob:
+def request_traffic(events: DataFrame, messages: DataFrame, warehouse: Warehouse, horizon: str = HORIZON) -> StreamJob:
     """Keep ``request_traffic`` current; the table ``messages`` says which service each request went to.
 
-    A batch is stored first, so that Spark knows its size and can pick its few requests out of ``messages`` in the scan.
+    The range of a batch's request ids reaches the scan of ``messages``, which so skips the files of other times.
     """
-    name = "request_traffic"
-    totals = RunningTotals(warehouse.table(name), ["service_id", "hour_start"])
-
-    def count(batch: DataFrame, batch_id: int) -> None:
-        with storage.scratch_space(warehouse.spark) as store:
-            stored = store(batch)
-            totals.add(
-                hourly_traffic(stored, keep_listed(messages, stored, ["request_id"])), batch_token(name, batch_id)
-            )
+    keys = ["service_id", "hour_start"]
+
+    def summarize(new: DataFrame) -> DataFrame:
+        first, last = new.agg(F.min("request_id"), F.max("request_id")).first()
+        in_range = messages.where(F.col("request_id").between(first, last))
+        return hourly_traffic(new, keep_listed(in_range, new, ["request_id"]))
+
+    def combine(sums: DataFrame) -> DataFrame:
+        return sums.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in sums.columns if name not in keys))
 
-    return StreamJob(name, events.dropDuplicates(["event_id"]), warehouse, count, totals)
+    return _count_once("request_traffic", events, warehouse, horizon, summarize, combine)
 
 
 def flow_runs(step_runs: DataFrame, warehouse: Warehouse) -> StreamJob:
@@ -53,3 +62,30 @@ def flow_runs(step_runs: DataFrame, warehouse: Warehouse) -> StreamJob:
         run_is_valid().alias("is_valid"),
     )
     return keep_current("flow_run_monitor", summary, warehouse, RUN)
+
+
+@dataclass(frozen=True, kw_only=True)
+class _AddNewEvents(ReadingStep):
+    deliveries: FirstDeliveries
+    summarize: Summary
+    totals: RunningTotals
+
+    def run(self, run: RunContext) -> StepResult:
+        with storage.scratch_space(run.spark) as store:
+            new, counters = self.deliveries.new_events(self.read(run)[0], run.delivery, store)
+            concurrently(
+                run.spark,
+                lambda: self.totals.add(self.summarize(new), run.delivery),
+                lambda: self.deliveries.remember(new, run.delivery),
+            )
+        return StepResult(counters["writes"], counters)
+
+
+def _count_once(
+    name: str, events: DataFrame, warehouse: Warehouse, horizon: str, summarize: Summary, combine: Summary
+) -> StreamJob:
+    table = warehouse.table(name)
+    deliveries = FirstDeliveries(table.companion("events"), "event_id", "event_time", horizon)
+    totals = RunningTotals(table, combine)
+    step = _AddNewEvents(name=name, source="request_events", deliveries=deliveries, summarize=summarize, totals=totals)
+    return StreamJob(deliveries.screen(events), warehouse, step, totals)

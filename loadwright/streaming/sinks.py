@@ -1,116 +1,60 @@
 """Exactly-once delivery of micro-batches to warehouse tables.
 
-After a failure Spark hands over the last batch again under the same id. Every write carries that id as its token,
-and a table ignores a token that it has seen.
+Each batch is one run of a step, logged like any other with the counters that Spark observes while it computes the
+batch. After a failure Spark hands over the last batch again under the same id. That names the run's *delivery*: its
+writes and notes carry it as their token, and its log entry takes the place of the earlier one.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from contextlib import suppress
+from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from loadwright.operators import loads
-from loadwright.operators.ordering import last_per_key
+from loadwright import storage
+from loadwright.errors import NothingImported
+from loadwright.plans.flow import RunContext, StepResult, run_step
+from loadwright.plans.table_steps import ReadingStep
 from loadwright.session import temporary_settings
-from loadwright.sources.tables import Table, Warehouse, is_broadcastable
+from loadwright.sources.live_tables import LiveTable, RunningTotals
+from loadwright.sources.tables import Table, Warehouse
 
-# State is kept without a time limit, so it has to live on disk and not on the heap.
+Target = Table | LiveTable | RunningTotals
+
+# State lives on disk and not on the heap. What a watermark has passed is evicted with the next batch that has rows.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 
-class LiveTable:
-    """A keyed table that takes frequent, small upserts.
-
-    Rewriting a large table for every batch would cost far more than the batch. So an upsert only appends its rows
-    to ``<table>_changes``, ``read`` applies them, and after ``max_pending`` batches they are folded into the table.
-    The row with the greatest ``version`` wins, so applying a change twice or out of order does no harm.
-    """
-
-    def __init__(self, table: Table, keys: Sequence[str], version: Sequence[str], max_pending: int = 50):
-        self._table, self._keys, self._version, self._max_pending = table, keys, version, max_pending
-        self._changes = table.companion("changes")
-
-    def exists(self) -> bool:
-        """Whether it has ever taken an upsert."""
-        return self._changes.exists()
-
-    def upsert(self, rows: DataFrame, token: str) -> None:
-        if self._changes.has_applied(token):
-            # A stateful query saves its state only when its batch is computed, so a repeated one must be too.
-            rows.write.format("noop").mode("append").save()
-            return
-        self._changes.append(rows, token)
-        if self._changes.appends_since_replace() >= self._max_pending:
-            self.compact()
-
-    def read(self) -> DataFrame:
-        if not self._changes.appends_since_replace():
-            return self._table.read()
-        changes = self._changes.read()
-        if not self._table.exists():
-            return last_per_key(changes, self._keys, self._version)
-        widened = self._table.read().unionByName(changes.limit(0), allowMissingColumns=True)
-        options = {
-            "nulls_match": True,
-            "only_newer": True,
-            "small_source": is_broadcastable(changes) and not is_broadcastable(widened),
-        }
-        return loads.upsert(widened, changes, self._keys, self._version, **options).drop(loads.ACTION)
-
-    def compact(self) -> None:
-        """Fold the pending changes into the table, so that plain readers of it see them too."""
-        if self._changes.appends_since_replace():
-            self._table.replace(self.read())
-            self._changes.replace(self._changes.read().limit(0))
-
-
-class RunningTotals:
-    """A keyed table of sums. Each batch appends its own, ``read`` adds them up, and so does every compaction."""
-
-    def __init__(self, table: Table, keys: Sequence[str], max_pending: int = 50):
-        self._table, self._keys, self._max_pending = table, keys, max_pending
-
-    def exists(self) -> bool:
-        return self._table.exists()
-
-    def add(self, sums: DataFrame, token: str) -> None:
-        self._table.append(sums, token)
-        if self._table.appends_since_replace() >= self._max_pending:
-            self.compact()
-
-    def read(self) -> DataFrame:
-        rows = self._table.read()
-        return rows.groupBy(*self._keys).agg(
-            *(F.sum(name).alias(name) for name in rows.columns if name not in self._keys)
-        )
-
-    def compact(self) -> None:
-        """Leave one row per key, so that plain readers of the table see the totals too."""
-        if self._table.appends_since_replace():
-            self._table.replace(self.read())
-
-
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream, what to do with each of its batches, and the ``target`` that this keeps current.
+    """A stream, the ``step`` whose source each batch is, and the ``target`` and ``related`` tables that this fills.
 
-    Its checkpoint lies in the warehouse under ``name``, so a job made again with the same name resumes.
+    Its checkpoint lies in the warehouse under the step's name, so a job made again with the same name resumes.
     """
 
-    name: str
     rows: DataFrame
     warehouse: Warehouse
-    handle: Callable[[DataFrame, int], None]
-    target: Table | LiveTable | RunningTotals
+    step: ReadingStep
+    target: Target
+    related: Sequence[Target] = ()
+    params: Mapping[str, Any] | None = None
     output_mode: str = "append"
 
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        """A batch of which nothing can be imported is logged as failed, and the stream goes on."""
+        step = replace(self.step, source=lambda _: batch, increment=None)
+        with suppress(NothingImported):
+            run_step(step, self.warehouse, params=self.params, delivery=f"{step.name}.{batch_id}")
+
     def start(self, **trigger) -> StreamingQuery:
         """Start the query with the arguments of Spark's ``trigger``; by default it runs until it is stopped.
 
@@ -120,7 +64,7 @@ class StreamJob:
         unset = {key: value for key, value in STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
         writer = (
             self.rows.writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.warehouse.folder('checkpoints')}/{self.name}")
+            .option("checkpointLocation", f"{self.warehouse.folder('checkpoints')}/{self.step.name}")
             .foreachBatch(self.handle)
         )
         with temporary_settings(spark, unset):
@@ -141,20 +85,27 @@ class StreamJob:
         if not self.target.exists():
             # Nothing has arrived yet, and an empty batch gives the target its columns.
             self.handle(spark.createDataFrame([], self.rows.schema), -1)
-        if compact and not isinstance(self.target, Table):
-            self.target.compact()
+        for table in (self.target, *self.related):
+            if compact and not isinstance(table, Table):
+                table.compact()
         return self.target.read()
 
 
-def batch_token(name: str, batch_id: int) -> str:
-    return f"{name}.{batch_id}"
+@dataclass(frozen=True, kw_only=True)
+class _StoreGroups(ReadingStep):
+    target: LiveTable
+
+    def run(self, run: RunContext) -> StepResult:
+        # A stateful query saves its state only when its batch is computed, so a repeated one must be too.
+        with storage.scratch_space(run.spark) as store:
+            changed, count = storage.measured(store, self.read(run)[0], F.count("*"))
+            batch_id = F.lit(int(run.delivery.rpartition(".")[2])).cast("bigint")
+            self.target.upsert(changed.withColumn("batch_id", batch_id), run.delivery)
+        return StepResult(count, {"writes": count})
 
 
 def keep_current(name: str, summary: DataFrame, warehouse: Warehouse, keys: Sequence[str]) -> StreamJob:
     """A job that stores a streaming aggregate in the table ``name``; each batch upserts the groups that it changed."""
     target = LiveTable(warehouse.table(name), keys, ["batch_id"])
-
-    def store(changed: DataFrame, batch_id: int) -> None:
-        target.upsert(changed.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_token(name, batch_id))
-
-    return StreamJob(name, summary, warehouse, store, target, "update")
+    step = _StoreGroups(name=name, source=name, target=target)
+    return StreamJob(summary, warehouse, step, target, output_mode="update")

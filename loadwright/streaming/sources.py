@@ -20,4 +20,6 @@ def watch_uploads(spark: SparkSession, folder: str, files_per_batch: int = 10_00
     )
     name = F.substring_index("path", "/", -1)
     upload_id = F.regexp_extract(name, "^-?[0-9]+", 0).try_cast("bigint")
-    return files.select(upload_id.alias("upload_id"), name.alias("file_name"), F.col("content").alias("file_content"))
+    created_on = F.convert_timezone(None, F.lit("UTC"), "modificationTime")
+    uploads = files.select(upload_id, created_on, name, "content")
+    return uploads.toDF("upload_id", "created_on", "file_name", "file_content")

@@ -15,10 +15,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from loadwright.jobs.hub import TABLES
+from loadwright.sources.tables import Table
 
 # Columns that can hold arrays and objects as they were written. DuckDB drops their white space, so comparisons with
-# it cannot judge that; test_json_imports does.
-AS_WRITTEN = ("tags", "site_json")
+# it cannot judge that; test_json_imports and test_json_nodes do.
+AS_WRITTEN = ("tags", "site_json", "increment_value")
 
 
 def frame(columns: str, *rows: tuple) -> DataFrame:
@@ -89,6 +90,21 @@ def assert_same_bag(actual, expected) -> None:
     assert not surplus and not missing, f"{len(surplus)} surplus: {surplus[:3]}\n{len(missing)} missing: {missing[:3]}"
 
 
+def fail_once(monkeypatch, table_name: str, *, after_writing: bool = False) -> None:
+    """Let the next append to a table raise ``OSError``."""
+    append = Table.append
+
+    def failing(table, *arguments, **options):
+        if table.name != table_name:
+            return append(table, *arguments, **options)
+        monkeypatch.setattr(Table, "append", append)
+        if after_writing:
+            append(table, *arguments, **options)
+        raise OSError("the disk is full")
+
+    monkeypatch.setattr(Table, "append", failing)
+
+
 def physical_plan(rows: DataFrame) -> str:
     """The plan as it stands, which after an action on ``rows`` is the one that ran."""
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]

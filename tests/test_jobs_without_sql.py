@@ -105,9 +105,14 @@ def test_responses_are_merged_one_level_deep(spark, any_hub):
         return own | added if isinstance(own, dict) and isinstance(added, dict) else added
 
     def text(value):
-        return value if value is None or isinstance(value, str) else json.dumps(
-            value, separators=(",", ":"), ensure_ascii=False
-        )
+        if not isinstance(value, list | dict):
+            return value if value is None or isinstance(value, str) else json.dumps(value)
+        body = request["response_body"]
+        for start in range(len(body)):
+            with suppress(ValueError):
+                decoded, end = json.JSONDecoder().raw_decode(body, start)
+                if decoded == value:
+                    return body[start:end]
 
     found = {row.request_id: row for row in exports.merge_response_documents(spark, any_hub).collect()}
     for request in read_rows(any_hub, "web_requests"):

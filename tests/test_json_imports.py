@@ -279,3 +279,14 @@ def test_objects_sent_as_tags_are_verbatim_parts_of_their_message(spark, hostile
 def test_a_huge_attachment_hides_no_record():
     body = json.dumps({"Orders": [{"Number": "A", "Attachment": "x" * 25_000_000}]})
     assert bag(read_records(landed(body), messages.order_message("FlatOrder"), []), "raw.Number") == [("A",)]
+
+
+def test_a_body_beyond_the_parser_leaves_a_note_where_the_result_has_no_place_for_it(spark, tmp_path, caplog):
+    deep, named = '{"Number": "A", "x": ' + "[" * 1100 + "]" * 1100 + "}", json.dumps({"Number": "B", "n" * 60_000: 1})
+    bodies = [deep, named, json.dumps({"Number": "C", "Note": "n" * 60_000}), deep[:-5]]
+    requests = [row.asDict() for row in landed(*bodies).collect()]
+    folders = write_hub(tmp_path / "data", web_requests=requests), str(tmp_path / "warehouse")
+    assert bag(messages.flatten_json_records(spark, *folders), "order_no") == [("C",)]
+    notes = bag(RunLog(open_hub(spark, *folders)).notes(), "message")
+    assert notes == [("Message 0 was not read: too_deep",), ("Message 1 was not read: name_too_long",)]
+    assert "2 messages exceed" in caplog.text

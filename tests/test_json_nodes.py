@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from loadwright.functions import json_nodes as J
 from loadwright.functions import json_spelling
+from loadwright.functions import json_spelling
 from loadwright.functions.expressions import let
 from loadwright.functions.json_merge import merge_documents, merge_fragments
 from tests.support import Literal, evaluate, load_json
@@ -161,3 +162,13 @@ def test_the_limits_that_remain_have_reasons_of_their_own():
     texts = ["[" * 1500 + "]" * 1500, "[" * 1500, json.dumps({"n" * 60_000: 1}), json.dumps(["v" * 60_000])[:-1], None]
     reasons = evaluate(lambda text: F.when(J.parse(text).isNull(), J.why_unparsed(text)), texts)
     assert reasons == ["too_deep", "not_json", "name_too_long", "not_json", "not_json"]
+
+
+def test_the_text_of_an_array_or_object_keeps_its_spelling():
+    document = ' {"a": 0, "a": [1, 2], "b": [[ 3 ], null, {"\\u00e9": 1.50}, "x"]} '
+
+    def texts(text):
+        listed = J.element_texts(J.member(J.parse(text), "b"), json_spelling.at(text, "b"))
+        return F.array_prepend(listed, J.property_of(text, "a"))
+
+    assert evaluate(texts, [document]) == [["[1, 2]", "[ 3 ]", None, '{"\\u00e9": 1.50}', "x"]]

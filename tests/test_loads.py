@@ -144,3 +144,21 @@ def test_merge_on_condition_equals_comparing_all_pairs(alternatives):
     described_pairs = {(old, new) for sides in claims.values() for old in sides["target"] for new in sides["source"]}
     conflicts = {row[3] for row in expected if row[-1] == "conflict"}
     assert conflicts and described_pairs == {pair for pair in pairs if pair[0] in conflicts}
+
+
+@pytest.mark.parametrize(
+    ("stored", "sent", "actions"),
+    [
+        ("'00000007'", "7", ["inserted", "kept"]),
+        ("'7'", "7", ["updated"]),
+        ("DATE '2024-01-02'", "TIMESTAMP_NTZ '2024-01-02 10:00:00'", ["updated"]),
+    ],
+)
+def test_keys_are_compared_in_the_type_of_the_target_on_every_path(spark, stored, sent, actions):
+    target, source = (spark.sql(f"SELECT {key} AS key, {value} AS value") for value, key in enumerate((stored, sent)))
+    results = [loads.merge(target, source, ["key"], two_joins=two_joins) for two_joins in (False, True)]
+    results += [loads.upsert(target, source, ["key"], ["value"], small_source=small) for small in (False, True)]
+    assert [bag(result, "_action") for result in results] == [list(zip(actions))] * 4
+    others = [loads.delete(target, source, ["key"]), loads.missing_rows(target, source, ["key"], ["value"])]
+    assert [other.count() for other in others] == [len(actions) - 1] * 2
+    assert loads.replace(target, source, [["key"]], ["value"]).count() == len(actions)

@@ -68,3 +68,19 @@ def test_large_offsets_and_ranks_change_neither_order_nor_type(spark):
     rest = page_rows(numbers, ["-id"], offset=3)
     assert [row.id for row in rest.collect()] == list(range(46, -1, -1)) and "Sort [_position" in physical_plan(rest)
     assert top_per_group(numbers, ["name"], ["id"], 5).dtypes == top_per_group(numbers, ["name"], ["id"], 5000).dtypes
+
+
+@pytest.mark.parametrize(("limit", "offset"), [(100, 1150), (700, 2000), (None, 2950), (5, 3000)])
+def test_a_deep_page_sorts_once_and_little_more_than_itself(rows, monkeypatch, limit, offset):
+    sorted_rows = []
+
+    def count_and_number(some, *arguments, **options):
+        sorted_rows.append(some.count())
+        return number_rows(some, *arguments, **options)
+
+    for name, value in {"MAX_WINDOW_ROWS": 100, "PAGE_SAMPLE_ROWS": 400, "number_rows": count_and_number}.items():
+        monkeypatch.setattr(ordering, name, value)
+    page = page_rows(frame("name string, rank int, id int", *rows), ["-rank", "id"], limit, offset, ordered=False)
+    expected = list(numbered_by_hand(rows, lambda _: ""))[offset:][:limit]
+    assert bag(page, "id") == sorted(zip(expected))
+    assert sorted_rows[0] <= 2 * len(expected) + 200 and "Sort" not in physical_plan(page)

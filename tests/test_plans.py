@@ -117,3 +117,16 @@ def test_a_flow_reads_only_its_own_log_entries(warehouse):
     for flow_id in (1, 2, 2):
         log.record({"flow_id": flow_id, "step_id": 1, "flow_run_id": 1, "step_run_id": 1})
     assert len(log.runs_of(1).inputFiles()) == 1
+
+
+def test_a_replace_scans_its_source_once_for_each_unique_key(spark, sample_hub):
+    hub, plans = open_hub(spark, sample_hub), []
+
+    def store_all(tables):
+        plans.extend(map(physical_plan, tables))
+        return [spark.createDataFrame([], table.schema) for table in tables]
+
+    keys = ["order_no", "external_ref"]
+    source = hub.read("staged_orders").select(*keys, "stage_id")
+    replaced = loads.replace(hub.read("purchase_orders"), source, [keys[:1], keys[1:]], ["stage_id"], None, store_all)
+    assert "".join(plans).count("FileScan") == 2 and not set(replaced.inputFiles()) & set(source.inputFiles())

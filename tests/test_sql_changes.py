@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import ArithmeticException
 
+from loadwright import storage
 from loadwright.plans.flow import run_step
 from loadwright.plans.load_modes import Append, Delete, Update
 from loadwright.plans.run_log import RunLog
@@ -46,3 +47,19 @@ def test_a_failing_change_undoes_the_others(warehouse, tables):
 def test_a_script_reads_the_stored_rows_and_those_it_has_inserted(warehouse, tables):
     run_step(SqlScript(**tables, script=f"INSERT INTO IDENTIFIER(:target) {NEW_ROWS};" * 2), warehouse)
     assert bag(warehouse.read("stock")) == [(1, 1), (2, 2), (3, 30)]
+
+
+def test_the_target_is_written_once_and_keeps_its_partitions(warehouse, monkeypatch):
+    stock, sizes, write = warehouse.table("stock"), [], storage._write_and_read
+    stock.replace(frame("id int, n int, shelf int", *((id, 1, id % 2) for id in range(500))), partition_by=["shelf"])
+    warehouse.table("news", initial=frame("id int, n int, shelf int", (2, 20, 0), (3, 30, 7)))
+
+    def write_and_count(*arguments):
+        stored = write(*arguments)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(storage, "_write_and_read", write_and_count)
+    run_step(SqlChanges(name="step", source="news", target="stock", changes=CHANGES), warehouse, params={"factor": 2})
+    assert max(sizes) == 2 and len(stock.tokens()) == 2 and stock.read().count() == 500
+    assert list(stock.partition_paths()) == ["shelf=0", "shelf=1", "shelf=7"]

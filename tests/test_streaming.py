@@ -1,6 +1,8 @@
 """Streams give what batches give, however their input arrives and wherever they are stopped."""
 
 import json
+import os
+from datetime import timedelta
 from decimal import Decimal
 from functools import partial
 
@@ -9,10 +11,13 @@ from pyspark.errors import StreamingQueryException
 
 from loadwright.jobs import streams
 from loadwright.jobs.hub import TABLES, open_hub
-from loadwright.sources.tables import Table
-from loadwright.streaming.sinks import LiveTable
+from loadwright.operators.intake import request_states
+from loadwright.plans.run_log import RunLog
+from loadwright.session import temporary_settings
+from loadwright.sources.live_tables import LiveTable
+from loadwright.streaming import monitors
 from loadwright.streaming.sources import watch_rows, watch_uploads
-from tests.support import at, bag, frame, write_hub, write_table
+from tests.support import at, bag, fail_once, frame, write_hub, write_table
 from tests.workbook_files import HEADERS, workbook
 
 
@@ -41,16 +46,7 @@ def deliver(spark, inbox, reopen):
 
 
 def crash_once_after_writing(monkeypatch, table_name: str) -> None:
-    append = Table.append
-
-    def append_and_crash(table, *arguments, **options):
-        written = append(table, *arguments, **options)
-        if table.name == table_name:
-            monkeypatch.undo()
-            raise RuntimeError("crashed before the checkpoint")
-        return written
-
-    monkeypatch.setattr(Table, "append", append_and_crash)
+    fail_once(monkeypatch, table_name, after_writing=True)
 
 
 def message(request_id: int, day: int, **amounts) -> dict:
@@ -118,6 +114,34 @@ def test_status_follows_event_time_across_a_restart_with_its_state_in_rocksdb(de
     assert any(tmp_path.rglob("*.changelog")) and not any(tmp_path.rglob("*.delta"))
 
 
+def test_status_keeps_level_state_drops_no_late_event_and_logs_each_batch_once(spark, inbox, reopen, monkeypatch):
+    def on(day: int, number: int) -> dict:
+        time = at("2024-03-08 02:30") + timedelta(days=day, minutes=number)
+        return {**event(100 * day + number, "00:00", (10, 20, 99)[number % 3], number % 4), "event_time": time}
+
+    def run_to_the_end():
+        job = monitors.request_status(watch_rows(spark, str(inbox), TABLES["request_events"], 1), reopen(), "1 hour")
+        with temporary_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+            query = job.start(availableNow=True)
+        query.awaitTermination()
+        return job, query
+
+    for day in range(7):
+        overdue = [on(0, 0), on(-40, day), on(-40, day - 1)] if day > 2 else []
+        write_table(inbox / f"{day}.parquet", "request_events", [on(day, n) for n in (0, *range(20))] + overdue)
+        os.utime(inbox / f"{day}.parquet", (day + 1, day + 1))
+    crash_once_after_writing(monkeypatch, "request_status_events")
+    with pytest.raises(StreamingQueryException):
+        run_to_the_end()
+    job, query = run_to_the_end()
+    assert max(progress.stateOperators[0].numRowsTotal for progress in query.recentProgress) == 40
+    assert bag(job.target.read()) == bag(request_states(spark.read.parquet(str(inbox)).distinct()))
+    log = RunLog(reopen())
+    assert bag(log.step_runs(), "success_flag", "result_count") == [(1, 20)] * 3 + [(1, 21)] * 3 + [(1, 22)]
+    counters = bag(log.notes().where("message_type = 'SUCCESS'"), "count_reads", "count_writes", "count_warnings")
+    assert counters == [(21, 20, 0)] * 3 + [(24, 21, 1)] * 3 + [(24, 22, 2)]
+
+
 def test_traffic_counts_late_events_in_their_own_hour_and_repeats_once(deliver):
     first, stray = event(1, "10:55", 10), event(9, "11:00", 70, request_id=5)
     deliver(streams.count_request_traffic, "request_events", [first, stray])

@@ -120,9 +120,8 @@ def test_no_damage_to_a_file_raises_an_error():
         for at in range(len(content))
         for bits in (1, 4, 6, 255)
     ]
-    assert {
-        read_sheet(file, "Activities", HEADERS)[-1][-1]["problem"].as_py() for file in damaged
-    } == {None, "unreadable"}
+    problems = {rows[-1]["problem"].as_py() for file in damaged for rows in read_sheet(file, "Activities", HEADERS)}
+    assert problems == {None, "unreadable"}
 
 
 def test_a_refusal_names_the_rows_to_fix():
@@ -153,3 +152,27 @@ def test_a_long_sheet_is_read_as_rows_and_judged_whole():
     )
     judged = judge_workbooks(books, uploads.ACTIVITY, ["upload_id"])
     assert bag(judged, "verdict", "rows_read", "repeating_rows") == [("duplicate_keys", count + 1, [count + 2])]
+
+
+def test_a_long_sheet_comes_batch_by_batch_or_not_at_all(monkeypatch):
+    monkeypatch.setattr("loadwright.sources.xlsx.ROWS_PER_BATCH", 4)
+    rows = [HEADERS, *([f"A{n}"] for n in range(9))]
+    files = [workbook({"Activities": rows + damage}) for damage in ([], [[RawCell("<c><v></c>")]])]
+    assert [list(map(len, read_sheet(file, "Activities", HEADERS))) for file in files] == [[4, 4, 2], [1]]
+
+
+def test_a_cell_beyond_its_bounds_pattern_or_length_refuses_its_file():
+    rules = {
+        "Id": {"pattern": "^[#A][0-9]+$"},
+        "Order": {"anyOf": [{"maxLength": 3}, {"pattern": "^PO-"}]},
+        "Start": {"not": {"pattern": "2023$"}},
+        "Hours": {"exclusiveMinimum": 0, "maximum": 24},
+    }
+    properties = {prop.name: {**prop.definition, **rules.get(prop.name, {})} for prop in uploads.ACTIVITY.properties}
+    schema = RecordSchema({**uploads.ACTIVITY.definition, "properties": properties})
+    good, bad = [["#1", "PO-1234", 45351, 24], ["A2", "123"]], [["B1", "1234", 45000, 24.5], ["A3", None, None, "0"]]
+    books = read_workbooks(activity_files([HEADERS, *good], [HEADERS, *bad]), schema, ["upload_id"])
+    assert bag(judge_workbooks(books, schema, ["upload_id"]), "verdict", "invalid_rows.faults") == [
+        ("invalid_cells", [["Activity_Id", "Order_No", "Start", "Hours"], ["Hours"]]),
+        ("loaded", []),
+    ]
