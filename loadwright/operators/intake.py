@@ -24,8 +24,8 @@ def route_messages(messages: DataFrame, endpoints: DataFrame, *, even_if_inactiv
     """Add ``routing`` and the chosen ``endpoint_id`` and ``flow_id`` to messages with ``service_id`` and ``url_path``.
 
     Routing is ``unknown_service``, ``inactive`` if any endpoint of the service is disabled, ``matched`` by path,
-    ``only_route`` if the service has just one, or ``unroutable``. With ``even_if_inactive``, the messages of an inactive
-    service also get the endpoint that they are meant for.
+    ``only_route`` if the service has just one, or ``unroutable``. With ``even_if_inactive``, the messages of an
+    inactive service also get the endpoint that they are meant for.
     """
     first = F.min(F.struct("endpoint_id", "flow_id"))
     services = endpoints.groupBy("service_id").agg(

@@ -83,8 +83,8 @@ def matching_pairs(target: DataFrame, source: DataFrame, overlap: Overlap) -> Da
 def merge_pairs(target: DataFrame, source: DataFrame, pairs: DataFrame, update: Sequence[str]) -> DataFrame:
     """The merged target with ``_action`` and ``_matches``, the number of source rows that are paired with a row.
 
-    A row with one match takes its ``update`` columns; one source row may update many. A row with several stays as it is,
-    marked ``conflict``. Source rows that match nothing are added, without the columns that the target lacks.
+    A row with one match takes its ``update`` columns; one source row may update many. A row with several stays as it
+    is, marked ``conflict``. Source rows that match nothing are added, without the columns that the target lacks.
     """
     schema = target.drop(TARGET_ID).schema
     counted = pairs.groupBy(TARGET_ID).agg(F.count("*").alias(MATCHES), F.min(SOURCE_ID).alias(SOURCE_ID))

@@ -35,13 +35,13 @@ class Dispatch(ReadingStep):
     """Import messages as the tables ``endpoints``, ``flow_steps`` and ``step_configs`` say when the step runs.
 
     A message goes to the enabled JSON import with the least id in its endpoint's flow; see ``Recipe`` for what that
-    makes of its records. The result is appended to ``objects``, under the step's ``to_object`` as ``object_alias``, with
-    the ``object_columns``, the ``request_id`` and the ids of the message's run. It never replaces rows, since the order
-    in which messages arrive must not matter.
+    makes of its records. The result is appended to ``objects``, under the step's ``to_object`` as ``object_alias``,
+    with the ``object_columns``, the ``request_id`` and the ids of the message's run. It never replaces rows, since the
+    order in which messages arrive must not matter.
 
     Then each import gets a row in the run log and a note with its counters or its reason to fail. Last, every message
-    gets a row in ``outcomes``: ``inactive``, ``unroutable``, ``no_records``, ``failed`` or ``done``, with its counts and
-    the ``measures`` of its result.
+    gets a row in ``outcomes``: ``inactive``, ``unroutable``, ``no_records``, ``failed`` or ``done``, with its counts
+    and the ``measures`` of its result.
     """
 
     envelope: MessageSchema

@@ -31,7 +31,7 @@ def import_arrivals(
     """Run an import on every batch of a stream of messages or uploads, which takes the place of its source.
 
     Keyed tables remember which record wrote each row and set, so input that arrives late never undoes newer input. They
-    take each batch as changes, and are rewritten after ``max_pending`` of them. Master data is read anew for each batch.
+    take each batch as changes, and are rewritten after ``max_pending`` of them. Each batch reads master data anew.
     """
     step = replace(step, only_newer=True, max_pending=max_pending)
     target, *related = step.stored_tables(warehouse).values()

@@ -38,7 +38,7 @@ class FirstDeliveries:
         return firsts.withColumn(_IS_FIRST, F.lit(True)).unionByName(events.withColumn(_IS_FIRST, F.lit(False)))
 
     def new_events(self, batch: DataFrame, delivery: str, store: storage.Store) -> tuple[DataFrame, dict[str, int]]:
-        """The events that no earlier batch had. The counters are the rows read, the events, and those that were late."""
+        """The events that no earlier batch had. The counters are the rows read, the events, and the late ones."""
         is_first, columns = F.col(_IS_FIRST), [name for name in batch.columns if name != _IS_FIRST]
         distinct = batch.groupBy(*columns).agg(F.some(is_first).alias(_IS_FIRST), F.count_if(~is_first).alias(_COPIES))
         doubtful_months = F.collect_set(F.when(~is_first, month_start(F.col(self.time))))

@@ -29,7 +29,8 @@ def request(request_id: int, service_id: int | None, path: str, records: list, m
 
 
 def test_each_request_is_loaded_and_logged_once_across_a_crash(spark, tmp_path, monkeypatch):
-    routes = [(1, 1, "/Orders", 1), (1, 2, "totals", 1), (1, 9, "orders", 1), (2, 3, None, 1), (3, 1, "", 0), (4, 9, "", 1)]
+    routes = [(1, 1, "/Orders", 1), (1, 2, "totals", 1), (1, 9, "orders", 1)]
+    routes += [(2, 3, None, 1), (3, 1, "", 0), (4, 9, "", 1)]
     names = ("endpoint_id", "service_id", "flow_id", "route", "enabled_flag")
     steps = [
         {"step_id": 10 * flow_id + place, "flow_id": flow_id, "step_kind": "json_import", "to_object": f"t{flow_id}"}
@@ -70,7 +71,8 @@ def test_each_request_is_loaded_and_logged_once_across_a_crash(spark, tmp_path,
     ]
     assert [kind for _, kind in logged.dtypes[3:]] == ["bigint"] * 3 + ["decimal(28,2)"]
     runs = RunLog(hub).step_runs().where("step_name IS NULL")
-    assert bag(runs, "step_id", "error_flag", "result_count") == [(11, 0, 2), (11, 1, 0), (21, 0, 1), (21, 1, 0), (31, 1, 0)]
+    imports = [(11, 0, 2), (11, 1, 0), (21, 0, 1), (21, 1, 0), (31, 1, 0)]
+    assert bag(runs, "step_id", "error_flag", "result_count") == imports
     loaded = hub.read("object_rows").join(runs, "flow_run_id", "left")
     assert bag(loaded, "object_alias", "request_id", "step_id", "order_no", "partner_id", "status") == [
         ("t1", 1, 11, "A", 5, None),

@@ -30,8 +30,8 @@ def test_state_is_carried_over_batches_and_not_over_groups(spark, warehouse):
         def terminate(self):
             yield pa.table({"id": pa.nulls(1, pa.int64()), "level": [self.level]})
 
-    pick = random.Random(7)
-    rows = [(n, pick.choice(["hot"] * 5 + [None, "a", "b"]), pick.choice([None, 1, 2]), pick.randint(-5, 6)) for n in range(400)]
+    pick, tanks = random.Random(7), ["hot"] * 5 + [None, "a", "b"]
+    rows = [(n, pick.choice(tanks), pick.choice([None, 1, 2]), pick.randint(-5, 6)) for n in range(400)]
     expected = [(number, -1) for number, _, _, change in rows if not change]
     in_order = sorted((row for row in rows if row[3]), key=lambda row: (repr(row[1]), -(row[2] or 0), row[0]))
     for _, members in groupby(in_order, lambda row: row[1]):

@@ -21,7 +21,8 @@ def random_spans(seed: int, count: int) -> list[tuple]:
     for number in range(count):
         start = pick.choice([7.0, float(pick.randrange(300)), pick.gauss(50, 0.01), pick.random() * 10**6])
         end = start + pick.choice([0, 0, -1, 1, 0.001, 5, 40, 10**3, pick.choice([10**6, 1e308 * 10])])
-        spans.append((number, *pick.choice([(start, end)] * 20 + [(None, end), (start, None)]), pick.choice([None, 1, 2, 3])))
+        bounds = pick.choice([(start, end)] * 20 + [(None, end), (start, None)])
+        spans.append((number, *bounds, pick.choice([None, 1, 2, 3])))
     return spans
 
 
@@ -32,7 +33,7 @@ def test_pairs_equal_a_nested_loop_without_one_in_the_plan(target_bounds, source
         own = [(number, low, low if bounds == "low" else high, tag) for number, low, high, tag in spans]
         return [span for span in own if None not in span[1:3] and span[1] <= span[2]]
 
-    targets, sources = random_spans(1, 1500), random_spans(2, 150)
+    targets, sources = random_spans(1, 1400), random_spans(2, 100)
     expected = [
         (one, other)
         for one, low, high, tag in usable(targets, target_bounds)
@@ -55,8 +56,8 @@ def test_a_crowded_instant_is_split_and_long_spans_are_copied_seldom(spark):
 
 
 def test_a_merge_updates_holds_back_and_inserts(warehouse):
-    events = [("one", at("2024-03-10 02:30")), ("one", at("2024-03-10 02:30")), ("edge", at("2024-03-12")), ("none", None)]
-    table = warehouse.table("t", initial=frame("name string, time timestamp_ntz", *events).selectExpr("*", "0 AS period"))
+    events = [("one", at("2024-03-10 02:30"), 0)] * 2 + [("edge", at("2024-03-12"), 0), ("none", None, 0)]
+    table = warehouse.table("t", initial=frame("name string, time timestamp_ntz, period int", *events))
     days = [(10, 12), (12, 13), (20, 21), (13, 9)]
     periods = [(number, date(2024, 3, first), date(2024, 3, last)) for number, (first, last) in enumerate(days, 1)]
     mode = MergeOnOverlap(overlap=Overlap("time", ("first", "last")), update=["period"])

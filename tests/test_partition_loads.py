@@ -63,7 +63,8 @@ def test_rows_move_and_other_partitions_keep_their_files(spark, warehouse, order
     ]
     counters = bag(RunLog(warehouse).notes(), "flow_run_id", "count_creates", "count_updates")
     assert counters == [(1, 1, 2), (2, 0, 0), (3, 0, 1)]
-    assert re.search(r"PartitionFilters: \[.*month#\d+ = 2024", physical_plan(orders.read().where("month = '2024-01-01'")))
+    of_january = physical_plan(orders.read().where("month = '2024-01-01'"))
+    assert re.search(r"PartitionFilters: \[.*month#\d+ = 2024", of_january)
     assert not [table for table in spark.catalog.listTables() if not table.isTemporary]
 
 

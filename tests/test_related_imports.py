@@ -36,8 +36,8 @@ STOCK = {
 
 def json_import(line: dict, more: dict, **options) -> JsonImport:
     lines = {"type": "array", "items": {"x-object-alias": "lines", "properties": line}}
-    record = {"x-object-alias": "orders", "properties": {**ORDER, "Lines": lines, **more}}
-    return JsonImport(name="i", source="inbox", schema=MessageSchema({"items": record}), skip_invalid_rows=True, **options)
+    schema = MessageSchema({"items": {"x-object-alias": "orders", "properties": {**ORDER, "Lines": lines, **more}}})
+    return JsonImport(name="i", source="inbox", schema=schema, skip_invalid_rows=True, **options)
 
 
 def message(request_id: int, *records: dict) -> dict:
@@ -76,7 +76,8 @@ def test_a_resent_order_replaces_its_lines_and_their_parts(open_warehouse):
     warehouse, step = open_warehouse("w"), json_import(LINE, {}, match_columns=["id"])
     lines = [{"Note": "x", "Parts": [{"Size": 1}]}, {"Note": "y", "Parts": [0, {"Size": 2}]}]
     run_on(step, warehouse, message(1, *({"Id": name, "Lines": lines} for name in "abcd")))
-    resent = message(3, {"Id": "a", "Lines": lines[1:]}, {"Id": "b"}, {"Id": "c", "Lines": [{"Parts": [{"Size": "x"}]}]})
+    faulty = {"Id": "c", "Lines": [{"Parts": [{"Size": "x"}]}]}
+    resent = message(3, {"Id": "a", "Lines": lines[1:]}, {"Id": "b"}, faulty)
     run_on(step, warehouse, message(2, {"Id": "a", "Lines": lines * 2}), resent, message(4, {"Id": "d", "Unit": "Kg"}))
     assert bag(warehouse.read("lines").where("id <> 'd'"), "id", "line_no", "note", "request_id") == [
         ("a", 0, "y", 3),
@@ -96,13 +97,14 @@ def test_a_validating_import_quarantines_with_paths(open_warehouse):
     assert rejected == [("schema_violation", [("/Lines/1/Note", "maxLength")])]
 
 
-def test_a_stream_in_reverse_order_with_a_crash_gives_the_tables_of_one_batch(spark, open_warehouse, tmp_path, monkeypatch):
+def test_a_reversed_stream_with_a_crash_gives_the_tables_of_one_batch(spark, open_warehouse, tmp_path, monkeypatch):
     pick, step = random.Random(6), json_import(LINE, {"Stock": STOCK}, match_columns=["id"])
 
     def record() -> dict:
         lines = [{"Note": pick.random(), "Parts": [{"Size": 1}] * pick.randrange(3)} for _ in range(pick.randrange(3))]
         values = {"Unit": ["Kg", "Box", "?"], "Lines": [lines, lines, None], "Kg": [1, 2, None], "Box": [3, None, "x"]}
-        return {"Id": pick.randrange(25), **{name: pick.choice(own) for name, own in values.items() if pick.random() < 0.4}}
+        sent = {name: pick.choice(own) for name, own in values.items() if pick.random() < 0.4}
+        return {"Id": pick.randrange(25), **sent}
 
     def catch_up():
         arrivals = watch_rows(spark, str(tmp_path / "inbox"), TABLES["web_requests"])
@@ -131,7 +133,8 @@ def test_a_stream_in_reverse_order_with_a_crash_gives_the_tables_of_one_batch(sp
 
 def test_arriving_workbooks_get_lookups_and_templates_too(spark, open_warehouse, tmp_path):
     definition = {"x-object-alias": "orders", "x-excel-sheet": "Orders", "properties": {**ORDER, "Stock": STOCK}}
-    step = SheetImport(name="i", source="x", schema=RecordSchema(definition), match_columns=["id"], skip_invalid_rows=True)
+    schema = RecordSchema(definition)
+    step = SheetImport(name="i", source="inbox", schema=schema, match_columns=["id"], skip_invalid_rows=True)
     sheets = [[["Id", "Unit", "Kg", "Box"], ["a", "Box", 1, 2], ["b", "Kg", 3, 4], ["c", "?"]], [["Id", "Kg"], ["a"]]]
     (tmp_path / "inbox").mkdir()
     for number, rows in enumerate(sheets):
