@@ -6,8 +6,8 @@ length. Neighbouring windows mostly share theirs and travel together, as one *pi
 its bucket can repeat nothing and is not sent. Each bucket's suffixes are sorted by the difference-cover algorithm,
 and adjacent ones are compared byte by byte, so hashes never decide a result.
 
-Equal pieces are sent once, with their number. A bucket that is still too large for a task is dealt again with a
-longer seed, in the end with the whole window.
+Equal pieces are sent once, with their number, and enter the sort twice; nothing is removed but by comparing neighbours.
+A bucket that is still too large for a task is dealt again with a longer seed, in the end with the whole window.
 """
 
 from collections.abc import Iterator, Sequence
@@ -77,7 +77,8 @@ def _repeated_spans(
     pieces = store(pieces)
     distinct = store(pieces.groupBy("bucket", "text").agg(F.sum("copies").alias("copies")))
     named = distinct.select(_digest().alias("owner"), "copies", "text", "bucket")
-    crowded = distinct.groupBy("bucket").agg(F.sum(F.length("text")).alias("size")).where(F.col("size") > limit)
+    size = F.length("text") * F.least("copies", F.lit(2))
+    crowded = distinct.groupBy("bucket").agg(F.sum(size).alias("size")).where(F.col("size") > limit)
     if seeds and (crowded := store(crowded.select("bucket").hint("rebalance"))).count():
         finer = _cut(named.join(crowded, "bucket", "left_semi"), length, seeds[0])
         spans = _sort_buckets(named.join(crowded, "bucket", "left_anti"), length)
@@ -174,16 +175,19 @@ def _cut_pieces(length: int, seed: int, batches: arrays.Batches) -> Iterator[pa.
 def _compare_suffixes(length: int, batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
     """Sort the suffixes of a few buckets at a time, and report the runs of windows that have an equal."""
     for batch in arrays.whole_groups(batches, ["bucket"], _BLOCK_BYTES // length):
+        # A third copy of a piece could make no further window a repeat.
+        origin, copy = arrays.unroll(np.minimum(batch["copies"].to_numpy(), 2))
+        batch = batch.take(origin)
         data, offsets = arrays.concatenated(batch["text"])
         piece, position = arrays.unroll(np.diff(offsets))
         is_window = position + length <= np.diff(offsets)[piece]
         order = suffix_array(data)
         order = order[is_window[order]]
         equal = equal_to_next(data, order, length)
-        repeated = is_window & (batch["copies"].to_numpy() > 1)[piece]
+        repeated = np.zeros(len(data), bool)
         repeated[order[equal]] = repeated[order[equal + 1]] = True
         bounds = np.append(np.flatnonzero(arrays.changes(repeated, piece)), len(data))
-        chosen = repeated[bounds[:-1]]
+        chosen = (repeated & (copy == 0)[piece])[bounds[:-1]]
         first, last = bounds[:-1][chosen], bounds[1:][chosen] - 1
         yield pa.record_batch(
             {"owner": batch["owner"].take(piece[first]), "start": position[first], "end": position[last] + length}
