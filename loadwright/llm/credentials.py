@@ -44,6 +44,12 @@ _HAS_EACH_CLASS = "".join(f"(?={_BASE64}*?[{wanted}])" for wanted in ("a-z", "A-
 _MIXED_KEY = f"(?<!{_BASE64})(?={_BASE64}{{32}}){_HAS_EACH_CLASS}{_BASE64}++=?=?"
 _SCHEMES = "https?|s?ftp|ssh|ldaps?|amqps?|rediss?|mysql|postgres|postgresql|sqlserver|mongodb|smtps?|s3"
 
+# Stand-ins for a value, and what forms and manuals say of one.
+_NO_VALUE = r"""(?![$<{*%]|(?i:required|optional|none|null|true|false|unknown|hidden|invalid|incorrect|expired)\b)"""
+# After a colon, a plain word that another one follows begins a sentence.
+_NO_PROSE = r"(?!(?<=:\x20)\p{L}++\x20\p{Ll}++(?!\w*+\x20*+[:=]))"
+_URL_USER = r"[^\s:/@]{1,100}"
+
 DETECTORS = (
     Detector(
         "assign",
@@ -58,18 +64,21 @@ DETECTORS = (
     Detector(
         "password",
         SECRET,
-        r"""[^\s"',;]{4,}""",
+        _NO_VALUE + _NO_PROSE + r"""[^\s"',;]{4,}""",
         **_assigned("password", "passwd", "pass", "pwd", "secret", "token", "key"),
     ),
     Detector("key", SECRET, _MIXED_KEY),
     Detector(
         "account",
         IDENTIFIER,
-        r"[\w.@-]{2,}",
+        _NO_VALUE + _NO_PROSE + r"[\w.@-]{2,}",
         **_assigned("user(?:_?name)?", "login", "uid", "(?:client|app|account|key)[_-]?s?id"),
     ),
-    Detector("url", ENDPOINT, rf"""\b(?i:{_SCHEMES})://[^\s"'<>,;]+""", clue="://"),
+    Detector("url", ENDPOINT, rf"""\b(?i:{_SCHEMES})://(?![^\s/@]*+@)[^\s"'<>,;]+""", clue="://"),
     Detector("host", ENDPOINT, r"[\w.-]{3,}+(?::\d{1,5})?(?!://)", **_assigned("host(?:name)?", "server", "endpoint")),
+    Detector("account", IDENTIFIER, rf"(?<=://){_URL_USER}+(?=[^\s/@]*+@)", clue="://"),
+    Detector("password", SECRET, rf"(?<=:)(?<=://{_URL_USER}:|://:){_NO_VALUE}[^\s/@]++(?=@)", clue="://"),
+    Detector("host", ENDPOINT, r"(?<=@)(?<=://[^\s/@]{1,400}@)[\w.-]++(?::\d{1,5})?", clue="://"),
 )
 
 _SCOPE_BREAK = Detector("break", None, r"\n[\t\r\x20]*+(?=\n|\[[^\]\n]{1,80}\])")

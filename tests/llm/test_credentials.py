@@ -23,6 +23,12 @@ LINKED = {
     "😀 user=kim\npwd=tulip\nhost=db.test:5432": [("account", "kim"), ("password", "tulip"), ("host", "db.test:5432")],
     f"{ACCESS} and {KEY}": [("access", ACCESS), ("key", KEY)],
     "https://api.test/v1 token=made.up.token": [("url", "https://api.test/v1"), ("assign", "made.up.token")],
+    "postgres://kim:tulip99@db.test:5432/app": [("account", "kim"), ("password", "tulip99"), ("host", "db.test:5432")],
+    "redis://:tulip@db.test": [("password", "tulip"), ("host", "db.test")],
+    "ssh://kim@db.test:22 or postgres://kim:${PASS}@db.test": [],
+    "Login: click here. Password: required": [],
+    "user=kim Password: ask your admin": [],
+    "user: kim password: tulip": [("account", "kim"), ("password", "tulip")],
     "user=kim\n \npwd=tulip": [],
     "[one]\nuser=kim\n[two]\npwd=tulip": [],
     f"user=kim{' ' * 256}pwd=tulip": [("account", "kim"), ("password", "tulip")],
@@ -49,6 +55,24 @@ def test_weak_parts_count_only_with_a_complement_in_reach_and_scope():
     assert (password.identifier_at, password.endpoint_at, host.secret_at) == (account.start, host.start, password.start)
 
 
+def test_links_equal_those_of_all_pairs_and_the_first_of_equally_near_parts_counts():
+    pick, roles = random.Random(5), {"pwd=tulip": "secret", "uid=kim12": "identifier", "host=db.t": "endpoint"}
+    gaps = [" ", " ", " " * 9, " " * 20, " " * 21, "\n\n"]
+    texts = ["".join(pick.choice(list(roles)) + pick.choice(gaps) for _ in range(12)) for _ in range(60)]
+
+    def links(text):
+        parts = [(*found.span(), roles[found[0]]) for found in re.finditer("|".join(roles), text)]
+        for start, end, role in parts:
+            between = {other: text[min(end, other[1]) : max(start, other[0])] for other in parts}
+            near = sorted((len(gap), other) for other, gap in between.items() if len(gap) <= 20 and "\n" not in gap)
+            completing = [other for _, other in near if (role == "secret") != (other[2] == "secret")]
+            if completing:
+                yield start, *(next((at for at, _, own in completing if own == kind), None) for kind in roles.values())
+
+    rows = scan_secrets(documents(list(enumerate(texts))), reach=20).collect()
+    assert all([(part.start, *part[-3:]) for part in row.secrets] == list(links(row.text)) for row in rows)
+
+
 def test_strong_findings_in_odd_and_random_texts():
     pick = random.Random(3)
     parts = [
