@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from loadwright import storage
 from loadwright.errors import ConfigurationError
+from loadwright.operators.joins import attach
 from loadwright.operators.ordering import number_rows
 from loadwright.session import temporary_settings
 
@@ -77,6 +78,12 @@ def join_findings(corpus: DataFrame, findings: DataFrame, how: str, row_bytes: C
     return corpus.join(F.broadcast(findings) if fits_broadcast(findings, F.lit(row_bytes)) else findings, "doc", how)
 
 
+def attach_measured(rows: DataFrame, per_key: DataFrame, *keys: str, how: str = "left") -> DataFrame:
+    """Join a stored table that has one row per key. If it measures small enough, no frequent key is shuffled."""
+    is_small = fits_broadcast(per_key, F.octet_length(F.to_json(F.struct("*"))))
+    return attach(rows, F.broadcast(per_key) if is_small else per_key, keys, how)
+
+
 def merge_spans(spans: DataFrame, *within: str) -> DataFrame:
     """Unite the spans from ``start`` to ``end`` that overlap or touch, per ``doc`` and the columns ``within``."""
     keys = ["doc", *within]

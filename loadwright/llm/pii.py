@@ -6,6 +6,7 @@ is refused if it equals any real value or another value's surrogate, and the val
 
 import hashlib
 import hmac
+from collections.abc import Mapping
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -14,26 +15,36 @@ from pyspark.sql import functions as F
 from loadwright import storage
 from loadwright.errors import ConfigurationError
 from loadwright.functions.expressions import computed_once, let
-from loadwright.llm.corpus import join_findings, numbered, with_results, workspace
+from loadwright.llm.corpus import attach_measured, join_findings, numbered, with_results, workspace
 from loadwright.llm.pii_detection import find_mentions, luhn_remainder, mention_pattern
-from loadwright.llm.pii_lexicon import CHARACTER_GROUPS, GENDERED_ENDINGS, GIVEN_NAMES, SCRIPT_LETTERS
-from loadwright.operators.joins import attach
+from loadwright.llm.pii_lexicon import (
+    CHARACTER_GROUPS,
+    GENDERED_ENDINGS,
+    GIVEN_NAME_ENDINGS,
+    GIVEN_NAMES,
+    SCRIPT_LETTERS,
+)
+from loadwright.llm.pii_names import FULL_NAME, GIVEN_NAME, SURNAME
 from loadwright.operators.ordering import in_order
 
 # After so many attempts a format counts as used up, and each further one adds a character.
 ATTEMPTS_IN_FORMAT = 3
-DRAWS_PER_RETRY = 16
+# A given name that finds no listed one free in so many attempts gets an invented one.
+ATTEMPTS_FROM_LIST = 2
+# Values that are likely to collide draw so many more candidates at once.
+EXTRA_DRAWS = 15
 
 _VALUE = ["kind", "identity"]
 
 
 def replace_personal_data(docs: DataFrame, key: str, report: bool = True) -> DataFrame:
-    """Replace names, e-mail and IPv4 addresses, and phone, card and social security numbers in ``text``.
+    """Replace names, e-mail and IP addresses, phone, card and social security numbers, and secrets in ``text``.
 
     Surrogates keep the type, script, case and punctuation. Given names keep their gender and surnames a gendered
     ending; phones keep their country code, addresses their top-level domain, and cards their network and a valid check
-    digit. Equal values get equal surrogates, also if spelled differently, and different values different ones. The
-    same corpus and ``key`` give the same result. ``report`` adds ``replaced``, the kind of each replacement in order.
+    digit. Equal values get equal surrogates, also if spelled differently, and different values different ones; that
+    holds for the mailbox and the domain of an address too. The same corpus and ``key`` give the same result. ``report``
+    adds ``replaced``, the kind of each replacement in order. See ``pii_names`` for how names are found.
 
     A null or empty text stays as it is, like any without personal data; a very long one is rewritten whole. If two
     values draw the same surrogate, the lesser one gets it. Repeated rows and rows with a null id are rewritten like
@@ -43,9 +54,10 @@ def replace_personal_data(docs: DataFrame, key: str, report: bool = True) -> Dat
         raise ConfigurationError("Surrogates need a secret key")
     corpus = numbered(docs)
     with workspace(docs.sparkSession) as store:
-        mentions = store(find_mentions(corpus))
-        values = mentions.where("kind <> 'given_name'").select(*_VALUE).distinct()
-        edits = storage.materialize(_edits(mentions, _draw_surrogates(values, _derive(key, "draws"), store), key))
+        mentions = store(_part_addresses(find_mentions(corpus, store)))
+        values = mentions.selectExpr("stack(2, kind, identity, 'domain', domain) AS (kind, identity)", "gender")
+        surrogates = _draw_surrogates(values.dropna(subset=_VALUE).distinct(), _derive(key, "draws"), store)
+        edits = storage.materialize(_edits(mentions, surrogates))
     gaps = F.split("text", mention_pattern(F.col("has_people")))
     parts = F.zip_with(gaps, "fillings", lambda gap, filling: F.concat_ws("", gap, filling))
     text = F.when(F.isnull("fillings"), F.col("text")).otherwise(F.concat_ws("", parts))
@@ -54,12 +66,18 @@ def replace_personal_data(docs: DataFrame, key: str, report: bool = True) -> Dat
     return with_results(rows, docs, text=text, **reported)
 
 
-def _edits(mentions: DataFrame, surrogates: DataFrame, key: str) -> DataFrame:
+def _part_addresses(mentions: DataFrame) -> DataFrame:
+    """An e-mail address is two values, so that addresses which share a ``domain`` still do."""
+    parts = F.when(F.col("kind") == "email", F.split("identity", "@"))
+    return mentions.withColumns({"identity": F.coalesce(parts[0], "identity"), "domain": parts[1]})
+
+
+def _edits(mentions: DataFrame, surrogates: DataFrame) -> DataFrame:
     """Per document, the ``fillings`` that take the place of its mentions, and the kinds that are ``replaced``."""
-    surrogate = F.when(F.col("kind") == "given_name", _other_given_name(key)).otherwise(F.col("surrogate"))
-    drawn = attach(mentions, surrogates, _VALUE).withColumn("surrogate", surrogate)
-    return drawn.groupBy("doc", "has_people").agg(
-        in_order(_spell_like_surface(), "number").alias("fillings"),
+    domains = surrogates.where("kind = 'domain'").selectExpr("identity AS domain", "surrogate AS new_domain")
+    drawn = attach_measured(attach_measured(mentions, surrogates.drop("gender"), *_VALUE), domains, "domain")
+    return drawn.withColumn("surrogate", F.concat_ws("@", "surrogate", "new_domain")).groupBy("doc", "has_people").agg(
+        in_order(F.concat("lead", _spell_like_surface(), "rest"), "number").alias("fillings"),
         F.array_compact(in_order("kind", "number")).alias("replaced"),
     )
 
@@ -68,46 +86,64 @@ def _draw_surrogates(values: DataFrame, key: str, store: storage.Store) -> DataF
     """The values, each with a ``surrogate`` that is unlike all others and unlike all values."""
     table = values.withColumn("surrogate", F.lit(None).cast("string"))
     for attempt in count():
-        waiting = table.where("surrogate IS NULL").select(*_VALUE)
-        draws = waiting.withColumn("draw", F.explode(F.lit(list(range(DRAWS_PER_RETRY if attempt else 1)))))
+        waiting = table.where("surrogate IS NULL").drop("surrogate")
+        is_crowded = (F.col("kind") == GIVEN_NAME) | (F.length("identity") < 5) | (attempt > 0)
+        draws = waiting.withColumn("draw", F.explode(F.sequence(F.lit(0), is_crowded.cast("int") * EXTRA_DRAWS)))
         seeded = draws.withColumn("seed", _keyed_hash(key, "kind", "identity", F.lit(attempt), "draw"))
-        proposed = seeded.withColumn(
-            "surrogate", computed_once(_propose(key, max(attempt + 1 - ATTEMPTS_IN_FORMAT, 0)))
-        )
-        taken = table.select("kind", F.explode(F.array_compact(F.array("identity", "surrogate"))).alias("surrogate"))
-        free = proposed.join(taken, ["kind", "surrogate"], "left_anti")
-        claimed = free.groupBy("kind", "surrogate").agg(F.min(F.struct("draw", "identity")).alias("claim"))
-        won = claimed.groupBy("kind", "claim.identity").agg(F.min_by("surrogate", "claim.draw").alias("surrogate"))
+        proposed = seeded.withColumn("surrogate", computed_once(_propose(attempt)))
+        taken = table.select(F.explode(F.array_compact(F.array("identity", "surrogate"))).alias("surrogate"))
+        free = proposed.join(taken, "surrogate", "left_anti")
+        claimed = free.groupBy("surrogate").agg(F.min(F.struct("draw", "identity", "kind")).alias("claim"))
+        won = claimed.select("*", "claim.*").groupBy(*_VALUE).agg(F.min_by("surrogate", "draw").alias("surrogate"))
         table = store(table.where("surrogate IS NOT NULL").unionByName(waiting.join(won, _VALUE, "left")))
         if table.where("surrogate IS NULL").count() == 0:
             break
     return table
 
 
-def _propose(key: str, extra: int) -> Column:
-    """A random value of the row's ``kind`` in the format of its ``identity``, but longer by ``extra`` characters."""
+def _propose(attempt: int) -> Column:
+    """A random value of the row's ``kind`` in the format of its ``identity``, or longer once that seems used up."""
     kind, identity, seed = F.col("kind"), F.col("identity"), F.col("seed")
-    digits, letters = F.lit("0" * extra), F.lit(("ba" * extra)[:extra])
+    extra = max(attempt + 1 - ATTEMPTS_IN_FORMAT, 0)
+    digits, listed = F.lit("0" * extra), (kind == GIVEN_NAME) & (attempt < ATTEMPTS_FROM_LIST)
     return (
-        F.when(kind == "email", _like_email(identity, letters, seed, key))
-        .when(kind == "surname", _like_surname(identity, letters, seed))
+        F.when(listed, let(_by_script_and_gender(GIVEN_NAMES), lambda names: _one_of(names, seed)))
+        .when(kind.isin(GIVEN_NAME, SURNAME, FULL_NAME, "email", "domain", "secret"), _like_word(identity, extra, seed))
         .when(kind == "ip", F.concat(_like_address(identity, seed), _scramble(digits, F.reverse(seed))))
+        .when(kind == "ipv6", _like_ipv6(F.concat(identity, digits), seed))
         .when(kind == "card", _like_card(F.concat(identity, digits), seed))
         .otherwise(_like_number(F.concat(identity, digits), seed))
     )
 
 
-def _like_email(address: Column, more: Column, seed: Column, key: str) -> Column:
-    """The domain has a seed of its own, so that addresses which share it still do."""
-    user, domain = F.substring_index(address, "@", 1), F.substring_index(address, "@", -1)
-    site = let(_keyed_hash(key, domain), lambda own: _scramble(F.regexp_extract(domain, r".*\.", 0), own))
-    return F.concat(_scramble(F.concat(user, more), seed), F.lit("@"), site, F.substring_index(domain, ".", -1))
+def _by_script_and_gender(texts: Mapping[tuple[str, str], str]) -> Column:
+    """The text for the row's given name. Without other evidence, its ending tells its gender."""
+    identity = F.col("identity")
+    guess = F.when(identity.rlike(f"[{''.join(female for female, _ in GIVEN_NAME_ENDINGS.values())}]$"), "female")
+    script = F.coalesce(*(F.when(identity.rlike(rf"\p{{Is{name}}}"), name) for name in GIVEN_NAME_ENDINGS))
+    key = F.concat(F.coalesce(script, F.lit("latin")), F.coalesce("gender", guess.otherwise("male")))
+    return F.str_to_map(F.lit(",".join(f"{''.join(own)}:{' '.join(text.split())}" for own, text in texts.items())))[key]
+
+
+def _one_of(names: Column, seed: Column) -> Column:
+    choices = F.split(F.lower(names), " ")
+    return choices[_pick(seed, F.lit(0), F.size(choices))]
 
 
-def _like_surname(name: Column, more: Column, seed: Column) -> Column:
-    ending = f"(?<=..)(?:{'|'.join(GENDERED_ENDINGS)})$"
-    stem = F.concat(F.regexp_replace(name, ending, ""), more)
-    return F.concat(_scramble(stem, seed), F.regexp_extract(name, ending, 0))
+def _like_word(word: Column, extra: int, seed: Column) -> Column:
+    """All but an ending that tells the gender or is a top-level domain. A word grows by repeating its start."""
+    kind, genders = F.col("kind"), ("female", "male")
+    pattern = F.when(kind == SURNAME, f"(?<=..)(?:{'|'.join(GENDERED_ENDINGS)})$").when(kind == "domain", r"\.[^.]*$")
+    pattern = pattern.when(kind == GIVEN_NAME, ".$").otherwise("$")
+    of_names = {(script, genders[at]): own[at] for script, own in GIVEN_NAME_ENDINGS.items() for at in (0, 1)}
+    ending = F.when(kind == GIVEN_NAME, _by_script_and_gender(of_names)).otherwise(F.regexp_substr(word, pattern))
+    stem = F.regexp_replace(word, pattern, "")
+    return F.concat_ws("", _scramble(F.rpad(stem, F.length(stem) + extra, stem), seed), ending)
+
+
+def _like_ipv6(address: Column, seed: Column) -> Column:
+    """The first group tells what kind of network it is."""
+    return F.concat(address.substr(1, 4), _scramble(F.substr(address, F.lit(5)), seed, "abcdef"))
 
 
 def _like_address(address: Column, seed: Column) -> Column:
@@ -135,30 +171,22 @@ def _like_number(digits: Column, seed: Column) -> Column:
     return F.concat(first.cast("string"), _scramble(F.substr(digits, F.lit(2)), seed))
 
 
-def _scramble(text: Column, seed: Column) -> Column:
+def _scramble(text: Column, seed: Column, *special_groups: str) -> Column:
     """Each letter and digit replaced by a random one of its group."""
+    groups = F.split(F.lit(" ".join([*special_groups, *CHARACTER_GROUPS])), " ")
 
     def replace(character: Column, place: Column) -> Column:
-        groups = [F.when(F.lit(group).contains(character), group) for group in CHARACTER_GROUPS]
+        own = F.get(F.filter(groups, lambda group: group.contains(character)), 0)
         scripts = [F.when(character.rlike(rf"\p{{Is{script}}}"), letters) for script, letters in SCRIPT_LETTERS.items()]
         others = F.when(character.rlike(r"[\p{L}\p{N}]"), SCRIPT_LETTERS["Latin"])
         return let(
-            F.coalesce(*groups, *scripts, others, character),
+            F.coalesce(own, *scripts, others, character),
             lambda group: group.substr(1 + _pick(seed, place, F.length(group)), F.lit(1)),
         )
 
     return F.array_join(F.transform(F.regexp_extract_all(text, F.lit("."), 0), replace), "")
 
 
-def _other_given_name(key: str) -> Column:
-    """The next name of the same script and gender in a keyed cycle. Lists this short leave no room for redrawing."""
-    successors = []
-    for names in GIVEN_NAMES.values():
-        cycle = sorted(names.split(), key=lambda name: _derive(key, name))
-        successors += map(":".join, zip(cycle, cycle[1:] + cycle[:1], strict=True))
-    return F.str_to_map(F.lit(",".join(successors)))[F.col("surface")]
-
-
 def _spell_like_surface() -> Column:
     kind, surface, surrogate = F.col("kind"), F.col("surface"), F.col("surrogate")
     # A slot is a digit with the punctuation before it. Those of a country code stay.
@@ -172,6 +200,7 @@ def _spell_like_surface() -> Column:
     number = F.concat(F.array_join(F.transform(slots, fill), ""), F.substr(surrogate, F.length("identity") + 1))
     return (
         F.when(kind.isNull(), surface)
+        .when(kind == "secret", surrogate)
         .when(kind.isin("card", "ssn", "phone"), number)
         .when(surface == F.upper(surface), F.upper(surrogate))
         .when(surface.rlike(r"^\p{Lu}"), F.initcap(surrogate))

@@ -3,71 +3,79 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadwright import storage
 from loadwright.functions.expressions import let
-from loadwright.llm.pii_lexicon import GIVEN_NAMES, TITLES
+from loadwright.llm.corpus import join_findings
+from loadwright.llm.pii_names import END, FULL_NAME, NAME_WORD, SPACED, START, UNSPACED_NAME, find_names
+from loadwright.operators.joins import attach
 
-KNOWN_NAMES = [name for names in GIVEN_NAMES.values() for name in names.split()]
-
-_START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
-_NAME_WORD = r"\p{Lu}\p{Ll}{1,30}+(?:\p{Lu}\p{Ll}{1,30}+)?"
+_HEXTET = r"\p{XDigit}{1,4}"
+# What stands before a secret and stays: the name that it is assigned to, or the prefix of an access key.
+_ASSIGNMENT = r"""\w*?(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+_ACCESS_PREFIX = "AKIA"
 
 PATTERNS = {
-    "email": r"[\p{L}\p{N}._%+-]{1,64}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
+    "secret": (
+        rf"""(?=\w{{5,60}}+["']?\x20*+[:=]){_ASSIGNMENT}[\w+/.=-]{{11,}}[\w+/=]|{_ACCESS_PREFIX}[A-Z0-9]{{14,}}"""
+    ),
+    "email": rf"[{SPACED}._%+-]{{1,64}}+@(?:[{SPACED}-]{{1,63}}+\.){{1,8}}[\p{{L}}&&{SPACED}]{{2,24}}",
+    "ipv6": (
+        r"(?=[23fF]\p{XDigit}{3}:)"
+        rf"(?:{_HEXTET}(?::{_HEXTET}){{7}}|(?:{_HEXTET}:){{1,6}}(?::{_HEXTET}){{1,6}})"
+    ),
     "ip": rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
     "card": r"(?=4|5[1-5]|2[2-7]|35|6[025])\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}",
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "phone": (
-        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
+        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}|[2-9](?<!\d .)\d\d [2-9]\d\d \d{4}(?! \d)"
         r"|\+[1-9](?=(?:[ .()-]{0,2}\d){8})\d{0,2}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{1,4}(?:[ .-]?\d{2,4}){1,4}"
     ),
 }
 
-_NUMBERS = "|".join(pattern for kind, pattern in PATTERNS.items() if kind != "email")
-_CONTACTS = rf"{PATTERNS['email']}|(?=[\d(+])(?:{_NUMBERS})"
-_ANNOUNCEMENT = rf"(?:{'|'.join(TITLES)})\.? |(?:{'|'.join(KNOWN_NAMES)}) "
-# The look-ahead spares nearly all words the long list of names.
-_PERSON = rf"(?=\p{{Lu}}\p{{Ll}}++\.? \p{{Lu}}){_START}(?:{_ANNOUNCEMENT}){{1,4}}{_NAME_WORD}(?:-{_NAME_WORD})?{_END}"
+_NUMBERS = "|".join(PATTERNS[kind] for kind in ("ip", "card", "ssn", "phone"))
+_CONTACTS = rf"{PATTERNS['secret']}|{PATTERNS['email']}|{PATTERNS['ipv6']}|(?=[\d(+])(?:{_NUMBERS})"
 _COUNTRY_CODE = r"^\+(?:1|\d{1,3}(?=\D)|\d\d)"
 
 
 def mention_pattern(has_people: Column) -> Column:
-    """What a text is split at. Where it names people, any capitalized word may be one of them again."""
-    return F.when(has_people, f"{_START}(?:{_CONTACTS}|{_NAME_WORD}){_END}").otherwise(f"{_START}(?:{_CONTACTS}){_END}")
+    """What a text is split at. Where it names people, any word that could be a name may be one of them again."""
+    with_names = f"{START}(?:{_CONTACTS}|{NAME_WORD}){END}|{UNSPACED_NAME}"
+    return F.when(has_people, with_names).otherwise(f"{START}(?:{_CONTACTS}){END}")
 
 
-def find_mentions(corpus: DataFrame) -> DataFrame:
-    """Each match of ``mention_pattern``: its ``doc``, ``number`` and ``surface``, and whether the text ``has_people``.
+def find_mentions(corpus: DataFrame, store: storage.Store) -> DataFrame:
+    """Each match of ``mention_pattern``: its ``doc`` and ``number``, and whether the text ``has_people``.
 
-    ``kind`` is null if the match is no personal data after all. ``identity`` is the same for all spellings of one
-    value. A person is recognized by a title or a known given name before a capitalized word; the words of that name
-    then count everywhere in the same text.
+    The match is a ``surface`` between a ``lead`` and a ``rest`` that are not personal. ``kind`` is null if the surface
+    is not either. ``identity`` is the same for all spellings of one value, and a name may have a ``gender``. The words
+    of a name count everywhere in its text; a join tells which those are, so the work stays linear in the text.
     """
-    people = F.flatten(
-        F.transform(F.regexp_extract_all("text", F.lit(_PERSON), 0), lambda name: F.split(name, "[ .-]+"))
-    )
-    texts = corpus.select("doc", "text", F.array_except(people, F.lit(TITLES)).alias("names"))
-    has_people = F.size("names") > 0
-
-    def classify(surface: Column) -> Column:
-        kinds = [F.when(surface.rlike(f"^(?:{pattern})$"), kind) for kind, pattern in PATTERNS.items()]
-        name = F.when(surface.isin(KNOWN_NAMES), "given_name").otherwise("surname")
-        kind = F.coalesce(*kinds, F.when(F.array_contains("names", surface), name))
-        return F.struct(surface.alias("surface"), kind.alias("kind"))
-
-    surfaces = F.when(
-        has_people | F.col("text").rlike("[@0123456789]"), F.regexp_extract_all("text", mention_pattern(has_people), 0)
+    names, has_people = find_names(corpus, store), F.col("has_people")
+    peopled = store(names.select("doc", F.lit(True).alias("has_people")).distinct())
+    texts = join_findings(corpus.select("doc", "text"), peopled, "left").fillna({"has_people": False})
+    may_match = has_people | F.col("text").rlike("[0-9:=@]") | F.col("text").contains(_ACCESS_PREFIX)
+    matches = F.when(may_match, F.regexp_extract_all("text", mention_pattern(has_people), 0))
+    found = texts.select("doc", "has_people", F.posexplode(matches).alias("number", "match"))
+
+    match, surface, kind = F.col("match"), F.col("surface"), F.col("kind")
+    named = names.select("doc", "word", F.struct("kind", "gender").alias("name"))
+    found = attach(found, named, {"doc": "doc", "word": F.lower(match)})
+    shorter = named.where(F.col("name.kind") == FULL_NAME).withColumnRenamed("name", "shorter")
+    found = attach(found, shorter, {"doc": "doc", "word": F.when(F.isnull("name"), match.substr(1, 2))})
+    kinds = [F.when(match.rlike(f"^(?:{pattern})$"), name) for name, pattern in PATTERNS.items()]
+    lead = F.when(kind == "secret", F.regexp_extract(match, f"^(?:{_ASSIGNMENT}|{_ACCESS_PREFIX})", 0)).otherwise("")
+    rest = F.when(F.isnotnull("shorter"), F.substr(match, F.lit(3))).otherwise("")
+    parted = (
+        found.withColumn("kind", F.coalesce("name.kind", "shorter.kind", *kinds))
+        .withColumns({"lead": lead, "rest": rest})
+        .withColumn("surface", F.expr("substr(left(match, length(match) - length(rest)), length(lead) + 1)"))
     )
-    found = texts.withColumn("has_people", has_people).select(
-        "doc", "has_people", F.posexplode(F.transform(surfaces, classify)).alias("number", "mention")
-    )
-    surface, kind = F.col("mention.surface"), F.col("mention.kind")
     digits = F.regexp_replace(F.regexp_replace(surface, _COUNTRY_CODE, ""), r"\D", "")
     is_real = F.when(kind == "card", luhn_remainder(digits) == 0).otherwise(True)
-    identity = F.when(kind.isin("card", "ssn", "phone"), digits).otherwise(F.lower(surface))
-    return found.select(
-        "doc", "has_people", "number", surface, F.when(is_real, kind).alias("kind"), identity.alias("identity")
-    )
+    identity = F.when(kind.isin("card", "ssn", "phone"), digits).when(kind == "secret", surface)
+    described = parted.withColumns({"kind": F.when(is_real, kind), "identity": identity.otherwise(F.lower(surface))})
+    return described.select("doc", "has_people", "number", "lead", "surface", "rest", "kind", "identity", "name.gender")
 
 
 def luhn_remainder(digits: Column) -> Column:

@@ -3,21 +3,57 @@
 # Common given names by script and gender, without those that are also ordinary words.
 GIVEN_NAMES = {
     ("latin", "female"): """
-        Alice Amélie Anna Barbara Birgit Carmen Catherine Claudia Elena Elizabeth Emily Emma Françoise Hannah Isabel
-        Jane Jennifer Jessica Julia Karen Laura Linda Lucía Margaret Maria Marie Mary María Monika Nathalie Olivia
-        Patricia Petra Priya Sabine Sarah Sofia Sophie Susan Ursula""",
+        Aisha Alice Amélie Ana Anna Barbara Birgit Carmen Catherine Claudia Elena Elizabeth Emily Emma Fatima Françoise
+        Giulia Hannah Helen Irina Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lisa Lucía Margaret Maria Marie
+        Mary María Monika Nancy Natalia Nathalie Olga Olivia Patricia Petra Priya Sabine Sandra Sarah Sofia Sophie Susan
+        Ursula""",
     ("latin", "male"): """
-        Ahmed Alejandro Andreas Andrew Antonio Bob Carlos Charles Daniel David François Hans Jacques James Javier John
-        Joseph José Juan Jürgen Kevin Klaus Luis Manuel Matthew Michael Miguel Nicolas Pablo Paul Peter Philippe Pierre
-        Rahul Richard Robert Stefan Thomas William Wolfgang""",
+        Ahmed Alejandro Alexander Ali Andreas Andrew Antonio Bob Carlos Charles Daniel David Edward François George
+        Giuseppe Hans Ibrahim Ivan Jacques James Javier John Joseph José Juan Jürgen Kevin Klaus Luis Manuel Matthew
+        Michael Miguel Mohammed Muhammad Nicolas Omar Pablo Paul Peter Philippe Pierre Rahul Richard Robert Stefan
+        Thomas William Wolfgang""",
     ("cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна Юлия",
     ("cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей",
     ("greek", "female"): "Αγγελική Αικατερίνη Βασιλική Ελένη Μαρία Σοφία",
     ("greek", "male"): "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης",
+    ("arabic", "female"): "فاطمة عائشة مريم خديجة زينب ليلى",
+    ("arabic", "male"): "محمد أحمد محمود إبراهيم يوسف مصطفى",
 }
 
-# Forms of address that announce a name.
-TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra".split()
+# Some of the world's commonest surnames.
+SURNAMES = "smith johnson williams jones miller garcía garcia rodríguez müller schmidt silva khan singh nguyen".split()
+
+# The characters of Chinese and Korean names: common surnames, then those of female and of male given names.
+HAN = ("王李张刘陈杨黄赵吴周徐孙朱胡郭何林", "芳娜敏静丽艳娟秀英婷玲梅", "伟强磊军勇杰涛明超刚浩鹏")
+HANGUL = ("김이박최정강조윤장임한오신권황", "서지은연미희혜예", "민준수현호우훈철")
+
+# Forms of address that come before a name, by the gender that they show, and those that come after one.
+TITLES = {
+    "female": "Mrs Ms Miss Frau Madame Mme Señora Sra Signora السيدة الدكتورة",
+    "male": "Mr Sir Herr Monsieur Señor Sr Signor السيد الدكتور",
+    "": "Dr Prof",
+}
+HONORIFICS = "先生 女士 小姐 教授 博士 老师 医生 씨 님".split()
+
+# What is said just before or after the name of a person, as Java patterns.
+CUES_BEFORE = (
+    *("name is", "name:", "named", "dear", "signed", "signed by", "written by", "author:", "regards,", "sincerely,"),
+    *("spoke with", "thanks to", "ich heiße", "m'appelle", "me llamo", "зовут"),
+)
+CUES_AFTER = ("said", "says", "wrote", "told", "asked", "was born", "died", "who", "aged", "sagte", "a déclaré", "dijo")
+INTRODUCTIONS = "我叫 他叫 她叫 名叫 姓名： 姓名:".split()
+
+# Words inside a name, and capitalized words that are no part of one.
+PARTICLES = "van von der den da di bin ibn".split()
+NO_NAMES = """
+    the this that dear hello in on at by for from with and but if when then new north south east west saint street road
+    city company group bank university inc ltd gmbh monday tuesday wednesday thursday friday saturday sunday""".split()
+
+# Endings that few words but surnames have.
+TELLING_ENDINGS = {"female": "ová ova ова ева ская", "male": "ov ski ов ев ский όπουλος"}
+
+# What an invented given name ends in, by script and gender.
+GIVEN_NAME_ENDINGS = {"latin": ("a", "o"), "cyrillic": ("а", "ор"), "greek": ("α", "ος"), "arabic": ("ة", "د")}
 
 # Endings that show a surname's gender in Slavic languages and in Greek.
 GENDERED_ENDINGS = "ová ova eva ov ev ska ski ова ева ина ов ев ин ская ский ου ος ης ας η".split()
@@ -33,6 +69,9 @@ CHARACTER_GROUPS = (
     "αεηιουω",
     "άέήίόύώ",
     "βγδζθκλμνξπρστφχ",
+    "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+    *HAN,
+    *HANGUL,
 )
 
 # Other letters are replaced by common ones of their script, named as in Java patterns.
