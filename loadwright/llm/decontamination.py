@@ -15,14 +15,16 @@ from loadwright.llm.corpus import (
 )
 from loadwright.llm.inverted_index import END_OF_TEXT, build_postings, find_phrases, terms_of
 
+_EXACT, _NEAR = ("hits", "n_hit", "item_ids"), ("near_hits", "n_near", "near_item_ids")
+
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
     """Add where each document holds ``window`` consecutive words of a ``benchmark`` item (``item_id``, ``text``).
 
     A shorter item is one window. Words are parted by ASCII punctuation and white space, and A-Z match in either case.
-    With ``slop``, a window also occurs if its words stand up to so many places late, as after inserted words. Adds
-    ``n_words``; ``hits``, the runs of words inside an occurrence as ``start`` and exclusive ``end``; their total
-    ``n_hit``; the sorted ``item_ids``; and ``contaminated``.
+    Adds ``n_words``; ``hits``, the runs of words inside an occurrence as ``start`` and exclusive ``end``; their total
+    ``n_hit``; the sorted ``item_ids``; and ``contaminated``. ``near_hits``, ``n_near`` and ``near_item_ids`` say the
+    same where a window also occurs if up to ``slop`` other words are put among its own.
 
     Null and empty texts, on either side, have no words and match nothing; very long ones are searched whole. All
     overlapping occurrences count, and so do all items that share a window. Repeated items count once, an item with a
@@ -31,13 +33,13 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     """
     corpus = numbered(docs)
     searched = corpus.join(_search(corpus, benchmark, window, slop), "doc")
-    return with_results(searched, docs, "n_words", "hits", "n_hit", "item_ids", contaminated=F.col("n_hit") > 0)
+    return with_results(searched, docs, "n_words", *_EXACT, *_NEAR, contaminated=F.col("n_hit") > 0)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:
-    """The documents in which ``find_contamination`` finds nothing, with all their columns."""
+    """The documents in which ``find_contamination`` finds nothing, exact or near, with all their columns."""
     corpus = numbered(docs)
-    contaminated = _search(corpus, benchmark, window, slop).where("n_hit > 0").select("doc")
+    contaminated = _search(corpus, benchmark, window, slop).where("n_near > 0").select("doc")
     return with_results(join_findings(corpus, contaminated, "left_anti"), docs)
 
 
@@ -53,19 +55,20 @@ def _search(corpus: DataFrame, benchmark: DataFrame, window: int, slop: int) ->
         lengths = postings.where(F.col("term") == END_OF_TEXT).selectExpr("doc", "CAST(position AS bigint) AS n_words")
         matches = store(find_phrases(postings, phrases, store, slop))
 
-        hits = spans_per_document(merge_spans(matches.withColumn("end", F.col("start") + F.col("length") + slop)))
-        sources = phrases.join(windows.distinct(), "terms").select("phrase", "item_id")
-        found = matches.select("doc", "phrase").distinct().join(sources, "phrase")
-        listed = found.groupBy("doc").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
-        within_text = F.transform("spans", lambda span: span.withField("end", F.least(span["end"], F.col("n_words"))))
-        report = lengths.join(hits, "doc", "left").join(listed, "doc", "left").select(
-            "doc",
-            "n_words",
-            F.coalesce(within_text, F.array()).alias("hits"),
-            F.coalesce("item_ids", F.array()).alias("item_ids"),
-        )
-        n_hit = F.aggregate("hits", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
-        return storage.materialize(report.withColumn("n_hit", n_hit))
+        sources = store(phrases.join(windows.distinct(), "terms").select("phrase", "item_id"))
+        exact = store(_summarize(matches.where("is_exact"), sources))
+        near = (_summarize(matches, sources) if slop else exact).toDF("doc", *_NEAR)
+        report = lengths.join(exact.toDF("doc", *_EXACT), "doc", "left").join(near, "doc", "left")
+        nothing = zip((*_EXACT, *_NEAR), [F.array(), F.lit(0), F.array()] * 2, strict=True)
+        return storage.materialize(report.withColumns({name: F.coalesce(name, empty) for name, empty in nothing}))
+
+
+def _summarize(matches: DataFrame, sources: DataFrame) -> DataFrame:
+    """Per ``doc``: the runs of words that its matches cover, their total, and the items that they come from."""
+    found = matches.select("doc", "phrase").distinct().join(sources, "phrase")
+    listed = found.groupBy("doc").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    words = F.aggregate("spans", F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
+    return spans_per_document(merge_spans(matches)).withColumn("words", words).join(listed, "doc")
 
 
 def _windows(words: Column, size: int) -> Column:

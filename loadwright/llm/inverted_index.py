@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwright import storage
-from loadwright.llm.corpus import fits_broadcast
+from loadwright.functions.expressions import computed_once
+from loadwright.llm.corpus import attach_measured, fits_broadcast
 
 # Follows each text's last word, so its position is the number of words. No word is empty.
 END_OF_TEXT = ""
@@ -39,39 +40,61 @@ def build_postings(corpus: DataFrame, vocabulary: DataFrame | None = None) -> Da
 
 
 def find_phrases(postings: DataFrame, phrases: DataFrame, store: storage.Store, slop: int = 0) -> DataFrame:
-    """Every occurrence of each ``phrase`` with its array of ``terms``: ``doc``, ``phrase``, ``start`` and ``length``.
+    """Every occurrence of each ``phrase`` with its array of ``terms``: ``doc``, ``start``, ``end`` and ``is_exact``.
 
-    Each list is shifted by its term's offset in the phrase, so that an occurrence is a start which all lists share.
-    The rarest list proposes starts and the second rarest thins them out. The common terms' lists are then read only for
-    the documents that remain. With ``slop``, each term but the first may stand up to so many words after its place.
+    An occurrence has the terms in order, each in a place of its own, with at most ``slop`` other words among them in
+    all. Of those with one start, the one that ends first counts.
+
+    Each list is shifted by its term's offset in the phrase, so that an occurrence is a ``base`` near which all lists
+    have an entry. The rarest list proposes bases and the second rarest thins them out. The common terms' lists are then
+    read only for the documents that remain.
     """
     slots = phrases.select("phrase", F.size("terms").alias("length"), F.posexplode("terms").alias("offset", "term"))
-    frequencies = postings.groupBy("term").count()
+    counted = attach_measured(slots, store(postings.groupBy("term").count()), "term")
     by_rarity = Window.partitionBy("phrase").orderBy(F.asc_nulls_first("count"), "offset")
-    slots = store(slots.join(frequencies, "term", "left").withColumn("rarity", F.row_number().over(by_rarity)))
+    slots = store(counted.withColumn("rarity", F.row_number().over(by_rarity)))
     ship = F.broadcast if fits_broadcast(slots, F.octet_length("term")) else lambda rows: rows
-    lists = postings.withColumn("late", F.explode(F.lit(list(range(slop + 1)))) if slop else F.lit(0))
-    lists = lists.select("term", "doc", "late", (F.col("position") - F.col("late")).alias("place"))
 
-    proposed = lists.join(ship(slots.where("rarity = 1")), "term").where("place >= offset AND (late = 0 OR offset > 0)")
-    starts = proposed.selectExpr("doc", "phrase", "place - offset AS start", "length")
-    starts = store(_intersect(starts, slots.where("rarity = least(2, length)"), lists, F.lit(1), ship))
-    remaining = _narrow(lists, starts.select("doc"), F.lit(8))
-    others = F.greatest(F.col("length") - 2, F.lit(1))
-    return _intersect(starts, slots.where("rarity >= least(3, length)"), remaining, others, ship)
+    proposed = postings.join(ship(slots.where("rarity = 1")), "term").where("position >= offset")
+    bases = proposed.selectExpr("doc", "phrase", "length", "position - offset AS base")
+    thinned = _intersect(bases, slots.where("rarity = least(2, length)"), postings, slop, ship, "left_semi")
+    bases = store(thinned.select(*bases.columns))
+    found = _intersect(bases, slots, _narrow(postings, bases.select("doc"), F.lit(8)), slop, ship, "inner")
+    entries = found.groupBy(*bases.columns).agg(F.collect_list(F.struct("offset", "position")).alias("entries"))
+    starts = F.explode(F.filter("entries", lambda entry: entry["offset"] == 0)["position"]).alias("start")
+    tried = entries.where("size(entries) >= length").select("*", starts).withColumn("end", computed_once(_first_end()))
+    occurrences = tried.where(F.col("end") - F.col("start") <= F.col("length") + slop)
+    shortest = occurrences.groupBy("doc", "phrase", "length", "start").agg(F.min("end").alias("end"))
+    return shortest.withColumn("is_exact", F.expr("end - start = length")).drop("length")
 
 
 def _intersect(
-    starts: DataFrame, slots: DataFrame, lists: DataFrame, needed: Column, ship: Callable[[DataFrame], DataFrame]
+    bases: DataFrame, slots: DataFrame, postings: DataFrame, slop: int, ship: Callable[[DataFrame], DataFrame], how: str
 ) -> DataFrame:
-    """The starts at which the lists fill all ``needed`` of their phrase's ``slots``."""
-    wanted = starts.join(ship(slots.select("phrase", "offset", "term")), "phrase")
-    wanted = wanted.withColumn("place", F.col("start") + F.col("offset"))
-    found = wanted.join(lists.join(ship(slots.select("term")), "term", "left_semi"), ["doc", "place", "term"])
-    filled = found.where("late = 0 OR offset > 0").groupBy(*starts.columns).agg(
-        F.count_distinct("offset").alias("filled")
-    )
-    return filled.where(F.col("filled") == needed).drop("filled")
+    """Join each base to the postings that lie within ``slop`` of its phrase's ``slots``. They meet in short cells."""
+    place, width = F.col("base") + F.col("offset"), 8 * slop + 1
+    cells = F.sequence(F.floor((place - slop) / width), F.floor((place + slop) / width))
+    wanted = bases.join(ship(slots.select("phrase", "offset", "term")), "phrase").withColumn("cell", F.explode(cells))
+    lists = postings.join(ship(slots.select("term")), "term", "left_semi")
+    lists = lists.selectExpr("doc AS own_doc", "term AS own_term", "position")
+    meet = F.expr(f"doc = own_doc AND term = own_term AND cell = position div {width:d}")
+    return wanted.join(lists, meet & (F.abs(F.col("position") - place) <= slop), how)
+
+
+def _first_end() -> Column:
+    """Where the phrase ends if each term takes the first of its ``entries`` that is left; null if one has none."""
+
+    def take(state: Column, entry: Column) -> Column:
+        fits = (entry["offset"] == state["offset"]) & (entry["position"] >= state["position"])
+        return F.when(fits, after(entry["offset"], entry["position"])).otherwise(state)
+
+    def after(offset: Column, position: Column) -> Column:
+        return F.struct((offset + 1).alias("offset"), (position + 1).alias("position"))
+
+    def end(state: Column) -> Column:
+        return F.when(state["offset"] == F.col("length"), state["position"])
+
+    return F.aggregate(F.sort_array("entries"), after(F.lit(0), F.col("start")), take, end)
 
 
 def _narrow(postings: DataFrame, keys: DataFrame, key_bytes: Column) -> DataFrame:

@@ -4,6 +4,7 @@ The folder holds ``documents.parquet``, and for some jobs the tables ``labels``,
 ``pages``. Where an operator gives texts or ids, most jobs report a digest of them, so that two runs compare cheaply.
 """
 
+import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +25,8 @@ from loadwright.llm.substring_dedup import remove_repeated_words
 from loadwright.llm.suffix_dedup import remove_repeated_bytes
 from loadwright.sources.tables import spread
 
+logger = logging.getLogger(__name__)
+
 RECORD_HEADER_BYTES = 16
 TOKENIZER_NAME = "byte_bpe_50k.json"
 
@@ -42,7 +45,10 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    return spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_KEY)
+    key = spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_KEY)
+    if key == TRIAL_KEY:
+        logger.warning("Surrogates use a public trial key. Set %s before you publish them.", SURROGATE_KEY_SETTING)
+    return key
 
 
 def tokenizer_file(tokenizer_dir: str | None = None) -> str:
@@ -81,13 +87,22 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "anomaly_score")
 
 
-def benchmark_overlap(spark: SparkSession, data_dir: str, window: int = 10) -> DataFrame:
-    """Per document, how many of its words lie in passages of benchmark items, and of which items."""
-    searched = find_contamination(read_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"), window)
+def benchmark_overlap(spark: SparkSession, data_dir: str, window: int = 10, slop: int = 2) -> DataFrame:
+    """Per document, how many of its words lie in passages of benchmark items, and of which items.
+
+    ``n_near`` and ``n_near_items`` count the same for passages into which up to ``slop`` other words may be put.
+    """
+    benchmark = read_table(spark, data_dir, "benchmark")
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
-    n_items = F.size("item_ids").cast("bigint").alias("n_items")
-    return searched.select(
-        "doc_id", "n_words", "n_hit", n_items, F.sha2(items, 256).alias("items_sha256"), "contaminated"
+    return find_contamination(read_documents(spark, data_dir), benchmark, window, slop).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(items, 256).alias("items_sha256"),
+        "contaminated",
+        "n_near",
+        F.size("near_item_ids").cast("bigint").alias("n_near_items"),
     )
 
 

@@ -1,5 +1,6 @@
 import random
 import re
+from itertools import combinations, product
 
 import pytest
 
@@ -67,7 +68,28 @@ def test_overlapping_occurrences_with_and_without_broadcasts(monkeypatch, max_br
 def test_proximity_allows_inserted_words():
     texts = [(1, "so red, very green blue pink x y"), (2, "red a b c green blue pink"), (3, "green red blue pink")]
     found = find_contamination(documents(texts), benchmark((9, "red green blue pink")), slop=2)
-    assert bag(found, "doc_id", "hits", "item_ids") == [(1, [(1, 7)], [9]), (2, [], []), (3, [], [])]
+    assert bag(found, "doc_id", "near_hits", "near_item_ids") == [(1, [(1, 6)], [9]), (2, [], []), (3, [], [])]
+
+
+def test_proximity_needs_the_terms_in_order_and_each_in_its_own_place():
+    def near(words, size=4, slop=2):
+        covered, found = set(), set()
+        for (item_id, text), start in product(items, range(len(words))):
+            for at in range(max(len(terms(text)) - size + 1, 1)):
+                window = terms(text)[at : at + size]
+                later = combinations(range(start + 1, min(start + len(window) + slop, len(words))), len(window) - 1)
+                ends = [max((start, *own)) for own in later if [words[place] for place in (start, *own)] == window]
+                covered.update(range(start, min(ends, default=-1) + 1))
+                found.update([item_id] if ends else [])
+        return len(covered), sorted(found)
+
+    pick = random.Random(4)
+    texts = [(index, " ".join(pick.choices("abcdxy", k=pick.randrange(30)))) for index in range(150)]
+    items = [(index, " ".join(pick.choices("abcd", k=3 + index))) for index in range(4)] + [(8, "a b b"), (9, "y")]
+    found = find_contamination(documents(texts), benchmark(*items), 4, slop=2)
+    exact = ["doc_id", "n_words", "n_hit", "item_ids", "contaminated"]
+    expected = [(*row, *near(terms(texts[row[0]][1]))) for row in brute_force(texts, items, 4)]
+    assert bag(found, *exact, "n_near", "near_item_ids") == expected
 
 
 @pytest.mark.parametrize(("texts", "items"), [([], [(1, "a b")]), ([(1, "a b")], [])])
@@ -79,4 +101,6 @@ def test_the_job_on_the_sample(spark, sample_corpus):
     tables = {name: jobs.read_table(spark, sample_corpus, name) for name in ("documents", "benchmark")}
     expected = reference_rows("benchmark_overlap", **tables)
     assert any(row[-1] for row in expected)
-    assert_same_bag(jobs.benchmark_overlap(spark, sample_corpus).collect(), expected)
+    rows = jobs.benchmark_overlap(spark, sample_corpus).collect()
+    assert_same_bag([row[:-2] for row in rows], expected)
+    assert all(row.n_near >= row.n_hit and row.n_near_items >= row.n_items for row in rows)

@@ -1,4 +1,4 @@
-"""The documents, the benchmark item and the address in them are made up for the tests."""
+"""The documents, the benchmark item, and the address and token in them are made up for the tests."""
 
 import os
 from collections import defaultdict
@@ -61,6 +61,14 @@ def test_stages_keep_the_columns_of_odd_rows(spark, folder, name, stage):
     )
 
 
+def test_secrets_go_lengths_follow_and_the_trial_key_is_warned_of(spark, folder, caplog):
+    texts = ["token=made.up.token.0123", *(f"Mr. {first}{second}" for first in "AEIOU" for second in "aeiou")]
+    docs = frame("doc_id bigint, text string, n_chars int", *((n, text, len(text)) for n, text in enumerate(texts)))
+    rows = corpus_pipeline.pseudonymize(spark, docs, folder).collect()
+    assert all(row.text not in texts and row.n_chars == len(row.text) > 6 for row in rows)
+    assert "trial key" in caplog.text
+
+
 def test_the_last_stage_packs_every_odd_row(spark, folder):
     pieces = corpus_pipeline.pack(spark, documents(odd_texts()), folder)
     assert_same_bag([piece.doc_id for piece in pieces.where("start = 0").collect()], ALL_IDS)
