@@ -1,6 +1,7 @@
 import os
 import zlib
 from collections import Counter, defaultdict
+from itertools import groupby
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +15,7 @@ from loadwright.llm import jobs
 from loadwright.llm.packing import assemble_sequences, cut_pieces, pack_pieces, shortest_pack_first
 from loadwright.llm.tokens import BatchTokenizer
 from tests.llm.corpora import documents, odd_texts, sample_texts
-from tests.support import assert_same_bag
+from tests.support import assert_same_bag, frame
 
 FRAGMENTS = [
     " ",
@@ -108,3 +109,21 @@ def test_the_job_on_the_sample(spark, sample_corpus, ids_of):
         assert (piece.ids_crc32, piece.doc_tokens) == (zlib.crc32(own), len(ids[piece.doc_id]))
     filled = filled_sequences(pieces, 1024)
     assert filled.total() == sum(map(len, ids.values())) > 0.98 * 1024 * len(filled)
+
+
+def test_sequences_equal_those_of_a_packer_that_takes_piece_by_piece():
+    lengths, packs = np.random.default_rng(3).integers(1, 33, 700).tolist() + [5] * 90, []
+    for length, equal in groupby(sorted(lengths, reverse=True)):
+        fresh = None
+        for _ in equal:
+            pack = fresh or min(packs, key=lambda held: (sum(held), held), default=None)
+            if pack is None or sum(pack) + length > 32:
+                pack = fresh = []
+                packs.append(pack)
+            pack.append(length)
+    pieces = frame("doc bigint, start bigint, length bigint", *((doc, 0, size) for doc, size in enumerate(lengths)))
+    sequences = defaultdict(list)
+    for piece in pack_pieces(pieces, 32).orderBy("offset").collect():
+        assert piece.offset == sum(sequences[piece.sequence_id])
+        sequences[piece.sequence_id].append(piece.length)
+    assert sorted(sequences.values()) == sorted(packs)

@@ -2,7 +2,7 @@ import numpy as np
 
 from loadwright.llm import jobs
 from loadwright.llm.isolation_forest import IsolationForest
-from loadwright.llm.quality import judge_quality
+from loadwright.llm.quality import QualityRules, _calibrate, judge_quality
 from tests.llm.corpora import documents, odd_texts, prose, reference_rows
 from tests.support import assert_same_bag, bag, frame, read_rows
 
@@ -19,6 +19,29 @@ def test_the_forest_isolates_by_a_feature_that_never_varied():
     assert forest.score(np.array([[0.5, 0.6], [0.9, 0.0]])).min() > forest.score(usual).max()
 
 
+def test_scores_equal_those_of_paths_walked_one_by_one():
+    sample, probes = np.random.default_rng(1).beta(2, 9, (2, 32, 3))
+    forest = IsolationForest.fit(sample, trees=9, rows_per_tree=32)
+
+    def expected(size):
+        return 2 * (np.log(size - 1) + np.euler_gamma - (size - 1) / size) if size > 2 else float(size == 2)
+
+    def path(row, tree, node, others):
+        if len(others) < 2 or node >= 32:
+            return expected(len(others))
+        feature, cut = forest.feature[tree, node], forest.cut[tree, node]
+        side = row[feature] > cut
+        return 1 + path(row, tree, 2 * node + side, [other for other in others if (other[feature] > cut) == side])
+
+    lengths = [np.mean([path(row, tree, 1, sample) for tree in range(9)]) for row in probes]
+    assert np.allclose(forest.score(probes), [2 ** -(length / expected(32)) for length in lengths])
+
+
+def test_the_threshold_is_the_middle_one_of_the_cheapest():
+    labelled = [(True, 0.1), (False, 0.2), (True, 0.25), (False, 0.5), (False, 0.75)]
+    assert _calibrate(frame("is_good boolean, anomaly_score double", *labelled), QualityRules()) == (250 + 500) // 2
+
+
 def test_statistics_worked_by_hand():
     text = "a b c d\n\né# <b>\na b c d\n \n \nx a b c"
     assert bag(judge_quality(documents([(1, text)]), labels()), *BASE, "kept") == [(1, 14, 17, 3, 1, 11, True, False)]

@@ -70,3 +70,20 @@ def test_the_command_line_writes_the_result(spark, tmp_path):
     main(["shard_documents", "--data", str(tmp_path), "--output", str(tmp_path / "shards")])
     written = spark.read.parquet(str(tmp_path / "shards")).select("size", "text_crc32")
     assert_same_bag(written.collect(), [(16, 0), (18, zlib.crc32("é".encode()))])
+
+
+def test_shards_and_slots_equal_a_walk_of_the_ring_key_by_key():
+    ring, ids, capacities = build_ring(7, 3), range(0, 1500, 3), [72] * 3 + [71] * 4
+    points = {key: (xxhash.xxh64_intdigest(key.to_bytes(8, "little"), 42) + 2**63) % 2**64 - 2**63 for key in ids}
+    walking = sorted((bisect.bisect_left(ring, (points[key],)) % len(ring), points[key], key) for key in ids)
+    loads, expected = Counter(), []
+    while walking:
+        node, point, key = walking.pop(0)
+        shard = ring[node][1]
+        if loads[shard] < capacities[shard]:
+            expected.append((key, shard, loads[shard]))
+            loads[shard] += 1
+        else:
+            walking.append(((node + 1) % len(ring), point, key))
+    placed = assign_shards(documents([(key, "") for key in ids]), 7, virtual_nodes=3)
+    assert_same_bag(placed.select("doc_id", "shard", "slot").collect(), expected)
