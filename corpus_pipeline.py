@@ -36,7 +36,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by surrogates and keep ``n_chars`` true.
+    """Replace personal data and secrets by surrogates and keep ``n_chars`` true.
 
     Every row stays, null and empty texts unchanged.
     """
