@@ -72,7 +72,9 @@ def record_violations(records: DataFrame, schema: RecordSchema, keep: Sequence[s
 
 def located_violations(messages: DataFrame, schema: MessageSchema, keep: Sequence[str]) -> DataFrame:
     """One row per message, ``row_no``, ``path`` in that record and broken ``rule``; see ``violations``."""
-    records = unpack_messages(messages, schema.path).select(*keep, F.posexplode("records").alias("row_no", "record"))
+    # Were it not outer, Spark would parse each body again just to skip those without records.
+    each_record = F.posexplode_outer("records").alias("row_no", "record")
+    records = unpack_messages(messages, schema.path).select(*keep, each_record)
     return records.select(*keep, "row_no", F.inline(violations(F.col("record"), schema.record.definition)))
 
 

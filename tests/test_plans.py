@@ -36,7 +36,13 @@ def test_parsing_and_checking_stay_in_the_jvm_and_group_nothing(spark, sample_hu
 
 
 @pytest.mark.parametrize(
-    "job", [messages.validate_json_records, messages.unpivot_milestones, messages.pivot_milestones]
+    "job",
+    [
+        messages.validate_json_records,
+        messages.validate_composed_schemas,
+        messages.unpivot_milestones,
+        messages.pivot_milestones,
+    ],
 )
 def test_filters_do_not_make_spark_parse_a_body_again(spark, sample_hub, job):
     """A body is read in two places: under its envelope, and whole if it has none."""
