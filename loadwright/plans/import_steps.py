@@ -30,6 +30,7 @@ from loadwright.operators.reshape import expand_templates
 from loadwright.plans.attempts import Attempt
 from loadwright.plans.flow import RunContext, StepResult
 from loadwright.plans.load_modes import ReplaceSets, Upsert
+from loadwright.plans.partition_loads import Partitioning
 from loadwright.plans.table_steps import ReadingStep, written_result
 from loadwright.schema import MessageSchema, RecordSchema
 from loadwright.session import concurrently
@@ -68,7 +69,8 @@ class ImportStep(ReadingStep):
     of its child sets that the message sends. With ``only_newer`` the tables remember which record that was, and refuse
     older ones in later runs too; they are then rewritten only every ``max_pending`` runs, see ``stored_tables``.
 
-    With ``once``, a message is imported by one successful run of the step and passed over by all later ones.
+    With ``once``, a message is imported by one successful run of the step and passed over by all later ones. With
+    a ``partitioning``, only the partitions of the target that change are rewritten.
     """
 
     key: ClassVar[str]
@@ -84,6 +86,11 @@ class ImportStep(ReadingStep):
     once: bool = False
     only_newer: bool = False
     max_pending: int = 1
+    partitioning: Partitioning | None = None
+
+    def __post_init__(self):
+        if self.partitioning and (self.only_newer or not self._keys):
+            raise ConfigurationError("A partitioning needs match columns, and a target that is not versioned")
 
     @property
     def record(self) -> RecordSchema:
@@ -175,9 +182,10 @@ class ImportStep(ReadingStep):
         if self._is_versioned:
             versioned = rows.select(*dict.fromkeys([*columns, *self._arrival]))
             return self.stored_tables(run.warehouse)[table.name].upsert(versioned, work.attempt.token)
-        if self._keys:
-            return mode.write(table, rows.withColumns(mode.arrival()).select(*columns, *mode.arrival()))
-        return table.append(rows.select(*columns), work.attempt.token)
+        if not self._keys:
+            return table.append(rows.select(*columns), work.attempt.token)
+        ordered = rows.withColumns(mode.arrival()).select(*columns, *mode.arrival())
+        return self.partitioning.write(run, table, ordered, mode) if self.partitioning else mode.write(table, ordered)
 
     def _load_children(self, work: _Work, accepted: DataFrame) -> None:
         run, stored = work.run, self.stored_tables(work.run.warehouse)

@@ -19,14 +19,24 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from loadwright import storage
 from loadwright.errors import ConfigurationError
-from loadwright.functions.expressions import any_of
+from loadwright.functions.expressions import any_of, literal
 from loadwright.operators import loads
 from loadwright.operators.joins import attach
 from loadwright.operators.loads import ACTION, INSERTED, KEPT, UPDATED
+from loadwright.plans.flow import RunContext
 from loadwright.plans.load_modes import ARRIVAL, KeyedMode
+from loadwright.plans.run_log import utc_now
 from loadwright.session import temporary_settings
 from loadwright.sources.buckets import Layout
-from loadwright.sources.tables import FULL, SWAPPED, Table, Written, require_folder_safe
+from loadwright.sources.tables import (
+    BYTES_PER_CORE,
+    FULL,
+    SWAPPED,
+    Table,
+    Written,
+    estimated_bytes,
+    require_folder_safe,
+)
 
 BYTES_PER_BUCKET = 4 * 2**30
 MAX_DEFAULT_BUCKETS = 2**15
@@ -41,8 +51,9 @@ _ACTIONS = (_FOUND, INSERTED, UPDATED, KEPT)
 class Partitioning:
     """``columns`` gives each partition column as SQL over the target's row, such as ``trunc(order_date, 'month')``.
 
-    ``buckets`` bounds how many tasks can work on the target. By default it is chosen from the table's size when that is
-    first laid out. That takes one full rewrite, as does a load after another layout, or after a write of another kind.
+    ``buckets`` bounds how many tasks can work on the target. By default it follows the table's size, and is chosen anew
+    when that calls for four times as many. Laying a table out takes one full rewrite: at first, after such growth, and
+    after another layout or a write of another kind.
     """
 
     columns: Mapping[str, str]
@@ -52,39 +63,46 @@ class Partitioning:
         if not self.columns or (self.buckets is not None and self.buckets < 1):
             raise ConfigurationError("A partitioning needs at least one column and one bucket")
 
+    def write(self, run: RunContext, table: Table, rows: DataFrame, mode: KeyedMode) -> Written:
+        """``load``, and add the rewritten partitions to ``<table>_partitions`` under the ids of this run."""
+        written, partitions = self.load(table, rows, mode)
+        facts = {**run.stamps(), "loaded_on": literal(utc_now())}
+        table.companion("partitions").append(partitions.coalesce(1).withColumns(facts), widen=True)
+        return written
+
     def load(self, table: Table, rows: DataFrame, mode: KeyedMode) -> tuple[Written, DataFrame]:
         """Load mapped rows, matching their keys in all partitions.
 
         Also gives each rewritten partition, with the rows ``found`` there and ``inserted`` or ``updated`` into it.
         """
-        spark, layout = table.spark, self._lay_out(table, rows.drop(ARRIVAL), mode)
-        schema = table.read().schema
-        stored_schema = StructType([*schema, StructField(ACTION, StringType())])
-        with table.new_part(stored_schema, SWAPPED, self._token(layout), layout.partitions) as path:
-            folders = table.partition_paths()
-            with storage.scratch_space(spark) as store, layout.opened(spark, schema, table.path, folders) as target:
-                kept, found, changed = self._apply(target, rows, mode, layout, store)
-                content = kept.withColumn(ACTION, F.lit(KEPT)).unionByName(layout.deal(changed))
-                with temporary_settings(spark, _BUCKETED_SCANS):
-                    layout.write(content, path)
+        spark, current = table.spark, self._placed(table.read(like=rows.drop(ARRIVAL)))
+        stored_schema = StructType([*current.schema, StructField(ACTION, StringType())])
+        with storage.scratch_space(spark) as store:
+            has_null = F.some(any_of(map(F.isnull, mode.keys)))
+            rows, has_null_key = storage.measured(store, loads.with_key_types(rows, current, mode.keys), has_null)
+            layout = self._lay_out(table, current, mode, estimated_bytes(current) + estimated_bytes(rows))
+            with table.new_part(stored_schema, SWAPPED, self._token(layout), layout.partitions) as path:
+                folders = table.partition_paths()
+                with layout.opened(spark, current.schema, table.path, folders) as target:
+                    kept, found, changed = self._apply(target, rows, has_null_key, mode, layout, store)
+                    with temporary_settings(spark, _BUCKETED_SCANS):
+                        layout.write(kept.withColumn(ACTION, F.lit(KEPT)).unionByName(layout.deal(changed)), path)
                 report = _count_per_partition(found, changed, layout)
                 counts = report.toArrow()
-            # A partition that has lost its last row is replaced by an empty folder.
-            touched = set(counts["folder"].to_pylist())
-            for name in filter(lambda name: unquote(name) in touched, folders):
-                storage.make_folder(spark, f"{path}/{name}")
+                # A partition that has lost its last row is replaced by an empty folder.
+                touched = set(counts["folder"].to_pylist())
+                for name in filter(lambda name: unquote(name) in touched, folders):
+                    storage.make_folder(spark, f"{path}/{name}")
         matches, inserted, updated, unchanged = (sum(counts[action].to_pylist()) for action in _ACTIONS)
         written = Written(inserted + updated, inserted, updated, deleted=matches - updated - unchanged)
         return written, spark.createDataFrame(counts, report.schema).drop("folder", KEPT)
 
     def _apply(
-        self, target: DataFrame, rows: DataFrame, mode: KeyedMode, layout: Layout, store: storage.Store
+        self, target: DataFrame, rows: DataFrame, has_null: bool, mode: KeyedMode, layout: Layout, store: storage.Store
     ) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The other rows of the touched partitions, the rows that have one of the keys, and what takes their place."""
-        has_null = F.some(any_of(map(F.isnull, mode.keys)))
-        rows, has_null_key = storage.measured(store, loads.with_key_types(rows, target, mode.keys), has_null)
         # Dealt in any other way, the keys could make Spark shuffle the target to match them.
-        keys, nulls_match = layout.deal(rows.select(*mode.keys).distinct()), mode.nulls_match and has_null_key
+        keys, nulls_match = layout.deal(rows.select(*mode.keys).distinct()), mode.nulls_match and has_null
 
         def partitions_of(some: DataFrame) -> Column:
             folder = layout.folder_name()
@@ -96,20 +114,17 @@ class Partitioning:
         touched = target.where(holds_keys | partitions_of(changed))
         return _join_buckets(touched, keys, "left_anti", nulls_match), found, changed
 
-    def _lay_out(self, table: Table, rows: DataFrame, mode: KeyedMode) -> Layout:
-        """The table's layout, into which it is rewritten first if it has another."""
-        stored = table.layout_token()
-        layout = Layout(list(self.columns), mode.keys, self.buckets or _stored_buckets(stored))
-        if stored == self._token(layout):
+    def _lay_out(self, table: Table, current: DataFrame, mode: KeyedMode, size: int) -> Layout:
+        """The table's layout, into which its ``current`` rows are rewritten first if it has none that fits."""
+        token, cores = table.layout_token(), table.spark.sparkContext.defaultParallelism
+        needed = min(max(min(cores, size // BYTES_PER_CORE + 1), size // BYTES_PER_BUCKET), MAX_DEFAULT_BUCKETS)
+        layout = Layout(list(self.columns), mode.keys, self.buckets or _stored_buckets(token))
+        if token == self._token(layout) and (self.buckets or needed < 4 * layout.buckets):
             return layout
-        current = self._placed(table.read(like=rows))
+        layout = layout._replace(buckets=self.buckets or needed)
         require_folder_safe(current, layout.partitions)
-        if not self.buckets:
-            size = sum(storage.file_size(table.spark, uri) for uri in current.inputFiles())
-            needed = max(table.spark.sparkContext.defaultParallelism, size // BYTES_PER_BUCKET)
-            layout = layout._replace(buckets=min(needed, MAX_DEFAULT_BUCKETS))
         with table.new_part(current.schema, FULL, self._token(layout), layout.partitions) as path:
-            layout.write(layout.deal(current), storage.qualified(table.spark, path))
+            layout.write(layout.deal(self._placed(table.read(like=current))), path)
         return layout
 
     def _placed(self, rows: DataFrame) -> DataFrame:

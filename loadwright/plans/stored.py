@@ -20,10 +20,12 @@ from loadwright.operators.checks import Check
 from loadwright.operators.conditional_merge import Match
 from loadwright.operators.import_notes import ErrorReport
 from loadwright.operators.imports import ImportRules
+from loadwright.operators.intervals import Overlap
 from loadwright.plans import check_steps, export_steps, import_steps, load_modes, sql_steps, table_steps
 from loadwright.plans.agenda import select_flows
 from loadwright.plans.flow import Flow, Group, RunContext, Step, StepResult
 from loadwright.plans.increments import BetweenMarks, SinceClock
+from loadwright.plans.partition_loads import Partitioning
 from loadwright.schema import ApiDocument, MessageSchema, RecordSchema
 from loadwright.sources.database import Database
 from loadwright.sources.tables import Warehouse
@@ -54,11 +56,14 @@ LOAD_MODES = {
     "replace": load_modes.Replace,
     "insert_ignore": load_modes.InsertIgnore,
     "merge_on_condition": load_modes.MergeOnCondition,
+    "merge_on_overlap": load_modes.MergeOnOverlap,
+    "replace_sets": load_modes.ReplaceSets,
 }
 INCREMENTS = {"clock": SinceClock, "marks": BetweenMarks}
 
 _CHOSEN_BY_TYPE = {"mode": LOAD_MODES, "increment": INCREMENTS}
 _OBJECTS = {"rules": ImportRules, "database": Database, "report": ErrorReport, "source": table_steps.Files}
+_OBJECTS |= {"partitioning": Partitioning, "overlap": Overlap}
 _LISTS = {
     "checks": Check,
     "input_checks": Check,

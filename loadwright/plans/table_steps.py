@@ -19,7 +19,6 @@ from loadwright.plans.flow import RunContext, Source, Step, StepResult
 from loadwright.plans.increments import Increment
 from loadwright.plans.load_modes import Append, InsertIgnore, KeyedMode, LoadMode, Overwrite
 from loadwright.plans.partition_loads import Partitioning
-from loadwright.plans.run_log import utc_now
 from loadwright.session import concurrently
 from loadwright.sources.calendar import calendar_days
 from loadwright.sources.database import Database
@@ -110,10 +109,7 @@ class Load(ReadingStep):
         mapping = {**_stamped_mapping(run, rows, self.columns, table), **self.mode.arrival()}
         mapped = map_columns(rows, mapping, run.bindings)
         if self.partitioning:
-            written, partitions = self.partitioning.load(table, mapped, self.mode)
-            facts = {**run.stamps(), "loaded_on": literal(utc_now())}
-            table.companion("partitions").append(partitions.coalesce(1).withColumns(facts), widen=True)
-            return written
+            return self.partitioning.write(run, table, mapped, self.mode)
         if run.last_run.mark is not None and self._matches_rows:
             if not is_broadcastable(table.read(like=mapped)):
                 # Spark takes a filtered table to be as large as the whole. Once the increment is stored it sees its

@@ -275,10 +275,14 @@ def require_folder_safe(rows: DataFrame, partition_by: Sequence[str]) -> None:
         raise ConfigurationError("Folder names cannot tell empty text from null; partition by ids or dates")
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's own estimate, which for a plain scan follows the size of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def is_broadcastable(rows: DataFrame) -> bool:
-    """Whether Spark's own estimate of ``rows`` is within the session's broadcast threshold."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether Spark takes ``rows`` to be within the session's broadcast threshold."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def is_small(scan: DataFrame) -> bool:

@@ -8,11 +8,14 @@ from pathlib import Path
 import pytest
 
 from loadwright.errors import ConfigurationError
+from loadwright.plans import partition_loads
 from loadwright.plans.flow import run_step
+from loadwright.plans.import_steps import JsonImport
 from loadwright.plans.load_modes import Append, Delete, ReplaceSets, Update, Upsert
 from loadwright.plans.partition_loads import Partitioning
 from loadwright.plans.run_log import RunLog
 from loadwright.plans.table_steps import Load
+from loadwright.schema import MessageSchema
 from loadwright.session import temporary_settings
 from loadwright.sources.buckets import Layout
 from loadwright.sources.tables import Warehouse
@@ -98,6 +101,21 @@ def test_every_keyed_mode_gives_what_a_full_rewrite_does(warehouse):
         assert list(vars(written).values())[1:] == list(vars(expected).values())[1:]
 
 
+def test_an_import_loads_by_partition_and_the_buckets_grow_with_the_table(warehouse, orders, monkeypatch):
+    schema = MessageSchema({"items": {"x-object-alias": "orders", "properties": {"Id": {"x-attribute-alias": "id"}}}})
+    columns = "request_id int, created_on timestamp_ntz, content_type string, http_body string"
+    warehouse.table("inbox", initial=frame(columns, (1, None, "application/json", '{"Id": 3}')))
+    by_month = Partitioning(BY_MONTH.columns)
+    step = JsonImport(name="i", source="inbox", schema=schema, match_columns=["id"], partitioning=by_month)
+    run_step(step, warehouse)
+    assert bag(warehouse.read("orders_partitions"), "month", "updated") == [(FEBRUARY, 1)]
+    assert orders.layout_token().endswith(".1")
+    monkeypatch.setattr(partition_loads, "BYTES_PER_BUCKET", 1)
+    monkeypatch.setattr(partition_loads, "MAX_DEFAULT_BUCKETS", 4)
+    by_month.load(orders, frame("id int", (3,)), Upsert(keys=["id"]))
+    assert orders.layout_token().endswith(".4") and bag(orders.read(), "id", "day", "note") == ORDERS
+
+
 def test_unusable_settings_are_refused(orders):
     with pytest.raises(ConfigurationError, match="matches on keys"):
         Load(name="l", source="s", target="t", partitioning=BY_MONTH)
