@@ -1,62 +1,210 @@
-"""The difference-cover suffix sort, DC3 (Kärkkäinen and Sanders, 2003), for the suffixes of one bucket."""
+"""The difference-cover suffix sort, DC3 (Kärkkäinen and Sanders, 2003), as a recursion of Spark stages.
+
+Each level sorts and names the triples at 1 and 2 modulo 3, recurses on the strings of their names, and merges in the
+remaining suffixes. Both sorts of a level run over all blocks of text together, in two shuffles: blocks send their
+entries to *ranges* between sampled bounds, and the ranges send back names or ranks. Entries travel packed, as one
+binary value per block and range. Each value also says how many of its block's entries went to earlier ranges, so a
+range knows its first rank without a pass that counts.
+
+A block's names form a string of their own, so no level needs symbols of a neighbouring block. There are as many ranges
+as blocks, of about the same size however often a triple occurs. The driver sees ``SAMPLES_PER_BLOCK`` entries of each.
+"""
+
+import math
+from collections.abc import Callable, Iterator
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
-
-from loadwright.llm.arrays import changes
-
-# Up to this length, three names fit into one 64-bit sort key.
-MAX_SYMBOLS = 2**21 - 3
-
-_COMPARED_AT_ONCE = 64
-
-
-def suffix_array(symbols: np.ndarray) -> np.ndarray:
-    """The starts of all suffixes in ascending order. The symbols are bytes, or names below their number."""
-    size = len(symbols)
-    if size > MAX_SYMBOLS:
-        raise ValueError(f"At most {MAX_SYMBOLS} suffixes can be sorted at once, not {size}")
-    if size < 2:
-        return np.arange(size)
-    padded = np.concatenate([symbols.astype(np.int64) + 1, np.zeros(3, np.int64)])
-    base = int(padded.max()) + 1
-    return _merge_remaining(padded, base, _sort_sample(padded, base))
-
-
-def equal_to_next(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """The places in ``starts`` whose suffix has the same first ``length`` bytes as the next one."""
-    equal = np.arange(len(starts) - 1)
-    for offset in range(0, length, _COMPARED_AT_ONCE):
-        view = sliding_window_view(data[offset:], min(_COMPARED_AT_ONCE, length - offset))
-        equal = equal[(view[starts[equal]] == view[starts[equal + 1]]).all(axis=1)]
-    return equal
-
-
-def _sort_sample(padded: np.ndarray, base: int) -> np.ndarray:
-    """Sort the suffixes at 1 and 2 modulo 3 by their first triple or, if any tie, by the string of their names."""
-    size = len(padded) - 3
-    # The first class always ends in a triple with padding, which parts it from the second in the string of names.
-    sample = np.concatenate([np.arange(1, size + 1, 3), np.arange(2, size, 3)])
-    triples = ((padded[:-2] * base + padded[1:-1]) * base + padded[2:])[sample]
-    order = np.argsort(triples)
-    is_new = changes(triples[order])
-    if not is_new.all():
-        names = np.empty(len(sample), np.int64)
-        names[order] = np.cumsum(is_new) - 1
-        order = suffix_array(names)
-    sample = sample[order]
-    return sample[sample < size]
-
-
-def _merge_remaining(padded: np.ndarray, base: int, sample: np.ndarray) -> np.ndarray:
-    """Merge in the suffixes at 0 modulo 3. One or two symbols on, any two suffixes both reach sampled ones."""
-    size = len(padded) - 3
-    rank = np.zeros(len(padded), np.int64)
-    rank[sample] = np.arange(1, len(sample) + 1)
-    after_one = padded[:-1] * size + rank[1:]
-    after_two = (padded[:-2] * base + padded[1:-1]) * size + rank[2:]
-    remaining = 3 * np.argsort(after_one[:size:3])
-    is_first = sample % 3 == 1
-    smaller = np.searchsorted(after_one[sample[is_first]], after_one[remaining])
-    smaller += np.searchsorted(after_two[sample[~is_first]], after_two[remaining])
-    return np.insert(sample, smaller, remaining)
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
+
+from loadwright import storage
+from loadwright.llm import arrays, suffix_order
+from loadwright.llm.suffix_order import sampled
+
+SAMPLES_PER_BLOCK = 32
+
+_LETTERS = "block bigint, entries binary"
+
+
+class Layout(NamedTuple):
+    """Place ``i`` of block ``b`` has the position ``b * stride + i``. The stride is a multiple of 3."""
+
+    blocks: int
+    stride: int
+
+    @property
+    def word(self) -> type:
+        return np.uint32 if self.blocks * self.stride < 2**32 else np.int64
+
+    def pack(self, entries: suffix_order.Columns, offsets: np.ndarray, order: np.ndarray | None = None) -> pa.Array:
+        """The entries, in the given ``order``, as one binary value between each two offsets."""
+        rows = np.stack(entries, axis=1, dtype=self.word, casting="unsafe")
+        return arrays.as_binary((rows if order is None else rows.take(order, axis=0)).ravel(), offsets * len(entries))
+
+    def unpack(self, packed: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
+        data, offsets = arrays.concatenated(packed.combine_chunks())
+        entries = data.view(self.word).reshape(-1, width).T.astype(np.int64, order="C")
+        return entries, offsets // (width * np.dtype(self.word).itemsize)
+
+    def words(self, packed: pa.BinaryScalar) -> np.ndarray:
+        return np.frombuffer(packed.as_buffer(), self.word)
+
+
+class _Sort(NamedTuple):
+    """One kind of sort: the numbers per entry, a block's entries, the range of each, and their ranks in a range."""
+
+    width: int
+    entries: Callable[..., list[np.ndarray]]
+    ranges: Callable[[np.ndarray, suffix_order.Columns], tuple[np.ndarray, np.ndarray]]
+    ranks: Callable[[np.ndarray], np.ndarray]
+
+
+def adjacent_suffixes(blocks: DataFrame, layout: Layout, length: int, store: storage.Store) -> DataFrame:
+    """Sort the suffixes with ``length`` bytes inside one text, and pair the neighbours that may agree on these.
+
+    ``blocks`` is a stored table of ``block`` and its binary ``texts``. The result has packed ``entries`` of two
+    positions, the smaller first, under the ``block`` of that one. A checksum only spares pairs that certainly differ.
+
+    The recursion ends at three times ``length``. Less would find the same repeats, but this far the copies of a
+    passage keep their order from one position to the next, so that their pairs can be compared in runs.
+    """
+    blocks = blocks.select("block", "texts")
+    with storage.scratch_space(blocks.sparkSession) as inner:
+        names = inner(blocks.mapInArrow(partial(_name_bytes, layout), "block bigint, symbols binary"))
+        ranked = store(_receive(blocks, rank_suffixes(names, layout, length, inner), layout))
+    ranges, bounds = _deal(ranked, layout, _SUFFIXES._replace(width=6, entries=partial(_windows, length)))
+    return ranges.applyInArrow(lambda letters: _pair_neighbours(layout, bounds, letters), _LETTERS)
+
+
+def rank_suffixes(strings: DataFrame, layout: Layout, depth: int, store: storage.Store) -> DataFrame:
+    """Rank all suffixes of the stored ``symbols``, which are above 0, by at least their first ``depth`` symbols.
+
+    The result has packed ``entries`` of a position and its rank, under their ``block``. Ranks are distinct, from 1.
+    """
+    names = _rank(strings, layout, _TRIPLES)
+    with storage.scratch_space(strings.sparkSession) as inner:
+        if depth > 3:
+            reduced = inner(_receive(strings.select("block"), names, layout).toDF("block", "symbols"))
+            names = rank_suffixes(reduced, layout, math.ceil(depth / 3), inner)
+        ranked = store(_receive(strings, names, layout))
+    return _rank(ranked, layout, _SUFFIXES)
+
+
+def _rank(strings: DataFrame, layout: Layout, sort: _Sort) -> DataFrame:
+    ranges, _ = _deal(strings, layout, sort)
+    return ranges.applyInArrow(lambda letters: _reply(layout, sort, letters), _LETTERS)
+
+
+def _deal(strings: DataFrame, layout: Layout, sort: _Sort) -> tuple[GroupedData, np.ndarray]:
+    """The entries of all blocks by range, and the entries that bound the ranges."""
+    drawn = strings.mapInArrow(partial(_draw, layout, sort), "entries binary").toArrow()
+    sample, _ = layout.unpack(drawn["entries"], sort.width)
+    bounds = sample[:, np.argsort(sort.ranks(sample))[SAMPLES_PER_BLOCK::SAMPLES_PER_BLOCK]]
+    letters = strings.mapInArrow(partial(_send, layout, sort, bounds), f"{_LETTERS}, range bigint, before bigint")
+    return letters.groupBy("range"), bounds
+
+
+def _receive(strings: DataFrame, replies: DataFrame, layout: Layout) -> DataFrame:
+    """Add ``ranks``: what the ranges have replied to each block, in the order of its places."""
+
+    def in_place(block: pa.Table, letters: pa.Table) -> pa.Table:
+        (positions, values), _ = layout.unpack(letters["entries"], 2)
+        ranks = np.empty(len(values), layout.word)
+        ranks[positions - block["block"][0].as_py() * layout.stride] = values
+        return block.append_column("ranks", pa.array([ranks.tobytes()]))
+
+    paired = strings.groupBy("block").cogroup(replies.groupBy("block"))
+    return paired.applyInArrow(in_place, f"{strings.schema.toDDL()}, ranks binary")
+
+
+def _draw(layout: Layout, sort: _Sort, batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
+    for block in _rows(batches):
+        pick = partial(np.random.default_rng(block["block"].as_py()).choice, size=SAMPLES_PER_BLOCK)
+        drawn = layout.pack(sort.entries(layout, block, pick), np.array([0, SAMPLES_PER_BLOCK]))
+        yield pa.record_batch({"entries": drawn})
+
+
+def _send(layout: Layout, sort: _Sort, bounds: np.ndarray, batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
+    for block in _rows(batches):
+        entries = sort.entries(layout, block, np.asarray)
+        ranges, counted_from = sort.ranges(bounds, entries)
+        packed, offsets = _pack_by(layout, entries, ranges, len(counted_from))
+        sender, receivers = np.full(len(packed), block["block"].as_py()), np.arange(len(packed))
+        yield pa.record_batch({"block": sender, "entries": packed, "range": receivers, "before": offsets[counted_from]})
+
+
+def _reply(layout: Layout, sort: _Sort, letters: pa.Table) -> pa.Table:
+    entries, offsets = layout.unpack(letters["entries"], sort.width)
+    ranks = sort.ranks(entries) + letters["before"].to_numpy().sum() + 1
+    return pa.table({"block": letters["block"], "entries": layout.pack([entries[0], ranks], offsets)})
+
+
+def _pair_neighbours(layout: Layout, bounds: np.ndarray, letters: pa.Table) -> pa.Table:
+    # Between equal suffixes of different ranges lies a bound that equals both, so the bounds join every range.
+    suffixes = np.hstack([layout.unpack(letters["entries"], len(bounds))[0], bounds])
+    order = suffix_order.merged_order(suffixes)
+    positions, checksums = suffixes[0][order], suffixes[-1][order]
+    alike = np.flatnonzero((checksums[:-1] == checksums[1:]) & (positions[:-1] != positions[1:]))
+    pairs = [extreme(positions[alike], positions[alike + 1]) for extreme in (np.minimum, np.maximum)]
+    packed, offsets = _pack_by(layout, pairs, pairs[0] // layout.stride, layout.blocks)
+    return pa.table({"block": np.arange(layout.blocks), "entries": packed}).filter(np.diff(offsets) > 0)
+
+
+def _pack_by(layout: Layout, entries: suffix_order.Columns, to: np.ndarray, count: int) -> tuple[pa.Array, np.ndarray]:
+    offsets = arrays.offsets_of(np.bincount(to, minlength=count))
+    return layout.pack(entries, offsets, np.argsort(to.astype(np.min_scalar_type(count)), kind="stable")), offsets
+
+
+def _rows(batches: arrays.Batches) -> Iterator[pa.StructScalar]:
+    for batch in batches:
+        yield from batch.to_struct_array()
+
+
+def _byte_triples(data: np.ndarray) -> np.ndarray:
+    """At each position, its three bytes as one number above 0. Such a triple needs no sort to get its name."""
+    padded = np.pad(data.astype(np.int32) + 1, (0, 2))
+    return (padded[:-2] * 257 + padded[1:-1]) * 257 + padded[2:]
+
+
+def _name_bytes(layout: Layout, batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
+    for block in _rows(batches):
+        data, _ = arrays.concatenated(block["texts"].values)
+        names = np.pad(_byte_triples(data), (0, 1))[sampled(len(data))] + 1
+        yield pa.record_batch({"block": [block["block"].as_py()], "symbols": [names.astype(layout.word).tobytes()]})
+
+
+def _triples(layout: Layout, block: pa.StructScalar, pick: Callable) -> list[np.ndarray]:
+    """The sampled triples, each at the position that its name will have."""
+    padded = np.pad(layout.words(block["symbols"]), (0, 3)).astype(np.int64)
+    starts = sampled(len(padded) - 3)
+    places = pick(np.arange(len(starts)))
+    starts = starts[places]
+    return [places + block["block"].as_py() * layout.stride, *(padded[shift:][starts] for shift in range(3))]
+
+
+def _suffixes(layout: Layout, block: pa.StructScalar, pick: Callable) -> list[np.ndarray]:
+    symbols = layout.words(block["symbols"])
+    return _suffixes_at(layout, block, symbols, pick(np.arange(len(symbols))))
+
+
+def _windows(length: int, layout: Layout, block: pa.StructScalar, pick: Callable) -> list[np.ndarray]:
+    """The suffixes with ``length`` bytes inside one text, and a checksum of these bytes."""
+    data, offsets = arrays.concatenated(block["texts"].values)
+    text, start = arrays.unroll(np.diff(offsets) - length + 1)
+    places = pick(offsets[text] + start)
+    checksums = arrays.rolling_hashes(data, length)[places] >> 32
+    return [*_suffixes_at(layout, block, _byte_triples(data), places), checksums.view(np.int64)]
+
+
+def _suffixes_at(layout: Layout, block: pa.StructScalar, symbols: np.ndarray, places: np.ndarray) -> list[np.ndarray]:
+    padded, ranks = np.pad(symbols, (0, 1)).astype(np.int64), layout.words(block["ranks"]).astype(np.int64)
+    # Past the end of the string, every rank is 0.
+    first, second = np.pad(ranks[: (len(symbols) + 1) // 3], (0, 1)), np.pad(ranks[(len(symbols) + 2) // 3 :], (0, 1))
+    positions = places + block["block"].as_py() * layout.stride
+    return [positions, padded[places], padded[1:][places], first[(places + 1) // 3], second[places // 3]]
+
+
+_TRIPLES = _Sort(4, _triples, suffix_order.triple_ranges, suffix_order.triple_names)
+_SUFFIXES = _Sort(5, _suffixes, suffix_order.suffix_ranges, suffix_order.suffix_ranks)

@@ -1,18 +1,15 @@
-"""Exact removal of repeated byte strings with a suffix array that is spread over the cluster.
+"""Exact removal of repeated byte strings with a suffix array that is built across the cluster.
 
-A suffix matters only by its first ``min_length`` bytes, its *window*, and only its equals need to be its neighbours.
-So suffixes are dealt to buckets by their window's minimizer: the least hash among its substrings of a fixed seed
-length. Neighbouring windows mostly share theirs and travel together, as one *piece* of text. A piece that is alone in
-its bucket can repeat nothing and is not sent. Each bucket's suffixes are sorted by the difference-cover algorithm,
-and adjacent ones are compared byte by byte, so hashes never decide a result.
+Only the stretches in which a repeat can lie are sorted (``stretches``), by the difference-cover recursion of
+``suffix_array``. Equal stretches enter it twice, since a third copy could make no further string a repeat. Adjacent
+suffixes are then compared byte by byte, and nothing is removed but by that comparison: hashes never decide a result.
 
-Equal pieces are sent once, with their number, and enter the sort twice; nothing is removed but by comparing neighbours.
-A bucket that is still too large for a task is dealt again with a longer seed, in the end with the whole window.
+Along a repeat, each pair of neighbours is followed by the pair one position on. Such a run of pairs is compared at
+once, with one excerpt that the block of its first side sends to the block of the other.
 """
 
-from collections.abc import Iterator, Sequence
+import math
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +18,6 @@ from pyspark.sql import functions as F
 
 from loadwright import storage
 from loadwright.llm import arrays
-from loadwright.llm.anchors import Anchors, find_hits
 from loadwright.llm.corpus import (
     SPAN_BYTES,
     join_findings,
@@ -32,166 +28,131 @@ from loadwright.llm.corpus import (
     with_results,
     workspace,
 )
-from loadwright.llm.suffix_array import equal_to_next, suffix_array
+from loadwright.llm.stretches import find_stretches
+from loadwright.llm.suffix_array import Layout, adjacent_suffixes
+from loadwright.llm.suffix_order import fold
 from loadwright.operators.joins import attach
+from loadwright.session import temporary_settings
 
 MAX_BUCKET_BYTES = 2**20
 MAX_WINDOW_BYTES = 2**14
 
-# So many bytes are hashed or sorted at once, which keeps the arrays in the processor's cache.
-_BLOCK_BYTES = 2**15
+# A row of the sort's tables is a whole block of numbers that hardly compress.
+_BLOCK_SETTINGS = {
+    "spark.sql.parquet.compression.codec": "uncompressed",
+    "spark.sql.parquet.columnarReaderBatchSize": "8",
+    "parquet.enable.dictionary": "false",
+    "parquet.page.size.row.check.min": "1",
+}
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, min_length: int = 200, max_bucket_bytes: int = MAX_BUCKET_BYTES
+    docs: DataFrame, min_length: int = 200, max_bucket_bytes: int = 2**19, waves: int | None = None
 ) -> DataFrame:
     """Cut out every byte that lies in a string of ``min_length`` bytes which also starts anywhere else.
 
     All occurrences go, also those in the same document and those that overlap; none crosses documents. Adds
     ``removed``, the maximal runs as ``start`` and exclusive ``end`` in UTF-8 bytes, and ``kept``, the remaining bytes.
-    These are binary, because a run can end inside a character. ``max_bucket_bytes`` changes only the plan.
+    These are binary, because a run can end inside a character.
 
-    A null or empty text keeps no bytes, and a very long one is spread over the buckets like any other. Repeated rows
+    Two settings change only the plan. A task sorts the suffixes of about ``max_bucket_bytes`` at once. Fewer ``waves``
+    take fewer Spark jobs and more scratch space; by default that space stays below twice the size of the texts.
+
+    A null or empty text keeps no bytes, and a very long one is spread over the blocks like any other. Repeated rows
     are copies of each other, whatever their ids, so there are no ties to break. No rows give no rows, and input
     columns named like the results are replaced.
     """
     require_between("min_length", min_length, 1, MAX_WINDOW_BYTES)
     require_between("max_bucket_bytes", max_bucket_bytes, 1, MAX_BUCKET_BYTES)
-    seed, *longer_seeds = sorted({max(min_length * 2 // 5, 1), min_length - min_length // 12, min_length})
+    if waves is not None:
+        require_between("waves", waves, 1)
     corpus = numbered(docs)
     with workspace(docs.sparkSession) as store:
-        hit = find_hits(corpus, partial(_minimizers, min_length, seed), store)
-        texts = hit.select(F.col("doc").alias("owner"), F.lit(1).cast("bigint").alias("copies"), "text", "hits")
-        spans = _repeated_spans(_cut(texts, min_length, seed), min_length, longer_seeds, max_bucket_bytes, store)
-        removed = storage.materialize(spans_per_document(merge_spans(spans.withColumnRenamed("owner", "doc"))))
+        stretches = store(find_stretches(corpus, min_length, waves, store).withColumn("stretch", _digest("text")))
+        repeats = spans_per_document(_repeats(stretches, min_length, max_bucket_bytes, store)).toDF("stretch", "spans")
+        placed = attach(stretches.selectExpr("doc", "start AS shift", "stretch"), repeats, ["stretch"], "inner")
+        found = placed.select("doc", "shift", F.inline("spans"))
+        spans = found.selectExpr("doc", "shift + start AS start", "shift + end AS end")
+        removed = storage.materialize(spans_per_document(merge_spans(spans)))
     runs = F.coalesce("spans", F.array())
     kept = F.arrow_udf(_without_spans, "binary")(F.col("text").cast("binary"), runs)
     rows = join_findings(corpus, removed, "left", SPAN_BYTES * F.size("spans"))
     return with_results(rows, docs, removed=runs, kept=kept)
 
 
-def _repeated_spans(
-    pieces: DataFrame, length: int, seeds: Sequence[int], limit: int, store: storage.Store
-) -> DataFrame:
-    """The stretches of the pieces' owners that repeated windows cover: ``owner``, ``start`` and ``end``."""
-    pieces = store(pieces)
-    distinct = store(pieces.groupBy("bucket", "text").agg(F.sum("copies").alias("copies")))
-    named = distinct.select(_digest().alias("owner"), "copies", "text", "bucket")
-    size = F.length("text") * F.least("copies", F.lit(2))
-    crowded = distinct.groupBy("bucket").agg(F.sum(size).alias("size")).where(F.col("size") > limit)
-    if seeds and (crowded := store(crowded.select("bucket").hint("rebalance"))).count():
-        finer = _cut(named.join(crowded, "bucket", "left_semi"), length, seeds[0])
-        spans = _sort_buckets(named.join(crowded, "bucket", "left_anti"), length)
-        spans = spans.unionByName(_repeated_spans(finer, length, seeds[1:], limit, store))
-    else:
-        spans = _sort_buckets(named, length)
-    per_piece = spans.groupBy(F.col("owner").alias("piece")).agg(
-        F.collect_list(F.struct("start", "end")).alias("spans")
-    )
-    placed = attach(pieces.select("owner", "shift", _digest().alias("piece")), per_piece, ["piece"], "inner")
-    found = placed.select("owner", "shift", F.inline("spans"))
-    return found.selectExpr("owner", "shift + start AS start", "shift + end AS end")
-
-
-def _digest() -> Column:
-    return F.unhex(F.sha2("text", 256))
-
-
-def _cut(texts: DataFrame, length: int, seed: int) -> DataFrame:
-    owner = texts.schema["owner"].dataType.simpleString()
-    schema = f"owner {owner}, copies bigint, shift bigint, bucket bigint, text binary"
-    return texts.mapInArrow(partial(_cut_pieces, length, seed), schema)
-
-
-def _sort_buckets(pieces: DataFrame, length: int) -> DataFrame:
-    in_buckets = pieces.repartition("bucket").sortWithinPartitions("bucket")
-    return in_buckets.mapInArrow(partial(_compare_suffixes, length), "owner binary, start bigint, end bigint")
-
-
-class _Pieces(NamedTuple):
-    """Runs of windows with one minimizer. ``recurs`` says that its seed occurs in the piece more than once."""
-
-    owner: np.ndarray
-    start: np.ndarray
-    windows: np.ndarray
-    minimizer: np.ndarray
-    recurs: np.ndarray
-
-
-def _minimizers(length: int, seed: int, texts: pa.Array) -> Anchors:
-    """An anchor per piece, and a second one for a piece that may repeat itself."""
-    data, offsets = arrays.concatenated(texts)
-    pieces = _find_pieces(data, offsets, length, seed)
-    owner, start, _, minimizer, _ = (np.repeat(column, 1 + pieces.recurs) for column in pieces)
-    return Anchors(owner, start - offsets[owner], minimizer, np.ones(len(owner), bool))
-
-
-def _find_pieces(data: np.ndarray, offsets: np.ndarray, length: int, seed: int) -> _Pieces:
-    """A text's pieces depend on nothing but that text, and have at most ``length`` windows."""
-    cuts, minimizers, exits = _scan_minimizers(data, length, seed)
-    bounds = np.union1d(cuts, offsets)
-    owner = np.searchsorted(offsets, bounds[:-1], "right") - 1
-    run_length = np.maximum(np.minimum(bounds[1:], offsets[owner + 1] - length + 1) - bounds[:-1], 0)
-    run, part = arrays.unroll(-(-run_length // length))
-    start, windows = bounds[run] + part * length, np.minimum(run_length[run] - part * length, length)
-    recurs = np.searchsorted(exits, start + windows - 1) > np.searchsorted(exits, start)
-    return _Pieces(owner[run], start, windows, minimizers[np.searchsorted(cuts, start, "right") - 1], recurs)
-
-
-def _scan_minimizers(data: np.ndarray, length: int, seed: int) -> list[np.ndarray]:
-    """The windows at which the minimizer changes, their minimizers, and the windows that begin with their own."""
-    found, last = [(np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.int64))], None
-    for begin in range(0, len(data) - length + 1, _BLOCK_BYTES):
-        seeds = arrays.rolling_hashes(data[begin : begin + _BLOCK_BYTES + length - 1], seed)
-        least = arrays.sliding_minimum(seeds, length - seed + 1)
-        changed = arrays.changes(least)
-        changed[0], last = last != least[0], least[-1]
-        exits = seeds[: len(least)] == least
-        found.append((begin + np.flatnonzero(changed), least[changed], begin + np.flatnonzero(exits)))
-    return [np.concatenate(column) for column in zip(*found, strict=True)]
-
-
-def _cut_pieces(length: int, seed: int, batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
-    """Cut texts into pieces; if they come with ``hits``, into only the pieces that start there."""
-    for batch in arrays.slices(batches, 8 * _BLOCK_BYTES):
-        data, offsets = arrays.concatenated(batch["text"])
-        pieces = _find_pieces(data, offsets, length, seed)
-        if "hits" in batch.schema.names:
-            hits = batch["hits"].flatten().to_numpy() + np.repeat(offsets[:-1], batch["hits"].value_lengths())
-            wanted = np.unique(np.searchsorted(pieces.start, hits))
-            pieces = [column[wanted] for column in pieces]
-        owner, start, windows, minimizer, _ = pieces
-        yield pa.record_batch(
-            {
-                "owner": batch["owner"].take(owner),
-                "copies": batch["copies"].take(owner),
-                "shift": start - offsets[owner],
-                "bucket": minimizer.view(np.int64),
-                "text": arrays.excerpts(data, start, start + windows + length - 1),
-            }
-        )
-
-
-def _compare_suffixes(length: int, batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
-    """Sort the suffixes of a few buckets at a time, and report the runs of windows that have an equal."""
-    for batch in arrays.whole_groups(batches, ["bucket"], _BLOCK_BYTES // length):
-        # A third copy of a piece could make no further window a repeat.
-        origin, copy = arrays.unroll(np.minimum(batch["copies"].to_numpy(), 2))
-        batch = batch.take(origin)
-        data, offsets = arrays.concatenated(batch["text"])
-        piece, position = arrays.unroll(np.diff(offsets))
-        is_window = position + length <= np.diff(offsets)[piece]
-        order = suffix_array(data)
-        order = order[is_window[order]]
-        equal = equal_to_next(data, order, length)
-        repeated = np.zeros(len(data), bool)
-        repeated[order[equal]] = repeated[order[equal + 1]] = True
-        bounds = np.append(np.flatnonzero(arrays.changes(repeated, piece)), len(data))
-        chosen = (repeated & (copy == 0)[piece])[bounds[:-1]]
-        first, last = bounds[:-1][chosen], bounds[1:][chosen] - 1
-        yield pa.record_batch(
-            {"owner": batch["owner"].take(piece[first]), "start": position[first], "end": position[last] + length}
-        )
+def _repeats(stretches: DataFrame, length: int, block_bytes: int, store: storage.Store) -> DataFrame:
+    """The repeated spans of each distinct stretch, whose digest is their ``doc``."""
+    spark = stretches.sparkSession
+    copies = F.least(F.count("*"), F.lit(2)).cast("int").alias("copies")
+    distinct = store(stretches.groupBy("wave", "text").agg(copies).sortWithinPartitions("wave"))
+    found = spark.createDataFrame([], "doc binary, start bigint, end bigint").limit(0)
+    for wave, size in distinct.groupBy("wave").agg(F.sum(F.length("text") * F.col("copies"))).collect():
+        count = max(math.ceil(size / block_bytes), spark.sparkContext.defaultParallelism)
+        with temporary_settings(spark, _BLOCK_SETTINGS), storage.scratch_space(spark) as inner:
+            blocks, layout = _form_blocks(distinct.where(F.col("wave") == wave), count, inner)
+            pairs = adjacent_suffixes(blocks, layout, length, inner)
+            found = found.union(store(merge_spans(_compare_prefixes(blocks, pairs, layout, length))))
+    return found
+
+
+def _form_blocks(stretches: DataFrame, count: int, store: storage.Store) -> tuple[DataFrame, Layout]:
+    """Deal distinct stretches to ``count`` blocks by their hash. They are short, so the blocks come out even."""
+    block = F.pmod(F.xxhash64("text"), F.lit(count)).alias("block")
+    dealt = stretches.select(block, F.explode(F.array_repeat("text", F.col("copies"))).alias("text"))
+    blocks = dealt.repartition("block").groupBy("block").agg(F.collect_list("text").alias("texts"))
+    size = F.aggregate("texts", F.lit(0), lambda total, text: total + F.length(text))
+    stored, largest = storage.measured(store, blocks.withColumn("digests", F.transform("texts", _digest)), F.max(size))
+    return stored, Layout(count, 3 * math.ceil(largest / 3))
+
+
+def _digest(text: Column | str) -> Column:
+    return F.unhex(F.sha2(text, 256))
+
+
+def _compare_prefixes(blocks: DataFrame, pairs: DataFrame, layout: Layout, length: int) -> DataFrame:
+    """On both sides of the pairs, the spans in which at least ``length`` bytes agree."""
+
+    def at_blocks(rows: DataFrame, work: partial, columns: str) -> DataFrame:
+        paired = blocks.groupBy("block").cogroup(rows.groupBy("block"))
+        return paired.applyInArrow(lambda block, sent: work(block.to_struct_array()[0], sent), columns)
+
+    excerpts = "block bigint, place bigint, doc binary, start bigint, text binary"
+    quoted = at_blocks(pairs, partial(_quote_runs, layout, length), excerpts)
+    return at_blocks(quoted, partial(_match_excerpts, length), "doc binary, start bigint, end bigint")
+
+
+def _quote_runs(layout: Layout, length: int, block: pa.StructScalar, pairs: pa.Table) -> pa.Table:
+    """Suffixes less than ``length`` apart lie in one stretch, so no run of pairs leaves its two stretches."""
+    data, offsets = arrays.concatenated(block["texts"].values)
+    (own, other), _ = layout.unpack(pairs["entries"], 2)
+    order = np.argsort(fold([other - own, own]))
+    own, other = own[order], other[order]
+    opens = arrays.changes(other - own)
+    opens[1:] |= np.diff(own) >= length
+    start, last = own[opens] % layout.stride, own[np.roll(opens, -1)] % layout.stride
+    text = arrays.excerpts(data, start, last + length)
+    columns = [*np.divmod(other[opens], layout.stride), *_in_stretches(block, offsets, start), text]
+    return pa.table(columns, ["block", "place", "doc", "start", "text"])
+
+
+def _match_excerpts(length: int, block: pa.StructScalar, excerpts: pa.Table) -> pa.Table:
+    data, offsets = arrays.concatenated(block["texts"].values)
+    (quoted, bounds), place = arrays.concatenated(excerpts["text"].combine_chunks()), excerpts["place"].to_numpy()
+    differs = quoted != arrays.concatenated(arrays.excerpts(data, place, place + np.diff(bounds)))[0]
+    cuts = np.unique(np.concatenate([bounds, np.flatnonzero(differs), np.flatnonzero(differs) + 1]))
+    agrees = (np.diff(cuts) >= length) & ~differs[cuts[:-1]]
+    begin, size = cuts[:-1][agrees], np.diff(cuts)[agrees]
+    excerpt = np.searchsorted(bounds, begin, "right") - 1
+    shift = begin - bounds[excerpt]
+    theirs = excerpts["doc"].take(excerpt), excerpts["start"].to_numpy()[excerpt] + shift
+    sides = [theirs, _in_stretches(block, offsets, place[excerpt] + shift)]
+    return pa.concat_tables(pa.table({"doc": doc, "start": start, "end": start + size}) for doc, start in sides)
+
+
+def _in_stretches(block: pa.StructScalar, offsets: np.ndarray, places: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """For places in a block, the digest of the stretch that each lies in, and how far in."""
+    stretch = np.searchsorted(offsets, places, "right") - 1
+    return block["digests"].values.take(stretch), places - offsets[stretch]
 
 
 def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:

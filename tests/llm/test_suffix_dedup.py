@@ -8,8 +8,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from loadwright.llm import jobs
-from loadwright.llm.suffix_array import suffix_array
+from loadwright import storage
+from loadwright.llm import jobs, suffix_dedup, suffix_order
+from loadwright.llm.suffix_array import Layout, adjacent_suffixes, rank_suffixes
 from loadwright.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm.corpora import documents, odd_texts, prose, sample_texts
 from tests.support import assert_same_bag
@@ -32,12 +33,54 @@ def assert_exact(texts, length, **options):
     assert_same_bag(found, brute_force(texts, length))
 
 
+def suffix_entries(symbols):
+    """The order of all suffixes, and their entries with the ranks that a recursion would give."""
+    order = sorted(range(len(symbols)), key=lambda at: symbols[at:])
+    rank, padded = Counter({at: place + 1 for place, at in enumerate(order)}), [*symbols, 0]
+    entries = [(at, *padded[at : at + 2], rank[at + (1 - at) % 3], rank[at + (2 - at) % 3]) for at in sorted(order)]
+    return order, np.array(entries, np.int64).reshape(-1, 5).T
+
+
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.sampled_from([0, 1, 255]), max_size=70))
-def test_suffixes_are_sorted(symbols):
-    assert suffix_array(np.array(symbols, np.uint8)).tolist() == sorted(
-        range(len(symbols)), key=lambda at: symbols[at:]
-    )
+@given(st.lists(st.sampled_from([1, 2, 2**40]), max_size=70))
+def test_suffixes_are_merged_and_dealt_in_order(symbols):
+    order, entries = suffix_entries(symbols)
+    assert suffix_order.merged_order(entries).tolist() == order
+    ranges, _ = suffix_order.suffix_ranges(entries[:, order[4::5]], entries)
+    assert ranges[order].tolist() == [place // 5 for place in range(len(order))]
+
+
+def test_a_frequent_triple_is_spread_over_ranges_that_share_its_name():
+    triples = np.array([(at, 5, 5, 5 if 100 <= at < 900 else at // 100) for at in range(1000)]).T
+    ranges, counted_from = suffix_order.triple_ranges(triples[:, 100::100], triples)
+    assert np.bincount(ranges).max() < 120
+    assert set(counted_from[ranges[100:900]]) == {1}
+
+
+@pytest.mark.parametrize("stride", [30, 3 * 2**32])
+def test_the_recursion_ranks_the_suffixes_of_all_blocks_together(spark, stride):
+    pick, layout = random.Random(2), Layout(12, stride)
+    strings = [[1] * 26, [2], *(pick.choices([1, 2, 3], [8, 1, 1], k=size) for size in range(17, 27))]
+    rows = [(block, np.array(symbols, layout.word).tobytes()) for block, symbols in enumerate(strings)]
+    with storage.scratch_space(spark) as store:
+        ranked = rank_suffixes(store(spark.createDataFrame(rows, "block bigint, symbols binary")), layout, 27, store)
+        (positions, ranks), _ = layout.unpack(ranked.toArrow()["entries"], 2)
+    found = [strings[position // stride][position % stride :] for position in positions[np.argsort(ranks)]]
+    assert found == sorted(symbols[at:] for symbols in strings for at in range(len(symbols)))
+    assert sorted(ranks) == list(range(1, len(found) + 1))
+
+
+def test_only_neighbours_that_agree_byte_by_byte_are_removed(monkeypatch):
+    def misaligned(blocks, layout, length, store):
+        pairs = adjacent_suffixes(blocks, layout, length, store).toArrow()
+        (first, second), offsets = layout.unpack(pairs["entries"], 2)
+        assert len(first) == 6
+        pairs = pairs.set_column(1, "entries", layout.pack([first, second - 1], offsets))
+        return blocks.sparkSession.createDataFrame(pairs)
+
+    monkeypatch.setattr(suffix_dedup, "adjacent_suffixes", misaligned)
+    found = remove_repeated_bytes(documents([(1, "abcdefgh"), (2, "abcdefgh")]), 3)
+    assert [row.removed for row in found.collect()] == [[], []]
 
 
 def test_odd_rows_and_repeats_around_the_least_length():
@@ -67,6 +110,11 @@ def test_dense_repeats_with_and_without_splitting_buckets(max_bucket_bytes):
     assert_exact(texts, 24, max_bucket_bytes=max_bucket_bytes)
 
 
+@pytest.mark.parametrize("length", [1, 8])
+def test_waves_lose_no_repeat(length):
+    assert_exact([(index, f"{prose(index % 7, 9)} {prose(index, 3)}") for index in range(20)], length, waves=2)
+
+
 def test_no_rows():
     assert_exact([], 200)
 
