@@ -5,8 +5,6 @@ numbered from 1, and the number is their ``flow_run_id``.
 """
 
 from collections.abc import Sequence
-from contextlib import suppress
-from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +15,7 @@ from loadwright.operators.assertions import Assertion
 from loadwright.operators.joins import attach
 from loadwright.operators.run_history import step_state
 from loadwright.plans.check_steps import WithControlTotals, control_totals
-from loadwright.plans.flow import Flow, RunContext, Step, StepResult, run_flow
+from loadwright.plans.flow import Flow, Step, run_flow
 from loadwright.plans.increments import BetweenMarks, SinceClock
 from loadwright.plans.load_modes import Upsert
 from loadwright.plans.partition_loads import Partitioning
@@ -54,6 +52,27 @@ ROW_ASSERTIONS = (
     ),
 )
 
+_TOTALS = {"table_rows": "count(*)", "amount_sum": "coalesce(sum(amount), 0)"}
+_COPY = Transfer(
+    name="copy",
+    source="staged_orders",
+    where=f"order_no <> '' AND {STAGED_BY_NOW}",
+    increment=SinceClock("loaded_on"),
+    target="order_work",
+    columns=["order_no", "stage_id", "loaded_on", "amount", "status"],
+)
+_LOAD = Transfer(
+    name="load",
+    source=_COPY.target,
+    increment=_COPY.increment,
+    target="latest_orders",
+    mode=Upsert(keys=["order_no"], order_by=["loaded_on", "stage_id"]),
+)
+# Each step resumes from its own last successful run, so the flow can simply be started again after a stop.
+COPY_AND_LOAD = Flow(
+    "copy_and_load", [WithControlTotals(name=step.name, step=step, totals=_TOTALS) for step in (_COPY, _LOAD)]
+)
+
 
 def transfer_incremental(
     spark: SparkSession,
@@ -184,63 +203,19 @@ def invalidate_and_reload(spark: SparkSession, data_dir: str, warehouse_dir: str
     )
 
 
-def restart_flow(
-    spark: SparkSession,
-    data_dir: str,
-    warehouse_dir: str | None = None,
-    *,
-    clocks: Sequence[datetime] = CLOCKS,
-    interrupted_run: int | None = 2,
-) -> DataFrame:
-    """A recovery drill: cut one run off between its last write and its log entry, and carry on from what is stored.
-
-    Returns each step's state and control totals. The final target equals that of an unbroken series of runs.
-    """
-    totals = {"table_rows": "count(*)", "amount_sum": "coalesce(sum(amount), 0)"}
-    columns, increment = ["order_no", "stage_id", "loaded_on", "amount", "status"], SinceClock("loaded_on")
-    staged = f"order_no <> '' AND {STAGED_BY_NOW}"
-    copy = Transfer(
-        name="copy", source="staged_orders", where=staged, increment=increment, target="drill_work", columns=columns
-    )
-    latest = Upsert(keys=["order_no"], order_by=["loaded_on", "stage_id"])
-    load = Transfer(name="load", source="drill_work", increment=increment, target="drill_orders", mode=latest)
-    steps = [
-        WithControlTotals(name="copy", step=copy, totals=totals),
-        _Interruptible(name="load", step=load, totals=totals),
-    ]
-    flow = Flow("restart_flow", steps)
-
-    root = open_hub(spark, data_dir, warehouse_dir).root
-    for run_no, clock in enumerate(clocks, start=1):
-        with suppress(_Interruption):
-            params = {"interrupt": run_no == interrupted_run}
-            run_flow(flow, open_hub(spark, data_dir, root), flow_run_id=run_no, clock=clock, params=params)
-    logged = control_totals(
-        RunLog(open_hub(spark, data_dir, root)), flow, "table_rows bigint, amount_sum decimal(28,2)"
-    )
+def copy_and_load_history(hub: Warehouse) -> DataFrame:
+    """Every step run of ``COPY_AND_LOAD``: its state, what it read, and the control totals of the table it wrote."""
+    logged = control_totals(RunLog(hub), COPY_AND_LOAD, "table_rows bigint, amount_sum decimal(28,2)")
     return logged.withColumn("state", step_state()).selectExpr(
         "CAST(flow_run_id AS INT) AS run_no",
         "step_name",
         "state",
         "CAST(last_mark AS TIMESTAMP_NTZ) AS read_from",
         "reads AS rows_read",
-        *totals,
+        *_TOTALS,
     )
 
 
-class _Interruption(KeyboardInterrupt):
-    """Like a killed process and unlike an error, this leaves the step's log entry open."""
-
-
-@dataclass(frozen=True, kw_only=True)
-class _Interruptible(WithControlTotals):
-    def run(self, run: RunContext) -> StepResult:
-        result = super().run(run)
-        if run.params["interrupt"]:
-            raise _Interruption
-        return result
-
-
 def _backfill(step: Step, hub: Warehouse, clocks: Sequence[datetime]) -> None:
     flow = Flow(step.name, [step])
     for run_no, clock in enumerate(clocks, start=1):
