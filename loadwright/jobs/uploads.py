@@ -57,8 +57,8 @@ def import_workbooks_strict(spark: SparkSession, data_dir: str, warehouse_dir: s
         "upload_id",
         "verdict",
         F.when(was_read, F.col("rows_read")).alias("rows_read"),
-        F.when(was_read, F.size("invalid_rows")).cast("bigint").alias("bad_rows"),
-        F.when(was_read, F.array_min("invalid_rows.row_no")).alias("first_bad_row"),
+        F.when(was_read, F.col("bad_rows")).alias("bad_rows"),
+        F.when(was_read, F.col("first_bad_row")).alias("first_bad_row"),
         "rows_written",
     )
 

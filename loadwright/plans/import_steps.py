@@ -317,8 +317,9 @@ class SheetImport(ImportStep):
     """Import uploads that have ``upload_id``, ``created_on`` and ``file_content``.
 
     A file with an invalid cell loads nothing; see ``judge_workbooks`` for that and for ``strict``. Besides the
-    target, this writes ``<target>_files`` with the verdict on every file and ``<target>_refusals`` with the reasons.
-    Lookups and rules then apply to the rows of valid files as they do to JSON records.
+    target, this writes ``<target>_files`` with the verdict on every file, ``<target>_refusals`` with the reasons, and
+    ``<target>_faults`` with each sheet row that a sender must fix. Lookups and rules then apply to the rows of valid
+    files as they do to JSON records.
     """
 
     key: ClassVar[str] = "upload_id"
@@ -352,8 +353,8 @@ class SheetImport(ImportStep):
         fates = _fates(judged, self.key).unionByName(refused, allowMissingColumns=True)
         written = self._announce_and_load(work, fates, accepted)
         self._load_children(work, accepted)
-        refusals = work.table.companion("refusals")
-        work.attempt.append(refusals, reasons.withColumns(work.run.stamps()), REFUSED, widen=True)
+        faults = workbooks.faulty_rows(books, files, work.record, file)
+        concurrently(work.run.spark, lambda: _refuse(work, "refusals", reasons), lambda: _refuse(work, "faults", faults))
         if self._judges_rows:
             self._quarantine(work, judged)
         return self._result(work, fates, written, mark)
@@ -368,6 +369,11 @@ def _fates(judged: DataFrame, key: str) -> DataFrame:
     return judged.select(key, "row_no", F.when(F.isnull("rejection"), ACCEPTED).otherwise(REJECTED).alias("fate"))
 
 
+def _refuse(work: _Work, purpose: str, rows: DataFrame) -> None:
+    """Add rows about refused files to a table beside the target, once per file however often the step is tried."""
+    work.attempt.append(work.table.companion(purpose), rows.withColumns(work.run.stamps()), REFUSED, widen=True)
+
+
 def _report(work: _Work, purpose: str, rows: DataFrame) -> DataFrame:
     """Store rows that describe the last run beside the target. The batches of a stream only use them in passing."""
     if work.run.delivery:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from pyspark.sql.types import StructField, StructType
@@ -72,29 +72,27 @@ def judge_workbooks(
 
     The verdict is the file's problem, or else ``invalid_cells``, ``duplicate_keys`` or ``loaded``. In strict mode
     every property must be bound to a header, a file that lacks one gets ``missing_header``, and keys may repeat.
-    ``invalid_rows`` has the number, text and faults of each invalid row. ``repeating_rows`` lists the numbers of the
-    rows that repeat the key of an earlier one.
+    ``bad_rows`` counts the invalid rows, from ``first_bad_row`` on, and ``repeated_keys`` those that repeat the key of
+    an earlier one. ``faulty_rows`` lists both.
     """
     unbound = [prop.name for prop in schema.properties if not prop.header]
     if strict and unbound:
         raise ConfigurationError(f"A strict import needs x-excel-column on every property; it is missing on {unbound}")
 
-    key = identity_key([F.col("raw")[name] for name in schema.identity] or [F.lit("")])
-    invalid = F.when(F.size("faults") > 0, F.struct("row_no", "raw", "faults"))
-    rows = workbooks.select(*file, "row_no", "problem", "missing_headers", key.alias("_key"), invalid.alias("_invalid"))
-    repeats = F.isnotnull("_key") & (F.row_number().over(Window.partitionBy(*file, "_key").orderBy("row_no")) > 1)
-    files = rows.repartition(*file).withColumn("_repeat", F.when(repeats, F.col("row_no"))).groupBy(*file).agg(
+    key, bad_row = _row_key(schema), F.when(F.size("faults") > 0, F.col("row_no"))
+    files = workbooks.groupBy(*file).agg(
         F.max("problem").alias("problem"),
         F.max("missing_headers").alias("missing_headers"),
         F.when(F.count("problem") == 0, F.count("row_no")).alias("rows_read"),
-        F.sort_array(F.collect_list("_invalid")).alias("invalid_rows"),
-        F.sort_array(F.collect_list("_repeat")).alias("repeating_rows"),
+        F.count(bad_row).alias("bad_rows"),
+        F.min(bad_row).alias("first_bad_row"),
+        (F.count(key) - F.count_distinct(key)).alias("repeated_keys"),
     )
     verdict = (
         F.when(F.isnotnull("problem"), F.col("problem"))
         .when((F.size("missing_headers") > 0) & strict, "missing_header")
-        .when(F.size("invalid_rows") > 0, "invalid_cells")
-        .when((F.size("repeating_rows") > 0) & (not strict), "duplicate_keys")
+        .when(F.col("bad_rows") > 0, "invalid_cells")
+        .when((F.col("repeated_keys") > 0) & (not strict), "duplicate_keys")
         .otherwise(LOADED)
     )
     written = F.when(F.col("verdict") == LOADED, F.col("rows_read")).otherwise(0)
@@ -119,12 +117,32 @@ def with_sent(rows: DataFrame, judged: DataFrame, schema: RecordSchema, file: Se
 
 
 def refusal_reasons(judged: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """What a sender must fix in each refused file: ``verdict``, ``missing_headers`` and the rows at fault."""
+    """Why each file was refused: its ``verdict``, its ``missing_headers`` and how many rows are at fault."""
     return judged.where(F.col("verdict") != LOADED).select(
-        *keep, "verdict", "missing_headers", "invalid_rows", "repeating_rows"
+        *keep, "verdict", "missing_headers", "bad_rows", "repeated_keys"
     )
 
 
+def faulty_rows(workbooks: DataFrame, judged: DataFrame, schema: RecordSchema, file: Sequence[str]) -> DataFrame:
+    """What a sender must fix: one row per row of a refused file that has invalid cells or repeats a key.
+
+    Each has its number as ``sheet_row``, its ``raw`` cells, its ``faults``, and as ``repeats_row`` the first row with
+    the same key, if that is an earlier one. However many rows of one file are at fault, none are gathered in one task.
+    """
+    refused = keep_listed(workbooks, refusal_reasons(judged, file), file, nulls_match=True)
+    rows = refused.where("row_no IS NOT NULL").select(*file, "row_no", "raw", "faults", _row_key(schema).alias("_key"))
+    keys = rows.where("_key IS NOT NULL").groupBy(*file, "_key")
+    repeated = keys.agg(F.when(F.count("*") > 1, F.min("row_no")).alias("_first")).where("_first IS NOT NULL")
+    listed = attach(rows, repeated, [*file, "_key"], nulls_match=True).select(
+        *file, F.col("row_no").alias("sheet_row"), "raw", "faults", F.nullif("_first", "row_no").alias("repeats_row")
+    )
+    return listed.where("size(faults) > 0 OR repeats_row IS NOT NULL")
+
+
+def _row_key(schema: RecordSchema) -> Column:
+    return identity_key([F.col("raw")[name] for name in schema.identity] or [F.lit("")])
+
+
 def _cell_value(prop: Property, text: Column, is_numeric: Column) -> Column:
     if prop.spark_type == "date":
         from_number = serial_to_date(text)

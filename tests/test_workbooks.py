@@ -10,7 +10,7 @@ from loadwright.jobs import uploads
 from loadwright.jobs.hub import open_hub
 from loadwright.plans.run_log import RunLog
 from loadwright.schema import RecordSchema
-from loadwright.sources.workbooks import judge_workbooks, read_workbooks, refusal_reasons, sheet_rows
+from loadwright.sources.workbooks import faulty_rows, judge_workbooks, read_workbooks, refusal_reasons, sheet_rows
 from loadwright.sources.xlsx import ROWS_PER_BATCH, read_sheet
 from tests.support import assert_same_bag, bag, frame, read_rows
 from tests.workbook_files import HEADERS, RawCell, activities_in, is_acceptable, workbook
@@ -44,6 +44,14 @@ def test_later_files_revise_earlier_ones(spark, any_hub, files, tmp_path):
     assert_same_bag(uploads.import_workbooks(spark, any_hub, str(tmp_path)).collect(), latest.values())
     refused = open_hub(spark, any_hub, str(tmp_path)).read("activities_refusals")
     assert_same_bag(bag(refused, "upload_id"), [(file["upload_id"],) for file in files if not file["is_acceptable"]])
+    faulty = []
+    for file in files:
+        first = {}
+        for row_no, activity, *_, faults in file["rows"]:
+            repeats = first[activity] if activity and first.setdefault(activity, row_no) < row_no else None
+            faulty += [(file["upload_id"], row_no, faults, repeats)] if faults or repeats else []
+    listed = open_hub(spark, any_hub, str(tmp_path)).read("activities_faults")
+    assert_same_bag(listed.select("upload_id", "sheet_row", "faults", "repeats_row").collect(), faulty)
 
 
 def test_a_strict_import_reports_on_every_file(spark, any_hub, files, tmp_path):
@@ -126,12 +134,12 @@ def test_no_damage_to_a_file_raises_an_error():
 
 def test_a_refusal_names_the_rows_to_fix():
     files = activity_files([HEADERS, ["A"], ["B"], ["A"], ["A"]], [["Activity_Id", "Start"], ["A"], ["B", "soon"]])
-    judged = judge_workbooks(read_workbooks(files, uploads.ACTIVITY, ["upload_id"]), uploads.ACTIVITY, ["upload_id"])
-    reasons = refusal_reasons(judged, [])
-    assert bag(reasons, "verdict", "repeating_rows", "invalid_rows.row_no", "invalid_rows.faults") == [
-        ("duplicate_keys", [4, 5], [], []),
-        ("invalid_cells", [], [3], [["Start"]]),
-    ]
+    books = read_workbooks(files, uploads.ACTIVITY, ["upload_id"])
+    judged = judge_workbooks(books, uploads.ACTIVITY, ["upload_id"])
+    reasons = bag(refusal_reasons(judged, []), "verdict", "repeated_keys", "bad_rows")
+    assert reasons == [("duplicate_keys", 2, 0), ("invalid_cells", 0, 1)]
+    faulty = faulty_rows(books, judged, uploads.ACTIVITY, ["upload_id"])
+    assert bag(faulty, "sheet_row", "faults", "repeats_row") == [(3, ["Start"], None), (4, [], 2), (5, [], 2)]
 
 
 def test_a_strict_import_refuses_a_property_without_a_header():
@@ -151,7 +159,8 @@ def test_a_long_sheet_is_read_as_rows_and_judged_whole():
         activity_files([HEADERS, *([f"A{n}"] for n in range(count)), ["A0"]]), uploads.ACTIVITY, ["upload_id"]
     )
     judged = judge_workbooks(books, uploads.ACTIVITY, ["upload_id"])
-    assert bag(judged, "verdict", "rows_read", "repeating_rows") == [("duplicate_keys", count + 1, [count + 2])]
+    assert bag(judged, "verdict", "rows_read", "repeated_keys") == [("duplicate_keys", count + 1, 1)]
+    assert bag(faulty_rows(books, judged, uploads.ACTIVITY, ["upload_id"]), "sheet_row") == [(count + 2,)]
 
 
 def test_a_long_sheet_comes_batch_by_batch_or_not_at_all(monkeypatch):
@@ -172,7 +181,9 @@ def test_a_cell_beyond_its_bounds_pattern_or_length_refuses_its_file():
     schema = RecordSchema({**uploads.ACTIVITY.definition, "properties": properties})
     good, bad = [["#1", "PO-1234", 45351, 24], ["A2", "123"]], [["B1", "1234", 45000, 24.5], ["A3", None, None, "0"]]
     books = read_workbooks(activity_files([HEADERS, *good], [HEADERS, *bad]), schema, ["upload_id"])
-    assert bag(judge_workbooks(books, schema, ["upload_id"]), "verdict", "invalid_rows.faults") == [
-        ("invalid_cells", [["Activity_Id", "Order_No", "Start", "Hours"], ["Hours"]]),
-        ("loaded", []),
+    judged = judge_workbooks(books, schema, ["upload_id"])
+    assert bag(judged, "verdict") == [("invalid_cells",), ("loaded",)]
+    assert bag(faulty_rows(books, judged, schema, ["upload_id"]), "sheet_row", "faults") == [
+        (2, ["Activity_Id", "Order_No", "Start", "Hours"]),
+        (3, ["Hours"]),
     ]
