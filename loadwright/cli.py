@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import pkgutil
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
@@ -25,12 +26,10 @@ from loadwright.jobs import (
     transfers,
     uploads,
 )
-from loadwright.jobs.hub import API, open_hub
+from loadwright.jobs.hub import open_hub
 from loadwright.operators.versions import with_labels
-from loadwright.plans.flow import run_flows
+from loadwright.plans.flow import Flow, run_flows
 from loadwright.plans.run_log import random_id
-from loadwright.plans.stored import load_flow
-from loadwright.schema import ApiDocument
 from loadwright.session import build_session
 from loadwright.sources.tables import Warehouse
 
@@ -85,9 +84,8 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name")
     job.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
     job.set_defaults(command=_run_job)
-    flow = commands.add_parser("flow", parents=[common], help="start flows on warehouse tables, one after another")
-    flow.add_argument("selectors", nargs="+", metavar="ALIAS[:VERSION]")
-    flow.add_argument("--api", help="OpenAPI file with the schemas that the steps name")
+    flow = commands.add_parser("flow", parents=[common], help="start flows written in Python, one after another")
+    flow.add_argument("names", nargs="+", metavar="[MODULE:]NAME", help="a flow of that module, or a built-in one")
     flow.add_argument("--run-id", type=int, action="append", help="the id of a run; repeat it for several flows")
     flow.set_defaults(command=_run_flows)
     batch = commands.add_parser("batch", parents=[common], help="run many stored flows on objects together")
@@ -129,14 +127,12 @@ def _run_job(options: argparse.Namespace) -> int:
 
 
 def _run_flows(options: argparse.Namespace) -> int:
-    run_ids = options.run_id or [random_id() for _ in options.selectors]
-    if not len(options.selectors) == len(run_ids) == len(set(run_ids)):
+    run_ids = options.run_id or [random_id() for _ in options.names]
+    if not len(options.names) == len(run_ids) == len(set(run_ids)):
         raise ConfigurationError("Give each flow a --run-id of its own, or none at all")
     params = {name: _parse(text) for name, text in _settings(options).items()}
     hub = open_hub(build_session(options.master), options.data, options.warehouse)
-    api = ApiDocument.load(options.api) if options.api else API
-    selected = [flows.FLOWS.get(selector) or load_flow(hub, selector, api) for selector in options.selectors]
-    runs = dict(zip(run_ids, selected, strict=True))
+    runs = dict(zip(run_ids, map(_find_flow, options.names), strict=True))
     failures = run_flows(runs, hub, params)
     for flow_run_id, flow in runs.items():
         print(failures.get(flow_run_id, f"Run {flow_run_id} of flow '{flow.name}' succeeded"))
@@ -144,6 +140,19 @@ def _run_flows(options: argparse.Namespace) -> int:
     return 1 if failures else 0
 
 
+def _find_flow(name: str) -> Flow:
+    if ":" not in name:
+        require_choice("flow", name, flows.FLOWS)
+        return flows.FLOWS[name]
+    try:
+        found = pkgutil.resolve_name(name)
+    except (ValueError, ImportError, AttributeError) as error:
+        raise ConfigurationError(f"There is no flow '{name}': {error}. Stored flows start with 'batch'") from error
+    if not isinstance(found, Flow):
+        raise ConfigurationError(f"'{name}' is no flow")
+    return found
+
+
 def _run_batch(options: argparse.Namespace) -> int:
     params = {name: _parse(text) for name, text in _settings(options).items()}
     hub = open_hub(build_session(options.master), options.data, options.warehouse)

@@ -24,7 +24,6 @@ from loadwright.plans.object_flows import ObjectFlows
 from loadwright.plans.object_inputs import Landed
 from loadwright.plans.run_log import RunLog, random_id
 from loadwright.plans.sql_steps import Change, SqlAssertions, SqlChanges, SqlScript, ValidateView
-from loadwright.plans.stored import configured_steps, load_flow
 from loadwright.plans.table_steps import Custom, GroupFunction, Load, Transfer
 from loadwright.plans.unread import report_unread
 from loadwright.sources.tables import Table, Warehouse
@@ -140,17 +139,6 @@ def run_named_flow(
     return logged.select("flow_run_pos", "step_name", step_state().alias("state"), "result_count")
 
 
-def start_stored_flows(hub: Warehouse, selectors: Sequence[str], params: Mapping[str, Any] | None = None) -> DataFrame:
-    """Run stored flows, each given as ``alias`` or ``alias:version``, and return the log of every step reached."""
-    runs = {random_id(): load_flow(hub, selector, API) for selector in selectors}
-    run_flows(runs, hub, params)
-    logged = RunLog(hub).step_runs().where(F.col("flow_run_id").isin(list(runs))).withColumn("state", step_state())
-    steps = hub.read("flow_steps").select("step_id", "step_name", "step_kind")
-    described = logged.drop("step_name").join(hub.read("flows"), "flow_id").join(steps, "step_id")
-    outcome = ["state", "result_count", "error_message"]
-    return described.select("flow_alias", "flow_version", "flow_run_pos", *steps.columns, *outcome)
-
-
 def run_stored_flows(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, min_amount: float = 100
 ) -> DataFrame:
@@ -176,7 +164,7 @@ def start_object_flows(
     report_unread(messages, API.message("OrderMessage"), hub)
     setup = ObjectFlows(
         warehouse=hub,
-        steps=configured_steps(hub),
+        steps=hub.read("flow_steps").join(hub.read("step_configs"), "step_id", "left"),
         objects=hub.read("object_rows").select("object_alias", *StructType.fromDDL(OBJECT_COLUMNS).names),
         landed=Landed(hub.read("endpoints"), messages, API.message("OrderMessage"), uploads, API.record("Activity")),
         masters=["partners", "master_codes"],
