@@ -4,11 +4,10 @@ A suffix matters only by its first bytes, its *window*. Equal windows have the s
 their substrings of a fixed seed length. Neighbouring windows mostly share theirs and form one *piece*, and a piece
 whose minimizer occurs nowhere else can repeat nothing. The other pieces are joined into *stretches*.
 
-Stretches come in *waves* that can be sorted one after another, which bounds the scratch space of the sort. A piece's
-wave follows from the first document that has its minimizer. So equal windows always meet, and a copy stays together.
+Stretches come in *lots* that can be sorted apart. A piece's lot follows from the first document that has its minimizer,
+so equal windows are always in one lot, and a copied passage stays in one stretch.
 """
 
-import math
 from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
@@ -24,9 +23,7 @@ from loadwright.llm.anchors import Anchors, find_hits
 from loadwright.llm.corpus import SPAN_BYTES, join_findings
 from loadwright.operators.joins import attach
 
-# Sorting takes some 40 bytes of scratch space per window, so a wave of this share takes less than twice the corpus.
-TEXT_BYTES_PER_WAVE_WINDOW = 22
-MIN_WAVE_WINDOWS, MAX_WAVE_WINDOWS = 2**23, 2**31
+LOTS = 2**16
 
 # About every so many pieces a minimizer opens a stretch, so near copies have most of their stretches in common.
 _PIECES_PER_STRETCH = 16
@@ -35,34 +32,28 @@ _MAX_STRETCH_WINDOWS = 2**15
 _BLOCK_BYTES = 2**15
 
 
-def find_stretches(corpus: DataFrame, length: int, waves: int | None, store: storage.Store) -> DataFrame:
-    """``doc``, ``start``, binary ``text`` and ``wave`` of stretches that hold every repeated window exactly once.
-
-    Without a number of ``waves``, it follows from the size of the corpus and the share of it that may repeat.
-    """
+def find_stretches(corpus: DataFrame, length: int, store: storage.Store) -> DataFrame:
+    """``doc``, ``start``, binary ``text`` and ``lot`` of stretches that hold every repeated window exactly once."""
     seed = max(length * 2 // 5, 1)
     hit = find_hits(corpus, partial(_minimizers, length, seed), store)
-    listed = hit.mapInArrow(partial(_hit_pieces, length, seed), "doc bigint, start bigint, end bigint, minimizer bigint")
-    pieces, windows = storage.measured(store, listed, F.sum(F.col("end") - F.col("start")))
-    if waves is None:
-        share = (corpus.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // TEXT_BYTES_PER_WAVE_WINDOW
-        waves = math.ceil((windows or 1) / min(max(share, MIN_WAVE_WINDOWS), MAX_WAVE_WINDOWS))
-    dealt = pieces.groupBy("minimizer").agg(F.pmod(F.xxhash64(F.min("doc")), F.lit(waves)).alias("wave"))
+    columns = "doc bigint, start bigint, end bigint, minimizer bigint"
+    pieces = store(hit.mapInArrow(partial(_hit_pieces, length, seed), columns))
+    dealt = pieces.groupBy("minimizer").agg(F.pmod(F.xxhash64(F.min("doc")), F.lit(LOTS)).alias("lot"))
     spans = store(_join_pieces(attach(pieces, dealt, ["minimizer"], "inner")))
     texts = join_findings(corpus.select("doc", "text"), spans, "inner", 2 * SPAN_BYTES * F.size("spans"))
-    return texts.mapInArrow(partial(_cut, length), "doc bigint, start bigint, text binary, wave bigint")
+    return texts.mapInArrow(partial(_cut, length), "doc bigint, start bigint, text binary, lot bigint")
 
 
 def _join_pieces(pieces: DataFrame) -> DataFrame:
     """Per ``doc``, the ``spans`` of window starts that form its stretches. The list cannot outgrow the document."""
     in_order = Window.partitionBy("doc").orderBy("start")
-    section = F.struct("wave", F.expr(f"start div {_MAX_STRETCH_WINDOWS}"))
+    section = F.expr(f"start div {_MAX_STRETCH_WINDOWS}") * LOTS + F.col("lot")
     follows = (F.lag("end").over(in_order) == F.col("start")) & (F.lag(section).over(in_order) == section)
     continues = follows & (F.xxhash64("minimizer") % _PIECES_PER_STRETCH != 0)
     marked = pieces.withColumn("opening", F.when(continues, None).otherwise(F.col("start")))
     joined = marked.withColumn("start", F.max("opening").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-    spans = joined.groupBy("doc", "start", "wave").agg(F.max("end").alias("end"))
-    return spans.groupBy("doc").agg(F.collect_list(F.struct("start", "end", "wave")).alias("spans"))
+    spans = joined.groupBy("doc", "start", "lot").agg(F.max("end").alias("end"))
+    return spans.groupBy("doc").agg(F.collect_list(F.struct("start", "end", "lot")).alias("spans"))
 
 
 class _Pieces(NamedTuple):
@@ -124,6 +115,6 @@ def _cut(length: int, batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
     for batch in arrays.slices(batches):
         data, offsets = arrays.concatenated(batch["text"])
         owner, _ = arrays.unroll(batch["spans"].value_lengths().to_numpy())
-        start, end, wave = (column.to_numpy() for column in batch["spans"].flatten().flatten())
+        start, end, lot = (column.to_numpy() for column in batch["spans"].flatten().flatten())
         text = arrays.excerpts(data, offsets[owner] + start, offsets[owner] + end + length - 1)
-        yield pa.record_batch({"doc": batch["doc"].take(owner), "start": start, "text": text, "wave": wave})
+        yield pa.record_batch({"doc": batch["doc"].take(owner), "start": start, "text": text, "lot": lot})

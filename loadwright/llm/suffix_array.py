@@ -64,13 +64,15 @@ class _Sort(NamedTuple):
 def adjacent_suffixes(blocks: DataFrame, layout: Layout, length: int, store: storage.Store) -> DataFrame:
     """Sort the suffixes with ``length`` bytes inside one text, and pair the neighbours that may agree on these.
 
-    ``blocks`` is a stored table of ``block`` and its binary ``texts``. The result has packed ``entries`` of two
-    positions, the smaller first, under the ``block`` of that one. A checksum only spares pairs that certainly differ.
+    ``blocks`` is a stored table of ``block``, its binary ``texts``, and for each whether it occurs ``twice``. Both
+    copies of a text have the same ranks and positions, so the second joins in only for the last merge. The result has
+    packed ``entries`` of two positions, the smaller first, under the ``block`` of that one. A checksum only spares the
+    pairs that certainly differ.
 
     The recursion ends at three times ``length``. Less would find the same repeats, but this far the copies of a
     passage keep their order from one position to the next, so that their pairs can be compared in runs.
     """
-    blocks = blocks.select("block", "texts")
+    blocks = blocks.select("block", "texts", "twice")
     with storage.scratch_space(blocks.sparkSession) as inner:
         names = inner(blocks.mapInArrow(partial(_name_bytes, layout), "block bigint, symbols binary"))
         ranked = store(_receive(blocks, rank_suffixes(names, layout, length, inner), layout))
@@ -143,10 +145,13 @@ def _reply(layout: Layout, sort: _Sort, letters: pa.Table) -> pa.Table:
 
 def _pair_neighbours(layout: Layout, bounds: np.ndarray, letters: pa.Table) -> pa.Table:
     # Between equal suffixes of different ranges lies a bound that equals both, so the bounds join every range.
-    suffixes = np.hstack([layout.unpack(letters["entries"], len(bounds))[0], bounds])
+    elsewhere = bounds[:, suffix_order.suffix_ranges(bounds, bounds)[0] != letters["range"][0].as_py()]
+    _, distinct = np.unique(elsewhere[0], return_index=True)
+    suffixes = np.hstack([layout.unpack(letters["entries"], len(bounds))[0], elsewhere[:, distinct]])
     order = suffix_order.merged_order(suffixes)
-    positions, checksums = suffixes[0][order], suffixes[-1][order]
-    alike = np.flatnonzero((checksums[:-1] == checksums[1:]) & (positions[:-1] != positions[1:]))
+    order = np.repeat(order, 1 + (suffixes[-1][order] & 1))
+    positions, checksums = suffixes[0][order], suffixes[-1][order] >> 1
+    alike = np.flatnonzero(checksums[:-1] == checksums[1:])
     pairs = [extreme(positions[alike], positions[alike + 1]) for extreme in (np.minimum, np.maximum)]
     packed, offsets = _pack_by(layout, pairs, pairs[0] // layout.stride, layout.blocks)
     return pa.table({"block": np.arange(layout.blocks), "entries": packed}).filter(np.diff(offsets) > 0)
@@ -190,12 +195,13 @@ def _suffixes(layout: Layout, block: pa.StructScalar, pick: Callable) -> list[np
 
 
 def _windows(length: int, layout: Layout, block: pa.StructScalar, pick: Callable) -> list[np.ndarray]:
-    """The suffixes with ``length`` bytes inside one text, and a checksum of these bytes."""
+    """The suffixes with ``length`` bytes inside one text, and a checksum of these whose last bit says ``twice``."""
     data, offsets = arrays.concatenated(block["texts"].values)
     text, start = arrays.unroll(np.diff(offsets) - length + 1)
-    places = pick(offsets[text] + start)
-    checksums = arrays.rolling_hashes(data, length)[places] >> 32
-    return [*_suffixes_at(layout, block, _byte_triples(data), places), checksums.view(np.int64)]
+    chosen = pick(np.arange(len(text)))
+    places, twice = (offsets[text] + start)[chosen], block["twice"].values.to_numpy(zero_copy_only=False)[text[chosen]]
+    checksums = (arrays.rolling_hashes(data, length)[places] >> 33).view(np.int64)
+    return [*_suffixes_at(layout, block, _byte_triples(data), places), checksums << 1 | twice]
 
 
 def _suffixes_at(layout: Layout, block: pa.StructScalar, symbols: np.ndarray, places: np.ndarray) -> list[np.ndarray]:

@@ -1,7 +1,7 @@
 """Exact removal of repeated byte strings with a suffix array that is built across the cluster.
 
 Only the stretches in which a repeat can lie are sorted (``stretches``), by the difference-cover recursion of
-``suffix_array``. Equal stretches enter it twice, since a third copy could make no further string a repeat. Adjacent
+``suffix_array``. Equal stretches count twice at most, since a third copy makes no further string a repeat. Adjacent
 suffixes are then compared byte by byte, and nothing is removed but by that comparison: hashes never decide a result.
 
 Along a repeat, each pair of neighbours is followed by the pair one position on. Such a run of pairs is compared at
@@ -37,6 +37,11 @@ from loadwright.session import temporary_settings
 MAX_BUCKET_BYTES = 2**20
 MAX_WINDOW_BYTES = 2**14
 
+# The sort runs in waves of whole lots. It takes some 30 bytes of scratch space per byte, so a wave of this share of the
+# corpus takes less than twice the corpus. The upper bound also bounds the samples that the driver sees.
+TEXT_BYTES_PER_WAVE_BYTE = 18
+MIN_WAVE_BYTES, MAX_WAVE_BYTES = 2**23, 2**31
+
 # A row of the sort's tables is a whole block of numbers that hardly compress.
 _BLOCK_SETTINGS = {
     "spark.sql.parquet.compression.codec": "uncompressed",
@@ -44,6 +49,7 @@ _BLOCK_SETTINGS = {
     "parquet.enable.dictionary": "false",
     "parquet.page.size.row.check.min": "1",
 }
+_SPANS = "doc binary, start bigint, end bigint"
 
 
 def remove_repeated_bytes(
@@ -68,8 +74,13 @@ def remove_repeated_bytes(
         require_between("waves", waves, 1)
     corpus = numbered(docs)
     with workspace(docs.sparkSession) as store:
-        stretches = store(find_stretches(corpus, min_length, waves, store).withColumn("stretch", _digest("text")))
-        repeats = spans_per_document(_repeats(stretches, min_length, max_bucket_bytes, store)).toDF("stretch", "spans")
+        stretches = store(find_stretches(corpus, min_length, store).withColumn("stretch", _digest("text")))
+        distinct = stretches.groupBy("lot", "text").agg((F.count("*") > 1).alias("twice"))
+        distinct = store(distinct.sortWithinPartitions("lot"))
+        repeats = docs.sparkSession.createDataFrame([], _SPANS).limit(0)
+        for lots in _plan_waves(corpus, distinct, waves):
+            repeats = repeats.union(_repeats(distinct.where(lots), min_length, max_bucket_bytes, store))
+        repeats = spans_per_document(repeats).toDF("stretch", "spans")
         placed = attach(stretches.selectExpr("doc", "start AS shift", "stretch"), repeats, ["stretch"], "inner")
         found = placed.select("doc", "shift", F.inline("spans"))
         spans = found.selectExpr("doc", "shift + start AS start", "shift + end AS end")
@@ -80,26 +91,34 @@ def remove_repeated_bytes(
     return with_results(rows, docs, removed=runs, kept=kept)
 
 
+def _plan_waves(corpus: DataFrame, stretches: DataFrame, count: int | None) -> list[Column]:
+    """Conditions that part the lots, whose number is fixed, into waves of about the same size."""
+    sizes = stretches.groupBy("lot").agg(F.sum(F.length("text"))).toArrow().sort_by("lot")
+    lots, sizes = (column.to_numpy() for column in sizes.columns)
+    if not len(lots):
+        return []
+    if count is None:
+        share = corpus.agg(F.sum(F.octet_length("text"))).first()[0] // TEXT_BYTES_PER_WAVE_BYTE
+        count = math.ceil(sizes.sum() / min(max(share, MIN_WAVE_BYTES), MAX_WAVE_BYTES))
+    opens = arrays.changes(arrays.offsets_of(sizes)[:-1] // math.ceil(sizes.sum() / count))
+    return [F.col("lot").between(*ends) for ends in np.column_stack([lots[opens], lots[np.roll(opens, -1)]]).tolist()]
+
+
 def _repeats(stretches: DataFrame, length: int, block_bytes: int, store: storage.Store) -> DataFrame:
-    """The repeated spans of each distinct stretch, whose digest is their ``doc``."""
-    spark = stretches.sparkSession
-    copies = F.least(F.count("*"), F.lit(2)).cast("int").alias("copies")
-    distinct = store(stretches.groupBy("wave", "text").agg(copies).sortWithinPartitions("wave"))
-    found = spark.createDataFrame([], "doc binary, start bigint, end bigint").limit(0)
-    for wave, size in distinct.groupBy("wave").agg(F.sum(F.length("text") * F.col("copies"))).collect():
-        count = max(math.ceil(size / block_bytes), spark.sparkContext.defaultParallelism)
-        with temporary_settings(spark, _BLOCK_SETTINGS), storage.scratch_space(spark) as inner:
-            blocks, layout = _form_blocks(distinct.where(F.col("wave") == wave), count, inner)
-            pairs = adjacent_suffixes(blocks, layout, length, inner)
-            found = found.union(store(merge_spans(_compare_prefixes(blocks, pairs, layout, length))))
-    return found
+    """The stored spans that repeat among distinct stretches. A stretch's digest is their ``doc``."""
+    spark, size = stretches.sparkSession, stretches.agg(F.sum(F.length("text"))).first()[0]
+    count = max(math.ceil(size / block_bytes), spark.sparkContext.defaultParallelism)
+    with temporary_settings(spark, _BLOCK_SETTINGS), storage.scratch_space(spark) as inner:
+        blocks, layout = _form_blocks(stretches, count, inner)
+        pairs = adjacent_suffixes(blocks, layout, length, inner)
+        return store(merge_spans(_compare_prefixes(blocks, pairs, layout, length)))
 
 
 def _form_blocks(stretches: DataFrame, count: int, store: storage.Store) -> tuple[DataFrame, Layout]:
     """Deal distinct stretches to ``count`` blocks by their hash. They are short, so the blocks come out even."""
-    block = F.pmod(F.xxhash64("text"), F.lit(count)).alias("block")
-    dealt = stretches.select(block, F.explode(F.array_repeat("text", F.col("copies"))).alias("text"))
-    blocks = dealt.repartition("block").groupBy("block").agg(F.collect_list("text").alias("texts"))
+    dealt = stretches.withColumn("block", F.pmod(F.xxhash64("text"), F.lit(count))).repartition("block")
+    listed = dealt.groupBy("block").agg(F.collect_list(F.struct("text", "twice")).alias("held"))
+    blocks = listed.selectExpr("block", "held.text AS texts", "held.twice AS twice")
     size = F.aggregate("texts", F.lit(0), lambda total, text: total + F.length(text))
     stored, largest = storage.measured(store, blocks.withColumn("digests", F.transform("texts", _digest)), F.max(size))
     return stored, Layout(count, 3 * math.ceil(largest / 3))
@@ -118,7 +137,7 @@ def _compare_prefixes(blocks: DataFrame, pairs: DataFrame, layout: Layout, lengt
 
     excerpts = "block bigint, place bigint, doc binary, start bigint, text binary"
     quoted = at_blocks(pairs, partial(_quote_runs, layout, length), excerpts)
-    return at_blocks(quoted, partial(_match_excerpts, length), "doc binary, start bigint, end bigint")
+    return at_blocks(quoted, partial(_match_excerpts, length), _SPANS)
 
 
 def _quote_runs(layout: Layout, length: int, block: pa.StructScalar, pairs: pa.Table) -> pa.Table:

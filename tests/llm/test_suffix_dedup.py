@@ -75,7 +75,7 @@ def test_only_neighbours_that_agree_byte_by_byte_are_removed(monkeypatch):
         pairs = adjacent_suffixes(blocks, layout, length, store).toArrow()
         (first, second), offsets = layout.unpack(pairs["entries"], 2)
         assert len(first) == 6
-        pairs = pairs.set_column(1, "entries", layout.pack([first, second - 1], offsets))
+        pairs = pairs.set_column(1, "entries", layout.pack([first, np.roll(second, 1)], offsets))
         return blocks.sparkSession.createDataFrame(pairs)
 
     monkeypatch.setattr(suffix_dedup, "adjacent_suffixes", misaligned)
