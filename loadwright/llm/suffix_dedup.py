@@ -38,7 +38,7 @@ MAX_BUCKET_BYTES = 2**20
 MAX_WINDOW_BYTES = 2**14
 
 # The sort runs in waves of whole lots. It takes some 30 bytes of scratch space per byte, so a wave of this share of the
-# corpus takes less than twice the corpus. The upper bound also bounds the samples that the driver sees.
+# corpus should take about twice its size. The upper bound also bounds the samples that the driver sees.
 TEXT_BYTES_PER_WAVE_BYTE = 18
 MIN_WAVE_BYTES, MAX_WAVE_BYTES = 2**23, 2**31
 
@@ -62,7 +62,7 @@ def remove_repeated_bytes(
     These are binary, because a run can end inside a character.
 
     Two settings change only the plan. A task sorts the suffixes of about ``max_bucket_bytes`` at once. Fewer ``waves``
-    take fewer Spark jobs and more scratch space; by default that space stays below twice the size of the texts.
+    take fewer Spark jobs and more scratch space; by default, a wave is sized by the texts.
 
     A null or empty text keeps no bytes, and a very long one is spread over the blocks like any other. Repeated rows
     are copies of each other, whatever their ids, so there are no ties to break. No rows give no rows, and input
