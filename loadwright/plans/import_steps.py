@@ -353,8 +353,8 @@ class SheetImport(ImportStep):
         fates = _fates(judged, self.key).unionByName(refused, allowMissingColumns=True)
         written = self._announce_and_load(work, fates, accepted)
         self._load_children(work, accepted)
-        faults = workbooks.faulty_rows(books, files, work.record, file)
-        concurrently(work.run.spark, lambda: _refuse(work, "refusals", reasons), lambda: _refuse(work, "faults", faults))
+        refused_tables = {"refusals": reasons, "faults": workbooks.faulty_rows(books, files, work.record, file)}
+        concurrently(work.run.spark, *(partial(_refuse, work, *table) for table in refused_tables.items()))
         if self._judges_rows:
             self._quarantine(work, judged)
         return self._result(work, fates, written, mark)

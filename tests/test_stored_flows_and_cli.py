@@ -31,7 +31,11 @@ LARGE_ORDERS = Flow(
         JsonImport(name="import", source="web_requests", target="app.stage", schema=ORDERS),
         Group(name="group", steps=[FAILING_CHECK], stop_on_error=False),
         Load(
-            name="merge", source="app.stage", where="amount >= :least", target="app.core", mode=Upsert(keys=["order_no"])
+            name="merge",
+            source="app.stage",
+            where="amount >= :least",
+            target="app.core",
+            mode=Upsert(keys=["order_no"]),
         ),
         Transfer(name="unused", source="nowhere", target="nowhere", disabled=True),
         SqlScript(
