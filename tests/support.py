@@ -125,7 +125,7 @@ def load_json(text: str):
 
 def _without_json_layout(applies: list[bool], row: tuple) -> list:
     return [
-        "".join(value.split()) if applied and set(value or "") & set("[{") else value
+        "".join(value.split()) if applied and isinstance(value, str) and set(value) & set("[{") else value
         for applied, value in zip(applies, row, strict=True)
     ]
 
