@@ -63,8 +63,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read from there."""
-    docs = jobs.read_documents(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = storage.materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read from there.
+
+    A stage's files are removed as soon as the next stage has stored its own.
+    """
+
+    def result_of(stages: list, store: storage.Store) -> DataFrame:
+        if not stages:
+            return jobs.read_documents(spark, sf_dir)
+        *earlier, (_, stage) = stages
+        with storage.scratch_space(spark) as inner:
+            return store(stage(spark, result_of(earlier, inner), sf_dir))
+
+    return result_of(STAGES, storage.materialize)
