@@ -8,6 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from loadwright import storage
 from loadwright.llm import jobs
 from tests.llm.corpora import documents, odd_texts, prose
 from tests.support import assert_same_bag, frame
@@ -51,6 +52,20 @@ def test_every_stage_takes_effect(spark, folder):
     assert start == prose(44, 100) and "@" in address and address != "kim@example.com"
 
 
+def test_a_stage_s_files_go_once_the_next_stage_is_stored(spark, folder, monkeypatch):
+    inputs, present = [], []
+
+    def stage(spark, docs, sf_dir):
+        inputs.append(docs.inputFiles()[0])
+        present.append([storage.exists(spark, path) for path in inputs])
+        return docs
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("copy", stage)] * 3)
+    assert corpus_pipeline.run(spark, folder).count() == len(CLEAN) + 5
+    assert present == [[True], [True, True], [True, False, True]]
+    assert [storage.exists(spark, path) for path in inputs] == [True, False, False]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[:-1])
 def test_stages_keep_the_columns_of_odd_rows(spark, folder, name, stage):
     docs = documents(odd_texts())

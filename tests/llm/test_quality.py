@@ -1,3 +1,7 @@
+import random
+import re
+from collections import Counter
+
 import numpy as np
 
 from loadwright.llm import jobs
@@ -47,6 +51,22 @@ def test_statistics_worked_by_hand():
     assert bag(judge_quality(documents([(1, text)]), labels()), *BASE, "kept") == [(1, 14, 17, 3, 1, 11, True, False)]
 
 
+def test_statistics_equal_plain_counts():
+    def counted(text):
+        words = re.findall(r"[^ \t-\r]+", text)
+        lines = [line for line in text.split("\n") if line.strip(" \t\v\f\r")]
+        windows = list(zip(words, words[1:], words[2:], strict=False))
+        counts = Counter(windows)
+        repeated = len({at + step for at, window in enumerate(windows) if counts[window] > 1 for step in range(3)})
+        symbols, failed = sum(map(text.count, "#*$%&|<>")), len(words) < 50 or 2 * repeated > len(words)
+        return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), repeated, failed
+
+    pick, pieces = random.Random(3), ["a", "A", "é#", "😀", "<|>", "\u00a0", " ", " ", "\t", "\r", "\n", "\n", "\v"]
+    texts = [(index, "".join(pick.choices(pieces, k=pick.randrange(900)))) for index in range(200)] + odd_texts()
+    found = judge_quality(documents(texts), labels()).select(*BASE).collect()
+    assert_same_bag(found, [(doc_id, *counted(text or "")) for doc_id, text in texts])
+
+
 def test_odd_rows_without_labels_are_judged_by_the_base_rules():
     docs = documents(odd_texts())
     judged = judge_quality(docs, labels((None, 1), (1006, None)))
