@@ -17,15 +17,16 @@ from loadwright.operators.run_history import step_state
 from loadwright.plans.check_steps import WithControlTotals, control_totals
 from loadwright.plans.flow import Flow, Step, run_flow
 from loadwright.plans.increments import BetweenMarks, SinceClock
-from loadwright.plans.load_modes import Upsert
+from loadwright.plans.load_modes import Append, Upsert
 from loadwright.plans.partition_loads import Partitioning
 from loadwright.plans.run_log import RunLog
 from loadwright.plans.sql_steps import SqlAssertions, SqlScript
-from loadwright.plans.table_steps import Load, Transfer
+from loadwright.plans.table_steps import AppendOnce, Load, Transfer
 from loadwright.sources.tables import Warehouse
 
 CLOCKS = (datetime(2024, 3, 1), datetime(2024, 5, 1), NOW)
 STAGED_BY_NOW = "loaded_on < :clock"
+ORDER_MONTH = {"order_month": "trunc(order_date, 'month')"}
 
 APPEND_INCREMENT = """
     INSERT INTO IDENTIFIER(:target)
@@ -82,20 +83,25 @@ def transfer_incremental(
     clocks: Sequence[datetime] = CLOCKS,
     overlap_minutes: int = 60,
 ) -> DataFrame:
-    """Keep ``current_orders`` up to date from the rows changed since the last run, with an overlap for late ones."""
+    """Keep ``current_orders`` up to date from the rows changed since the last run, with an overlap for late ones.
+
+    The table has a partition per order month, and a run rewrites only the months of the orders that it reads.
+    """
     hub = open_hub(spark, data_dir, warehouse_dir)
     copied = {name: name for name in ("order_no", "stage_id", "amount", "status")}
+    shown = {**copied, "first_run_no": ":flow_run_id", "last_run_no": ":flow_run_id"}
     step = Transfer(
         name="transfer_incremental",
         source="staged_orders",
         where=f"order_no <> '' AND {STAGED_BY_NOW}",
         increment=SinceClock("modified_on", -overlap_minutes),
         target="current_orders",
-        columns={**copied, "first_run_no": ":flow_run_id", "last_run_no": ":flow_run_id"},
+        columns={**shown, "order_date": "order_date"},
         mode=Upsert(keys=["order_no"], order_by=["stage_id"], insert_only=["first_run_no"]),
+        partitioning=Partitioning(ORDER_MONTH),
     )
     _backfill(step, hub, clocks)
-    return hub.read(step.target).select(*step.columns)
+    return hub.read(step.target).select(*shown)
 
 
 def load_changed_partitions(
@@ -122,14 +128,58 @@ def load_changed_partitions(
         target=hub.table("monthly_orders", initial=orders).name,
         columns={**{name: name for name in values}, "row_run_no": ":flow_run_id"},
         mode=Upsert(keys=["order_no"], order_by=["stage_id"]),
-        partitioning=Partitioning({"order_month": "trunc(order_date, 'month')"}, buckets),
+        partitioning=Partitioning(ORDER_MONTH, buckets),
     )
     _backfill(step, hub, clocks)
-    last_run = F.max_by("flow_run_id", "loaded_on").cast("int").alias("partition_run_no")
-    rewrites = hub.read(f"{step.target}_partitions").groupBy("order_month").agg(last_run)
-    described = attach(hub.read(step.target), rewrites, ["order_month"], nulls_match=True)
     shown = ["order_no", "order_month", *values[1:], "internal_note", "row_run_no", "partition_run_no"]
-    return described.select(*shown).fillna({"partition_run_no": 0})
+    return _with_partition_runs(hub, step.target).select(*shown)
+
+
+def sync_order_snapshots(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    clocks: Sequence[datetime] = (datetime(2024, 6, 24), NOW, NOW),
+) -> DataFrame:
+    """Mirror a source that has no usable change times: read all of it in every run, and write only what differs.
+
+    ``order_mirror`` has a partition per order month. ``row_run_no`` is the last run that changed a value of an order,
+    and ``partition_run_no`` the last that rewrote its month. The last two runs get the same snapshot by default, so the
+    later one rewrites nothing.
+    """
+    hub = open_hub(spark, data_dir, warehouse_dir)
+    step = Load(
+        name="sync_order_snapshots",
+        source="staged_orders",
+        where=f"order_no <> '' AND {STAGED_BY_NOW}",
+        target="order_mirror",
+        columns=["order_no", "order_date", "amount", "status"],
+        mode=Upsert(keys=["order_no"], order_by=["stage_id"]),
+        partitioning=Partitioning(ORDER_MONTH, skip_unchanged=True),
+    )
+    _backfill(step, hub, clocks)
+    row_run = F.col("flow_run_id").cast("int").alias("row_run_no")
+    return _with_partition_runs(hub, step.target).select(*step.columns, "order_month", row_run, "partition_run_no")
+
+
+def archive_staged_orders(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, clocks: Sequence[datetime] = CLOCKS
+) -> DataFrame:
+    """Add each staged row once to an archive by month of arrival, however often the runs are repeated."""
+    hub = open_hub(spark, data_dir, warehouse_dir)
+    copied = {name: name for name in ("stage_id", "order_no", "amount", "status")}
+    step = AppendOnce(
+        name="archive_staged_orders",
+        source="staged_orders",
+        where=STAGED_BY_NOW,
+        increment=BetweenMarks("loaded_on"),
+        target="staging_archive",
+        columns={**copied, "load_month": "trunc(CAST(loaded_on AS DATE), 'month')"},
+        mode=Append(partition_by=["load_month"]),
+    )
+    _backfill(step, hub, clocks)
+    return hub.read(step.target).select(*step.columns, F.col("flow_run_id").cast("int").alias("run_no"))
 
 
 def run_sql_incremental(
@@ -216,6 +266,13 @@ def copy_and_load_history(hub: Warehouse) -> DataFrame:
     )
 
 
+def _with_partition_runs(hub: Warehouse, target: str) -> DataFrame:
+    """The rows of a table by order month, each with the last run that rewrote its month, or 0."""
+    last_run = F.max_by("flow_run_id", "loaded_on").cast("int").alias("partition_run_no")
+    rewrites = hub.read(f"{target}_partitions").groupBy("order_month").agg(last_run)
+    return attach(hub.read(target), rewrites, ["order_month"], nulls_match=True).fillna({"partition_run_no": 0})
+
+
 def _backfill(step: Step, hub: Warehouse, clocks: Sequence[datetime]) -> None:
     flow = Flow(step.name, [step])
     for run_no, clock in enumerate(clocks, start=1):

@@ -68,6 +68,17 @@ def split_creates_updates(
     return flagged.withColumn(ACTION, F.when(F.col(ACTION), UPDATED).otherwise(INSERTED))
 
 
+def differing_keys(before: DataFrame, after: DataFrame, keys: Sequence[str], ignored: Sequence[str] = ()) -> DataFrame:
+    """The keys whose rows are not the same in both states, as bags and apart from the ``ignored`` columns.
+
+    Null equals null. Only the columns of ``before`` count, and a frequent key is spread by its other values.
+    """
+    compared = [quoted(name) for name in before.columns if name in keys or name not in ignored]
+    signed = before.select(*compared, F.lit(-1).alias("_sign")).union(after.select(*compared, F.lit(1)))
+    balances = signed.groupBy(*compared).agg(F.sum("_sign").alias("_balance"))
+    return balances.where("_balance <> 0").select(*keys).distinct()
+
+
 def upsert(
     target: DataFrame,
     source: DataFrame,

@@ -9,7 +9,7 @@ partitions or in neither, also after a crash, and no file is ever changed or rem
 """
 
 import hashlib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -21,7 +21,7 @@ from loadwright import storage
 from loadwright.errors import ConfigurationError
 from loadwright.functions.expressions import any_of, literal
 from loadwright.operators import loads
-from loadwright.operators.joins import attach
+from loadwright.operators.joins import attach, keep_listed
 from loadwright.operators.loads import ACTION, INSERTED, KEPT, UPDATED
 from loadwright.plans.flow import RunContext
 from loadwright.plans.load_modes import ARRIVAL, KeyedMode
@@ -54,10 +54,14 @@ class Partitioning:
     ``buckets`` bounds how many tasks can work on the target. By default it follows the table's size, and is chosen anew
     when that calls for four times as many. Laying a table out takes one full rewrite: at first, after such growth, and
     after another layout or a write of another kind.
+
+    ``skip_unchanged`` suits a source that delivers all its rows every time. A key whose rows would come out the same
+    but for the run's stamps then keeps its old stamps, counts as no update, and causes no rewrite.
     """
 
     columns: Mapping[str, str]
     buckets: int | None = None
+    skip_unchanged: bool = False
 
     def __post_init__(self):
         if not self.columns or (self.buckets is not None and self.buckets < 1):
@@ -65,13 +69,15 @@ class Partitioning:
 
     def write(self, run: RunContext, table: Table, rows: DataFrame, mode: KeyedMode) -> Written:
         """``load``, and add the rewritten partitions to ``<table>_partitions`` under the ids of this run."""
-        written, partitions = self.load(table, rows, mode)
+        written, partitions = self.load(table, rows, mode, list(run.stamps()))
         facts = {**run.stamps(), "loaded_on": literal(utc_now())}
         table.companion("partitions").append(partitions.coalesce(1).withColumns(facts), widen=True)
         return written
 
-    def load(self, table: Table, rows: DataFrame, mode: KeyedMode) -> tuple[Written, DataFrame]:
-        """Load mapped rows, matching their keys in all partitions.
+    def load(
+        self, table: Table, rows: DataFrame, mode: KeyedMode, stamps: Sequence[str] = ()
+    ) -> tuple[Written, DataFrame]:
+        """Load mapped rows, matching their keys in all partitions. ``stamps`` are the columns that name the run.
 
         Also gives each rewritten partition, with the rows ``found`` there and ``inserted`` or ``updated`` into it.
         """
@@ -84,7 +90,7 @@ class Partitioning:
             with table.new_part(stored_schema, SWAPPED, self._token(layout), layout.partitions) as path:
                 folders = table.partition_paths()
                 with layout.opened(spark, current.schema, table.path, folders) as target:
-                    kept, found, changed = self._apply(target, rows, has_null_key, mode, layout, store)
+                    kept, found, changed = self._apply(target, rows, has_null_key, mode, stamps, layout, store)
                     with temporary_settings(spark, _BUCKETED_SCANS):
                         layout.write(kept.withColumn(ACTION, F.lit(KEPT)).unionByName(layout.deal(changed)), path)
                 report = _count_per_partition(found, changed, layout)
@@ -98,7 +104,14 @@ class Partitioning:
         return written, spark.createDataFrame(counts, report.schema).drop("folder", KEPT)
 
     def _apply(
-        self, target: DataFrame, rows: DataFrame, has_null: bool, mode: KeyedMode, layout: Layout, store: storage.Store
+        self,
+        target: DataFrame,
+        rows: DataFrame,
+        has_null: bool,
+        mode: KeyedMode,
+        stamps: Sequence[str],
+        layout: Layout,
+        store: storage.Store,
     ) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The other rows of the touched partitions, the rows that have one of the keys, and what takes their place."""
         # Dealt in any other way, the keys could make Spark shuffle the target to match them.
@@ -111,6 +124,11 @@ class Partitioning:
         holds_keys = partitions_of(_join_buckets(target, keys, "left_semi", nulls_match))
         found = store(_join_buckets(target.where(holds_keys), keys, "left_semi", nulls_match))
         changed = store(self._placed(mode.next_state(found, rows)))
+        if self.skip_unchanged:
+            differing = store(loads.differing_keys(found, changed, mode.keys, stamps))
+            found, changed = (keep_listed(side, differing, mode.keys, nulls_match=True) for side in (found, changed))
+            found, changed, keys = store(found.select(*layout.partitions)), store(changed), layout.deal(differing)
+            holds_keys = partitions_of(found)
         touched = target.where(holds_keys | partitions_of(changed))
         return _join_buckets(touched, keys, "left_anti", nulls_match), found, changed
 
@@ -136,7 +154,7 @@ class Partitioning:
 
 
 def _count_per_partition(found: DataFrame, changed: DataFrame, layout: Layout) -> DataFrame:
-    actions = changed.unionByName(found.withColumn(ACTION, F.lit(_FOUND)))
+    actions = changed.select(*layout.partitions, ACTION).union(found.select(*layout.partitions, F.lit(_FOUND)))
     counts = [F.count_if(F.col(ACTION) == action).alias(action) for action in _ACTIONS]
     return actions.groupBy(*layout.partitions).agg(*counts).withColumn("folder", layout.folder_name())
 

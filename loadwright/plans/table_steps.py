@@ -1,7 +1,7 @@
 """Steps that move rows between tables and databases."""
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -16,9 +16,10 @@ from loadwright.operators.lookups import LOOKUP_FAULT, Lookup, look_up
 from loadwright.operators.mapping import Filter, filter_rows, map_columns, normalize_blanks
 from loadwright.operators.ordering import Order, page_rows
 from loadwright.plans.flow import RunContext, Source, Step, StepResult
-from loadwright.plans.increments import Increment
+from loadwright.plans.increments import BetweenMarks, Increment
 from loadwright.plans.load_modes import Append, InsertIgnore, KeyedMode, LoadMode, Overwrite
 from loadwright.plans.partition_loads import Partitioning
+from loadwright.plans.run_log import LastRun
 from loadwright.session import concurrently
 from loadwright.sources.calendar import calendar_days
 from loadwright.sources.database import Database
@@ -138,6 +139,30 @@ class Transfer(Load):
         return StepResult(reads, {"reads": reads, **written_result(written).counters}, mark)
 
 
+@dataclass(frozen=True, kw_only=True)
+class AppendOnce(Load):
+    """Append the rows of a ``BetweenMarks`` increment, none of them twice.
+
+    The target takes the new mark together with the rows, and the next run starts from there and not from the log's
+    mark. So nothing is doubled after a stop between the write and its log entry, even if more rows have arrived since,
+    nor after runs are invalidated. Until the target has taken a mark, that of the log applies.
+    """
+
+    def __post_init__(self):
+        super().__post_init__()
+        if not (isinstance(self.mode, Append) and isinstance(self.increment, BetweenMarks)):
+            raise ConfigurationError("Only an append between two marks knows which rows its target has")
+
+    def run(self, run: RunContext) -> StepResult:
+        prefix, tokens = f"mark.{run.step_id}.", run.warehouse.table(self.target).tokens()
+        taken = [bytes.fromhex(token.removeprefix(prefix)).decode() for token in tokens if token.startswith(prefix)]
+        if taken:
+            run = replace(run, last_run=LastRun(step_run_id=run.last_run.step_run_id, mark=taken[-1]))
+        rows, mark = self.read(run)
+        marked = replace(self.mode, token=None if mark is None else prefix + mark.encode().hex())
+        return written_result(replace(self, mode=marked).write(run, rows), mark)
+
+
 @dataclass(frozen=True, kw_only=True)
 class UpdateWhere(Step):
     """Assign to the rows of ``target`` that meet ``where``; both may use parameters."""

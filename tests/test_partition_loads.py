@@ -11,7 +11,7 @@ from loadwright.errors import ConfigurationError
 from loadwright.plans import partition_loads
 from loadwright.plans.flow import run_step
 from loadwright.plans.import_steps import JsonImport
-from loadwright.plans.load_modes import Append, Delete, ReplaceSets, Update, Upsert
+from loadwright.plans.load_modes import Append, Delete, Merge, ReplaceSets, Update, Upsert
 from loadwright.plans.partition_loads import Partitioning
 from loadwright.plans.run_log import RunLog
 from loadwright.plans.table_steps import Load
@@ -26,9 +26,9 @@ JANUARY, FEBRUARY, MARCH, APRIL = (date(2024, month, 1) for month in range(1, 5)
 ORDERS = [(1, JANUARY, "a"), (2, JANUARY, "b"), (3, FEBRUARY, "c"), (4, MARCH, "d"), (5, None, "e"), (6, None, "f")]
 
 
-def load(warehouse, *rows, run_id=1):
+def load(warehouse, *rows, run_id=1, partitioning=BY_MONTH):
     source, mode = frame("id int, day date", *rows), Upsert(keys=["id"])
-    step = Load(name="l", source=lambda _: source, target="orders", mode=mode, partitioning=BY_MONTH)
+    step = Load(name="l", source=lambda _: source, target="orders", mode=mode, partitioning=partitioning)
     run_step(step, warehouse, flow_run_id=run_id)
 
 
@@ -101,6 +101,38 @@ def test_every_keyed_mode_gives_what_a_full_rewrite_does(warehouse):
         assert list(vars(written).values())[1:] == list(vars(expected).values())[1:]
 
 
+def test_a_snapshot_rewrites_and_stamps_only_what_differs(warehouse):
+    only_changes, table = Partitioning(BY_MONTH.columns, buckets=2, skip_unchanged=True), warehouse.table("orders")
+    same = [(1, JANUARY), (None, JANUARY), (2, FEBRUARY), (3, None)]
+    load(warehouse, *same, (4, FEBRUARY), partitioning=only_changes)
+    first = set(table.read().inputFiles())
+    load(warehouse, *same, (4, MARCH), run_id=2, partitioning=only_changes)
+    second = set(table.read().inputFiles())
+    load(warehouse, *same, (4, MARCH), run_id=3, partitioning=only_changes)
+
+    assert {Path(file).parent.name for file in first ^ second} == {"month=2024-02-01", "month=2024-03-01"}
+    assert set(table.read().inputFiles()) == second
+    assert bag(table.read(), "id", "flow_run_id") == [(None, 1), (1, 1), (2, 1), (3, 1), (4, 2)]
+    counters = bag(RunLog(warehouse).notes(), "flow_run_id", "count_creates", "count_updates")
+    assert counters == [(1, 5, 0), (2, 0, 1), (3, 0, 0)]
+
+
+def test_skipping_unchanged_keys_counts_repeated_rows_and_keeps_unmatched_nulls(warehouse):
+    partitioning = Partitioning({"size": "value div 2"}, buckets=2, skip_unchanged=True)
+    deliveries = [
+        (ReplaceSets(keys=["id"]), [(1, 0), (1, 0), (2, 2), (2, 4), (3, 6), (None, 8)], [0, 1, 2, 3, 4]),
+        (ReplaceSets(keys=["id"]), [(1, 0), (2, 4), (2, 2), (None, 8)], [0]),
+        (Merge(keys=["id"]), [(3, 6), (None, 8)], [4]),
+        (Delete(keys=["id"]), [(2, None), (9, None)], [1, 2]),
+    ]
+    for mode, delivered, rewritten in deliveries:
+        rows = frame("id int, value int", *delivered)
+        mode.write(warehouse.table("plain"), rows)
+        _, partitions = partitioning.load(warehouse.table("parted"), rows, mode)
+        assert bag(warehouse.read("parted"), *rows.columns) == bag(warehouse.read("plain"))
+        assert bag(partitions, "size") == [(size,) for size in rewritten]
+
+
 def test_an_import_loads_by_partition_and_the_buckets_grow_with_the_table(warehouse, orders, monkeypatch):
     schema = MessageSchema({"items": {"x-object-alias": "orders", "properties": {"Id": {"x-attribute-alias": "id"}}}})
     columns = "request_id int, created_on timestamp_ntz, content_type string, http_body string"
