@@ -8,6 +8,9 @@ range knows its first rank without a pass that counts.
 
 A block's names form a string of their own, so no level needs symbols of a neighbouring block. There are as many ranges
 as blocks, of about the same size however often a triple occurs. The driver sees ``SAMPLES_PER_BLOCK`` entries of each.
+
+Every triple gets a name, but only the suffixes that the level above will ask for are ranked. The recursion ends once so
+few symbols decide that one sort by all of them costs less than a further level.
 """
 
 import math
@@ -18,14 +21,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from loadwright import storage
 from loadwright.llm import arrays, suffix_order
 from loadwright.llm.suffix_order import sampled
 
 SAMPLES_PER_BLOCK = 32
+MAX_PREFIX_SYMBOLS = 8
 
 _LETTERS = "block bigint, entries binary"
+_STRINGS = "block bigint, symbols binary, wanted binary, sample binary"
 
 
 class Layout(NamedTuple):
@@ -45,7 +51,7 @@ class Layout(NamedTuple):
 
     def unpack(self, packed: pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = arrays.concatenated(packed.combine_chunks())
-        entries = data.view(self.word).reshape(-1, width).T.astype(np.int64, order="C")
+        entries = data.view(self.word).reshape(-1, width).T
         return entries, offsets // (width * np.dtype(self.word).itemsize)
 
     def words(self, packed: pa.BinaryScalar) -> np.ndarray:
@@ -57,7 +63,7 @@ class _Sort(NamedTuple):
 
     width: int
     entries: Callable[..., list[np.ndarray]]
-    ranges: Callable[[np.ndarray, suffix_order.Columns], tuple[np.ndarray, np.ndarray]]
+    ranges: suffix_order.Ranges
     ranks: Callable[[np.ndarray], np.ndarray]
 
 
@@ -68,32 +74,47 @@ def adjacent_suffixes(blocks: DataFrame, layout: Layout, length: int, store: sto
     copies of a text have the same ranks and positions, so the second joins in only for the last merge. The result has
     packed ``entries`` of two positions, the smaller first, under the ``block`` of that one. A checksum only spares the
     pairs that certainly differ.
-
-    The recursion ends at three times ``length``. Less would find the same repeats, but this far the copies of a
-    passage keep their order from one position to the next, so that their pairs can be compared in runs.
     """
-    blocks = blocks.select("block", "texts", "twice")
+    blocks, depth = blocks.select("block", "texts", "twice"), math.ceil(length / 3)
+    windows = _SUFFIXES._replace(width=6, entries=partial(_windows, length))
     with storage.scratch_space(blocks.sparkSession) as inner:
-        names = inner(blocks.mapInArrow(partial(_name_bytes, layout), "block bigint, symbols binary"))
-        ranked = store(_receive(blocks, rank_suffixes(names, layout, length, inner), layout))
-    ranges, bounds = _deal(ranked, layout, _SUFFIXES._replace(width=6, entries=partial(_windows, length)))
+        names = inner(blocks.mapInArrow(partial(_name_bytes, layout, length, _first_sort(depth, 2)), _STRINGS))
+        ranked = store(_with_ranks(blocks, rank_suffixes(names, layout, depth, inner, 2), layout, windows))
+    ranges, bounds = _deal(ranked, layout, windows)
     return ranges.applyInArrow(lambda letters: _pair_neighbours(layout, bounds, letters), _LETTERS)
 
 
-def rank_suffixes(strings: DataFrame, layout: Layout, depth: int, store: storage.Store) -> DataFrame:
-    """Rank all suffixes of the stored ``symbols``, which are above 0, by at least their first ``depth`` symbols.
+def rank_suffixes(strings: DataFrame, layout: Layout, depth: int, store: storage.Store, laps: int = 1) -> DataFrame:
+    """Rank the suffixes of the stored ``symbols``, which are above 0, by at least their first ``depth`` symbols.
 
     The result has packed ``entries`` of a position and its rank, under their ``block``. Ranks are distinct, from 1.
+    Strings may bring along the bits of the suffixes that are ``wanted``, and the ``sample`` for their first sort. Each
+    runs through its block's text in ``laps`` passes, twice as many with every level.
     """
-    names = _rank(strings, layout, _TRIPLES)
+    replies = _rank(strings, layout, _first_sort(depth, laps))
+    if depth <= MAX_PREFIX_SYMBOLS:
+        return replies
+    strings, depth, laps = strings.drop("sample"), math.ceil(depth / 3), 2 * laps
+    sizes = strings.withColumn("bytes", F.length("symbols")).drop("symbols")
+
+    def reduce(block: pa.Table, names: np.ndarray) -> pa.Table:
+        (row,) = block.to_struct_array()
+        is_wanted = _is_wanted(row, row["bytes"].as_py() // names.itemsize)
+        return _reduced(layout, _first_sort(depth, laps), row, names, is_wanted)
+
     with storage.scratch_space(strings.sparkSession) as inner:
-        if depth > 3:
-            reduced = inner(_receive(strings.select("block"), names, layout).toDF("block", "symbols"))
-            names = rank_suffixes(reduced, layout, math.ceil(depth / 3), inner)
-        ranked = store(_receive(strings, names, layout))
+        reduced = inner(_receive(sizes, replies, layout, reduce, _STRINGS))
+        ranked = store(_with_ranks(strings, rank_suffixes(reduced, layout, depth, inner, laps), layout, _SUFFIXES))
     return _rank(ranked, layout, _SUFFIXES)
 
 
+def _first_sort(depth: int, laps: int) -> _Sort:
+    if depth > MAX_PREFIX_SYMBOLS:
+        return _TRIPLES
+    symbols = max(depth, 3)
+    return _Sort(symbols + 2, partial(_prefixes, symbols, laps), suffix_order.prefix_ranges, suffix_order.prefix_ranks)
+
+
 def _rank(strings: DataFrame, layout: Layout, sort: _Sort) -> DataFrame:
     ranges, _ = _deal(strings, layout, sort)
     return ranges.applyInArrow(lambda letters: _reply(layout, sort, letters), _LETTERS)
@@ -101,40 +122,77 @@ def _rank(strings: DataFrame, layout: Layout, sort: _Sort) -> DataFrame:
 
 def _deal(strings: DataFrame, layout: Layout, sort: _Sort) -> tuple[GroupedData, np.ndarray]:
     """The entries of all blocks by range, and the entries that bound the ranges."""
-    drawn = strings.mapInArrow(partial(_draw, layout, sort), "entries binary").toArrow()
-    sample, _ = layout.unpack(drawn["entries"], sort.width)
-    bounds = sample[:, np.argsort(sort.ranks(sample))[SAMPLES_PER_BLOCK::SAMPLES_PER_BLOCK]]
-    letters = strings.mapInArrow(partial(_send, layout, sort, bounds), f"{_LETTERS}, range bigint, before bigint")
-    return letters.groupBy("range"), bounds
+    drawn = strings
+    if "sample" not in strings.columns:
+        drawn = strings.mapInArrow(partial(_draw, layout, sort), "sample binary")
+    sample, _ = layout.unpack(drawn.select("sample").toArrow()["sample"], sort.width)
+    bounds = sample[:, np.argsort(sort.ranks(sample))[SAMPLES_PER_BLOCK::SAMPLES_PER_BLOCK]].astype(np.int64)
+    columns = f"{_LETTERS}, range bigint, before bigint"
+    return strings.drop("sample").mapInArrow(partial(_send, layout, sort, bounds), columns).groupBy("range"), bounds
 
 
-def _receive(strings: DataFrame, replies: DataFrame, layout: Layout) -> DataFrame:
-    """Add ``ranks``: what the ranges have replied to each block, in the order of its places."""
+def _receive(strings: DataFrame, replies: DataFrame, layout: Layout, use: Callable, columns: str) -> DataFrame:
+    """What ``use`` makes of each block and of the ranges' replies to it, in the order of its places."""
 
     def in_place(block: pa.Table, letters: pa.Table) -> pa.Table:
         (positions, values), _ = layout.unpack(letters["entries"], 2)
-        ranks = np.empty(len(values), layout.word)
-        ranks[positions - block["block"][0].as_py() * layout.stride] = values
-        return block.append_column("ranks", pa.array([ranks.tobytes()]))
+        places = positions.astype(np.int64) - block["block"][0].as_py() * layout.stride
+        replied = np.zeros(places.max() + 1, layout.word)
+        replied[places] = values
+        return use(block, replied)
+
+    return strings.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(in_place, columns)
+
+
+def _with_ranks(strings: DataFrame, replies: DataFrame, layout: Layout, sort: _Sort) -> DataFrame:
+    """Add the ``ranks`` of each block's sampled suffixes, and its ``sample`` for the sort that merges in the others."""
+
+    def add(block: pa.Table, ranks: np.ndarray) -> pa.Table:
+        return _with_sample(layout, sort, block.append_column("ranks", _as_value(ranks)))
+
+    return _receive(strings, replies, layout, add, f"{strings.schema.toDDL()}, ranks binary, sample binary")
+
+
+def _reduced(layout: Layout, sort: _Sort, block: pa.StructScalar, names: np.ndarray, is_wanted: np.ndarray) -> pa.Table:
+    """A block's string one level down. A wanted suffix is merged by the ranks of those up to two symbols on."""
+    padded = np.pad(is_wanted, (2, 1))
+    wanted = np.packbits((padded[:-2] | padded[1:-1] | padded[2:])[sampled(len(is_wanted))])
+    columns = {"block": [block["block"].as_py()], "symbols": _as_value(names), "wanted": _as_value(wanted)}
+    return _with_sample(layout, sort, pa.table(columns))
 
-    paired = strings.groupBy("block").cogroup(replies.groupBy("block"))
-    return paired.applyInArrow(in_place, f"{strings.schema.toDDL()}, ranks binary")
+
+def _is_wanted(block: pa.StructScalar, size: int) -> np.ndarray:
+    if (bits := block.get("wanted")) is None:
+        return np.ones(size, bool)
+    return np.unpackbits(np.frombuffer(bits.as_buffer(), np.uint8), count=size).view(bool)
+
+
+def _as_value(values: np.ndarray) -> pa.Array:
+    return arrays.as_binary(values, np.array([0, len(values)]))
+
+
+def _with_sample(layout: Layout, sort: _Sort, block: pa.Table) -> pa.Table:
+    """Drawing while a block is at hand spares a pass over all of them."""
+    return block.append_column("sample", _sample(layout, sort, block.to_struct_array()[0]))
 
 
 def _draw(layout: Layout, sort: _Sort, batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
     for block in _rows(batches):
-        pick = partial(np.random.default_rng(block["block"].as_py()).choice, size=SAMPLES_PER_BLOCK)
-        drawn = layout.pack(sort.entries(layout, block, pick), np.array([0, SAMPLES_PER_BLOCK]))
-        yield pa.record_batch({"entries": drawn})
+        yield pa.record_batch({"sample": _sample(layout, sort, block)})
+
+
+def _sample(layout: Layout, sort: _Sort, block: pa.StructScalar) -> pa.Array:
+    pick = partial(np.random.default_rng(block["block"].as_py()).choice, size=SAMPLES_PER_BLOCK)
+    return layout.pack(sort.entries(layout, block, pick), np.array([0, SAMPLES_PER_BLOCK]))
 
 
 def _send(layout: Layout, sort: _Sort, bounds: np.ndarray, batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
     for block in _rows(batches):
         entries = sort.entries(layout, block, np.asarray)
-        ranges, counted_from = sort.ranges(bounds, entries)
-        packed, offsets = _pack_by(layout, entries, ranges, len(counted_from))
+        order, offsets, before = suffix_order.split(bounds, entries, sort.ranges)
+        packed = layout.pack(entries, offsets, order)
         sender, receivers = np.full(len(packed), block["block"].as_py()), np.arange(len(packed))
-        yield pa.record_batch({"block": sender, "entries": packed, "range": receivers, "before": offsets[counted_from]})
+        yield pa.record_batch({"block": sender, "entries": packed, "range": receivers, "before": before})
 
 
 def _reply(layout: Layout, sort: _Sort, letters: pa.Table) -> pa.Table:
@@ -147,7 +205,8 @@ def _pair_neighbours(layout: Layout, bounds: np.ndarray, letters: pa.Table) -> p
     # Between equal suffixes of different ranges lies a bound that equals both, so the bounds join every range.
     elsewhere = bounds[:, suffix_order.suffix_ranges(bounds, bounds)[0] != letters["range"][0].as_py()]
     _, distinct = np.unique(elsewhere[0], return_index=True)
-    suffixes = np.hstack([layout.unpack(letters["entries"], len(bounds))[0], elsewhere[:, distinct]])
+    received, _ = layout.unpack(letters["entries"], len(bounds))
+    suffixes = np.concatenate([received.T, elsewhere.T[distinct].astype(layout.word)]).T
     order = suffix_order.merged_order(suffixes)
     order = np.repeat(order, 1 + (suffixes[-1][order] & 1))
     positions, checksums = suffixes[0][order], suffixes[-1][order] >> 1
@@ -173,39 +232,58 @@ def _byte_triples(data: np.ndarray) -> np.ndarray:
     return (padded[:-2] * 257 + padded[1:-1]) * 257 + padded[2:]
 
 
-def _name_bytes(layout: Layout, batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
+def _opens_window(offsets: np.ndarray, length: int) -> np.ndarray:
+    """Whether each position has ``length`` bytes inside its text. No text is shorter than that."""
+    runs = np.column_stack([np.diff(offsets) - length + 1, np.full(len(offsets) - 1, length - 1)])
+    return np.repeat(np.tile([True, False], len(runs)), runs.ravel())
+
+
+def _name_bytes(layout: Layout, length: int, sort: _Sort, batches: arrays.Batches) -> Iterator[pa.RecordBatch]:
     for block in _rows(batches):
-        data, _ = arrays.concatenated(block["texts"].values)
-        names = np.pad(_byte_triples(data), (0, 1))[sampled(len(data))] + 1
-        yield pa.record_batch({"block": [block["block"].as_py()], "symbols": [names.astype(layout.word).tobytes()]})
+        data, offsets = arrays.concatenated(block["texts"].values)
+        names = np.pad(_byte_triples(data), (0, 1))[sampled(len(data))].astype(layout.word) + 1
+        yield from _reduced(layout, sort, block, names, _opens_window(offsets, length)).to_batches()
 
 
 def _triples(layout: Layout, block: pa.StructScalar, pick: Callable) -> list[np.ndarray]:
     """The sampled triples, each at the position that its name will have."""
-    padded = np.pad(layout.words(block["symbols"]), (0, 3)).astype(np.int64)
+    padded = np.pad(layout.words(block["symbols"]), (0, 3))
     starts = sampled(len(padded) - 3)
     places = pick(np.arange(len(starts)))
     starts = starts[places]
     return [places + block["block"].as_py() * layout.stride, *(padded[shift:][starts] for shift in range(3))]
 
 
+def _prefixes(symbols: int, laps: int, layout: Layout, block: pa.StructScalar, pick: Callable) -> list[np.ndarray]:
+    """The first symbols of the wanted suffixes. Ties go by how far into its lap, and so into the text, each one is.
+
+    So the copies of a passage keep their order from one position to the next, and their pairs are compared in runs.
+    """
+    padded, base = np.pad(layout.words(block["symbols"]), (0, symbols)), block["block"].as_py() * layout.stride
+    size = len(padded) - symbols
+    places = pick(np.flatnonzero(_is_wanted(block, size)))
+    # Laps differ slightly in length. The margin keeps the start of one from counting as the end of the one before.
+    progress = (places + 3) * laps % size
+    return [base + places, *(padded[shift:][places] for shift in range(symbols)), base + progress]
+
+
 def _suffixes(layout: Layout, block: pa.StructScalar, pick: Callable) -> list[np.ndarray]:
     symbols = layout.words(block["symbols"])
-    return _suffixes_at(layout, block, symbols, pick(np.arange(len(symbols))))
+    return _suffixes_at(layout, block, symbols, pick(np.flatnonzero(_is_wanted(block, len(symbols)))))
 
 
 def _windows(length: int, layout: Layout, block: pa.StructScalar, pick: Callable) -> list[np.ndarray]:
     """The suffixes with ``length`` bytes inside one text, and a checksum of these whose last bit says ``twice``."""
     data, offsets = arrays.concatenated(block["texts"].values)
-    text, start = arrays.unroll(np.diff(offsets) - length + 1)
-    chosen = pick(np.arange(len(text)))
-    places, twice = (offsets[text] + start)[chosen], block["twice"].values.to_numpy(zero_copy_only=False)[text[chosen]]
+    places = pick(np.flatnonzero(_opens_window(offsets, length)))
+    twice = np.repeat(block["twice"].values.to_numpy(zero_copy_only=False), np.diff(offsets))[places]
     checksums = (arrays.rolling_hashes(data, length)[places] >> 33).view(np.int64)
     return [*_suffixes_at(layout, block, _byte_triples(data), places), checksums << 1 | twice]
 
 
 def _suffixes_at(layout: Layout, block: pa.StructScalar, symbols: np.ndarray, places: np.ndarray) -> list[np.ndarray]:
-    padded, ranks = np.pad(symbols, (0, 1)).astype(np.int64), layout.words(block["ranks"]).astype(np.int64)
+    padded, ranks = np.pad(symbols, (0, 1)), layout.words(block["ranks"])
+    ranks = np.pad(ranks, (0, (len(symbols) + 2) // 3 + len(symbols) // 3 - len(ranks)))
     # Past the end of the string, every rank is 0.
     first, second = np.pad(ranks[: (len(symbols) + 1) // 3], (0, 1)), np.pad(ranks[(len(symbols) + 2) // 3 :], (0, 1))
     positions = places + block["block"].as_py() * layout.stride

@@ -2,16 +2,18 @@
 
 Entries are the columns of an integer matrix. A *triple* is a position and three symbols. A *suffix* is a position, two
 symbols, and the ranks of the next sampled suffixes at 1 and at 2 modulo 3. At most two symbols on, any two suffixes
-both stand at sampled positions, so these five numbers order them without their texts.
+both stand at sampled positions, so these five numbers order them without their texts. A *prefix* is a position, the
+first few symbols of its suffix, and a number that breaks ties.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 
-from loadwright.llm.arrays import changes
+from loadwright.llm.arrays import changes, offsets_of, unroll
 
 Columns = Sequence[np.ndarray]
+Ranges = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 # By the positions of two suffixes modulo 3, how many symbols on both are sampled.
 _SHIFTS = ((1, 1, 2), (1, 0, 0), (2, 0, 0))
@@ -24,30 +26,65 @@ def sampled(size: int) -> np.ndarray:
 
 def triple_names(triples: np.ndarray) -> np.ndarray:
     """For each triple, the number of smaller ones."""
-    return _count_smaller(fold(triples[1:]))
+    digits = _digits(triples[1:])
+    return _count_smaller(digits, _order_by_digits(digits))
+
+
+def prefix_ranks(prefixes: np.ndarray) -> np.ndarray:
+    """For each prefix, its place among all."""
+    return _places(order_by(prefixes[1:]))
 
 
 def suffix_ranks(suffixes: np.ndarray) -> np.ndarray:
     """For each suffix, its place in ``merged_order``."""
-    ranks = np.empty(suffixes.shape[1], np.int64)
-    ranks[merged_order(suffixes)] = np.arange(len(ranks))
-    return ranks
+    return _places(merged_order(suffixes))
 
 
 def merged_order(suffixes: np.ndarray) -> np.ndarray:
     """Sort the sampled suffixes by their ranks and the others by a symbol and a rank, and merge the two lists."""
-    residue = suffixes[0] % 3
-    sample, rest = np.flatnonzero(residue), np.flatnonzero(residue == 0)
-    sample = sample[np.argsort(np.where(residue == 1, suffixes[3], suffixes[4])[sample])]
-    rest = rest[np.argsort(fold(_key(suffixes, rest, 0, 0)))]
+    positions = np.ascontiguousarray(suffixes[0])
+    residues = positions - positions // 3 * 3
+    rest, ones, twos = (np.flatnonzero(residues == residue) for residue in range(3))
+    by_rank = order_by([np.concatenate([suffixes[3][ones], suffixes[4][twos]])])
+    sample, is_one = np.concatenate([ones, twos])[by_rank], by_rank < len(ones)
+    rest = rest[order_by(_key(suffixes, rest, 0, 0))]
     smaller = np.zeros(len(rest), np.int64)
-    for other in (1, 2):
-        rivals = _key(suffixes, sample[residue[sample] == other], other, 0)
-        keys = fold([np.concatenate(pair) for pair in zip(_key(suffixes, rest, 0, other), rivals, strict=True)])
-        smaller += np.searchsorted(np.sort(keys[len(rest) :]), keys[: len(rest)])
+    for other, is_rival in ((1, is_one), (2, ~is_one)):
+        rivals = _key(suffixes, sample.compress(is_rival), other, 0)
+        keys = _fold([np.concatenate(pair) for pair in zip(_key(suffixes, rest, 0, other), rivals, strict=True)])
+        # Both lists are in order, so a stable sort only has to merge them.
+        together = np.argsort(keys, kind="stable")
+        places = np.flatnonzero(together < len(rest))
+        smaller[together[places]] += places - np.arange(len(rest))
     return np.insert(sample, smaller, rest)
 
 
+def split(bounds: np.ndarray, entries: Columns, ranges_of: Ranges) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The order of the entries by range, the offsets of the ranges in it, and the offsets at which their ranks start.
+
+    The leading bits of two symbols place most entries. Only those that share them with a bound go to ``ranges_of``.
+    """
+    spare = len(entries[0]).bit_length()
+    high, low = (int(max(entries[row].max(initial=0), bounds[row].max(initial=0))).bit_length() for row in (1, 2))
+    excess = max(high + low + spare - 62, 0)
+
+    def leading_bits(columns: Columns) -> np.ndarray:
+        keys = np.left_shift(columns[1] >> max(excess - low, 0), max(low - excess, 0), dtype=np.int64)
+        keys |= columns[2] >> min(excess, low)
+        return keys
+
+    keys, cuts = _sorted_with_places(leading_bits(entries)), leading_bits(bounds)
+    order, (starts, ends) = keys & (2**spare - 1), np.searchsorted(keys, [cuts << spare, (cuts + 1) << spare])
+    cut, within = unroll((ends - starts) * changes(cuts))
+    tied = starts[cut] + within
+    chosen = order[tied]
+    ranges, counted_from = ranges_of(bounds, np.array([column[chosen] for column in entries], np.int64))
+    order[tied] = chosen[order_by([ranges])]
+    untied = np.r_[0, starts - np.searchsorted(tied, starts), len(order) - len(tied)]
+    offsets = untied + offsets_of(np.bincount(ranges, minlength=len(counted_from)))
+    return order, offsets, offsets[counted_from]
+
+
 def triple_ranges(bounds: np.ndarray, triples: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The range of each triple among sorted ``bounds``, and for each range the one at which its names start.
 
@@ -74,16 +111,69 @@ def suffix_ranges(bounds: np.ndarray, suffixes: np.ndarray) -> tuple[np.ndarray,
     return ranges, np.arange(bounds.shape[1] + 1)
 
 
-def fold(columns: Columns) -> np.ndarray:
-    """One 64-bit key that sorts like the columns, of which only the first may have negative values."""
-    if not len(columns[0]):
-        return columns[0]
-    key = columns[0] - columns[0].min()
+def prefix_ranges(bounds: np.ndarray, prefixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``suffix_ranges``."""
+    return _locate(bounds[1:], prefixes[1:])[0], np.arange(bounds.shape[1] + 1)
+
+
+def order_by(columns: Columns) -> np.ndarray:
+    """The stable order of rows by their columns, the first of which counts most."""
+    return _order_by_digits(_digits(columns))
+
+
+def _digits(columns: Columns) -> list[np.ndarray]:
+    """The bits of the columns, the lowest first, in numbers that leave room for a row's place."""
+    count = len(columns[0])
+    digits, used, room = [np.zeros(count, np.int64)], 0, 63 - count.bit_length()
+    for column in columns[::-1] if count else ():
+        values = column.astype(np.int64)
+        values -= values.min()
+        bits = int(values.max()).bit_length()
+        while bits > (free := room - used):
+            digits[-1] |= (values & (2**free - 1)) << used
+            digits.append(np.zeros(count, np.int64))
+            values >>= free
+            bits, used = bits - free, 0
+        values <<= used
+        digits[-1] |= values
+        used += bits
+    return digits
+
+
+def _order_by_digits(digits: Columns) -> np.ndarray:
+    mask = 2 ** len(digits[0]).bit_length() - 1
+    order = _sorted_with_places(digits[0].copy()) & mask
+    for digit in digits[1:]:
+        order = order[_sorted_with_places(digit[order]) & mask]
+    return order
+
+
+def _sorted_with_places(keys: np.ndarray) -> np.ndarray:
+    """Put each key's place into its lowest bits and sort, in place. That is several times faster than ``argsort``."""
+    keys <<= len(keys).bit_length()
+    keys |= np.arange(len(keys))
+    keys.sort()
+    return keys
+
+
+def _places(order: np.ndarray) -> np.ndarray:
+    places = np.empty(len(order), np.int64)
+    places[order] = np.arange(len(order))
+    return places
+
+
+def _fold(columns: Columns) -> np.ndarray:
+    """One 64-bit key that sorts like the columns. It is cheap for rows that come in a few sorted runs."""
+    key = columns[0].astype(np.int64)
+    if not len(key):
+        return key
+    key -= key.min()
     for column in columns[1:]:
         base = int(column.max()) + 1
         if (int(key.max()) + 1) * base >= 2**63:
-            key = _count_smaller(key)
-        key = key * base + column
+            key = _count_smaller([key], np.argsort(key, kind="stable"))
+        key *= base
+        key += column
     return key
 
 
@@ -93,9 +183,9 @@ def _key(suffixes: np.ndarray, chosen: np.ndarray, residue: int, other: int) ->
     return [suffixes[row][chosen] for row in (*range(1, 1 + shift), 2 + (residue + shift) % 3)]
 
 
-def _count_smaller(keys: np.ndarray) -> np.ndarray:
-    order, smaller = np.argsort(keys), np.empty(len(keys), np.int64)
-    smaller[order] = np.maximum.accumulate(np.arange(len(keys)) * changes(keys[order]))
+def _count_smaller(keys: Columns, order: np.ndarray) -> np.ndarray:
+    smaller = np.empty(len(order), np.int64)
+    smaller[order] = np.maximum.accumulate(np.arange(len(order)) * changes(*(key[order] for key in keys)))
     return smaller
 
 

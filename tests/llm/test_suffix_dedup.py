@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from loadwright import storage
-from loadwright.llm import jobs, suffix_dedup, suffix_order
+from loadwright.llm import jobs, suffix_array, suffix_dedup, suffix_order
 from loadwright.llm.suffix_array import Layout, adjacent_suffixes, rank_suffixes
 from loadwright.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm.corpora import documents, odd_texts, prose, sample_texts
@@ -57,6 +57,36 @@ def test_a_frequent_triple_is_spread_over_ranges_that_share_its_name():
     assert set(counted_from[ranges[100:900]]) == {1}
 
 
+@settings(max_examples=200, deadline=None)
+@given(st.lists(st.tuples(*[st.sampled_from([0, 1, 2, 2**31, 2**31 + 1, 2**50])] * 3), max_size=60))
+def test_wide_entries_are_ordered_named_and_split_exactly(rows):
+    entries = np.array([(at, *row, at) for at, row in enumerate(rows)], np.int64).reshape(-1, 5).T
+    order = sorted(range(len(rows)), key=rows.__getitem__)
+    assert suffix_order.order_by(entries[1:4]).tolist() == order
+    assert suffix_order.triple_names(entries[:4]).tolist() == [sorted(rows).index(row) for row in rows]
+    dealt, offsets, _ = suffix_order.split(entries[:, order[4::5]], entries, suffix_order.prefix_ranges)
+    expected = [set(order[start : start + 5]) for start in range(0, len(rows) + 1, 5)]
+    assert [set(part) for part in np.split(dealt, offsets[1:-1])] == expected
+
+
+def test_the_sort_exchanges_few_bytes_and_pairs_copies_in_one_run(spark, monkeypatch):
+    def measured_deal(strings, layout, sort):
+        rows = strings.toArrow().to_struct_array()
+        sent.append(sum(4 * sort.width * len(sort.entries(layout, row, np.asarray)[0]) for row in rows))
+        return deal(strings, layout, sort)
+
+    sent, deal, pick, layout = [], suffix_array._deal, random.Random(3), Layout(2, 3000)
+    monkeypatch.setattr(suffix_array, "_deal", measured_deal)
+    passage = pick.randbytes(300)
+    texts = [pick.randbytes(size) + bytes([size]) + passage + bytes([size]) for size in range(12)]
+    rows = [(0, texts[:6], [False] * 6), (1, texts[6:], [False] * 6)]
+    with storage.scratch_space(spark) as store:
+        blocks = store(spark.createDataFrame(rows, "block bigint, texts array<binary>, twice array<boolean>"))
+        (first, second), _ = layout.unpack(adjacent_suffixes(blocks, layout, 200, store).toArrow()["entries"], 2)
+    assert list(Counter(second - first).values()) == [101] * 11
+    assert len(sent) <= 6 and sum(sent) < 40 * sum(map(len, texts))
+
+
 @pytest.mark.parametrize("stride", [30, 3 * 2**32])
 def test_the_recursion_ranks_the_suffixes_of_all_blocks_together(spark, stride):
     pick, layout = random.Random(2), Layout(12, stride)
