@@ -6,22 +6,27 @@ jobs over the rows of all its steps, so the number of jobs follows the longest f
 No object is changed in place. A step that writes leaves a *version*, named after the step: the rows that it appends, or
 all rows if it merges or replaces. Later steps of its run read the versions since the last of the second kind, and a
 failed step's version is simply never read. Only a merge reads its target; measures are carried on as running sums.
+
+Most flows are far shorter than the longest, so a turn must not cost as much as all flows do. It passes on only the
+versions that a later step reads and the outcomes of the flows that go on, and it stores its input by recipe.
 """
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadwright import storage
 from loadwright.functions.expressions import any_of
-from loadwright.operators.joins import attach, drop_listed, keep_listed
+from loadwright.operators.joins import attach, drop_listed
 from loadwright.plans.agenda import conclude, plan_runs
 from loadwright.plans.object_inputs import Landed
 from loadwright.plans.recipes import (
+    APPENDS,
     CHECK,
+    EXPORT,
     IMPORTS,
     MERGE,
     NO_RESULT,
@@ -35,6 +40,17 @@ from loadwright.plans.run_log import RunLog
 from loadwright.session import concurrently
 from loadwright.sources.tables import Warehouse
 
+# A larger export is written in shares of about this size, by several tasks.
+RECORDS_PER_FILE = 500_000
+
+# What stands in place of a recipe for the rows that a merge changes, and for those that wait for a later turn.
+_TARGET, _WAITING = "target", "waiting"
+# What later turns need to know of a step that has run.
+_COURSE = [
+    *("step_id", "flow_id", "turn", "position", "skips_to", "last_turn", "last_read"),
+    *("step_kind", "to_object", "writes", "replaces"),
+]
+
 
 @dataclass(frozen=True)
 class ObjectFlows:
@@ -72,83 +88,102 @@ class _Batch:
         self._book = book = RecipeBook(setup.warehouse, self._schema, setup.masters, params, store)
         planned = store(plan_runs(flows, setup.steps, store).withColumn("recipe", recipe_name()))
         self._agenda = store(attach(planned, book.compile(planned.where("turn IS NOT NULL")), ["recipe"]))
-        imported = setup.landed.rows_for(self._agenda.where("turn IS NOT NULL"), book.json_properties, self._schema)
-        self._versions = [
-            setup.objects.select(_version("object", "object_alias"), *self._schema.names),
-            store(imported.select(_version("input", "step_id"), *self._schema.names)),
-        ]
-        self._results = [book.no_results]
         self._measures = [value.alias(name) for name, value in setup.measures.items()]
-        self._initial = store(setup.objects.groupBy(F.col("object_alias").alias("to_object")).agg(*self._measures))
+        self._versions = [setup.objects.select(_version("object", "object_alias"), *self._schema.names)]
+        working = self._agenda.where("turn IS NOT NULL").withColumn(STEP, F.col("step_id"))
+        self._given, self._steps = concurrently(
+            flows.sparkSession, lambda: store(self._given_rows(working)), lambda: store(self._with_outlook(working))
+        )
         nothing = book.no_rows.withColumn("clashes", F.lit(False))
-        self._outcomes = self._judge(self._with_start(self._agenda.limit(0)), nothing, nothing, nothing)
+        self._recent = self._judge(self._steps.limit(0), nothing, nothing, nothing)
+        self._passed_on, self._results, self._outcomes = [], [book.no_results], [self._recent]
 
     def finish(self) -> DataFrame:
-        used = self._agenda.where("turn IS NOT NULL").groupBy("turn").agg(F.collect_set("recipe"))
+        used = self._steps.groupBy("turn").agg(F.collect_set("recipe"))
         for turn, recipes in sorted(used.collect()):
             self._take_turn(turn, [name for name in recipes if name in self._book.recipes])
-        reached = storage.materialize(conclude(self._agenda, self._outcomes))
+        outcomes = union_all(self._outcomes).select("step_id", "error", "result_rows", *self._setup.measures)
+        reached = storage.materialize(conclude(self._agenda, outcomes))
         writes = (self._write_objects, self._write_exports, self._write_log)
         concurrently(reached.sparkSession, *(partial(write, reached) for write in writes))
         return reached
 
+    def _given_rows(self, steps: DataFrame) -> DataFrame:
+        """The stored and imported rows that any step may read, with the first and last turn in which one does."""
+        imported = self._setup.landed.rows_for(steps, self._book.json_properties, self._schema)
+        rows = union_all([*self._versions, imported.select(_version("input", "step_id"), *self._schema.names)])
+        reads = _objects_read(steps).select("turn", _version("object", "to_object"))
+        turns = reads.union(_imports_read(steps).select(reads.columns)).groupBy("version").agg(
+            F.min("turn").alias("first_read"), F.max("turn").alias("last_read")
+        )
+        return attach(rows, turns, ["version"], "inner").sortWithinPartitions("last_read")
+
+    def _with_outlook(self, steps: DataFrame) -> DataFrame:
+        """Add the measures of each step's target at the ``start``, the flow's ``last_read`` of it and ``last_turn``."""
+        initial = self._setup.objects.groupBy(F.col("object_alias").alias("to_object")).agg(*self._measures)
+        initial = initial.select("to_object", F.struct(*self._setup.measures).alias("start"))
+        reads = _objects_read(steps).groupBy("flow_id", "to_object").agg(F.max("turn").alias("last_read"))
+        steps = attach(attach(steps, initial, ["to_object"]), reads, ["flow_id", "to_object"])
+        steps = steps.withColumn("last_turn", F.max("turn").over(Window.partitionBy("flow_id")))
+        settings = [STEP, "from_object", "recipe", "fault", "keys", "outputs", "start"]
+        return steps.select(*_COURSE, *settings).sortWithinPartitions("turn")
+
     def _take_turn(self, turn: int, recipes: Sequence[str]) -> None:
-        due = self._store(self._due(turn))
-        sound, names = due.where("fault IS NULL").withColumn(STEP, F.col("step_id")), self._schema.names
-        held = self._store(union_all(self._versions).join(self._needs(sound), "version"))
-        inputs = held.where("is_source")
-        results, errors = self._book.evaluate(inputs, recipes)
-        is_merge = F.col("step_kind") == MERGE
-        left = keep_listed(results, sound.where(F.col("writes") & ~is_merge), [STEP])
-        left = left.select(STEP, *names, F.lit(False).alias("clashes"))
-        self._versions.append(results.select(_version("result", STEP), *names))
-        if any(self._book.recipes[name].kind == MERGE for name in recipes):
-            merged = self._store(self._merge(sound.where(is_merge), held.where("NOT is_source"), results))
-            self._versions.append(merged.select(_version("merged", STEP), *names))
-            left = left.unionByName(merged)
-        raised = [F.when(F.col("step_id") == step, error) for step, error in errors.items()]
-        judged = self._judge(due.withColumn("fault", F.coalesce("fault", *raised)), inputs, results, left)
-        self._outcomes = self._store(self._outcomes.unionByName(judged))
+        earlier = self._recent.where(F.col("last_turn") >= turn)
+        due = self._store(self._due(turn, earlier).hint("rebalance"))
+        sound, names = due.where("fault IS NULL"), self._schema.names
+        held = self._store(self._gather(turn, sound, earlier).hint("rebalance", "recipe"), "recipe")
+
+        def of_kinds(*kinds: str) -> tuple[DataFrame, list[str]]:
+            chosen = [name for name in recipes if self._book.recipes[name].kind in kinds]
+            return held.where(F.col("recipe").isin(chosen)), chosen
+
+        def merge() -> tuple[DataFrame, dict[int, str], DataFrame]:
+            inputs, chosen = of_kinds(MERGE)
+            if not chosen:
+                return self._book.no_results, {}, self._book.no_rows.withColumn("clashes", F.lit(False))
+            changes, errors = self._book.evaluate(inputs, chosen)
+            steps, targets = sound.where(F.col("step_kind") == MERGE), held.where(F.col("recipe") == _TARGET)
+            return changes, errors, self._store(self._merge(steps, targets, changes).hint("rebalance"))
+
+        (results, errors), (changes, merge_errors, merged) = concurrently(
+            due.sparkSession, partial(self._book.evaluate, *of_kinds(*APPENDS, CHECK, EXPORT)), merge
+        )
+        raised = [F.when(F.col("step_id") == step, error) for step, error in (errors | merge_errors).items()]
+        ran, (imported, _) = due.withColumn("fault", F.coalesce("fault", *raised)), of_kinds(*IMPORTS)
+        judged = self._judge(ran, imported, results.unionByName(changes), union_all([results, merged]))
+        self._recent = self._store(earlier.where(F.col("last_turn") > turn).unionByName(judged).hint("rebalance"))
+        self._outcomes.append(self._recent.where(F.col("turn") == turn))
+        written = [results.select(_version("result", STEP), *names), merged.select(_version("merged", STEP), *names)]
+        self._passed_on = [held.where(F.col("recipe") == _WAITING).select("version", *names), *written]
+        self._versions += written
         self._results.append(results)
 
-    def _due(self, turn: int) -> DataFrame:
+    def _due(self, turn: int, earlier: DataFrame) -> DataFrame:
         """A turn's steps that no failure has cut off, with the measures that their target has at the ``start``."""
-        ended, is_failed = self._agenda.join(self._outcomes, "step_id"), F.isnotnull("error")
-        progress = ended.where(is_failed).groupBy("flow_id").agg(F.max("skips_to").alias("skipped_to"))
-        latest = ended.where(~is_failed).groupBy("flow_id", "to_object").agg(
+        is_failed = F.isnotnull("error")
+        progress = earlier.where(is_failed).groupBy("flow_id").agg(F.max("skips_to").alias("skipped_to"))
+        latest = earlier.where(~is_failed).groupBy("flow_id", "to_object").agg(
             F.max_by(F.struct(*self._setup.measures), "position").alias("latest")
         )
-        due = attach(self._agenda.where(F.col("turn") == turn), progress, ["flow_id"])
-        due = self._with_start(due.where("position > coalesce(skipped_to, 0)"))
-        return attach(due, latest, ["flow_id", "to_object"]).withColumns(
+        due = attach(self._steps.where(F.col("turn") == turn), progress, ["flow_id"])
+        return attach(due.where("position > coalesce(skipped_to, 0)"), latest, ["flow_id", "to_object"]).withColumns(
             {
                 "start": F.when(~_starts_anew(), F.coalesce("latest", "start")),
                 "fault": F.coalesce("fault", F.when(F.isnull("to_object"), NO_TARGET)),
             }
         )
 
-    def _with_start(self, steps: DataFrame) -> DataFrame:
-        initial = self._initial.select("to_object", F.struct(*self._setup.measures).alias("start"))
-        return attach(steps, initial, ["to_object"])
-
-    def _needs(self, steps: DataFrame) -> DataFrame:
-        """The versions that each step reads, as its source or else as the target of its merge."""
-        is_import, kept = F.col("step_kind").isin(*IMPORTS), [STEP, "recipe", "is_source"]
-        source = F.when(~is_import, F.coalesce("from_object", "to_object"))
-        target = F.when(F.col("step_kind") == MERGE, F.col("to_object"))
-        objects = F.stack(F.lit(2), F.lit(True), source, F.lit(False), target).alias("is_source", "to_object")
-        read = self._with_versions(steps.select(STEP, "recipe", "flow_id", objects).dropna(subset=["to_object"]))
-        imported = steps.where(is_import).withColumn("is_source", F.lit(True)).select(*kept, _version("input", STEP))
-        return read.select(*kept, "version").union(imported)
-
-    def _with_versions(self, objects: DataFrame) -> DataFrame:
-        """Each row once per ``version`` that its ``to_object`` now consists of in its flow."""
-        key, origin = ["flow_id", "to_object"], F.when(F.col("step_kind") == MERGE, "merged").otherwise("result")
-        writes = self._agenda.where("writes").join(self._outcomes.where("error IS NULL"), "step_id", "left_semi")
-        fresh = writes.where(_starts_anew()).groupBy(*key).agg(F.max("position").alias("since"))
-        current = attach(writes, fresh, key).where("position >= coalesce(since, 0)")
-        stored = drop_listed(objects, fresh, key).select("*", _version("object", "to_object"))
-        return stored.unionByName(objects.join(current.select(*key, _version(origin, "step_id")), key))
+    def _gather(self, turn: int, steps: DataFrame, earlier: DataFrame) -> DataFrame:
+        """The rows that each of a turn's steps reads, and those that earlier steps wrote and later ones still need."""
+        waiting = _current_versions(earlier).where(F.col("last_read") > turn)
+        needs = [
+            _with_versions(_objects_read(steps), earlier).select(STEP, "recipe", "version"),
+            _imports_read(steps).select(STEP, "recipe", "version"),
+            waiting.select(F.lit(_WAITING).alias("recipe"), "version"),
+        ]
+        given = self._given.where((F.col("first_read") <= turn) & (F.col("last_read") >= turn))
+        return union_all([given.drop("first_read", "last_read"), *self._passed_on]).join(union_all(needs), "version")
 
     def _merge(self, due: DataFrame, before: DataFrame, results: DataFrame) -> DataFrame:
         """Each step's target afterwards. A row that several result rows match ``clashes``."""
@@ -182,10 +217,11 @@ class _Batch:
             results.groupBy(STEP).agg(F.count("*").alias("result_rows")),
             left.groupBy(STEP).agg(F.count_if("clashes").alias("clashes"), *self._measures),
         ]
-        counted = due.withColumn(STEP, F.col("step_id"))
+        counted = due
         for more in counts:
             counted = counted.join(more, STEP, "left").fillna(0, more.columns)
-        totals = {name: F.col(name) + F.coalesce(F.col("start")[name], F.lit(0)) for name in measures}
+        added = {name: F.when(F.col("writes"), F.col(name)).otherwise(0) for name in measures}
+        totals = {name: added[name] + F.coalesce(F.col("start")[name], F.lit(0)) for name in measures}
         counted = counted.withColumns({name: totals[name].cast(counted.schema[name].dataType) for name in measures})
         kind, has_result = F.col("step_kind"), F.col("result_rows") > 0
         error = F.coalesce(
@@ -195,21 +231,25 @@ class _Batch:
             F.when(F.col("clashes") > 0, F.format_string("Several rows match each of %d target rows", "clashes")),
         )
         reported = [F.when(F.isnull("error"), F.col(name)).alias(name) for name in ("result_rows", *measures)]
-        return counted.withColumn("error", error).select("step_id", "error", *reported)
+        return counted.withColumn("error", error).select(*_COURSE, "error", *reported)
 
     def _write_objects(self, reached: DataFrame) -> None:
         writers = reached.where("writes AND state = 'success'")
         last = writers.groupBy("flow_id", "to_object", "flow_run_id").agg(
             F.max_by("step_run_id", "position").alias("step_run_id")
         )
-        parts = self._with_versions(last).withColumnRenamed("to_object", "object_alias")
+        parts = _with_versions(last, writers).withColumnRenamed("to_object", "object_alias")
         rows = union_all(self._versions).join(parts, "version").drop("version", "flow_id")
         self._setup.warehouse.table("changed_objects").append(rows)
 
     def _write_exports(self, reached: DataFrame) -> None:
-        steps = reached.select(F.col("step_id").alias(STEP), "step_run_id")
-        records = union_all(self._results).where("record IS NOT NULL").join(steps, STEP).select("step_run_id", "record")
-        records.write.partitionBy("step_run_id").text(self._setup.warehouse.new_folder("object_exports"))
+        steps = reached.select(F.col("step_id").alias(STEP), "step_run_id", "result_rows")
+        share = F.pmod(F.xxhash64("record"), F.ceil(F.col("result_rows") / RECORDS_PER_FILE)).alias("share")
+        records = union_all(self._results).where("record IS NOT NULL").join(steps, STEP)
+        records = records.select("step_run_id", share, "record")
+        # Each export is a file of its own, so the work follows their number, however few bytes they hold.
+        dealt = records.repartition(reached.sparkSession.sparkContext.defaultParallelism, "step_run_id", "share")
+        dealt.drop("share").write.partitionBy("step_run_id").text(self._setup.warehouse.new_folder("object_exports"))
 
     def _write_log(self, reached: DataFrame) -> None:
         log, ids = RunLog(self._setup.warehouse), ["flow_run_id", "step_run_id"]
@@ -220,6 +260,34 @@ class _Batch:
         log.note_all(failed.selectExpr(*ids, "error AS message", "'ERROR' AS message_type", "1 AS count_errors"))
 
 
+def _objects_read(steps: DataFrame) -> DataFrame:
+    """As ``to_object``, what each step reads: the source of its ``recipe``, and the target if it merges."""
+    source = F.when(~F.col("step_kind").isin(*IMPORTS), F.coalesce("from_object", "to_object"))
+    target = F.when(F.col("step_kind") == MERGE, F.col("to_object"))
+    objects = F.stack(F.lit(2), F.col("recipe"), source, F.lit(_TARGET), target).alias("recipe", "to_object")
+    return steps.select(STEP, "flow_id", "turn", objects).dropna(subset=["to_object"])
+
+
+def _imports_read(steps: DataFrame) -> DataFrame:
+    return steps.where(F.col("step_kind").isin(*IMPORTS)).select("*", _version("input", STEP))
+
+
+def _current_versions(outcomes: DataFrame) -> DataFrame:
+    """The successful writes that no later one of their flow has superseded, each with its ``version``."""
+    since = F.max(F.when(_starts_anew(), F.col("position"))).over(Window.partitionBy("flow_id", "to_object"))
+    origin = F.when(F.col("step_kind") == MERGE, "merged").otherwise("result")
+    writes = outcomes.where("writes AND error IS NULL").withColumn("since", since)
+    return writes.where("position >= coalesce(since, 0)").select("*", _version(origin, "step_id"))
+
+
+def _with_versions(objects: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Each row once per ``version`` that its ``to_object`` consists of in its flow, after these outcomes."""
+    key, current = ["flow_id", "to_object"], _current_versions(outcomes)
+    stored = objects.join(current.where("position = since"), key, "left_anti")
+    written = objects.join(current.select(*key, "version"), key)
+    return stored.select("*", _version("object", "to_object")).unionByName(written)
+
+
 def _starts_anew() -> Column:
     return F.col("replaces") | (F.col("step_kind") == MERGE)
 

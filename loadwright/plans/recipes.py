@@ -7,7 +7,7 @@ import json
 import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from typing import Any
 
 import pyarrow as pa
@@ -145,7 +145,7 @@ class RecipeBook:
     def __init__(
         self, warehouse: Warehouse, objects: StructType, masters: Sequence[str], params: Params, store: storage.Store
     ):
-        self._warehouse, self._masters, self._params, self._store = warehouse, masters, params, store
+        self._read, self._masters, self._params, self._store = cache(warehouse.read), masters, params, store
         self.objects, self.recipes = objects, {}
         self.no_rows = warehouse.spark.createDataFrame([], f"{STEP} bigint, {objects.toDDL()}").limit(0)
         self.no_results = self.no_rows.withColumn("record", F.lit(""))
@@ -182,7 +182,7 @@ class RecipeBook:
     def _apply(self, recipe: Recipe, rows: DataFrame) -> DataFrame:
         def master(name: str) -> DataFrame:
             require_choice("lookup table", name, self._masters)
-            return self._warehouse.read(name)
+            return self._read(name)
 
         return recipe.apply(rows, self.objects, master, self._params)
 

@@ -8,10 +8,12 @@ from decimal import Decimal
 import duckdb
 import pytest
 
+from loadwright import storage
 from loadwright.cli import main
 from loadwright.jobs.expected import expand_sql
 from loadwright.jobs.flows import run_stored_flows
 from loadwright.jobs.hub import open_hub
+from loadwright.plans import object_flows
 from loadwright.plans.run_log import RunLog
 from tests.support import assert_same_bag, bag, duck, read_rows, write_hub
 from tests.test_stored_flows_and_cli import step
@@ -223,6 +225,41 @@ def test_flows_worked_by_hand(spark, data_dir, tmp_path):
     assert bag(spark.read.text(str(tmp_path / "object_exports"), recursiveFileLookup=True)) == [('{"No":"A"}',)]
 
 
+def test_a_long_flow_does_not_drag_finished_ones_along(spark, tmp_path_factory, monkeypatch):
+    def counted_write(*arguments):
+        stored = write(*arguments)
+        sizes.append(stored.count())
+        return stored
+
+    def watched_turn(batch, turn, recipes):
+        sizes.clear()
+        take_turn(batch, turn, recipes)
+        largest[turn] = max(sizes)
+
+    copy, short = {"where": "true"}, range(10, 110)
+    long = [
+        step(1, 1, "transfer", "core", "early", copy),
+        step(2, 1, "check", None, "core", {"where": "amount < 0"}),
+        step(3, 1, "json_export", None, "early", {"columns": {"No": "order_no"}}),
+    ]
+    folder = write_hub(
+        tmp_path_factory.mktemp("uneven"),
+        flows=[{"flow_id": n, "flow_alias": f"flow{n}", "flow_name": f"flow{n}"} for n in (1, *short)],
+        flow_steps=[*long, *(step(n, n, "transfer", "core", "other", copy) for n in short)],
+        object_rows=[{"object_alias": "core", "order_no": name, "amount": Decimal(5)} for name in "AABC"],
+    )
+    sizes, largest, write, take_turn = [], {}, storage._write_and_read, object_flows._Batch._take_turn
+    monkeypatch.setattr(storage, "_write_and_read", counted_write)
+    monkeypatch.setattr(object_flows._Batch, "_take_turn", watched_turn)
+    monkeypatch.setattr(object_flows, "RECORDS_PER_FILE", 1, raising=False)
+    warehouse = tmp_path_factory.mktemp("warehouse")
+    expected = [(n, n if n in short else 1, "success", 0 if n == 2 else 4, 4, 0, 20) for n in (1, 2, 3, *short)]
+    assert_same_bag(run_stored_flows(spark, folder, str(warehouse)).collect(), expected)
+    exported = spark.read.text(str(warehouse / "object_exports"), recursiveFileLookup=True)
+    assert bag(exported) == [(f'{{"No":"{name}"}}',) for name in "AABC"]
+    assert largest == {1: 404, 2: 8, 3: 4}
+
+
 def test_the_command_line_reports_failed_flows(spark, data_dir, capsys):
     assert main(["batch", "flow7", "--data", data_dir]) == 1
     assert "of flow 'flow7' failed: The step has no target object" in capsys.readouterr().out
